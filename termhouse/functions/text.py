@@ -1,0 +1,11 @@
+"""Exact tests on text: case, white space and Unicode form all count."""
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole of ``text`` matches; unlike ``$``, this admits no trailing line end."""
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+
+
+def is_one_of(text: str, labels: tuple[str, ...]) -> str:
+    """Whether ``text`` is one of the labels."""
+    return f"({text} IN ({', '.join(repr(label) for label in labels)}))"
