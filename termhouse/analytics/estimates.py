@@ -11,7 +11,6 @@ from termhouse.model.table import Table
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import summarise
 from termhouse.sources.merges import upsert
-from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Snapshot, TableStore
 
 DAILY_USER_SKETCHES = Table("daily_user_sketches", {"day": "date", "users": "binary"}, key=("day",))
@@ -22,12 +21,14 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 1000
 
 
-def store_daily_sketches(store: TableStore, records: Records, since: date | None = None) -> Snapshot:
+def store_daily_sketches(
+    store: TableStore, records: Records, since: date | None = None
+) -> Snapshot:
     """Keep a HyperLogLog sketch of each day's users, redoing only the days from ``since`` on."""
     sketch = f"hll_sketch_agg(tg_id, {_REGISTER_BITS})"
     sketches = summarise(records.active_days(since), ["day"], users=sketch)
     with store.transaction() as tx:
-        upsert(tx, DAILY_USER_SKETCHES, checkpoint(sketches))
+        upsert(tx, DAILY_USER_SKETCHES, sketches)
     return store.snapshot()
 
 

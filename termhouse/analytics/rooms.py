@@ -29,13 +29,13 @@ def monthly_room_use(records: Records, settings: RunSettings) -> DataFrame:
     offered = records.rooms.selectExpr(*ROOM, "capacity", f"explode({months}) AS month")
     return (
         lookup(offered, used, ["month", *ROOM], "left")
-        .withColumn("slots_per_day", slots_per_day)
+        .withColumn("offered_slots", F.expr("day(last_day(month))") * slots_per_day)
         .selectExpr(
             f"{date_key('month')} AS month_key",
             *ROOM,
             "coalesce(lessons, 0) AS lessons",
             "coalesce(used_slots, 0) AS used_slots",
-            "coalesce(try_divide(used_slots, day(last_day(month)) * slots_per_day), 0) AS time_share",
+            "coalesce(try_divide(used_slots, offered_slots), 0) AS time_share",
             "students / lessons / capacity AS seat_share",
         )
     )

@@ -21,9 +21,9 @@ _STARTS_AT = f"{at_time('lesson_date', 'start_time')} AS starts_at"
 _ENDS_AT = f"{at_time('lesson_date', 'end_time')} AS ends_at"
 
 
-def _with_bells(records: Records, lessons: DataFrame) -> DataFrame:
+def _bells(records: Records) -> DataFrame:
     # Slots are numbered 1 to 7, which bounds the broadcast.
-    return lookup(lessons, F.broadcast(records.slots), ["lesson_number"])
+    return F.broadcast(records.slots)
 
 
 def group_clashes(records: Records) -> DataFrame:
@@ -50,9 +50,9 @@ def teaching_days(records: Records) -> DataFrame:
         busy="bit_or(shiftleft(1, lesson_number))",
         buildings="count(DISTINCT building)",
     )
-    bells = F.broadcast(records.slots)
-    days = lookup(days, bells.selectExpr("lesson_number AS first_slot", "start_time"), ["first_slot"])
-    days = lookup(days, bells.selectExpr("lesson_number AS last_slot", "end_time"), ["last_slot"])
+    starts = _bells(records).selectExpr("lesson_number AS first_slot", "start_time")
+    ends = _bells(records).selectExpr("lesson_number AS last_slot", "end_time")
+    days = lookup(lookup(days, starts, ["first_slot"]), ends, ["last_slot"])
     # Written in binary from the last busy slot to the first, each run of zeros is a gap.
     gaps = "split(bin(shiftright(busy, first_slot)), '1')"
     return days.selectExpr(
@@ -74,7 +74,7 @@ def personal_timetables(records: Records, day: date) -> DataFrame:
     shown = ("subject_name", "lesson_type", *ROOM)
     week = records.attendance.where(in_week_of("lesson_date", day))
     slots = summarise(week, _GROUP_SLOT, shown=first_by(shown), lessons="count(1)")
-    group_weeks = _with_bells(records, slots).selectExpr(
+    group_weeks = lookup(slots, _bells(records), ["lesson_number"]).selectExpr(
         *_GROUP_SLOT, _STARTS_AT, _ENDS_AT, *[f"shown.{column}" for column in shown], "lessons"
     )
     return lookup(records.members, group_weeks, ["group_name"]).drop("group_name")
@@ -118,10 +118,8 @@ def replayed_lookups(records: Records) -> DataFrame:
     diaries = summarise(days, ["group_name"], diary="collect_list(struct(lesson_date, lessons))")
     users = records.users.select("tg_id", "group_name")
     calls = lookup(_requested_ranges(records.events()), users, ["tg_id"])
-    found = (
-        "aggregate(diary, 0L, (total, entry) ->"
-        " total + if(entry.lesson_date >= first_date AND entry.lesson_date <= last_date, entry.lessons, 0))"
-    )
+    in_range = "entry.lesson_date >= first_date AND entry.lesson_date <= last_date"
+    found = f"aggregate(diary, 0L, (total, entry) -> total + if({in_range}, entry.lessons, 0))"
     return lookup(calls, diaries, ["group_name"], "left").selectExpr(
         "tg_id",
         "action_ts",
@@ -134,7 +132,8 @@ def replayed_lookups(records: Records) -> DataFrame:
 
 def commands_in_class(records: Records) -> DataFrame:
     """Per group, how many of its members' commands are sent during one of its lessons."""
-    busy = _with_bells(records, records.attendance.select(*_GROUP_SLOT).distinct())
+    slots = records.attendance.select(*_GROUP_SLOT).distinct()
+    busy = lookup(slots, _bells(records), ["lesson_number"])
     # A day has at most seven slots.
     days = summarise(busy, _GROUP_DAY, classes=f"collect_list(struct({_STARTS_AT}, {_ENDS_AT}))")
     commands = records.events().where("action_type = 'COMMAND'")

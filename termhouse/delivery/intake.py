@@ -1,4 +1,4 @@
-"""Two ways of taking in a delivery: keep every sound line, or only files that are sound throughout."""
+"""Taking in a delivery: either every sound line, or only the files that are sound throughout."""
 
 from functools import partial
 

@@ -45,7 +45,8 @@ def at_time(day: str, time_of_day: str) -> str:
 
 
 def micros_between(earlier: str, later: str) -> str:
-    return f"timestampdiff(MICROSECOND, {earlier}, {later})"
+    """By subtraction: ``timestampdiff`` would shift a time that the session's zone skips."""
+    return f"(({later} - {earlier}) DIV INTERVAL '0.000001' SECOND)"
 
 
 def rounded_minutes(earlier: str, later: str) -> str:
@@ -55,7 +56,7 @@ def rounded_minutes(earlier: str, later: str) -> str:
 
 def time_bucket(timestamp: str, seconds: int) -> str:
     """The number of the tumbling window, ``seconds`` long, that a timestamp falls in."""
-    return f"(timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', {timestamp}) DIV {seconds})"
+    return f"(({timestamp} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {seconds} SECONDS)"
 
 
 def monday_of(day: date) -> date:

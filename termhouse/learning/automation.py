@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import summarise
-from termhouse.sources.scratch import materialise, materialise_measured
+from termhouse.sources.scratch import materialise, measured
 
 # Timers fire on whole multiples of this many seconds.
 _TIMER_SECONDS = 300
@@ -36,9 +36,8 @@ def automation_scores(records: Records) -> DataFrame:
     rhythm of a machine never suffice, so a keen student stays a person.
     """
     quartiles = "approx_percentile(log(commands), array(0.25, 0.75))"
-    accounts, typical = materialise_measured(
-        _habits(records), f"concat({quartiles}, array(approx_percentile(repetition, 0.5)))"
-    )
+    yardsticks = f"array_append({quartiles}, approx_percentile(repetition, 0.5))"
+    accounts, typical = measured(materialise, _habits(records), yardsticks)
     lower, upper, repetition = (value or 0.0 for value in typical or (0.0, 0.0, 0.0))
     spread = max(upper - lower, 1.0)
 
@@ -82,13 +81,14 @@ def _habits(records: Records) -> DataFrame:
         east=f"sum(cos({phase}))",
         north=f"sum(sin({phase}))",
     )
+    mean_length = "hypot(sum(east), sum(north)) / sum(sent)"
     timing = summarise(
         days,
         ["tg_id"],
         commands="sum(sent)",
         active_days="count(1)",
         hours_per_day="avg(hours)",
-        alignment="round(greatest(hypot(sum(east), sum(north)) / sum(sent) - 2 / sqrt(sum(hours)), 0), 6)",
+        alignment=f"round(greatest({mean_length} - 2 / sqrt(sum(hours)), 0), 6)",
     )
     names = summarise(commands, ["tg_id", "command_name"], uses="double(count(1))")
     same_name = "try_divide(sum(uses * (uses - 1)), sum(uses) * (sum(uses) - 1))"

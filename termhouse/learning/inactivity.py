@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import summarise
-from termhouse.sources.scratch import materialise_measured
+from termhouse.sources.scratch import materialise, measured
 
 FEATURES = ("log1p(idle_days)", "log1p(recent_days)", "log(active_days / known_days)")
 
@@ -22,8 +22,8 @@ def inactivity_risk(
     were all known by ``cutoff``. ``went_idle`` is what really happened, for judging the risk.
     """
     histories = _histories(records.active_days(), cutoff, horizon_days, past_periods)
-    histories, base_rate = materialise_measured(
-        histories, "avg(if(periods_ago > 0, int(went_idle), NULL))"
+    histories, base_rate = measured(
+        materialise, histories, "avg(if(periods_ago > 0, int(went_idle), NULL))"
     )
     if base_rate in (None, 0, 1):
         risk = f"{0.5 if base_rate is None else base_rate}D"

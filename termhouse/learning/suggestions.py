@@ -54,7 +54,8 @@ def likely_next_commands(records: Records, cutoff: date) -> DataFrame:
     named = records.actions().where("action_type = 'COMMAND' AND command_name IS NOT NULL")
     steps = materialise(with_next_command(named))
     start = f"TIMESTAMP_NTZ '{cutoff}'"
-    examples = steps.where(f"next.action_ts < {start}").selectExpr("*", "next.command_name AS label")
+    labelled = steps.selectExpr("*", "next.command_name AS label")
+    examples = labelled.where(f"next.action_ts < {start}")
     predicted = predict_by_backoff(
         examples, steps.where(f"action_ts >= {start}"), _COMMAND_CONTEXTS, min_examples=5
     )

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from enum import Enum, auto
+from typing import Literal
+
+from termhouse.functions.dates import monday_of
 
 
 class OnDelete(Enum):
@@ -37,7 +41,9 @@ class Table:
         key: What identifies a row when loads are merged, nulls counting as equal.
         unique: Keys besides ``serial`` that may not repeat. One holding a null never conflicts.
         rules: SQL conditions by name that no row may make false.
-        day: SQL for the date of a row. Such a table is kept in one folder per week.
+        day: SQL for the date of a row. Such a table is kept in one folder per ``period``, and its
+            files are sorted by day.
+        period: ``month``, or ``week`` for a table whose periods are rewritten as rows arrive.
     """
 
     name: str
@@ -49,10 +55,19 @@ class Table:
     rules: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     day: str | None = None
+    period: Literal["week", "month"] = "month"
 
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
 
+    def period_of(self, day: str) -> str:
+        """SQL for the first day of the period that the date expression ``day`` falls in."""
+        return f"trunc({day}, '{self.period}')"
+
+    def part_of(self, day: date) -> str:
+        """The label of the part that holds a day: the first day of its period."""
+        return (monday_of(day) if self.period == "week" else day.replace(day=1)).isoformat()
+
     @property
     def unique_keys(self) -> tuple[tuple[str, ...], ...]:
         return ((self.serial,), *self.unique) if self.serial else self.unique

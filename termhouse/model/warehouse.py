@@ -148,6 +148,7 @@ FACT_USER_ACTIONS = Table(
     key=("date_key", "user_key", "action_type"),
     foreign_keys=_refers_to(DIM_DATE, DIM_USER, DIM_GROUP),
     day=date_of_key("date_key"),
+    period="week",
 )
 AGG_WEEKLY_GROUP_METRICS = Table(
     "agg_weekly_group_metrics",

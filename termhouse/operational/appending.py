@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termhouse.functions.json_text import json_or_null
 from termhouse.model.feeds import ACTION_FEED, EVENT, USER_FEED
 from termhouse.model.operational import GROUPS, USER_ACTIONS, USERS
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS, CleanFeeds
+from termhouse.operational.cleaning import ACTION_REQUIREMENTS, CleanFeeds, with_sound_payloads
 from termhouse.operational.loading import QUARANTINE, merge_delivery, with_user_ids
 from termhouse.operators.grouping import keep_first, stack, summarise
 from termhouse.operators.joins import lookup
@@ -29,6 +27,11 @@ def append_users(store: TableStore, delivery: DataFrame, settings: RunSettings)
     return merge_delivery(store, feeds, (GROUPS, USERS), f"users-{settings.run_date}")
 
 
+def of_stored_users(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows whose ``tg_id`` is that of a stored user."""
+    return lookup(rows, snapshot.read(USERS).select("tg_id"), ["tg_id"], "semi")
+
+
 def action_delivery(snapshot: Snapshot, raw_actions: DataFrame) -> CleanFeeds:
     """A delivery of activity rows alone, to be judged against the stored users."""
     return CleanFeeds({ACTION_FEED.table: raw_actions, USER_FEED.table: snapshot.read(USERS)})
@@ -53,11 +56,11 @@ def append_exports(
     with store.transaction() as tx:
 
         def insert() -> DataFrame:
-            new = not_stored(tx, USER_ACTIONS, with_user_ids(tx, events), feeds.action_rows())
+            actions = with_user_ids(events, tx.read(USERS))
+            new = not_stored(tx, USER_ACTIONS, actions, dated_by=feeds.action_rows())
             order = ["export_date", *USER_ACTIONS.key]
             numbered = number_rows(new, order, "id", tx.next_id(USER_ACTIONS))
-            payload = F.expr(json_or_null("metadata"))
-            tx.append(USER_ACTIONS, numbered.withColumn("metadata", payload))
+            tx.append(USER_ACTIONS, with_sound_payloads(numbered))
             return numbered
 
         def set_aside() -> None:

@@ -54,6 +54,22 @@ PAYLOAD_REQUIREMENTS = {"malformed metadata": f"metadata IS NULL OR {is_json('me
 _LINKABLE = "lesson_type IS NOT NULL AND lesson_number IS NOT NULL"
 
 
+def distinct_events(action_rows: DataFrame) -> DataFrame:
+    """One row per account, type and time: the first by command name and then by payload."""
+    # Two aggregates rather than one, so that a job without use for payloads never reads them.
+    return summarise(
+        action_rows,
+        EVENT,
+        command_name="min(command_name)",
+        metadata=f"{first_by(['command_name', 'metadata'])}.metadata",
+    )
+
+
+def with_sound_payloads(events: DataFrame) -> DataFrame:
+    """The events, with null for any ``metadata`` that is not well-formed JSON."""
+    return events.withColumn("metadata", F.expr(json_or_null("metadata")))
+
+
 class CleanFeeds(Records):
     """The records that the raw feeds amount to, and the rows that were turned away."""
 
@@ -148,13 +164,7 @@ class CleanFeeds(Records):
         return rows if since is None else rows.where(f"action_ts >= TIMESTAMP_NTZ '{since}'")
 
     def events(self, since: date | None = None) -> DataFrame:
-        # Two aggregates rather than one, so that a job without use for payloads never reads them.
-        return summarise(
-            self.action_rows(since),
-            EVENT,
-            command_name="min(command_name)",
-            metadata=f"{first_by(['command_name', 'metadata'])}.metadata",
-        ).withColumn("metadata", F.expr(json_or_null("metadata")))
+        return with_sound_payloads(distinct_events(self.action_rows(since)))
 
     def of_users(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.users.select("tg_id"), ["tg_id"], "semi")

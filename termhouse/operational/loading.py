@@ -1,6 +1,6 @@
 """Loading clean records into the operational tables.
 
-Every loader adds only the rows whose key is new and continues the table's ids. A full refresh is
+A load adds only the rows whose key is new and continues the table's ids. A full refresh is
 the same load into tables that were emptied first.
 """
 
@@ -31,12 +31,12 @@ from termhouse.model.operational import (
     USERS,
 )
 from termhouse.model.table import Table
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.cleaning import CleanFeeds, distinct_events, with_sound_payloads
 from termhouse.operators.grouping import tally
 from termhouse.operators.integrity import verify_keys
 from termhouse.operators.joins import lookup
 from termhouse.session import run_together
-from termhouse.sources.merges import insert_missing
+from termhouse.sources.merges import insert_missing, new_rows, with_stored
 from termhouse.sources.store import WHOLE, Snapshot, TableStore, Transaction
 
 FEED_OF = {
@@ -68,76 +68,94 @@ class RejectedRowsError(ValueError):
     """A strict load met rows that it would have had to reject."""
 
 
-def group_ids(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(GROUPS).toDF("group_id", "group_name")
-
-
-def with_user_ids(snapshot: Snapshot, events: DataFrame) -> DataFrame:
-    """The events of stored users, each with its ``user_id``."""
-    return lookup(events, snapshot.read(USERS).selectExpr("tg_id", "id AS user_id"), ["tg_id"])
-
-
-def _load_users(tx: Transaction, feeds: CleanFeeds) -> None:
-    insert_missing(tx, USERS, lookup(feeds.users, group_ids(tx), ["group_name"], "left"))
-
-
-def _load_lessons(tx: Transaction, feeds: CleanFeeds) -> None:
-    room_ids = tx.read(AUDITORIUMS).selectExpr(*ROOM, "id AS auditorium_id")
-    insert_missing(tx, LESSONS, lookup(feeds.lessons, room_ids, ROOM, "left"))
-
-
-def _load_links(tx: Transaction, feeds: CleanFeeds) -> None:
-    lesson_ids = tx.read(LESSONS).selectExpr(*LESSON, "id AS lesson_id")
-    rows = lookup(feeds.linkable_rows, group_ids(tx), ["group_name"])
-    links = lookup(rows, lesson_ids, LESSON, nulls_match=True).select("group_id", "lesson_id")
-    insert_missing(tx, GROUP_LESSON, links.distinct())
-
-
-def _load_actions(tx: Transaction, feeds: CleanFeeds) -> None:
-    actions = with_user_ids(tx, feeds.events())
-    insert_missing(tx, USER_ACTIONS, actions, dated_by=feeds.action_rows())
-
-
-_LOADERS: dict[Table, Callable[[Transaction, CleanFeeds], None]] = {
-    LESSON_TIME: lambda tx, feeds: insert_missing(tx, LESSON_TIME, feeds.slots),
-    AUDITORIUMS: lambda tx, feeds: insert_missing(tx, AUDITORIUMS, feeds.rooms),
-    GROUPS: lambda tx, feeds: insert_missing(tx, GROUPS, feeds.groups),
-    SUBJECTS: lambda tx, feeds: insert_missing(tx, SUBJECTS, feeds.subjects),
-    USERS: _load_users,
-    LESSONS: _load_lessons,
-    GROUP_LESSON: _load_links,
-    USER_ACTIONS: _load_actions,
-}
-
-
-def quarantine(tx: Transaction, feeds: CleanFeeds, table: Table, delivery: str) -> None:
-    """Set a delivery's rejected rows aside, in place of any from an earlier load of it."""
-    tx.replace_part(QUARANTINE[table], REJECTED_FROM[table](feeds), delivery)
+def with_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``tg_id`` is in the ``users`` table, each with its ``user_id``."""
+    return lookup(rows, users.selectExpr("tg_id", "id AS user_id"), ["tg_id"])
+
+
+def new_entities(
+    snapshot: Snapshot, feeds: CleanFeeds, tables: Collection[Table]
+) -> dict[Table, DataFrame]:
+    """The numbered new slots, rooms, groups, users and subjects, for those among ``tables``."""
+    sources = {
+        LESSON_TIME: lambda: feeds.slots,
+        AUDITORIUMS: lambda: feeds.rooms,
+        GROUPS: lambda: feeds.groups,
+        USERS: lambda: feeds.users,
+        SUBJECTS: lambda: feeds.subjects,
+    }
+    wanted = [table for table in sources if table in tables]
+    jobs = [partial(new_rows, snapshot, table, sources[table]()) for table in wanted]
+    return dict(zip(wanted, run_together(snapshot.spark, jobs)))
+
+
+class _Load:
+    """One load. Once the entities have their ids, all tables are written side by side."""
+
+    def __init__(self, tx: Transaction, feeds: CleanFeeds, tables: Collection[Table]) -> None:
+        self._tx = tx
+        self._before = tx.frozen()
+        self._feeds = feeds
+        self._tables = tables
+        self._new: dict[Table, DataFrame] = {}
+
+    def run(self) -> None:
+        self._new = new_entities(self._before, self._feeds, self._tables)
+        jobs = [partial(self._append, table) for table in self._new]
+        if LESSONS in self._tables:
+            jobs.append(self._load_timetable)
+        if USER_ACTIONS in self._tables:
+            jobs.append(self._load_actions)
+        run_together(self._tx.spark, jobs)
+
+    def _all(self, table: Table) -> DataFrame:
+        if table in self._new:
+            return with_stored(self._before, table, self._new[table])
+        return self._before.read(table)
+
+    def _group_ids(self) -> DataFrame:
+        return self._all(GROUPS).toDF("group_id", "group_name")
+
+    def _append(self, table: Table) -> None:
+        rows = self._new[table]
+        if table is USERS:
+            rows = lookup(rows, self._group_ids(), ["group_name"], "left")
+        self._tx.append(table, rows)
+
+    def _load_timetable(self) -> None:
+        room_ids = self._all(AUDITORIUMS).selectExpr(*ROOM, "id AS auditorium_id")
+        lessons = lookup(self._feeds.lessons, room_ids, ROOM, "left")
+        self._new[LESSONS] = new_rows(self._before, LESSONS, lessons)
+        links = [self._load_links] if GROUP_LESSON in self._tables else []
+        run_together(self._tx.spark, [partial(self._append, LESSONS), *links])
+
+    def _load_links(self) -> None:
+        lesson_ids = self._all(LESSONS).selectExpr(*LESSON, "id AS lesson_id")
+        rows = lookup(self._feeds.linkable_rows, self._group_ids(), ["group_name"])
+        links = lookup(rows, lesson_ids, LESSON, nulls_match=True).select(*GROUP_LESSON.key)
+        insert_missing(self._tx, GROUP_LESSON, links.distinct())
+
+    def _load_actions(self) -> None:
+        rows = self._feeds.action_rows()
+        actions = with_user_ids(distinct_events(rows), self._all(USERS))
+        numbered = new_rows(self._before, USER_ACTIONS, actions, dated_by=rows)
+        self._tx.append(USER_ACTIONS, with_sound_payloads(numbered))
 
 
 def load_tables(
     tx: Transaction, feeds: CleanFeeds, tables: Collection[Table], delivery: str = WHOLE
 ) -> None:
-    """Add the feeds' new rows to the tables, and quarantine the rejected ones under ``delivery``.
+    """Add the feeds' new rows to the tables, whose parents must be among them or stored already.
 
-    The tables whose ids they refer to must be among them, or stored already.
+    Rejected rows are quarantined under the name ``delivery``, in place of any that an earlier load
+    of that name left.
     """
 
-    def in_turn(*chain: Table) -> Callable[[], None]:
-        def load() -> None:
-            for table in chain:
-                if table in tables:
-                    _LOADERS[table](tx, feeds)
-
-        return load
-
-    def load_linked_tables() -> None:
-        run_together(tx.spark, [in_turn(GROUPS), in_turn(AUDITORIUMS)])
-        run_together(tx.spark, [in_turn(USERS, USER_ACTIONS), in_turn(LESSONS, GROUP_LESSON)])
+    def quarantine(table: Table) -> None:
+        tx.replace_part(QUARANTINE[table], REJECTED_FROM[table](feeds), delivery)
 
-    jobs = [load_linked_tables, in_turn(LESSON_TIME), in_turn(SUBJECTS)]
-    jobs += [partial(quarantine, tx, feeds, t, delivery) for t in tables if t in QUARANTINE]
-    run_together(tx.spark, jobs)
+    quarantines = [partial(quarantine, table) for table in tables if table in QUARANTINE]
+    run_together(tx.spark, [_Load(tx, feeds, tables).run, *quarantines])
 
 
 def merge_delivery(

@@ -6,6 +6,7 @@ either.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -82,15 +83,18 @@ class Records(ABC):
 
     @cached_property
     def lesson_sizes(self) -> DataFrame:
-        """The lessons that have a slot, with ``total_groups`` and ``total_students``.
+        """The lessons that have a slot, with ``total_groups`` and ``total_students``."""
+        return self.audiences(self.timetable.where("lesson_number IS NOT NULL"), LESSON)
+
+    def audiences(self, timetable: DataFrame, lesson: Sequence[str]) -> DataFrame:
+        """``total_groups`` and ``total_students`` of ``timetable`` rows, by the ``lesson`` columns.
 
         A user has one group, so adding up headcounts gives the number of distinct students without
         joining lessons to users.
         """
-        scheduled = self.timetable.where("lesson_number IS NOT NULL")
         return summarise(
-            lookup(scheduled, self.headcounts, ["group_name"], "left"),
-            LESSON,
+            lookup(timetable, self.headcounts, ["group_name"], "left"),
+            lesson,
             total_groups="count(group_name)",
             total_students="coalesce(sum(students), 0)",
         )

@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame
 
 from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
-from termhouse.operators.sets import bitmap_bits, bitmap_word, fingerprint
-from termhouse.sources.scratch import checkpoint, materialise_measured
+from termhouse.operators.sets import SharedSets, bitmap_bits, bitmap_word, fingerprint
+from termhouse.sources.scratch import checkpoint, materialise, measured
 
 _WAITING = "count_if(colour IS NULL)"
 
 
-def first_fit_colours(sets: DataFrame, batch_rows: int = 100_000) -> DataFrame:
-    """A ``colour`` from 0 for each member of ``shared_sets``.
+def first_fit_colours(sets: SharedSets, batch_rows: int = 100_000) -> DataFrame:
+    """A ``colour`` from 0 for each ``member``.
 
     Neighbours differ, and a member has a neighbour of every colour below its own. A task handles
     about ``batch_rows`` memberships.
     """
-    state, waiting = sets.selectExpr("set_id", "member", "size", "int(NULL) AS colour"), sets.count()
-    seed = 0
+    state = sets.rows.selectExpr("set_id", "member", "size", "int(NULL) AS colour")
+    waiting, seed = sets.memberships, 0
     while waiting:
         seed += 1
         ready = checkpoint(_ready(state.where("colour IS NULL"), waiting, batch_rows, seed))
@@ -35,7 +35,7 @@ def first_fit_colours(sets: DataFrame, batch_rows: int = 100_000) -> DataFrame:
         state = lookup(state, chosen, ["member"], "left").selectExpr(
             "set_id", "member", "size", "coalesce(colour, chosen) AS colour"
         )
-        state, waiting = materialise_measured(state, _WAITING)
+        state, waiting = measured(materialise, state, _WAITING)
     return state.select("member", "colour").distinct()
 
 

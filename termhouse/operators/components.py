@@ -1,14 +1,14 @@
 """Connected components by alternating large and small stars.
 
-After Kiveris and others, "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of a component's size, not with the length of its longest chain.
+After Kiveris and others, "Connected Components in MapReduce and Beyond" (2014). The number of
+passes grows with the logarithm of a component's size, not with the length of its longest chain.
 """
 
 from pyspark.sql import DataFrame
 
 from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import checkpoint, materialise_measured
+from termhouse.sources.scratch import checkpoint, materialise, measured
 
 
 def smallest_connected(memberships: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def smallest_connected(memberships: DataFrame) -> DataFrame:
     memberships = checkpoint(memberships)
     centres = summarise(memberships, ["set_id"], low="min(member)", size="count(1)")
     stars = lookup(memberships, centres.where("size > 1"), ["set_id"]).where("member != low")
-    edges, moved = materialise_measured(stars.selectExpr("member AS high", "low").distinct())
+    edges, moved = measured(materialise, stars.selectExpr("member AS high", "low").distinct())
     while moved:
-        edges, moved = materialise_measured(_small_star(_large_star(edges)), "count_if(moved)")
+        edges, moved = measured(materialise, _small_star(_large_star(edges)), "count_if(moved)")
     return edges.selectExpr("high AS member", "low AS root")
 
 

@@ -6,26 +6,34 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.scratch import checkpoint, measured
 
 # monotonically_increasing_id() holds the partition above this many bits of position within it.
 _POSITION_BITS = 33
+# approx_top_k counts exactly as long as it meets no more values than it has room for.
+_MOST_PARTITIONS = 1_000_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows from ``start`` without gaps, ascending by ``order`` with nulls last.
 
     The rows are range-partitioned on the whole of ``order``, so a hot leading value spans many
-    tasks. Each task numbers its own rows, and a checkpoint fixes those numbers. Only the size of
-    each partition is collected, to shift the numbers into one run.
+    tasks. Each task numbers its own rows, and a checkpoint fixes those numbers. The sizes of the
+    partitions, counted while it is written, then shift the numbers into one run.
     """
     ordering = [F.asc_nulls_last(column) for column in order]
     ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    placed = checkpoint(ranged.selectExpr("monotonically_increasing_id() AS _place", "*"))
+    placed = ranged.selectExpr("monotonically_increasing_id() AS _place", "*")
 
     partition = f"int(shiftright(_place, {_POSITION_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
+    counter = f"approx_top_k({partition}, {_MOST_PARTITIONS}, {_MOST_PARTITIONS})"
+    placed, counted = measured(checkpoint, placed, counter)
+    sizes = dict(counted)
+    last = max(sizes, default=0)
+    if last >= _MOST_PARTITIONS:
+        raise ValueError(f"cannot number rows in over {_MOST_PARTITIONS} partitions")
+
+    firsts = accumulate((sizes.get(p, 0) for p in range(last)), initial=start)
     shifts = ", ".join(f"{first - (p << _POSITION_BITS)}L" for p, first in enumerate(firsts))
     return placed.selectExpr(f"_place + array({shifts})[{partition}] AS {name}", *rows.columns)
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import materialise, materialise_measured
+from termhouse.operators.sets import SharedSets
+from termhouse.sources.scratch import materialise, measured
 
 _STEPS_PER_WRITE = 3
 
 
-def relative_ranks(sets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
-    """The ``rank`` of each member of ``shared_sets``, on a scale where a node without ties has 1.
+def relative_ranks(sets: SharedSets, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+    """The ``rank`` of each ``member``, on a scale where a node without ties has 1.
 
     A pair's weight is the number of copies of the sets it shares. Dividing by the sum over all
     nodes, tied or not, gives PageRank.
@@ -25,12 +26,12 @@ def relative_ranks(sets: DataFrame, damping: float = 0.85, tolerance: float = 9e
     Ranks solve ``rank = 1 + damping * inflow``. Once no member misses that equation by more than
     ``tolerance``, each rank is within that share of its limit.
     """
-    routes, state = _routes(sets, damping)
+    routes, state = _routes(sets.rows, damping)
     boosts = _chebyshev_boosts(damping)
     while True:
         for boost in islice(boosts, _STEPS_PER_WRITE):
             state = _step(routes, state, damping, boost)
-        state, miss = materialise_measured(state, "coalesce(max(abs(solved - previous)), 0D)")
+        state, miss = measured(materialise, state, "coalesce(max(abs(solved - previous)), 0D)")
         if miss <= tolerance:
             return state.selectExpr("member", "solved AS rank")
 
@@ -48,8 +49,8 @@ def _routes(sets: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
     private = members.selectExpr("member", "-1 - member", "1D", "-meetings / weight")
     routes = materialise(shared.union(private))
     mean = f"{1 / (1 - damping)}D"
-    start = routes.where("set_id < 0").selectExpr("member", f"{mean} AS rank", f"{mean} AS previous")
-    return routes, start
+    everyone = routes.where("set_id < 0")
+    return routes, everyone.selectExpr("member", f"{mean} AS rank", f"{mean} AS previous")
 
 
 def _step(routes: DataFrame, state: DataFrame, damping: float, boost: float) -> DataFrame:

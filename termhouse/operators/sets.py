@@ -4,12 +4,14 @@ A graph in which all members of a set are neighbours is kept in this form throug
 of n members would otherwise become n squared edges. No set is ever collected into an array.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
-from termhouse.sources.scratch import checkpoint, materialise
+from termhouse.sources.scratch import checkpoint, materialise, measured
 
 
 def fingerprint(column: str) -> str:
@@ -28,11 +30,23 @@ def bitmap_bits(number: str) -> str:
     return f"bit_or(shiftleft(1L, int({number} % 64)))"
 
 
-def shared_sets(memberships: DataFrame) -> DataFrame:
-    """The sets with several members, equal ones merged: (set_id, member, size, copies).
+@dataclass(frozen=True)
+class SharedSets:
+    """Sets of several members, equal ones merged.
 
-    The result is materialised, and its sets have new positive ids.
+    Attributes:
+        rows: Materialised (set_id, member, size, copies). Ids and members are positive numbers.
+        memberships: The number of rows.
+        largest: The size of the largest set.
     """
+
+    rows: DataFrame
+    memberships: int
+    largest: int
+
+
+def shared_sets(memberships: DataFrame) -> SharedSets:
+    """Drop the sets of one member and merge equal ones, which is most of a weekly timetable."""
     memberships = checkpoint(memberships)
     sets = summarise(memberships, ["set_id"], size="count(1)", content=fingerprint("member"))
     merged = summarise(
@@ -40,31 +54,38 @@ def shared_sets(memberships: DataFrame) -> DataFrame:
     )
     numbered = checkpoint(with_sparse_keys(merged, ["set_id"], "number"))
     kept = lookup(memberships, numbered, ["set_id"])
-    return materialise(kept.selectExpr("number AS set_id", "member", "size", "copies"))
+    kept = kept.selectExpr("number AS set_id", "member", "size", "copies")
+    rows, sizes = measured(materialise, kept, "array(count(1), coalesce(max(size), 0))")
+    return SharedSets(rows, *sizes)
 
 
-def count_partners(sets: DataFrame, large: int = 64) -> DataFrame:
-    """For each member of ``shared_sets``, the exact number of ``partners`` it shares a set with.
+def count_partners(sets: SharedSets, large: int = 64) -> DataFrame:
+    """For each ``member``, the exact number of ``partners`` that it shares a set with.
 
-    Members are small non-negative numbers, and a member's partners are the union of its sets'
-    bitmaps. The union of sets above the size ``large`` is built once for all members who are in the
-    same large sets; each member then adds only what its small sets bring beyond that.
+    A member's partners are the union of its sets' bitmaps. The union of sets above the size
+    ``large`` is built once for all members who are in the same large sets; each member then adds
+    only what its small sets bring beyond that.
     """
-    word = f"{bitmap_word('member')} AS word"
-    large_sets, small_sets = sets.where(f"size > {large}"), sets.where(f"size <= {large}")
-
-    def united(owners: DataFrame, owner: str, family: DataFrame) -> DataFrame:
-        bitmaps = summarise(family, ["set_id", word], bits=bitmap_bits("member"))
-        return summarise(lookup(owners, bitmaps, ["set_id"]), [owner, "word"], bits="bit_or(bits)")
+    large_sets, small_sets = sets.rows.where(f"size > {large}"), sets.rows.where(f"size <= {large}")
+    own = _united(small_sets, "member", small_sets)
+    if sets.largest <= large:
+        return summarise(own, ["member"], partners="sum(bit_count(bits)) - 1")
 
     profiles = summarise(large_sets, ["member"], profile=fingerprint("set_id"))
     profile_sets = lookup(large_sets, profiles, ["member"]).select("profile", "set_id").distinct()
-    common = united(profile_sets, "profile", large_sets).withColumnRenamed("bits", "counted")
+    common = _united(profile_sets, "profile", large_sets).withColumnRenamed("bits", "counted")
     common_sizes = summarise(common, ["profile"], found="sum(bit_count(counted))")
     from_large = lookup(profiles, common_sizes, ["profile"]).select("member", "found")
 
-    own = lookup(united(small_sets, "member", small_sets), profiles, ["member"], "left")
+    own = lookup(own, profiles, ["member"], "left")
     from_small = lookup(own, common, ["profile", "word"], "left").selectExpr(
         "member", "bit_count(bits & ~coalesce(counted, 0)) AS found"
     )
     return summarise(from_large.union(from_small), ["member"], partners="sum(found) - 1")
+
+
+def _united(owners: DataFrame, owner: str, memberships: DataFrame) -> DataFrame:
+    """For each ``owner`` of some sets, the bitmap of all their members: (owner, word, bits)."""
+    word = f"{bitmap_word('member')} AS word"
+    bitmaps = summarise(memberships, ["set_id", word], bits=bitmap_bits("member"))
+    return summarise(lookup(owners, bitmaps, ["set_id"]), [owner, "word"], bits="bit_or(bits)")

@@ -57,7 +57,7 @@ def _by_rarity(contents: DataFrame) -> DataFrame:
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a ``content`` and a larger ``other`` that can still overlap enough.
 
-    At the rarest member that two contents share, the whole overlap must lie in what remains of both.
+    At the rarest member that two contents share, their whole overlap lies in what remains of both.
     """
     top, bottom = threshold.numerator, threshold.denominator
     smaller = ranked.where(f"remaining * {top + bottom} >= size * {2 * top}")

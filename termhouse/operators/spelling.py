@@ -20,7 +20,7 @@ _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2, -3
 
 def _forms(names: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
     forms = (
-        f"array(struct({_EQUAL} AS kind, folded AS form), struct({whole_kind} AS kind, folded AS form))",
+        f"transform(array({_EQUAL}, {whole_kind}), kind -> struct(kind, folded AS form))",
         f"transform(array_distinct(shortened), form -> struct({shortened_kind} AS kind, form))",
         "transform(shortened, (form, kind) -> struct(kind, form))",
     )

@@ -22,7 +22,7 @@ from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.planning.rooms import find_rooms
 from termhouse.settings import RunSettings
-from termhouse.sources.scratch import materialise, materialise_measured
+from termhouse.sources.scratch import materialise, measured
 
 _ID = ("lesson_id",)
 _TIME = ("lesson_date", "lesson_number")
@@ -82,7 +82,7 @@ def _claims(records: Records, lessons: DataFrame) -> DataFrame:
 
 
 def _granted(claims: DataFrame, priority: str = "xxhash64(lesson_id)") -> DataFrame:
-    """The claims of the lessons that come first, by lowest ``priority``, for all that they claim."""
+    """The claims of the lessons that have the lowest ``priority`` for all that they claim."""
     firsts = summarise(claims, _BOOKING, first=f"min(struct({priority}, lesson_id)).lesson_id")
     beaten = lookup(claims, firsts, _BOOKING).where("lesson_id != first").select(*_ID).distinct()
     return without(claims, beaten, _ID)
@@ -100,18 +100,22 @@ def _displaced(claims: DataFrame, lessons: DataFrame) -> DataFrame:
     contested = materialise(lookup(claims, clashes, _BOOKING))
     rivals = summarise(contested, _ID, rivals="sum(rivals)")
     standings = lookup(lessons.select(*_ID, "total_students"), rivals, _ID)
-    undecided, left = materialise_measured(lookup(contested.drop("rivals"), standings, _ID))
+    undecided, left = measured(materialise, lookup(contested.drop("rivals"), standings, _ID))
 
     stayers = [undecided.where("false")]
     while left:
         priority = "struct(rivals, -total_students, xxhash64(lesson_id))"
         stayers.append(materialise(_granted(undecided, priority)))
-        undecided, left = materialise_measured(_unobstructed(undecided, stayers[-1]))
+        undecided, left = measured(materialise, _unobstructed(undecided, stayers[-1]))
     return materialise(without(rivals.select(*_ID), stack(stayers).select(*_ID).distinct(), _ID))
 
 
 def _change_rooms(
-    homeless: DataFrame, bookings: DataFrame, lessons: DataFrame, staying: DataFrame, rooms: DataFrame
+    homeless: DataFrame,
+    bookings: DataFrame,
+    lessons: DataFrame,
+    staying: DataFrame,
+    rooms: DataFrame,
 ) -> DataFrame:
     """The displaced lessons that only needed another room and found one."""
     of_groups = homeless.where("startswith(resource, 'group ')")
@@ -131,7 +135,7 @@ def _change_times(
     stronger one are booked. The search widens fourfold each time, until it spans the calendar. As
     bookings only grow, a lesson that then has nothing to propose has no place at all.
     """
-    waiting, left = materialise_measured(homeless)
+    waiting, left = measured(materialise, homeless)
     concerned = lookup(bookings, waiting.select("resource").distinct(), ["resource"], "semi")
     booked = [materialise(concerned)]
     whole_calendar = (settings.calendar_end - settings.calendar_start).days
@@ -144,14 +148,14 @@ def _change_times(
         booked.append(materialise(_granted(proposed)))
         if reach == whole_calendar:
             waiting = lookup(waiting, proposed.select(*_ID, "resource"), [*_ID, "resource"], "semi")
-        waiting, left = materialise_measured(without(waiting, booked[-1], [*_ID, "resource"]))
+        waiting, left = measured(materialise, without(waiting, booked[-1], [*_ID, "resource"]))
     return [granted.select(*_ID, *_TIME).distinct() for granted in booked[1:]]
 
 
 def _free_times(
     waiting: DataFrame, bookings: DataFrame, slots: DataFrame, reach: int, settings: RunSettings
 ) -> DataFrame:
-    """Each ``day`` and ``slot`` within ``reach`` days at which all a lesson's resources are free."""
+    """Each ``day`` and ``slot`` within ``reach`` days at which a lesson's resources are free."""
     busy = summarise(
         bookings, ["resource", "lesson_date AS day"], busy="bit_or(shiftleft(1, lesson_number))"
     )

@@ -17,7 +17,7 @@ _POOL = ("building", "lesson_date", "lesson_number")
 def find_rooms(movers: DataFrame, rooms: DataFrame, occupants: DataFrame) -> DataFrame:
     """Add ``new_auditorium_number`` and ``new_capacity`` to as many ``movers`` as can be seated.
 
-    A room must seat the lesson's ``total_students`` and hold none of the ``occupants`` at that time.
+    A room must seat the lesson's ``total_students`` and hold none of the ``occupants`` then.
     Lessons compete only within one building, day and slot, and each such pool lists its rooms once,
     however many lessons it has.
     """

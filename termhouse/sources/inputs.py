@@ -25,7 +25,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark turns quoted empty text into null unless null has a spelling that no export uses.
-_UNUSED_NULL_SPELLING = "﷐null﷐"
+_UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
 
 class SchemaMismatchError(ValueError):

@@ -5,34 +5,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from termhouse.functions.dates import monday_of, week_start
 from termhouse.model.table import Table
 from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows, with_sparse_keys
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Snapshot, Transaction
 
 
-def days_touched(rows: DataFrame, day: str) -> dict[str, str]:
-    """The distinct values of the date expression ``day``, each with the label of its week."""
-    days = rows.selectExpr(f"{day} AS day").distinct()
-    return dict(days.selectExpr("string(day)", f"string({week_start('day')})").collect())
+def days_touched(rows: DataFrame, day: str) -> list[date]:
+    """The distinct values of the date expression ``day``."""
+    return sorted(value for (value,) in rows.selectExpr(day).distinct().collect())
 
 
-def read_days(snapshot: Snapshot, table: Table, days: dict[str, str]) -> DataFrame:
-    """The stored rows of some ``days_touched``. No other week's files are opened."""
-    rows = snapshot.read(table, set(days.values()))
+def read_days(snapshot: Snapshot, table: Table, days: Collection[date]) -> DataFrame:
+    """The stored rows of some days. No other period's files are opened."""
+    rows = snapshot.read(table, {table.part_of(day) for day in days})
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return rows.where(f"{table.day} IN ({listed})") if days else rows
 
 
 def read_since(snapshot: Snapshot, table: Table, since: date) -> DataFrame:
-    """The stored rows from a day on. No earlier week's files are opened."""
-    first_week = monday_of(since).isoformat()
-    earlier = {week for week in snapshot.parts(table) if date.min.isoformat() <= week < first_week}
-    rows = snapshot.read(table, set(snapshot.parts(table)) - earlier)
-    return rows.where(f"{table.day} >= DATE '{since}'")
+    """The stored rows from a day on. No earlier period's files are opened."""
+    parts = [part for part in snapshot.parts(table) if part >= table.part_of(since)]
+    return snapshot.read(table, parts).where(f"{table.day} >= DATE '{since}'")
 
 
 def not_stored(
@@ -40,7 +36,7 @@ def not_stored(
 ) -> DataFrame:
     """The rows whose key the table does not hold.
 
-    Of a table kept by week, only the days that the rows touch are read. ``dated_by`` may offer a
+    Of a table with a ``day``, only the days that the rows touch are read. ``dated_by`` may offer a
     cheaper frame that covers the same days.
     """
     if not snapshot.parts(table):
@@ -51,17 +47,26 @@ def not_stored(
     return without(rows, snapshot.read(table), table.key)
 
 
-def insert_missing(
-    tx: Transaction, table: Table, rows: DataFrame, dated_by: DataFrame | None = None
-) -> None:
-    """Append the rows with a new key; stored rows win. ``rows`` holds each key once.
+def new_rows(
+    snapshot: Snapshot, table: Table, rows: DataFrame, dated_by: DataFrame | None = None
+) -> DataFrame:
+    """``not_stored``, with ids that continue the table's counter in the order of the key."""
+    missing = not_stored(snapshot, table, rows, dated_by)
+    if table.serial is None:
+        return missing
+    return number_rows(missing, table.key, table.serial, snapshot.next_id(table))
+
+
+def insert_missing(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append the rows with a new key; stored rows win. ``rows`` holds each key once."""
+    tx.append(table, new_rows(tx, table, rows))
 
-    Ids continue the table's counter without gaps, in the order of the key.
-    """
-    new_rows = not_stored(tx, table, rows, dated_by)
-    if table.serial:
-        new_rows = number_rows(new_rows, table.key, table.serial, tx.next_id(table))
-    tx.append(table, new_rows)
+
+def with_stored(snapshot: Snapshot, table: Table, additions: DataFrame) -> DataFrame:
+    """The table as it will be once ``additions`` are appended, in the columns that both have."""
+    columns = [column for column in table.columns if column in additions.columns]
+    added = additions.select(*columns)
+    return added.union(snapshot.read(table).select(*columns)) if snapshot.parts(table) else added
 
 
 def with_stable_keys(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
@@ -72,34 +77,33 @@ def with_stable_keys(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataF
     return with_sparse_keys(rows, table.key, table.serial, snapshot.next_id(table))
 
 
-def upsert(
-    tx: Transaction, table: Table, rows: DataFrame, weeks: Collection[str] | None = None
-) -> None:
-    """Put ``rows`` in place of the stored rows with the same key, and add the others.
+def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """The rows computed once, and the parts of the table that they belong to; None for all."""
+    if table.day:
+        return measured(checkpoint, rows, f"collect_set(string({table.period_of(table.day)}))")
+    return checkpoint(rows), None
+
 
-    Of a table kept by week, only the weeks of the rows are rewritten; pass them if they are known.
-    ``rows`` is read more than once, so it should be materialised.
+def upsert(tx: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of the stored rows with the same key, add the others, and return them.
+
+    Of a table with a ``day``, only the periods of the rows are rewritten.
     """
-    if not tx.parts(table):
+    rows, parts = _staged(table, rows)
+    if tx.parts(table):
+        kept = without(tx.read(table, parts), rows, table.key)
+        tx.replace(table, kept.union(rows.select(*kept.columns)), parts)
+    else:
         tx.append(table, rows)
-        return
-    if table.day and weeks is None:
-        weeks = set(days_touched(rows, table.day).values())
-    stored = tx.read(table, weeks)
-    kept = without(stored, rows, table.key)
-    tx.replace(table, kept.unionByName(rows.select(*stored.columns)), weeks)
+    return rows
 
 
 def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """Add the rows to a table in which every column outside the key is a sum."""
     sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
-    added = summarise(rows, table.key, **sums)
-    if not tx.parts(table):
-        tx.append(table, added)
-        return
-    weeks = None
-    if table.day:
-        added = checkpoint(added)
-        weeks = set(days_touched(added, table.day).values())
-    both = tx.read(table, weeks).unionByName(added)
-    tx.replace(table, summarise(both, table.key, **sums), weeks)
+    added, parts = rows.select(*table.columns), None
+    if tx.parts(table):
+        if table.day:
+            added, parts = _staged(table, summarise(added, table.key, **sums))
+        added = added.unionByName(tx.read(table, parts))
+    tx.replace(table, summarise(added, table.key, **sums), parts)

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -57,8 +58,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_measured(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, Any]:
-    """``materialise``, and the value of one SQL aggregate taken in the same pass."""
+def measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(1)"
+) -> tuple[DataFrame, Any]:
+    """``checkpoint`` or ``materialise`` the rows, and take one SQL aggregate in the same pass."""
     observation = Observation()
-    stored = materialise(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return stored, observation.get["measure"]
+    kept = keep(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    return kept, observation.get["measure"]

@@ -29,7 +29,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableState:
-    """What a commit records of a table. A part is a week, a run date, a delivery or the whole."""
+    """What a commit records of a table. A part is a period, run date, delivery or the whole."""
 
     schema: str
     run: int
@@ -79,6 +79,10 @@ class Transaction(Snapshot):
 
     run: int = 1
 
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, unaffected by later writes."""
+        return Snapshot(self.spark, self.folder, self.version, dict(self.tables))
+
     def recreate(self, table: Table) -> None:
         """Make the table empty, with its ids starting from 1 again."""
         self.tables[table.name] = TableState(table.schema, self.run)
@@ -88,7 +92,7 @@ class Transaction(Snapshot):
         self.tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame, part: str = WHOLE) -> None:
-        """Add rows. Those of a table with a ``day`` go to their weeks, all others to ``part``."""
+        """Add rows: to their periods if the table has a ``day``, and else to ``part``."""
         if table.columns:
             rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
         written, largest_id = self._write(table, rows, part)
@@ -99,9 +103,9 @@ class Transaction(Snapshot):
         next_id = max(self.next_id(table), largest_id + 1)
         self.tables[table.name] = TableState(schema, self.run, next_id, parts)
 
-    def replace(self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
-        """Put ``rows`` in place of the whole table, or of the given weeks only."""
-        self._forget(table, self.parts(table) if weeks is None else weeks)
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Put ``rows`` in place of the whole table, or of only the periods named as ``parts``."""
+        self._forget(table, self.parts(table) if parts is None else parts)
         self.append(table, rows)
 
     def replace_part(self, table: Table, rows: DataFrame, part: str) -> None:
@@ -118,8 +122,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, part: str) -> tuple[dict[str, str], int]:
         """Write new files, checking every row on its way. Returns their folders and largest id."""
         if table.day:
-            rows = rows.selectExpr("*", f"{week_start(table.day)} AS week")
-            rows = rows.hint("rebalance", "week").sortWithinPartitions("week", F.expr(table.day))
+            rows = _clustered_by_day(table, rows)
         measures = [f"coalesce(max({table.serial or 0}), 0) AS largest_id"]
         measures += [f"count_if(NOT ({sql})) AS {name}" for name, sql in table.row_checks.items()]
         observation = Observation()
@@ -127,9 +130,9 @@ class Transaction(Snapshot):
 
         if table.day:
             name = f"{table.name}/{uuid4().hex}"
-            writer.partitionBy("week").parquet(self.folder.path(name))
-            weeks = [entry for entry in self.folder.names_in(name) if entry.startswith("week=")]
-            written = {week.removeprefix("week="): f"{name}/{week}" for week in weeks}
+            writer.partitionBy("period").parquet(self.folder.path(name))
+            periods = [entry for entry in self.folder.names_in(name) if entry.startswith("period=")]
+            written = {period.removeprefix("period="): f"{name}/{period}" for period in periods}
         else:
             written = {part: f"{table.name}/{part}/{uuid4().hex}"}
             writer.parquet(self.folder.path(written[part]))
@@ -192,5 +195,13 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
+def _clustered_by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``period``, and gather rows by week into tasks of even size; Spark splits a big week."""
+    dated = rows.selectExpr("*", f"{week_start(table.day)} AS week")
+    even = dated.hint("rebalance", "week")
+    even = even.selectExpr("* EXCEPT (week)", f"{table.period_of(table.day)} AS period")
+    return even.sortWithinPartitions("period", F.expr(table.day))
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:012d}.json"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.table import Table
+from termhouse.operational.appending import of_stored_users
 from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operational.loading import with_user_ids
 from termhouse.operators.grouping import summarise
 from termhouse.operators.screening import accepted
 from termhouse.sources.merges import add_counts
@@ -28,6 +28,7 @@ COMMAND_WINDOWS = Table(
     nullable=("command_name",),
     key=("window_start", "command_name"),
     day="date(window_start)",
+    period="week",
 )
 
 
@@ -48,7 +49,7 @@ def _count_days(tx: Transaction, firsts: DataFrame) -> None:
         dau="count_if(event_ts IS NULL)",
         actions="count(event_ts)",
     )
-    add_counts(tx, DAILY_ACTIVITY, with_user_ids(tx, by_account))
+    add_counts(tx, DAILY_ACTIVITY, of_stored_users(tx, by_account))
 
 
 def _first_uses(arrivals: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _first_uses(arrivals: DataFrame) -> DataFrame:
 
 
 def _count_windows(tx: Transaction, uses: DataFrame) -> None:
-    windowed = with_user_ids(tx, uses).select("*", F.window("action_ts", "1 hour", "30 minutes"))
+    windowed = of_stored_users(tx, uses).select("*", F.window("action_ts", "1 hour", "30 minutes"))
     counts = windowed.selectExpr("window.start AS window_start", "command_name", "1 AS usage_count")
     add_counts(tx, COMMAND_WINDOWS, counts)
 

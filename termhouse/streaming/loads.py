@@ -50,8 +50,8 @@ def _transfer_users(tx: Transaction, batch: DataFrame) -> None:
     """
     dimension = tx.read(DIM_USER)
     met = dimension.where("is_current").selectExpr("tg_id", "version_no AS met_version")
-    arrived = lookup(resolved_changes(batch.distinct(), group_keys(tx), "group_key"), met, ["tg_id"])
-    insert_missing(tx, TRANSFER_JOURNAL, arrived)
+    arrived = resolved_changes(batch.distinct(), group_keys(tx), "group_key")
+    insert_missing(tx, TRANSFER_JOURNAL, lookup(arrived, met, ["tg_id"]))
 
     moves = lookup(tx.read(TRANSFER_JOURNAL), batch.select("tg_id").distinct(), ["tg_id"], "semi")
     origins = summarise(moves, ["tg_id"], origin="min(met_version)")

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from termhouse.functions.dates import micros_between
 from termhouse.model.feeds import ACTION_FEED, EVENT
 from termhouse.model.table import Table
+from termhouse.operational.appending import of_stored_users
 from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operational.loading import with_user_ids
 from termhouse.operators.grouping import stack, summarise
 from termhouse.operators.joins import lookup
 from termhouse.operators.screening import accepted
 from termhouse.operators.sequences import earliest_answer
 from termhouse.session import run_together
 from termhouse.sources.merges import days_touched, read_days, upsert
-from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 
@@ -36,6 +35,7 @@ COMMAND_REPLIES = Table(
     nullable=("reply_ts", "latency_micros"),
     key=("tg_id", "command_ts"),
     day="date(command_ts)",
+    period="week",
 )
 API_CALLS = Table(
     "api_calls", {"tg_id": "bigint", "answered_at": "timestamp_ntz"}, day="date(answered_at)"
@@ -60,17 +60,14 @@ def _pair_replies(tx: Transaction, batch: DataFrame) -> None:
         rows = read_days(tx, table, days).selectExpr("*", f"{table.day} AS day")
         return lookup(rows, touched, ["tg_id", "day"], "semi").drop("day")
 
-    commands = with_user_ids(tx, batch.where("action_type = 'COMMAND'"))
+    commands = of_stored_users(tx, batch.where("action_type = 'COMMAND'"))
     calls = batch.where("action_type = 'API_CALL'").selectExpr("tg_id", "action_ts AS answered_at")
     calls = calls.distinct()
     changed = _changed_pairs(
         commands, stored_nearby(COMMAND_REPLIES), calls.union(stored_nearby(API_CALLS))
     )
-
-    def write_pairs() -> None:
-        upsert(tx, COMMAND_REPLIES, checkpoint(changed), set(days.values()))
-
-    run_together(tx.spark, [write_pairs, partial(tx.append, API_CALLS, calls)])
+    writes = [partial(upsert, tx, COMMAND_REPLIES, changed), partial(tx.append, API_CALLS, calls)]
+    run_together(tx.spark, writes)
 
 
 def _changed_pairs(commands: DataFrame, stored: DataFrame, calls: DataFrame) -> DataFrame:

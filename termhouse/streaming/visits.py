@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import VISIT_GAP_SECONDS
-from termhouse.functions.dates import monday_of, week_start
+from termhouse.functions.dates import monday_of
 from termhouse.model.feeds import ACTION_FEED, EVENT
 from termhouse.model.table import Table
+from termhouse.operational.appending import of_stored_users
 from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operational.loading import with_user_ids
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.screening import accepted
 from termhouse.operators.sequences import merge_spans
-from termhouse.sources.merges import days_touched, read_since
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.merges import read_since
+from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 
@@ -26,6 +26,7 @@ USER_VISITS = Table(
         "actions": "bigint",
     },
     day="date(ended_at)",
+    period="week",
 )
 
 
@@ -39,7 +40,7 @@ def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     A visit is filed under its end. So no event can touch one filed more than a day before it, and
     all that a changed visit swallowed were filed between its start and its end.
     """
-    arrived = with_user_ids(tx, events).selectExpr(
+    arrived = of_stored_users(tx, events).selectExpr(
         "tg_id", "action_ts AS started_at", "action_ts AS ended_at", "1 AS actions", "1 AS added"
     )
     if not tx.parts(USER_VISITS):
@@ -51,11 +52,13 @@ def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     accounts = events.select("tg_id").distinct()
     nearby = lookup(read_since(tx, USER_VISITS, monday_of(since)), accounts, ["tg_id"], "semi")
     spans = arrived.union(nearby.selectExpr("*", "0 AS added"))
-    merged = checkpoint(merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"]))
+    merged = merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"])
+    first, last = (USER_VISITS.period_of(f"date({time})") for time in ("started_at", "ended_at"))
+    covered = f"if(added > 0, sequence({first}, {last}, INTERVAL 7 DAYS), NULL)"
+    merged, mondays = measured(checkpoint, merged, f"flatten(collect_set({covered}))")
 
-    covered = "explode(sequence(date(started_at), date(ended_at))) AS day"
-    weeks = set(days_touched(merged.where("added > 0").selectExpr(covered), "day").values())
-    rewritten = merged.where(F.expr(f"string({week_start(USER_VISITS.day)})").isin(weeks))
+    weeks = {monday.isoformat() for monday in mondays}
+    rewritten = merged.where(F.expr(f"string({last})").isin(weeks))
     others = without(tx.read(USER_VISITS, weeks), accounts, ["tg_id"])
     tx.replace(USER_VISITS, others.union(rewritten.select(*others.columns)), weeks)
 

@@ -1,6 +1,7 @@
 """The six dimensions. A build adds only missing members, so stored keys never change."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,20 @@ from termhouse.model.warehouse import (
     DIM_USER,
     DIMENSIONS,
 )
+from termhouse.operators.integrity import Reader
 from termhouse.operators.joins import lookup
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import insert_missing, not_stored
+from termhouse.sources.merges import not_stored, with_stored
 from termhouse.sources.store import Snapshot, Transaction
 
+SOURCE_OF = {
+    DIM_GROUP: GROUPS,
+    DIM_SUBJECT: SUBJECTS,
+    DIM_AUDITORIUM: AUDITORIUMS,
+    DIM_LESSON_TIME: LESSON_TIME,
+    DIM_USER: USERS,
+}
 GROUPS_WITHOUT_YEAR = Table("groups_without_year", {"group_id": "bigint", "group_name": "string"})
 
 _HAS_YEAR = "name RLIKE '^[0-9]{2}'"
@@ -63,23 +72,10 @@ def current_users(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(DIM_USER).where("is_current").select("tg_id", "user_key", "group_key")
 
 
-def _add_members(tx: Transaction, dimension: Table, members: DataFrame, source_id: str) -> None:
-    """Operational ids are distinct and positive; shifted past the stored keys they are new keys."""
-    key = f"{source_id} + {tx.next_id(dimension) - 1}L AS {dimension.serial}"
-    tx.append(dimension, not_stored(tx, dimension, members).selectExpr("*", key))
-
-
-def _build_dates(tx: Transaction, settings: RunSettings) -> None:
-    series = date_series(settings.calendar_start, settings.calendar_end)
-    days = tx.spark.sql(f"SELECT explode({series}) AS full_date")
-    insert_missing(tx, DIM_DATE, calendar_days(days))
-
-
-def _build_groups(tx: Transaction, settings: RunSettings) -> None:
-    today = settings.run_date
+def _groups(groups: DataFrame, today: date) -> DataFrame:
     year = f"if({_HAS_YEAR}, 2000 + int(substr(name, 1, 2)), NULL)"
     autumn_term = int(today.month >= 9)
-    groups = tx.read(GROUPS).selectExpr(
+    return groups.selectExpr(
         "id AS group_id",
         "name AS group_name",
         f"{year} AS enrollment_year",
@@ -87,30 +83,11 @@ def _build_groups(tx: Transaction, settings: RunSettings) -> None:
         f"DATE '{today}' AS valid_from",
         *_OPEN_VERSION,
     )
-    _add_members(tx, DIM_GROUP, groups, "group_id")
-
-
-def _report_groups_without_year(tx: Transaction) -> None:
-    odd_names = tx.read(GROUPS).where(f"NOT {_HAS_YEAR}")
-    tx.replace(GROUPS_WITHOUT_YEAR, odd_names.toDF(*GROUPS_WITHOUT_YEAR.columns))
-
-
-def _build_subjects(tx: Transaction) -> None:
-    subjects = tx.read(SUBJECTS).toDF("subject_id", "subject_name")
-    _add_members(tx, DIM_SUBJECT, subjects, "subject_id")
 
 
-def _build_rooms(tx: Transaction) -> None:
-    rooms = tx.read(AUDITORIUMS).withColumnRenamed("id", "auditorium_id")
-    _add_members(tx, DIM_AUDITORIUM, rooms, "auditorium_id")
-
-
-def _build_slots(tx: Transaction) -> None:
-    _add_members(tx, DIM_LESSON_TIME, tx.read(LESSON_TIME), "lesson_number")
-
-
-def _build_users(tx: Transaction) -> None:
-    users = lookup(tx.read(USERS), group_keys(tx), ["group_name"], "left").selectExpr(
+def _first_versions(users: DataFrame, groups: DataFrame) -> DataFrame:
+    keys = groups.where("is_current").select("group_name", "group_key")
+    return lookup(users, keys, ["group_name"], "left").selectExpr(
         "id AS user_id",
         "tg_id",
         "1 AS version_no",
@@ -119,30 +96,48 @@ def _build_users(tx: Transaction) -> None:
         "date(created_at) AS valid_from",
         *_OPEN_VERSION,
     )
-    _add_members(tx, DIM_USER, users, "user_id")
+
+
+def _new_members(
+    snapshot: Snapshot, dimension: Table, read: Reader, settings: RunSettings
+) -> DataFrame:
+    if dimension is DIM_DATE:
+        series = date_series(settings.calendar_start, settings.calendar_end)
+        days = snapshot.spark.sql(f"SELECT explode({series}) AS full_date")
+        return not_stored(snapshot, DIM_DATE, calendar_days(days))
+
+    members = read(SOURCE_OF[dimension])
+    if dimension is DIM_GROUP:
+        members = _groups(members, settings.run_date)
+    elif dimension is DIM_USER:
+        groups = with_stored(snapshot, DIM_GROUP, _new_members(snapshot, DIM_GROUP, read, settings))
+        members = _first_versions(members, groups)
+    else:
+        members = members.toDF(*[name for name in dimension.columns if name != dimension.serial])
+    # The operational id is distinct and positive; shifted past the stored keys it is a new key.
+    key = f"{members.columns[0]} + {snapshot.next_id(dimension) - 1}L AS {dimension.serial}"
+    return not_stored(snapshot, dimension, members).selectExpr(key, "*")
 
 
 def build_dimensions(
-    tx: Transaction, settings: RunSettings, dimensions: Collection[Table] = DIMENSIONS
+    tx: Transaction,
+    settings: RunSettings,
+    dimensions: Collection[Table] = DIMENSIONS,
+    read: Reader | None = None,
 ) -> None:
-    """Bring the dimensions up to date with the stored operational tables.
+    """Add the members that the dimensions lack, from the stored operational tables or ``read``.
 
     Members are matched by natural key, so their keys outlive a refresh that renumbers those tables.
     Groups whose name starts with no year are kept, and listed in ``groups_without_year``.
     """
+    before = tx.frozen()
+    read = read or before.read
+
+    def build(dimension: Table) -> None:
+        tx.append(dimension, _new_members(before, dimension, read, settings))
 
-    def build_groups_then_users() -> None:
-        if DIM_GROUP in dimensions:
-            _build_groups(tx, settings)
-        if DIM_USER in dimensions:
-            _build_users(tx)
-
-    independent: dict[Table, Callable[[], None]] = {
-        DIM_DATE: partial(_build_dates, tx, settings),
-        DIM_GROUP: partial(_report_groups_without_year, tx),
-        DIM_SUBJECT: partial(_build_subjects, tx),
-        DIM_AUDITORIUM: partial(_build_rooms, tx),
-        DIM_LESSON_TIME: partial(_build_slots, tx),
-    }
-    jobs = [job for dimension, job in independent.items() if dimension in dimensions]
-    run_together(tx.spark, [build_groups_then_users, *jobs])
+    jobs = [partial(build, dimension) for dimension in DIMENSIONS if dimension in dimensions]
+    if DIM_GROUP in dimensions:
+        odd_names = read(GROUPS).where(f"NOT {_HAS_YEAR}").toDF(*GROUPS_WITHOUT_YEAR.columns)
+        jobs.append(partial(tx.replace, GROUPS_WITHOUT_YEAR, odd_names))
+    run_together(tx.spark, jobs)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from termhouse.functions.dates import date_key, rounded_minutes
-from termhouse.model.feeds import EVENT, ROOM
+from termhouse.model.feeds import EVENT, LESSON, ROOM
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     ACTIVITY_JOURNAL,
@@ -27,6 +27,7 @@ from termhouse.operators.joins import lookup
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import with_stable_keys
+from termhouse.sources.scratch import materialise
 from termhouse.sources.store import Snapshot, Transaction
 from termhouse.warehouse.dimensions import current_users, group_keys, with_group_names
 
@@ -49,35 +50,41 @@ def outside_calendar(rows: DataFrame, day: str, settings: RunSettings) -> DataFr
     return outside.selectExpr("*", "'dated outside the calendar' AS reason")
 
 
-def _with_lesson_dimensions(snapshot: Snapshot, lessons: DataFrame) -> DataFrame:
+def keyed_timetable(snapshot: Snapshot, records: Records) -> DataFrame:
+    """The timetable rows that have a slot, with their lesson's dimension keys, computed once."""
+    rows = records.timetable.where("lesson_number IS NOT NULL")
     # Outer joins: a member that a dimension lacks fails the fact's checks instead of vanishing.
     for dimension in _LESSON_DIMENSIONS:
         keys = snapshot.read(dimension).select(*dimension.key, dimension.serial)
-        lessons = lookup(lessons, keys, dimension.key, "left")
-    return lessons.selectExpr("*", f"{date_key('lesson_date')} AS date_key")
-
-
-def build_lesson_facts(tx: Transaction, records: Records, settings: RunSettings) -> None:
-    """One fact per lesson with a slot; those dated outside the calendar are quarantined."""
-    lessons = records.lesson_sizes.where(settings.in_calendar("lesson_date"))
-    facts = _with_lesson_dimensions(tx, lessons).selectExpr("*", "building IS NULL AS is_online")
-    facts = with_stable_keys(tx, FACT_LESSONS, stamped(facts, settings))
-    scheduled = records.lessons.where("lesson_number IS NOT NULL")
-    strays = outside_calendar(scheduled, "lesson_date", settings)
-    writes = {FACT_LESSONS: facts, LESSONS_OUTSIDE_CALENDAR: strays}
+        rows = lookup(rows, keys, dimension.key, "left")
+    return materialise(rows.selectExpr("*", f"{date_key('lesson_date')} AS date_key"))
+
+
+def build_lesson_facts(
+    tx: Transaction, records: Records, timetable: DataFrame, settings: RunSettings
+) -> None:
+    """One fact per lesson of the ``keyed_timetable``; any outside the calendar is quarantined."""
+    in_calendar = timetable.where(settings.in_calendar("lesson_date"))
+    lessons = records.audiences(in_calendar, FACT_LESSONS.key)
+    facts = stamped(lessons.selectExpr("*", "auditorium_key IS NULL AS is_online"), settings)
+    strays = outside_calendar(timetable.select(*LESSON).distinct(), "lesson_date", settings)
+    writes = {
+        FACT_LESSONS: with_stable_keys(tx, FACT_LESSONS, facts),
+        LESSONS_OUTSIDE_CALENDAR: strays,
+    }
     run_together(tx.spark, [partial(tx.replace, *write) for write in writes.items()])
 
 
-def build_bridge(tx: Transaction, records: Records, settings: RunSettings) -> None:
-    """Pair the stored lesson facts with their groups.
+def build_bridge(tx: Transaction, timetable: DataFrame) -> None:
+    """Pair the stored lesson facts with their groups in the ``keyed_timetable``.
 
     Stored pairs stay as they are and only missing ones are added. A pair whose link has been
     deleted goes, so that each fact always has ``total_groups`` pairs.
     """
-    attended = records.timetable.where(settings.in_calendar("lesson_date"))
-    rows = _with_lesson_dimensions(tx, lookup(attended, group_keys(tx), ["group_name"]))
+    attended = lookup(timetable, group_keys(tx), ["group_name"])
     facts = tx.read(FACT_LESSONS).select(*FACT_LESSONS.key, "lesson_key")
-    pairs = lookup(rows, facts, FACT_LESSONS.key, nulls_match=True).select(*BRIDGE_GROUP_LESSON.key)
+    pairs = lookup(attended, facts, FACT_LESSONS.key, nulls_match=True)
+    pairs = pairs.select(*BRIDGE_GROUP_LESSON.key)
     tx.replace(BRIDGE_GROUP_LESSON, with_stable_keys(tx, BRIDGE_GROUP_LESSON, pairs))
 
 

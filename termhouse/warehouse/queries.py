@@ -7,7 +7,6 @@ back from there, with names in the place of dimension keys.
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.model.feeds import ACTION_FEED
-from termhouse.model.operational import AUDITORIUMS, GROUPS, LESSON_TIME, SUBJECTS, USERS
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     ACTIVITY_MEASURES,
@@ -23,12 +22,17 @@ from termhouse.model.warehouse import (
     FACT_USER_ACTIONS,
 )
 from termhouse.operational.cleaning import CleanFeeds
-from termhouse.operational.loading import load_tables
+from termhouse.operational.loading import new_entities
 from termhouse.operators.joins import lookup
 from termhouse.settings import DEFAULT_RUN
 from termhouse.sources.inputs import ParquetInputs
 from termhouse.sources.store import TableStore, scratch_store
-from termhouse.warehouse.dimensions import build_dimensions, calendar_days, with_group_names
+from termhouse.warehouse.dimensions import (
+    SOURCE_OF,
+    build_dimensions,
+    calendar_days,
+    with_group_names,
+)
 from termhouse.warehouse.facts import NAMED_LESSON, named_activity_facts, named_lesson_facts
 from termhouse.warehouse.history import (
     TIMED_STRETCH,
@@ -40,25 +44,18 @@ from termhouse.warehouse.history import (
 from termhouse.warehouse.refresh import refresh_activity
 from termhouse.warehouse.star import build_facts_and_rollups
 
-_SOURCE_OF = {
-    DIM_GROUP: GROUPS,
-    DIM_SUBJECT: SUBJECTS,
-    DIM_AUDITORIUM: AUDITORIUMS,
-    DIM_LESSON_TIME: LESSON_TIME,
-    DIM_USER: USERS,
-}
 _LESSON_STAR = (DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME, FACT_LESSONS)
 _BRIDGED_STAR = (*_LESSON_STAR, DIM_GROUP, BRIDGE_GROUP_LESSON)
 _WEEKLY_STAR = (*_BRIDGED_STAR, DIM_USER, FACT_USER_ACTIONS, AGG_WEEKLY_GROUP_METRICS)
 
 
 def built_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
-    """A new store with the given warehouse tables; facts come straight from the cleaned feeds."""
+    """A new store with just the given warehouse tables, built straight from the cleaned feeds."""
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = scratch_store(spark)
     with store.transaction() as tx:
-        load_tables(tx, feeds, [_SOURCE_OF[table] for table in tables if table in _SOURCE_OF])
-        build_dimensions(tx, DEFAULT_RUN, tables)
+        entities = new_entities(tx, feeds, [SOURCE_OF[t] for t in tables if t in SOURCE_OF])
+        build_dimensions(tx, DEFAULT_RUN, tables, read=entities.__getitem__)
         build_facts_and_rollups(tx, feeds, DEFAULT_RUN, tables)
     return store
 

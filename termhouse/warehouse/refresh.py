@@ -4,6 +4,7 @@ A fact row cannot be corrected from its own measures: a repeat must be recognise
 its event a smaller command name. So a narrow journal of the events is kept beside the fact.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,9 +34,9 @@ from termhouse.warehouse.facts import (
 def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSettings) -> DataFrame:
     """Upsert the facts that newly delivered rows change, and return just those.
 
-    Each returned row has a ``change_type`` and its ``previous_total_actions``. Only the weeks that
-    the delivery touches are read and rewritten, and a row that does not change keeps its key and
-    its load time. Actions dated outside the calendar are quarantined.
+    Each returned row has a ``change_type`` and its ``previous_total_actions``. Only the days that
+    the delivery touches are read and only weeks that change are rewritten. A row that does not
+    change keeps its load time. Actions dated outside the calendar are quarantined.
     """
     _open_journal(tx)
     rows = accepted(raw_actions, ACTION_REQUIREMENTS).select(*ACTIVITY_JOURNAL.columns)
@@ -44,9 +45,7 @@ def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSetti
     events = checkpoint(_merged_events(read_days(tx, ACTIVITY_JOURNAL, days), arrivals))
 
     def upsert_facts() -> DataFrame:
-        changes = checkpoint(stamped(_changed_facts(tx, events, days), settings))
-        upsert(tx, FACT_USER_ACTIONS, changes, set(days.values()))
-        return changes
+        return upsert(tx, FACT_USER_ACTIONS, stamped(_changed_facts(tx, events, days), settings))
 
     def quarantine_strays() -> None:
         distinct = summarise(rows, EVENT, command_name="min(command_name)")
@@ -79,7 +78,7 @@ def _merged_events(journal: DataFrame, arrivals: DataFrame) -> DataFrame:
     return keep_first(rows, EVENT, ["command_name", "is_news"])
 
 
-def _changed_facts(snapshot: Snapshot, events: DataFrame, days: dict[str, str]) -> DataFrame:
+def _changed_facts(snapshot: Snapshot, events: DataFrame, days: list[date]) -> DataFrame:
     fact = FACT_USER_ACTIONS
     measures = f"struct({', '.join(ACTIVITY_MEASURES)})"
     stored = read_days(snapshot, fact, days).selectExpr(

@@ -29,6 +29,7 @@ from termhouse.warehouse.facts import (
     build_activity_facts,
     build_bridge,
     build_lesson_facts,
+    keyed_timetable,
 )
 from termhouse.warehouse.rollups import build_monthly_rollup, build_weekly_rollup
 
@@ -51,9 +52,10 @@ def build_facts_and_rollups(
 
     def build_lessons() -> None:
         if FACT_LESSONS in tables:
-            build_lesson_facts(tx, records, settings)
-        if BRIDGE_GROUP_LESSON in tables:
-            build_bridge(tx, records, settings)
+            timetable = keyed_timetable(tx, records)
+            build_lesson_facts(tx, records, timetable, settings)
+            if BRIDGE_GROUP_LESSON in tables:
+                build_bridge(tx, timetable)
 
     def build_activity() -> None:
         if FACT_USER_ACTIONS in tables:
