@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.functions.dates import date_series, week_start
+from termhouse.functions.dates import date_series, seconds, week_start
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import stack, summarise
+from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup
 from termhouse.operators.sequences import merge_spans, with_next
 from termhouse.sources.scratch import checkpoint
@@ -25,13 +26,13 @@ FUNNEL = {
 
 def visits(records: Records) -> DataFrame:
     """Each user's runs of actions without a long pause, numbered in time order."""
-    spans = records.events().selectExpr(
+    spans = records.events().select(
         "tg_id",
-        "action_ts AS started_at",
-        "action_ts AS ended_at",
-        "1 AS actions",
-        "int(action_type = 'COMMAND') AS commands",
-        "int(action_type = 'API_CALL') AS api_calls",
+        F.col("action_ts").alias("started_at"),
+        F.col("action_ts").alias("ended_at"),
+        F.lit(1).alias("actions"),
+        (F.col("action_type") == "COMMAND").cast("int").alias("commands"),
+        (F.col("action_type") == "API_CALL").cast("int").alias("api_calls"),
     )
     merged = merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "commands", "api_calls"])
     return records.of_users(merged).withColumnRenamed("span_no", "session_no")
@@ -44,79 +45,87 @@ def rolling_users(records: Records, first: date, last: date) -> DataFrame:
     counted by how long they stay the latest, and no user is copied into every window they touch.
     """
     week, month = 7, 30
-    days = records.active_days(first - timedelta(month)).where(f"day <= DATE '{last}'")
-    until_next = "datediff(lead(day) OVER (PARTITION BY tg_id ORDER BY day), day) - 1"
-    latest = days.selectExpr("day", f"least({until_next}, {month}) AS lasts")
-    ages = summarise(latest, ["day", "lasts"], users="count(1)").selectExpr(
-        "day", "users", "explode(sequence(0, lasts)) AS age"
+    day, age, users = F.col("day"), F.col("age"), F.col("users")
+    next_day = F.lead(day).over(Window.partitionBy("tg_id").orderBy(day))
+    ages = (
+        records.active_days(first - timedelta(month))
+        .where(day <= last)
+        .withColumn("lasts", F.least(F.datediff(next_day, day) - 1, F.lit(month)))
+        .groupBy(day, "lasts")
+        .agg(F.count("*").alias("users"))
+        .select(day, users, F.explode(F.sequence(F.lit(0), "lasts")).alias("age"))
     )
-    idle = days.sparkSession.sql(f"SELECT explode({date_series(first, last)}), 0, 0")
-    counts = summarise(
-        ages.union(idle),
-        ["date_add(day, age) AS report_date"],
-        dau="sum(if(age = 0, users, 0))",
-        wau=f"sum(if(age <= {week}, users, 0))",
-        mau="sum(users)",
+    calendar = ages.sparkSession.tvf.explode(date_series(first, last))
+    return (
+        ages.union(calendar.selectExpr("col AS day", "0 AS users", "0 AS age"))
+        .groupBy(F.date_add(day, age).alias("report_date"))
+        .agg(
+            F.sum(F.when(age == 0, users)).alias("dau"),
+            F.sum(F.when(age <= week, users)).alias("wau"),
+            F.sum(users).alias("mau"),
+        )
+        .where(F.col("report_date").between(first, last))
+        .withColumn("stickiness", F.try_divide("dau", "mau"))
     )
-    reported = counts.where(f"report_date BETWEEN DATE '{first}' AND DATE '{last}'")
-    return reported.selectExpr("*", "try_divide(dau, mau) AS stickiness")
 
 
 def weekly_retention(records: Records) -> DataFrame:
     """Of the users first seen in a week, how many act in each week from then on."""
-    weeks = records.action_rows().selectExpr("tg_id", f"{week_start('action_ts')} AS week")
-    cohorts = records.of_users(weeks.distinct()).selectExpr(
-        "week", "min(week) OVER (PARTITION BY tg_id) AS cohort_week"
-    )
-    offset = "int(datediff(week, cohort_week) DIV 7) AS week_offset"
+    weeks = records.action_rows().select("tg_id", week_start("action_ts").alias("week"))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
-        summarise(cohorts, ["cohort_week", offset], active_users="count(1)")
-        .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_size")
-        .selectExpr("*", "active_users / cohort_size AS retention")
+        records.of_users(weeks.distinct())
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("tg_id")))
+        .groupBy("cohort_week", offset.alias("week_offset"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_week")))
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
 def weekly_funnel(records: Records, hours: int = 168) -> DataFrame:
     """Per week of first registration, the users who reach each step in order within ``hours``."""
-    rows = records.action_rows()
+
+    def of_type(action_type: str) -> DataFrame:
+        rows = records.action_rows().where(F.col("action_type") == action_type)
+        return rows.select("tg_id", "action_ts")
+
     first_type, *later_types = FUNNEL.values()
-    registrations = rows.where(f"action_type = '{first_type}'")
-    starts = summarise(registrations, ["tg_id"], started="min(action_ts)", reached="min(action_ts)")
+    reached = F.min("action_ts").alias("reached")
+    in_time = F.col("action_ts").between(F.col("reached"), F.col("started") + seconds(3600 * hours))
+    starts = of_type(first_type).groupBy("tg_id").agg(F.min("action_ts").alias("started"), reached)
     steps = [records.of_users(starts)]
     for action_type in later_types:
-        candidates = rows.where(f"action_type = '{action_type}'").select("tg_id", "action_ts")
-        in_time = lookup(candidates, steps[-1], ["tg_id"]).where(
-            f"action_ts BETWEEN reached AND started + INTERVAL {hours} HOURS"
-        )
-        steps.append(summarise(in_time, ["tg_id", "started"], reached="min(action_ts)"))
-    reached = stack(
-        step.selectExpr(f"{week_start('started')} AS week_start", f"{number} AS step")
-        for number, step in enumerate(steps)
-    )
-    counts = {name: f"count_if(step = {number})" for number, name in enumerate(FUNNEL)}
-    return summarise(reached, ["week_start"], **counts)
+        candidates = lookup(of_type(action_type), steps[-1], ["tg_id"]).where(in_time)
+        steps.append(candidates.groupBy("tg_id", "started").agg(reached))
+
+    finishers = union_all(step.withColumn("step", F.lit(name)) for name, step in zip(FUNNEL, steps))
+    counts = [F.count_if(F.col("step") == name).alias(name) for name in FUNNEL]
+    return finishers.groupBy(week_start("started").alias("week_start")).agg(*counts)
 
 
 def with_next_command(commands: DataFrame) -> DataFrame:
     """Add ``next``: the time and name of the account's next command in the visit, else null."""
     commands = commands.select("tg_id", "action_ts", "command_name")
-    same_visit = f"next.action_ts <= action_ts + INTERVAL {VISIT_GAP_SECONDS} SECONDS"
-    return with_next(commands, "tg_id", "action_ts", ["command_name"]).selectExpr(
-        *commands.columns, f"if({same_visit}, next, NULL) AS next"
-    )
+    same_visit = F.col("next.action_ts") <= F.col("action_ts") + seconds(VISIT_GAP_SECONDS)
+    followed = with_next(commands, "tg_id", "action_ts", ["command_name"])
+    return followed.withColumn("next", F.when(same_visit, F.col("next")))
 
 
 def transition_counts(records: Records) -> DataFrame:
     """How often, and for how many users, one command directly follows another within a visit."""
-    commands = with_next_command(records.events().where("action_type = 'COMMAND'"))
-    pair = ["from_command", "to_command"]
-    steps = commands.where("next IS NOT NULL").selectExpr(
-        "tg_id", "command_name AS from_command", "next.command_name AS to_command"
+    by_account = (
+        with_next_command(records.events().where("action_type = 'COMMAND'"))
+        .where("next IS NOT NULL")
+        .selectExpr("tg_id", "command_name AS from_command", "next.command_name AS to_command")
+        .groupBy("tg_id", "from_command", "to_command")
+        .count()
     )
-    by_user = records.of_users(summarise(steps, ["tg_id", *pair], transitions="count(1)"))
-    counts = summarise(by_user, pair, transitions="sum(transitions)", users="count(1)")
-    counts = checkpoint(counts)
-    totals = summarise(counts, ["from_command"], total="sum(transitions)")
-    return lookup(counts, totals, ["from_command"], nulls_match=True).selectExpr(
-        *counts.columns, "transitions / total AS share"
+    counts = checkpoint(
+        records.of_users(by_account)
+        .groupBy("from_command", "to_command")
+        .agg(F.sum("count").alias("transitions"), F.count("*").alias("users"))
     )
+    totals = counts.groupBy("from_command").agg(F.sum("transitions").alias("total"))
+    share = (F.col("transitions") / F.col("total")).alias("share")
+    return lookup(counts, totals, ["from_command"], nulls_match=True).select(*counts.columns, share)

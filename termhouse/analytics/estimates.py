@@ -4,12 +4,13 @@ from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import visits
+from termhouse.functions.columns import quotient
 from termhouse.functions.dates import micros_between, month_start, week_start
 from termhouse.model.table import Table
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 from termhouse.sources.merges import upsert
 from termhouse.sources.store import Snapshot, TableStore
 
@@ -25,8 +26,8 @@ def store_daily_sketches(
     store: TableStore, records: Records, since: date | None = None
 ) -> Snapshot:
     """Keep a HyperLogLog sketch of each day's users, redoing only the days from ``since`` on."""
-    sketch = f"hll_sketch_agg(tg_id, {_REGISTER_BITS})"
-    sketches = summarise(records.active_days(since), ["day"], users=sketch)
+    sketch = F.hll_sketch_agg("tg_id", _REGISTER_BITS)
+    sketches = records.active_days(since).groupBy("day").agg(sketch.alias("users"))
     with store.transaction() as tx:
         upsert(tx, DAILY_USER_SKETCHES, sketches)
     return store.snapshot()
@@ -34,31 +35,36 @@ def store_daily_sketches(
 
 def users_by_period(snapshot: Snapshot) -> DataFrame:
     """Estimated users of every day, week and month and of all time, from the sketches alone."""
-    starts = f"'day', day, 'week', {week_start('day')}, 'month', {month_start('day')}, 'all', NULL"
-    periods = snapshot.read(DAILY_USER_SKETCHES).selectExpr(
-        "*", f"explode(map({starts})) AS (period_type, period)"
+    periods = snapshot.read(DAILY_USER_SKETCHES).select(
+        "users",
+        F.col("day").alias("date"),
+        "day",
+        week_start("day").alias("week"),
+        month_start("day").alias("month"),
+        F.lit(None).cast("date").alias("all"),
+    )
+    return (
+        periods.unpivot(["users", "date"], ["day", "week", "month", "all"], "period_type", "period")
+        .groupBy("period_type", "period")
+        .agg(
+            F.coalesce("period", F.min("date")).alias("period_start"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
+        )
+        .drop("period")
     )
-    return summarise(
-        periods,
-        ["period_type", "period"],
-        period_start="coalesce(period, min(day))",
-        active_users="hll_sketch_estimate(hll_union_agg(users))",
-    ).drop("period")
 
 
 def visit_length_percentiles(records: Records, ranks: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the length in seconds of the visits that start in each month."""
-    seconds = f"{micros_between('started_at', 'ended_at')} DIV 1000000"
-    shares = ", ".join(str(rank / 100) for rank in ranks)
-    months = summarise(
-        visits(records),
-        [f"{month_start('started_at')} AS month_start"],
-        sessions="count(1)",
-        lengths=f"approx_percentile({seconds}, array({shares}), {_RANK_ACCURACY})",
-    )
-    by_rank = f"map_from_arrays(array({', '.join(map(str, ranks))}), lengths)"
-    return months.selectExpr("*", f"explode({by_rank}) AS (percentile, length_seconds)").select(
-        "month_start", "percentile", "sessions", "length_seconds"
+    length = quotient(micros_between("started_at", "ended_at"), 1_000_000)
+    lengths = F.approx_percentile(length, [rank / 100 for rank in ranks], _RANK_ACCURACY)
+    by_rank = F.map_from_arrays(F.lit(list(ranks)), "lengths")
+    return (
+        visits(records)
+        .groupBy(month_start("started_at").alias("month_start"))
+        .agg(F.count("*").alias("sessions"), lengths.alias("lengths"))
+        .select("month_start", F.explode(by_rank), "sessions")
+        .selectExpr("month_start", "key AS percentile", "sessions", "value AS length_seconds")
     )
 
 
@@ -69,11 +75,11 @@ def heavy_accounts(raw_actions: DataFrame, share: float = 0.002) -> DataFrame:
     No row is shuffled, however many accounts there are.
     """
     listed, tracked = ceil(2 / share), ceil(20 / share)
-    sketch = raw_actions.where("tg_id IS NOT NULL").selectExpr(
-        "count(1) AS total", f"approx_top_k(tg_id, {listed}, {tracked}) AS top"
-    )
+    top = F.call_function("approx_top_k", "tg_id", F.lit(listed), F.lit(tracked))
     return (
-        sketch.selectExpr("total", "inline(top) AS (tg_id, estimated_rows)")
-        .where(f"estimated_rows >= {0.75 * share} * total")
+        raw_actions.where("tg_id IS NOT NULL")
+        .agg(F.count("*").alias("total"), top.alias("top"))
+        .select("total", F.inline("top").alias("tg_id", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
         .drop("total")
     )

@@ -2,10 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from termhouse.functions.dates import monday_of, week_start
-from termhouse.operators.grouping import stack, summarise
+from termhouse.operators.grouping import union_all
 from termhouse.operators.versions import effective_values
 
 
@@ -16,26 +17,25 @@ def activity_by_group_then(events: DataFrame, versions: DataFrame) -> DataFrame:
     account and day first and then laid on one timeline with the group changes, so an account has
     at most two rows per day in the window.
     """
-    acted = summarise(events, ["tg_id", "date(action_ts) AS day"], actions="count(1)")
-    joined = effective_values(versions, "tg_id", "group_name").selectExpr(
-        "tg_id", "valid_from AS day", "struct(group_name) AS joined"
+    acted = events.groupBy("tg_id", F.to_date("action_ts").alias("day")).count()
+    # In a struct, joining no group differs from there being no change on that row.
+    joined = effective_values(versions, "tg_id", "group_name").select(
+        "tg_id", F.col("valid_from").alias("day"), F.struct("group_name").alias("joined")
     )
-    timeline = "PARTITION BY tg_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING"
-    credited = (
-        stack([acted, joined])
-        .selectExpr(
-            "*",
-            f"last(joined, true) OVER ({timeline} AND CURRENT ROW) AS at_the_time",
-            f"last(joined, true) OVER ({timeline} AND UNBOUNDED FOLLOWING) AS latest",
+    so_far = Window.partitionBy("tg_id").orderBy("day")
+    ever = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_joined = F.last("joined", ignorenulls=True)
+    has_moved = ~F.equal_null("at_the_time.group_name", "latest.group_name")
+    return (
+        union_all([acted, joined])
+        .withColumns({"at_the_time": last_joined.over(so_far), "latest": last_joined.over(ever)})
+        .dropna(subset=["count", "latest"])
+        .groupBy(week_start("day").alias("week_start"), "at_the_time.group_name")
+        .agg(
+            F.sum("count").alias("actions"),
+            F.count_distinct("tg_id").alias("active_users"),
+            F.sum(F.when(has_moved, F.col("count")).otherwise(0)).alias("moved_actions"),
         )
-        .where("actions IS NOT NULL AND latest IS NOT NULL")
-    )
-    return summarise(
-        credited,
-        [f"{week_start('day')} AS week_start", "at_the_time.group_name AS group_name"],
-        actions="sum(actions)",
-        active_users="count(DISTINCT tg_id)",
-        moved_actions="sum(if(at_the_time.group_name <=> latest.group_name, 0, actions))",
     )
 
 
@@ -47,30 +47,40 @@ def monday_headcounts(versions: DataFrame, first: date, last: date) -> DataFrame
     """
     first_monday = monday_of(first + timedelta(days=6))
     final = (last - first_monday).days // 7
-    # Week -1 is the Monday before the first, which decides the first week's arrivals.
-    week_of_start = f"greatest(int(ceil(datediff(valid_from, DATE '{first_monday}') / 7)), -1)"
-    starts = summarise(
-        effective_values(versions, "tg_id", "group_name"),
-        ["tg_id", f"{week_of_start} AS since"],
-        group_name="max_by(group_name, valid_from)",
-    ).where(f"since <= {final}")
+    week, since, gone = F.col("week"), F.col("since"), F.col("gone")
 
-    in_order = "OVER (PARTITION BY tg_id ORDER BY since)"
-    stays = (
-        starts.selectExpr("*", f"lag(group_name) {in_order} AS before")
-        .where("NOT group_name <=> before")
-        .selectExpr("group_name", "since", f"lead(since, 1, {final + 1}) {in_order} AS gone")
-        .where("group_name IS NOT NULL")
-    )
-    weeks = (
-        summarise(stays, stays.columns, users="count(1)")
-        .selectExpr("*", "explode(sequence(since, gone)) AS week")
-        .where(f"week BETWEEN 0 AND {final}")
+    def users_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        _stays(versions, first_monday, final)
+        .groupBy("group_name", since, gone)
+        .count()
+        .withColumn("week", F.explode(F.sequence(since, gone)))
+        .where(week.between(0, final))
+        .groupBy(F.date_add(F.lit(first_monday), 7 * week).alias("snapshot_date"), "group_name")
+        .agg(
+            users_if(week < gone).alias("members"),
+            users_if(week == since).alias("arrivals"),
+            users_if(week == gone).alias("departures"),
+        )
     )
-    return summarise(
-        weeks,
-        [f"date_add(DATE '{first_monday}', 7 * week) AS snapshot_date", "group_name"],
-        members="sum(if(week < gone, users, 0))",
-        arrivals="sum(if(week = since, users, 0))",
-        departures="sum(if(week = gone, users, 0))",
+
+
+def _stays(versions: DataFrame, first_monday: date, final: int) -> DataFrame:
+    """Each stay in a group, as the Mondays on which the user is there ``since`` and is ``gone``.
+
+    Mondays are numbered from 0 to ``final``. Monday -1 decides the first one's arrivals.
+    """
+    weeks_until_start = F.ceil(F.datediff("valid_from", F.lit(first_monday)) / 7).cast("int")
+    in_order = Window.partitionBy("tg_id").orderBy("since")
+    return (
+        effective_values(versions, "tg_id", "group_name")
+        .groupBy("tg_id", F.greatest(weeks_until_start, F.lit(-1)).alias("since"))
+        .agg(F.max_by("group_name", "valid_from").alias("group_name"))
+        .where(F.col("since") <= final)
+        .withColumn("before", F.lag("group_name").over(in_order))
+        .where(~F.equal_null("group_name", "before"))
+        .withColumn("gone", F.lead("since", default=final + 1).over(in_order))
+        .where("group_name IS NOT NULL")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.analytics import activity, estimates, membership, rooms, schedules
 from termhouse.model.feeds import ACTION_FEED
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.settings import DEFAULT_RUN
 from termhouse.sources.inputs import ParquetInputs
 from termhouse.sources.store import scratch_store

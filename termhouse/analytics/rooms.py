@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termhouse.functions.dates import date_key, date_series, month_start
 from termhouse.model.feeds import ROOM
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
+from termhouse.operators.grouping import conflicting_rows, count_of
 from termhouse.operators.joins import lookup
 from termhouse.settings import RunSettings
 
@@ -17,28 +17,27 @@ def _calendar_lessons(records: Records, settings: RunSettings) -> DataFrame:
 
 def monthly_room_use(records: Records, settings: RunSettings) -> DataFrame:
     """The share of its time and of its seats that each room uses per month, idle rooms included."""
-    used = summarise(
-        _calendar_lessons(records, settings).where("building IS NOT NULL"),
-        [f"{month_start('lesson_date')} AS month", *ROOM],
-        lessons="count(1)",
-        used_slots="count(DISTINCT lesson_date, lesson_number)",
-        students="sum(total_students)",
-    )
-    months = date_series(settings.calendar_start.replace(day=1), settings.calendar_end, "1 MONTH")
-    slots_per_day = records.slots.select(F.count("*")).scalar()
-    offered = records.rooms.selectExpr(*ROOM, "capacity", f"explode({months}) AS month")
-    return (
-        lookup(offered, used, ["month", *ROOM], "left")
-        .withColumn("offered_slots", F.expr("day(last_day(month))") * slots_per_day)
-        .selectExpr(
-            f"{date_key('month')} AS month_key",
-            *ROOM,
-            "coalesce(lessons, 0) AS lessons",
-            "coalesce(used_slots, 0) AS used_slots",
-            "coalesce(try_divide(used_slots, offered_slots), 0) AS time_share",
-            "students / lessons / capacity AS seat_share",
+    used = (
+        _calendar_lessons(records, settings)
+        .where("building IS NOT NULL")
+        .groupBy(month_start("lesson_date").alias("month"), *ROOM)
+        .agg(
+            F.count("*").alias("lessons"),
+            F.count_distinct("lesson_date", "lesson_number").alias("used_slots"),
+            F.sum("total_students").alias("students"),
         )
     )
+    months = date_series(settings.calendar_start.replace(day=1), settings.calendar_end, "MONTH")
+    offered = records.rooms.select(*ROOM, "capacity", F.explode(months).alias("month"))
+    offered_slots = F.day(F.last_day("month")) * count_of(records.slots)
+    return offered.join(used, ["month", *ROOM], "left").select(
+        date_key("month").alias("month_key"),
+        *ROOM,
+        F.zeroifnull("lessons").alias("lessons"),
+        F.zeroifnull("used_slots").alias("used_slots"),
+        F.zeroifnull(F.try_divide("used_slots", offered_slots)).alias("time_share"),
+        (F.col("students") / F.col("lessons") / F.col("capacity")).alias("seat_share"),
+    )
 
 
 def teaching_totals(records: Records, settings: RunSettings) -> DataFrame:
@@ -47,16 +46,18 @@ def teaching_totals(records: Records, settings: RunSettings) -> DataFrame:
     Lessons are reduced to one row per cell and subject before the cube multiplies them by eight.
     """
     flags = {"month_key": "all_months", "building": "all_buildings", "lesson_type": "all_types"}
-    month_key = F.expr(date_key(month_start("lesson_date")))
-    cells = summarise(
-        _calendar_lessons(records, settings).withColumn("month_key", month_key),
-        [*flags, "subject_name"],
-        lessons="count(1)",
-        online_lessons="count_if(auditorium_number IS NULL)",
-        student_visits="sum(total_students)",
+    cells = (
+        _calendar_lessons(records, settings)
+        .withColumn("month_key", date_key(month_start("lesson_date")))
+        .groupBy(*flags, "subject_name")
+        .agg(
+            F.count("*").alias("lessons"),
+            F.count_if(F.isnull("auditorium_number")).alias("online_lessons"),
+            F.sum("total_students").alias("student_visits"),
+        )
     )
     return cells.cube(*flags).agg(
-        *[F.expr(f"grouping({column}) = 1 AS {flag}") for column, flag in flags.items()],
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in flags.items()],
         F.sum("lessons").alias("lessons"),
         F.sum("online_lessons").alias("online_lessons"),
         F.count_distinct("subject_name").alias("subjects"),
@@ -66,19 +67,24 @@ def teaching_totals(records: Records, settings: RunSettings) -> DataFrame:
 
 def double_bookings(records: Records) -> DataFrame:
     """The rooms and times with more than one lesson, and how many groups that affects."""
-    booked = records.timetable.where("building IS NOT NULL AND lesson_number IS NOT NULL")
-    return summarise(
-        booked,
-        [*ROOM, "lesson_date", "lesson_number"],
-        lessons="count(DISTINCT subject_name, coalesce(lesson_type, ''))",
-        subjects="count(DISTINCT subject_name)",
-        affected_groups="count(DISTINCT group_name)",
-    ).where("lessons > 1")
+    booking, lesson = (*ROOM, "lesson_date", "lesson_number"), ("subject_name", "lesson_type")
+    booked = records.timetable_rows.where("building IS NOT NULL AND lesson_number IS NOT NULL")
+    return (
+        conflicting_rows(booked, booking, lesson)
+        .groupBy(*booking)
+        .agg(
+            F.count_distinct(F.struct(*lesson)).alias("lessons"),
+            F.count_distinct("subject_name").alias("subjects"),
+            F.count_distinct("group_name").alias("affected_groups"),
+        )
+    )
 
 
 def lessons_over_capacity(records: Records, settings: RunSettings) -> DataFrame:
     """The calendar's lessons with more students than seats, with their room's ``capacity``."""
     seats = records.rooms.select(*ROOM, "capacity")
-    lessons = lookup(_calendar_lessons(records, settings), seats, ROOM)
-    overfull = lessons.where("total_students > capacity")
-    return overfull.selectExpr("*", f"{date_key('lesson_date')} AS date_key")
+    return (
+        lookup(_calendar_lessons(records, settings), seats, ROOM)
+        .where("building IS NOT NULL AND total_students > capacity")
+        .withColumn("date_key", date_key("lesson_date"))
+    )

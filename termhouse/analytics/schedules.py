@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.bits import bit_set
 from termhouse.functions.dates import at_time, in_week_of, monday_of, strict_date
 from termhouse.model.feeds import ROOM
 from termhouse.model.table import Table
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import first_by, summarise
+from termhouse.operators.grouping import first_row
 from termhouse.operators.joins import lookup
 from termhouse.sources.store import TableStore
 
@@ -17,8 +18,6 @@ STUDENT_TIMETABLES = Table("student_timetables")
 
 _GROUP_DAY = ("group_name", "lesson_date")
 _GROUP_SLOT = (*_GROUP_DAY, "lesson_number")
-_STARTS_AT = f"{at_time('lesson_date', 'start_time')} AS starts_at"
-_ENDS_AT = f"{at_time('lesson_date', 'end_time')} AS ends_at"
 
 
 def _bells(records: Records) -> DataFrame:
@@ -28,41 +27,46 @@ def _bells(records: Records) -> DataFrame:
 
 def group_clashes(records: Records) -> DataFrame:
     """The times at which a group is due at more than one lesson."""
-    clashes = summarise(
-        records.attendance,
-        _GROUP_SLOT,
-        lessons="count(1)",
-        subjects="count(DISTINCT subject_name)",
-        rooms="count(DISTINCT building, auditorium_number)",
-    ).where("lessons > 1")
-    return lookup(clashes, records.headcounts, ["group_name"], "left").selectExpr(
-        *clashes.columns, "coalesce(students, 0) AS affected_students"
+    crowded = records.attendance.groupBy(*_GROUP_SLOT).count().where("count > 1")
+    clashes = (
+        lookup(records.attendance, crowded, _GROUP_SLOT, "semi", nulls_match=True)
+        .groupBy(*_GROUP_SLOT)
+        .agg(
+            F.count("*").alias("lessons"),
+            F.count_distinct("subject_name").alias("subjects"),
+            F.count_distinct(*ROOM).alias("rooms"),
+        )
+    )
+    return clashes.join(records.headcounts, "group_name", "left").select(
+        *clashes.columns, F.zeroifnull("students").alias("affected_students")
     )
 
 
 def teaching_days(records: Records) -> DataFrame:
     """Each group's teaching days: when they start and end, their idle slots and buildings."""
-    days = summarise(
-        records.attendance,
-        _GROUP_DAY,
-        first_slot="min(lesson_number)",
-        last_slot="max(lesson_number)",
-        busy="bit_or(shiftleft(1, lesson_number))",
-        buildings="count(DISTINCT building)",
+    days = records.attendance_rows.groupBy(*_GROUP_DAY).agg(
+        F.min("lesson_number").alias("first_slot"),
+        F.max("lesson_number").alias("last_slot"),
+        bit_set("lesson_number").alias("busy"),
+        F.count_distinct("building").alias("buildings"),
     )
-    starts = _bells(records).selectExpr("lesson_number AS first_slot", "start_time")
-    ends = _bells(records).selectExpr("lesson_number AS last_slot", "end_time")
-    days = lookup(lookup(days, starts, ["first_slot"]), ends, ["last_slot"])
-    # Written in binary from the last busy slot to the first, each run of zeros is a gap.
-    gaps = "split(bin(shiftright(busy, first_slot)), '1')"
-    return days.selectExpr(
-        *_GROUP_DAY,
-        "start_time AS first_start",
-        "end_time AS last_end",
-        "bit_count(busy) AS busy_slots",
-        "last_slot - first_slot + 1 - bit_count(busy) AS idle_slots",
-        f"length(array_max({gaps})) AS longest_gap",
-        "buildings",
+    starts = _bells(records).selectExpr("lesson_number AS first_slot", "start_time AS first_start")
+    ends = _bells(records).selectExpr("lesson_number AS last_slot", "end_time AS last_end")
+    busy_slots = F.bit_count("busy")
+    # Written in binary without its trailing zeros, each run of zeros in ``busy`` is a gap.
+    gaps = F.split(F.rtrim(F.bin("busy"), F.lit("0")), "1")
+    return (
+        days.join(starts, "first_slot")
+        .join(ends, "last_slot")
+        .select(
+            *_GROUP_DAY,
+            "first_start",
+            "last_end",
+            busy_slots.alias("busy_slots"),
+            (F.col("last_slot") - F.col("first_slot") + 1 - busy_slots).alias("idle_slots"),
+            F.length(F.array_max(gaps)).alias("longest_gap"),
+            "buildings",
+        )
     )
 
 
@@ -72,10 +76,18 @@ def personal_timetables(records: Records, day: date) -> DataFrame:
     A week is worked out once per group, at most 49 rows, and only then handed to the members.
     """
     shown = ("subject_name", "lesson_type", *ROOM)
-    week = records.attendance.where(in_week_of("lesson_date", day))
-    slots = summarise(week, _GROUP_SLOT, shown=first_by(shown), lessons="count(1)")
-    group_weeks = lookup(slots, _bells(records), ["lesson_number"]).selectExpr(
-        *_GROUP_SLOT, _STARTS_AT, _ENDS_AT, *[f"shown.{column}" for column in shown], "lessons"
+    group_weeks = (
+        records.attendance.where(in_week_of("lesson_date", day))
+        .groupBy(*_GROUP_SLOT)
+        .agg(first_row(shown).alias("shown"), F.count("*").alias("lessons"))
+        .join(_bells(records), "lesson_number")
+        .select(
+            *_GROUP_SLOT,
+            at_time("lesson_date", "start_time").alias("starts_at"),
+            at_time("lesson_date", "end_time").alias("ends_at"),
+            *[f"shown.{column}" for column in shown],
+            "lessons",
+        )
     )
     return lookup(records.members, group_weeks, ["group_name"]).drop("group_name")
 
@@ -88,21 +100,19 @@ def publish_timetables(store: TableStore, records: Records, day: date) -> DataFr
     return store.read(STUDENT_TIMETABLES, [week])
 
 
-def _requested_ranges(events: DataFrame) -> DataFrame:
+def _requested_ranges(calls: DataFrame) -> DataFrame:
     """The API calls that ask for a real day or range of days, with its first and last date."""
     members = ("search_date", "start_date", "end_date")
-    schema = ", ".join(f"{member} string" for member in members)
+    payload = F.from_json("metadata", ", ".join(f"{member} string" for member in members))
     # As a generator's output, the payload is parsed once rather than once per use of a member.
-    parsed = events.where("action_type = 'API_CALL'").selectExpr(
-        "tg_id", "action_ts", f"inline(array(from_json(metadata, '{schema}')))"
-    )
     return (
-        parsed.selectExpr("tg_id", "action_ts", *[f"{strict_date(m)} AS {m}" for m in members])
-        .selectExpr(
+        calls.select("tg_id", "action_ts", F.inline(F.array(payload)))
+        .withColumns({member: strict_date(member) for member in members})
+        .select(
             "tg_id",
             "action_ts",
-            "coalesce(search_date, start_date) AS first_date",
-            "coalesce(search_date, end_date) AS last_date",
+            F.coalesce("search_date", "start_date").alias("first_date"),
+            F.coalesce("search_date", "end_date").alias("last_date"),
         )
         .where("first_date IS NOT NULL AND last_date IS NOT NULL")
     )
@@ -111,39 +121,60 @@ def _requested_ranges(events: DataFrame) -> DataFrame:
 def replayed_lookups(records: Records) -> DataFrame:
     """For each timetable lookup: how far ahead it looked, and how many lessons it would find.
 
-    A group's timetable is reduced to a count per teaching day and held in one row, whose size the
-    calendar bounds. A lookup then meets one row however wide its range.
+    A group's timetable is reduced to a diary: one row that maps each teaching day to its number of
+    lessons, so the calendar bounds its size. A lookup then meets one row however wide its range.
     """
-    days = summarise(records.attendance, _GROUP_DAY, lessons="count(1)")
-    diaries = summarise(days, ["group_name"], diary="collect_list(struct(lesson_date, lessons))")
+    entries = F.collect_list(F.struct("lesson_date", "count"))
+    diaries = (
+        records.attendance.groupBy(*_GROUP_DAY)
+        .count()
+        .groupBy("group_name")
+        .agg(F.map_from_entries(entries).alias("diary"))
+    )
     users = records.users.select("tg_id", "group_name")
-    calls = lookup(_requested_ranges(records.events()), users, ["tg_id"])
-    in_range = "entry.lesson_date >= first_date AND entry.lesson_date <= last_date"
-    found = f"aggregate(diary, 0L, (total, entry) -> total + if({in_range}, entry.lessons, 0))"
-    return lookup(calls, diaries, ["group_name"], "left").selectExpr(
+    calls = lookup(_requested_ranges(records.payloads("API_CALL")), users, ["tg_id"])
+
+    first, last = F.col("first_date"), F.col("last_date")
+    in_range = F.map_values(F.map_filter("diary", lambda day, _: (day >= first) & (day <= last)))
+    found = F.when(first == last, F.col("diary")[first]).otherwise(
+        F.aggregate(in_range, F.lit(0).cast("bigint"), lambda total, lessons: total + lessons)
+    )
+    return lookup(calls, diaries, ["group_name"], "left").select(
         "tg_id",
         "action_ts",
-        "first_date",
-        "last_date",
-        "datediff(first_date, date(action_ts)) AS lead_days",
-        f"coalesce({found}, 0) AS lessons_found",
+        first,
+        last,
+        F.datediff(first, "action_ts").alias("lead_days"),
+        F.zeroifnull(found).alias("lessons_found"),
     )
 
 
 def commands_in_class(records: Records) -> DataFrame:
-    """Per group, how many of its members' commands are sent during one of its lessons."""
-    slots = records.attendance.select(*_GROUP_SLOT).distinct()
-    busy = lookup(slots, _bells(records), ["lesson_number"])
-    # A day has at most seven slots.
-    days = summarise(busy, _GROUP_DAY, classes=f"collect_list(struct({_STARTS_AT}, {_ENDS_AT}))")
+    """Per group, how many of its members' commands are sent during one of its lessons.
+
+    The slots running at a command's time, and those in which its group is busy that day, are each
+    held as bits. A command is in class if the two share one, so no lesson is joined by its range.
+    """
+    sent_at, day = F.col("action_ts"), F.to_date("action_ts")
+    running = F.lit(0)
+    # The bell schedule has at most seven rows.
+    for slot in records.slots.collect():
+        start, end = (at_time(day, F.lit(time)) for time in (slot.start_time, slot.end_time))
+        is_on = (start <= sent_at) & (sent_at < end)
+        running += F.when(is_on, 1 << slot.lesson_number).otherwise(0)
+
+    busy = records.attendance_rows.groupBy(*_GROUP_DAY).agg(bit_set("lesson_number").alias("busy"))
     commands = records.events().where("action_type = 'COMMAND'")
-    sent = lookup(commands, records.members, ["tg_id"]).selectExpr(
-        "group_name", "date(action_ts) AS lesson_date", "action_ts"
+    in_class = F.col("running").bitwiseAND(F.col("busy")) != 0
+    return (
+        lookup(commands, records.members, ["tg_id"])
+        .groupBy("group_name", day.alias("lesson_date"), running.alias("running"))
+        .count()
+        .join(busy, list(_GROUP_DAY), "left")
+        .groupBy("group_name")
+        .agg(
+            F.sum("count").alias("commands"),
+            F.sum(F.when(in_class, F.col("count")).otherwise(0)).alias("in_class"),
+        )
+        .withColumn("in_class_share", F.col("in_class") / F.col("commands"))
     )
-    during = "exists(classes, slot -> slot.starts_at <= action_ts AND action_ts < slot.ends_at)"
-    return summarise(
-        lookup(sent, days, _GROUP_DAY, "left"),
-        ["group_name"],
-        commands="count(1)",
-        in_class=f"count_if({during})",
-    ).selectExpr("*", "in_class / commands AS in_class_share")

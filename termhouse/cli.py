@@ -12,9 +12,9 @@ from termhouse.delivery.intake import stage_files, staged_inputs, staging_report
 from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.operational.appending import append_exports
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.deleting import apply_delete_requests
 from termhouse.operational.loading import load_account, merge_delivery, refresh_operational
+from termhouse.operational.records import CleanFeeds
 from termhouse.plans.full_load import bootstrap
 from termhouse.plans.inventory import inventory, smoke_check
 from termhouse.reports.publishing import publication_summary, publish

@@ -6,14 +6,18 @@ is its header.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
+from termhouse.delivery.parsing import by_feed
+from termhouse.functions.columns import quotient
 from termhouse.operators.joins import lookup
 from termhouse.sources.scratch import checkpoint
 
 LINES_PER_FILE = 1_000_000
 
+_FEED_AND_FILE = ".*/feed=([^/]*)/(.*)"
+
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The lines of all files in the ``feed=<name>`` folders under ``folder``.
@@ -24,40 +28,39 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """
     text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     lines = checkpoint(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
         )
     )
-    located = r"regexp_extract(path, r'.*/feed=([^/]*)/(.*)', {})"
-    blocks = summarise(lines, ["path", "block"], size="count(1)", last="max(place)").selectExpr(
-        "path",
-        "block",
-        f"{located.format(1)} AS feed",
-        f"{located.format(2)} AS file_name",
-        "sum(size) OVER (PARTITION BY path ORDER BY block) - last AS shift",
-    )
-    return lookup(lines, blocks, ["path", "block"]).selectExpr(
-        "feed", "file_name", "int(place + shift) AS line_no", "line_text"
+    lines_so_far = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+        .withColumn("shift", lines_so_far - F.col("last_place"))
+        .withColumn("feed", F.regexp_extract("path", _FEED_AND_FILE, 1))
+        .withColumn("file_name", F.regexp_extract("path", _FEED_AND_FILE, 2))
     )
+    line_no = (F.col("place") + F.col("shift")).cast("int")
+    located = lookup(lines, blocks, ["path", "block"], "left")
+    return located.select("feed", "file_name", line_no.alias("line_no"), "line_text")
 
 
 def write_files(lines: DataFrame, folder: str) -> str:
     """Unpack a table of lines into the folders that ``read_lines`` reads. Returns the line end.
 
-    A long file is cut into pieces that tasks write side by side, each under a header of its own.
-    If some line holds a line feed, lines are ended by a mark that none holds.
+    A long file is cut into pieces that tasks write side by side, each headed by the feed's field
+    names. If some line holds a line feed, lines are ended by a mark that none holds.
     """
-    data = lines.where("line_no > 1").selectExpr(
-        "url_encode(feed) AS feed",
-        f"concat(url_encode(file_name), '.', string(line_no DIV {LINES_PER_FILE})) AS piece",
-        "line_no",
-        "line_text",
+    piece = F.concat_ws(".", F.url_encode("file_name"), quotient("line_no", LINES_PER_FILE))
+    data = lines.where("line_no > 1").select(
+        F.url_encode("feed").alias("feed"), piece.alias("piece"), "line_no", "line_text"
     )
-    headers = data.selectExpr("feed", "piece", "1 AS line_no", "'header' AS line_text").distinct()
-    plain = data.where(r"contains(line_text, '\n')").isEmpty()
+    names = by_feed(lambda feed: ",".join(field.name for field in feed.fields))
+    headers = data.select("feed", "piece").distinct().select("*", F.lit(1), names)
+    plain = data.where(F.col("line_text").contains("\n")).isEmpty()
     line_end = "\n" if plain else f"\x1e{uuid4().hex}\n"
     (
         data.union(headers)

@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.delivery.parsing import parse_lines, typed_fields, typed_rows, with_verdict
 from termhouse.model.feeds import FEEDS, Feed
 from termhouse.model.table import Table
-from termhouse.operators.grouping import stack, summarise
+from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup, without
 from termhouse.session import run_together
 from termhouse.sources.merges import upsert
@@ -41,21 +42,12 @@ def stage_files(store: TableStore, lines: DataFrame) -> Snapshot:
         if tx.has(FILE_VERDICTS):
             lines = without(lines, tx.read(FILE_VERDICTS).where("accepted"), FILE)
         judged = checkpoint(with_verdict(parse_lines(lines)))
-        verdicts = materialise(
-            summarise(
-                stack([judged.select(*FILE, "line_no", "reasons"), lines.select(*FILE)]),
-                FILE,
-                data_lines="count(line_no)",
-                bad_lines="count(reasons)",
-                first_bad_line="min(if(reasons IS NULL, NULL, line_no))",
-                accepted="count(reasons) = 0",
-            )
-        )
+        verdicts = materialise(_file_verdicts(lines, judged))
 
         def stage(feed: Feed) -> None:
-            own = judged.where(f"feed = '{feed.name}'")
+            own, fields = judged.where(F.col("feed") == feed.name), typed_fields(feed)
             rows = lookup(own, verdicts.where("accepted").select(*FILE), FILE, "semi")
-            tx.append(STAGING[feed], rows.selectExpr(*FILE, "line_no", *typed_fields(feed)))
+            tx.append(STAGING[feed], rows.withColumns(fields).select(*FILE, "line_no", *fields))
 
         def set_aside() -> None:
             refused = verdicts.where("NOT accepted").select(*FILE, "first_bad_line")
@@ -69,6 +61,21 @@ def stage_files(store: TableStore, lines: DataFrame) -> Snapshot:
     return store.snapshot()
 
 
+def _file_verdicts(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """One row per file of ``lines``, even one that has no data line to be ``judged``."""
+    bad_line_no = F.when(F.isnotnull("reasons"), F.col("line_no"))
+    return (
+        union_all([judged.select(*FILE, "line_no", "reasons"), lines.select(*FILE)])
+        .groupBy(*FILE)
+        .agg(
+            F.count("line_no").alias("data_lines"),
+            F.count("reasons").alias("bad_lines"),
+            F.min(bad_line_no).alias("first_bad_line"),
+            (F.count("reasons") == 0).alias("accepted"),
+        )
+    )
+
+
 def staged_inputs(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The staging tables under the names of the raw feeds, ready to be cleaned and loaded."""
     return {feed.table: snapshot.read(STAGING[feed]).drop(*FILE, "line_no") for feed in FEEDS}
@@ -76,6 +83,6 @@ def staged_inputs(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 def staging_report(snapshot: Snapshot) -> DataFrame:
     """Every file's verdict, with the number of its rows found in staging."""
-    staged = stack(snapshot.read(table).select(*FILE) for table in STAGING.values())
-    counts = summarise(staged, FILE, staged_rows="count(1)")
+    staged = union_all(snapshot.read(table).select(*FILE) for table in STAGING.values())
+    counts = staged.groupBy(*FILE).agg(F.count("*").alias("staged_rows"))
     return snapshot.read(FILE_VERDICTS).join(counts, list(FILE), "left").fillna(0, ["staged_rows"])

@@ -1,22 +1,25 @@
 """Judging and typing CSV lines. Each line stands alone, so a bad one never affects another."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from termhouse.functions.columns import first_match
 from termhouse.functions.csv_text import fault, is_whole_record, split_record, typed_value, unquote
 from termhouse.model.feeds import FEEDS, Feed
 
 _TEXTS = [f"text_{no}" for no in range(1, 1 + max(len(feed.fields) for feed in FEEDS))]
 
 
-def _by_feed(expression: Callable[[Feed], str]) -> str:
-    cases = [f"WHEN '{feed.name}' THEN {expression(feed)}" for feed in FEEDS]
-    return f"CASE feed {' '.join(cases)} END"
+def by_feed(value_of: Callable[[Feed], object]) -> Column:
+    """A value that depends on a line's ``feed``; null for an unknown feed."""
+    return first_match((F.col("feed") == feed.name, value_of(feed)) for feed in FEEDS)
 
 
-def _field_faults(feed: Feed) -> str:
-    return f"array(NULL, {', '.join(map(fault, _TEXTS, feed.fields))})"
+def _field_faults(feed: Feed) -> Column:
+    return F.array(F.lit(None), *map(fault, map(F.col, _TEXTS), feed.fields))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -24,44 +27,43 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``faults`` holds a reason or null for the line's shape, and then for each field in turn.
     """
-    width = _by_feed(lambda feed: str(len(feed.fields)))
-    has_shape = f"size(fields) = {width} AND {is_whole_record('fields', 'line_text')}"
-    texts = [f"{unquote(f'get(fields, {place})')} AS {name}" for place, name in enumerate(_TEXTS)]
+    line, fields = F.col("line_text"), F.col("fields")
+    width = by_feed(lambda feed: len(feed.fields))
+    has_shape = (F.size(fields) == width) & is_whole_record(fields, line)
+    texts = {name: unquote(F.get(fields, place)) for place, name in enumerate(_TEXTS)}
+    faults = F.when(has_shape, by_feed(_field_faults)).otherwise(F.lit(["shape"]))
     return (
         lines.where("line_no > 1")
-        .selectExpr("*", f"{split_record('line_text')} AS fields")
-        .selectExpr(*lines.columns, f"{has_shape} AS has_shape", *texts)
-        .selectExpr(
-            *lines.columns,
-            *_TEXTS,
-            f"if(has_shape, {_by_feed(_field_faults)}, array('shape')) AS faults",
-        )
+        .withColumn("fields", split_record(line))
+        .withColumns(texts)
+        .withColumn("faults", faults)
+        .drop("fields")
     )
 
 
 def list_faults(parsed: DataFrame, *columns: str) -> DataFrame:
     """One row per fault, with ``field_no`` (0 for the line's shape) and ``reason``."""
     # The outer form keeps Spark from parsing each line a second time to test for an empty array.
-    listed = parsed.selectExpr(*columns, "posexplode_outer(faults) AS (field_no, reason)")
+    listed = parsed.select(*columns, F.posexplode_outer("faults").alias("field_no", "reason"))
     return listed.where("reason IS NOT NULL")
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
     """Put ``reasons`` in the place of ``faults``: their list as text, null for a sound line."""
-    return parsed.selectExpr("* EXCEPT (faults)", "nullif(concat_ws(', ', faults), '') AS reasons")
+    reasons = F.nullif(F.concat_ws(", ", "faults"), F.lit(""))
+    return parsed.withColumn("reasons", reasons).drop("faults")
 
 
-def typed_fields(feed: Feed) -> list[str]:
-    """SQL for the typed columns of a sound parsed line of one feed."""
-    return [f"{typed_value(text, f)} AS {f.name}" for text, f in zip(_TEXTS, feed.fields)]
+def typed_fields(feed: Feed) -> dict[str, Column]:
+    """The typed columns of a sound parsed line of one feed, by name."""
+    return {field.name: typed_value(F.col(text), field) for text, field in zip(_TEXTS, feed.fields)}
 
 
 def typed_rows(sound: DataFrame) -> DataFrame:
     """Sound parsed lines of any feeds in one frame; columns that a line's feed lacks are null."""
-    cases: dict[str, list[str]] = {}
+    cases = defaultdict(list)
     for feed in FEEDS:
-        for text, field in zip(_TEXTS, feed.fields):
-            case = f"WHEN '{feed.name}' THEN {typed_value(text, field)}"
-            cases.setdefault(field.name, []).append(case)
-    columns = [f"CASE feed {' '.join(whens)} END AS {name}" for name, whens in cases.items()]
-    return sound.selectExpr("feed", *columns)
+        is_own = F.col("feed") == feed.name
+        for name, value in typed_fields(feed).items():
+            cases[name].append((is_own, value))
+    return sound.select("feed", *[first_match(cases[name]).alias(name) for name in cases])

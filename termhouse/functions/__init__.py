@@ -1,4 +1 @@
-"""Scalar helpers made of Spark built-ins.
-
-Each takes SQL expressions as text and returns one, ready for ``selectExpr``, ``where`` or ``expr``.
-"""
+"""Column expressions made of Spark built-ins. None of them runs Python on the executors."""

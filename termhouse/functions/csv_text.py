@@ -1,64 +1,68 @@
 """One RFC 4180 record held as text: its fields, their faults and their typed values."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termhouse.functions.columns import matches
 from termhouse.functions.dates import TIME_PATTERN, TIMESTAMP_PATTERN, strict_date
 from termhouse.functions.json_text import is_json
-from termhouse.functions.text import is_one_of, matches
 from termhouse.model.feeds import Field
 
 # The spellings of a boolean, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+# A comma and then a quoted or a plain field, starting exactly where the field before ended.
+_NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
-def split_record(line: str) -> str:
+def split_record(line: Column) -> Column:
     """The fields of a record, still in their quotes, up to where its quoting breaks."""
-    return rf"regexp_extract_all(concat(',', {line}), r'\G,({_FIELD})', 1)"
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
 
 
-def is_whole_record(fields: str, line: str) -> str:
+def is_whole_record(fields: Column, line: Column) -> Column:
     """Whether ``split_record`` reached the end of the line."""
-    return f"(array_join({fields}, ',') = {line})"
+    return F.array_join(fields, ",") == line
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The text of a field: null if it is empty and unquoted."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inner}, if({field} = '', NULL, {field}))"""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def typed_value(text: str, field: Field) -> str:
+def typed_value(text: Column, field: Field) -> Column:
     """``text`` as the field's Spark type, or null if it cannot be converted."""
     if field.kind == "boolean":
-        word = f"lower({text})"
-        return (
-            f"CASE WHEN {is_one_of(word, TRUE_WORDS)} THEN true"
-            f" WHEN {is_one_of(word, FALSE_WORDS)} THEN false END"
-        )
-    return text if field.spark_type == "string" else f"try_cast({text} AS {field.spark_type})"
+        word = F.lower(text)
+        return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return text if field.spark_type == "string" else text.try_cast(field.spark_type)
 
 
-def fault(text: str, field: Field) -> str:
+def fault(text: Column, field: Field) -> Column:
     """The reason why ``text`` is no value of the field, or null if it is one or is null."""
-    converts = f"{typed_value(text, field)} IS NOT NULL"
+
+    def converts() -> Column:
+        return typed_value(text, field).isNotNull()
+
     match field.kind:
         case "text":
-            reason, sound = "length", f"length({text}) <= {field.limit}"
+            reason, sound = "length", F.length(text) <= field.limit
         case "label":
-            reason, sound = "label", is_one_of(text, field.labels)
+            reason, sound = "label", text.isin(*field.labels)
         case "int" | "bigint":
-            reason, sound = "integer", f"{matches(text, '[+-]?[0-9]++')} AND {converts}"
+            reason, sound = "integer", matches(text, "[+-]?[0-9]++") & converts()
         case "boolean":
-            reason, sound = "boolean", converts
+            reason, sound = "boolean", converts()
         case "date":
-            reason, sound = "date", f"{strict_date(text)} IS NOT NULL"
+            reason, sound = "date", strict_date(text).isNotNull()
         case "time":
             reason, sound = "time", matches(text, TIME_PATTERN)
         case "timestamp":
-            reason, sound = "timestamp", f"{matches(text, TIMESTAMP_PATTERN)} AND {converts}"
+            reason, sound = "timestamp", matches(text, TIMESTAMP_PATTERN) & converts()
         case "json":
             reason, sound = "json", is_json(text)
         case _:
             raise ValueError(f"unknown kind of field: {field.kind}")
-    return f"CASE WHEN {text} IS NULL THEN NULL WHEN {sound} THEN NULL ELSE '{reason}' END"
+    return F.when(text.isNotNull() & ~sound, reason)

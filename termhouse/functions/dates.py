@@ -2,61 +2,79 @@
 
 from datetime import date, timedelta
 
-from termhouse.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termhouse.functions.columns import ColumnOrName, as_column, matches, quotient
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TIMESTAMP_PATTERN = rf"{DATE_PATTERN} {TIME_PATTERN}(?:\.[0-9]{{1,6}})?"
 
 
-def strict_date(text: str) -> str:
+def midnight(day: date) -> Column:
+    """The zone-less timestamp at which a day starts."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def seconds(count: int) -> Column:
+    """An interval of that many seconds."""
+    return F.make_dt_interval(secs=F.lit(count))
+
+
+def strict_date(text: ColumnOrName) -> Column:
     """The date that ``text`` spells as exactly ``yyyy-MM-dd``, else null."""
-    return f"if({matches(text, DATE_PATTERN)}, try_cast({text} AS date), NULL)"
+    return F.when(matches(text, DATE_PATTERN), as_column(text).try_cast("date"))
 
 
-def date_key(day: str) -> str:
+def date_key(day: ColumnOrName) -> Column:
     """A date as the integer ``yyyymmdd``."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
-def date_of_key(key: str) -> str:
+def date_of_key(key: ColumnOrName) -> Column:
     """The date that an integer ``yyyymmdd`` stands for."""
-    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)"
+    key = as_column(key)
+    return F.make_date(quotient(key, 10000), quotient(key, 100) % 100, key % 100)
 
 
-def week_start(day: str) -> str:
+def week_start(day: ColumnOrName) -> Column:
     """The Monday of the week of a date or timestamp."""
-    return f"trunc(date({day}), 'week')"
+    return F.trunc(day, "week")
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
-    return f"trunc(date({day}), 'month')"
+    return F.trunc(day, "month")
 
 
-def date_series(first: date, last: date, step: str = "1 DAY") -> str:
-    """An array of the dates from ``first`` to ``last``, both included."""
-    return f"sequence(DATE '{first}', DATE '{last}', INTERVAL {step})"
+def date_series(first: date, last: date, unit: str = "DAY") -> Column:
+    """An array of the dates from ``first`` up to ``last``, a DAY, WEEK or MONTH apart."""
+    return F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {unit}"))
 
 
-def at_time(day: str, time_of_day: str) -> str:
+def at_time(day: ColumnOrName, time_of_day: ColumnOrName) -> Column:
     """The timestamp of an ``HH:mm:ss`` time on a date."""
-    return f"(CAST({day} AS timestamp_ntz) + CAST({time_of_day} AS INTERVAL HOUR TO SECOND))"
+    since_midnight = as_column(time_of_day).cast("interval hour to second")
+    return as_column(day).cast("timestamp_ntz") + since_midnight
+
 
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The microseconds from one timestamp to another.
 
-def micros_between(earlier: str, later: str) -> str:
-    """By subtraction: ``timestampdiff`` would shift a time that the session's zone skips."""
-    return f"(({later} - {earlier}) DIV INTERVAL '0.000001' SECOND)"
+    They are subtracted, because ``timestampdiff`` shifts a time that the session's zone skips.
+    """
+    return quotient(as_column(later) - as_column(earlier), F.expr("INTERVAL 1 MICROSECOND"))
 
 
-def rounded_minutes(earlier: str, later: str) -> str:
+def rounded_minutes(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole minutes between two timestamps, with halves rounded up."""
-    return f"int(({micros_between(earlier, later)} + 30000000) DIV 60000000)"
+    return quotient(micros_between(earlier, later) + 30_000_000, 60_000_000).cast("int")
 
 
-def time_bucket(timestamp: str, seconds: int) -> str:
-    """The number of the tumbling window, ``seconds`` long, that a timestamp falls in."""
-    return f"(({timestamp} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {seconds} SECONDS)"
+def time_bucket(timestamp: ColumnOrName, length_seconds: int) -> Column:
+    """The number of the tumbling window of that length that a timestamp falls in."""
+    return quotient(as_column(timestamp) - midnight(date.min), seconds(length_seconds))
 
 
 def monday_of(day: date) -> date:
@@ -64,7 +82,7 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
-def in_week_of(day: str, other: date) -> str:
+def in_week_of(day: ColumnOrName, other: date) -> Column:
     """Whether a date lies in the same Monday-to-Sunday week as ``other``."""
     monday = monday_of(other)
-    return f"({day} BETWEEN DATE '{monday}' AND DATE '{monday + timedelta(days=6)}')"
+    return as_column(day).between(monday, monday + timedelta(days=6))

@@ -4,7 +4,10 @@ Spark's own parsers do not decide RFC 8259: ``try_parse_json`` ignores whatever
 value and refuses repeated member names, and ``from_json`` takes single quotes.
 """
 
-from termhouse.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termhouse.functions.columns import ColumnOrName, as_column, matches
 
 # The tokens of RFC 8259. Possessive repeats keep matching linear however long a payload is.
 _SPACE = r"[ \t\r\n]*+"
@@ -26,25 +29,25 @@ _TO_OUTLINE = (
 )
 
 
-def is_json(text: str) -> str:
+def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is one well-formed JSON value; null for null.
 
     A flat object, the usual payload, is settled by a single match. Anything else must consist of
     JSON tokens, and its outline must come back unchanged from Spark's parser.
     """
-    outline = text
+    outline = text = as_column(text)
     for pattern, replacement in _TO_OUTLINE:
-        outline = f"regexp_replace({outline}, r'{pattern}', '{replacement}')"
-    well_nested = f"to_json(try_parse_json({outline})) <=> {outline}"
-    return f"if({matches(text, _FLAT_OBJECT)}, true, {matches(text, _TOKENS)} AND {well_nested})"
+        outline = F.regexp_replace(outline, pattern, replacement)
+    well_nested = F.to_json(F.try_parse_json(outline)).eqNullSafe(outline)
+    return F.when(matches(text, _FLAT_OBJECT), True).otherwise(matches(text, _TOKENS) & well_nested)
 
 
-def json_or_null(text: str) -> str:
+def json_or_null(text: ColumnOrName) -> Column:
     """``text`` unchanged if it is well-formed JSON, else null."""
-    return f"if({is_json(text)}, {text}, NULL)"
+    return F.when(is_json(text), as_column(text))
 
 
-def string_member(document: str, name: str) -> str:
+def string_member(document: ColumnOrName, name: str) -> Column:
     """The decoded member ``name`` of a JSON object if that member is a string, else null."""
-    member = f"from_json({document}, '{name} variant').{name}"
-    return f"if(schema_of_variant({member}) = 'STRING', CAST({member} AS string), NULL)"
+    member = F.from_json(document, f"{name} variant")[name]
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -7,10 +7,13 @@ There are no labels to learn from, so each account is scored on three signals fr
 * ``monotony``: it repeats itself more than the typical account does.
 """
 
-from pyspark.sql import DataFrame
+from math import tau
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termhouse.functions.bits import bit_set
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 from termhouse.sources.scratch import materialise, measured
 
 # Timers fire on whole multiples of this many seconds.
@@ -24,9 +27,9 @@ _WEIGHTS = {"volume": 0.3, "rhythm": 0.5, "monotony": 0.2}
 _THRESHOLD = 0.5
 
 
-def _ramp(value: str, low: float, high: float) -> str:
-    """SQL that is 0 up to ``low``, 1 from ``high`` on, and linear between."""
-    return f"least(greatest(({value} - {low}D) / {high - low}D, 0D), 1D)"
+def _ramp(value: Column, low: float, high: float) -> Column:
+    """0 up to ``low`` and for null, 1 from ``high`` on, and linear between."""
+    return F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
 
 
 def automation_scores(records: Records) -> DataFrame:
@@ -35,28 +38,28 @@ def automation_scores(records: Records) -> DataFrame:
     The verdict is ``script``, ``shared screen`` or ``person``. Volume and monotony without the
     rhythm of a machine never suffice, so a keen student stays a person.
     """
-    quartiles = "approx_percentile(log(commands), array(0.25, 0.75))"
-    yardsticks = f"array_append({quartiles}, approx_percentile(repetition, 0.5))"
+    log_commands = F.log("commands")
+    quartiles = F.approx_percentile(log_commands, [0.25, 0.75])
+    yardsticks = F.array_append(quartiles, F.approx_percentile("repetition", 0.5))
     accounts, typical = measured(materialise, _habits(records), yardsticks)
     lower, upper, repetition = (value or 0.0 for value in typical or (0.0, 0.0, 0.0))
     spread = max(upper - lower, 1.0)
 
-    clockwork = _ramp("alignment", _HUMAN_ALIGNMENT, _TIMER_ALIGNMENT)
-    presence = _ramp("hours_per_day", _HUMAN_HOURS, _SCREEN_HOURS)
-    score = " + ".join(f"{weight}D * {signal}" for signal, weight in _WEIGHTS.items())
-    verdict = (
-        f"CASE WHEN score <= {_THRESHOLD}D THEN 'person'"
-        f" WHEN {clockwork} >= 0.5 THEN 'script' ELSE 'shared screen' END"
-    )
+    clockwork = _ramp(F.col("alignment"), _HUMAN_ALIGNMENT, _TIMER_ALIGNMENT)
+    presence = _ramp(F.col("hours_per_day"), _HUMAN_HOURS, _SCREEN_HOURS)
+    signals = {
+        "volume": _ramp(log_commands, upper, upper + 2 * spread),
+        "rhythm": F.greatest(clockwork, presence),
+        "monotony": _ramp(F.col("repetition"), repetition, repetition + 0.25),
+    }
+    score = sum(weight * F.col(signal) for signal, weight in _WEIGHTS.items())
+    is_automated = F.col("score") > _THRESHOLD
+    machine = F.when(clockwork >= 0.5, "script").otherwise("shared screen")
     return (
-        accounts.selectExpr(
-            "*",
-            f"{_ramp('log(commands)', upper, upper + 2 * spread)} AS volume",
-            f"greatest({clockwork}, {presence}) AS rhythm",
-            f"{_ramp('repetition', repetition, repetition + 0.25)} AS monotony",
-        )
-        .selectExpr("*", f"{score} AS score")
-        .selectExpr("*", f"{verdict} AS verdict", f"score > {_THRESHOLD}D AS is_automated")
+        accounts.withColumns(signals)
+        .withColumn("score", score)
+        .withColumn("verdict", F.when(is_automated, machine).otherwise("person"))
+        .withColumn("is_automated", is_automated)
     )
 
 
@@ -67,29 +70,24 @@ def _habits(records: Records) -> DataFrame:
     chance would give for the hours they fall in. ``repetition`` is the chance that two of the
     commands have the same name.
     """
-    commands = materialise(
-        records.actions()
-        .where("action_type = 'COMMAND'")
-        .select("tg_id", "action_ts", "command_name")
+    commands = materialise(records.actions().where("action_type = 'COMMAND'"))
+    phase = (60 * F.minute("action_ts") + F.second("action_ts")) * (tau / _TIMER_SECONDS)
+    days = commands.groupBy("tg_id", F.to_date("action_ts")).agg(
+        F.count("*").alias("sent"),
+        F.bit_count(bit_set(F.hour("action_ts"))).alias("hours"),
+        F.sum(F.cos(phase)).alias("east"),
+        F.sum(F.sin(phase)).alias("north"),
     )
-    phase = f"2 * pi() * (60 * minute(action_ts) + second(action_ts)) / {_TIMER_SECONDS}"
-    days = summarise(
-        commands,
-        ["tg_id", "date(action_ts) AS day"],
-        sent="count(1)",
-        hours="bit_count(bit_or(shiftleft(1, hour(action_ts))))",
-        east=f"sum(cos({phase}))",
-        north=f"sum(sin({phase}))",
+    mean_length = F.hypot(F.sum("east"), F.sum("north")) / F.sum("sent")
+    by_chance = 2 / F.sqrt(F.sum("hours"))
+    timing = days.groupBy("tg_id").agg(
+        F.sum("sent").alias("commands"),
+        F.count("*").alias("active_days"),
+        F.avg("hours").alias("hours_per_day"),
+        F.round(F.greatest(mean_length - by_chance, F.lit(0)), 6).alias("alignment"),
     )
-    mean_length = "hypot(sum(east), sum(north)) / sum(sent)"
-    timing = summarise(
-        days,
-        ["tg_id"],
-        commands="sum(sent)",
-        active_days="count(1)",
-        hours_per_day="avg(hours)",
-        alignment=f"round(greatest({mean_length} - 2 / sqrt(sum(hours)), 0), 6)",
-    )
-    names = summarise(commands, ["tg_id", "command_name"], uses="double(count(1))")
-    same_name = "try_divide(sum(uses * (uses - 1)), sum(uses) * (sum(uses) - 1))"
-    return timing.join(summarise(names, ["tg_id"], repetition=same_name), "tg_id")
+
+    uses = F.col("count").cast("double")
+    same_name = F.try_divide(F.sum(uses * (uses - 1)), F.sum(uses) * (F.sum(uses) - 1))
+    names = commands.groupBy("tg_id", "command_name").count()
+    return timing.join(names.groupBy("tg_id").agg(same_name.alias("repetition")), "tg_id")

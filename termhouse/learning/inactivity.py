@@ -4,14 +4,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 from termhouse.sources.scratch import materialise, measured
 
-FEATURES = ("log1p(idle_days)", "log1p(recent_days)", "log(active_days / known_days)")
-
 
 def inactivity_risk(
     records: Records, cutoff: date, horizon_days: int = 14, past_periods: int = 8
@@ -22,38 +20,49 @@ def inactivity_risk(
     were all known by ``cutoff``. ``went_idle`` is what really happened, for judging the risk.
     """
     histories = _histories(records.active_days(), cutoff, horizon_days, past_periods)
-    histories, base_rate = measured(
-        materialise, histories, "avg(if(periods_ago > 0, int(went_idle), NULL))"
-    )
+    past_rate = F.avg(F.when(F.col("periods_ago") > 0, F.col("went_idle").cast("int")))
+    histories, base_rate = measured(materialise, histories, past_rate)
     if base_rate in (None, 0, 1):
-        risk = f"{0.5 if base_rate is None else base_rate}D"
+        # The past holds no two outcomes to tell apart.
+        risk = F.lit(0.5 if base_rate is None else base_rate)
     else:
-        risk = _fit(histories.where("periods_ago > 0"))
+        risk = _fitted_risk(histories.where("periods_ago > 0"))
     scored = histories.where("periods_ago = 0")
-    return scored.selectExpr("tg_id", "idle_days", "went_idle", f"{risk} AS risk")
+    return scored.select("tg_id", "idle_days", "went_idle", risk.alias("risk"))
+
+
+def _fitted_risk(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression, so that scoring needs no vectors and no UDF."""
+    features = [
+        F.log1p("idle_days"),
+        F.log1p("recent_days"),
+        F.log(F.col("active_days") / F.col("known_days")),
+    ]
+    labelled = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("went_idle").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _histories(days: DataFrame, cutoff: date, horizon_days: int, past_periods: int) -> DataFrame:
     """Per user and cutoff: their past as it looked then, and whether they went idle after it."""
-    seen_from = days.selectExpr(
-        "tg_id", "day", f"explode(sequence(0, {past_periods})) AS periods_ago"
-    ).selectExpr("*", f"datediff(DATE '{cutoff}', day) - {horizon_days} * periods_ago AS age")
-    return summarise(
-        seen_from.where(f"age > {-horizon_days}"),
-        ["tg_id", "periods_ago"],
-        idle_days="min(if(age > 0, age, NULL))",
-        known_days="max(age)",
-        active_days="count_if(age > 0)",
-        recent_days=f"count_if(age BETWEEN 1 AND {horizon_days})",
-        went_idle="min(age) > 0",
-    ).where("active_days > 0")
-
-
-def _fit(examples: DataFrame) -> str:
-    """SQL for the probability that the fitted model gives."""
-    labelled = examples.selectExpr(
-        f"array({', '.join(FEATURES)}) AS features", "double(went_idle) AS label"
-    ).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
-    terms = [f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, FEATURES)]
-    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    age = F.col("age")
+    return (
+        # A user has one row per day. Gathering them first keeps their copies out of the shuffle.
+        days.repartition("tg_id")
+        .withColumn("periods_ago", F.explode(F.sequence(F.lit(0), F.lit(past_periods))))
+        .withColumn("age", F.datediff(F.lit(cutoff), "day") - horizon_days * F.col("periods_ago"))
+        .where(age > -horizon_days)
+        .groupBy("tg_id", "periods_ago")
+        .agg(
+            F.min(F.when(age > 0, age)).alias("idle_days"),
+            F.max(age).alias("known_days"),
+            F.count_if(age > 0).alias("active_days"),
+            F.count_if(age.between(1, horizon_days)).alias("recent_days"),
+            (F.min(age) > 0).alias("went_idle"),
+        )
+        .where("active_days > 0")
+    )

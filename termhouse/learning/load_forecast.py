@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.functions.text import is_one_of
+from termhouse.functions.columns import quotient
+from termhouse.functions.dates import midnight
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 
 LOAD_TYPES = ("COMMAND", "API_CALL")
 
@@ -25,54 +26,68 @@ def forecast_week(records: Records, first_day: date) -> DataFrame:
     for judging it. The shape of the week comes mostly from past weeks of a similar volume, so that
     holidays do not blur the pattern of the term.
     """
-    history = _hourly_counts(records, first_day)
-    # From here on there is one row per hour and type, however many actions there were.
-    per_type = "OVER (PARTITION BY action_type)"
-    recent = f"pow({_VOLUME_MEMORY}D, weeks_ago) * seen"
-    weighed = (
-        history.selectExpr("*", "if(weeks_ago > 0, actions, 0) AS seen")
-        .selectExpr("*", "sum(seen) OVER (PARTITION BY action_type, weeks_ago) AS total")
-        .selectExpr(
-            "*", f"try_divide(sum({recent} * total) {per_type}, sum({recent}) {per_type}) AS volume"
-        )
-    )
-    likeness = "pow(try_divide(least(total, volume), greatest(total, volume)), 2)"
-    hours = summarise(
-        weighed,
-        ["action_type", "hour"],
-        actual="sum(if(weeks_ago = 0, actions, 0))",
-        last_week="sum(if(weeks_ago = 1, actions, 0))",
-        volume="max(volume)",
-        mass=f"coalesce(sum(pow({_SHAPE_MEMORY}D, weeks_ago) * {likeness} * seen), 0)",
-    ).selectExpr("*", f"try_divide(mass, sum(mass) {per_type}) AS share")
-
-    of_day = "sum(share) OVER (PARTITION BY action_type, hour DIV 24)"
-    of_time = "sum(share) OVER (PARTITION BY action_type, hour % 24)"
-    smoothed = f"share + {_SMOOTHING}D * ({of_day} * {of_time} - share)"
-    return hours.selectExpr(
-        f"TIMESTAMP_NTZ '{first_day}' + make_dt_interval(0, hour) AS hour_start",
+    # After the first step there is one row per hour and type, however many actions there were.
+    hours = _weekly_pattern(_with_volume(_hourly_counts(records, first_day)))
+    hour, share = F.col("hour"), F.col("share")
+    of_day = F.sum(share).over(Window.partitionBy("action_type", quotient(hour, 24)))
+    of_time = F.sum(share).over(Window.partitionBy("action_type", hour % 24))
+    smoothed = share + _SMOOTHING * (of_day * of_time - share)
+    return hours.select(
+        (midnight(first_day) + F.make_dt_interval(hours=hour)).alias("hour_start"),
         "action_type",
         "actual",
         "last_week",
-        f"coalesce(volume * ({smoothed}), 0) AS forecast",
+        F.zeroifnull(F.col("volume") * smoothed).alias("forecast"),
     )
 
 
 def _hourly_counts(records: Records, first_day: date) -> DataFrame:
     """Actions per type, ``weeks_ago`` and ``hour`` of the week; week 0 has a row for every hour."""
-    actions = records.actions().where(is_one_of("action_type", LOAD_TYPES))
-    actions = actions.where(f"action_ts < TIMESTAMP_NTZ '{first_day + timedelta(days=7)}'")
-    offset = f"24L * datediff(date(action_ts), DATE '{first_day}') + hour(action_ts)"
-    counted = actions.selectExpr("action_type", f"{offset} AS offset", "1 AS actions")
-    every_hour = actions.sparkSession.range(_WEEK_HOURS, numPartitions=1).selectExpr(
-        f"explode(array{LOAD_TYPES})", "id", "0"
+    days = F.datediff("action_ts", F.lit(first_day)).cast("bigint")
+    counted = (
+        records.actions()
+        .where(F.col("action_type").isin(*LOAD_TYPES))
+        .where(F.col("action_ts") < midnight(first_day + timedelta(days=7)))
+        .select("action_type", (24 * days + F.hour("action_ts")).alias("offset"))
+        .withColumn("actions", F.lit(1))
     )
-    return summarise(
-        counted.union(every_hour),
-        [
-            "action_type",
-            f"-floor(offset / {_WEEK_HOURS}) AS weeks_ago",
-            f"int(pmod(offset, {_WEEK_HOURS})) AS hour",
-        ],
-        actions="sum(actions)",
+    every_hour = counted.sparkSession.range(_WEEK_HOURS, numPartitions=1).select(
+        F.explode(F.lit(list(LOAD_TYPES))), "id", F.lit(0)
+    )
+    weeks_ago = -F.floor(F.col("offset") / _WEEK_HOURS)
+    hour = F.pmod("offset", _WEEK_HOURS).cast("int")
+    return (
+        counted.union(every_hour)
+        .groupBy("action_type", weeks_ago.alias("weeks_ago"), hour.alias("hour"))
+        .agg(F.sum("actions").alias("actions"))
+    )
+
+
+def _with_volume(counts: DataFrame) -> DataFrame:
+    """Add actions ``seen`` before week 0, their weekly ``total`` and the expected ``volume``."""
+    per_type = Window.partitionBy("action_type")
+    weight = F.pow(_VOLUME_MEMORY, "weeks_ago") * F.col("seen")
+    weighted_total = F.sum(weight * F.col("total")).over(per_type)
+    return (
+        counts.withColumn("seen", F.when(F.col("weeks_ago") > 0, F.col("actions")).otherwise(0))
+        .withColumn("total", F.sum("seen").over(Window.partitionBy("action_type", "weeks_ago")))
+        .withColumn("volume", F.try_divide(weighted_total, F.sum(weight).over(per_type)))
+    )
+
+
+def _weekly_pattern(history: DataFrame) -> DataFrame:
+    """One row per type and ``hour`` of the week, with the ``share`` of a week that falls on it."""
+    weeks_ago, actions = F.col("weeks_ago"), F.col("actions")
+    likeness = F.try_divide(F.least("total", "volume"), F.greatest("total", "volume")) ** 2
+    mass = F.pow(_SHAPE_MEMORY, weeks_ago) * likeness * F.col("seen")
+    whole_week = F.sum("mass").over(Window.partitionBy("action_type"))
+    return (
+        history.groupBy("action_type", "hour")
+        .agg(
+            F.sum(F.when(weeks_ago == 0, actions).otherwise(0)).alias("actual"),
+            F.sum(F.when(weeks_ago == 1, actions).otherwise(0)).alias("last_week"),
+            F.max("volume").alias("volume"),
+            F.zeroifnull(F.sum(mass)).alias("mass"),
+        )
+        .withColumn("share", F.try_divide("mass", whole_week))
     )

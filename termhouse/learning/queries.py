@@ -11,7 +11,7 @@ from termhouse.learning.inactivity import inactivity_risk
 from termhouse.learning.load_forecast import forecast_week
 from termhouse.learning.segments import time_of_day_segments
 from termhouse.learning.suggestions import likely_lesson_types, likely_next_commands
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.settings import DEFAULT_RUN
 
 _LAST_WEEK = DEFAULT_RUN.days_ago(6)

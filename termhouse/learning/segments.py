@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.columns import quotient
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 from termhouse.sources.scratch import materialise
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
@@ -20,26 +20,29 @@ def time_of_day_segments(records: Records, tolerance: float = 0.005, steps: int
     promise. It stops once no centre moves by more than ``tolerance``.
     """
     commands = records.events().where("action_type = 'COMMAND'")
-    shares = {part: f"avg(int(hour(action_ts) DIV 6 = {no}))" for no, part in enumerate(DAY_PARTS)}
-    users = materialise(records.of_users(summarise(commands, ["tg_id"], **shares)))
+    part_no = quotient(F.hour("action_ts"), 24 // len(DAY_PARTS))
+    shares = [F.avg((part_no == no).cast("int")).alias(part) for no, part in enumerate(DAY_PARTS)]
+    users = materialise(records.of_users(commands.groupBy("tg_id").agg(*shares)))
 
     centres = [[float(part == own) for part in DAY_PARTS] for own in DAY_PARTS]
     for _ in range(steps):
         shift = 0.0
-        for segment, *mean in users.groupBy(F.expr(_nearest(centres))).avg(*DAY_PARTS).collect():
+        for segment, *mean in users.groupBy(_nearest(centres)).avg(*DAY_PARTS).collect():
             shift = max(shift, *(abs(new - old) for new, old in zip(mean, centres[segment - 1])))
             centres[segment - 1] = mean
         if shift <= tolerance:
             break
-    return users.selectExpr("*", f"{_nearest(centres)} AS segment")
+    return users.withColumn("segment", _nearest(centres))
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> str:
-    """SQL for the number of the nearest centre, the first on ties."""
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the centre nearest to a user's shares, from 1; the first on ties."""
+    shares = [F.col(part) for part in DAY_PARTS]
 
-    def closeness(centre: Sequence[float]) -> str:
-        along = " + ".join(f"{value}D * {part}" for value, part in zip(centre, DAY_PARTS))
-        return f"{along} - {sum(value * value for value in centre) / 2}D"
+    def closeness(centre: Sequence[float]) -> Column:
+        """Minus half the squared distance, but for a term that is the same for all centres."""
+        offset = -sum(value * value for value in centre) / 2
+        return sum((share * value for share, value in zip(shares, centre)), offset)
 
-    scores = f"array({', '.join(map(closeness, centres))})"
-    return f"int(array_position({scores}, array_max({scores})))"
+    scores = F.array(*map(closeness, centres))
+    return F.array_position(scores, F.array_max(scores)).cast("int")

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import with_next_command
-from termhouse.functions.dates import week_start
+from termhouse.functions.dates import midnight, week_start
 from termhouse.model.feeds import LESSON, ROOM
-from termhouse.operational.cleaning import CleanFeeds
-from termhouse.operational.records import Records
+from termhouse.operational.records import CleanFeeds, Records
 from termhouse.operators.backoff import predict_by_backoff
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.sources.scratch import materialise
 
@@ -29,14 +28,13 @@ def likely_lesson_types(feeds: CleanFeeds, trained_before: date) -> DataFrame:
     It is learned from the kind of room and from whether one, two or more groups attend. This needs
     the feed itself, since the store links no group to a lesson without a type.
     """
-    audience = "least(count(DISTINCT group_name), 3)"
-    lessons = summarise(feeds.lesson_rows, LESSON, audience=audience)
-    kinds = feeds.rooms.select(*ROOM, "auditorium_type")
-    is_example = f"lesson_type != 'UNKNOWN' AND lesson_date < DATE '{trained_before}'"
+    audience = F.least(F.count_distinct("group_name"), F.lit(3))
+    lessons = feeds.lesson_rows.groupBy(*LESSON).agg(audience.alias("audience"))
+    is_example = (F.col("lesson_type") != "UNKNOWN") & (F.col("lesson_date") < trained_before)
     described = materialise(
-        lookup(lessons, kinds, ROOM, "left").selectExpr(
-            "*", f"{week_start('lesson_date')} AS week", f"({is_example}) IS TRUE AS is_example"
-        )
+        lookup(lessons, feeds.rooms.select(*ROOM, "auditorium_type"), ROOM, "left")
+        .withColumn("week", week_start("lesson_date"))
+        .withColumn("is_example", is_example.eqNullSafe(True))
     )
     examples = described.where("is_example").withColumnRenamed("lesson_type", "label")
     predicted = predict_by_backoff(
@@ -53,12 +51,10 @@ def likely_next_commands(records: Records, cutoff: date) -> DataFrame:
     """
     named = records.actions().where("action_type = 'COMMAND' AND command_name IS NOT NULL")
     steps = materialise(with_next_command(named))
-    start = f"TIMESTAMP_NTZ '{cutoff}'"
-    labelled = steps.selectExpr("*", "next.command_name AS label")
-    examples = labelled.where(f"next.action_ts < {start}")
-    predicted = predict_by_backoff(
-        examples, steps.where(f"action_ts >= {start}"), _COMMAND_CONTEXTS, min_examples=5
-    )
+    labelled = steps.withColumn("label", F.col("next.command_name"))
+    examples = labelled.where(F.col("next.action_ts") < midnight(cutoff))
+    recent = steps.where(F.col("action_ts") >= midnight(cutoff))
+    predicted = predict_by_backoff(examples, recent, _COMMAND_CONTEXTS, min_examples=5)
     return predicted.selectExpr(
         "tg_id",
         "action_ts",

@@ -15,6 +15,9 @@ ROOM_TYPES = (
     "CONFERENCE_ROOM",
 )
 
+# A default that stands for the time of the load, whenever that is.
+LOAD_TIME = object()
+
 # The kinds of field, and the Spark type that each is held in.
 SPARK_TYPES = {
     "text": "string",
@@ -33,8 +36,8 @@ SPARK_TYPES = {
 class Field:
     """One column of a feed.
 
-    ``default`` is SQL that fills the column when a delivery omits it altogether; it may refer to
-    ``{load_time}``. A null that was delivered stays null.
+    ``default`` fills the column when a delivery omits it altogether. A null that was delivered
+    stays null.
     """
 
     name: str
@@ -42,7 +45,7 @@ class Field:
     limit: int | None = None
     labels: tuple[str, ...] = ()
     required: bool = False
-    default: str | None = None
+    default: object = None
 
     @property
     def spark_type(self) -> str:
@@ -64,14 +67,17 @@ class Feed:
 
     @property
     def all_fields(self) -> tuple[Field, ...]:
+        """The columns of the raw table."""
         return self.fields + self.extras
 
     @property
     def required(self) -> list[str]:
+        """The names of the fields without which a row cannot be loaded."""
         return [field.name for field in self.fields if field.required]
 
     @property
     def schema(self) -> str:
+        """The raw table's columns in DDL form."""
         return ", ".join(f"{field.name} {field.spark_type}" for field in self.all_fields)
 
 
@@ -91,7 +97,7 @@ ROOM_FEED = Feed(
         Field("building", limit=100, required=True),
         Field("floor_no", "int", required=True),
         Field("capacity", "int"),
-        Field("auditorium_type", "label", labels=ROOM_TYPES, required=True, default="'CLASSROOM'"),
+        Field("auditorium_type", "label", labels=ROOM_TYPES, required=True, default="CLASSROOM"),
     ),
 )
 USER_FEED = Feed(
@@ -99,9 +105,9 @@ USER_FEED = Feed(
     (
         Field("tg_id", "bigint", required=True),
         Field("group_name", limit=100),
-        Field("is_admin", "boolean", required=True, default="false"),
+        Field("is_admin", "boolean", required=True, default=False),
     ),
-    extras=(Field("created_at", "timestamp", default="{load_time}"),),
+    extras=(Field("created_at", "timestamp", default=LOAD_TIME),),
 )
 LESSON_FEED = Feed(
     "lessons",
@@ -121,10 +127,10 @@ ACTION_FEED = Feed(
         Field("tg_id", "bigint"),
         Field("action_type", limit=50, required=True),
         Field("command_name", limit=50),
-        Field("action_ts", "timestamp", required=True, default="{load_time}"),
+        Field("action_ts", "timestamp", required=True, default=LOAD_TIME),
         Field("metadata", "json"),
     ),
-    extras=(Field("export_date", "date", default="date({load_time})"),),
+    extras=(Field("export_date", "date", default=LOAD_TIME),),
 )
 FEEDS = (SLOT_FEED, ROOM_FEED, USER_FEED, LESSON_FEED, ACTION_FEED)
 
@@ -132,3 +138,5 @@ FEEDS = (SLOT_FEED, ROOM_FEED, USER_FEED, LESSON_FEED, ACTION_FEED)
 ROOM = ("building", "auditorium_number")
 LESSON = ("subject_name", "lesson_type", *ROOM, "lesson_number", "lesson_date")
 EVENT = ("tg_id", "action_type", "action_ts")
+# The same for grouping. Spark sorts fastest when the first column tells most rows apart.
+EVENT_BY_TIME = ("action_ts", "tg_id", "action_type")

@@ -115,7 +115,7 @@ USER_ACTIONS = Table(
     serial="id",
     key=("user_id", "action_type", "action_ts"),
     foreign_keys=(ForeignKey("user_id", USERS, "id", OnDelete.CASCADE, ("tg_id",)),),
-    day="date(action_ts)",
+    dated_by="action_ts",
 )
 
 # Parents come before the tables that refer to them.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum, auto
 from typing import Literal
 
-from termhouse.functions.dates import monday_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termhouse.functions.columns import ColumnOrName
+from termhouse.functions.dates import date_of_key, monday_of
 
 
 class OnDelete(Enum):
@@ -41,8 +45,8 @@ class Table:
         key: What identifies a row when loads are merged, nulls counting as equal.
         unique: Keys besides ``serial`` that may not repeat. One holding a null never conflicts.
         rules: SQL conditions by name that no row may make false.
-        day: SQL for the date of a row. Such a table is kept in one folder per ``period``, and its
-            files are sorted by day.
+        dated_by: The date, timestamp or ``yyyymmdd`` column that dates a row. Such a table is
+            partitioned by ``period``, and its files are sorted by this column.
         period: ``month``, or ``week`` for a table whose periods are rewritten as rows arrive.
     """
 
@@ -54,15 +58,25 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
-    day: str | None = None
+    dated_by: str | None = None
     period: Literal["week", "month"] = "month"
 
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
 
-    def period_of(self, day: str) -> str:
-        """SQL for the first day of the period that the date expression ``day`` falls in."""
-        return f"trunc({day}, '{self.period}')"
+    @property
+    def day(self) -> Column:
+        """The date of a row."""
+        is_date_key = self.columns[self.dated_by] == "int"
+        return date_of_key(self.dated_by) if is_date_key else F.to_date(self.dated_by)
+
+    def parts_of(self, day: ColumnOrName) -> Column:
+        """Aggregate: the labels of the parts that hold these days."""
+        return F.collect_set(F.trunc(day, self.period)).cast("array<string>")
+
+    def in_parts(self, day: ColumnOrName, labels: Iterable[str]) -> Column:
+        """Whether a day lies in one of the parts with these labels."""
+        return F.trunc(day, self.period).isin(*[F.lit(label).cast("date") for label in labels])
 
     def part_of(self, day: date) -> str:
         """The label of the part that holds a day: the first day of its period."""
@@ -70,16 +84,18 @@ class Table:
 
     @property
     def unique_keys(self) -> tuple[tuple[str, ...], ...]:
+        """All keys that may not repeat, the generated one first."""
         return ((self.serial,), *self.unique) if self.serial else self.unique
 
     @property
     def row_checks(self) -> dict[str, str]:
-        """Every condition that can be judged on one row alone, by name."""
+        """Every SQL condition that can be judged on one row alone, by name."""
         required = [name for name in self.columns if name not in self.nullable]
         return {f"{name}_not_null": f"{name} IS NOT NULL" for name in required} | dict(self.rules)
 
     @property
     def schema(self) -> str:
+        """The columns in DDL form."""
         return ", ".join(f"{name} {spark_type}" for name, spark_type in self.columns.items())
 
 

@@ -1,6 +1,5 @@
 """The star schema: six dimensions, two facts, a bridge and two rollups."""
 
-from termhouse.functions.dates import date_of_key
 from termhouse.model.feeds import ROOM
 from termhouse.model.table import ForeignKey, Table
 
@@ -30,7 +29,7 @@ DIM_DATE = Table(
         "is_weekend": "boolean",
     },
     key=("date_key",),
-    unique=(("date_key",),),
+    unique=(("date_key",), ("full_date",)),
 )
 DIM_GROUP = Table(
     "dim_group",
@@ -113,9 +112,9 @@ FACT_LESSONS = Table(
     },
     nullable=("auditorium_key", "lesson_type"),
     serial="lesson_key",
-    key=("date_key", "lesson_time_key", "subject_key", "auditorium_key", "lesson_type"),
+    key=("subject_key", "auditorium_key", "date_key", "lesson_time_key", "lesson_type"),
     foreign_keys=_refers_to(DIM_DATE, DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME),
-    day=date_of_key("date_key"),
+    dated_by="date_key",
 )
 BRIDGE_GROUP_LESSON = Table(
     "bridge_group_lesson",
@@ -145,9 +144,9 @@ FACT_USER_ACTIONS = Table(
     },
     nullable=("group_key",),
     serial="action_key",
-    key=("date_key", "user_key", "action_type"),
+    key=("user_key", "date_key", "action_type"),
     foreign_keys=_refers_to(DIM_DATE, DIM_USER, DIM_GROUP),
-    day=date_of_key("date_key"),
+    dated_by="date_key",
     period="week",
 )
 AGG_WEEKLY_GROUP_METRICS = Table(
@@ -197,7 +196,7 @@ ACTIVITY_JOURNAL = Table(
         "command_name": "string",
     },
     nullable=("command_name",),
-    day="date(action_ts)",
+    dated_by="action_ts",
 )
 
 DIMENSIONS = (DIM_DATE, DIM_GROUP, DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME, DIM_USER)

@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.model.feeds import ACTION_FEED, EVENT, USER_FEED
+from termhouse.functions.columns import all_of
+from termhouse.model.feeds import EVENT, EVENT_BY_TIME, USER_FEED
 from termhouse.model.operational import GROUPS, USER_ACTIONS, USERS
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS, CleanFeeds, with_sound_payloads
-from termhouse.operational.loading import QUARANTINE, merge_delivery, with_user_ids
-from termhouse.operators.grouping import keep_first, stack, summarise
-from termhouse.operators.joins import lookup
+from termhouse.operational.cleaning import action_rows, rejected_actions, with_sound_payloads
+from termhouse.operational.loading import QUARANTINE, merge_delivery, new_actions
+from termhouse.operational.records import CleanFeeds
+from termhouse.operators.grouping import count_of, keep_first
 from termhouse.operators.keys import number_rows
-from termhouse.operators.screening import meets_all
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import not_stored
 from termhouse.sources.store import Snapshot, TableStore
 
 
@@ -27,16 +27,6 @@ def append_users(store: TableStore, delivery: DataFrame, settings: RunSettings)
     return merge_delivery(store, feeds, (GROUPS, USERS), f"users-{settings.run_date}")
 
 
-def of_stored_users(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-    """The rows whose ``tg_id`` is that of a stored user."""
-    return lookup(rows, snapshot.read(USERS).select("tg_id"), ["tg_id"], "semi")
-
-
-def action_delivery(snapshot: Snapshot, raw_actions: DataFrame) -> CleanFeeds:
-    """A delivery of activity rows alone, to be judged against the stored users."""
-    return CleanFeeds({ACTION_FEED.table: raw_actions, USER_FEED.table: snapshot.read(USERS)})
-
-
 def append_exports(
     store: TableStore, raw_actions: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -46,53 +36,61 @@ def append_exports(
     an event belongs to the earliest export that holds it, and ids follow the exports' order.
     """
     if first:
-        raw_actions = raw_actions.where(f"export_date >= DATE '{first}'")
+        raw_actions = raw_actions.where(F.col("export_date") >= first)
     if last:
-        raw_actions = raw_actions.where(f"export_date <= DATE '{last}'")
-    before = store.snapshot()
-    feeds = action_delivery(before, raw_actions)
-    events = keep_first(feeds.action_rows(), EVENT, ["export_date", "command_name", "metadata"])
+        raw_actions = raw_actions.where(F.col("export_date") <= last)
+    rows = action_rows(raw_actions)
+    events = keep_first(rows, EVENT_BY_TIME, ["export_date", "command_name", "metadata"])
 
     with store.transaction() as tx:
+        before = tx.frozen()
 
         def insert() -> DataFrame:
-            actions = with_user_ids(events, tx.read(USERS))
-            new = not_stored(tx, USER_ACTIONS, actions, dated_by=feeds.action_rows())
+            new = new_actions(before, rows, events, before.read(USERS))
             order = ["export_date", *USER_ACTIONS.key]
-            numbered = number_rows(new, order, "id", tx.next_id(USER_ACTIONS))
+            numbered = number_rows(new, order, "id", before.next_id(USER_ACTIONS))
             tx.append(USER_ACTIONS, with_sound_payloads(numbered))
             return numbered
 
         def set_aside() -> None:
-            table, rows = QUARANTINE[USER_ACTIONS], feeds.rejected_actions()
-            tx.append(table, rows.exceptAll(tx.read(table)) if tx.parts(table) else rows)
+            table = QUARANTINE[USER_ACTIONS]
+            rejected = rejected_actions(raw_actions, before.read(USERS))
+            tx.append(table, rejected.exceptAll(tx.read(table)) if tx.parts(table) else rejected)
 
         inserted, _ = run_together(store.spark, [insert, set_aside])
     return _export_account(before, raw_actions, inserted)
 
 
 def _export_account(before: Snapshot, raw_actions: DataFrame, inserted: DataFrame) -> DataFrame:
-    by_account = summarise(
-        raw_actions,
-        ["export_date", "tg_id"],
-        delivered="count(1)",
-        complete=f"count_if({meets_all(ACTION_REQUIREMENTS)})",
-    )
-    users = before.read(USERS).selectExpr("tg_id", "true AS is_user")
-    deliveries = lookup(by_account, users, ["tg_id"], "left").selectExpr(
-        "export_date", "delivered", "if(is_user, complete, 0) AS usable"
+    """What became of each export's rows, and the size of the log after it."""
+    is_complete = all_of(map(F.isnotnull, EVENT))
+    deliveries = (
+        raw_actions.groupBy("export_date", "tg_id")
+        .agg(F.count("*").alias("rows"), F.count_if(is_complete).alias("complete"))
+        .join(before.read(USERS).selectExpr("tg_id", "true AS is_user"), "tg_id", "left")
+        .groupBy("export_date")
+        .agg(
+            F.sum("rows").alias("delivered"),
+            F.sum(F.when(F.col("is_user"), F.col("complete"))).alias("usable"),
+        )
     )
-    insertions = inserted.selectExpr("export_date", "date(action_ts) < export_date AS is_late")
-    account = summarise(
-        stack([deliveries, insertions]),
-        ["export_date"],
-        delivered="sum(delivered)",
-        unusable="sum(delivered - usable)",
-        inserted="count(is_late)",
-        skipped="sum(usable) - count(is_late)",
-        late="count_if(is_late)",
+    insertions = inserted.groupBy("export_date").agg(
+        F.count("*").alias("inserted"),
+        F.count_if(F.to_date("action_ts") < F.col("export_date")).alias("late"),
     )
-    held = before.read(USER_ACTIONS).count() if before.parts(USER_ACTIONS) else 0
+    held = count_of(before.read(USER_ACTIONS)) if before.parts(USER_ACTIONS) else 0
     # The running total is over one row per export date.
-    stored_total = f"{held} + sum(inserted) OVER (ORDER BY export_date)"
-    return account.selectExpr("*", f"{stored_total} AS stored_total")
+    stored_total = held + F.sum("inserted").over(Window.orderBy("export_date"))
+    return (
+        deliveries.join(insertions, "export_date", "left")
+        .fillna(0)
+        .select(
+            "export_date",
+            "delivered",
+            (F.col("delivered") - F.col("usable")).alias("unusable"),
+            "inserted",
+            (F.col("usable") - F.col("inserted")).alias("skipped"),
+            "late",
+            stored_total.alias("stored_total"),
+        )
+    )

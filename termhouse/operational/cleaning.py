@@ -1,18 +1,17 @@
-"""From dirty feeds to clean records: which rows are rejected, and which repeat survives."""
+"""The cleaning rules of each feed: which rows are rejected, and which repeat survives.
 
-from datetime import date
-from functools import cached_property
+Every ``rejected_...`` function returns feed rows as they were delivered, with a ``reason``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.columns import matches
 from termhouse.functions.dates import TIME_PATTERN
 from termhouse.functions.json_text import is_json, json_or_null
-from termhouse.functions.text import is_one_of, matches
 from termhouse.model.feeds import (
-    ACTION_FEED,
     EVENT,
-    LESSON,
+    EVENT_BY_TIME,
     LESSON_FEED,
     LESSON_TYPES,
     ROOM,
@@ -20,170 +19,148 @@ from termhouse.model.feeds import (
     ROOM_TYPES,
     SLOT_FEED,
     USER_FEED,
-    Feed,
 )
-from termhouse.operational.records import Records
-from termhouse.operators.grouping import first_by, keep_first, summarise
+from termhouse.operators.grouping import first_row, keep_first
 from termhouse.operators.joins import lookup
-from termhouse.operators.screening import accepted, first_failure, present, rejected
-from termhouse.settings import DEFAULT_RUN, RunSettings
-from termhouse.sources.inputs import Inputs, ParquetInputs, conform
-
-SLOT_REQUIREMENTS = present(SLOT_FEED.required) | {
-    "lesson_number is not 1 to 7": "lesson_number BETWEEN 1 AND 7",
-    "malformed start_time": matches("start_time", TIME_PATTERN),
-    "malformed end_time": matches("end_time", TIME_PATTERN),
-    "start is not before end": "start_time < end_time",
-}
-ROOM_REQUIREMENTS = present(ROOM_FEED.required) | {
-    "floor_no is below 1": "floor_no > 0",
-    "capacity is below 1": "capacity IS NULL OR capacity > 0",
-    "unlisted auditorium_type": is_one_of("auditorium_type", ROOM_TYPES),
-}
-USER_REQUIREMENTS = present(USER_FEED.required)
-SUBJECT_REQUIREMENTS = present(["subject_name"]) | {"empty subject_name": "subject_name != ''"}
-LESSON_REQUIREMENTS = {
-    **SUBJECT_REQUIREMENTS,
-    **present(LESSON_FEED.required),
-    "unlisted lesson_type": f"lesson_type IS NULL OR {is_one_of('lesson_type', LESSON_TYPES)}",
-    "unknown lesson_number": "lesson_number IS NULL OR known_slot IS NOT NULL",
-}
-ACTION_REQUIREMENTS = present(EVENT)
-PAYLOAD_REQUIREMENTS = {"malformed metadata": f"metadata IS NULL OR {is_json('metadata')}"}
-
-_LINKABLE = "lesson_type IS NOT NULL AND lesson_number IS NOT NULL"
-
-
-def distinct_events(action_rows: DataFrame) -> DataFrame:
-    """One row per account, type and time: the first by command name and then by payload."""
+from termhouse.operators.screening import Requirements, accepted, first_failure, present, rejected
+from termhouse.settings import RunSettings
+
+# The one reason under which a row is quarantined and yet loaded, without its payload.
+MALFORMED_PAYLOAD = "malformed metadata"
+# Only such a timetable row says that its group attends its lesson.
+LINKABLE = "lesson_type IS NOT NULL AND lesson_number IS NOT NULL"
+
+
+def _slot_requirements() -> Requirements:
+    return present(SLOT_FEED.required) | {
+        "lesson_number is not 1 to 7": F.col("lesson_number").between(1, 7),
+        "malformed start_time": matches("start_time", TIME_PATTERN),
+        "malformed end_time": matches("end_time", TIME_PATTERN),
+        "start is not before end": F.col("start_time") < F.col("end_time"),
+    }
+
+
+def clean_slots(raw_slots: DataFrame) -> DataFrame:
+    """The bell schedule: for each slot from 1 to 7, its earliest valid times."""
+    valid = accepted(raw_slots, _slot_requirements())
+    return keep_first(valid, ["lesson_number"], ["start_time", "end_time"])
+
+
+def rejected_slots(raw_slots: DataFrame) -> DataFrame:
+    """Every row but the survivors: the bell schedule may not repeat a slot."""
+    reason = F.coalesce(first_failure(_slot_requirements()), F.lit("repeated lesson_number"))
+    return raw_slots.exceptAll(clean_slots(raw_slots)).withColumn("reason", reason)
+
+
+def _room_requirements() -> Requirements:
+    return present(ROOM_FEED.required) | {
+        "floor_no is below 1": F.col("floor_no") > 0,
+        "capacity is below 1": F.isnull("capacity") | (F.col("capacity") > 0),
+        "unlisted auditorium_type": F.col("auditorium_type").isin(*ROOM_TYPES),
+    }
+
+
+def clean_rooms(raw_rooms: DataFrame) -> DataFrame:
+    """One valid row per building and number. A building's rooms without a number count as one."""
+    valid = accepted(raw_rooms, _room_requirements())
+    return keep_first(valid, ROOM, ["auditorium_name", "floor_no", "capacity"])
+
+
+def rejected_rooms(raw_rooms: DataFrame) -> DataFrame:
+    """The rows that lack a required value or have an impossible floor, capacity or type."""
+    return rejected(raw_rooms, _room_requirements())
+
+
+def clean_groups(raw_users: DataFrame) -> DataFrame:
+    """Every ``name`` in the user feed makes a group, even one on a rejected row."""
+    return raw_users.where("group_name != ''").selectExpr("group_name AS name").distinct()
+
+
+def clean_users(raw_users: DataFrame, settings: RunSettings) -> DataFrame:
+    """Of an account's rows, the admin row wins, then the smallest group, then the earliest."""
+    valid = accepted(raw_users, present(USER_FEED.required)).selectExpr(
+        "tg_id", "nullif(group_name, '') AS group_name", "is_admin", "created_at"
+    )
+    users = keep_first(valid, ["tg_id"], [~F.col("is_admin"), "group_name", "created_at"])
+    return users.withColumn("created_at", F.coalesce("created_at", settings.load_time))
+
+
+def rejected_users(raw_users: DataFrame) -> DataFrame:
+    """The rows without an account or an admin flag."""
+    return rejected(raw_users, present(USER_FEED.required))
+
+
+def _subject_requirements() -> Requirements:
+    return present(["subject_name"]) | {"empty subject_name": F.col("subject_name") != ""}
+
+
+def clean_subjects(raw_lessons: DataFrame) -> DataFrame:
+    """Every ``name`` in the timetable makes a subject, whatever else its row holds."""
+    named = accepted(raw_lessons, _subject_requirements())
+    return named.selectExpr("subject_name AS name").distinct()
+
+
+def rejected_subjects(raw_lessons: DataFrame) -> DataFrame:
+    """The timetable rows whose subject is null or empty."""
+    return rejected(raw_lessons, _subject_requirements())
+
+
+def _lesson_requirements() -> Requirements:
+    return {
+        **_subject_requirements(),
+        **present(LESSON_FEED.required),
+        "unlisted lesson_type": F.isnull("lesson_type") | F.col("lesson_type").isin(*LESSON_TYPES),
+        "unknown lesson_number": F.isnull("lesson_number") | F.isnotnull("known_slot"),
+    }
+
+
+def _with_known_slot(raw_lessons: DataFrame, slots: DataFrame) -> DataFrame:
+    # Slots are numbered 1 to 7, which bounds the broadcast.
+    known = F.broadcast(slots.selectExpr("lesson_number", "true AS known_slot"))
+    return lookup(raw_lessons, known, ["lesson_number"], "left")
+
+
+def lesson_rows(raw_lessons: DataFrame, slots: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The accepted timetable rows, with any further columns that ``rooms`` has. They may repeat.
+
+    A room that is not among ``rooms`` becomes no room, so its lesson counts as online.
+    """
+    valid = accepted(_with_known_slot(raw_lessons, slots), _lesson_requirements())
+    located = lookup(valid, rooms.withColumn("known_room", F.lit(True)), ROOM, "left")
+    room = {column: F.when(F.col("known_room"), F.col(column)) for column in ROOM}
+    return located.withColumns(room).drop("known_slot", "known_room")
+
+
+def rejected_lessons(raw_lessons: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows without a subject or date, or with an unlisted type or a slot not in ``slots``."""
+    return rejected(_with_known_slot(raw_lessons, slots), _lesson_requirements()).drop("known_slot")
+
+
+def action_rows(raw_actions: DataFrame) -> DataFrame:
+    """The rows of the log with account, type and time. They may repeat or belong to no user."""
+    return accepted(raw_actions, present(EVENT))
+
+
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """One of the ``action_rows`` per account, type and time: the first by command and payload."""
     # Two aggregates rather than one, so that a job without use for payloads never reads them.
-    return summarise(
-        action_rows,
-        EVENT,
-        command_name="min(command_name)",
-        metadata=f"{first_by(['command_name', 'metadata'])}.metadata",
+    return rows.groupBy(*EVENT_BY_TIME).agg(
+        F.min("command_name").alias("command_name"),
+        first_row(["command_name", "metadata"])["metadata"].alias("metadata"),
     )
 
 
 def with_sound_payloads(events: DataFrame) -> DataFrame:
     """The events, with null for any ``metadata`` that is not well-formed JSON."""
-    return events.withColumn("metadata", F.expr(json_or_null("metadata")))
-
-
-class CleanFeeds(Records):
-    """The records that the raw feeds amount to, and the rows that were turned away."""
-
-    def __init__(self, inputs: Inputs, settings: RunSettings = DEFAULT_RUN) -> None:
-        self._inputs = inputs
-        self._settings = settings
-        self._conformed: dict[str, DataFrame] = {}
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "CleanFeeds":
-        """The feeds in a folder of Parquet tables, for the default run."""
-        return cls(ParquetInputs(spark, folder))
-
-    def raw(self, feed: Feed) -> DataFrame:
-        """A feed as delivered, once its columns have been checked."""
-        if feed.name not in self._conformed:
-            self._conformed[feed.name] = conform(self._inputs[feed.table], feed, self._settings)
-        return self._conformed[feed.name]
-
-    @cached_property
-    def slots(self) -> DataFrame:
-        valid = accepted(self.raw(SLOT_FEED), SLOT_REQUIREMENTS)
-        return keep_first(valid, ["lesson_number"], ["start_time", "end_time"])
-
-    def rejected_slots(self) -> DataFrame:
-        """Every row but the survivors: the bell schedule may not repeat a slot."""
-        reason = f"coalesce({first_failure(SLOT_REQUIREMENTS)}, 'repeated lesson_number')"
-        return self.raw(SLOT_FEED).exceptAll(self.slots).selectExpr("*", f"{reason} AS reason")
-
-    @cached_property
-    def rooms(self) -> DataFrame:
-        valid = accepted(self.raw(ROOM_FEED), ROOM_REQUIREMENTS)
-        return keep_first(valid, ROOM, ["auditorium_name", "floor_no", "capacity"])
-
-    def rejected_rooms(self) -> DataFrame:
-        return rejected(self.raw(ROOM_FEED), ROOM_REQUIREMENTS)
-
-    @cached_property
-    def groups(self) -> DataFrame:
-        """Every name in the user feed makes a group, even one on a rejected row."""
-        named = self.raw(USER_FEED).where("group_name != ''")
-        return named.selectExpr("group_name AS name").distinct()
-
-    @cached_property
-    def users(self) -> DataFrame:
-        """Of an account's rows, the admin row wins, then the smallest group, then the earliest."""
-        valid = accepted(self.raw(USER_FEED), USER_REQUIREMENTS).selectExpr(
-            "tg_id", "nullif(group_name, '') AS group_name", "is_admin", "created_at"
-        )
-        users = keep_first(valid, ["tg_id"], ["NOT is_admin", "group_name", "created_at"])
-        created_at = F.expr(f"coalesce(created_at, {self._settings.load_time})")
-        return users.withColumn("created_at", created_at)
-
-    def rejected_users(self) -> DataFrame:
-        return rejected(self.raw(USER_FEED), USER_REQUIREMENTS)
-
-    @cached_property
-    def subjects(self) -> DataFrame:
-        """Every name in the timetable makes a subject, whatever else its row holds."""
-        named = accepted(self.raw(LESSON_FEED), SUBJECT_REQUIREMENTS)
-        return named.selectExpr("subject_name AS name").distinct()
-
-    def rejected_subjects(self) -> DataFrame:
-        return rejected(self.raw(LESSON_FEED), SUBJECT_REQUIREMENTS)
-
-    @cached_property
-    def lessons(self) -> DataFrame:
-        return self.lesson_rows.select(*LESSON).distinct()
-
-    def rejected_lessons(self) -> DataFrame:
-        return rejected(self._slotted_rows, LESSON_REQUIREMENTS).drop("known_slot")
-
-    @cached_property
-    def linkable_rows(self) -> DataFrame:
-        """The accepted timetable rows that link their group, if it is known. They may repeat."""
-        return self.lesson_rows.where(_LINKABLE)
-
-    @cached_property
-    def attendance(self) -> DataFrame:
-        known = self.groups.toDF("group_name")
-        return lookup(self.linkable_rows, known, ["group_name"], "semi").distinct()
-
-    @cached_property
-    def timetable(self) -> DataFrame:
-        known = self.groups.selectExpr("name AS group_name", "true AS known_group")
-        rows = lookup(self.lesson_rows, known, ["group_name"], "left")
-        attending = f"if(known_group AND {_LINKABLE}, group_name, NULL) AS group_name"
-        return rows.selectExpr(attending, *LESSON).distinct()
-
-    def action_rows(self, since: date | None = None) -> DataFrame:
-        rows = accepted(self.raw(ACTION_FEED), ACTION_REQUIREMENTS)
-        return rows if since is None else rows.where(f"action_ts >= TIMESTAMP_NTZ '{since}'")
-
-    def events(self, since: date | None = None) -> DataFrame:
-        return with_sound_payloads(distinct_events(self.action_rows(since)))
-
-    def of_users(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.users.select("tg_id"), ["tg_id"], "semi")
-
-    def rejected_actions(self) -> DataFrame:
-        """Users' rows without a type or time, and those whose payload is lost as malformed."""
-        faulty = rejected(self.raw(ACTION_FEED), ACTION_REQUIREMENTS | PAYLOAD_REQUIREMENTS)
-        return self.of_users(faulty)
-
-    @cached_property
-    def _slotted_rows(self) -> DataFrame:
-        # Slots are numbered 1 to 7, which bounds the broadcast.
-        known = F.broadcast(self.slots.selectExpr("lesson_number", "true AS known_slot"))
-        return lookup(self.raw(LESSON_FEED), known, ["lesson_number"], "left")
-
-    @cached_property
-    def lesson_rows(self) -> DataFrame:
-        """The accepted timetable rows, in which a room that is not known becomes no room."""
-        known = self.rooms.selectExpr(*ROOM, "true AS known_room")
-        rows = lookup(accepted(self._slotted_rows, LESSON_REQUIREMENTS), known, ROOM, "left")
-        columns = [f"if(known_room, {c}, NULL) AS {c}" if c in ROOM else c for c in LESSON]
-        return rows.selectExpr("group_name", *columns)
+    return events.withColumn("metadata", json_or_null("metadata"))
+
+
+def of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``tg_id`` is among ``users``."""
+    return lookup(rows, users.select("tg_id"), ["tg_id"], "semi")
+
+
+def rejected_actions(raw_actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The users' rows without a type or time, and those whose payload is lost as malformed."""
+    sound_payload = {MALFORMED_PAYLOAD: F.isnull("metadata") | is_json("metadata")}
+    return of_known_users(rejected(raw_actions, present(EVENT) | sound_payload), users)

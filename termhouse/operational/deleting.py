@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import ROOM
 from termhouse.model.operational import (
@@ -14,7 +15,7 @@ from termhouse.model.operational import (
     SUBJECTS,
     USERS,
 )
-from termhouse.model.table import OnDelete, Table
+from termhouse.model.table import ForeignKey, OnDelete, Table
 from termhouse.operators.integrity import verify_foreign_keys
 from termhouse.operators.joins import lookup
 from termhouse.session import run_together
@@ -62,25 +63,31 @@ def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[T
         hit = [key for key in table.foreign_keys if key.parent in deleted]
         if table not in targets and not hit:
             continue
-        rows, causes, values = snapshot.read(table), [], {name: name for name in table.columns}
+        rows, causes = snapshot.read(table), []
         if table in targets:
             rows = _flagged(rows, targets[table].distinct(), "requested")
             causes.append("requested")
         for key in hit:
             flag = f"lost_{key.column}"
-            parents = deleted[key.parent].selectExpr(f"{key.parent_column} AS {key.column}")
+            parents = deleted[key.parent].select(key.parent_column).toDF(key.column)
             rows = _flagged(rows, parents, flag)
             if key.on_delete is OnDelete.CASCADE:
                 causes.append(flag)
             elif key.on_delete is OnDelete.SET_NULL:
-                values |= {c: f"if({flag}, NULL, {c}) AS {c}" for c in (key.column, *key.copies)}
+                rows = _cleared(rows, key, flag)
         if causes:
-            goes = f"coalesce({', '.join(causes)}, false)"
-            deleted[table], rows = rows.where(goes), rows.where(f"NOT {goes}")
-        survivors[table] = rows.selectExpr(*values.values())
+            goes = F.coalesce(*causes).isNotNull()
+            deleted[table], rows = rows.where(goes), rows.where(~goes)
+        survivors[table] = rows
     return survivors
 
 
 def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true for the rows that match one of the distinct ``keys``, else null."""
-    return lookup(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left")
+    return lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+
+
+def _cleared(rows: DataFrame, key: ForeignKey, flag: str) -> DataFrame:
+    """Set a foreign key, and the values copied from its parent, to null in the flagged rows."""
+    columns = (key.column, *key.copies)
+    return rows.withColumns({column: F.when(F.isnull(flag), F.col(column)) for column in columns})

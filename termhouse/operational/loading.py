@@ -1,16 +1,18 @@
-"""Loading clean records into the operational tables.
+"""Loading the feeds into the operational tables.
 
 A load adds only the rows whose key is new and continues the table's ids. A full refresh is
 the same load into tables that were emptied first.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import (
     ACTION_FEED,
+    EVENT_BY_TIME,
     FEEDS,
     LESSON,
     LESSON_FEED,
@@ -31,12 +33,15 @@ from termhouse.model.operational import (
     USERS,
 )
 from termhouse.model.table import Table
-from termhouse.operational.cleaning import CleanFeeds, distinct_events, with_sound_payloads
-from termhouse.operators.grouping import tally
-from termhouse.operators.integrity import verify_keys
-from termhouse.operators.joins import lookup
+from termhouse.operational import cleaning
+from termhouse.operational.records import CleanFeeds
+from termhouse.operators.grouping import count_of, union_all
+from termhouse.operators.integrity import Reader, verify_keys
+from termhouse.operators.joins import lookup, without
+from termhouse.operators.keys import number_rows
 from termhouse.session import run_together
 from termhouse.sources.merges import insert_missing, new_rows, with_stored
+from termhouse.sources.periods import read_touched
 from termhouse.sources.store import WHOLE, Snapshot, TableStore, Transaction
 
 FEED_OF = {
@@ -49,72 +54,98 @@ FEED_OF = {
     GROUP_LESSON: LESSON_FEED,
     USER_ACTIONS: ACTION_FEED,
 }
-REJECTED_FROM: dict[Table, Callable[[CleanFeeds], DataFrame]] = {
-    LESSON_TIME: CleanFeeds.rejected_slots,
-    AUDITORIUMS: CleanFeeds.rejected_rooms,
-    USERS: CleanFeeds.rejected_users,
-    SUBJECTS: CleanFeeds.rejected_subjects,
-    LESSONS: CleanFeeds.rejected_lessons,
-    USER_ACTIONS: CleanFeeds.rejected_actions,
+# Each holds feed rows as they were delivered, and a reason. Groups and links reject nothing.
+QUARANTINE = {
+    table: Table(f"quarantine_{table.name}")
+    for table in OPERATIONAL_TABLES
+    if table not in (GROUPS, GROUP_LESSON)
 }
-# Each holds feed rows as they were delivered, and a reason.
-QUARANTINE = {table: Table(f"quarantine_{table.name}") for table in REJECTED_FROM}
 
-# A row whose payload is malformed is quarantined, but it is still loaded without the payload.
-_IS_REJECTED = "int(reason != 'malformed metadata')"
+# The tables that come from one feed alone, and their names in ``CleanFeeds``.
+_ENTITIES = {
+    LESSON_TIME: "slots",
+    AUDITORIUMS: "rooms",
+    GROUPS: "groups",
+    USERS: "users",
+    SUBJECTS: "subjects",
+}
+_LESSON_BY_ROOM_ID = ("auditorium_id", *[column for column in LESSON if column not in ROOM])
 
 
 class RejectedRowsError(ValueError):
     """A strict load met rows that it would have had to reject."""
 
 
-def with_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose ``tg_id`` is in the ``users`` table, each with its ``user_id``."""
-    return lookup(rows, users.selectExpr("tg_id", "id AS user_id"), ["tg_id"])
+def refresh_operational(store: TableStore, feeds: CleanFeeds, strict: bool = False) -> Snapshot:
+    """Replace all eight tables, or none of them.
 
+    The feeds' columns are checked first. Required columns, value rules, unique keys and foreign
+    keys are verified on the new files before they become the tables. With ``strict``, a single
+    rejected row stops the load before anything is written.
+    """
+    run_together(store.spark, [partial(feeds.raw, feed) for feed in FEEDS])
+    if strict:
+        rejections = _not_loaded(rejections_by_reason(feeds))
+        if counts := sorted(rejections.groupBy("table_name").sum("row_count").collect()):
+            raise RejectedRowsError(f"rejected rows by table: {dict(counts)}")
+    with store.transaction() as tx:
+        for table in (*OPERATIONAL_TABLES, *QUARANTINE.values()):
+            tx.recreate(table)
+        load_tables(tx, feeds, OPERATIONAL_TABLES)
+        verify_keys(tx.read, OPERATIONAL_TABLES)
+    return store.snapshot()
 
-def new_entities(
-    snapshot: Snapshot, feeds: CleanFeeds, tables: Collection[Table]
-) -> dict[Table, DataFrame]:
-    """The numbered new slots, rooms, groups, users and subjects, for those among ``tables``."""
-    sources = {
-        LESSON_TIME: lambda: feeds.slots,
-        AUDITORIUMS: lambda: feeds.rooms,
-        GROUPS: lambda: feeds.groups,
-        USERS: lambda: feeds.users,
-        SUBJECTS: lambda: feeds.subjects,
-    }
-    wanted = [table for table in sources if table in tables]
-    jobs = [partial(new_rows, snapshot, table, sources[table]()) for table in wanted]
-    return dict(zip(wanted, run_together(snapshot.spark, jobs)))
+
+def merge_delivery(
+    store: TableStore, feeds: CleanFeeds, tables: Collection[Table], delivery: str = WHOLE
+) -> Snapshot:
+    """``load_tables`` as one transaction. Stored rows win, so loading again adds nothing."""
+    with store.transaction() as tx:
+        load_tables(tx, feeds, tables, delivery)
+    return store.snapshot()
+
+
+def load_tables(
+    tx: Transaction, feeds: CleanFeeds, tables: Collection[Table], delivery: str = WHOLE
+) -> None:
+    """Add the feeds' new rows to the tables, whose parents must be among them or stored already.
+
+    A row may refer to a slot, room, group or user of this load or of an earlier one. Rejected rows
+    are quarantined under the name ``delivery``, in place of any that an earlier load of that name
+    left.
+    """
+    _Load(tx, feeds, tables, delivery).run()
 
 
 class _Load:
     """One load. Once the entities have their ids, all tables are written side by side."""
 
-    def __init__(self, tx: Transaction, feeds: CleanFeeds, tables: Collection[Table]) -> None:
+    def __init__(
+        self, tx: Transaction, feeds: CleanFeeds, tables: Collection[Table], delivery: str
+    ) -> None:
         self._tx = tx
         self._before = tx.frozen()
         self._feeds = feeds
         self._tables = tables
+        self._delivery = delivery
         self._new: dict[Table, DataFrame] = {}
 
     def run(self) -> None:
         self._new = new_entities(self._before, self._feeds, self._tables)
-        jobs = [partial(self._append, table) for table in self._new]
-        if LESSONS in self._tables:
-            jobs.append(self._load_timetable)
-        if USER_ACTIONS in self._tables:
-            jobs.append(self._load_actions)
+        loads = {USER_ACTIONS: self._load_actions, LESSONS: self._load_timetable}
+        jobs = [load for table, load in loads.items() if table in self._tables]
+        jobs += [partial(self._append, table) for table in self._new]
+        jobs += [partial(self._quarantine, table) for table in self._tables if table in QUARANTINE]
         run_together(self._tx.spark, jobs)
 
-    def _all(self, table: Table) -> DataFrame:
+    def _after(self, table: Table) -> DataFrame:
+        """The table with the rows that this load adds, whether or not they are written yet."""
         if table in self._new:
             return with_stored(self._before, table, self._new[table])
         return self._before.read(table)
 
     def _group_ids(self) -> DataFrame:
-        return self._all(GROUPS).toDF("group_id", "group_name")
+        return self._after(GROUPS).toDF("group_id", "group_name")
 
     def _append(self, table: Table) -> None:
         rows = self._new[table]
@@ -122,82 +153,102 @@ class _Load:
             rows = lookup(rows, self._group_ids(), ["group_name"], "left")
         self._tx.append(table, rows)
 
+    def _quarantine(self, table: Table) -> None:
+        rows = _rejected_rows(self._feeds, table, self._after)
+        self._tx.replace_part(QUARANTINE[table], rows, self._delivery)
+
     def _load_timetable(self) -> None:
-        room_ids = self._all(AUDITORIUMS).selectExpr(*ROOM, "id AS auditorium_id")
-        lessons = lookup(self._feeds.lessons, room_ids, ROOM, "left")
+        room_ids = self._after(AUDITORIUMS).selectExpr(*ROOM, "id AS auditorium_id")
+        slots = self._after(LESSON_TIME)
+        rows = cleaning.lesson_rows(self._feeds.raw(LESSON_FEED), slots, room_ids)
+        lessons = rows.select(*LESSON, "auditorium_id").distinct()
         self._new[LESSONS] = new_rows(self._before, LESSONS, lessons)
-        links = [self._load_links] if GROUP_LESSON in self._tables else []
-        run_together(self._tx.spark, [partial(self._append, LESSONS), *links])
+        links = [partial(self._load_links, rows)] if GROUP_LESSON in self._tables else []
+        run_together(self._tx.spark, [*links, partial(self._append, LESSONS)])
 
-    def _load_links(self) -> None:
-        lesson_ids = self._all(LESSONS).selectExpr(*LESSON, "id AS lesson_id")
-        rows = lookup(self._feeds.linkable_rows, self._group_ids(), ["group_name"])
-        links = lookup(rows, lesson_ids, LESSON, nulls_match=True).select(*GROUP_LESSON.key)
-        insert_missing(self._tx, GROUP_LESSON, links.distinct())
+    def _load_links(self, rows: DataFrame) -> None:
+        attended = lookup(rows.where(cleaning.LINKABLE), self._group_ids(), ["group_name"])
+        lesson_ids = self._after(LESSONS).selectExpr(*_LESSON_BY_ROOM_ID, "id AS lesson_id")
+        links = lookup(attended, lesson_ids, _LESSON_BY_ROOM_ID, nulls_match=True)
+        insert_missing(self._tx, GROUP_LESSON, links.select(*GROUP_LESSON.key).distinct())
 
     def _load_actions(self) -> None:
         rows = self._feeds.action_rows()
-        actions = with_user_ids(distinct_events(rows), self._all(USERS))
-        numbered = new_rows(self._before, USER_ACTIONS, actions, dated_by=rows)
-        self._tx.append(USER_ACTIONS, with_sound_payloads(numbered))
+        new = new_actions(self._before, rows, cleaning.distinct_events(rows), self._after(USERS))
+        numbered = number_rows(new, USER_ACTIONS.key, "id", self._before.next_id(USER_ACTIONS))
+        self._tx.append(USER_ACTIONS, cleaning.with_sound_payloads(numbered))
 
 
-def load_tables(
-    tx: Transaction, feeds: CleanFeeds, tables: Collection[Table], delivery: str = WHOLE
-) -> None:
-    """Add the feeds' new rows to the tables, whose parents must be among them or stored already.
+def _entities(feeds: CleanFeeds, table: Table) -> DataFrame:
+    return getattr(feeds, _ENTITIES[table])
 
-    Rejected rows are quarantined under the name ``delivery``, in place of any that an earlier load
-    of that name left.
-    """
 
-    def quarantine(table: Table) -> None:
-        tx.replace_part(QUARANTINE[table], REJECTED_FROM[table](feeds), delivery)
+def new_entities(
+    snapshot: Snapshot, feeds: CleanFeeds, tables: Collection[Table]
+) -> dict[Table, DataFrame]:
+    """The numbered new slots, rooms, groups, users and subjects, for those among ``tables``."""
 
-    quarantines = [partial(quarantine, table) for table in tables if table in QUARANTINE]
-    run_together(tx.spark, [_Load(tx, feeds, tables).run, *quarantines])
+    def numbered(table: Table) -> tuple[Table, DataFrame]:
+        return table, new_rows(snapshot, table, _entities(feeds, table))
+
+    jobs = [partial(numbered, table) for table in _ENTITIES if table in tables]
+    return dict(run_together(snapshot.spark, jobs))
+
+
+def new_actions(
+    snapshot: Snapshot, rows: DataFrame, events: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Of the ``events`` made of some log ``rows``, the users' new ones, with their ``user_id``."""
+    account_days = rows.select("tg_id", F.to_date("action_ts").alias("day"))
+    new = without(events, read_touched(snapshot, USER_ACTIONS, account_days), EVENT_BY_TIME)
+    return lookup(new, users.selectExpr("tg_id", "id AS user_id"), ["tg_id"])
+
+
+def _rejected_rows(feeds: CleanFeeds, table: Table, parents: Reader) -> DataFrame:
+    raw = feeds.raw(FEED_OF[table])
+    if table is LESSONS:
+        return cleaning.rejected_lessons(raw, parents(LESSON_TIME))
+    if table is USER_ACTIONS:
+        return cleaning.rejected_actions(raw, parents(USERS))
+    rejects = {
+        LESSON_TIME: cleaning.rejected_slots,
+        AUDITORIUMS: cleaning.rejected_rooms,
+        USERS: cleaning.rejected_users,
+        SUBJECTS: cleaning.rejected_subjects,
+    }
+    return rejects[table](raw)
 
 
-def merge_delivery(
-    store: TableStore, feeds: CleanFeeds, tables: Collection[Table], delivery: str = WHOLE
-) -> Snapshot:
-    """``load_tables`` as one transaction. Stored rows win, so loading again adds nothing."""
-    with store.transaction() as tx:
-        load_tables(tx, feeds, tables, delivery)
-    return store.snapshot()
+def _not_loaded(quarantined: DataFrame) -> DataFrame:
+    return quarantined.where(F.col("reason") != cleaning.MALFORMED_PAYLOAD)
 
 
-def refresh_operational(store: TableStore, feeds: CleanFeeds, strict: bool = False) -> Snapshot:
-    """Replace all eight tables, or none of them.
+def rejections_by_reason(feeds: CleanFeeds) -> DataFrame:
+    """A dry run of a full load: how many rows it would quarantine, per table and reason."""
 
-    The feeds' columns are checked first. Required columns, value rules, unique keys and foreign
-    keys are verified on the new files before they become the tables. With ``strict``, a single
-    rejected row stops the load before anything is written.
-    """
-    run_together(store.spark, [partial(feeds.raw, feed) for feed in FEEDS])
-    if strict:
-        _refuse_rejected_rows(feeds)
-    with store.transaction() as tx:
-        for table in (*OPERATIONAL_TABLES, *QUARANTINE.values()):
-            tx.recreate(table)
-        load_tables(tx, feeds, OPERATIONAL_TABLES)
-        verify_keys(tx.read, OPERATIONAL_TABLES)
-    return store.snapshot()
+    def reasons(table: Table) -> DataFrame:
+        rows = _rejected_rows(feeds, table, partial(_entities, feeds))
+        return rows.select(F.lit(table.name).alias("table_name"), "reason")
 
-
-def _refuse_rejected_rows(feeds: CleanFeeds) -> None:
-    frames = [(t.name, rows(feeds), {"total": _IS_REJECTED}) for t, rows in REJECTED_FROM.items()]
-    if counts := dict(tally("table_name", frames).where("total > 0").collect()):
-        raise RejectedRowsError(f"rejected rows by table: {dict(sorted(counts.items()))}")
+    by_reason = union_all(map(reasons, QUARANTINE)).groupBy("table_name", "reason")
+    return by_reason.agg(F.count("*").alias("row_count"))
 
 
 def load_account(snapshot: Snapshot, feeds: CleanFeeds) -> DataFrame:
     """Per table: the rows its feed had, those rejected, those stored, and the next id."""
-    frames = []
-    for table, feed in FEED_OF.items():
-        frames.append((table.name, feeds.raw(feed), {"feed_rows": "1", "rejected_rows": "0"}))
-        frames.append((table.name, snapshot.read(table), {"stored_rows": "1"}))
-    for table, set_aside in QUARANTINE.items():
-        frames.append((table.name, snapshot.read(set_aside), {"rejected_rows": _IS_REJECTED}))
-    counters = ", ".join(f"'{t.name}', {snapshot.next_id(t)}L" for t in FEED_OF if t.serial)
-    return tally("table_name", frames).selectExpr("*", f"map({counters})[table_name] AS next_id")
+
+    def account(table: Table) -> DataFrame:
+        rejected = F.lit(0)
+        if table in QUARANTINE:
+            rejected = count_of(_not_loaded(snapshot.read(QUARANTINE[table])))
+        next_id = snapshot.next_id(table) if table.serial else None
+        stored = snapshot.read(table).agg(F.count("*").alias("stored_rows"))
+        return stored.select(
+            F.lit(table.name).alias("table_name"),
+            count_of(feeds.raw(FEED_OF[table])).alias("feed_rows"),
+            rejected.alias("rejected_rows"),
+            "stored_rows",
+            F.lit(next_id).cast("bigint").alias("next_id"),
+        )
+
+    return union_all(map(account, OPERATIONAL_TABLES))

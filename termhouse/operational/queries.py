@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import ACTION_FEED, LESSON, LESSON_FEED, ROOM_FEED, SLOT_FEED
 from termhouse.model.operational import (
@@ -22,15 +23,16 @@ from termhouse.model.operational import (
 )
 from termhouse.model.table import Table
 from termhouse.operational.appending import append_exports, append_users
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.deleting import apply_delete_requests
 from termhouse.operational.loading import load_account, merge_delivery, refresh_operational
-from termhouse.operational.records import StoredRecords
-from termhouse.operators.grouping import summarise, tally
+from termhouse.operational.records import CleanFeeds, StoredRecords
+from termhouse.operators.grouping import count_of, union_all
 from termhouse.settings import DEFAULT_RUN
 from termhouse.sources.inputs import ParquetInputs
 from termhouse.sources.store import TableStore, scratch_store
 
+_TIMETABLE = (LESSON_TIME, AUDITORIUMS, LESSONS)
+
 
 def loaded_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
     """A new store that holds the given operational tables."""
@@ -72,12 +74,12 @@ def extract_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timetable's lessons, each once however many groups attend, numbered by date and slot."""
-    return loaded_store(spark, data_dir, AUDITORIUMS, LESSONS).read(LESSONS)
+    return loaded_store(spark, data_dir, *_TIMETABLE).read(LESSONS)
 
 
 def link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which group attends which lesson, by ids and by name."""
-    store = loaded_store(spark, data_dir, AUDITORIUMS, GROUPS, LESSONS, GROUP_LESSON)
+    store = loaded_store(spark, data_dir, *_TIMETABLE, GROUPS, GROUP_LESSON)
     return StoredRecords(store.snapshot()).links
 
 
@@ -92,7 +94,7 @@ def append_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     first_new = store.snapshot().next_id(USERS)
     next_day = replace(DEFAULT_RUN, run_date=DEFAULT_RUN.run_date + timedelta(days=1))
     after = append_users(store, ParquetInputs(spark, data_dir)["user_signups"], next_day)
-    return after.read(USERS).selectExpr("*", f"id >= {first_new} AS is_new")
+    return after.read(USERS).withColumn("is_new", F.col("id") >= first_new)
 
 
 def append_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,25 +114,25 @@ def append_next_term(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ParquetInputs(spark, data_dir)
     term_start = DEFAULT_RUN.run_date.replace(day=1)
     earlier = {feed.table: inputs[feed.table] for feed in (SLOT_FEED, ROOM_FEED)}
-    earlier[LESSON_FEED.table] = inputs[LESSON_FEED.table].where(f"lesson_date < '{term_start}'")
+    earlier[LESSON_FEED.table] = inputs[LESSON_FEED.table].where(F.col("lesson_date") < term_start)
 
     store = scratch_store(spark)
-    before = merge_delivery(store, CleanFeeds(earlier), (AUDITORIUMS, SUBJECTS, LESSONS))
+    before = merge_delivery(store, CleanFeeds(earlier), (*_TIMETABLE, SUBJECTS))
     after = merge_delivery(store, CleanFeeds(inputs), (SUBJECTS, LESSONS))
 
-    counts = summarise(
-        after.read(LESSONS),
-        ["subject_name AS name"],
-        lessons_before=f"count_if(id < {before.next_id(LESSONS)})",
-        lessons_added=f"count_if(id >= {before.next_id(LESSONS)})",
+    is_added = F.col("id") >= before.next_id(LESSONS)
+    counts = (
+        after.read(LESSONS)
+        .groupBy(F.col("subject_name").alias("name"))
+        .agg(F.count_if(~is_added).alias("before"), F.count_if(is_added).alias("added"))
     )
     subjects = after.read(SUBJECTS).join(counts, "name", "left")
-    return subjects.selectExpr(
+    return subjects.select(
         "id",
         "name",
-        f"id >= {before.next_id(SUBJECTS)} AS is_new",
-        "coalesce(lessons_before, 0) AS lessons_before",
-        "coalesce(lessons_added, 0) AS lessons_added",
+        (F.col("id") >= before.next_id(SUBJECTS)).alias("is_new"),
+        F.zeroifnull("before").alias("lessons_before"),
+        F.zeroifnull("added").alias("lessons_added"),
     )
 
 
@@ -140,16 +142,23 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot()
     requests = ParquetInputs(spark, data_dir)["delete_requests"]
     after = apply_delete_requests(store, requests, ("user", "subject", "group"))
-    frames = []
-    for table in (USERS, USER_ACTIONS, SUBJECTS, LESSONS, GROUPS, GROUP_LESSON):
-        frames.append((table.name, before.read(table), {"rows_before": "1", "rows_deleted": "1"}))
-        frames.append((table.name, after.read(table), {"rows_deleted": "-1", "rows_after": "1"}))
-    return tally("table_name", frames)
+
+    def losses(table: Table) -> DataFrame:
+        rows_before = count_of(before.read(table))
+        survivors = after.read(table).agg(F.count("*").alias("rows_after"))
+        return survivors.select(
+            F.lit(table.name).alias("table_name"),
+            rows_before.alias("rows_before"),
+            (rows_before - F.col("rows_after")).alias("rows_deleted"),
+            "rows_after",
+        )
+
+    return union_all(map(losses, (USERS, USER_ACTIONS, SUBJECTS, LESSONS, GROUPS, GROUP_LESSON)))
 
 
 def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire the requested rooms and slots, and show each lesson before and after."""
-    store = loaded_store(spark, data_dir, LESSON_TIME, AUDITORIUMS, LESSONS)
+    store = loaded_store(spark, data_dir, *_TIMETABLE)
     before = store.read(LESSONS).select("id", *LESSON)
     requests = ParquetInputs(spark, data_dir)["delete_requests"]
     lessons = apply_delete_requests(store, requests, ("room", "slot")).read(LESSONS)
@@ -165,6 +174,6 @@ def dissolve_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.read(USERS).selectExpr("tg_id", "group_name AS old_group_name")
     requests = ParquetInputs(spark, data_dir)["delete_requests"]
     after = apply_delete_requests(store, requests, ("group",)).read(USERS)
-    return before.join(after.select("tg_id", "group_id"), "tg_id").selectExpr(
-        "*", "old_group_name IS NOT NULL AND group_id IS NULL AS cleared"
+    return before.join(after.select("tg_id", "group_id"), "tg_id").withColumn(
+        "cleared", F.isnotnull("old_group_name") & F.isnull("group_id")
     )

@@ -1,18 +1,27 @@
 """The operational data by natural keys, which is what reports and analyses read.
 
-It has two sources that give the same rows: the stored tables, and the feeds cleaned on the fly
-(:class:`termhouse.operational.cleaning.CleanFeeds`). Every job written against ``Records`` runs on
-either.
+It has two sources that give the same rows: the feeds cleaned on the fly, and the stored tables.
+Every job written against ``Records`` runs on either.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-
-from termhouse.model.feeds import LESSON
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termhouse.functions.dates import midnight
+from termhouse.model.feeds import (
+    ACTION_FEED,
+    LESSON,
+    LESSON_FEED,
+    ROOM,
+    ROOM_FEED,
+    SLOT_FEED,
+    USER_FEED,
+    Feed,
+)
 from termhouse.model.operational import (
     AUDITORIUMS,
     GROUP_LESSON,
@@ -22,24 +31,28 @@ from termhouse.model.operational import (
     USER_ACTIONS,
     USERS,
 )
-from termhouse.operators.grouping import summarise
+from termhouse.operational import cleaning
 from termhouse.operators.joins import lookup
-from termhouse.sources.merges import read_since
+from termhouse.settings import DEFAULT_RUN, RunSettings
+from termhouse.sources.inputs import Inputs, ParquetInputs, conform
+from termhouse.sources.periods import read_since
 from termhouse.sources.store import Snapshot
 
 
 class Records(ABC):
     """Lazy frames of the operational data.
 
+    Frames named ``..._rows`` may hold repeats. A job that does not mind them saves a shuffle.
+
     Attributes:
         slots: The bell schedule; at most seven rows.
         rooms: One row per building and room number.
         groups: The ``name`` of each study group.
         users: One row per ``tg_id``, with ``group_name``, ``is_admin`` and ``created_at``.
         lessons: One row per lesson; both room columns are null for an online one.
-        attendance: One row per lesson and attending ``group_name``.
-        timetable: The distinct attendance rows, and rows with a null ``group_name`` that stand for
-            no group, so that every lesson appears.
+        attendance_rows: Lessons with the ``group_name`` of a group that attends.
+        timetable_rows: The attendance rows, and rows with a null ``group_name`` that stand for no
+            group, so that every lesson appears.
     """
 
     slots: DataFrame
@@ -47,30 +60,42 @@ class Records(ABC):
     groups: DataFrame
     users: DataFrame
     lessons: DataFrame
-    attendance: DataFrame
-    timetable: DataFrame
+    attendance_rows: DataFrame
+    timetable_rows: DataFrame
 
     @abstractmethod
     def action_rows(self, since: date | None = None) -> DataFrame:
-        """Rows of the log with account, type and time. They may repeat or belong to no user."""
+        """Rows of the log with account, type and time. They may belong to no user."""
 
     @abstractmethod
     def events(self, since: date | None = None) -> DataFrame:
-        """``action_rows`` with each account, type and time only once."""
+        """``action_rows`` with each account, type and time only once, and without payloads."""
 
     @abstractmethod
-    def of_users(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``tg_id`` is a user's. It is cheapest after the rows are aggregated."""
+    def payloads(self, action_type: str) -> DataFrame:
+        """The ``events`` of one type with their ``metadata``, which is well-formed JSON or null."""
 
+    @abstractmethod
     def actions(self, since: date | None = None) -> DataFrame:
-        """The events of users."""
-        return self.of_users(self.events(since))
+        """The ``events`` of users."""
+
+    @abstractmethod
+    def of_users(self, summaries: DataFrame) -> DataFrame:
+        """Those of some rows, already aggregated per ``tg_id``, whose account is a user's.
+
+        Aggregating ``events`` and then calling this is cheaper than aggregating ``actions``.
+        """
 
     def active_days(self, since: date | None = None) -> DataFrame:
         """One row per user (``tg_id``) and ``day`` with an action."""
-        days = self.action_rows(since).selectExpr("tg_id", "date(action_ts) AS day")
+        days = self.action_rows(since).select("tg_id", F.to_date("action_ts").alias("day"))
         return self.of_users(days.distinct())
 
+    @cached_property
+    def attendance(self) -> DataFrame:
+        """One row per lesson and attending ``group_name``."""
+        return self.attendance_rows.distinct()
+
     @cached_property
     def members(self) -> DataFrame:
         """The ``tg_id`` and ``group_name`` of the users who have a group."""
@@ -79,29 +104,107 @@ class Records(ABC):
     @cached_property
     def headcounts(self) -> DataFrame:
         """The number of ``students`` of each group that has any, admins included."""
-        return summarise(self.members, ["group_name"], students="count(1)")
+        return self.members.groupBy("group_name").agg(F.count("*").alias("students"))
 
     @cached_property
     def lesson_sizes(self) -> DataFrame:
-        """The lessons that have a slot, with ``total_groups`` and ``total_students``."""
-        return self.audiences(self.timetable.where("lesson_number IS NOT NULL"), LESSON)
-
-    def audiences(self, timetable: DataFrame, lesson: Sequence[str]) -> DataFrame:
-        """``total_groups`` and ``total_students`` of ``timetable`` rows, by the ``lesson`` columns.
+        """The lessons that have a slot, with ``total_groups`` and ``total_students``.
 
         A user has one group, so adding up headcounts gives the number of distinct students without
         joining lessons to users.
         """
-        return summarise(
-            lookup(timetable, self.headcounts, ["group_name"], "left"),
-            lesson,
-            total_groups="count(group_name)",
-            total_students="coalesce(sum(students), 0)",
+        timetable = self.timetable_rows.where("lesson_number IS NOT NULL").distinct()
+        return (
+            lookup(timetable, self.headcounts, ["group_name"], "left")
+            .groupBy(*LESSON)
+            .agg(
+                F.count("group_name").alias("total_groups"),
+                F.zeroifnull(F.sum("students")).alias("total_students"),
+            )
         )
 
 
+class CleanFeeds(Records):
+    """The records that the raw feeds amount to. A feed is opened only if a job needs it."""
+
+    def __init__(self, inputs: Inputs, settings: RunSettings = DEFAULT_RUN) -> None:
+        self._inputs = inputs
+        self._settings = settings
+        self._conformed: dict[str, DataFrame] = {}
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "CleanFeeds":
+        """The feeds in a folder of Parquet tables, for the default run."""
+        return cls(ParquetInputs(spark, folder))
+
+    def raw(self, feed: Feed) -> DataFrame:
+        """A feed as delivered, once its columns have been checked."""
+        if feed.name not in self._conformed:
+            self._conformed[feed.name] = conform(self._inputs[feed.table], feed, self._settings)
+        return self._conformed[feed.name]
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        return cleaning.clean_slots(self.raw(SLOT_FEED))
+
+    @cached_property
+    def rooms(self) -> DataFrame:
+        return cleaning.clean_rooms(self.raw(ROOM_FEED))
+
+    @cached_property
+    def groups(self) -> DataFrame:
+        return cleaning.clean_groups(self.raw(USER_FEED))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return cleaning.clean_users(self.raw(USER_FEED), self._settings)
+
+    @cached_property
+    def subjects(self) -> DataFrame:
+        """The ``name`` of each subject."""
+        return cleaning.clean_subjects(self.raw(LESSON_FEED))
+
+    @cached_property
+    def lesson_rows(self) -> DataFrame:
+        """The accepted timetable rows, whose group may be unknown."""
+        return cleaning.lesson_rows(self.raw(LESSON_FEED), self.slots, self.rooms.select(*ROOM))
+
+    @cached_property
+    def lessons(self) -> DataFrame:
+        return self.lesson_rows.select(*LESSON).distinct()
+
+    @cached_property
+    def attendance_rows(self) -> DataFrame:
+        linkable = self.lesson_rows.where(cleaning.LINKABLE).select("group_name", *LESSON)
+        return lookup(linkable, self.groups.toDF("group_name"), ["group_name"], "semi")
+
+    @cached_property
+    def timetable_rows(self) -> DataFrame:
+        known = self.groups.selectExpr("name AS group_name", "name AS known_group")
+        attending = F.when(F.expr(cleaning.LINKABLE), F.col("known_group"))
+        rows = lookup(self.lesson_rows, known, ["group_name"], "left")
+        return rows.select(attending.alias("group_name"), *LESSON)
+
+    def action_rows(self, since: date | None = None) -> DataFrame:
+        rows = cleaning.action_rows(self.raw(ACTION_FEED))
+        return rows if since is None else rows.where(F.col("action_ts") >= midnight(since))
+
+    def events(self, since: date | None = None) -> DataFrame:
+        return cleaning.distinct_events(self.action_rows(since)).drop("metadata")
+
+    def payloads(self, action_type: str) -> DataFrame:
+        rows = self.action_rows().where(F.col("action_type") == action_type)
+        return cleaning.with_sound_payloads(cleaning.distinct_events(rows))
+
+    def actions(self, since: date | None = None) -> DataFrame:
+        return cleaning.of_known_users(self.events(since), self.users)
+
+    def of_users(self, summaries: DataFrame) -> DataFrame:
+        return summaries.join(self.users.select("tg_id"), "tg_id", "semi")
+
+
 class StoredRecords(Records):
-    """The records that a store holds."""
+    """The records that a store holds. They were cleaned when they were loaded."""
 
     def __init__(self, snapshot: Snapshot) -> None:
         self._snapshot = snapshot
@@ -124,12 +227,15 @@ class StoredRecords(Records):
 
     @cached_property
     def lessons(self) -> DataFrame:
-        return self._numbered_lessons.drop("lesson_id")
+        return self._snapshot.read(LESSONS).select(*LESSON)
 
     @cached_property
     def links(self) -> DataFrame:
         """``attendance`` with the ``group_id`` and ``lesson_id`` of each row."""
-        linked = lookup(self._named_links, self._numbered_lessons, ["lesson_id"])
+        groups = self._snapshot.read(GROUPS).toDF("group_id", "group_name")
+        lessons = self._snapshot.read(LESSONS).withColumnRenamed("id", "lesson_id")
+        named = lookup(self._snapshot.read(GROUP_LESSON), groups, ["group_id"])
+        linked = lookup(named, lessons, ["lesson_id"])
         return linked.select("group_id", "lesson_id", "group_name", *LESSON)
 
     @cached_property
@@ -137,9 +243,12 @@ class StoredRecords(Records):
         return self.links.drop("group_id", "lesson_id")
 
     @cached_property
-    def timetable(self) -> DataFrame:
-        # Lessons that lost their room or slot may have become equal; here they are one.
-        return self.attendance.unionByName(self.lessons, allowMissingColumns=True).distinct()
+    def attendance_rows(self) -> DataFrame:
+        return self.attendance
+
+    @cached_property
+    def timetable_rows(self) -> DataFrame:
+        return self.attendance.unionByName(self.lessons, allowMissingColumns=True)
 
     def action_rows(self, since: date | None = None) -> DataFrame:
         if since is None:
@@ -147,16 +256,13 @@ class StoredRecords(Records):
         return read_since(self._snapshot, USER_ACTIONS, since).drop("id", "user_id")
 
     def events(self, since: date | None = None) -> DataFrame:
-        return self.action_rows(since)
+        return self.action_rows(since).drop("metadata")
 
-    def of_users(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def payloads(self, action_type: str) -> DataFrame:
+        return self.action_rows().where(F.col("action_type") == action_type)
 
-    @cached_property
-    def _numbered_lessons(self) -> DataFrame:
-        return self._snapshot.read(LESSONS).selectExpr("id AS lesson_id", *LESSON)
+    def actions(self, since: date | None = None) -> DataFrame:
+        return self.events(since)
 
-    @cached_property
-    def _named_links(self) -> DataFrame:
-        names = self._snapshot.read(GROUPS).toDF("group_id", "group_name")
-        return lookup(self._snapshot.read(GROUP_LESSON), names, ["group_id"])
+    def of_users(self, summaries: DataFrame) -> DataFrame:
+        return summaries

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.sources.scratch import materialise
 
-_COMMONEST = "min(struct(-seen, label)).label"
-
 
 def predict_by_backoff(
     examples: DataFrame, rows: DataFrame, contexts: Sequence[Sequence[str]], min_examples: int
@@ -23,15 +20,21 @@ def predict_by_backoff(
     as many values as there are users.
     """
     features = list(dict.fromkeys(feature for context in contexts for feature in context))
-    counts = materialise(summarise(examples, [*features, "label"], seen="count(1)"))
-
-    predicted, guesses = rows, []
-    for level, context in enumerate(contexts):
-        guess = f"_guess_{level}"
-        by_label = summarise(counts, [*context, "label"], seen="sum(seen)")
-        best = summarise(by_label, context, support="sum(seen)", **{guess: _COMMONEST})
-        trusted = best.where(f"support >= {min_examples}").drop("support")
+    counts = materialise(examples.groupBy(*features, "label").count())
+    commonest = F.min(F.struct(-F.col("seen"), "label"))["label"]
+
+    def labels_by(context: Sequence[str]) -> DataFrame:
+        return counts.groupBy(*context, "label").agg(F.sum("count").alias("seen"))
+
+    predicted = rows
+    guesses = [f"_guess_{level}" for level in range(len(contexts))]
+    for guess, context in zip(guesses, contexts):
+        trusted = (
+            labels_by(context)
+            .groupBy(*context)
+            .agg(F.when(F.sum("seen") >= min_examples, commonest).alias(guess))
+            .dropna(subset=[guess])
+        )
         predicted = lookup(predicted, trusted, context, "left", nulls_match=True)
-        guesses.append(guess)
-    overall = summarise(counts, ["label"], seen="sum(seen)").selectExpr(_COMMONEST).scalar()
+    overall = labels_by([]).agg(commonest).scalar()
     return predicted.select(*rows.columns, F.coalesce(*guesses, overall).alias("prediction"))

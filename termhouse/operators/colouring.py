@@ -11,14 +11,14 @@ from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
+from termhouse.functions.bits import WORD_BITS, bit_set, word_of
+from termhouse.functions.columns import quotient
 from termhouse.operators.joins import lookup
-from termhouse.operators.sets import SharedSets, bitmap_bits, bitmap_word, fingerprint
+from termhouse.operators.sets import SharedSets, fingerprint
 from termhouse.sources.scratch import checkpoint, materialise, measured
 
-_WAITING = "count_if(colour IS NULL)"
-
 
 def first_fit_colours(sets: SharedSets, batch_rows: int = 100_000) -> DataFrame:
     """A ``colour`` from 0 for each ``member``.
@@ -26,33 +26,38 @@ def first_fit_colours(sets: SharedSets, batch_rows: int = 100_000) -> DataFrame:
     Neighbours differ, and a member has a neighbour of every colour below its own. A task handles
     about ``batch_rows`` memberships.
     """
-    state = sets.rows.selectExpr("set_id", "member", "size", "int(NULL) AS colour")
+    state = sets.rows.select("set_id", "member", "size", F.lit(None).cast("int").alias("colour"))
     waiting, seed = sets.memberships, 0
     while waiting:
         seed += 1
         ready = checkpoint(_ready(state.where("colour IS NULL"), waiting, batch_rows, seed))
         chosen = _colour_batches(ready, state.where("colour IS NOT NULL"))
-        state = lookup(state, chosen, ["member"], "left").selectExpr(
-            "set_id", "member", "size", "coalesce(colour, chosen) AS colour"
+        state = (
+            lookup(state, chosen, ["member"], "left")
+            .withColumn("colour", F.coalesce("colour", "chosen"))
+            .drop("chosen")
         )
-        state, waiting = measured(materialise, state, _WAITING)
+        state, waiting = measured(materialise, state, F.count_if(F.isnull("colour")))
     return state.select("member", "colour").distinct()
 
 
 def _ready(waiting: DataFrame, rows: int, batch_rows: int, seed: int) -> DataFrame:
     """The memberships of the ready members, with their ``batch``.
 
-    Members are dealt by their largest set, so that close neighbours tend to share a batch. A set
-    too large for one batch is dealt in pieces.
+    Members are dealt by their largest set, their home, so that close neighbours tend to share a
+    batch. A set too large for one batch is dealt in pieces.
     """
     batches = ceil(rows / batch_rows)
     if batches == 1:
-        return waiting.selectExpr("set_id", "member", "0L AS batch")
-    homes = summarise(waiting, ["member"], home="max(struct(size, set_id))", sets="count(1)")
-    piece = f"pmod(xxhash64(member, {seed}), 1 + home.size * sets DIV {batch_rows})"
-    batch = f"pmod(xxhash64(home.set_id, {piece}, {seed}), {batches}) AS batch"
-    dealt = checkpoint(lookup(waiting, homes.selectExpr("member", batch), ["member"]))
-    owners = summarise(dealt, ["set_id"], owner="min(batch)")
+        return waiting.select("set_id", "member", F.lit(0).alias("batch"))
+    homes = waiting.groupBy("member").agg(
+        F.max(F.struct("size", "set_id")).alias("home"), F.count("*").alias("sets")
+    )
+    pieces = 1 + quotient(F.col("home.size") * F.col("sets"), batch_rows)
+    piece = F.pmod(F.xxhash64("member", F.lit(seed)), pieces)
+    batch = F.pmod(F.xxhash64("home.set_id", piece, F.lit(seed)), F.lit(batches))
+    dealt = checkpoint(lookup(waiting, homes.select("member", batch.alias("batch")), ["member"]))
+    owners = dealt.groupBy("set_id").agg(F.min("batch").alias("owner"))
     held_up = lookup(dealt, owners, ["set_id"]).where("batch != owner").select("member").distinct()
     return lookup(dealt, held_up, ["member"], "anti").select("set_id", "member", "batch")
 
@@ -63,18 +68,19 @@ def _colour_batches(ready: DataFrame, coloured: DataFrame) -> DataFrame:
     Sets with the same ready members count as one clique, and the colours that they hold already
     come as a bitmap. So a member of very many sets brings its task only a few rows.
     """
-    cliques = summarise(ready, ["set_id", "batch"], clique=f"string({fingerprint('member')})")
+    clique = fingerprint("member").cast("string")
+    cliques = ready.groupBy("set_id", "batch").agg(clique.alias("clique"))
     members = lookup(ready, cliques, ["set_id", "batch"]).select("batch", "member", "clique")
-    taken = summarise(
-        lookup(coloured, cliques.withColumnRenamed("batch", "owner"), ["set_id"]),
-        ["owner", "clique", f"{bitmap_word('colour')} AS word"],
-        bits=bitmap_bits("colour"),
-    ).toDF("owner", "held_by", "word", "bits")
+    taken = (
+        lookup(coloured, cliques.toDF("set_id", "owner", "held_by"), ["set_id"])
+        .groupBy("owner", "held_by", word_of("colour").alias("word"))
+        .agg(bit_set("colour").alias("bits"))
+    )
 
     def first_fit(members: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
         used: dict[str, int] = defaultdict(int)
         for clique, word, bits in zip(taken["held_by"], taken["word"], taken["bits"]):
-            used[clique] |= (bits % 2**64) << (64 * word)
+            used[clique] |= (bits % 2**WORD_BITS) << (WORD_BITS * word)
         cliques_of: dict[int, list[str]] = defaultdict(list)
         for member, clique in zip(members["member"], members["clique"]):
             cliques_of[member].append(clique)

@@ -5,8 +5,8 @@ passes grows with the logarithm of a component's size, not with the length of it
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.sources.scratch import checkpoint, materialise, measured
 
@@ -14,29 +14,44 @@ from termhouse.sources.scratch import checkpoint, materialise, measured
 def smallest_connected(memberships: DataFrame) -> DataFrame:
     """For each ``member`` tied to a smaller one by a chain of shared sets, the smallest: ``root``.
 
-    A set enters as a star around its smallest member, and no pass adds edges.
+    ``memberships`` are (``set_id``, ``member``) rows, which may repeat. A set enters as a star
+    around its smallest member, and no pass adds edges.
     """
     memberships = checkpoint(memberships)
-    centres = summarise(memberships, ["set_id"], low="min(member)", size="count(1)")
-    stars = lookup(memberships, centres.where("size > 1"), ["set_id"]).where("member != low")
+    centres = (
+        memberships.groupBy("set_id")
+        .agg(F.min("member").alias("low"), F.count("*").alias("size"))
+        .where("size > 1")
+    )
+    stars = lookup(memberships, centres, ["set_id"]).where("member != low")
     edges, moved = measured(materialise, stars.selectExpr("member AS high", "low").distinct())
     while moved:
-        edges, moved = measured(materialise, _small_star(_large_star(edges)), "count_if(moved)")
+        edges, moved = measured(materialise, _small_star(_large_star(edges)), F.count_if("moved"))
     return edges.selectExpr("high AS member", "low AS root")
 
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    lowest = summarise(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
-    return lookup(edges, lowest, ["low"], "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, lowest, ["low"], "left").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the smallest of them."""
-    lowest = summarise(edges, ["high"], lowest="min(low)")
-    handed = lookup(edges, lowest, ["high"]).selectExpr(
-        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+    is_handed = F.col("low") != F.col("lowest")
+    return (
+        lookup(edges, _lowest_neighbours(edges), ["high"])
+        .select(
+            F.when(is_handed, F.col("low")).otherwise(F.col("high")).alias("high"),
+            F.col("lowest").alias("low"),
+            (F.col("moved") | is_handed).alias("moved"),
+        )
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
     )
-    return summarise(handed, ["high", "low"], moved="max(moved)")

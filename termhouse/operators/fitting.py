@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import stack
+from termhouse.operators.grouping import union_all
+from termhouse.operators.joins import lookup
+from termhouse.operators.keys import number_rows
 
 
 def best_fit(
@@ -15,22 +18,41 @@ def best_fit(
     From the largest ``need`` down, each request takes the smallest offer that fits and is still
     free, which serves as many requests as any assignment can.
 
-    In descending size, offers go on a stack and requests take the top one. A request therefore
-    takes the offer that last reached its own height of the stack, and two windows find it.
+    Picture the offers going on a stack in descending size, and each request taking the top one. A
+    request then takes the offer that last reached its own height of the stack. A height is reached
+    at most twice per size, so no task needs a whole pool.
     """
-    asked = [column for column in requests.columns if column not in pool]
-    given = [column for column in offers.columns if column not in pool]
-    pushes = offers.selectExpr(*pool, f"{size} AS size", f"struct({', '.join(given)}) AS offer")
-    pops = requests.selectExpr(*pool, f"{need} AS size", f"struct({', '.join(asked)}) AS request")
-
-    in_pool = f"PARTITION BY {', '.join(pool)}"
-    in_order = "ORDER BY size DESC, request NULLS FIRST, offer"
-    so_far = f"OVER ({in_pool} {in_order} ROWS UNBOUNDED PRECEDING)"
-    height = f"count(offer) {so_far} - count(request) {so_far} + int(request IS NOT NULL)"
+
+    def entries(rows: DataFrame, measure: str, kind: str) -> DataFrame:
+        own = F.struct(*[column for column in rows.columns if column not in pool])
+        return rows.select(*pool, F.col(measure).alias("size"), own.alias(kind))
+
+    both = union_all([entries(offers, size, "offer"), entries(requests, need, "request")])
+    same_height = Window.partitionBy(*pool, "height").orderBy(F.desc("size"), "place")
     return (
-        stack([pushes, pops])
-        .selectExpr("*", f"{height} AS height")
-        .selectExpr("*", f"lag(offer) OVER ({in_pool}, height {in_order}) AS taken")
+        _with_heights(both, pool)
+        .withColumn("taken", F.lag("offer").over(same_height))
         .where("request IS NOT NULL")
         .select(*pool, "request.*", "taken.*")
     )
+
+
+def _with_heights(entries: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Add the ``height`` of the stack after an offer is put on it, or before a request takes one.
+
+    Within one size the offers come first, in the order of ``place``.
+    """
+    placed = number_rows(entries, [*pool, "size", "offer", "request"], "place")
+    sizes = placed.groupBy(*pool, "size").agg(
+        F.count("offer").alias("offers"),
+        F.count("request").alias("requests"),
+        (F.min("place") + F.count("offer") - 1).alias("last_offer"),
+    )
+    down_to_here = Window.partitionBy(*pool).orderBy(F.desc("size"))
+    left_over = F.sum(F.col("offers") - F.col("requests")).over(down_to_here)
+    peaks = sizes.withColumn("peak", left_over + F.col("requests"))
+
+    beyond = F.col("place") - F.col("last_offer")
+    below_peak = F.when(beyond > 0, beyond - 1).otherwise(-beyond)
+    stacked = lookup(placed, peaks, [*pool, "size"], nulls_match=True)
+    return stacked.select(*placed.columns, (F.col("peak") - below_peak).alias("height"))

@@ -1,60 +1,55 @@
-"""Aggregates, all of which combine rows within each task before anything is shuffled."""
+"""Choosing among the rows of a key.
 
-from collections.abc import Iterable, Mapping, Sequence
+These are aggregates rather than windows, so each task combines its own rows before the shuffle
+and a key with very many rows sends only one per task.
+"""
+
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def summarise(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """One row per value of ``by``, with a column for each named SQL aggregate."""
-    aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
-    return rows.groupBy(*map(F.expr, by)).agg(*aggregates)
+from termhouse.functions.columns import ColumnOrName
+from termhouse.operators.joins import lookup
 
 
-def first_by(order: Sequence[str], columns: Sequence[str] = ()) -> str:
-    """SQL aggregate: the first row by ``order``, ascending with nulls last, as a struct.
+def first_row(order: Sequence[ColumnOrName], columns: Sequence[str] = ()) -> Column:
+    """Aggregate: the first row by ``order``, ascending with nulls last, as a struct.
 
-    The struct holds those of ``order`` that are plain columns, and the further ``columns``.
+    The struct holds those of ``order`` that are given by name, and the further ``columns``.
     """
-    ranking = [part for value in order for part in (f"({value}) IS NULL", value)]
-    rest = [column for column in columns if column not in order]
-    return f"min(struct({', '.join(ranking + rest)}))"
+    ranking = [part for value in order for part in (F.isnull(value), value)]
+    named = {value for value in order if isinstance(value, str)}
+    return F.min(F.struct(*ranking, *[column for column in columns if column not in named]))
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the first by the SQL expressions ``order``, ascending with nulls last.
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """One row per key: the first by ``order``, ascending with nulls last.
 
     Null keys form one group. Remaining ties go by the other columns, so the survivor never depends
     on input order.
     """
     values = [column for column in rows.columns if column not in key]
-    survivors = summarise(rows, key, survivor=first_by(order, values))
-    return survivors.selectExpr(*[c if c in key else f"survivor.{c}" for c in rows.columns])
+    survivors = rows.groupBy(*key).agg(first_row(order, values).alias("survivor"))
+    return survivors.select(*[c if c in key else f"survivor.{c}" for c in rows.columns])
+
+
+def conflicting_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """All rows of the keys whose rows do not all agree in ``values``.
+
+    Conflicts are rare, so this is worth doing before anything costly such as distinct counts.
+    """
+    value = F.struct(*values)
+    keys = rows.groupBy(*key).agg((F.min(value) != F.max(value)).alias("differs"))
+    return lookup(rows, keys.where("differs").select(*key), key, "semi", nulls_match=True)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def tally(label: str, frames: Iterable[tuple[str, DataFrame, Mapping[str, str]]]) -> DataFrame:
-    """Sum measures over many frames in one shuffle.
-
-    Each entry is a name, a frame, and SQL to sum over that frame by result column. The result has
-    one row per name in the column ``label``. A sum over no rows is 0; a measure that no entry of
-    a name mentions is null.
-    """
-    frames = list(frames)
-    columns = list(dict.fromkeys(column for _, _, measures in frames for column in measures))
-
-    def fields(name: str, measures: Mapping[str, str]) -> list[str]:
-        sums = [f"bigint({measures.get(column, 'NULL')}) AS {column}" for column in columns]
-        return [f"'{name}' AS {label}", *sums]
-
-    zeros = [fields(name, dict.fromkeys(measures, "0")) for name, _, measures in frames]
-    structs = ", ".join(f"struct({', '.join(row)})" for row in zeros)
-    parts = [frames[0][1].sparkSession.sql(f"SELECT inline(array({structs}))")]
-    parts += [rows.selectExpr(*fields(name, measures)) for name, rows, measures in frames]
-    return summarise(reduce(DataFrame.union, parts), [label], **{c: f"sum({c})" for c in columns})
+def count_of(rows: DataFrame) -> Column:
+    """The number of rows of a frame, as a value that a query over another frame can use."""
+    return rows.select(F.count("*")).scalar()

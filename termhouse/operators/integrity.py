@@ -2,14 +2,27 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.table import ForeignKey, IntegrityError, Table
-from termhouse.operators.grouping import summarise
 
 Reader = Callable[[Table], DataFrame]
+UniqueKey = tuple[Table, tuple[str, ...]]
+
+
+@dataclass(frozen=True)
+class _KeyUse:
+    """Columns of a table that either hold a unique key or refer to it."""
+
+    constraint: str
+    table: Table
+    columns: tuple[str, ...]
+    key_no: int
+    holds: bool
 
 
 def verify_keys(read: Reader, tables: Collection[Table]) -> None:
@@ -26,17 +39,8 @@ def verify_foreign_keys(read: Reader, tables: Collection[Table]) -> None:
         _refuse(key_violations(read, [], among))
 
 
-def _refuse(violations: DataFrame) -> None:
-    summary = summarise(violations, ["constraint"], values="count(1)", example="min(value)")
-    if broken := sorted(summary.collect()):
-        details = [f"{name} ({count} values, such as {example})" for name, count, example in broken]
-        raise IntegrityError("broken constraints: " + "; ".join(details))
-
-
 def key_violations(
-    read: Reader,
-    unique_keys: Sequence[tuple[Table, tuple[str, ...]]],
-    foreign_keys: Sequence[tuple[Table, ForeignKey]],
+    read: Reader, unique_keys: Sequence[UniqueKey], foreign_keys: Sequence[tuple[Table, ForeignKey]]
 ) -> DataFrame:
     """One row per ``constraint`` and ``value`` that is repeated, or referred to but absent.
 
@@ -44,39 +48,46 @@ def key_violations(
     questions: more than one holder is a repeat, and none is a dangling value. Keys of the same
     types share a shuffle, and a hot foreign key value is combined before it.
     """
+    targets = [(key.parent, (key.parent_column,)) for _, key in foreign_keys]
+    keys = list(dict.fromkeys([*unique_keys, *targets]))
+    uses = [
+        _KeyUse(f"unique {table.name}({', '.join(columns)})", table, columns, key_no, holds=True)
+        for key_no, (table, columns) in enumerate(keys)
+    ]
+    for (table, key), target in zip(foreign_keys, targets):
+        constraint = f"{table.name}.{key.column} refers to {key.parent.name}"
+        uses.append(_KeyUse(constraint, table, (key.column,), keys.index(target), holds=False))
+
+    by_types: dict[tuple[str, ...], list[_KeyUse]] = defaultdict(list)
+    for use in uses:
+        types = (use.table.columns[column] for column in use.columns)
+        by_types[tuple("bigint" if kind == "int" else kind for kind in types)].append(use)
     read = cache(read)
-    referred_to = [(key.parent, (key.parent_column,)) for _, key in foreign_keys]
-    numbers = {key: no for no, key in enumerate(dict.fromkeys([*unique_keys, *referred_to]))}
-    names: list[str] = []
-    by_types: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
-
-    def enter(name: str, table: Table, columns: Sequence[str], key_no: int, holds: int) -> None:
-        types = tuple(_widened(table.columns[column]) for column in columns)
-        values = [f"{kind}({c}) AS value_{i}" for i, (c, kind) in enumerate(zip(columns, types))]
-        rows = read(table).where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-        marks = [f"{key_no} AS key_no", f"{len(names)} AS name_no", f"{holds} AS holds"]
-        by_types[types].append(rows.selectExpr(*marks, *values))
-        names.append(name)
-
-    for (table, columns), number in numbers.items():
-        enter(f"unique {table.name}({', '.join(columns)})", table, columns, number, holds=1)
-    for (table, key), target in zip(foreign_keys, referred_to):
-        name = f"{table.name}.{key.column} refers to {key.parent.name}"
-        enter(name, table, [key.column], numbers[target], holds=0)
-
-    violations = []
-    for types, entries in by_types.items():
-        values = [f"value_{i}" for i in range(len(types))]
-        rows = reduce(DataFrame.union, entries)
-        counted = summarise(rows, ["key_no", *values], holders="sum(holds)", name_no="min(name_no)")
-        violations.append(
-            counted.where("holders != 1").selectExpr(
-                f"array({', '.join(map(repr, names))})[name_no] AS constraint",
-                f"concat_ws(', ', {', '.join(f'string({value})' for value in values)}) AS value",
-            )
-        )
-    return reduce(DataFrame.union, violations)
-
-
-def _widened(spark_type: str) -> str:
-    return "bigint" if spark_type == "int" else spark_type
+    return reduce(DataFrame.union, (_violations(read, alike) for alike in by_types.values()))
+
+
+def _violations(read: Reader, uses: Sequence[_KeyUse]) -> DataFrame:
+    """``key_violations`` for keys whose columns have the same types."""
+
+    def occurrences(use_no: int, use: _KeyUse) -> DataFrame:
+        marks = map(F.lit, (use_no, use.key_no, use.holds))
+        return read(use.table).select(*marks, *use.columns)
+
+    values = [f"value_{place}" for place in range(len(uses[0].columns))]
+    constraints = F.lit([use.constraint for use in uses])
+    return (
+        reduce(DataFrame.union, (occurrences(*numbered) for numbered in enumerate(uses)))
+        .toDF("use_no", "key_no", "holds", *values)
+        .dropna(subset=values)
+        .groupBy("key_no", *values)
+        .agg(F.count_if("holds").alias("holders"), constraints[F.min("use_no")].alias("constraint"))
+        .where("holders != 1")
+        .select("constraint", F.concat_ws(", ", *values).alias("value"))
+    )
+
+
+def _refuse(violations: DataFrame) -> None:
+    summary = violations.groupBy("constraint").agg(F.count("*"), F.min("value"))
+    if broken := sorted(summary.collect()):
+        details = [f"{name} ({count} values, such as {example})" for name, count, example in broken]
+        raise IntegrityError("broken constraints: " + "; ".join(details))

@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Where both sides have only a few rows per key, a plain ``DataFrame.join`` is better, as it can
+reuse their partitioning.
+"""
 
 from collections.abc import Sequence
 
@@ -22,9 +26,9 @@ def lookup(
     gives the join a partitioning of its own, so the split always applies.
     """
     if not nulls_match:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in on))
+        table = table.dropna(subset=list(on))
     found = {key: f"_found_{key}" for key in on}
-    same_key = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in found.items()))
+    same_key = [F.equal_null(key, name) for key, name in found.items()]
     joined = rows.join(table.withColumnsRenamed(found), same_key, how)
     return joined if how in ("semi", "anti") else joined.drop(*found.values())
 

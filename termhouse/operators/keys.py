@@ -1,5 +1,6 @@
 """Generated keys, without a sequence and without moving all rows to one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -23,19 +24,22 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     """
     ordering = [F.asc_nulls_last(column) for column in order]
     ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    placed = ranged.selectExpr("monotonically_increasing_id() AS _place", "*")
+    placed = ranged.select(F.monotonically_increasing_id().alias(name), "*")
 
-    partition = f"int(shiftright(_place, {_POSITION_BITS}))"
-    counter = f"approx_top_k({partition}, {_MOST_PARTITIONS}, {_MOST_PARTITIONS})"
-    placed, counted = measured(checkpoint, placed, counter)
+    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    room = F.lit(_MOST_PARTITIONS)
+    rows_per_partition = F.call_function("approx_top_k", partition, room, room)
+    placed, counted = measured(checkpoint, placed, rows_per_partition)
     sizes = dict(counted)
     last = max(sizes, default=0)
     if last >= _MOST_PARTITIONS:
         raise ValueError(f"cannot number rows in over {_MOST_PARTITIONS} partitions")
 
-    firsts = accumulate((sizes.get(p, 0) for p in range(last)), initial=start)
-    shifts = ", ".join(f"{first - (p << _POSITION_BITS)}L" for p, first in enumerate(firsts))
-    return placed.selectExpr(f"_place + array({shifts})[{partition}] AS {name}", *rows.columns)
+    firsts = accumulate((sizes.get(number, 0) for number in range(last)), initial=start)
+    shifts = [first - (number << _POSITION_BITS) for number, first in enumerate(firsts)]
+    # As JSON the array reaches the JVM in one call, where F.lit would make one per partition.
+    shift_of = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")
+    return placed.withColumn(name, F.col(name) + shift_of[partition])
 
 
 def with_sparse_keys(rows: DataFrame, key: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -44,6 +48,6 @@ def with_sparse_keys(rows: DataFrame, key: Sequence[str], name: str, start: int
     If the column exists, only its nulls are filled. Sorting each partition by the rows' ``key``
     makes a retried task hand out the same numbers again. Store the result before using it twice.
     """
-    fresh = f"monotonically_increasing_id() + {start}L"
-    value = f"coalesce({name}, {fresh})" if name in rows.columns else fresh
-    return rows.sortWithinPartitions(*key).withColumn(name, F.expr(value))
+    fresh = F.monotonically_increasing_id() + start
+    value = F.coalesce(name, fresh) if name in rows.columns else fresh
+    return rows.sortWithinPartitions(*key).withColumn(name, value)

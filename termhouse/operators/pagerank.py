@@ -8,8 +8,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.operators.sets import SharedSets
 from termhouse.sources.scratch import materialise, measured
@@ -26,49 +26,56 @@ def relative_ranks(sets: SharedSets, damping: float = 0.85, tolerance: float = 9
     Ranks solve ``rank = 1 + damping * inflow``. Once no member misses that equation by more than
     ``tolerance``, each rank is within that share of its limit.
     """
-    routes, state = _routes(sets.rows, damping)
+    routes = materialise(_routes(sets.rows))
+    mean = F.lit(1 / (1 - damping))
+    state = routes.where("set_id < 0").select("member", mean.alias("rank"), mean.alias("previous"))
+    largest_miss = F.zeroifnull(F.max(F.abs(F.col("solved") - F.col("previous"))))
     boosts = _chebyshev_boosts(damping)
     while True:
         for boost in islice(boosts, _STEPS_PER_WRITE):
             state = _step(routes, state, damping, boost)
-        state, miss = measured(materialise, state, "coalesce(max(abs(solved - previous)), 0D)")
+        state, miss = measured(materialise, state, largest_miss)
         if miss <= tolerance:
             return state.selectExpr("member", "solved AS rank")
 
 
-def _routes(sets: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """What each member ``pays`` into a set and ``draws`` from it, and the starting ranks.
+def _routes(sets: DataFrame) -> DataFrame:
+    """What share of its rank each member ``pays`` into a set, and what multiple it ``draws``.
 
     Every member also has a private set, with a negative id. It takes back the flow that a member
     would draw from itself, and carries the member's own ranks through the step.
     """
-    members = summarise(sets, ["member"], weight="sum(copies * (size - 1))", meetings="sum(copies)")
+    members = sets.groupBy("member").agg(
+        F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight"),
+        F.sum("copies").alias("meetings"),
+    )
     shared = lookup(sets, members, ["member"]).selectExpr(
         "member", "set_id", "1 / weight AS pays", "double(copies) AS draws"
     )
-    private = members.selectExpr("member", "-1 - member", "1D", "-meetings / weight")
-    routes = materialise(shared.union(private))
-    mean = f"{1 / (1 - damping)}D"
-    everyone = routes.where("set_id < 0")
-    return routes, everyone.selectExpr("member", f"{mean} AS rank", f"{mean} AS previous")
+    private = members.selectExpr(
+        "member", "-1 - member AS set_id", "1 AS pays", "-meetings / weight AS draws"
+    )
+    return shared.unionByName(private)
 
 
 def _step(routes: DataFrame, state: DataFrame, damping: float, boost: float) -> DataFrame:
-    pots = summarise(
-        lookup(routes, state, ["member"], nulls_match=True),
-        ["set_id"],
-        pot="sum(pays * rank)",
-        older="max(previous)",
-    )
-    members = summarise(
-        lookup(routes, pots, ["set_id"], nulls_match=True),
-        ["member"],
-        solved=f"1 + {damping}D * sum(draws * pot)",
-        previous="max(if(set_id < 0, pot, NULL))",
-        older="max(if(set_id < 0, older, NULL))",
+    """One plain step gives ``solved``; the new ``rank`` overshoots it by the ``boost``."""
+    pots = (
+        lookup(routes, state, ["member"], nulls_match=True)
+        .groupBy("set_id")
+        .agg(F.sum(F.col("pays") * F.col("rank")).alias("pot"), F.max("previous").alias("older"))
     )
-    return members.selectExpr(
-        "member", f"older + {boost}D * (solved - older) AS rank", "previous", "solved"
+    is_private, pot = F.col("set_id") < 0, F.col("pot")
+    solved = 1 + damping * F.sum(F.col("draws") * pot)
+    older = F.max(F.when(is_private, F.col("older")))
+    return (
+        lookup(routes, pots, ["set_id"], nulls_match=True)
+        .groupBy("member")
+        .agg(
+            solved.alias("solved"),
+            (older + boost * (solved - older)).alias("rank"),
+            F.max(F.when(is_private, pot)).alias("previous"),
+        )
     )
 
 

@@ -2,34 +2,32 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# SQL conditions that are never null, each under the reason to give when it is false.
-Requirements = Mapping[str, str]
+from termhouse.functions.columns import all_of, first_match
 
-
-def present(columns: Iterable[str]) -> dict[str, str]:
-    """Requirements that none of the columns is null."""
-    return {f"missing {column}": f"{column} IS NOT NULL" for column in columns}
+# Conditions in the order they are judged, each under the reason to give when it is false. One may
+# be null only for rows that fail another.
+Requirements = Mapping[str, Column]
 
 
-def meets_all(requirements: Requirements) -> str:
-    """SQL that is true for a row that meets every requirement."""
-    return " AND ".join(f"({condition})" for condition in requirements.values())
+def present(columns: Iterable[str]) -> dict[str, Column]:
+    """Requirements that none of the columns is null."""
+    return {f"missing {column}": F.isnotnull(column) for column in columns}
 
 
-def first_failure(requirements: Requirements) -> str:
-    """SQL for the reason of the first requirement that a row fails, null if it fails none."""
-    cases = [f"WHEN NOT ({condition}) THEN '{why}'" for why, condition in requirements.items()]
-    return f"CASE {' '.join(cases)} END"
+def first_failure(requirements: Requirements) -> Column:
+    """The reason of the first requirement that a row fails, null if it fails none."""
+    return first_match((~condition, reason) for reason, condition in requirements.items())
 
 
 def accepted(rows: DataFrame, requirements: Requirements) -> DataFrame:
     """The rows that meet every requirement. The filter reaches the scan."""
-    return rows.where(meets_all(requirements))
+    return rows.where(all_of(requirements.values()))
 
 
 def rejected(rows: DataFrame, requirements: Requirements) -> DataFrame:
     """All other rows, with their ``reason``."""
-    failing = rows.where(f"NOT ({meets_all(requirements)})")
-    return failing.selectExpr("*", f"{first_failure(requirements)} AS reason")
+    failing = rows.where(~all_of(requirements.values()))
+    return failing.withColumn("reason", first_failure(requirements))

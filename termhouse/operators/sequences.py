@@ -7,10 +7,11 @@ are bounded by the clock, however many events the key has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.functions.dates import time_bucket
-from termhouse.operators.grouping import stack, summarise
+from termhouse.functions.dates import seconds, time_bucket
+from termhouse.operators.grouping import union_all
 
 
 def with_next(
@@ -20,45 +21,44 @@ def with_next(
 
     Times are distinct within a key.
     """
-    following = f"lead(struct({', '.join([time, *columns])}))"
-    in_stretch = f"OVER (PARTITION BY {key}, _stretch ORDER BY {time})"
-    local = events.selectExpr("*", f"{time_bucket(time, stretch_seconds)} AS _stretch").selectExpr(
-        "*", f"{following} {in_stretch} AS next", f"row_number() {in_stretch} = 1 AS _opens"
+    following = F.lead(F.struct(time, *columns))
+    in_stretch = Window.partitionBy("_stretch", key).orderBy(time)
+    local = events.withColumn("_stretch", time_bucket(time, stretch_seconds)).withColumns(
+        {"next": following.over(in_stretch), "_opens": F.row_number().over(in_stretch) == 1}
     )
-    inner = local.where("next IS NOT NULL").selectExpr(*events.columns, "next")
+    inner = local.where("next IS NOT NULL").select(*events.columns, "next")
     closing = (
         local.where("_opens OR next IS NULL")
-        .selectExpr("*", f"{following} OVER (PARTITION BY {key} ORDER BY {time}) AS _beyond")
+        .withColumn("_beyond", following.over(Window.partitionBy(key).orderBy(time)))
         .where("next IS NULL")
-        .selectExpr(*events.columns, "_beyond AS next")
+        .select(*events.columns, F.col("_beyond").alias("next"))
     )
     return inner.union(closing)
 
 
-def earliest_answer(questions: DataFrame, answers: DataFrame, key: str, seconds: int) -> DataFrame:
-    """Add to each (key, ``asked_at``) the key's earliest ``answered_at`` within ``seconds``.
+def earliest_answer(
+    questions: DataFrame, answers: DataFrame, key: str, within_seconds: int
+) -> DataFrame:
+    """Add to each (key, ``asked_at``) the key's earliest ``answered_at`` that comes in time.
 
     Both ends count, one answer may serve several questions, and none gives null. An answer near
     the start of a stretch is copied to the stretch before, so no pair is ever formed.
     """
-    stretch_seconds = max(6 * seconds, 1)
-    reach = f"INTERVAL {seconds} SECONDS"
-    own = time_bucket("answered_at", stretch_seconds)
-    earlier = time_bucket(f"answered_at - {reach}", stretch_seconds)
-    asked = questions.selectExpr("*", f"{time_bucket('asked_at', stretch_seconds)} AS _stretch")
-    answered = answers.selectExpr(
-        key, "answered_at", f"explode(array_distinct(array({own}, {earlier}))) AS _stretch"
-    )
-    from_here_on = (
-        f"OVER (PARTITION BY {key}, _stretch ORDER BY coalesce(asked_at, answered_at) DESC)"
+    stretch_seconds, reach = max(6 * within_seconds, 1), seconds(within_seconds)
+    asked_at, answered_at = F.col("asked_at"), F.col("answered_at")
+    served = [time_bucket(time, stretch_seconds) for time in (answered_at, answered_at - reach)]
+    asked = questions.withColumn("_stretch", time_bucket(asked_at, stretch_seconds))
+    answered = answers.select(
+        key, answered_at, F.explode(F.array_distinct(F.array(*served))).alias("_stretch")
     )
+    latest_first = F.coalesce(asked_at, answered_at).desc()
+    from_here_on = Window.partitionBy("_stretch", key).orderBy(latest_first)
     return (
-        stack([asked, answered])
-        .selectExpr("*", f"min(answered_at) {from_here_on} AS _soonest")
-        .where("asked_at IS NOT NULL")
-        .selectExpr(
-            *questions.columns, f"if(_soonest <= asked_at + {reach}, _soonest, NULL) AS answered_at"
-        )
+        union_all([asked, answered])
+        .withColumn("answered_at", F.min(answered_at).over(from_here_on))
+        .where(asked_at.isNotNull())
+        .withColumn("answered_at", F.when(answered_at <= asked_at + reach, answered_at))
+        .select(*questions.columns, "answered_at")
     )
 
 
@@ -71,14 +71,20 @@ def merge_spans(spans: DataFrame, key: str, gap_seconds: int, counts: Sequence[s
     Spans that start in the same stretch, one gap long, always belong together. They are combined
     by a plain aggregation, so the window sees at most one row per stretch.
     """
-    merged = {"started_at": "min(started_at)", "ended_at": "max(ended_at)"}
-    merged |= {count: f"sum({count})" for count in counts}
-    stretch = f"{time_bucket('started_at', gap_seconds)} AS stretch"
-    stretches = summarise(spans, [key, stretch], **merged)
-
-    ordered = f"PARTITION BY {key} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING"
-    reached = f"max(ended_at) OVER ({ordered} AND 1 PRECEDING)"
-    numbered = stretches.selectExpr(
-        "*", f"if(started_at <= {reached} + INTERVAL {gap_seconds} SECONDS, 0, 1) AS opens"
-    ).selectExpr("*", f"sum(opens) OVER ({ordered} AND CURRENT ROW) AS span_no")
-    return summarise(numbered, [key, "span_no"], **merged)
+    merged = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(count).alias(count) for count in counts],
+    ]
+    in_order = Window.partitionBy(key).orderBy("stretch")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= reached + seconds(gap_seconds)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spans.groupBy(key, time_bucket("started_at", gap_seconds).alias("stretch"))
+        .agg(*merged)
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("span_no", F.sum("opens").over(so_far))
+        .groupBy(key, "span_no")
+        .agg(*merged)
+    )

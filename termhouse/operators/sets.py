@@ -6,28 +6,19 @@ of n members would otherwise become n squared edges. No set is ever collected in
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
+from termhouse.functions.bits import bit_set, word_of
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.scratch import checkpoint, materialise, measured
 
 
-def fingerprint(column: str) -> str:
-    """SQL aggregate: 128 bits that identify a set of distinct values, whatever their order."""
-    halves = [f"bit_xor(xxhash64({seed}, {column})) AS half_{seed}" for seed in (1, 2)]
-    return f"struct({', '.join(halves)})"
-
-
-def bitmap_word(number: str) -> str:
-    """SQL for which 64-bit word of a bitmap holds a non-negative number."""
-    return f"({number} DIV 64)"
-
-
-def bitmap_bits(number: str) -> str:
-    """SQL aggregate: the word of a bitmap that holds all these numbers."""
-    return f"bit_or(shiftleft(1L, int({number} % 64)))"
+def fingerprint(column: str) -> Column:
+    """Aggregate: 128 bits that identify a set of distinct values, whatever their order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), column)).alias(f"half_{seed}") for seed in (1, 2)]
+    return F.struct(*halves)
 
 
 @dataclass(frozen=True)
@@ -45,47 +36,60 @@ class SharedSets:
     largest: int
 
 
+def describe_sets(memberships: DataFrame) -> DataFrame:
+    """Each set's ``size``, and its ``content``: a fingerprint that equal sets share."""
+    return memberships.groupBy("set_id").agg(
+        fingerprint("member").alias("content"), F.count("*").alias("size")
+    )
+
+
+def merge_equal_sets(described: DataFrame) -> DataFrame:
+    """For each content of ``describe_sets``: its smallest ``set_id`` and its ``copies``."""
+    return described.groupBy("content", "size").agg(
+        F.min("set_id").alias("set_id"), F.count("*").alias("copies")
+    )
+
+
 def shared_sets(memberships: DataFrame) -> SharedSets:
     """Drop the sets of one member and merge equal ones, which is most of a weekly timetable."""
     memberships = checkpoint(memberships)
-    sets = summarise(memberships, ["set_id"], size="count(1)", content=fingerprint("member"))
-    merged = summarise(
-        sets.where("size > 1"), ["content", "size"], set_id="min(set_id)", copies="count(1)"
-    )
+    merged = merge_equal_sets(describe_sets(memberships).where("size > 1"))
     numbered = checkpoint(with_sparse_keys(merged, ["set_id"], "number"))
     kept = lookup(memberships, numbered, ["set_id"])
     kept = kept.selectExpr("number AS set_id", "member", "size", "copies")
-    rows, sizes = measured(materialise, kept, "array(count(1), coalesce(max(size), 0))")
+    rows, sizes = measured(materialise, kept, F.array(F.count("*"), F.zeroifnull(F.max("size"))))
     return SharedSets(rows, *sizes)
 
 
 def count_partners(sets: SharedSets, large: int = 64) -> DataFrame:
     """For each ``member``, the exact number of ``partners`` that it shares a set with.
 
-    A member's partners are the union of its sets' bitmaps. The union of sets above the size
-    ``large`` is built once for all members who are in the same large sets; each member then adds
-    only what its small sets bring beyond that.
+    A member's partners are the union of its sets' bitmaps, less the member itself. The union of
+    sets above the size ``large`` is built once for all members who are in the same large sets, here
+    called a profile. Each member then adds only what its small sets bring beyond that.
     """
-    large_sets, small_sets = sets.rows.where(f"size > {large}"), sets.rows.where(f"size <= {large}")
+    small_sets = sets.rows.where(F.col("size") <= large)
     own = _united(small_sets, "member", small_sets)
     if sets.largest <= large:
-        return summarise(own, ["member"], partners="sum(bit_count(bits)) - 1")
+        return own.groupBy("member").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
 
-    profiles = summarise(large_sets, ["member"], profile=fingerprint("set_id"))
+    large_sets = sets.rows.where(F.col("size") > large)
+    profiles = large_sets.groupBy("member").agg(fingerprint("set_id").alias("profile"))
     profile_sets = lookup(large_sets, profiles, ["member"]).select("profile", "set_id").distinct()
     common = _united(profile_sets, "profile", large_sets).withColumnRenamed("bits", "counted")
-    common_sizes = summarise(common, ["profile"], found="sum(bit_count(counted))")
+    common_sizes = common.groupBy("profile").agg(F.sum(F.bit_count("counted")).alias("found"))
     from_large = lookup(profiles, common_sizes, ["profile"]).select("member", "found")
 
-    own = lookup(own, profiles, ["member"], "left")
-    from_small = lookup(own, common, ["profile", "word"], "left").selectExpr(
-        "member", "bit_count(bits & ~coalesce(counted, 0)) AS found"
-    )
-    return summarise(from_large.union(from_small), ["member"], partners="sum(found) - 1")
+    own = lookup(lookup(own, profiles, ["member"], "left"), common, ["profile", "word"], "left")
+    further = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("counted")))
+    from_small = own.select("member", F.bit_count(further).alias("found"))
+    found = from_large.union(from_small)
+    return found.groupBy("member").agg((F.sum("found") - 1).alias("partners"))
 
 
 def _united(owners: DataFrame, owner: str, memberships: DataFrame) -> DataFrame:
     """For each ``owner`` of some sets, the bitmap of all their members: (owner, word, bits)."""
-    word = f"{bitmap_word('member')} AS word"
-    bitmaps = summarise(memberships, ["set_id", word], bits=bitmap_bits("member"))
-    return summarise(lookup(owners, bitmaps, ["set_id"]), [owner, "word"], bits="bit_or(bits)")
+    words = memberships.groupBy("set_id", word_of("member").alias("word"))
+    bitmaps = words.agg(bit_set("member").alias("bits"))
+    owned = lookup(owners, bitmaps, ["set_id"])
+    return owned.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))

@@ -7,12 +7,12 @@ that most sets hold makes no candidates, and yet no pair is missed.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import number_rows
-from termhouse.operators.sets import fingerprint
+from termhouse.operators.sets import describe_sets, merge_equal_sets
 from termhouse.sources.scratch import materialise
 
 
@@ -22,32 +22,36 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
     Equal sets are compared once, as one content, and only the result is spread to their ids.
     """
     memberships = materialise(memberships)
-    sets = materialise(
-        summarise(memberships, ["set_id"], content=fingerprint("member"), size="count(1)")
-    )
-    examples = summarise(sets, ["content", "size"], set_id="min(set_id)", copies="count(1)")
+    sets = materialise(describe_sets(memberships))
+    examples = merge_equal_sets(sets)
     ranked = _by_rarity(lookup(memberships, examples.drop("copies"), ["set_id"]).drop("set_id"))
 
-    unequal = _overlaps(ranked, _candidates(ranked, threshold)).where(
-        f"shared * {threshold.denominator} >= either * {threshold.numerator}"
+    overlaps = _overlaps(ranked, _candidates(ranked, threshold))
+    unequal = overlaps.where(_is_share(F.col("shared"), F.col("either"), threshold))
+    equal = examples.where("copies > 1").selectExpr(
+        "content", "content AS other", "size AS shared", "size AS either"
     )
-    equal = examples.where("copies > 1").select("content", "content", "size", "size")
     pairs = lookup(sets.selectExpr("set_id AS one", "content"), unequal.union(equal), ["content"])
     pairs = lookup(pairs, sets.selectExpr("set_id AS another", "content AS other"), ["other"])
-    return pairs.where("content != other OR one < another").selectExpr(
-        "least(one, another) AS set_a",
-        "greatest(one, another) AS set_b",
+    return pairs.where("content != other OR one < another").select(
+        F.least("one", "another").alias("set_a"),
+        F.greatest("one", "another").alias("set_b"),
         "shared",
-        "shared / either AS similarity",
+        (F.col("shared") / F.col("either")).alias("similarity"),
     )
 
 
+def _is_share(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether ``part`` is at least that share of ``whole``, without rounding."""
+    return part * share.denominator >= whole * share.numerator
+
+
 def _by_rarity(contents: DataFrame) -> DataFrame:
     """Add ``remaining``: the members of the content from this one on, rarest first."""
-    frequencies = summarise(contents, ["member"], frequency="count(1)")
+    frequencies = contents.groupBy("member").agg(F.count("*").alias("frequency"))
     rated = lookup(contents, frequencies, ["member"])
     placed = number_rows(rated, ["content", "frequency", "member"], "place")
-    ends = summarise(placed, ["content"], last_place="max(place)")
+    ends = placed.groupBy("content").agg(F.max("place").alias("last_place"))
     ranked = lookup(placed, ends, ["content"])
     return materialise(
         ranked.selectExpr("content", "size", "member", "last_place - place + 1 AS remaining")
@@ -59,16 +63,19 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
 
     At the rarest member that two contents share, their whole overlap lies in what remains of both.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    smaller = ranked.where(f"remaining * {top + bottom} >= size * {2 * top}")
-    larger = ranked.where(f"remaining * {bottom} >= size * {top}").selectExpr(
+    # Similar sets overlap by this share of their two sizes added together.
+    of_both = threshold / (1 + threshold)
+    remaining, size = F.col("remaining"), F.col("size")
+    smaller = ranked.where(_is_share(remaining, 2 * size, of_both))
+    larger = ranked.where(_is_share(remaining, size, threshold)).selectExpr(
         "content AS other", "size AS other_size", "member", "remaining AS other_remaining"
     )
     return (
         lookup(smaller, larger, ["member"])
         .where("size < other_size OR size = other_size AND content < other")
-        .where(f"least(remaining, other_remaining) * {top + bottom} >= (size + other_size) * {top}")
-        .selectExpr("content", "other", "size + other_size AS sizes")
+        .withColumn("sizes", size + F.col("other_size"))
+        .where(_is_share(F.least(remaining, "other_remaining"), F.col("sizes"), of_both))
+        .select("content", "other", "sizes")
         .distinct()
     )
 
@@ -78,4 +85,6 @@ def _overlaps(ranked: DataFrame, candidates: DataFrame) -> DataFrame:
     members = ranked.select("content", "member")
     probes = lookup(members, candidates, ["content"])
     hits = lookup(probes, members.toDF("other", "member"), ["other", "member"], "semi")
-    return summarise(hits, ["content", "other"], shared="count(1)", either="max(sizes) - count(1)")
+    return hits.groupBy("content", "other").agg(
+        F.count("*").alias("shared"), (F.max("sizes") - F.count("*")).alias("either")
+    )

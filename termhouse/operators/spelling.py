@@ -2,35 +2,15 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 
-_FOLDED = f"translate(trim(name), '{ascii_lowercase}', '{ascii_uppercase}')"
-# The folded name without its first character, without its second, and so on.
-_SHORTENED = (
-    "transform(array_repeat(0, length(folded)),"
-    " (_, place) -> concat(substr(folded, 1, place), substr(folded, place + 2)))"
-)
-
 # Two names match if they share a form of one kind. Kinds from 0 up are the place of a substitution.
 _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2, -3
 
 
-def _forms(names: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
-    forms = (
-        f"transform(array({_EQUAL}, {whole_kind}), kind -> struct(kind, folded AS form))",
-        f"transform(array_distinct(shortened), form -> struct({shortened_kind} AS kind, form))",
-        "transform(shortened, (form, kind) -> struct(kind, form))",
-    )
-    return (
-        names.selectExpr("*", f"{_FOLDED} AS folded")
-        .selectExpr("*", f"{_SHORTENED} AS shortened")
-        .selectExpr(*names.columns, f"inline(concat({', '.join(forms)}))")
-    )
-
-
 def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
     """Add to each distinct ``name`` its closest among the distinct ``known`` names.
 
@@ -41,18 +21,44 @@ def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
     Names one edit apart share exactly one form, so known names are counted per form before the
     join, and a crowd of similar names costs no more than one.
     """
-    offers = summarise(
-        _forms(known.select("name"), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER),
-        ["kind", "form"],
-        offered="count(1)",
-        smallest="min(name)",
+    offers = (
+        _forms(known.select("name"), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
+        .groupBy("kind", "form")
+        .agg(F.count("*").alias("offered"), F.min("name").alias("smallest"))
     )
     wanted = _forms(names, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
-    equal = f"FILTER (WHERE kind = {_EQUAL})"
-    return summarise(
-        lookup(wanted, offers, ["kind", "form"], "left"),
-        names.columns,
-        suggestion=f"coalesce(min(smallest) {equal}, min(smallest))",
-        distance=f"min(int(kind != {_EQUAL})) FILTER (WHERE offered > 0)",
-        candidates=f"coalesce(sum(offered) {equal}, sum(offered), 0)",
+    is_equal, offered, smallest = F.col("kind") == _EQUAL, F.col("offered"), F.col("smallest")
+    suggestion = F.coalesce(F.min(F.when(is_equal, smallest)), F.min(smallest))
+    distance = F.min(F.when(offered > 0, (~is_equal).cast("int")))
+    candidates = F.coalesce(F.sum(F.when(is_equal, offered)), F.sum(offered), F.lit(0))
+    return (
+        lookup(wanted, offers, ["kind", "form"], "left")
+        .groupBy(*names.columns)
+        .agg(
+            suggestion.alias("suggestion"),
+            distance.alias("distance"),
+            candidates.alias("candidates"),
+        )
+    )
+
+
+def _forms(names: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
+    """One row per name, ``kind`` and ``form``: the name whole, and with one character left out."""
+    folded = F.col("folded")
+
+    def entry(form: Column, kind: Column | int) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), form.alias("form"))
+
+    def leave_out(_: Column, place: Column) -> Column:
+        return F.concat(F.left(folded, place), F.substr(folded, place + 2))
+
+    forms = F.concat(
+        F.array(entry(folded, _EQUAL), entry(folded, whole_kind)),
+        F.transform(F.array_distinct("shortened"), lambda form: entry(form, shortened_kind)),
+        F.transform("shortened", entry),
+    )
+    return (
+        names.withColumn("folded", F.translate(F.trim("name"), ascii_lowercase, ascii_uppercase))
+        .withColumn("shortened", F.transform(F.array_repeat(F.lit(0), F.length(folded)), leave_out))
+        .select(*names.columns, F.inline(forms))
     )

@@ -1,11 +1,13 @@
 """Type-2 histories: rows of ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import summarise
+from termhouse.functions.columns import quotient
 from termhouse.operators.joins import lookup
 
-_NO_END = "DATE '+999999-12-31'"
+# A date after any that the data holds, standing in for an open end.
+_NO_END = "+999999-12-31"
 
 
 def apply_changes(
@@ -21,66 +23,75 @@ def apply_changes(
     for each such stretch.
     """
     current = history.where("is_current")
-    steps = current.selectExpr(key, "bigint(NULL) AS seq", value, "valid_from").union(
-        changes.select(key, "seq", value, "valid_from")
+    # Having no seq, the current version sorts first and is the key's step 1.
+    steps = changes.select(key, "seq", value, "valid_from").unionByName(
+        current.select(key, value, "valid_from"), allowMissingColumns=True
     )
-    opened = _distinct_steps(steps, key, value, stretch)
+    opened = _across_stretches(_within_stretches(steps, key, value, stretch), key, value)
     copied = current.drop(value, "valid_from", "valid_to", "is_current")
-    derived = {
-        "version_no": "int(version_no + step_no - 1)",
-        "valid_to": "date_sub(next_from, 1)",
-        "is_current": "next_from IS NULL",
-    }
-    versions = lookup(opened, copied, [key]).selectExpr(
-        *[f"{derived.get(column, column)} AS {column}" for column in history.columns]
+    versions = lookup(opened, copied, [key]).withColumns(
+        {
+            "version_no": (F.col("version_no") + F.col("step_no") - 1).cast("int"),
+            "valid_to": F.date_sub("next_from", 1),
+            "is_current": F.isnull("next_from"),
+        }
     )
-    return history.where("NOT is_current").union(versions)
+    return history.where("NOT is_current").union(versions.select(*history.columns))
 
 
-def _distinct_steps(steps: DataFrame, key: str, value: str, stretch: int) -> DataFrame:
-    """Drop the steps that repeat the value before; add ``step_no`` and ``next_from`` to the rest.
+def _within_stretches(steps: DataFrame, key: str, value: str, stretch: int) -> DataFrame:
+    """Drop the steps that repeat the value before them in their stretch.
 
-    Each stretch is settled alone, except that its first step may repeat the last value of the
-    stretch before. The summaries decide that, and carry counts and dates across.
+    The rest get their ``place`` in the stretch, and the start of the next one as ``next_from``.
     """
-    in_stretch = f"OVER (PARTITION BY {key}, stretch ORDER BY seq)"
-    repeats = f"lag(struct({value})) {in_stretch} <=> struct({value})"
-    local = (
-        steps.selectExpr("*", f"seq DIV {stretch} AS stretch")
-        .selectExpr("*", f"{repeats} AS repeats")
+    in_stretch = Window.partitionBy(key, "stretch").orderBy("seq")
+    # In a struct, a null value differs from there being no step before.
+    boxed = F.struct(value)
+    return (
+        steps.withColumn("stretch", quotient("seq", stretch))
+        .withColumn("repeats", F.lag(boxed).over(in_stretch).eqNullSafe(boxed))
         .where("NOT repeats")
-        .selectExpr(
-            "*",
-            f"row_number() {in_stretch} AS place",
-            f"lead(valid_from) {in_stretch} AS next_from",
-        )
+        .withColumn("place", F.row_number().over(in_stretch))
+        .withColumn("next_from", F.lead("valid_from").over(in_stretch))
     )
-    summaries = summarise(
-        local,
-        [key, "stretch"],
-        steps="count(1)",
-        head=f"min_by(struct({value}), place)",
-        tail=f"max_by(struct({value}), place)",
-        first_from="min_by(valid_from, place)",
-        second_from="min_by(next_from, place)",
+
+
+def _across_stretches(steps: DataFrame, key: str, value: str) -> DataFrame:
+    """Join the stretches of each key up, and give every step its ``step_no`` in the whole.
+
+    The first step of a stretch is dropped if it repeats the last value of the stretch before. One
+    summary per stretch decides that, and carries counts and dates across.
+    """
+    summaries = steps.groupBy(key, "stretch").agg(
+        F.count("*").alias("steps"),
+        F.min_by(F.struct(value), "place").alias("head"),
+        F.max_by(F.struct(value), "place").alias("tail"),
+        F.min_by("valid_from", "place").alias("first_from"),
+        F.min_by("next_from", "place").alias("second_from"),
     )
-    in_key = f"OVER (PARTITION BY {key} ORDER BY stretch)"
-    carried = summaries.selectExpr("*", f"int(lag(tail) {in_key} <=> head) AS dropped").selectExpr(
+    in_key = Window.partitionBy(key).orderBy("stretch")
+    repeats = F.lag("tail").over(in_key).eqNullSafe(F.col("head"))
+    count, dropped = F.col("steps"), F.col("dropped")
+    starts_from = F.when(dropped == 1, F.col("second_from")).otherwise(F.col("first_from"))
+    # Running backwards, the frame grows by a row at a time instead of being searched for each row.
+    backwards = Window.partitionBy(key).orderBy(F.desc("stretch"))
+    later_stretches = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.withColumn("dropped", repeats.cast("int")).select(
         key,
         "stretch",
-        "dropped",
-        f"sum(steps - dropped) {in_key} - steps AS shift",
-        f"lead(if(dropped = 1, second_from, first_from)) IGNORE NULLS {in_key} AS later_from",
+        dropped,
+        (F.sum(count - dropped).over(in_key) - count).alias("shift"),
+        F.last(starts_from, ignorenulls=True).over(later_stretches).alias("later_from"),
     )
     return (
-        lookup(local, carried, [key, "stretch"], nulls_match=True)
+        lookup(steps, carried, [key, "stretch"], nulls_match=True)
         .where("place > dropped")
-        .selectExpr(
+        .select(
             key,
             value,
             "valid_from",
-            "shift + place AS step_no",
-            "coalesce(next_from, later_from) AS next_from",
+            (F.col("shift") + F.col("place")).alias("step_no"),
+            F.coalesce("next_from", "later_from").alias("next_from"),
         )
     )
 
@@ -92,15 +103,11 @@ def effective_values(history: DataFrame, key: str, value: str) -> DataFrame:
     starts, that is simply the highest version started so far. The result has at most one row per
     key and day.
     """
-    starts = summarise(
-        history,
-        [key, "valid_from"],
-        version_no="max(version_no)",
-        **{value: f"max_by({value}, version_no)"},
-    )
-    highest = f"max(version_no) OVER (PARTITION BY {key} ORDER BY valid_from)"
+    so_far = Window.partitionBy(key).orderBy("valid_from")
     return (
-        starts.selectExpr("*", f"{highest} AS highest")
+        history.groupBy(key, "valid_from")
+        .agg(F.max("version_no").alias("version_no"), F.max_by(value, "version_no").alias(value))
+        .withColumn("highest", F.max("version_no").over(so_far))
         .where("version_no = highest")
         .select(key, value, "valid_from")
     )
@@ -111,23 +118,25 @@ def faulty_versions(history: DataFrame, key: str) -> DataFrame:
 
     Versions are first reduced to one row per start day, so none are compared in pairs.
     """
-    last_day = f"coalesce(valid_to, {_NO_END})"
-    sound = history.where(f"{last_day} >= valid_from")
-    starts = summarise(sound, [key, "valid_from"], starting="count(1)", reach=f"max({last_day})")
-    ordered = f"PARTITION BY {key} ORDER BY valid_from"
-    earlier_reach = f"max(reach) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    around = starts.selectExpr(
-        key,
-        "valid_from",
-        f"starting > 1 OR {earlier_reach} >= valid_from AS shared_start",
-        f"lead(valid_from) OVER ({ordered}) AS next_start",
+    first_day = F.col("valid_from")
+    last_day = F.coalesce("valid_to", F.lit(_NO_END).cast("date"))
+    starts = (
+        history.where(last_day >= first_day)
+        .groupBy(key, first_day)
+        .agg(F.count("*").alias("starting"), F.max(last_day).alias("reach"))
     )
-    problem = (
-        "CASE WHEN valid_to < valid_from THEN 'inverted'"
-        f" WHEN shared_start OR next_start <= {last_day} THEN 'overlap' END"
+    in_order = Window.partitionBy(key).orderBy(first_day)
+    earlier_reach = F.max("reach").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    around = starts.select(
+        key,
+        first_day,
+        ((F.col("starting") > 1) | (earlier_reach >= first_day)).alias("start_is_shared"),
+        F.lead(first_day).over(in_order).alias("next_start"),
     )
+    overlaps = F.col("start_is_shared") | (F.col("next_start") <= last_day)
+    problem = F.when(last_day < first_day, "inverted").when(overlaps, "overlap")
     return (
         lookup(history, around, [key, "valid_from"], "left")
-        .selectExpr(*history.columns, f"{problem} AS problem")
+        .select(*history.columns, problem.alias("problem"))
         .where("problem IS NOT NULL")
     )

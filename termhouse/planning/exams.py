@@ -16,7 +16,7 @@ def assign_exam_periods(records: Records) -> DataFrame:
     Two subjects conflict if a group is examined in both. No subject could go to an earlier period
     than it has.
     """
-    exams = records.attendance.where("lesson_type = 'EXAM'")
+    exams = records.attendance_rows.where("lesson_type = 'EXAM'")
     sittings = materialise(exams.selectExpr("group_name AS set_id", "subject_name").distinct())
     subjects = number_rows(sittings.select("subject_name").distinct(), ["subject_name"], "member")
     sets = shared_sets(lookup(sittings, subjects, ["subject_name"]).drop("subject_name"))

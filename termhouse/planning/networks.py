@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termhouse.model.feeds import LESSON
 from termhouse.operational.records import Records
 from termhouse.operators.components import smallest_connected
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import number_rows
 from termhouse.operators.pagerank import relative_ranks
@@ -16,9 +15,10 @@ from termhouse.operators.sets import count_partners, shared_sets
 from termhouse.operators.similarity import similar_sets
 
 
-def _meetings(records: Records) -> DataFrame:
-    in_rooms = records.attendance.where("building IS NOT NULL")
-    return in_rooms.selectExpr(f"struct({', '.join(LESSON)}) AS set_id", "group_name AS name")
+def _meetings(attendance: DataFrame, member: str) -> DataFrame:
+    """Each lesson in a room as a set of groups, which the column ``member`` identifies."""
+    in_rooms = attendance.where("building IS NOT NULL")
+    return in_rooms.select(F.struct(*LESSON).alias("set_id"), F.col(member).alias("member"))
 
 
 def group_blocks(records: Records) -> DataFrame:
@@ -26,31 +26,31 @@ def group_blocks(records: Records) -> DataFrame:
 
     Blocks share no lesson in a room, so each can be timetabled without regard to the others.
     """
-    roots = smallest_connected(_meetings(records).toDF("set_id", "member"))
-    blocks = lookup(records.groups.toDF("member"), roots, ["member"], "left").selectExpr(
-        "member AS group_name", "coalesce(root, member) AS block_name"
-    )
-    followers = summarise(roots, ["root AS block_name"], followers="count(1)")
-    return lookup(blocks, followers, ["block_name"], "left").selectExpr(
-        *blocks.columns, "1 + coalesce(followers, 0) AS block_size"
+    roots = smallest_connected(_meetings(records.attendance_rows, "group_name"))
+    blocks = records.groups.toDF("member").join(roots, "member", "left")
+    blocks = blocks.selectExpr("member AS group_name", "coalesce(root, member) AS block_name")
+    followers = roots.groupBy(F.col("root").alias("block_name")).count()
+    return lookup(blocks, followers, ["block_name"], "left").select(
+        *blocks.columns, (1 + F.zeroifnull("count")).alias("block_size")
     )
 
 
 def group_scores(records: Records) -> DataFrame:
     """Each group's number of ``partners``, and its PageRank ``score`` with meetings as weights."""
-    groups = number_rows(records.groups, ["name"], "member")
-    sets = shared_sets(lookup(_meetings(records), groups, ["name"]).drop("name"))
-    ranked = lookup(groups, relative_ranks(sets), ["member"], "left").fillna(1.0, ["rank"])
+    groups = number_rows(records.groups.toDF("group_name"), ["group_name"], "member")
+    attendance = lookup(records.attendance, groups, ["group_name"])
+    sets = shared_sets(_meetings(attendance, "member"))
+    ranked = groups.join(relative_ranks(sets), "member", "left").fillna(1.0, ["rank"])
     total = ranked.select(F.sum("rank")).scalar()
-    return lookup(ranked, count_partners(sets), ["member"], "left").select(
-        F.expr("name AS group_name"),
-        F.expr("coalesce(partners, 0) AS partners"),
+    return ranked.join(count_partners(sets), "member", "left").select(
+        "group_name",
+        F.zeroifnull("partners").alias("partners"),
         (F.col("rank") / total).alias("score"),
     )
 
 
 def similar_curricula(records: Records, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """The pairs of groups for which at least ``threshold`` of their subjects are common to both."""
-    curricula = records.attendance.selectExpr("group_name AS set_id", "subject_name AS member")
-    pairs = similar_sets(curricula.distinct(), threshold)
+    curricula = records.attendance_rows.select("group_name", "subject_name").distinct()
+    pairs = similar_sets(curricula.toDF("set_id", "member"), threshold)
     return pairs.toDF("group_a", "group_b", "shared_subjects", "similarity")

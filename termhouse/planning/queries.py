@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.planning.exams import assign_exam_periods
 from termhouse.planning.networks import group_blocks, group_scores, similar_curricula
 from termhouse.planning.repair import repaired_timetable

@@ -12,12 +12,13 @@ The fewest possible moves are NP-hard to find, so each stage is greedy.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.bits import bit_set
 from termhouse.model.feeds import LESSON
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import stack, summarise
+from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.planning.rooms import find_rooms
@@ -29,16 +30,13 @@ _TIME = ("lesson_date", "lesson_number")
 _BOOKING = ("resource", *_TIME)
 _CLAIM = (*_ID, *_BOOKING)
 
-_CHANGE = """CASE
-    WHEN displaced IS NULL THEN 'none'
-    WHEN new_date IS NULL THEN 'unplaced'
-    WHEN new_date != lesson_date THEN 'day'
-    WHEN new_slot != lesson_number THEN 'slot'
-    ELSE 'room' END"""
+_SUNDAY = 6
+# Moving by a day counts as more than moving by any number of slots.
+_SLOTS_PER_DAY = 8
 
 
-def _room_resource(number: str) -> str:
-    return f"concat('room ', to_json(array(building, {number}))) AS resource"
+def _room_resource(number: str) -> Column:
+    return F.concat(F.lit("room "), F.to_json(F.array("building", number))).alias("resource")
 
 
 def repaired_timetable(records: Records, settings: RunSettings) -> DataFrame:
@@ -56,34 +54,53 @@ def repaired_timetable(records: Records, settings: RunSettings) -> DataFrame:
 
     staying = without(lessons, displaced, _ID)
     rehoused = materialise(_change_rooms(homeless, bookings, lessons, staying, records.rooms))
-    new_rooms = rehoused.selectExpr(*_ID, _room_resource("new_auditorium_number"), *_TIME)
-    bookings = stack([bookings, lookup(homeless, rehoused.select(*_ID), _ID, "semi"), new_rooms])
+    new_rooms = rehoused.select(*_ID, _room_resource("new_auditorium_number"), *_TIME)
+    kept_groups = lookup(homeless, rehoused.select(*_ID), _ID, "semi")
+    bookings = union_all([bookings, kept_groups, new_rooms])
 
     retimed = _change_times(without(homeless, rehoused, _ID), bookings, records.slots, settings)
-    moves = stack([rehoused.select(*_ID, *_TIME, "new_auditorium_number"), *retimed])
-    moves = moves.toDF(*_ID, "new_date", "new_slot", "new_room")
-    outcomes = displaced.selectExpr("*", "true AS displaced").join(moves, list(_ID), "left")
-    return lookup(lessons, outcomes, _ID, "left").selectExpr(
+    moves = union_all([rehoused.select(*_ID, *_TIME, "new_auditorium_number"), *retimed])
+    return _outcomes(lessons, displaced, moves.toDF(*_ID, "new_date", "new_slot", "new_room"))
+
+
+def _outcomes(lessons: DataFrame, displaced: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every lesson as it was, where it is now, and the largest kind of change between the two."""
+    stays, new_date, new_slot = F.isnull("displaced"), F.col("new_date"), F.col("new_slot")
+    change = (
+        F.when(stays, "none")
+        .when(new_date.isNull(), "unplaced")
+        .when(new_date != F.col("lesson_date"), "day")
+        .when(new_slot != F.col("lesson_number"), "slot")
+        .otherwise("room")
+    )
+    outcomes = displaced.withColumn("displaced", F.lit(True)).join(moves, list(_ID), "left")
+    return lessons.join(outcomes, list(_ID), "left").select(
         *LESSON,
         "total_groups",
         "total_students",
-        "coalesce(new_room, auditorium_number) AS new_auditorium_number",
-        "if(displaced, new_slot, lesson_number) AS new_lesson_number",
-        "if(displaced, new_date, lesson_date) AS new_lesson_date",
-        f"{_CHANGE} AS change",
+        F.coalesce("new_room", "auditorium_number").alias("new_auditorium_number"),
+        F.when(stays, F.col("lesson_number")).otherwise(new_slot).alias("new_lesson_number"),
+        F.when(stays, F.col("lesson_date")).otherwise(new_date).alias("new_lesson_date"),
+        change.alias("change"),
     )
 
 
 def _claims(records: Records, lessons: DataFrame) -> DataFrame:
-    attended = lookup(records.attendance, lessons, LESSON, nulls_match=True)
-    groups = attended.selectExpr(*_ID, "concat('group ', group_name) AS resource", *_TIME)
+    """One row per lesson and ``resource`` that it needs, with the lesson's time."""
+    group = F.concat(F.lit("group "), "group_name").alias("resource")
+    attended = lookup(records.attendance_rows.distinct(), lessons, LESSON, nulls_match=True)
     in_rooms = lessons.where("building IS NOT NULL")
-    return groups.union(in_rooms.selectExpr(*_ID, _room_resource("auditorium_number"), *_TIME))
+    rooms = in_rooms.select(*_ID, _room_resource("auditorium_number"), *_TIME)
+    return attended.select(*_ID, group, *_TIME).union(rooms)
+
 
+def _granted(claims: DataFrame, *priority: Column) -> DataFrame:
+    """The claims of the lessons that come first for all that they claim.
 
-def _granted(claims: DataFrame, priority: str = "xxhash64(lesson_id)") -> DataFrame:
-    """The claims of the lessons that have the lowest ``priority`` for all that they claim."""
-    firsts = summarise(claims, _BOOKING, first=f"min(struct({priority}, lesson_id)).lesson_id")
+    The lowest ``priority`` comes first. Ties go by a hash, so that rivals form no long chains.
+    """
+    first = F.min(F.struct(*priority, F.xxhash64("lesson_id"), "lesson_id"))["lesson_id"]
+    firsts = claims.groupBy(*_BOOKING).agg(first.alias("first"))
     beaten = lookup(claims, firsts, _BOOKING).where("lesson_id != first").select(*_ID).distinct()
     return without(claims, beaten, _ID)
 
@@ -96,18 +113,17 @@ def _unobstructed(claims: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def _displaced(claims: DataFrame, lessons: DataFrame) -> DataFrame:
     """The lessons that must move. Those with the fewest rivals stay first, then the largest."""
-    clashes = summarise(claims, _BOOKING, rivals="count(1) - 1").where("rivals > 0")
+    clashes = claims.groupBy(*_BOOKING).agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
     contested = materialise(lookup(claims, clashes, _BOOKING))
-    rivals = summarise(contested, _ID, rivals="sum(rivals)")
-    standings = lookup(lessons.select(*_ID, "total_students"), rivals, _ID)
+    rivals = contested.groupBy(*_ID).agg(F.sum("rivals").alias("rivals"))
+    standings = lessons.select(*_ID, "total_students").join(rivals, list(_ID))
     undecided, left = measured(materialise, lookup(contested.drop("rivals"), standings, _ID))
 
     stayers = [undecided.where("false")]
     while left:
-        priority = "struct(rivals, -total_students, xxhash64(lesson_id))"
-        stayers.append(materialise(_granted(undecided, priority)))
+        stayers.append(materialise(_granted(undecided, F.col("rivals"), -F.col("total_students"))))
         undecided, left = measured(materialise, _unobstructed(undecided, stayers[-1]))
-    return materialise(without(rivals.select(*_ID), stack(stayers).select(*_ID).distinct(), _ID))
+    return materialise(rivals.select(*_ID).subtract(union_all(stayers).select(*_ID).distinct()))
 
 
 def _change_rooms(
@@ -143,7 +159,7 @@ def _change_times(
         if not left:
             break
         reach = min(2 * 4**attempt, whole_calendar)
-        options = _free_times(waiting, stack(booked), slots, reach, settings)
+        options = _free_times(waiting, union_all(booked), slots, reach, settings)
         proposed = materialise(_proposals(waiting, options, attempt))
         booked.append(materialise(_granted(proposed)))
         if reach == whole_calendar:
@@ -156,24 +172,26 @@ def _free_times(
     waiting: DataFrame, bookings: DataFrame, slots: DataFrame, reach: int, settings: RunSettings
 ) -> DataFrame:
     """Each ``day`` and ``slot`` within ``reach`` days at which a lesson's resources are free."""
-    busy = summarise(
-        bookings, ["resource", "lesson_date AS day"], busy="bit_or(shiftleft(1, lesson_number))"
+    planned, day = F.col("lesson_date"), F.col("day")
+    busy = bookings.groupBy("resource", planned.alias("day")).agg(
+        bit_set("lesson_number").alias("busy")
     )
-    nearby = f"sequence(date_sub(lesson_date, {reach}), date_add(lesson_date, {reach}))"
+    nearby = F.sequence(F.date_sub(planned, reach), F.date_add(planned, reach))
     days = (
-        waiting.selectExpr("*", f"explode({nearby}) AS day")
-        .where("weekday(day) < 6 OR day = lesson_date")
-        .where(f"{settings.in_calendar('day')} OR NOT {settings.in_calendar('lesson_date')}")
-    )
-    taken = summarise(
-        lookup(days, busy, ["resource", "day"], "left"),
-        [*_ID, *_TIME, "day"],
-        busy="coalesce(bit_or(busy), 0)",
+        waiting.withColumn("day", F.explode(nearby))
+        .where((F.weekday(day) != _SUNDAY) | (day == planned))
+        .where(settings.in_calendar(day) | ~settings.in_calendar(planned))
     )
     # The bell schedule has at most seven slots.
     bells = slots.select(F.collect_list("lesson_number")).scalar()
-    options = taken.withColumn("bells", bells).selectExpr("*", "explode(bells) AS slot")
-    return options.where("getbit(busy, slot) = 0")
+    return (
+        lookup(days, busy, ["resource", "day"], "left")
+        .groupBy(*_ID, *_TIME, day)
+        .agg(F.zeroifnull(F.bit_or("busy")).alias("busy"))
+        .withColumn("bells", bells)
+        .withColumn("slot", F.explode("bells"))
+        .where(F.getbit("busy", "slot") == 0)
+    )
 
 
 def _proposals(waiting: DataFrame, options: DataFrame, attempt: int) -> DataFrame:
@@ -182,9 +200,10 @@ def _proposals(waiting: DataFrame, options: DataFrame, attempt: int) -> DataFram
     Distances are blurred more with every attempt, so that a crowd of rivals spreads over the free
     times instead of all asking for the same one again.
     """
-    distance = "8 * abs(datediff(day, lesson_date)) + abs(slot - lesson_number)"
-    blur = f"pmod(xxhash64(lesson_id, day, slot, {attempt}), {4 ** min(attempt, 15)})"
-    best = summarise(options, _ID, best=f"min(struct({distance} + {blur}, day, slot))")
+    days_moved = F.abs(F.datediff("day", "lesson_date"))
+    distance = _SLOTS_PER_DAY * days_moved + F.abs(F.col("slot") - F.col("lesson_number"))
+    blur = F.pmod(F.xxhash64("lesson_id", "day", "slot", F.lit(attempt)), 4 ** min(attempt, 15))
+    best = options.groupBy(*_ID).agg(F.min(F.struct(distance + blur, "day", "slot")).alias("best"))
     return lookup(waiting, best, _ID).selectExpr(
         *_ID, "resource", "best.day AS lesson_date", "best.slot AS lesson_number"
     )

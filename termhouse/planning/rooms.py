@@ -1,12 +1,12 @@
 """Finding other rooms for lessons, in the same building and at the same time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.analytics.rooms import lessons_over_capacity
 from termhouse.model.feeds import ROOM
 from termhouse.operational.records import Records
 from termhouse.operators.fitting import best_fit
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.settings import RunSettings
 from termhouse.sources.scratch import materialise
@@ -21,7 +21,7 @@ def find_rooms(movers: DataFrame, rooms: DataFrame, occupants: DataFrame) -> Dat
     Lessons compete only within one building, day and slot, and each such pool lists its rooms once,
     however many lessons it has.
     """
-    pools = summarise(movers, _POOL, fewest_seats="min(total_students)")
+    pools = movers.groupBy(*_POOL).agg(F.min("total_students").alias("fewest_seats"))
     numbered = rooms.where("auditorium_number IS NOT NULL").select(*ROOM, "capacity")
     large_enough = lookup(numbered, pools, ["building"]).where("capacity >= fewest_seats")
     booking = (*_POOL, "auditorium_number")

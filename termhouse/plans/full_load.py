@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.model.table import Table
 from termhouse.model.warehouse import DIMENSIONS, FACTS, ROLLUPS
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.loading import refresh_operational
-from termhouse.operational.records import StoredRecords
+from termhouse.operational.records import CleanFeeds
 from termhouse.operators.integrity import verify_keys
 from termhouse.reports.publishing import is_published, publish
 from termhouse.settings import RunSettings
@@ -47,9 +46,7 @@ def complete_load(store: TableStore, inputs: Inputs, settings: RunSettings) -> S
     if _is_due(store, OPERATIONAL_TABLES):
         refresh_operational(store, CleanFeeds(inputs, settings))
     _build_once(store, DIMENSIONS, lambda tx: build_dimensions(tx, settings))
-    _build_once(
-        store, FACTS + ROLLUPS, lambda tx: build_facts_and_rollups(tx, StoredRecords(tx), settings)
-    )
+    _build_once(store, FACTS + ROLLUPS, lambda tx: build_facts_and_rollups(tx, settings))
     return store.snapshot()
 
 

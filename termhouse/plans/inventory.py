@@ -1,12 +1,15 @@
 """What a store holds, counted from its files."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.operational import OPERATIONAL_TABLES
+from termhouse.model.table import Table
 from termhouse.model.warehouse import DIMENSIONS, FACTS, ROLLUPS, WAREHOUSE_TABLES
-from termhouse.operators.grouping import tally
+from termhouse.operators.grouping import union_all
 from termhouse.sources.store import Snapshot
 
 log = logging.getLogger(__name__)
@@ -18,16 +21,16 @@ LAYER_OF = {
 }
 
 
-def inventory(snapshot: Snapshot) -> DataFrame:
-    """For each of the 19 tables: its layer, the run that last wrote it, and its rows."""
-    counts = tally("table_name", [(t.name, snapshot.read(t), {"row_count": "1"}) for t in LAYER_OF])
-    layers = ", ".join(f"'{table.name}', '{layer}'" for table, layer in LAYER_OF.items())
-    runs = ", ".join(f"'{table.name}', {snapshot.state(table).run}" for table in LAYER_OF)
-    return counts.selectExpr(
-        "table_name",
-        f"map({layers})[table_name] AS layer",
-        f"map({runs})[table_name] AS written_by_run",
-        "row_count",
+def inventory(snapshot: Snapshot, tables: Iterable[Table] = tuple(LAYER_OF)) -> DataFrame:
+    """For each table, by default all 19: its layer, the run that last wrote it, and its rows."""
+    return union_all(
+        snapshot.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(LAYER_OF[table]).alias("layer"),
+            F.lit(snapshot.state(table).run).alias("written_by_run"),
+            F.count("*").alias("row_count"),
+        )
+        for table in tables
     )
 
 
@@ -36,10 +39,9 @@ def smoke_check(snapshot: Snapshot) -> DataFrame:
 
     Missing warehouse tables are only logged, as the star may be built later.
     """
-    frames = [(t.name, snapshot.read(t), {"row_count": "1"}) for t in OPERATIONAL_TABLES]
+    counts = inventory(snapshot, OPERATIONAL_TABLES).select("table_name", "row_count")
     if absent := [table.name for table in WAREHOUSE_TABLES if not snapshot.has(table)]:
         log.warning("warehouse tables not built yet: %s", ", ".join(absent))
     else:
         log.info("all warehouse tables exist")
-    line = "concat(table_name, ': ', string(row_count)) AS line"
-    return tally("table_name", frames).selectExpr("*", line)
+    return counts.withColumn("line", F.concat_ws(": ", "table_name", "row_count"))

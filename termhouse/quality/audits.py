@@ -1,12 +1,12 @@
 """What is wrong with the feeds as delivered. Repeats and invalid rows all count here."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import (
     ACTION_FEED,
     EVENT,
+    EVENT_BY_TIME,
     FEEDS,
     LESSON_FEED,
     ROOM,
@@ -15,39 +15,28 @@ from termhouse.model.feeds import (
     USER_FEED,
     Feed,
 )
+from termhouse.model.operational import AUDITORIUMS, LESSON_TIME
 from termhouse.model.table import Table
-from termhouse.operational.cleaning import CleanFeeds
-from termhouse.operational.loading import REJECTED_FROM
-from termhouse.operators.grouping import stack, summarise, tally
-from termhouse.operators.joins import without
+from termhouse.operational.records import CleanFeeds
+from termhouse.operators.grouping import union_all
+from termhouse.operators.joins import lookup
 from termhouse.operators.screening import accepted, present
 from termhouse.operators.spelling import nearest_names
 from termhouse.settings import RunSettings
 from termhouse.sources.store import TableStore
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A condition on a feed's rows. A row fails only if it is false, so nulls pass."""
-
-    name: str
-    feed: Feed
-    condition: str
-
-
-RULES = (
-    Rule("groups_name_not_empty", USER_FEED, "group_name != ''"),
-    Rule("subjects_name_not_empty", LESSON_FEED, "subject_name != ''"),
-    Rule("auditoriums_floor_positive", ROOM_FEED, "floor_no > 0"),
-    Rule("auditoriums_capacity_positive", ROOM_FEED, "capacity > 0"),
-    Rule("lesson_number_check", SLOT_FEED, "lesson_number BETWEEN 1 AND 7"),
-    Rule("time_order_check", SLOT_FEED, "start_time < end_time"),
-)
+# The tables' value rules as SQL conditions on the feeds. A row fails only if one is false.
+FEED_RULES = {
+    USER_FEED: {"groups_name_not_empty": "group_name != ''"},
+    LESSON_FEED: {"subjects_name_not_empty": "subject_name != ''"},
+    ROOM_FEED: AUDITORIUMS.rules,
+    SLOT_FEED: LESSON_TIME.rules,
+}
 FEED_KEYS = {
     SLOT_FEED: ("lesson_number",),
     ROOM_FEED: ROOM,
     USER_FEED: ("tg_id",),
-    ACTION_FEED: EVENT,
+    ACTION_FEED: EVENT_BY_TIME,
 }
 RULE_FAILURES = Table("rule_failures")
 
@@ -56,47 +45,57 @@ def null_counts(feeds: CleanFeeds) -> DataFrame:
     """The nulls in each required column, from one scan of each feed."""
 
     def of_feed(feed: Feed) -> DataFrame:
-        nulls = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in feed.required)
-        counts = feeds.raw(feed).selectExpr("count(1) AS total_rows", f"map({nulls}) AS nulls")
-        return counts.selectExpr(
-            f"'{feed.table}' AS table_name",
-            "total_rows",
-            "explode(nulls) AS (column_name, null_rows)",
+        counts = feeds.raw(feed).agg(
+            F.lit(feed.table).alias("table_name"),
+            F.count("*").alias("total_rows"),
+            *[F.count_if(F.isnull(name)).alias(name) for name in feed.required],
         )
+        return counts.unpivot(["table_name", "total_rows"], None, "column_name", "null_rows")
 
-    return stack(map(of_feed, FEEDS)).selectExpr(
-        "table_name", "column_name", "total_rows", "null_rows", "null_rows = 0 AS passed"
-    )
+    passed = (F.col("null_rows") == 0).alias("passed")
+    counts = union_all(map(of_feed, FEEDS))
+    return counts.select("table_name", "column_name", "total_rows", "null_rows", passed)
+
+
+def _counted(rows: DataFrame, *key: str) -> DataFrame:
+    """The ``row_count`` of each value of a key that holds no null."""
+    return accepted(rows, present(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
 def repeated_keys(feeds: CleanFeeds) -> DataFrame:
-    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree."""
+    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree.
+
+    Keys are counted alone first, so only the few repeated rows are compared in full.
+    """
 
     def of_feed(feed: Feed, key: tuple[str, ...]) -> DataFrame:
-        rows = accepted(feeds.raw(feed), present(key)).drop("export_date")
-        variants = summarise(rows, rows.columns, copies="count(1)")
-        keys = summarise(variants, key, row_count="sum(copies)", variants="count(1)")
-        return keys.where("row_count > 1").selectExpr(f"'{feed.table}' AS table_name", "*")
+        rows = feeds.raw(feed).drop("export_date")
+        repeated = _counted(rows, *key).where("row_count > 1").select(*key)
+        return (
+            lookup(rows, repeated, key, "semi")
+            .groupBy(*rows.columns)
+            .count()
+            .groupBy(*key)
+            .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+            .withColumn("table_name", F.lit(feed.table))
+        )
 
-    repeats = stack(of_feed(feed, key) for feed, key in FEED_KEYS.items())
+    repeats = union_all(of_feed(feed, key) for feed, key in FEED_KEYS.items())
     return repeats.select("table_name", "lesson_number", *ROOM, *EVENT, "row_count", "variants")
 
 
 def audit_rules(store: TableStore, feeds: CleanFeeds) -> DataFrame:
     """Store the rows that fail a rule under the rule's name, and count them per rule."""
-    failures = stack(
-        feeds.raw(rule.feed)
-        .where(f"NOT ({rule.condition})")
-        .selectExpr(f"'{rule.name}' AS rule_name", "*")
-        for rule in RULES
-    )
+    failures, counts = [], []
+    for feed, rules in FEED_RULES.items():
+        rows = feeds.raw(feed)
+        for name, condition in rules.items():
+            rule, fails = F.lit(name).alias("rule_name"), ~F.expr(condition)
+            failures.append(rows.where(fails).select(rule, "*"))
+            counts.append(rows.agg(rule, F.count("*"), F.count_if(fails).alias("failed")))
     with store.transaction() as tx:
-        tx.replace(RULE_FAILURES, failures)
-    frames = []
-    for rule in RULES:
-        measures = {"checked_rows": "1", "failed_rows": f"int(NOT ({rule.condition}))"}
-        frames.append((rule.name, feeds.raw(rule.feed), measures))
-    return tally("rule_name", frames)
+        tx.replace(RULE_FAILURES, union_all(failures))
+    return union_all(counts).toDF("rule_name", "checked_rows", "failed_rows")
 
 
 def dangling_values(feeds: CleanFeeds, settings: RunSettings) -> DataFrame:
@@ -106,16 +105,12 @@ def dangling_values(feeds: CleanFeeds, settings: RunSettings) -> DataFrame:
     """
     actions, lessons = feeds.raw(ACTION_FEED), feeds.raw(LESSON_FEED)
 
-    def counted(rows: DataFrame, *values: str) -> DataFrame:
-        chosen = rows.selectExpr(*values)
-        complete = accepted(chosen, present(chosen.columns))
-        return summarise(complete, chosen.columns, row_count="count(1)")
-
     def absent(rows: DataFrame, parents: DataFrame, *key: str) -> DataFrame:
-        return without(counted(rows, *key), parents, key)
+        return _counted(rows, *key).join(parents, list(key), "anti")
 
-    def undated(rows: DataFrame, day: str) -> DataFrame:
-        return counted(rows.where(f"NOT {settings.in_calendar(day)}"), f"{day} AS day")
+    def undated(rows: DataFrame, time: str) -> DataFrame:
+        outside = rows.where(~settings.in_calendar(time))
+        return _counted(outside.select(F.to_date(time).alias("day")), "day")
 
     links = {
         "action_user": absent(actions, feeds.users, "tg_id"),
@@ -123,29 +118,18 @@ def dangling_values(feeds: CleanFeeds, settings: RunSettings) -> DataFrame:
         "lesson_room": absent(lessons, feeds.rooms, *ROOM),
         "lesson_slot": absent(lessons, feeds.slots, "lesson_number"),
         "lesson_date": undated(lessons, "lesson_date"),
-        "action_date": undated(actions, "date(action_ts)"),
+        "action_date": undated(actions, "action_ts"),
     }
-    return stack(
-        missing.selectExpr(
-            f"'{name}' AS link_name", f"string({missing.columns[0]}) AS missing_value", "*"
-        )
+    return union_all(
+        missing.withColumns({"link_name": F.lit(name), "missing_value": missing[0].cast("string")})
         for name, missing in links.items()
     ).selectExpr("link_name", "missing_value", "auditorium_number AS missing_number", "row_count")
 
 
 def group_suggestions(feeds: CleanFeeds) -> DataFrame:
     """The timetable's unknown group names, each with the known group it probably means."""
-    named = feeds.raw(LESSON_FEED).where("group_name != ''")
-    names = summarise(named, ["group_name AS name"], feed_rows="count(1)")
-    return nearest_names(without(names, feeds.groups, ["name"]), feeds.groups).selectExpr(
-        "name AS group_name", "feed_rows", "suggestion AS suggested_group", "distance", "candidates"
-    )
-
-
-def rejections_by_reason(feeds: CleanFeeds) -> DataFrame:
-    """How many rows a load would quarantine, per table and reason."""
-    reasons = stack(
-        rejected(feeds).selectExpr(f"'{table.name}' AS table_name", "reason")
-        for table, rejected in REJECTED_FROM.items()
+    named = feeds.raw(LESSON_FEED).where("group_name != ''").selectExpr("group_name AS name")
+    unknown = _counted(named, "name").join(feeds.groups, "name", "anti")
+    return nearest_names(unknown, feeds.groups).withColumnsRenamed(
+        {"name": "group_name", "row_count": "feed_rows", "suggestion": "suggested_group"}
     )
-    return summarise(reasons, ["table_name", "reason"], row_count="count(1)")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.loading import rejections_by_reason
+from termhouse.operational.records import CleanFeeds
 from termhouse.operators.versions import faulty_versions
 from termhouse.quality import audits
 from termhouse.settings import DEFAULT_RUN
@@ -46,4 +47,4 @@ def match_unknown_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: how many rows each table would quarantine, and why."""
-    return audits.rejections_by_reason(CleanFeeds.in_folder(spark, data_dir))
+    return rejections_by_reason(CleanFeeds.in_folder(spark, data_dir))

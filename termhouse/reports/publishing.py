@@ -6,10 +6,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.table import Table
 from termhouse.operational.records import Records, StoredRecords
-from termhouse.operators.grouping import tally
+from termhouse.operators.grouping import union_all
 from termhouse.reports import standard
 from termhouse.session import run_together
 from termhouse.sources.store import Snapshot, TableStore
@@ -56,13 +57,17 @@ def publish(store: TableStore, run_date: date) -> Snapshot:
 
 
 def is_published(snapshot: Snapshot, run_date: date) -> bool:
+    """Whether all ten reports of the date are in the store."""
     return all(run_date.isoformat() in snapshot.parts(report.table) for report in REPORTS)
 
 
 def publication_summary(snapshot: Snapshot, run_date: date) -> DataFrame:
     """Per report published for the date: its rows and the sum of its main measure."""
-    frames = []
-    for report in REPORTS:
-        rows = snapshot.read(report.table, [run_date.isoformat()])
-        frames.append((report.name, rows, {"row_count": "1", "measure_total": report.measure}))
-    return tally("report_name", frames)
+    return union_all(
+        snapshot.read(report.table, [run_date.isoformat()]).agg(
+            F.lit(report.name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(report.measure)).alias("measure_total"),
+        )
+        for report in REPORTS
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.model.operational import OPERATIONAL_TABLES
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.queries import loaded_store
+from termhouse.operational.records import CleanFeeds
 from termhouse.reports import standard
 from termhouse.reports.publishing import publication_summary, publish
 from termhouse.settings import DEFAULT_RUN

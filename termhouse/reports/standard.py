@@ -9,35 +9,37 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.functions.dates import in_week_of
+from termhouse.functions.dates import in_week_of, midnight
 from termhouse.model.feeds import ROOM, ROOM_FEED
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
-from termhouse.operators.joins import lookup
 
 
 def active_users_by_day(records: Records, run_date: date, days: int = 30) -> DataFrame:
     """Distinct users per day, newest first. Idle days have no row."""
-    active = records.active_days(run_date - timedelta(days))
-    return summarise(active, ["day AS date"], dau="count(1)").orderBy(F.desc("date"))
+    return (
+        records.active_days(run_date - timedelta(days))
+        .groupBy(F.col("day").alias("date"))
+        .agg(F.count("*").alias("dau"))
+        .orderBy(F.desc("date"))
+    )
 
 
 def active_users(records: Records, run_date: date, days: int, name: str) -> DataFrame:
     """One row with the number of distinct users of the last days, in the column ``name``."""
     accounts = records.action_rows(run_date - timedelta(days)).select("tg_id").distinct()
-    return records.of_users(accounts).selectExpr(f"count(1) AS {name}")
+    return records.of_users(accounts).agg(F.count("*").alias(name))
 
 
 def busiest_users(records: Records, run_date: date, days: int = 30, top: int = 10) -> DataFrame:
     """The users with the most actions in the last days; ties go to the smaller account."""
-    totals = summarise(
-        records.events(run_date - timedelta(days)),
-        ["tg_id"],
-        action_count="count(1)",
-        active_days="count(DISTINCT date(action_ts))",
-    )
     return (
-        totals.join(records.users, "tg_id")
+        records.events(run_date - timedelta(days))
+        .groupBy("tg_id")
+        .agg(
+            F.count("*").alias("action_count"),
+            F.count_distinct(F.to_date("action_ts")).alias("active_days"),
+        )
+        .join(records.users, "tg_id")
         .select("tg_id", "group_name", "action_count", "active_days")
         .orderBy(F.desc("action_count"), "tg_id")
         .limit(top)
@@ -50,52 +52,70 @@ def _recent_commands(records: Records, run_date: date, days: int) -> DataFrame:
 
 def usage_by_command(records: Records, run_date: date, days: int = 7) -> DataFrame:
     """Uses and distinct users per command, most used first."""
-    return summarise(
-        _recent_commands(records, run_date, days),
-        ["command_name"],
-        usage_count="count(1)",
-        unique_users="count(DISTINCT tg_id)",
-    ).orderBy(F.desc("usage_count"), "command_name")
+    return (
+        _recent_commands(records, run_date, days)
+        .groupBy("command_name")
+        .agg(F.count("*").alias("usage_count"), F.count_distinct("tg_id").alias("unique_users"))
+        .orderBy(F.desc("usage_count"), "command_name")
+    )
 
 
 def usage_by_hour(records: Records, run_date: date, days: int = 7) -> DataFrame:
     """Uses per hour of the day and command, by hour and then most used first."""
-    commands = _recent_commands(records, run_date, days)
-    counts = summarise(commands, ["hour(action_ts) AS hour", "command_name"], count="count(1)")
-    return counts.orderBy("hour", F.desc("count"), "command_name")
+    return (
+        _recent_commands(records, run_date, days)
+        .groupBy(F.hour("action_ts").alias("hour"), "command_name")
+        .count()
+        .orderBy("hour", F.desc("count"), "command_name")
+    )
 
 
 def lessons_this_week(records: Records, run_date: date) -> DataFrame:
     """Each group's lessons in the run date's week, busiest group first."""
-    return summarise(
-        records.attendance.where(in_week_of("lesson_date", run_date)),
-        ["group_name"],
-        total_lessons="count(1)",
-        lectures="count_if(lesson_type = 'LECTURE')",
-        practices="count_if(lesson_type = 'PRACTICE')",
-        labs="count_if(lesson_type = 'LAB')",
-    ).orderBy(F.desc("total_lessons"), "group_name")
+    lesson_type = F.col("lesson_type")
+    return (
+        records.attendance.where(in_week_of("lesson_date", run_date))
+        .groupBy("group_name")
+        .agg(
+            F.count("*").alias("total_lessons"),
+            F.count_if(lesson_type == "LECTURE").alias("lectures"),
+            F.count_if(lesson_type == "PRACTICE").alias("practices"),
+            F.count_if(lesson_type == "LAB").alias("labs"),
+        )
+        .orderBy(F.desc("total_lessons"), "group_name")
+    )
 
 
 def rooms_without_lesson(records: Records, run_date: date, slot: int = 3) -> DataFrame:
     """The rooms that no lesson occupies in one slot of the run date, by building and floor."""
-    lessons = records.lessons.where(f"lesson_date = DATE '{run_date}' AND lesson_number = {slot}")
-    free = lookup(records.rooms, lessons.select(*ROOM).distinct(), ROOM, "anti")
-    columns = [field.name for field in ROOM_FEED.fields]
-    return free.select(*columns).orderBy("building", "floor_no", "auditorium_number")
+    at_that_time = (F.col("lesson_date") == run_date) & (F.col("lesson_number") == slot)
+    occupied = records.lessons.where(at_that_time).select(*ROOM).distinct()
+    return (
+        records.rooms.join(occupied, list(ROOM), "anti")
+        .select(*[field.name for field in ROOM_FEED.fields])
+        .orderBy("building", "floor_no", "auditorium_number")
+    )
 
 
 def new_users_by_day(records: Records, run_date: date, days: int = 30) -> DataFrame:
     """Users per day on which their account was made, newest first."""
-    recent = records.users.where(f"created_at >= TIMESTAMP_NTZ '{run_date - timedelta(days)}'")
-    counts = summarise(recent, ["date(created_at) AS registration_date"], new_users="count(1)")
-    return counts.orderBy(F.desc("registration_date"))
+    return (
+        records.users.where(F.col("created_at") >= midnight(run_date - timedelta(days)))
+        .groupBy(F.to_date("created_at").alias("registration_date"))
+        .agg(F.count("*").alias("new_users"))
+        .orderBy(F.desc("registration_date"))
+    )
 
 
 def users_by_group(records: Records) -> DataFrame:
-    """Users per group, largest first. Those without one are labelled only after counting."""
+    """Users per group, largest first.
+
+    Those without a group are labelled only after counting, so a group that is really called
+    ``No Group`` keeps a row of its own.
+    """
     return (
-        summarise(records.users, ["group_name"], user_count="count(1)")
-        .selectExpr("coalesce(group_name, 'No Group') AS group_name", "user_count")
+        records.users.groupBy("group_name")
+        .agg(F.count("*").alias("user_count"))
+        .fillna("No Group", ["group_name"])
         .orderBy(F.desc("user_count"), "group_name")
     )

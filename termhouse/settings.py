@@ -1,8 +1,13 @@
-"""The dates that a run depends on. No job reads the clock, so every run can be repeated."""
+"""The dates that a run depends on. No result depends on the clock, so any run can be repeated."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+
+from termhouse.functions.columns import ColumnOrName, as_column
+from termhouse.functions.dates import midnight
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -17,17 +22,17 @@ class RunSettings:
             raise ValueError("the calendar ends before it starts")
 
     @property
-    def load_time(self) -> str:
-        """SQL for the time stamped on loaded rows: midnight at the start of the run date."""
-        return f"TIMESTAMP_NTZ '{self.run_date}'"
+    def load_time(self) -> Column:
+        """The time stamped on loaded rows: midnight at the start of the run date."""
+        return midnight(self.run_date)
 
     def days_ago(self, days: int) -> date:
         """The date that many days before the run date."""
         return self.run_date - timedelta(days=days)
 
-    def in_calendar(self, day: str) -> str:
-        """SQL that is true where the date expression ``day`` lies in the calendar."""
-        return f"({day} BETWEEN DATE '{self.calendar_start}' AND DATE '{self.calendar_end}')"
+    def in_calendar(self, day: ColumnOrName) -> Column:
+        """Whether a date, or the date of a timestamp, lies in the calendar."""
+        return as_column(day).cast("date").between(self.calendar_start, self.calendar_end)
 
 
 DEFAULT_RUN = RunSettings()

@@ -16,16 +16,20 @@ class Folder:
         self._files = self._path_class(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
+        """The full path of an entry, for Spark's readers and writers."""
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(name))
 
     def names_in(self, name: str) -> list[str]:
+        """The sorted names of the entries of a subfolder."""
         statuses = self._files.listStatus(self._hadoop_path(name))
         return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(name))
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -34,14 +38,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by writing a draft and renaming it."""
-        draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._hadoop_path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._hadoop_path(name)):
-            raise FileExistsError(self.path(name))
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        source, target = self._hadoop_path(name), self._hadoop_path(new_name)
+        if self.exists(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(self.path(new_name))
 
     def _hadoop_path(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -2,10 +2,11 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termhouse.functions.csv_text import typed_value
-from termhouse.model.feeds import FEEDS, Feed, Field
+from termhouse.model.feeds import FEEDS, LOAD_TIME, Feed, Field
 from termhouse.settings import RunSettings
 
 INPUT_SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
@@ -81,33 +82,34 @@ class CsvInputs:
         fields = feed.all_fields[:width]
         as_text = ", ".join(f"{field.name} string" for field in fields)
         rows = self._spark.read.options(**self._options).schema(as_text).csv(path)
-        return rows.selectExpr(*[f"{_converted(feed, field)} AS {field.name}" for field in fields])
+        typed = [field for field in fields if field.spark_type != "string"]
+        return rows.withColumns({field.name: _converted(feed, field) for field in typed})
 
 
-def _converted(feed: Feed, field: Field) -> str:
-    if field.spark_type == "string":
-        return field.name
-    failure = f"raise_error(concat('{feed.name}.{field.name} is no {field.kind}: ', {field.name}))"
-    return f"if({field.name} IS NULL, NULL, coalesce({typed_value(field.name, field)}, {failure}))"
+def _converted(feed: Feed, field: Field) -> Column:
+    text = F.col(field.name)
+    complaint = F.concat(F.lit(f"{feed.name}.{field.name} is no {field.kind}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(typed_value(text, field), F.raise_error(complaint)))
 
 
 def export_csv(rows: DataFrame, feed: Feed, folder: str) -> None:
     """Write a raw table so that ``CsvInputs`` reads back exactly its values."""
     names = [field.name for field in feed.all_fields if field.name in rows.columns]
-    as_text = rows.selectExpr(*[f"string({name}) AS {name}" for name in names])
+    as_text = rows.select(*[F.col(name).cast("string") for name in names])
     as_text.write.options(**_CSV_DIALECT).csv(f"{folder}/{feed.name}.csv")
 
 
 def conform(rows: DataFrame, feed: Feed, settings: RunSettings) -> DataFrame:
     """Check a delivery against its feed, and fill the columns it omits with their defaults."""
     delivered = dict(rows.dtypes)
-    defaults = []
+    defaults = {}
     for field in feed.all_fields:
         found = delivered.get(field.name)
-        if found is None and field.default:
-            defaults.append(f"{field.default.format(load_time=settings.load_time)} AS {field.name}")
+        if found is None and field.default is not None:
+            value = settings.load_time if field.default is LOAD_TIME else F.lit(field.default)
+            defaults[field.name] = value.cast(field.spark_type)
         elif found != field.spark_type:
             raise SchemaMismatchError(
                 f"{feed.table}.{field.name} must be {field.spark_type} but is {found or 'missing'}"
             )
-    return rows.selectExpr("*", *defaults) if defaults else rows
+    return rows.withColumns(defaults) if defaults else rows

@@ -1,57 +1,23 @@
 """Merging new rows into a stored table by the table's key."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.table import Table
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows, with_sparse_keys
 from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Snapshot, Transaction
 
 
-def days_touched(rows: DataFrame, day: str) -> list[date]:
-    """The distinct values of the date expression ``day``."""
-    return sorted(value for (value,) in rows.selectExpr(day).distinct().collect())
-
-
-def read_days(snapshot: Snapshot, table: Table, days: Collection[date]) -> DataFrame:
-    """The stored rows of some days. No other period's files are opened."""
-    rows = snapshot.read(table, {table.part_of(day) for day in days})
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return rows.where(f"{table.day} IN ({listed})") if days else rows
-
-
-def read_since(snapshot: Snapshot, table: Table, since: date) -> DataFrame:
-    """The stored rows from a day on. No earlier period's files are opened."""
-    parts = [part for part in snapshot.parts(table) if part >= table.part_of(since)]
-    return snapshot.read(table, parts).where(f"{table.day} >= DATE '{since}'")
-
+def not_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key the table does not hold."""
+    return without(rows, snapshot.read(table), table.key) if snapshot.parts(table) else rows
 
-def not_stored(
-    snapshot: Snapshot, table: Table, rows: DataFrame, dated_by: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose key the table does not hold.
 
-    Of a table with a ``day``, only the days that the rows touch are read. ``dated_by`` may offer a
-    cheaper frame that covers the same days.
-    """
-    if not snapshot.parts(table):
-        return rows
-    if table.day:
-        days = days_touched(rows if dated_by is None else dated_by, table.day)
-        return without(rows, read_days(snapshot, table, days), table.key)
-    return without(rows, snapshot.read(table), table.key)
-
-
-def new_rows(
-    snapshot: Snapshot, table: Table, rows: DataFrame, dated_by: DataFrame | None = None
-) -> DataFrame:
+def new_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """``not_stored``, with ids that continue the table's counter in the order of the key."""
-    missing = not_stored(snapshot, table, rows, dated_by)
+    missing = not_stored(snapshot, table, rows)
     if table.serial is None:
         return missing
     return number_rows(missing, table.key, table.serial, snapshot.next_id(table))
@@ -77,33 +43,33 @@ def with_stable_keys(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataF
     return with_sparse_keys(rows, table.key, table.serial, snapshot.next_id(table))
 
 
-def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
-    """The rows computed once, and the parts of the table that they belong to; None for all."""
-    if table.day:
-        return measured(checkpoint, rows, f"collect_set(string({table.period_of(table.day)}))")
-    return checkpoint(rows), None
-
-
-def upsert(tx: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    """Put ``rows`` in place of the stored rows with the same key, add the others, and return them.
+def upsert(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored rows with the same key, and add the others.
 
-    Of a table with a ``day``, only the periods of the rows are rewritten.
+    Of a dated table, only the periods of the rows are rewritten.
     """
-    rows, parts = _staged(table, rows)
-    if tx.parts(table):
-        kept = without(tx.read(table, parts), rows, table.key)
-        tx.replace(table, kept.union(rows.select(*kept.columns)), parts)
-    else:
+    if not tx.parts(table):
         tx.append(table, rows)
-    return rows
+        return
+    rows, parts = _staged(table, rows)
+    kept = without(tx.read(table, parts), rows, table.key)
+    tx.replace(table, kept.union(rows.select(*kept.columns)), parts)
 
 
 def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """Add the rows to a table in which every column outside the key is a sum."""
-    sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
-    added, parts = rows.select(*table.columns), None
-    if tx.parts(table):
-        if table.day:
-            added, parts = _staged(table, summarise(added, table.key, **sums))
-        added = added.unionByName(tx.read(table, parts))
-    tx.replace(table, summarise(added, table.key, **sums), parts)
+    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+    added = rows.groupBy(*table.key).agg(*sums)
+    if not tx.parts(table):
+        tx.append(table, added)
+        return
+    added, parts = _staged(table, added) if table.dated_by else (added, None)
+    totals = added.unionByName(tx.read(table, parts)).groupBy(*table.key).agg(*sums)
+    tx.replace(table, totals, parts)
+
+
+def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """The rows computed once, and the parts of the table that they belong to; None for all."""
+    if table.dated_by:
+        return measured(checkpoint, rows, table.parts_of(table.day))
+    return checkpoint(rows), None

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SETUP = threading.Lock()
@@ -59,9 +59,13 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def measured(
-    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(1)"
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: Column | None = None
 ) -> tuple[DataFrame, Any]:
-    """``checkpoint`` or ``materialise`` the rows, and take one SQL aggregate in the same pass."""
+    """``checkpoint`` or ``materialise`` the rows, and take an aggregate of them in the same pass.
+
+    Returns the kept rows and the aggregate's value, by default their number.
+    """
     observation = Observation()
-    kept = keep(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    measure = F.count("*") if aggregate is None else aggregate
+    kept = keep(rows.observe(observation, measure.alias("measure")))
     return kept, observation.get["measure"]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termhouse.functions.dates import week_start
 from termhouse.model.table import IntegrityError, Table
 from termhouse.sources.folders import Folder
 from termhouse.sources.scratch import new_folder
@@ -48,9 +47,11 @@ class Snapshot:
     progress: dict[str, int] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, even if it is empty."""
         return table.name in self.tables
 
     def state(self, table: Table) -> TableState:
+        """What is recorded of a table that must exist."""
         if not self.has(table):
             raise MissingTableError(f"{self.folder.location} holds no table {table.name}")
         return self.tables[table.name]
@@ -92,9 +93,9 @@ class Transaction(Snapshot):
         self.tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame, part: str = WHOLE) -> None:
-        """Add rows: to their periods if the table has a ``day``, and else to ``part``."""
+        """Add rows: to their periods if the table is dated, and else to ``part``."""
         if table.columns:
-            rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
+            rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
         written, largest_id = self._write(table, rows, part)
         parts = dict(self.state(table).parts) if self.has(table) else {}
         for label, name in written.items():
@@ -121,14 +122,14 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, part: str) -> tuple[dict[str, str], int]:
         """Write new files, checking every row on its way. Returns their folders and largest id."""
-        if table.day:
-            rows = _clustered_by_day(table, rows)
+        if table.dated_by:
+            rows = _in_periods(table, rows)
         measures = [f"coalesce(max({table.serial or 0}), 0) AS largest_id"]
         measures += [f"count_if(NOT ({sql})) AS {name}" for name, sql in table.row_checks.items()]
         observation = Observation()
         writer = rows.observe(observation, *map(F.expr, measures)).write
 
-        if table.day:
+        if table.dated_by:
             name = f"{table.name}/{uuid4().hex}"
             writer.partitionBy("period").parquet(self.folder.path(name))
             periods = [entry for entry in self.folder.names_in(name) if entry.startswith("period=")]
@@ -169,6 +170,7 @@ class TableStore:
         return self._newest
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows as of the newest commit."""
         return self.snapshot().read(table, parts)
 
     @contextmanager
@@ -195,12 +197,16 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
-def _clustered_by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``period``, and gather rows by week into tasks of even size; Spark splits a big week."""
-    dated = rows.selectExpr("*", f"{week_start(table.day)} AS week")
-    even = dated.hint("rebalance", "week")
-    even = even.selectExpr("* EXCEPT (week)", f"{table.period_of(table.day)} AS period")
-    return even.sortWithinPartitions("period", F.expr(table.day))
+def _in_periods(table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``period``, and sort each task's rows by time so that readers can skip within files.
+
+    Months are few, so every task writes its own share of each and nothing is shuffled. Weeks would
+    make too many small files that way. They are gathered first, and Spark splits a large one.
+    """
+    dated = rows.withColumn("period", F.trunc(table.day, table.period))
+    if table.period == "week":
+        dated = dated.hint("rebalance", "period")
+    return dated.sortWithinPartitions("period", table.dated_by)
 
 
 def _commit_name(version: int) -> str:

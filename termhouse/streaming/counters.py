@@ -7,12 +7,10 @@ counted and added to the stored counts, so a batch costs what it holds and not w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.model.feeds import ACTION_FEED
+from termhouse.model.feeds import ACTION_FEED, EVENT
+from termhouse.model.operational import USERS
 from termhouse.model.table import Table
-from termhouse.operational.appending import of_stored_users
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operators.grouping import summarise
-from termhouse.operators.screening import accepted
+from termhouse.operational.cleaning import action_rows, of_known_users
 from termhouse.sources.merges import add_counts
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
@@ -27,45 +25,53 @@ COMMAND_WINDOWS = Table(
     {"window_start": "timestamp_ntz", "command_name": "string", "usage_count": "bigint"},
     nullable=("command_name",),
     key=("window_start", "command_name"),
-    day="date(window_start)",
+    dated_by="window_start",
     period="week",
 )
 
 
-def _first_events_and_visitors(arrivals: DataFrame) -> DataFrame:
-    """Each event once, and each account once per day as a row without type and time."""
-    sightings = accepted(arrivals, ACTION_REQUIREMENTS).selectExpr(
-        "tg_id",
-        "date(action_ts) AS activity_date",
-        "stack(2, action_type, action_ts, NULL, NULL) AS (event_type, event_ts)",
+def _events_and_visitors(arrivals: DataFrame) -> DataFrame:
+    """Two sightings per row: its event, and its account on its day, which has no type or time."""
+    event = F.struct("action_type", "action_ts")
+    return action_rows(arrivals).select(
+        "tg_id", F.to_date("action_ts").alias("day"), F.inline(F.array(event, F.lit(None)))
     )
-    return sightings.dropDuplicates()
 
 
 def _count_days(tx: Transaction, firsts: DataFrame) -> None:
-    by_account = summarise(
-        firsts,
-        ["activity_date", "tg_id"],
-        dau="count_if(event_ts IS NULL)",
-        actions="count(event_ts)",
+    by_account = firsts.groupBy(F.col("day").alias("activity_date"), "tg_id").agg(
+        F.count_if(F.isnull("action_ts")).alias("dau"), F.count("action_ts").alias("actions")
     )
-    add_counts(tx, DAILY_ACTIVITY, of_stored_users(tx, by_account))
+    add_counts(tx, DAILY_ACTIVITY, of_known_users(by_account, tx.read(USERS)))
 
 
-def _first_uses(arrivals: DataFrame) -> DataFrame:
-    commands = accepted(arrivals, ACTION_REQUIREMENTS).where("action_type = 'COMMAND'")
-    return commands.select("tg_id", "action_ts", "command_name").dropDuplicates()
+def _command_uses(arrivals: DataFrame) -> DataFrame:
+    """The commands; one that is sent again under another name is another use."""
+    commands = action_rows(arrivals).where("action_type = 'COMMAND'")
+    return commands.select("tg_id", "action_ts", "command_name")
 
 
 def _count_windows(tx: Transaction, uses: DataFrame) -> None:
-    windowed = of_stored_users(tx, uses).select("*", F.window("action_ts", "1 hour", "30 minutes"))
-    counts = windowed.selectExpr("window.start AS window_start", "command_name", "1 AS usage_count")
+    window = F.window("action_ts", "1 hour", slideDuration="30 minutes")
+    counts = (
+        of_known_users(uses, tx.read(USERS))
+        .select(window, "command_name")
+        .selectExpr("window.start AS window_start", "command_name", "1 AS usage_count")
+    )
     add_counts(tx, COMMAND_WINDOWS, counts)
 
 
 COUNT_DAILY_USERS = StreamJob(
-    "count_daily_users", ACTION_FEED.table, _first_events_and_visitors, _count_days
+    name="count_daily_users",
+    source=ACTION_FEED.table,
+    columns=EVENT,
+    sightings=_events_and_visitors,
+    apply=_count_days,
 )
 COUNT_COMMAND_WINDOWS = StreamJob(
-    "count_command_windows", ACTION_FEED.table, _first_uses, _count_windows
+    name="count_command_windows",
+    source=ACTION_FEED.table,
+    columns=(*EVENT, "command_name"),
+    sightings=_command_uses,
+    apply=_count_windows,
 )

@@ -9,9 +9,8 @@ from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.table import Table
 from termhouse.model.warehouse import ACTIVITY_JOURNAL, DIM_USER
-from termhouse.operational.appending import action_delivery
 from termhouse.operational.loading import load_tables
-from termhouse.operators.grouping import summarise
+from termhouse.operational.records import CleanFeeds
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.versions import apply_changes
 from termhouse.settings import RunSettings
@@ -39,7 +38,8 @@ TRANSFER_JOURNAL = Table(
 
 def _log_events(tx: Transaction, batch: DataFrame) -> None:
     """Append the events that the log lacks. Only the days that the batch touches are searched."""
-    load_tables(tx, action_delivery(tx, batch), [USER_ACTIONS], f"commit-{tx.version + 1}")
+    feeds = CleanFeeds({ACTION_FEED.table: batch})
+    load_tables(tx, feeds, [USER_ACTIONS], delivery=f"commit-{tx.version + 1}")
 
 
 def _transfer_users(tx: Transaction, batch: DataFrame) -> None:
@@ -54,12 +54,12 @@ def _transfer_users(tx: Transaction, batch: DataFrame) -> None:
     insert_missing(tx, TRANSFER_JOURNAL, lookup(arrived, met, ["tg_id"]))
 
     moves = lookup(tx.read(TRANSFER_JOURNAL), batch.select("tg_id").distinct(), ["tg_id"], "semi")
-    origins = summarise(moves, ["tg_id"], origin="min(met_version)")
+    origins = moves.groupBy("tg_id").agg(F.min("met_version").alias("origin"))
     wound_back = (
         lookup(dimension, origins, ["tg_id"])
         .where("version_no <= origin")
-        .withColumn("is_current", F.expr("version_no = origin"))
-        .withColumn("valid_to", F.expr("if(is_current, NULL, valid_to)"))
+        .withColumn("is_current", F.col("version_no") == F.col("origin"))
+        .withColumn("valid_to", F.when(~F.col("is_current"), F.col("valid_to")))
         .drop("origin", "user_key")
     )
     versions = apply_changes(wound_back, moves, "tg_id", "group_key", FILED_STRETCH)
@@ -67,15 +67,25 @@ def _transfer_users(tx: Transaction, batch: DataFrame) -> None:
     tx.replace(DIM_USER, untouched.unionByName(with_stable_keys(tx, DIM_USER, versions)))
 
 
-LOG_EVENTS = StreamJob("log_events", ACTION_FEED.table, lambda rows: rows, _log_events)
-TRANSFER_USERS = StreamJob("transfer_users", "group_changes", lambda rows: rows, _transfer_users)
+LOG_EVENTS = StreamJob(
+    name="log_events",
+    source=ACTION_FEED.table,
+    columns=tuple(field.name for field in ACTION_FEED.all_fields),
+    apply=_log_events,
+)
+TRANSFER_USERS = StreamJob(
+    name="transfer_users",
+    source="group_changes",
+    columns=("seq", "tg_id", "new_group_name", "change_date"),
+    apply=_transfer_users,
+)
 
 
 def upsert_activity_facts(settings: RunSettings) -> StreamJob:
     """The job that refreshes the daily activity fact with each batch."""
     return StreamJob(
-        "upsert_activity_facts",
-        ACTION_FEED.table,
-        lambda rows: rows.select(*ACTIVITY_JOURNAL.columns),
-        partial(refresh_activity, settings=settings),
+        name="upsert_activity_facts",
+        source=ACTION_FEED.table,
+        columns=tuple(ACTIVITY_JOURNAL.columns),
+        apply=partial(refresh_activity, settings=settings),
     )

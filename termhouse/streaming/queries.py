@@ -5,6 +5,7 @@ and returns the table that the stream leaves there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import EVENT
 from termhouse.model.operational import GROUPS, USER_ACTIONS, USERS
@@ -13,6 +14,7 @@ from termhouse.operational.queries import loaded_store
 from termhouse.settings import DEFAULT_RUN
 from termhouse.sources.inputs import ParquetInputs
 from termhouse.sources.store import Snapshot, TableStore
+from termhouse.streaming.backfill import replay
 from termhouse.streaming.counters import (
     COMMAND_WINDOWS,
     COUNT_COMMAND_WINDOWS,
@@ -21,18 +23,18 @@ from termhouse.streaming.counters import (
 )
 from termhouse.streaming.loads import LOG_EVENTS, TRANSFER_USERS, upsert_activity_facts
 from termhouse.streaming.replies import COMMAND_REPLIES, PAIR_REPLIES
-from termhouse.streaming.runner import StreamJob, replay
+from termhouse.streaming.runner import StreamJob
 from termhouse.streaming.visits import TRACK_VISITS, USER_VISITS
 from termhouse.warehouse.facts import named_activity_facts
 from termhouse.warehouse.history import stored_user_versions
 from termhouse.warehouse.queries import built_store
 
-_ARRIVAL_ORDER = {"raw_actions": "unix_date(export_date)", "group_changes": "seq"}
+_ARRIVAL_ORDER = {"raw_actions": "export_date", "group_changes": "seq"}
 
 
 def _replayed(store: TableStore, data_dir: str, job: StreamJob) -> Snapshot:
     rows = ParquetInputs(store.spark, data_dir)[job.source]
-    return replay(store, job, rows, _ARRIVAL_ORDER[job.source])
+    return replay(store, job, rows, F.col(_ARRIVAL_ORDER[job.source]))
 
 
 def _replayed_on_users(spark: SparkSession, data_dir: str, job: StreamJob) -> Snapshot:

@@ -7,18 +7,18 @@ So nothing waits for a watermark, and no call is too late.
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.functions.dates import micros_between
+from termhouse.functions.dates import micros_between, seconds
 from termhouse.model.feeds import ACTION_FEED, EVENT
+from termhouse.model.operational import USERS
 from termhouse.model.table import Table
-from termhouse.operational.appending import of_stored_users
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operators.grouping import stack, summarise
-from termhouse.operators.joins import lookup
-from termhouse.operators.screening import accepted
+from termhouse.operational.cleaning import action_rows, of_known_users
+from termhouse.operators.grouping import union_all
 from termhouse.operators.sequences import earliest_answer
 from termhouse.session import run_together
-from termhouse.sources.merges import days_touched, read_days, upsert
+from termhouse.sources.merges import upsert
+from termhouse.sources.periods import read_touched
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 
@@ -33,64 +33,51 @@ COMMAND_REPLIES = Table(
         "latency_micros": "bigint",
     },
     nullable=("reply_ts", "latency_micros"),
-    key=("tg_id", "command_ts"),
-    day="date(command_ts)",
+    key=("command_ts", "tg_id"),
+    dated_by="command_ts",
     period="week",
 )
 API_CALLS = Table(
-    "api_calls", {"tg_id": "bigint", "answered_at": "timestamp_ntz"}, day="date(answered_at)"
+    "api_calls", {"tg_id": "bigint", "answered_at": "timestamp_ntz"}, dated_by="answered_at"
 )
 
 
-def _commands_and_calls(arrivals: DataFrame) -> DataFrame:
-    rows = accepted(arrivals, ACTION_REQUIREMENTS).select(*EVENT)
-    return rows.where("action_type IN ('COMMAND', 'API_CALL')")
-
-
 def _pair_replies(tx: Transaction, batch: DataFrame) -> None:
-    for table in (COMMAND_REPLIES, API_CALLS):
-        if not tx.has(table):
-            tx.recreate(table)
-    reach = f"INTERVAL {REPLY_SECONDS} SECONDS"
-    near = f"explode(array(date(action_ts - {reach}), date(action_ts + {reach}))) AS day"
-    touched = batch.selectExpr("tg_id", near).distinct()
-    days = days_touched(touched, "day")
-
-    def stored_nearby(table: Table) -> DataFrame:
-        rows = read_days(tx, table, days).selectExpr("*", f"{table.day} AS day")
-        return lookup(rows, touched, ["tg_id", "day"], "semi").drop("day")
-
-    commands = of_stored_users(tx, batch.where("action_type = 'COMMAND'"))
-    calls = batch.where("action_type = 'API_CALL'").selectExpr("tg_id", "action_ts AS answered_at")
+    """Pair the batch's commands and calls with each other and with stored ones of the same days."""
+    rows = action_rows(batch).where("action_type IN ('COMMAND', 'API_CALL')")
+    time, reach = F.col("action_ts"), seconds(REPLY_SECONDS)
+    days_in_reach = F.array(F.to_date(time - reach), F.to_date(time + reach))
+    touched = rows.select("tg_id", F.explode(days_in_reach).alias("day"))
+    reads = [partial(read_touched, tx, table, touched) for table in (COMMAND_REPLIES, API_CALLS)]
+    stored_pairs, stored_calls = run_together(tx.spark, reads)
+
+    commands = of_known_users(rows.where("action_type = 'COMMAND'"), tx.read(USERS))
+    calls = rows.where("action_type = 'API_CALL'").select("tg_id", time.alias("answered_at"))
     calls = calls.distinct()
-    changed = _changed_pairs(
-        commands, stored_nearby(COMMAND_REPLIES), calls.union(stored_nearby(API_CALLS))
-    )
+    changed = _changed_pairs(commands, stored_pairs, calls.union(stored_calls))
     writes = [partial(upsert, tx, COMMAND_REPLIES, changed), partial(tx.append, API_CALLS, calls)]
     run_together(tx.spark, writes)
 
 
 def _changed_pairs(commands: DataFrame, stored: DataFrame, calls: DataFrame) -> DataFrame:
     """The pairs of new commands, and of stored ones that the calls answer sooner than before."""
-    asked = stack(
-        [
-            commands.selectExpr("tg_id", "action_ts AS asked_at"),
-            stored.selectExpr("tg_id", "command_ts AS asked_at", "reply_ts", "true AS is_stored"),
-        ]
-    )
-    questions = summarise(
-        asked, ["tg_id", "asked_at"], before="min(reply_ts)", is_new="count(is_stored) = 0"
+    arrived = commands.selectExpr("tg_id", "action_ts AS asked_at")
+    known = stored.selectExpr("tg_id", "command_ts AS asked_at", "reply_ts", "true AS is_stored")
+    questions = (
+        union_all([arrived, known])
+        .groupBy("tg_id", "asked_at")
+        .agg(F.min("reply_ts").alias("before"), (F.count("is_stored") == 0).alias("is_new"))
     )
     return (
         earliest_answer(questions, calls, "tg_id", REPLY_SECONDS)
-        .selectExpr("*", "asked_at AS command_ts", "least(before, answered_at) AS reply_ts")
-        .where("is_new OR NOT reply_ts <=> before")
-        .selectExpr(
-            *COMMAND_REPLIES.key,
-            "reply_ts",
-            f"{micros_between('command_ts', 'reply_ts')} AS latency_micros",
-        )
+        .withColumnRenamed("asked_at", "command_ts")
+        .withColumn("reply_ts", F.least("before", "answered_at"))
+        .where(F.col("is_new") | ~F.equal_null("reply_ts", "before"))
+        .withColumn("latency_micros", micros_between("command_ts", "reply_ts"))
+        .select(*COMMAND_REPLIES.columns)
     )
 
 
-PAIR_REPLIES = StreamJob("pair_replies", ACTION_FEED.table, _commands_and_calls, _pair_replies)
+PAIR_REPLIES = StreamJob(
+    name="pair_replies", source=ACTION_FEED.table, columns=EVENT, apply=_pair_replies
+)

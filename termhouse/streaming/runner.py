@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termhouse.sources.inputs import INPUT_SCHEMAS
-from termhouse.sources.scratch import checkpoint, new_folder
-from termhouse.sources.store import Snapshot, TableStore, Transaction, empty_frame
+from termhouse.sources.scratch import checkpoint
+from termhouse.sources.store import TableStore, Transaction, empty_frame
 
 # Without a watermark the state only grows, so by default it is kept on disk rather than the heap.
 _STATE_SETTINGS = {
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -28,14 +31,17 @@ class StreamJob:
     Attributes:
         name: Names its checkpoint, and its progress in the store.
         source: The input table whose files it reads.
-        prepare: The streaming part of its plan.
-        apply: Writes one prepared micro-batch.
+        columns: The columns that it needs of that table.
+        apply: Writes one micro-batch.
+        sightings: Turns arriving rows into things that must count only once. If it is given, the
+            stream's state remembers them, and ``apply`` gets just those never seen before.
     """
 
     name: str
     source: str
-    prepare: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
     apply: Callable[[Transaction, DataFrame], object]
+    sightings: Callable[[DataFrame], DataFrame] | None = None
 
 
 def start_stream(
@@ -54,19 +60,27 @@ def start_stream(
     spark = store.spark
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        # Even a repeated batch is computed, as that is what restores the stream's state. The union
-        # moves it from the stream's session, which may lack adaptive execution, to the store's.
-        rows = empty_frame(spark, batch.schema).union(checkpoint(batch))
+        if job.sightings:
+            # Computing the batch is what saves the stream's state, so even a repeated one is due.
+            batch = checkpoint(batch)
+        # The union moves it from the stream's session, which may lack adaptive execution, to ours.
+        rows = empty_frame(spark, batch.schema).union(batch)
         with store.transaction() as tx:
             if number > tx.progress.get(job.name, -1):
                 job.apply(tx, rows)
                 tx.progress[job.name] = number
 
-    reader = spark.readStream.schema(INPUT_SCHEMAS[job.source])
-    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    arrivals = (
+        spark.readStream.schema(INPUT_SCHEMAS[job.source])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+        .select(*job.columns)
+    )
+    if job.sightings:
+        arrivals = _first_sightings(job.sightings(arrivals))
     writer = (
-        job.prepare(arrivals)
-        .writeStream.foreachBatch(apply_once)
+        arrivals.writeStream.foreachBatch(apply_once)
+        .outputMode("update")
         .option("checkpointLocation", store.folder.path(f"_streams/{job.name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
@@ -74,32 +88,26 @@ def start_stream(
         return writer.start()
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines the copies
+    before the shuffle. The timestamp only tells batches apart, and Spark repeats it on a retry.
+    """
+    marked = rows.withColumn("_batch", F.current_timestamp())
+    is_new = F.min("_batch") == F.max("_batch")
+    return marked.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it has no choice of its own for; a stream copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
-
-
-def replay(
-    store: TableStore, job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 3
-) -> Snapshot:
-    """Feed a job a stored table, in about equal deliveries by the numeric expression ``arrival``.
-
-    The stream is stopped after each delivery and resumed from its checkpoint for the next.
-    """
-    shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
-    [[bounds]] = rows.selectExpr(f"approx_percentile({arrival}, array({shares}), 100)").collect()
-    cuts = sorted(set((bounds or [])[:-1]))
-    delivery = " + ".join(["0", *[f"int({arrival} > {cut})" for cut in cuts]])
-    landing = new_folder(store.spark, "landing")
-    for number in range(len(cuts) + 1):
-        rows.where(f"{delivery} = {number}").write.mode("append").parquet(landing)
-        start_stream(store, job, landing).awaitTermination()
-    return store.snapshot()
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

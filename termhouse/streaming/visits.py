@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import VISIT_GAP_SECONDS
-from termhouse.functions.dates import monday_of
+from termhouse.functions.dates import monday_of, week_start
 from termhouse.model.feeds import ACTION_FEED, EVENT
+from termhouse.model.operational import USERS
 from termhouse.model.table import Table
-from termhouse.operational.appending import of_stored_users
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS
+from termhouse.operational.cleaning import action_rows, of_known_users
 from termhouse.operators.joins import lookup, without
-from termhouse.operators.screening import accepted
 from termhouse.operators.sequences import merge_spans
-from termhouse.sources.merges import read_since
+from termhouse.sources.periods import read_since
 from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
@@ -25,42 +24,44 @@ USER_VISITS = Table(
         "ended_at": "timestamp_ntz",
         "actions": "bigint",
     },
-    day="date(ended_at)",
+    dated_by="ended_at",
     period="week",
 )
 
 
-def _first_events(arrivals: DataFrame) -> DataFrame:
-    return accepted(arrivals, ACTION_REQUIREMENTS).select(*EVENT).dropDuplicates()
-
-
 def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     """Merge new events with their accounts' stored visits, and rewrite the weeks that change.
 
     A visit is filed under its end. So no event can touch one filed more than a day before it, and
     all that a changed visit swallowed were filed between its start and its end.
     """
-    arrived = of_stored_users(tx, events).selectExpr(
+    arrived = of_known_users(events, tx.read(USERS)).selectExpr(
         "tg_id", "action_ts AS started_at", "action_ts AS ended_at", "1 AS actions", "1 AS added"
     )
     if not tx.parts(USER_VISITS):
         tx.append(USER_VISITS, merge_spans(arrived, "tg_id", VISIT_GAP_SECONDS, ["actions"]))
         return
-    [[since]] = events.selectExpr("date_sub(date(min(action_ts)), 1)").collect()
+    [since] = events.agg(F.date_sub(F.min("action_ts"), 1)).first()
     if since is None:
         return
     accounts = events.select("tg_id").distinct()
     nearby = lookup(read_since(tx, USER_VISITS, monday_of(since)), accounts, ["tg_id"], "semi")
-    spans = arrived.union(nearby.selectExpr("*", "0 AS added"))
+    spans = arrived.union(nearby.withColumn("added", F.lit(0)))
     merged = merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"])
-    first, last = (USER_VISITS.period_of(f"date({time})") for time in ("started_at", "ended_at"))
-    covered = f"if(added > 0, sequence({first}, {last}, INTERVAL 7 DAYS), NULL)"
-    merged, mondays = measured(checkpoint, merged, f"flatten(collect_set({covered}))")
 
+    first, last = week_start("started_at"), week_start("ended_at")
+    covered = F.when(F.col("added") > 0, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
+    merged, mondays = measured(checkpoint, merged, F.flatten(F.collect_set(covered)))
     weeks = {monday.isoformat() for monday in mondays}
-    rewritten = merged.where(F.expr(f"string({last})").isin(weeks))
+    rewritten = merged.where(USER_VISITS.in_parts("ended_at", weeks))
     others = without(tx.read(USER_VISITS, weeks), accounts, ["tg_id"])
     tx.replace(USER_VISITS, others.union(rewritten.select(*others.columns)), weeks)
 
 
-TRACK_VISITS = StreamJob("track_visits", ACTION_FEED.table, _first_events, _merge_visits)
+TRACK_VISITS = StreamJob(
+    name="track_visits",
+    source=ACTION_FEED.table,
+    columns=EVENT,
+    sightings=action_rows,
+    apply=_merge_visits,
+)

@@ -4,7 +4,8 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_key, date_series
 from termhouse.model.operational import AUDITORIUMS, GROUPS, LESSON_TIME, SUBJECTS, USERS
@@ -34,68 +35,34 @@ SOURCE_OF = {
 }
 GROUPS_WITHOUT_YEAR = Table("groups_without_year", {"group_id": "bigint", "group_name": "string"})
 
-_HAS_YEAR = "name RLIKE '^[0-9]{2}'"
-_OPEN_VERSION = ("date(NULL) AS valid_to", "true AS is_current")
+_FIRST_AUTUMN_MONTH = 9
+# Day and month names are padded with spaces to the length of the longest.
+_NAME_WIDTH = 9
 
 
-def calendar_days(days: DataFrame) -> DataFrame:
-    """Describe each ``full_date``. Weeks and weekdays are ISO; names are padded to nine places."""
-    return days.selectExpr(
-        f"{date_key('full_date')} AS date_key",
-        "full_date",
-        "weekday(full_date) + 1 AS day_of_week",
-        "rpad(date_format(full_date, 'EEEE'), 9, ' ') AS day_name",
-        "dayofmonth(full_date) AS day_of_month",
-        "dayofyear(full_date) AS day_of_year",
-        "weekofyear(full_date) AS week_of_year",
-        "month(full_date) AS month",
-        "rpad(date_format(full_date, 'MMMM'), 9, ' ') AS month_name",
-        "quarter(full_date) AS quarter",
-        "year(full_date) AS year",
-        "weekday(full_date) >= 5 AS is_weekend",
-    )
-
-
-def group_keys(snapshot: Snapshot) -> DataFrame:
-    """The ``group_key`` of each ``group_name``."""
-    return snapshot.read(DIM_GROUP).where("is_current").select("group_key", "group_name")
-
-
-def with_group_names(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``group_name`` in the place of ``group_key``."""
-    named = lookup(rows, group_keys(snapshot), ["group_key"], "left")
-    return named.select(*["group_name" if c == "group_key" else c for c in rows.columns])
-
-
-def current_users(snapshot: Snapshot) -> DataFrame:
-    """The ``user_key`` and ``group_key`` that each ``tg_id`` has now."""
-    return snapshot.read(DIM_USER).where("is_current").select("tg_id", "user_key", "group_key")
+def build_dimensions(
+    tx: Transaction,
+    settings: RunSettings,
+    dimensions: Collection[Table] = DIMENSIONS,
+    read: Reader | None = None,
+) -> None:
+    """Add the members that the dimensions lack, from the stored operational tables or ``read``.
 
+    Members are matched by natural key, so their keys outlive a refresh that renumbers those tables.
+    Groups whose name starts with no year are kept, and listed in ``groups_without_year``.
+    """
+    before = tx.frozen()
+    read = read or before.read
 
-def _groups(groups: DataFrame, today: date) -> DataFrame:
-    year = f"if({_HAS_YEAR}, 2000 + int(substr(name, 1, 2)), NULL)"
-    autumn_term = int(today.month >= 9)
-    return groups.selectExpr(
-        "id AS group_id",
-        "name AS group_name",
-        f"{year} AS enrollment_year",
-        f"2 * ({today.year} - {year}) + {autumn_term} AS current_semester",
-        f"DATE '{today}' AS valid_from",
-        *_OPEN_VERSION,
-    )
+    def build(dimension: Table) -> None:
+        tx.append(dimension, _new_members(before, dimension, read, settings))
 
+    def list_odd_names() -> None:
+        groups = read(GROUPS).where(_enrollment_year("name").isNull())
+        tx.replace(GROUPS_WITHOUT_YEAR, groups.toDF(*GROUPS_WITHOUT_YEAR.columns))
 
-def _first_versions(users: DataFrame, groups: DataFrame) -> DataFrame:
-    keys = groups.where("is_current").select("group_name", "group_key")
-    return lookup(users, keys, ["group_name"], "left").selectExpr(
-        "id AS user_id",
-        "tg_id",
-        "1 AS version_no",
-        "group_key",
-        "is_admin",
-        "date(created_at) AS valid_from",
-        *_OPEN_VERSION,
-    )
+    jobs = [partial(build, dimension) for dimension in DIMENSIONS if dimension in dimensions]
+    run_together(tx.spark, [*jobs, list_odd_names] if DIM_GROUP in dimensions else jobs)
 
 
 def _new_members(
@@ -103,41 +70,95 @@ def _new_members(
 ) -> DataFrame:
     if dimension is DIM_DATE:
         series = date_series(settings.calendar_start, settings.calendar_end)
-        days = snapshot.spark.sql(f"SELECT explode({series}) AS full_date")
+        days = snapshot.spark.tvf.explode(series).toDF("full_date")
         return not_stored(snapshot, DIM_DATE, calendar_days(days))
 
     members = read(SOURCE_OF[dimension])
     if dimension is DIM_GROUP:
-        members = _groups(members, settings.run_date)
+        members = _first_group_versions(members, settings.run_date)
     elif dimension is DIM_USER:
         groups = with_stored(snapshot, DIM_GROUP, _new_members(snapshot, DIM_GROUP, read, settings))
-        members = _first_versions(members, groups)
+        members = _first_user_versions(members, groups)
     else:
         members = members.toDF(*[name for name in dimension.columns if name != dimension.serial])
     # The operational id is distinct and positive; shifted past the stored keys it is a new key.
-    key = f"{members.columns[0]} + {snapshot.next_id(dimension) - 1}L AS {dimension.serial}"
-    return not_stored(snapshot, dimension, members).selectExpr(key, "*")
+    key = F.col(members.columns[0]) + (snapshot.next_id(dimension) - 1)
+    return not_stored(snapshot, dimension, members).withColumn(dimension.serial, key)
 
 
-def build_dimensions(
-    tx: Transaction,
-    settings: RunSettings,
-    dimensions: Collection[Table] = DIMENSIONS,
-    read: Reader | None = None,
-) -> None:
-    """Add the members that the dimensions lack, from the stored operational tables or ``read``.
+def calendar_days(days: DataFrame) -> DataFrame:
+    """Describe each ``full_date``. Weeks and weekdays are ISO, but ``year`` is the calendar's."""
+    day = F.col("full_date")
+    return days.select(
+        date_key(day).alias("date_key"),
+        day,
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.rpad(F.date_format(day, "EEEE"), _NAME_WIDTH, " ").alias("day_name"),
+        F.dayofmonth(day).alias("day_of_month"),
+        F.dayofyear(day).alias("day_of_year"),
+        F.weekofyear(day).alias("week_of_year"),
+        F.month(day).alias("month"),
+        F.rpad(F.date_format(day, "MMMM"), _NAME_WIDTH, " ").alias("month_name"),
+        F.quarter(day).alias("quarter"),
+        F.year(day).alias("year"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+    )
 
-    Members are matched by natural key, so their keys outlive a refresh that renumbers those tables.
-    Groups whose name starts with no year are kept, and listed in ``groups_without_year``.
-    """
-    before = tx.frozen()
-    read = read or before.read
 
-    def build(dimension: Table) -> None:
-        tx.append(dimension, _new_members(before, dimension, read, settings))
+def open_version(valid_from: Column) -> list[Column]:
+    """The validity columns of a current version."""
+    return [
+        valid_from.alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    ]
 
-    jobs = [partial(build, dimension) for dimension in DIMENSIONS if dimension in dimensions]
-    if DIM_GROUP in dimensions:
-        odd_names = read(GROUPS).where(f"NOT {_HAS_YEAR}").toDF(*GROUPS_WITHOUT_YEAR.columns)
-        jobs.append(partial(tx.replace, GROUPS_WITHOUT_YEAR, odd_names))
-    run_together(tx.spark, jobs)
+
+def _enrollment_year(name: str) -> Column:
+    """The year that the two leading digits of a group's name stand for, null without them."""
+    return 2000 + F.regexp_substr(name, F.lit("^[0-9]{2}")).cast("int")
+
+
+def _first_group_versions(groups: DataFrame, today: date) -> DataFrame:
+    year = _enrollment_year("name")
+    autumn_term = int(today.month >= _FIRST_AUTUMN_MONTH)
+    return groups.select(
+        F.col("id").alias("group_id"),
+        F.col("name").alias("group_name"),
+        year.alias("enrollment_year"),
+        (2 * (today.year - year) + autumn_term).alias("current_semester"),
+        *open_version(F.lit(today)),
+    )
+
+
+def _first_user_versions(users: DataFrame, groups: DataFrame) -> DataFrame:
+    keys = groups.where("is_current").select("group_name", "group_key")
+    return lookup(users, keys, ["group_name"], "left").select(
+        F.col("id").alias("user_id"),
+        "tg_id",
+        F.lit(1).alias("version_no"),
+        "group_key",
+        "is_admin",
+        *open_version(F.to_date("created_at")),
+    )
+
+
+def group_keys(snapshot: Snapshot) -> DataFrame:
+    """The ``group_key`` of each ``group_name``."""
+    return snapshot.read(DIM_GROUP).where("is_current").select("group_key", "group_name")
+
+
+def with_group_names(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``group_name`` in the place of ``group_key``."""
+    named = lookup(rows, group_keys(snapshot), ["group_key"], "left")
+    return named.select(*["group_name" if c == "group_key" else c for c in rows.columns])
+
+
+def with_accounts(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``tg_id`` of their ``user_key``, be that version current or closed."""
+    return lookup(rows, snapshot.read(DIM_USER).select("user_key", "tg_id"), ["user_key"], "left")
+
+
+def current_users(snapshot: Snapshot) -> DataFrame:
+    """The ``user_key`` and ``group_key`` that each ``tg_id`` has now."""
+    return snapshot.read(DIM_USER).where("is_current").select("tg_id", "user_key", "group_key")

@@ -3,12 +3,11 @@
 A rebuild recomputes the measures, but a row that was stored before keeps its key.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_key, rounded_minutes
-from termhouse.model.feeds import EVENT, LESSON, ROOM
+from termhouse.model.feeds import EVENT, ROOM
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     ACTIVITY_JOURNAL,
@@ -17,19 +16,21 @@ from termhouse.model.warehouse import (
     DIM_AUDITORIUM,
     DIM_LESSON_TIME,
     DIM_SUBJECT,
-    DIM_USER,
     FACT_LESSONS,
     FACT_USER_ACTIONS,
 )
 from termhouse.operational.records import Records
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import with_stable_keys
-from termhouse.sources.scratch import materialise
 from termhouse.sources.store import Snapshot, Transaction
-from termhouse.warehouse.dimensions import current_users, group_keys, with_group_names
+from termhouse.warehouse.dimensions import (
+    current_users,
+    group_keys,
+    with_accounts,
+    with_group_names,
+)
 
 LESSONS_OUTSIDE_CALENDAR = Table("quarantine_fact_lessons")
 ACTIONS_OUTSIDE_CALENDAR = Table("quarantine_fact_user_actions", key=EVENT)
@@ -41,38 +42,62 @@ _LESSON_DIMENSIONS = (DIM_LESSON_TIME, DIM_SUBJECT, DIM_AUDITORIUM)
 
 
 def stamped(rows: DataFrame, settings: RunSettings) -> DataFrame:
-    return rows.selectExpr("*", f"{settings.load_time} AS load_date")
+    """The rows with the run's load time as their ``load_date``."""
+    return rows.withColumn("load_date", settings.load_time)
 
 
 def outside_calendar(rows: DataFrame, day: str, settings: RunSettings) -> DataFrame:
     """The rows that no fact can hold because ``dim_date`` lacks their day."""
-    outside = rows.where(f"NOT {settings.in_calendar(day)}")
-    return outside.selectExpr("*", "'dated outside the calendar' AS reason")
+    outside = rows.where(~settings.in_calendar(day))
+    return outside.withColumn("reason", F.lit("dated outside the calendar"))
 
 
-def keyed_timetable(snapshot: Snapshot, records: Records) -> DataFrame:
-    """The timetable rows that have a slot, with their lesson's dimension keys, computed once."""
-    rows = records.timetable.where("lesson_number IS NOT NULL")
+def keyed_timetable(snapshot: Snapshot, records: Records, settings: RunSettings) -> DataFrame:
+    """The calendar's lessons by dimension keys, one row per attending group and its ``students``.
+
+    A row with a null ``group_key`` stands for no group. Lessons without a slot are left out.
+    """
+    rows = records.timetable_rows.where("lesson_number IS NOT NULL")
+    rows = rows.where(settings.in_calendar("lesson_date"))
+    groups = group_keys(snapshot).join(records.headcounts, "group_name", "left")
+    rows = lookup(rows, groups, ["group_name"], "left")
     # Outer joins: a member that a dimension lacks fails the fact's checks instead of vanishing.
     for dimension in _LESSON_DIMENSIONS:
         keys = snapshot.read(dimension).select(*dimension.key, dimension.serial)
         rows = lookup(rows, keys, dimension.key, "left")
-    return materialise(rows.selectExpr("*", f"{date_key('lesson_date')} AS date_key"))
+    dated = rows.withColumn("date_key", date_key("lesson_date"))
+    return dated.select(*FACT_LESSONS.key, "group_key", "students").distinct()
+
+
+def lesson_measures(timetable: DataFrame) -> DataFrame:
+    """One row per lesson of the ``keyed_timetable``, with the fact's measures."""
+    return timetable.groupBy(*FACT_LESSONS.key).agg(
+        F.count("group_key").alias("total_groups"),
+        F.zeroifnull(F.sum("students")).alias("total_students"),
+        F.isnull("auditorium_key").alias("is_online"),
+    )
+
+
+def attended_lessons(timetable: DataFrame, lessons: DataFrame) -> DataFrame:
+    """Each of the ``lessons`` once per ``group_key`` that attends it in the ``keyed_timetable``."""
+    attending = timetable.where("group_key IS NOT NULL")
+    return lookup(attending, lessons, FACT_LESSONS.key, "left", nulls_match=True)
 
 
 def build_lesson_facts(
     tx: Transaction, records: Records, timetable: DataFrame, settings: RunSettings
 ) -> None:
     """One fact per lesson of the ``keyed_timetable``; any outside the calendar is quarantined."""
-    in_calendar = timetable.where(settings.in_calendar("lesson_date"))
-    lessons = records.audiences(in_calendar, FACT_LESSONS.key)
-    facts = stamped(lessons.selectExpr("*", "auditorium_key IS NULL AS is_online"), settings)
-    strays = outside_calendar(timetable.select(*LESSON).distinct(), "lesson_date", settings)
-    writes = {
-        FACT_LESSONS: with_stable_keys(tx, FACT_LESSONS, facts),
-        LESSONS_OUTSIDE_CALENDAR: strays,
-    }
-    run_together(tx.spark, [partial(tx.replace, *write) for write in writes.items()])
+
+    def write_facts() -> None:
+        facts = stamped(lesson_measures(timetable), settings)
+        tx.replace(FACT_LESSONS, with_stable_keys(tx, FACT_LESSONS, facts))
+
+    def set_aside() -> None:
+        lessons = records.lessons.where("lesson_number IS NOT NULL")
+        tx.replace(LESSONS_OUTSIDE_CALENDAR, outside_calendar(lessons, "lesson_date", settings))
+
+    run_together(tx.spark, [write_facts, set_aside])
 
 
 def build_bridge(tx: Transaction, timetable: DataFrame) -> None:
@@ -81,24 +106,23 @@ def build_bridge(tx: Transaction, timetable: DataFrame) -> None:
     Stored pairs stay as they are and only missing ones are added. A pair whose link has been
     deleted goes, so that each fact always has ``total_groups`` pairs.
     """
-    attended = lookup(timetable, group_keys(tx), ["group_name"])
-    facts = tx.read(FACT_LESSONS).select(*FACT_LESSONS.key, "lesson_key")
-    pairs = lookup(attended, facts, FACT_LESSONS.key, nulls_match=True)
-    pairs = pairs.select(*BRIDGE_GROUP_LESSON.key)
+    pairs = attended_lessons(timetable, tx.read(FACT_LESSONS)).select(*BRIDGE_GROUP_LESSON.key)
     tx.replace(BRIDGE_GROUP_LESSON, with_stable_keys(tx, BRIDGE_GROUP_LESSON, pairs))
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """The activity measures per ``date_key``, ``tg_id`` and ``action_type`` of distinct events."""
-    return summarise(
-        events,
-        [f"{date_key('action_ts')} AS date_key", "tg_id", "action_type"],
-        total_actions="count(1)",
-        total_commands="if(action_type = 'COMMAND', count(1), 0)",
-        total_api_calls="if(action_type = 'API_CALL', count(1), 0)",
-        unique_commands_used="count(DISTINCT if(action_type = 'COMMAND', command_name, NULL))",
-        session_duration_minutes=rounded_minutes("min(action_ts)", "max(action_ts)"),
+    action_type, actions = F.col("action_type"), F.count("*")
+    command = F.when(action_type == "COMMAND", F.col("command_name"))
+    minutes = rounded_minutes(F.min("action_ts"), F.max("action_ts"))
+    days = events.groupBy("tg_id", F.to_date("action_ts").alias("day"), action_type).agg(
+        actions.alias("total_actions"),
+        F.when(action_type == "COMMAND", actions).otherwise(0).alias("total_commands"),
+        F.when(action_type == "API_CALL", actions).otherwise(0).alias("total_api_calls"),
+        F.count_distinct(command).alias("unique_commands_used"),
+        minutes.alias("session_duration_minutes"),
     )
+    return days.withColumn("date_key", date_key("day")).drop("day")
 
 
 def build_activity_facts(tx: Transaction, records: Records, settings: RunSettings) -> None:
@@ -107,13 +131,17 @@ def build_activity_facts(tx: Transaction, records: Records, settings: RunSetting
     Events are aggregated before they meet the user dimension, so a busy account brings only a few
     rows per day to that join.
     """
-    events = records.events().where(settings.in_calendar("date(action_ts)"))
-    facts = lookup(daily_activity(events), current_users(tx), ["tg_id"])
-    facts = with_stable_keys(tx, FACT_USER_ACTIONS, stamped(facts, settings))
-    actions = records.actions().select(*EVENT, "command_name")
-    strays = outside_calendar(actions, "date(action_ts)", settings)
-    writes = {FACT_USER_ACTIONS: facts, ACTIONS_OUTSIDE_CALENDAR: strays}
-    run_together(tx.spark, [partial(tx.replace, *write) for write in writes.items()])
+
+    def write_facts() -> None:
+        events = records.events().where(settings.in_calendar("action_ts"))
+        facts = stamped(lookup(daily_activity(events), current_users(tx), ["tg_id"]), settings)
+        tx.replace(FACT_USER_ACTIONS, with_stable_keys(tx, FACT_USER_ACTIONS, facts))
+
+    def set_aside() -> None:
+        actions = records.actions().select(*EVENT, "command_name")
+        tx.replace(ACTIONS_OUTSIDE_CALENDAR, outside_calendar(actions, "action_ts", settings))
+
+    run_together(tx.spark, [write_facts, set_aside])
     tx.drop(ACTIVITY_JOURNAL)
 
 
@@ -128,7 +156,6 @@ def named_lesson_facts(snapshot: Snapshot) -> DataFrame:
 
 def named_activity_facts(snapshot: Snapshot) -> DataFrame:
     """The stored activity facts, by account and group name."""
-    accounts = snapshot.read(DIM_USER).select("user_key", "tg_id")
-    facts = lookup(snapshot.read(FACT_USER_ACTIONS), accounts, ["user_key"])
+    facts = with_accounts(snapshot, snapshot.read(FACT_USER_ACTIONS))
     columns = ("date_key", "tg_id", "group_key", "action_type", *ACTIVITY_MEASURES)
     return with_group_names(snapshot, facts.select(*columns))

@@ -1,20 +1,27 @@
 """Users moving between groups: new versions in ``dim_user``, and restating what depends on them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.functions.dates import micros_between
+from termhouse.functions.dates import micros_between, midnight
 from termhouse.functions.json_text import string_member
-from termhouse.model.warehouse import DIM_USER, FACT_USER_ACTIONS
+from termhouse.model.warehouse import AGG_WEEKLY_GROUP_METRICS, DIM_USER, FACT_USER_ACTIONS
 from termhouse.operational.records import Records
 from termhouse.operators.joins import lookup
 from termhouse.operators.versions import apply_changes
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import with_stable_keys
 from termhouse.sources.store import Snapshot, TableStore, Transaction
-from termhouse.warehouse.dimensions import current_users, group_keys, with_group_names
+from termhouse.warehouse.dimensions import (
+    current_users,
+    group_keys,
+    open_version,
+    with_group_names,
+)
 from termhouse.warehouse.facts import stamped
-from termhouse.warehouse.rollups import build_weekly_rollup
+from termhouse.warehouse.rollups import weekly_activity, write_weekly_rollup
 
 # How many consecutive values of seq one task may see for a user: a million filings, or a minute
 # where seq counts microseconds.
@@ -28,39 +35,33 @@ def resolved_changes(changes: DataFrame, groups: DataFrame, value: str) -> DataF
     A name that is not there means no group.
     """
     dated = changes.where("tg_id IS NOT NULL AND change_date IS NOT NULL")
-    named = groups.selectExpr("group_name AS new_group_name", value)
-    return lookup(dated, named, ["new_group_name"], "left").selectExpr(
-        "tg_id", "seq", value, "change_date AS valid_from"
-    )
+    named = groups.select(F.col("group_name").alias("new_group_name"), value)
+    resolved = lookup(dated, named, ["new_group_name"], "left")
+    return resolved.select("tg_id", "seq", value, F.col("change_date").alias("valid_from"))
 
 
-def changes_in_log(events: DataFrame) -> DataFrame:
+def changes_in_log(records: Records) -> DataFrame:
     """The transfers that users made themselves, in the shape of the registrar's.
 
     They are the GROUP_CHANGE events whose payload names a group; ``seq`` counts microseconds.
     """
-    return (
-        events.where("action_type = 'GROUP_CHANGE'")
-        .selectExpr(
-            f"""{micros_between("TIMESTAMP_NTZ '1970-01-01'", "action_ts")} AS seq""",
-            "tg_id",
-            f"{string_member('metadata', 'group_name')} AS new_group_name",
-            "date(action_ts) AS change_date",
-        )
-        .where("new_group_name IS NOT NULL")
+    changes = records.payloads("GROUP_CHANGE").select(
+        micros_between(midnight(date(1970, 1, 1)), "action_ts").alias("seq"),
+        "tg_id",
+        string_member("metadata", "group_name").alias("new_group_name"),
+        F.to_date("action_ts").alias("change_date"),
     )
+    return changes.where("new_group_name IS NOT NULL")
 
 
 def user_versions(records: Records, changes: DataFrame) -> DataFrame:
     """The versions that transfers make of the users, by group name, without storing anything."""
-    first_versions = records.users.selectExpr(
+    first_versions = records.users.select(
         "tg_id",
-        "1 AS version_no",
+        F.lit(1).alias("version_no"),
         "group_name",
         "is_admin",
-        "date(created_at) AS valid_from",
-        "date(NULL) AS valid_to",
-        "true AS is_current",
+        *open_version(F.to_date("created_at")),
     )
     moves = resolved_changes(changes, records.groups.toDF("group_name"), "group_name")
     return apply_changes(first_versions, moves, "tg_id", "group_name", FILED_STRETCH)
@@ -92,16 +93,16 @@ def transfer_users(store: TableStore, changes: DataFrame, stretch: int = FILED_S
 def transfer_and_restate(store: TableStore, changes: DataFrame, settings: RunSettings) -> Snapshot:
     """``transfer_users``, and in the same commit move all activity to the current versions.
 
-    The weekly rollup is rebuilt from the restated fact, so nothing is lost under closed versions.
+    The weekly rollup keeps its lessons and takes its activity from the restated fact, so nothing
+    is lost under closed versions.
     """
     with store.transaction() as tx:
-        accounts = tx.read(DIM_USER).select("user_key", "tg_id")
+        old_keys = tx.read(DIM_USER).selectExpr("user_key AS old_key", "tg_id")
         _update_users(tx, changes, FILED_STRETCH)
-        current = current_users(tx).withColumnRenamed("user_key", "current_key")
-        successors = lookup(accounts, current, ["tg_id"])
-        facts = tx.read(FACT_USER_ACTIONS).drop("group_key", "load_date")
-        restated = lookup(facts, successors, ["user_key"])
-        restated = restated.withColumn("user_key", F.col("current_key"))
+        successors = lookup(old_keys, current_users(tx), ["tg_id"])
+        facts = tx.read(FACT_USER_ACTIONS).withColumnRenamed("user_key", "old_key")
+        restated = lookup(facts.drop("group_key"), successors, ["old_key"], "left")
         tx.replace(FACT_USER_ACTIONS, stamped(restated, settings))
-        build_weekly_rollup(tx, settings)
+        activity = weekly_activity(tx.read(FACT_USER_ACTIONS))
+        write_weekly_rollup(tx, tx.read(AGG_WEEKLY_GROUP_METRICS), activity, settings)
     return store.snapshot()

@@ -4,7 +4,10 @@ Each builds the part of the star that it needs in a store of its own, and return
 back from there, with names in the place of dimension keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.table import Table
@@ -18,54 +21,45 @@ from termhouse.model.warehouse import (
     DIM_LESSON_TIME,
     DIM_SUBJECT,
     DIM_USER,
-    FACT_LESSONS,
     FACT_USER_ACTIONS,
 )
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.loading import new_entities
+from termhouse.operational.records import CleanFeeds
 from termhouse.operators.joins import lookup
+from termhouse.session import run_together
 from termhouse.settings import DEFAULT_RUN
 from termhouse.sources.inputs import ParquetInputs
+from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import TableStore, scratch_store
+from termhouse.warehouse import facts, history, rollups
 from termhouse.warehouse.dimensions import (
     SOURCE_OF,
     build_dimensions,
     calendar_days,
     with_group_names,
 )
-from termhouse.warehouse.facts import NAMED_LESSON, named_activity_facts, named_lesson_facts
-from termhouse.warehouse.history import (
-    TIMED_STRETCH,
-    changes_in_log,
-    stored_user_versions,
-    transfer_and_restate,
-    transfer_users,
-)
 from termhouse.warehouse.refresh import refresh_activity
-from termhouse.warehouse.star import build_facts_and_rollups
 
-_LESSON_STAR = (DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME, FACT_LESSONS)
-_BRIDGED_STAR = (*_LESSON_STAR, DIM_GROUP, BRIDGE_GROUP_LESSON)
-_WEEKLY_STAR = (*_BRIDGED_STAR, DIM_USER, FACT_USER_ACTIONS, AGG_WEEKLY_GROUP_METRICS)
+_LESSON_DIMENSIONS = (DIM_GROUP, DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME)
 
 
-def built_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
-    """A new store with just the given warehouse tables, built straight from the cleaned feeds."""
+def built_store(spark: SparkSession, data_dir: str, *dimensions: Table) -> TableStore:
+    """A new store with just the given dimensions, built straight from the cleaned feeds."""
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = scratch_store(spark)
     with store.transaction() as tx:
-        entities = new_entities(tx, feeds, [SOURCE_OF[t] for t in tables if t in SOURCE_OF])
-        build_dimensions(tx, DEFAULT_RUN, tables, read=entities.__getitem__)
-        build_facts_and_rollups(tx, feeds, DEFAULT_RUN, tables)
+        entities = new_entities(tx, feeds, [SOURCE_OF[dimension] for dimension in dimensions])
+        build_dimensions(tx, DEFAULT_RUN, dimensions, read=entities.__getitem__)
     return store
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that would quarantine nothing: every day from the first fact to the last."""
     feeds = CleanFeeds.in_folder(spark, data_dir)
-    taught = feeds.lessons.where("lesson_number IS NOT NULL").select("lesson_date")
+    taught = feeds.lesson_rows.where("lesson_number IS NOT NULL").select("lesson_date")
     days = feeds.active_days().select("day").union(taught)
-    return calendar_days(days.selectExpr("explode(sequence(min(day), max(day))) AS full_date"))
+    span = days.agg(F.sequence(F.min("day"), F.max("day")).alias("span"))
+    return calendar_days(span.select(F.explode("span").alias("full_date")))
 
 
 def dim_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,31 +90,57 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lessons of the calendar, with their numbers of groups and students."""
-    return named_lesson_facts(built_store(spark, data_dir, *_LESSON_STAR).snapshot())
+    feeds = CleanFeeds.in_folder(spark, data_dir)
+    store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
+    with store.transaction() as tx:
+        timetable = facts.keyed_timetable(tx, feeds, DEFAULT_RUN)
+        facts.build_lesson_facts(tx, feeds, timetable, DEFAULT_RUN)
+    return facts.named_lesson_facts(store.snapshot())
 
 
 def bridge_group_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which group attends which lesson fact."""
-    star = built_store(spark, data_dir, *_BRIDGED_STAR).snapshot()
-    lessons = named_lesson_facts(star).select("lesson_key", *NAMED_LESSON)
-    return lookup(with_group_names(star, star.read(BRIDGE_GROUP_LESSON)), lessons, ["lesson_key"])
+    feeds = CleanFeeds.in_folder(spark, data_dir)
+    store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
+    with store.transaction() as tx:
+        timetable = checkpoint(facts.keyed_timetable(tx, feeds, DEFAULT_RUN))
+        facts.build_lesson_facts(tx, feeds, timetable, DEFAULT_RUN)
+        facts.build_bridge(tx, timetable)
+    star = store.snapshot()
+    bridge = with_group_names(star, star.read(BRIDGE_GROUP_LESSON))
+    lessons = facts.named_lesson_facts(star).select("lesson_key", *facts.NAMED_LESSON)
+    return lookup(bridge, lessons, ["lesson_key"], "left")
 
 
 def fact_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per day of the calendar, user and action type."""
-    store = built_store(spark, data_dir, DIM_GROUP, DIM_USER, FACT_USER_ACTIONS)
-    return named_activity_facts(store.snapshot())
+    store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
+    with store.transaction() as tx:
+        facts.build_activity_facts(tx, CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
+    return facts.named_activity_facts(store.snapshot())
 
 
 def weekly_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lessons, class sizes and user activity per week and study group."""
-    star = built_store(spark, data_dir, *_WEEKLY_STAR).snapshot()
-    return with_group_names(star, star.read(AGG_WEEKLY_GROUP_METRICS).drop("load_date"))
+    feeds = CleanFeeds.in_folder(spark, data_dir)
+    store = built_store(spark, data_dir, *_LESSON_DIMENSIONS, DIM_USER)
+    with store.transaction() as tx:
+        halves = [
+            lambda: checkpoint(rollups.teaching_of_records(tx, feeds, DEFAULT_RUN)),
+            lambda: checkpoint(rollups.activity_of_records(tx, feeds, DEFAULT_RUN)),
+        ]
+        rollups.write_weekly_rollup(tx, *run_together(spark, halves), DEFAULT_RUN)
+    metrics = store.read(AGG_WEEKLY_GROUP_METRICS).drop("load_date")
+    return with_group_names(store.snapshot(), metrics)
 
 
 def monthly_subject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lessons, groups, students and rooms per month and subject."""
-    store = built_store(spark, data_dir, *_BRIDGED_STAR, AGG_MONTHLY_SUBJECT_METRICS)
+    feeds = CleanFeeds.in_folder(spark, data_dir)
+    store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
+    with store.transaction() as tx:
+        timetable = checkpoint(facts.keyed_timetable(tx, feeds, DEFAULT_RUN))
+        rollups.write_monthly_rollup(tx, facts.lesson_measures(timetable), timetable, DEFAULT_RUN)
     metrics = store.read(AGG_MONTHLY_SUBJECT_METRICS).drop("load_date")
     named = lookup(metrics, store.read(DIM_SUBJECT), ["subject_key"])
     return named.select(*["subject_name" if c == "subject_key" else c for c in metrics.columns])
@@ -130,32 +150,44 @@ def apply_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user versions after the registrar's transfers are merged into the dimension."""
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     changes = ParquetInputs(spark, data_dir)["group_changes"]
-    return stored_user_versions(transfer_users(store, changes))
+    return history.stored_user_versions(history.transfer_users(store, changes))
 
 
 def user_history_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user versions after the group changes in the activity log are merged instead."""
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
-    changes = changes_in_log(CleanFeeds.in_folder(spark, data_dir).events())
-    return stored_user_versions(transfer_users(store, changes, TIMED_STRETCH))
+    changes = history.changes_in_log(CleanFeeds.in_folder(spark, data_dir))
+    updated = history.transfer_users(store, changes, history.TIMED_STRETCH)
+    return history.stored_user_versions(updated)
 
 
 def weekly_metrics_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly activity of each group once transfers are applied, and how much it moved."""
-    store = built_store(spark, data_dir, *_WEEKLY_STAR)
+    inputs = ParquetInputs(spark, data_dir)
+    feeds = CleanFeeds(inputs)
+    store = built_store(spark, data_dir, *_LESSON_DIMENSIONS, DIM_USER)
+    with store.transaction() as tx:
+        halves = [
+            lambda: checkpoint(rollups.teaching_of_records(tx, feeds, DEFAULT_RUN)),
+            partial(facts.build_activity_facts, tx, feeds, DEFAULT_RUN),
+        ]
+        teaching, _ = run_together(spark, halves)
+        activity = rollups.weekly_activity(tx.read(FACT_USER_ACTIONS))
+        rollups.write_weekly_rollup(tx, teaching, activity, DEFAULT_RUN)
     before = store.read(AGG_WEEKLY_GROUP_METRICS).selectExpr(
         "week_key", "group_key", "total_user_actions_corrected AS actions_before"
     )
-    star = transfer_and_restate(store, ParquetInputs(spark, data_dir)["group_changes"], DEFAULT_RUN)
+
+    star = history.transfer_and_restate(store, inputs["group_changes"], DEFAULT_RUN)
     compared = star.read(AGG_WEEKLY_GROUP_METRICS).join(before, ["week_key", "group_key"])
-    restated = compared.selectExpr(
+    restated = compared.select(
         "week_key",
         "group_key",
         "total_lessons",
         "active_users",
         "total_user_actions",
         "total_user_actions_corrected",
-        "total_user_actions_corrected - actions_before AS actions_delta",
+        (F.col("total_user_actions_corrected") - F.col("actions_before")).alias("actions_delta"),
     )
     return with_group_names(star, restated)
 
@@ -164,11 +196,11 @@ def refresh_activity_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity facts that the last week's exports insert or correct."""
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     exports = ParquetInputs(spark, data_dir)[ACTION_FEED.table]
-    in_backlog = f"export_date <= DATE '{DEFAULT_RUN.days_ago(7)}'"
+    in_backlog = F.col("export_date") <= DEFAULT_RUN.days_ago(7)
     with store.transaction() as tx:
         refresh_activity(tx, exports.where(in_backlog), DEFAULT_RUN)
     with store.transaction() as tx:
-        changes = refresh_activity(tx, exports.where(f"NOT {in_backlog}"), DEFAULT_RUN)
-    cell = ("date_key", "tg_id", "group_key", "action_type")
-    changes = changes.select(*cell, *ACTIVITY_MEASURES, "change_type", "previous_total_actions")
+        changes = refresh_activity(tx, exports.where(~in_backlog), DEFAULT_RUN)
+    row = ("date_key", "tg_id", "group_key", "action_type")
+    changes = changes.select(*row, *ACTIVITY_MEASURES, "change_type", "previous_total_actions")
     return with_group_names(store.snapshot(), changes)

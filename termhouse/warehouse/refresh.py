@@ -4,25 +4,25 @@ A fact row cannot be corrected from its own measures: a repeat must be recognise
 its event a smaller command name. So a narrow journal of the events is kept beside the fact.
 """
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termhouse.model.feeds import EVENT
+from termhouse.model.feeds import EVENT_BY_TIME
 from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.warehouse import ACTIVITY_JOURNAL, ACTIVITY_MEASURES, FACT_USER_ACTIONS
-from termhouse.operational.cleaning import ACTION_REQUIREMENTS
-from termhouse.operators.grouping import keep_first, summarise
+from termhouse.operational.cleaning import action_rows, of_known_users
+from termhouse.operators.grouping import keep_first
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
-from termhouse.operators.screening import accepted
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import days_touched, insert_missing, read_days, upsert
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.merges import insert_missing
+from termhouse.sources.periods import read_touched
+from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Snapshot, Transaction
-from termhouse.warehouse.dimensions import current_users
+from termhouse.warehouse.dimensions import current_users, with_accounts
 from termhouse.warehouse.facts import (
     ACTIONS_OUTSIDE_CALENDAR,
     daily_activity,
@@ -30,31 +30,29 @@ from termhouse.warehouse.facts import (
     stamped,
 )
 
+# A fact row is matched by account, as it may be stored under a version that has since been closed.
+_FACT_ROW = ("tg_id", "date_key", "action_type")
+
 
 def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSettings) -> DataFrame:
     """Upsert the facts that newly delivered rows change, and return just those.
 
-    Each returned row has a ``change_type`` and its ``previous_total_actions``. Only the days that
-    the delivery touches are read and only weeks that change are rewritten. A row that does not
-    change keeps its load time. Actions dated outside the calendar are quarantined.
+    Each returned row has a ``change_type`` and its ``previous_total_actions``. Only the rows that
+    the delivery touches are recomputed, and only weeks with new events are rewritten. A row that
+    does not change keeps its load time. Actions dated outside the calendar are quarantined.
     """
     _open_journal(tx)
-    rows = accepted(raw_actions, ACTION_REQUIREMENTS).select(*ACTIVITY_JOURNAL.columns)
-    arrivals = rows.where(settings.in_calendar(ACTIVITY_JOURNAL.day))
-    days = days_touched(arrivals, ACTIVITY_JOURNAL.day)
-    events = checkpoint(_merged_events(read_days(tx, ACTIVITY_JOURNAL, days), arrivals))
-
-    def upsert_facts() -> DataFrame:
-        return upsert(tx, FACT_USER_ACTIONS, stamped(_changed_facts(tx, events, days), settings))
+    rows = action_rows(raw_actions).select(*ACTIVITY_JOURNAL.columns)
+    rows = of_known_users(rows, current_users(tx))
 
-    def quarantine_strays() -> None:
-        distinct = summarise(rows, EVENT, command_name="min(command_name)")
-        strays = outside_calendar(distinct, ACTIVITY_JOURNAL.day, settings)
-        of_users = lookup(strays, current_users(tx).select("tg_id"), ["tg_id"], "semi")
-        insert_missing(tx, ACTIONS_OUTSIDE_CALENDAR, of_users)
+    def set_aside() -> None:
+        events = keep_first(rows, EVENT_BY_TIME, ["command_name"])
+        strays = outside_calendar(events, "action_ts", settings)
+        insert_missing(tx, ACTIONS_OUTSIDE_CALENDAR, strays)
 
-    extend_journal = partial(tx.append, ACTIVITY_JOURNAL, events.where("is_news"))
-    return run_together(tx.spark, [upsert_facts, extend_journal, quarantine_strays])[0]
+    upsert = partial(_upsert_facts, tx, rows.where(settings.in_calendar("action_ts")), settings)
+    changes, _ = run_together(tx.spark, [upsert, set_aside])
+    return changes
 
 
 def _open_journal(tx: Transaction) -> None:
@@ -66,33 +64,46 @@ def _open_journal(tx: Transaction) -> None:
         tx.append(ACTIVITY_JOURNAL, tx.read(USER_ACTIONS))
 
 
-def _merged_events(journal: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """All events of the fact rows that the arrivals touch; ``is_news`` if the journal is behind."""
-    cell = ("day", "tg_id", "action_type")
-    day = f"{ACTIVITY_JOURNAL.day} AS day"
-    touched = arrivals.selectExpr(day, "tg_id", "action_type").distinct()
-    known = lookup(journal.selectExpr("*", day), touched, cell, "semi")
-    rows = known.selectExpr(*arrivals.columns, "false AS is_news").union(
-        arrivals.selectExpr("*", "true AS is_news")
-    )
-    return keep_first(rows, EVENT, ["command_name", "is_news"])
-
-
-def _changed_facts(snapshot: Snapshot, events: DataFrame, days: list[date]) -> DataFrame:
+def _upsert_facts(tx: Transaction, arrivals: DataFrame, settings: RunSettings) -> DataFrame:
     fact = FACT_USER_ACTIONS
-    measures = f"struct({', '.join(ACTIVITY_MEASURES)})"
-    stored = read_days(snapshot, fact, days).selectExpr(
-        *fact.key, fact.serial, f"{measures} AS previous"
-    )
-    current = lookup(daily_activity(events), current_users(snapshot), ["tg_id"])
-    changed = (
-        lookup(current, stored, fact.key, "left")
-        .where(f"NOT previous <=> {measures}")
-        .selectExpr(
-            *current.columns,
-            fact.serial,
-            "if(previous IS NULL, 'inserted', 'updated') AS change_type",
-            "previous.total_actions AS previous_total_actions",
-        )
+    weeks_with_news = fact.parts_of(F.when(F.col("is_news"), F.col("action_ts")))
+    events, weeks = measured(checkpoint, _merged_events(tx, arrivals), weeks_with_news)
+    recomputed = daily_activity(events.where(fact.in_parts("action_ts", weeks)))
+    merged = _merged_facts(tx, tx.read(fact, weeks), stamped(recomputed, settings))
+
+    keyed = with_sparse_keys(merged, _FACT_ROW, fact.serial, tx.next_id(fact))
+    extend_journal = partial(tx.append, ACTIVITY_JOURNAL, events.where("is_news"))
+    if weeks:
+        run_together(tx.spark, [partial(tx.replace, fact, keyed, weeks), extend_journal])
+    return merged.where("change_type IS NOT NULL").drop(fact.serial)
+
+
+def _merged_events(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
+    """All events of the accounts and days that arrivals touch; ``is_news`` if not yet journaled."""
+    touched = arrivals.select("tg_id", F.to_date("action_ts").alias("day"))
+    known = read_touched(snapshot, ACTIVITY_JOURNAL, touched).withColumn("is_news", F.lit(False))
+    rows = known.union(arrivals.withColumn("is_news", F.lit(True)))
+    return keep_first(rows, EVENT_BY_TIME, ["command_name", "is_news"])
+
+
+def _merged_facts(snapshot: Snapshot, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The stored facts, overlaid with the recomputed ones that are new or differ in a measure."""
+
+    def measures(side: str) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in ACTIVITY_MEASURES])
+
+    values = F.struct("user_key", "group_key", *ACTIVITY_MEASURES, "load_date")
+    old = with_accounts(snapshot, stored).select(*_FACT_ROW, "action_key", values.alias("old"))
+    current = lookup(recomputed, current_users(snapshot), ["tg_id"], "left")
+    new = current.select(*_FACT_ROW, values.alias("new"))
+
+    is_changed = F.isnotnull("new") & ~measures("old").eqNullSafe(measures("new"))
+    change_type = F.when(F.isnull("old"), "inserted").when(is_changed, "updated")
+    merged = old.join(new, list(_FACT_ROW), "full").select(
+        *_FACT_ROW,
+        "action_key",
+        F.when(is_changed, F.col("new")).otherwise(F.col("old")).alias("fact"),
+        change_type.alias("change_type"),
+        F.col("old.total_actions").alias("previous_total_actions"),
     )
-    return with_sparse_keys(changed, fact.key, fact.serial, snapshot.next_id(fact))
+    return merged.select("*", "fact.*").drop("fact")

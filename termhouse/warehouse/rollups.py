@@ -1,11 +1,12 @@
-"""The weekly and monthly rollups of the stored facts.
+"""The weekly and monthly rollups.
 
 Each has one legacy measure that existing dashboards expect, inflated as if lessons had been joined
 to activity or to groups before summing. It is computed by multiplication, without that join, and
 the plain figure stands beside it as ``..._corrected``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_key, date_of_key, week_start
 from termhouse.model.warehouse import (
@@ -15,69 +16,110 @@ from termhouse.model.warehouse import (
     FACT_LESSONS,
     FACT_USER_ACTIONS,
 )
-from termhouse.operators.grouping import summarise
+from termhouse.operational.records import Records
 from termhouse.operators.joins import lookup
+from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.store import Transaction
-from termhouse.warehouse.facts import stamped
-
-_WEEK_KEY = f"{date_key(week_start(date_of_key('date_key')))} AS week_key"
-_MONTH_KEY = "date_key - date_key % 100 + 1 AS month_key"
-
-
-def weekly_metrics(lessons: DataFrame, bridge: DataFrame, activity: DataFrame) -> DataFrame:
-    """Lessons and activity per week and group. A week without lessons has no row."""
-    taught = summarise(
-        lookup(bridge, lessons, ["lesson_key"]),
-        [_WEEK_KEY, "group_key"],
-        total_lessons="count(1)",
-        total_lectures="count_if(lesson_type = 'LECTURE')",
-        total_practices="count_if(lesson_type = 'PRACTICE')",
-        total_labs="count_if(lesson_type = 'LAB')",
-        total_seminars="count_if(lesson_type = 'SEMINAR')",
-        unique_subjects="count(DISTINCT subject_key)",
-        unique_auditoriums="count(DISTINCT auditorium_key)",
-        avg_students_per_lesson="round(CAST(sum(total_students) AS decimal(20, 0)) / count(1), 2)",
-    )
-    active = summarise(
-        activity.where("group_key IS NOT NULL"),
-        [_WEEK_KEY, "group_key"],
-        users="count(DISTINCT user_key)",
-        actions="sum(total_actions)",
-    )
-    return taught.join(active, ["week_key", "group_key"], "left").selectExpr(
-        *taught.columns,
-        "coalesce(users, 0) AS active_users",
-        "coalesce(actions, 0) * total_lessons AS total_user_actions",
-        "coalesce(actions, 0) AS total_user_actions_corrected",
-    )
+from termhouse.sources.scratch import checkpoint
+from termhouse.sources.store import Snapshot, Transaction
+from termhouse.warehouse.dimensions import current_users
+from termhouse.warehouse.facts import attended_lessons, keyed_timetable, lesson_measures, stamped
+
+
+def build_rollups(tx: Transaction, settings: RunSettings) -> None:
+    """Rebuild both rollups from the stored facts."""
+    lessons = tx.read(FACT_LESSONS)
+    attended = lookup(tx.read(BRIDGE_GROUP_LESSON), lessons, ["lesson_key"], "left")
+
+    def weekly() -> None:
+        activity = weekly_activity(tx.read(FACT_USER_ACTIONS))
+        write_weekly_rollup(tx, weekly_teaching(attended), activity, settings)
+
+    def monthly() -> None:
+        write_monthly_rollup(tx, lessons, attended, settings)
+
+    run_together(tx.spark, [weekly, monthly])
+
+
+def _week_key() -> Column:
+    return date_key(week_start(date_of_key("date_key"))).alias("week_key")
 
 
-def monthly_metrics(lessons: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Lessons per month and subject, including those that no group attends."""
-    taught = summarise(
-        lessons,
-        [_MONTH_KEY, "subject_key"],
-        total_lessons="count(1)",
-        total_students="sum(total_students * total_groups)",
-        total_students_corrected="sum(total_students)",
-        unique_auditoriums="count(DISTINCT auditorium_key)",
+def weekly_teaching(attended: DataFrame) -> DataFrame:
+    """The lesson measures per week and group, from lesson facts repeated per attending group."""
+    lesson_type = F.col("lesson_type")
+    mean_students = F.sum("total_students").cast("decimal(20,0)") / F.count("*")
+    return attended.groupBy(_week_key(), "group_key").agg(
+        F.count("*").alias("total_lessons"),
+        F.count_if(lesson_type == "LECTURE").alias("total_lectures"),
+        F.count_if(lesson_type == "PRACTICE").alias("total_practices"),
+        F.count_if(lesson_type == "LAB").alias("total_labs"),
+        F.count_if(lesson_type == "SEMINAR").alias("total_seminars"),
+        F.count_distinct("subject_key").alias("unique_subjects"),
+        F.count_distinct("auditorium_key").alias("unique_auditoriums"),
+        F.round(mean_students, 2).alias("avg_students_per_lesson"),
     )
-    attended = summarise(
-        lookup(bridge, lessons, ["lesson_key"]),
-        [_MONTH_KEY, "subject_key"],
-        attending="count(DISTINCT group_key)",
+
+
+def weekly_activity(facts: DataFrame) -> DataFrame:
+    """The ``users`` and ``actions`` per week and group of some activity facts."""
+    return (
+        facts.where("group_key IS NOT NULL")
+        .groupBy(_week_key(), "group_key")
+        .agg(F.count_distinct("user_key").alias("users"), F.sum("total_actions").alias("actions"))
     )
-    return taught.join(attended, ["month_key", "subject_key"], "left").selectExpr(
-        *taught.columns, "coalesce(attending, 0) AS total_groups"
+
+
+def teaching_of_records(snapshot: Snapshot, records: Records, settings: RunSettings) -> DataFrame:
+    """``weekly_teaching`` for a store that has the dimensions but keeps no lesson facts."""
+    timetable = checkpoint(keyed_timetable(snapshot, records, settings))
+    return weekly_teaching(attended_lessons(timetable, lesson_measures(timetable)))
+
+
+def activity_of_records(snapshot: Snapshot, records: Records, settings: RunSettings) -> DataFrame:
+    """``weekly_activity`` for a store that has the dimensions but keeps no activity facts."""
+    return (
+        records.events()
+        .where(settings.in_calendar("action_ts"))
+        .groupBy("tg_id", week_start("action_ts").alias("week"))
+        .count()
+        .join(current_users(snapshot).where("group_key IS NOT NULL"), "tg_id")
+        .groupBy(date_key("week").alias("week_key"), "group_key")
+        .agg(F.count("*").alias("users"), F.sum("count").alias("actions"))
     )
 
 
-def build_weekly_rollup(tx: Transaction, settings: RunSettings) -> None:
-    facts = map(tx.read, (FACT_LESSONS, BRIDGE_GROUP_LESSON, FACT_USER_ACTIONS))
-    tx.replace(AGG_WEEKLY_GROUP_METRICS, stamped(weekly_metrics(*facts), settings))
+def write_weekly_rollup(
+    tx: Transaction, teaching: DataFrame, activity: DataFrame, settings: RunSettings
+) -> None:
+    """Store ``weekly_teaching`` with ``weekly_activity``. A week without lessons has no row."""
+    actions = F.zeroifnull("actions")
+    metrics = teaching.join(activity, ["week_key", "group_key"], "left").withColumns(
+        {
+            "active_users": F.zeroifnull("users"),
+            "total_user_actions": actions * F.col("total_lessons"),
+            "total_user_actions_corrected": actions,
+        }
+    )
+    tx.replace(AGG_WEEKLY_GROUP_METRICS, stamped(metrics, settings))
+
 
+def write_monthly_rollup(
+    tx: Transaction, lessons: DataFrame, attended: DataFrame, settings: RunSettings
+) -> None:
+    """Store lesson facts per month and subject, including those that no group attends.
 
-def build_monthly_rollup(tx: Transaction, settings: RunSettings) -> None:
-    facts = map(tx.read, (FACT_LESSONS, BRIDGE_GROUP_LESSON))
-    tx.replace(AGG_MONTHLY_SUBJECT_METRICS, stamped(monthly_metrics(*facts), settings))
+    ``attended`` holds the same lessons once per attending ``group_key``.
+    """
+    month_key = (F.col("date_key") - F.col("date_key") % 100 + 1).alias("month_key")
+    taught = lessons.groupBy(month_key, "subject_key").agg(
+        F.count("*").alias("total_lessons"),
+        F.sum(F.col("total_students") * F.col("total_groups")).alias("total_students"),
+        F.sum("total_students").alias("total_students_corrected"),
+        F.count_distinct("auditorium_key").alias("unique_auditoriums"),
+    )
+    groups = attended.groupBy(month_key, "subject_key").agg(
+        F.count_distinct("group_key").alias("total_groups")
+    )
+    metrics = taught.join(groups, ["month_key", "subject_key"], "left").fillna(0, ["total_groups"])
+    tx.replace(AGG_MONTHLY_SUBJECT_METRICS, stamped(metrics, settings))

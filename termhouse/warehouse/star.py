@@ -1,26 +1,22 @@
 """Building the whole star from the stored operational tables."""
 
-from collections.abc import Collection
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     AGG_MONTHLY_SUBJECT_METRICS,
     AGG_WEEKLY_GROUP_METRICS,
-    BRIDGE_GROUP_LESSON,
     FACT_LESSONS,
     FACT_USER_ACTIONS,
-    FACTS,
-    ROLLUPS,
     WAREHOUSE_TABLES,
 )
-from termhouse.operational.records import Records, StoredRecords
-from termhouse.operators.grouping import tally
+from termhouse.operational.records import StoredRecords
+from termhouse.operators.grouping import count_of, union_all
 from termhouse.operators.integrity import verify_keys
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
+from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Snapshot, TableStore, Transaction
 from termhouse.warehouse.dimensions import build_dimensions
 from termhouse.warehouse.facts import (
@@ -31,7 +27,7 @@ from termhouse.warehouse.facts import (
     build_lesson_facts,
     keyed_timetable,
 )
-from termhouse.warehouse.rollups import build_monthly_rollup, build_weekly_rollup
+from termhouse.warehouse.rollups import build_rollups
 
 _CONTROL_MEASURES = {
     FACT_LESSONS: "total_students",
@@ -42,51 +38,46 @@ _CONTROL_MEASURES = {
 _QUARANTINE = {FACT_LESSONS: LESSONS_OUTSIDE_CALENDAR, FACT_USER_ACTIONS: ACTIONS_OUTSIDE_CALENDAR}
 
 
-def build_facts_and_rollups(
-    tx: Transaction,
-    records: Records,
-    settings: RunSettings,
-    tables: Collection[Table] = FACTS + ROLLUPS,
-) -> None:
-    """Rebuild the given tables on the stored dimensions."""
-
-    def build_lessons() -> None:
-        if FACT_LESSONS in tables:
-            timetable = keyed_timetable(tx, records)
-            build_lesson_facts(tx, records, timetable, settings)
-            if BRIDGE_GROUP_LESSON in tables:
-                build_bridge(tx, timetable)
-
-    def build_activity() -> None:
-        if FACT_USER_ACTIONS in tables:
-            build_activity_facts(tx, records, settings)
-
-    run_together(tx.spark, [build_lessons, build_activity])
-    rollups = zip(ROLLUPS, (build_weekly_rollup, build_monthly_rollup))
-    run_together(tx.spark, [partial(build, tx, settings) for t, build in rollups if t in tables])
-
-
 def build_star(store: TableStore, settings: RunSettings) -> Snapshot:
     """Build all eleven tables, and publish them together once their keys are verified."""
     with store.transaction() as tx:
         build_dimensions(tx, settings)
-        build_facts_and_rollups(tx, StoredRecords(tx), settings)
+        build_facts_and_rollups(tx, settings)
         verify_keys(tx.read, WAREHOUSE_TABLES)
     return store.snapshot()
 
 
+def build_facts_and_rollups(tx: Transaction, settings: RunSettings) -> None:
+    """Rebuild the two facts, the bridge and the two rollups on the stored dimensions."""
+    records = StoredRecords(tx.frozen())
+
+    def build_lessons() -> None:
+        timetable = checkpoint(keyed_timetable(tx, records, settings))
+        build_lesson_facts(tx, records, timetable, settings)
+        build_bridge(tx, timetable)
+
+    def build_activity() -> None:
+        build_activity_facts(tx, records, settings)
+
+    run_together(tx.spark, [build_lessons, build_activity])
+    build_rollups(tx, settings)
+
+
 def reconciliation(snapshot: Snapshot) -> DataFrame:
     """Per table: its rows, the sum of its main measure, and what fell outside the calendar.
 
     In a sound star the weekly total equals the bridge's rows, and the monthly total the lessons'.
     """
-    frames = []
-    for table in WAREHOUSE_TABLES:
-        measures = {"row_count": "1", "outside_calendar": "0"}
-        if table in _CONTROL_MEASURES:
-            measures["control_total"] = _CONTROL_MEASURES[table]
-        frames.append((table.name, snapshot.read(table), measures))
-    for table, strays in _QUARANTINE.items():
-        frames.append((table.name, snapshot.read(strays), {"outside_calendar": "1"}))
-    totals = tally("table_name", frames)
-    return totals.select("table_name", "row_count", "control_total", "outside_calendar")
+
+    def totals(table: Table) -> DataFrame:
+        measure = _CONTROL_MEASURES.get(table)
+        control_total = F.zeroifnull(F.sum(measure)) if measure else F.lit(None)
+        strays = count_of(snapshot.read(_QUARANTINE[table])) if table in _QUARANTINE else F.lit(0)
+        counted = snapshot.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            control_total.alias("control_total"),
+        )
+        return counted.withColumn("outside_calendar", strays)
+
+    return union_all(map(totals, WAREHOUSE_TABLES))

@@ -15,7 +15,7 @@ from termhouse.delivery.intake import (
     staging_report,
 )
 from termhouse.model.feeds import FEEDS
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.sources.inputs import CsvInputs, ParquetInputs, SchemaMismatchError, export_csv
 from tests.campus import SETTINGS
 from tests.support import bag, frame, rows_of, session_settings

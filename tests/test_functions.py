@@ -5,16 +5,25 @@ from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
 
+from pyspark.sql import functions as F
+
 from termhouse.functions.csv_text import fault
-from termhouse.functions.dates import at_time, date_key, date_of_key, rounded_minutes, week_start
+from termhouse.functions.dates import (
+    at_time,
+    date_key,
+    date_of_key,
+    midnight,
+    rounded_minutes,
+    week_start,
+)
 from termhouse.functions.json_text import is_json, string_member
 from termhouse.model.feeds import Field
 from tests.support import frame
 
 
-def evaluate(spark, sql, values, kind="string"):
+def evaluate(spark, expression, values, kind="string"):
     rows = frame(spark, f"value {kind}", [(value,) for value in values])
-    return dict(rows.selectExpr("value", f"{sql} AS result").collect())
+    return dict(rows.select("value", expression).collect())
 
 
 def python_accepts(text):
@@ -57,8 +66,9 @@ def test_string_member_takes_only_strings_and_the_last_of_a_repeated_name(spark)
 
 
 def test_integers_must_be_plain_digits_that_fit(spark):
-    sound, bad = ["-2147483648", "+007", None], ["2147483648", " 1", "1\n", "1.0", "", "-", "\u0661"]
-    faults = evaluate(spark, fault("value", Field("n", "int")), sound + bad)
+    sound = ["-2147483648", "+007", None]
+    bad = ["2147483648", " 1", "1\n", "1.0", "", "-", "\u0661"]
+    faults = evaluate(spark, fault(F.col("value"), Field("n", "int")), sound + bad)
     assert faults == dict.fromkeys(sound) | dict.fromkeys(bad, "integer")
 
 
@@ -73,11 +83,11 @@ def test_half_minutes_round_up(spark):
     start = datetime(2026, 5, 1)
     seconds = {0: 0, 29.999999: 0, 30: 1, 149.999999: 2, 150: 3}
     expected = {start + timedelta(seconds=gap): minutes for gap, minutes in seconds.items()}
-    sql = rounded_minutes(f"TIMESTAMP_NTZ '{start}'", "value")
-    assert evaluate(spark, sql, expected, "timestamp_ntz") == expected
+    minutes = rounded_minutes(midnight(start.date()), "value")
+    assert evaluate(spark, minutes, expected, "timestamp_ntz") == expected
 
 
 def test_a_time_that_the_session_zone_skips_is_kept(spark):
     day = date(2026, 9, 6)
-    times = evaluate(spark, at_time("value", "'00:30:00'"), [day], "date")
+    times = evaluate(spark, at_time("value", F.lit("00:30:00")), [day], "date")
     assert times == {day: datetime(2026, 9, 6, 0, 30)}

@@ -14,7 +14,7 @@ from termhouse.learning.automation import automation_scores
 from termhouse.learning.inactivity import inactivity_risk
 from termhouse.learning.load_forecast import forecast_week
 from termhouse.learning.suggestions import likely_next_commands
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.sources.inputs import ParquetInputs
 from tests.support import Tables, bag, frame, rows_of
 

@@ -15,7 +15,6 @@ from termhouse.model.operational import (
     USERS,
 )
 from termhouse.operational.appending import append_exports, append_users
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.deleting import apply_delete_requests
 from termhouse.operational.loading import (
     QUARANTINE,
@@ -23,6 +22,7 @@ from termhouse.operational.loading import (
     merge_delivery,
     refresh_operational,
 )
+from termhouse.operational.records import CleanFeeds
 from termhouse.sources.inputs import SchemaMismatchError
 from tests.campus import MONDAY, SETTINGS, campus
 from tests.support import bag, frame, rows_of

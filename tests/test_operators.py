@@ -76,7 +76,7 @@ def test_earliest_answer_includes_both_ends_of_its_reach(spark):
         frame(spark, "key int, asked_at timestamp_ntz", questions),
         frame(spark, "key int, answered_at timestamp_ntz", answers),
         "key",
-        seconds=5,
+        within_seconds=5,
     )
 
     def answer(key, asked):

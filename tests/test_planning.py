@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from termhouse.operational.cleaning import CleanFeeds
+from termhouse.operational.records import CleanFeeds
 from termhouse.planning import queries
 from termhouse.planning.repair import repaired_timetable
 from termhouse.settings import RunSettings

@@ -1,9 +1,9 @@
 """The shape of plans when nothing can be broadcast and one key is hot."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from termhouse.analytics import queries as analytics
-from termhouse.operators.grouping import summarise
 from termhouse.operators.joins import lookup
 from termhouse.reports import queries as reports
 from tests.support import SPREAD_OUT, final_plan, session_settings
@@ -22,10 +22,10 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, how):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
     )
-    table = summarise(spark.range(5000), ["id DIV 2 AS key"], size="count(1)")
+    table = spark.range(5000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     with session_settings(spark, SPREAD_OUT | SMALL_TASKS):
         joined = lookup(rows, table, ["key"], how).selectExpr("key", "hash(*) AS all_columns")
-        tops = summarise(joined, ["key"], top="max(all_columns)")
+        tops = joined.groupBy("key").agg(F.max("all_columns").alias("top"))
         assert "skew=true" in final_plan(tops.where("top = 0"))
 
 

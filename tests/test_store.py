@@ -7,12 +7,15 @@ import pytest
 from termhouse.model.operational import AUDITORIUMS, GROUP_LESSON, GROUPS, SUBJECTS
 from termhouse.model.table import IntegrityError, Table
 from termhouse.operators.integrity import verify_keys
-from termhouse.sources.merges import insert_missing, read_since, upsert
+from termhouse.sources.merges import insert_missing, upsert
+from termhouse.sources.periods import read_since
 from termhouse.sources.scratch import materialise
 from termhouse.sources.store import MissingTableError, TableStore
 from tests.support import bag, frame, rows_of
 
-DIARY = Table("diary", {"day": "date", "note": "string"}, key=("day",), day="day", period="week")
+DIARY = Table(
+    "diary", {"day": "date", "note": "string"}, key=("day",), dated_by="day", period="week"
+)
 
 
 def names(spark, *values):

@@ -5,15 +5,17 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from termhouse.model.warehouse import DIM_GROUP, DIM_USER
 from termhouse.plain_sql import statement
 from termhouse.sources.folders import Folder
 from termhouse.sources.inputs import ParquetInputs
+from termhouse.streaming.backfill import replay
 from termhouse.streaming.counters import COUNT_DAILY_USERS, DAILY_ACTIVITY
 from termhouse.streaming.loads import TRANSFER_USERS
 from termhouse.streaming.replies import COMMAND_REPLIES, PAIR_REPLIES
-from termhouse.streaming.runner import replay, start_stream
+from termhouse.streaming.runner import start_stream
 from termhouse.streaming.visits import TRACK_VISITS, USER_VISITS
 from termhouse.warehouse.history import stored_user_versions, transfer_users
 from termhouse.warehouse.queries import built_store
@@ -85,7 +87,7 @@ def test_commands_and_calls_find_each_other_across_batches_and_midnight(loaded,
 def test_transfers_take_effect_in_filing_order_however_they_arrive(spark, tables):
     store = built_store(spark, tables.folder, DIM_GROUP, DIM_USER)
     changes = ParquetInputs(spark, tables.folder)["group_changes"]
-    versions = stored_user_versions(replay(store, TRANSFER_USERS, changes, arrival="hash(seq)"))
+    versions = stored_user_versions(replay(store, TRANSFER_USERS, changes, arrival=F.hash("seq")))
     tables.assert_matches(versions, statement("apply_group_changes"))
     assert max(rows_of(store.read(DIM_USER), "user_key").values()) == 1
 

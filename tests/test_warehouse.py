@@ -15,9 +15,9 @@ from termhouse.model.warehouse import (
     FACT_USER_ACTIONS,
     WAREHOUSE_TABLES,
 )
-from termhouse.operational.cleaning import CleanFeeds
 from termhouse.operational.deleting import delete_rows
 from termhouse.operational.loading import refresh_operational
+from termhouse.operational.records import CleanFeeds
 from termhouse.settings import RunSettings
 from termhouse.warehouse.dimensions import GROUPS_WITHOUT_YEAR
 from termhouse.warehouse.facts import ACTIONS_OUTSIDE_CALENDAR, LESSONS_OUTSIDE_CALENDAR
