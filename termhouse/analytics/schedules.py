@@ -100,22 +100,20 @@ def publish_timetables(store: TableStore, records: Records, day: date) -> DataFr
     return store.read(STUDENT_TIMETABLES, [week])
 
 
-def _requested_ranges(calls: DataFrame) -> DataFrame:
-    """The API calls that ask for a real day or range of days, with its first and last date."""
+def _requested_ranges(records: Records) -> DataFrame:
+    """The users' API calls that ask for a real day or range, with its ends and the user's group."""
     members = ("search_date", "start_date", "end_date")
-    payload = F.from_json("metadata", ", ".join(f"{member} string" for member in members))
-    # As a generator's output, the payload is parsed once rather than once per use of a member.
-    return (
-        calls.select("tg_id", "action_ts", F.inline(F.array(payload)))
+    ranges = (
+        records.payloads("API_CALL")
+        .select("tg_id", "action_ts", F.json_tuple("metadata", *members).alias(*members))
         .withColumns({member: strict_date(member) for member in members})
-        .select(
-            "tg_id",
-            "action_ts",
-            F.coalesce("search_date", "start_date").alias("first_date"),
-            F.coalesce("search_date", "end_date").alias("last_date"),
-        )
-        .where("first_date IS NOT NULL AND last_date IS NOT NULL")
+        .withColumn("first_date", F.coalesce("search_date", "start_date"))
+        .withColumn("last_date", F.coalesce("search_date", "end_date"))
     )
+    # Spark underrates the size of parsed rows. Only an outer join keeps it from broadcasting them.
+    users = records.users.select("tg_id", "group_name", F.lit(True).alias("is_user"))
+    calls = lookup(ranges, users, ["tg_id"], "left")
+    return calls.dropna(subset=["is_user", "first_date", "last_date"])
 
 
 def replayed_lookups(records: Records) -> DataFrame:
@@ -131,15 +129,12 @@ def replayed_lookups(records: Records) -> DataFrame:
         .groupBy("group_name")
         .agg(F.map_from_entries(entries).alias("diary"))
     )
-    users = records.users.select("tg_id", "group_name")
-    calls = lookup(_requested_ranges(records.payloads("API_CALL")), users, ["tg_id"])
-
     first, last = F.col("first_date"), F.col("last_date")
     in_range = F.map_values(F.map_filter("diary", lambda day, _: (day >= first) & (day <= last)))
     found = F.when(first == last, F.col("diary")[first]).otherwise(
         F.aggregate(in_range, F.lit(0).cast("bigint"), lambda total, lessons: total + lessons)
     )
-    return lookup(calls, diaries, ["group_name"], "left").select(
+    return lookup(_requested_ranges(records), diaries, ["group_name"], "left").select(
         "tg_id",
         "action_ts",
         first,

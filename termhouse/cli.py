@@ -8,12 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.delivery.files import read_lines
-from termhouse.delivery.intake import stage_files, staged_inputs, staging_report
+from termhouse.delivery.intake import load_delivery, staging_report
 from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.operational import OPERATIONAL_TABLES
+from termhouse.model.warehouse import ACTIVITY_JOURNAL, WAREHOUSE_TABLES
 from termhouse.operational.appending import append_exports
 from termhouse.operational.deleting import apply_delete_requests
-from termhouse.operational.loading import load_account, merge_delivery, refresh_operational
+from termhouse.operational.loading import (
+    QUARANTINE,
+    load_account,
+    refresh_operational,
+    rejections_by_reason,
+)
 from termhouse.operational.records import CleanFeeds
 from termhouse.plans.full_load import bootstrap
 from termhouse.plans.inventory import inventory, smoke_check
@@ -22,102 +28,156 @@ from termhouse.session import session_builder
 from termhouse.settings import DEFAULT_RUN, RunSettings
 from termhouse.sources.inputs import CsvInputs, ParquetInputs
 from termhouse.sources.store import TableStore
+from termhouse.sources.upkeep import compact, unused_folders
+from termhouse.streaming import counters, loads, replies, visits
+from termhouse.streaming.runner import StreamJob, start_stream
+from termhouse.warehouse.facts import ACTIONS_OUTSIDE_CALENDAR
 from termhouse.warehouse.history import transfer_and_restate
 from termhouse.warehouse.star import build_star, reconciliation
 
-Command = Callable[[TableStore, RunSettings, Namespace], DataFrame]
+# A command may return a summary to print. Its docstring is its help text.
+Command = Callable[[TableStore, Namespace], DataFrame | None]
 
+_SUMMARY_ROWS = 1000
+_APPENDED_TABLES = (
+    *OPERATIONAL_TABLES,
+    *QUARANTINE.values(),
+    *WAREHOUSE_TABLES,
+    ACTIVITY_JOURNAL,
+    ACTIONS_OUTSIDE_CALENDAR,
+    loads.TRANSFER_JOURNAL,
+    replies.API_CALLS,
+)
 
-def _bootstrap(store: TableStore, settings: RunSettings, options: Namespace) -> DataFrame:
-    """take a folder of CSV feeds to tables, star and reports, or finish doing so"""
-    return inventory(bootstrap(store.spark, options.input, options.store, settings))
 
+def _settings(options: Namespace) -> RunSettings:
+    return RunSettings(options.run_date, options.calendar_start, options.calendar_end)
 
-def _refresh(store: TableStore, settings: RunSettings, options: Namespace) -> DataFrame:
-    """replace the operational tables from a full export"""
+
+def _stream_jobs(settings: RunSettings) -> dict[str, StreamJob]:
+    jobs = (
+        loads.LOG_EVENTS,
+        loads.TRANSFER_USERS,
+        loads.upsert_activity_facts(settings),
+        counters.COUNT_DAILY_USERS,
+        counters.COUNT_COMMAND_WINDOWS,
+        visits.TRACK_VISITS,
+        replies.PAIR_REPLIES,
+    )
+    return {job.name: job for job in jobs}
+
+
+def _bootstrap(store: TableStore, options: Namespace) -> DataFrame:
+    """Take a folder of CSV feeds to tables, star and reports, or finish doing so."""
+    return inventory(bootstrap(store.spark, options.input, options.store, _settings(options)))
+
+
+def _refresh(store: TableStore, options: Namespace) -> DataFrame:
+    """Replace the operational tables from a full export."""
     if options.csv:
-        feeds = CleanFeeds(CsvInputs(store.spark, options.input), settings)
+        inputs = CsvInputs(store.spark, options.input)
     else:
-        feeds = CleanFeeds(ParquetInputs(store.spark, options.input, inspect=True), settings)
+        inputs = ParquetInputs(store.spark, options.input, inspect=True)
+    feeds = CleanFeeds(inputs, _settings(options))
+    if options.dry_run:
+        return rejections_by_reason(feeds)
     return load_account(refresh_operational(store, feeds, options.strict), feeds)
 
 
-def _deliver(store: TableStore, settings: RunSettings, options: Namespace) -> DataFrame:
-    """stage the sound CSV files of feed=<name> folders, and add what the tables lack"""
-    staged = stage_files(store, read_lines(store.spark, options.input))
-    merge_delivery(store, CleanFeeds(staged_inputs(staged), settings), OPERATIONAL_TABLES, "staged")
-    return staging_report(staged)
+def _deliver(store: TableStore, options: Namespace) -> DataFrame:
+    """Stage the sound CSV files of feed=<name> folders, and add what the tables lack."""
+    lines = read_lines(store.spark, options.input)
+    return staging_report(load_delivery(store, lines, _settings(options)))
 
 
-def _append(store: TableStore, settings: RunSettings, options: Namespace) -> DataFrame:
-    """append the daily exports in raw_actions, up to the run date"""
+def _append(store: TableStore, options: Namespace) -> DataFrame:
+    """Append the daily exports in raw_actions, up to the run date."""
     exports = ParquetInputs(store.spark, options.input)[ACTION_FEED.table]
-    return append_exports(store, exports, options.since, settings.run_date)
+    return append_exports(store, exports, options.since, options.run_date)
 
 
-def _delete(store: TableStore, _: RunSettings, options: Namespace) -> DataFrame:
-    """carry out the delete_requests"""
+def _delete(store: TableStore, options: Namespace) -> DataFrame:
+    """Carry out the delete_requests."""
     requests = ParquetInputs(store.spark, options.input)["delete_requests"]
     return smoke_check(apply_delete_requests(store, requests))
 
 
-def _transfer(store: TableStore, settings: RunSettings, options: Namespace) -> DataFrame:
-    """apply the group_changes to the user dimension, and restate activity"""
+def _transfer(store: TableStore, options: Namespace) -> DataFrame:
+    """Apply the group_changes to the user dimension, and restate activity."""
     changes = ParquetInputs(store.spark, options.input)["group_changes"]
-    return reconciliation(transfer_and_restate(store, changes, settings))
+    return reconciliation(transfer_and_restate(store, changes, _settings(options)))
+
 
+def _stream(store: TableStore, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in the input folder."""
+    job = _stream_jobs(_settings(options))[options.job]
+    start_stream(store, job, options.input, options.interval).awaitTermination()
 
-def _star(store: TableStore, settings: RunSettings, _: Namespace) -> DataFrame:
-    """rebuild the star from the operational tables"""
-    return reconciliation(build_star(store, settings))
 
+def _star(store: TableStore, options: Namespace) -> DataFrame:
+    """Rebuild the star from the operational tables."""
+    return reconciliation(build_star(store, _settings(options)))
 
-def _publish(store: TableStore, settings: RunSettings, _: Namespace) -> DataFrame:
-    """publish the ten reports of the run date"""
-    return publication_summary(publish(store, settings.run_date), settings.run_date)
 
+def _publish(store: TableStore, options: Namespace) -> DataFrame:
+    """Publish the ten reports of the run date."""
+    return publication_summary(publish(store, options.run_date), options.run_date)
 
-def _check(store: TableStore, *_: object) -> DataFrame:
-    """count the operational tables, failing if one is missing"""
+
+def _check(store: TableStore, _: Namespace) -> DataFrame:
+    """Count the operational tables, failing if one is missing."""
     return smoke_check(store.snapshot())
 
 
+def _compact(store: TableStore, _: Namespace) -> None:
+    """Merge the files of many appends, and list the folders that no table reads any more."""
+    for folder in unused_folders(compact(store, _APPENDED_TABLES)):
+        print(folder)
+
+
 def _parser() -> ArgumentParser:
+    day = date.fromisoformat
+    stored, dated, fed = (ArgumentParser(add_help=False) for _ in range(3))
+    stored.add_argument("--store", required=True, help="folder of the stored tables")
+    dated.add_argument("--run-date", type=day, required=True, help="the day the run stands for")
+    dated.add_argument("--calendar-start", type=day, default=DEFAULT_RUN.calendar_start)
+    dated.add_argument("--calendar-end", type=day, default=DEFAULT_RUN.calendar_end)
+    fed.add_argument("--input", required=True, help="folder of the input files")
+
     parser = ArgumentParser(prog="termhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
-    day = date.fromisoformat
 
-    def add(name: str, command: Command, reads_input: bool = True) -> ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__)
+    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, parents=[stored, *shared])
         options.set_defaults(command=command)
-        options.add_argument("--store", required=True, help="folder of the stored tables")
-        options.add_argument("--run-date", type=day, required=True)
-        options.add_argument("--calendar-start", type=day, default=DEFAULT_RUN.calendar_start)
-        options.add_argument("--calendar-end", type=day, default=DEFAULT_RUN.calendar_end)
-        if reads_input:
-            options.add_argument("--input", required=True, help="folder of the input files")
         return options
 
-    add("bootstrap", _bootstrap)
-    refresh = add("refresh", _refresh)
+    add("bootstrap", _bootstrap, dated, fed)
+    refresh = add("refresh", _refresh, dated, fed)
     refresh.add_argument("--csv", action="store_true", help="read CSV instead of Parquet")
     refresh.add_argument("--strict", action="store_true", help="fail if any row is rejected")
-    add("deliver", _deliver)
-    add("append", _append).add_argument("--since", type=day, help="first export date to load")
-    add("delete", _delete)
-    add("transfer", _transfer)
-    add("star", _star, reads_input=False)
-    add("publish", _publish, reads_input=False)
-    add("check", _check, reads_input=False)
+    refresh.add_argument("--dry-run", action="store_true", help="only count what would be rejected")
+    add("deliver", _deliver, dated, fed)
+    append = add("append", _append, dated, fed)
+    append.add_argument("--since", type=day, help="first export date to load")
+    add("delete", _delete, fed)
+    add("transfer", _transfer, dated, fed)
+    stream = add("stream", _stream, dated, fed)
+    stream.add_argument("--job", required=True, choices=_stream_jobs(DEFAULT_RUN))
+    stream.add_argument("--interval", help="keep polling this often, such as '1 minute'")
+    add("star", _star, dated)
+    add("publish", _publish, dated)
+    add("check", _check)
+    add("compact", _compact)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its summary."""
     options = _parser().parse_args(arguments)
-    settings = RunSettings(options.run_date, options.calendar_start, options.calendar_end)
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    summary = options.command(TableStore(spark, options.store), settings, options)
-    summary.orderBy(*summary.columns).show(1000, truncate=False)
+    summary = options.command(TableStore(spark, options.store), options)
+    if summary is not None:
+        summary.orderBy(*summary.columns).show(_SUMMARY_ROWS, truncate=False)

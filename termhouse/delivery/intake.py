@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from termhouse.delivery.parsing import parse_lines, typed_fields, typed_rows, with_verdict
 from termhouse.model.feeds import FEEDS, Feed
+from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.model.table import Table
+from termhouse.operational.loading import merge_delivery
+from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup, without
 from termhouse.session import run_together
+from termhouse.settings import RunSettings
 from termhouse.sources.merges import upsert
 from termhouse.sources.scratch import checkpoint, materialise
 from termhouse.sources.store import WHOLE, Snapshot, TableStore
@@ -32,7 +36,21 @@ def read_sound_lines(store: TableStore, lines: DataFrame, delivery: str = WHOLE)
     return typed_rows(judged.where("reasons IS NULL"))
 
 
-def stage_files(store: TableStore, lines: DataFrame) -> Snapshot:
+def load_delivery(store: TableStore, lines: DataFrame, settings: RunSettings) -> Snapshot:
+    """Stage the run date's sound files, and add what they bring to the operational tables.
+
+    If it stops between the two steps, running it again for the same date finishes the load.
+    """
+    delivery = f"files-{settings.run_date}"
+    staged = stage_files(store, lines, delivery)
+    inputs = {
+        feed.table: staged.read(table, [delivery]).drop(*FILE, "line_no")
+        for feed, table in STAGING.items()
+    }
+    return merge_delivery(store, CleanFeeds(inputs, settings), OPERATIONAL_TABLES, delivery)
+
+
+def stage_files(store: TableStore, lines: DataFrame, delivery: str = WHOLE) -> Snapshot:
     """Append each file without a bad line to its feed's staging table, and set the others aside.
 
     A file that was accepted before is skipped. One that was refused is judged again, since it may
@@ -47,7 +65,8 @@ def stage_files(store: TableStore, lines: DataFrame) -> Snapshot:
         def stage(feed: Feed) -> None:
             own, fields = judged.where(F.col("feed") == feed.name), typed_fields(feed)
             rows = lookup(own, verdicts.where("accepted").select(*FILE), FILE, "semi")
-            tx.append(STAGING[feed], rows.withColumns(fields).select(*FILE, "line_no", *fields))
+            typed = rows.withColumns(fields).select(*FILE, "line_no", *fields)
+            tx.append(STAGING[feed], typed, delivery)
 
         def set_aside() -> None:
             refused = verdicts.where("NOT accepted").select(*FILE, "first_bad_line")
@@ -76,11 +95,6 @@ def _file_verdicts(lines: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def staged_inputs(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The staging tables under the names of the raw feeds, ready to be cleaned and loaded."""
-    return {feed.table: snapshot.read(STAGING[feed]).drop(*FILE, "line_no") for feed in FEEDS}
-
-
 def staging_report(snapshot: Snapshot) -> DataFrame:
     """Every file's verdict, with the number of its rows found in staging."""
     staged = union_all(snapshot.read(table).select(*FILE) for table in STAGING.values())

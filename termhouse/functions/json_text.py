@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from termhouse.functions.columns import ColumnOrName, as_column, matches
 
 # The tokens of RFC 8259. Possessive repeats keep matching linear however long a payload is.
-_SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
-
-_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_LITERAL}){_SPACE}"
-_FLAT_OBJECT = rf"\{{{_MEMBER}(?:,{_MEMBER})*+\}}"
 _TOKENS = rf"(?:{_STRING}|{_LITERAL}|[\[\]{{}}:, \t\r\n])++"
 
+# The usual payload: one object of whole numbers and of strings without escapes.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|0|[1-9][0-9]*+)"
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
+
 # Rewrites that leave only a document's structure, with each member in an object of its own.
 _TO_OUTLINE = (
     (_STRING, '""'),
@@ -32,14 +33,15 @@ _TO_OUTLINE = (
 def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is one well-formed JSON value; null for null.
 
-    A flat object, the usual payload, is settled by a single match. Anything else must consist of
-    JSON tokens, and its outline must come back unchanged from Spark's parser.
+    The usual payload is settled by one quick match. Anything else must consist of JSON tokens,
+    and its outline must come back unchanged from Spark's parser.
     """
     outline = text = as_column(text)
     for pattern, replacement in _TO_OUTLINE:
         outline = F.regexp_replace(outline, pattern, replacement)
     well_nested = F.to_json(F.try_parse_json(outline)).eqNullSafe(outline)
-    return F.when(matches(text, _FLAT_OBJECT), True).otherwise(matches(text, _TOKENS) & well_nested)
+    in_general = matches(text, _TOKENS) & well_nested
+    return F.when(matches(text, _PLAIN_OBJECT), True).otherwise(in_general)
 
 
 def json_or_null(text: ColumnOrName) -> Column:

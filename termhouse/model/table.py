@@ -46,7 +46,7 @@ class Table:
         unique: Keys besides ``serial`` that may not repeat. One holding a null never conflicts.
         rules: SQL conditions by name that no row may make false.
         dated_by: The date, timestamp or ``yyyymmdd`` column that dates a row. Such a table is
-            partitioned by ``period``, and its files are sorted by this column.
+            partitioned by ``period``.
         period: ``month``, or ``week`` for a table whose periods are rewritten as rows arrive.
     """
 

@@ -15,7 +15,7 @@ from termhouse.operators.grouping import union_all
 
 
 def with_next(
-    events: DataFrame, key: str, time: str, columns: Sequence[str], stretch_seconds: int = 60
+    events: DataFrame, key: str, time: str, columns: Sequence[str], stretch_seconds: int = 600
 ) -> DataFrame:
     """Add ``next``: a struct of the time and ``columns`` of the key's next event, null at the end.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.functions.bits import bit_set
+from termhouse.functions.dates import week_start
 from termhouse.model.feeds import LESSON
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import union_all
@@ -31,7 +32,7 @@ _BOOKING = ("resource", *_TIME)
 _CLAIM = (*_ID, *_BOOKING)
 
 _SUNDAY = 6
-# Moving by a day counts as more than moving by any number of slots.
+# Slots are numbered below this, so a move by a day is longer than any move within one.
 _SLOTS_PER_DAY = 8
 
 
@@ -171,26 +172,41 @@ def _change_times(
 def _free_times(
     waiting: DataFrame, bookings: DataFrame, slots: DataFrame, reach: int, settings: RunSettings
 ) -> DataFrame:
-    """Each ``day`` and ``slot`` within ``reach`` days at which a lesson's resources are free."""
+    """Each ``day`` and ``slot`` within ``reach`` days at which a lesson's resources are free.
+
+    A resource's bookings of one week are the bits of one number, so claims are joined by week and
+    only then spread over days and slots.
+    """
     planned, day = F.col("lesson_date"), F.col("day")
-    busy = bookings.groupBy("resource", planned.alias("day")).agg(
-        bit_set("lesson_number").alias("busy")
-    )
-    nearby = F.sequence(F.date_sub(planned, reach), F.date_add(planned, reach))
-    days = (
-        waiting.withColumn("day", F.explode(nearby))
-        .where((F.weekday(day) != _SUNDAY) | (day == planned))
-        .where(settings.in_calendar(day) | ~settings.in_calendar(planned))
+
+    def bit_of(date: Column, slot: str) -> Column:
+        return _SLOTS_PER_DAY * F.weekday(date) + F.col(slot)
+
+    busy = bookings.groupBy("resource", week_start(planned).alias("week")).agg(
+        bit_set(bit_of(planned, "lesson_number")).alias("busy")
     )
+    first_day, last_day = _days_in_reach(reach, settings)
+    weeks = F.sequence(week_start(first_day), last_day, F.expr("INTERVAL 7 DAYS"))
     # The bell schedule has at most seven slots.
     bells = slots.select(F.collect_list("lesson_number")).scalar()
     return (
-        lookup(days, busy, ["resource", "day"], "left")
-        .groupBy(*_ID, *_TIME, day)
+        lookup(waiting.withColumn("week", F.explode(weeks)), busy, ["resource", "week"], "left")
+        .groupBy(*_ID, *_TIME, "week")
         .agg(F.zeroifnull(F.bit_or("busy")).alias("busy"))
+        .withColumn("day", F.explode(F.sequence("week", F.date_add("week", 6))))
+        .where(day.between(first_day, last_day) & ((F.weekday(day) != _SUNDAY) | (day == planned)))
         .withColumn("bells", bells)
         .withColumn("slot", F.explode("bells"))
-        .where(F.getbit("busy", "slot") == 0)
+        .where(F.getbit("busy", bit_of(day, "slot")) == 0)
+    )
+
+
+def _days_in_reach(reach: int, settings: RunSettings) -> tuple[Column, Column]:
+    """The first and last day that a lesson may move to. One inside the calendar stays inside."""
+    inside = settings.in_calendar("lesson_date")
+    return (
+        F.greatest(F.date_sub("lesson_date", reach), F.when(inside, settings.calendar_start)),
+        F.least(F.date_add("lesson_date", reach), F.when(inside, settings.calendar_end)),
     )
 
 

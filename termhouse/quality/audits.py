@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from termhouse.model.feeds import (
     ACTION_FEED,
     EVENT,
-    EVENT_BY_TIME,
     FEEDS,
     LESSON_FEED,
     ROOM,
@@ -36,7 +35,7 @@ FEED_KEYS = {
     SLOT_FEED: ("lesson_number",),
     ROOM_FEED: ROOM,
     USER_FEED: ("tg_id",),
-    ACTION_FEED: EVENT_BY_TIME,
+    ACTION_FEED: EVENT,
 }
 RULE_FAILURES = Table("rule_failures")
 
@@ -63,20 +62,16 @@ def _counted(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def repeated_keys(feeds: CleanFeeds) -> DataFrame:
-    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree.
-
-    Keys are counted alone first, so only the few repeated rows are compared in full.
-    """
+    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree."""
 
     def of_feed(feed: Feed, key: tuple[str, ...]) -> DataFrame:
-        rows = feeds.raw(feed).drop("export_date")
-        repeated = _counted(rows, *key).where("row_count > 1").select(*key)
+        rows = accepted(feeds.raw(feed), present(key)).drop("export_date")
         return (
-            lookup(rows, repeated, key, "semi")
-            .groupBy(*rows.columns)
+            rows.groupBy(*rows.columns)
             .count()
             .groupBy(*key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+            .where("row_count > 1")
             .withColumn("table_name", F.lit(feed.table))
         )
 

@@ -9,13 +9,23 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these, but speed does.
 SESSION_SETTINGS = {
+    # Split hot keys in joins. Their rows compress well, so a partition looks smaller than it is.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat their plans, so keep and share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spend no time on describing plans and call sites that nobody reads.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    # Let Spark remove its own checkpoints once no frame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

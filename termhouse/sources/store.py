@@ -198,15 +198,13 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 def _in_periods(table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``period``, and sort each task's rows by time so that readers can skip within files.
+    """Add the ``period`` that each row is filed under.
 
     Months are few, so every task writes its own share of each and nothing is shuffled. Weeks would
     make too many small files that way. They are gathered first, and Spark splits a large one.
     """
     dated = rows.withColumn("period", F.trunc(table.day, table.period))
-    if table.period == "week":
-        dated = dated.hint("rebalance", "period")
-    return dated.sortWithinPartitions("period", table.dated_by)
+    return dated.hint("rebalance", "period") if table.period == "week" else dated
 
 
 def _commit_name(version: int) -> str:

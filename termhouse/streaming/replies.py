@@ -51,10 +51,11 @@ def _pair_replies(tx: Transaction, batch: DataFrame) -> None:
     reads = [partial(read_touched, tx, table, touched) for table in (COMMAND_REPLIES, API_CALLS)]
     stored_pairs, stored_calls = run_together(tx.spark, reads)
 
-    commands = of_known_users(rows.where("action_type = 'COMMAND'"), tx.read(USERS))
+    commands = rows.where("action_type = 'COMMAND'")
     calls = rows.where("action_type = 'API_CALL'").select("tg_id", time.alias("answered_at"))
     calls = calls.distinct()
     changed = _changed_pairs(commands, stored_pairs, calls.union(stored_calls))
+    changed = of_known_users(changed, tx.read(USERS))
     writes = [partial(upsert, tx, COMMAND_REPLIES, changed), partial(tx.append, API_CALLS, calls)]
     run_together(tx.spark, writes)
 

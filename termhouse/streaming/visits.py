@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import VISIT_GAP_SECONDS
-from termhouse.functions.dates import monday_of, week_start
+from termhouse.functions.dates import week_start
 from termhouse.model.feeds import ACTION_FEED, EVENT
 from termhouse.model.operational import USERS
 from termhouse.model.table import Table
 from termhouse.operational.cleaning import action_rows, of_known_users
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.sequences import merge_spans
-from termhouse.sources.periods import read_since
 from termhouse.sources.scratch import checkpoint, measured
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
@@ -41,18 +40,19 @@ def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     if not tx.parts(USER_VISITS):
         tx.append(USER_VISITS, merge_spans(arrived, "tg_id", VISIT_GAP_SECONDS, ["actions"]))
         return
-    [since] = events.agg(F.date_sub(F.min("action_ts"), 1)).first()
-    if since is None:
+    [first_week] = events.agg(F.min(week_start(F.date_sub("action_ts", 1))).cast("string")).first()
+    if first_week is None:
         return
     accounts = events.select("tg_id").distinct()
-    nearby = lookup(read_since(tx, USER_VISITS, monday_of(since)), accounts, ["tg_id"], "semi")
+    later_weeks = [week for week in tx.parts(USER_VISITS) if week >= first_week]
+    nearby = lookup(tx.read(USER_VISITS, later_weeks), accounts, ["tg_id"], "semi")
     spans = arrived.union(nearby.withColumn("added", F.lit(0)))
     merged = merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"])
 
     first, last = week_start("started_at"), week_start("ended_at")
     covered = F.when(F.col("added") > 0, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
-    merged, mondays = measured(checkpoint, merged, F.flatten(F.collect_set(covered)))
-    weeks = {monday.isoformat() for monday in mondays}
+    changed_weeks = F.array_distinct(F.flatten(F.collect_set(covered))).cast("array<string>")
+    merged, weeks = measured(checkpoint, merged, changed_weeks)
     rewritten = merged.where(USER_VISITS.in_parts("ended_at", weeks))
     others = without(tx.read(USER_VISITS, weeks), accounts, ["tg_id"])
     tx.replace(USER_VISITS, others.union(rewritten.select(*others.columns)), weeks)

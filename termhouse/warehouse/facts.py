@@ -21,9 +21,11 @@ from termhouse.model.warehouse import (
 )
 from termhouse.operational.records import Records
 from termhouse.operators.joins import lookup
+from termhouse.operators.keys import with_sparse_keys
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import with_stable_keys
+from termhouse.sources.merges import not_stored, with_stable_keys
+from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Snapshot, Transaction
 from termhouse.warehouse.dimensions import (
     current_users,
@@ -106,8 +108,14 @@ def build_bridge(tx: Transaction, timetable: DataFrame) -> None:
     Stored pairs stay as they are and only missing ones are added. A pair whose link has been
     deleted goes, so that each fact always has ``total_groups`` pairs.
     """
-    pairs = attended_lessons(timetable, tx.read(FACT_LESSONS)).select(*BRIDGE_GROUP_LESSON.key)
-    tx.replace(BRIDGE_GROUP_LESSON, with_stable_keys(tx, BRIDGE_GROUP_LESSON, pairs))
+    bridge = BRIDGE_GROUP_LESSON
+    pairs = attended_lessons(timetable, tx.read(FACT_LESSONS)).select(*bridge.key)
+    if tx.parts(bridge):
+        pairs, stored = checkpoint(pairs), tx.read(bridge)
+        if not stored.join(pairs, list(bridge.key), "anti").isEmpty():
+            tx.replace(bridge, stored.join(pairs, list(bridge.key), "semi"))
+    missing = not_stored(tx, bridge, pairs)
+    tx.append(bridge, with_sparse_keys(missing, bridge.key, bridge.serial, tx.next_id(bridge)))
 
 
 def daily_activity(events: DataFrame) -> DataFrame:

@@ -43,12 +43,11 @@ def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSetti
     """
     _open_journal(tx)
     rows = action_rows(raw_actions).select(*ACTIVITY_JOURNAL.columns)
-    rows = of_known_users(rows, current_users(tx))
 
     def set_aside() -> None:
         events = keep_first(rows, EVENT_BY_TIME, ["command_name"])
         strays = outside_calendar(events, "action_ts", settings)
-        insert_missing(tx, ACTIONS_OUTSIDE_CALENDAR, strays)
+        insert_missing(tx, ACTIONS_OUTSIDE_CALENDAR, of_known_users(strays, current_users(tx)))
 
     upsert = partial(_upsert_facts, tx, rows.where(settings.in_calendar("action_ts")), settings)
     changes, _ = run_together(tx.spark, [upsert, set_aside])
@@ -79,11 +78,12 @@ def _upsert_facts(tx: Transaction, arrivals: DataFrame, settings: RunSettings) -
 
 
 def _merged_events(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
-    """All events of the accounts and days that arrivals touch; ``is_news`` if not yet journaled."""
+    """All events of the users and days that arrivals touch; ``is_news`` if not yet journaled."""
     touched = arrivals.select("tg_id", F.to_date("action_ts").alias("day"))
     known = read_touched(snapshot, ACTIVITY_JOURNAL, touched).withColumn("is_news", F.lit(False))
     rows = known.union(arrivals.withColumn("is_news", F.lit(True)))
-    return keep_first(rows, EVENT_BY_TIME, ["command_name", "is_news"])
+    events = keep_first(rows, EVENT_BY_TIME, ["command_name", "is_news"])
+    return of_known_users(events, current_users(snapshot))
 
 
 def _merged_facts(snapshot: Snapshot, stored: DataFrame, recomputed: DataFrame) -> DataFrame:

@@ -15,15 +15,17 @@ from termhouse.plans.inventory import LAYER_OF, inventory, smoke_check
 from termhouse.reports.publishing import publication_summary, publish
 from termhouse.sources.inputs import export_csv
 from termhouse.sources.store import MissingTableError
+from termhouse.streaming.counters import DAILY_ACTIVITY
 from termhouse.warehouse import star
-from tests.campus import MONDAY, SETTINGS, campus
+from tests.campus import MONDAY, ROWS, SETTINGS, campus
 from tests.support import bag, frame, rows_of, write_tables
 
 DATES = ["--run-date=2025-03-03", "--calendar-start=2025-03-01", "--calendar-end=2025-03-31"]
 
 
 def run(command, store, *options):
-    main([command, f"--store={store.folder.location}", *DATES, *options])
+    dates = [] if command in ("check", "compact", "delete") else DATES
+    main([command, f"--store={store.folder.location}", *dates, *options])
 
 
 def test_a_bootstrap_resumes_where_it_failed(spark, store, loaded, tmp_path, monkeypatch):
@@ -96,7 +98,20 @@ def test_daily_upkeep_from_the_command_line(loaded, tmp_path, capsys):
     run("delete", loaded, f"--input={inputs.folder}")
     run("star", loaded)
     run("transfer", loaded, f"--input={inputs.folder}")
-    capsys.readouterr()
+    run("compact", loaded)
+    assert "/users/all/" in capsys.readouterr().out
     run("check", loaded)
     assert "groups: 4" in capsys.readouterr().out
     assert rows_of(loaded.read(USERS), "tg_id") == bag(zip([1, 3, 4, 5]))
+
+
+def test_a_dry_run_counts_rejections_and_writes_nothing(store, tmp_path, capsys):
+    run("refresh", store, f"--input={write_tables(tmp_path, ROWS).folder}", "--dry-run")
+    assert "missing tg_id" in capsys.readouterr().out
+    assert store.snapshot().version == 0
+
+
+def test_a_stream_from_the_command_line_ends_when_it_has_caught_up(spark, loaded, tmp_path):
+    campus(spark)["raw_actions"].write.parquet(str(tmp_path / "landing"))
+    run("stream", loaded, f"--input={tmp_path / 'landing'}", "--job=count_daily_users")
+    assert (MONDAY, 1, 2) in rows_of(loaded.read(DAILY_ACTIVITY))

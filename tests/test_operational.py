@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from termhouse.model.feeds import FEEDS
 from termhouse.model.operational import (
     AUDITORIUMS,
     GROUP_LESSON,
@@ -136,3 +137,25 @@ def test_deletes_cascade_or_clear_and_can_be_repeated(spark, loaded):
     assert loaded.snapshot().next_id(LESSONS) == 7
     apply_delete_requests(loaded, requests)
     assert contents(loaded) == once
+
+
+def test_a_later_delivery_may_refer_to_what_is_stored_already(spark, loaded):
+    day, moment = date(2025, 3, 20), datetime(2025, 3, 20, 9)
+    rows = {
+        "raw_lessons": [("23-A", "Algebra", "LAB", "Main", "2", 1, day)],
+        "raw_actions": [
+            (1, "COMMAND", "/a", moment, None, day),
+            (1, None, "/b", moment, None, day),
+        ],
+    }
+    delivery = {feed.table: frame(spark, feed.table, rows.get(feed.table, [])) for feed in FEEDS}
+    before = contents(loaded)
+    merge_delivery(loaded, CleanFeeds(delivery, SETTINGS), OPERATIONAL_TABLES, "later")
+    added = {table.name: list(rows - before[table]) for table, rows in contents(loaded).items()}
+    assert {name: rows for name, rows in added.items() if rows} == {
+        "lessons": [(7, 2, "Algebra", "LAB", "Main", "2", 1, day)],
+        "group_lesson": [(1, 7)],
+        "user_actions": [(6, 1, 1, "COMMAND", "/a", moment, None)],
+    }
+    set_aside = loaded.read(QUARANTINE[USER_ACTIONS], ["later"])
+    assert rows_of(set_aside, "command_name", "reason") == bag([("/b", "missing action_type")])

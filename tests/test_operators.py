@@ -60,9 +60,11 @@ def test_keep_first_puts_nulls_last_and_groups_null_keys(spark):
     assert rows_of(survivors) == bag([(None, 2, "b"), (1, None, "z")])
 
 
-def test_next_event_is_found_across_stretches(spark):
+@pytest.mark.parametrize("stretch", [60, 600])
+def test_next_event_is_found_across_stretches(spark, stretch):
     events = random_events(seed=1, count=300, seconds=2000)
-    rows = with_next(frame(spark, "key int, time timestamp_ntz", events), "key", "time", [])
+    timeline = frame(spark, "key int, time timestamp_ntz", events)
+    rows = with_next(timeline, "key", "time", [], stretch)
     expected = [
         (key, time, min((t for k, t in events if k == key and t > time), default=None))
         for key, time in events

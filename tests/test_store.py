@@ -3,14 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from termhouse.model.operational import AUDITORIUMS, GROUP_LESSON, GROUPS, SUBJECTS
 from termhouse.model.table import IntegrityError, Table
 from termhouse.operators.integrity import verify_keys
+from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.merges import insert_missing, upsert
 from termhouse.sources.periods import read_since
 from termhouse.sources.scratch import materialise
-from termhouse.sources.store import MissingTableError, TableStore
+from termhouse.sources.store import WHOLE, MissingTableError, TableStore
+from termhouse.sources.upkeep import compact, unused_folders
 from tests.support import bag, frame, rows_of
 
 DIARY = Table(
@@ -89,3 +93,37 @@ def test_a_unique_key_with_a_null_never_conflicts(spark, store):
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_compaction_keeps_every_row_and_leaves_the_old_folders_unused(spark, store):
+    days = [date(2026, 9, day) for day in (20, 21, 22, 23)]
+    for day in days:
+        with store.transaction() as tx:
+            tx.append(DIARY, frame(spark, DIARY.schema, [(day, "note")]))
+            insert_missing(tx, GROUPS, names(spark, str(day)))
+    before = store.snapshot()
+    assert unused_folders(before) == []
+
+    after = compact(store, [DIARY, GROUPS, SUBJECTS], most_writes=2)
+    for table in (DIARY, GROUPS):
+        assert rows_of(after.read(table)) == rows_of(before.read(table))
+        assert all(len(writes) == 1 for writes in after.state(table).parts.values())
+    assert after.next_id(GROUPS) == 5
+    replaced = before.state(DIARY).parts["2026-09-21"] + before.state(GROUPS).parts[WHOLE]
+    assert sorted(unused_folders(after)) == sorted(map(store.folder.path, replaced))
+
+
+def test_keys_and_counters_are_right_when_every_writing_task_fails_once(spark, store):
+    @F.udf("boolean", useArrow=False)
+    def survives(name):
+        if TaskContext.get().attemptNumber() == 0 and name > "5":
+            raise OSError("executor lost")
+        return True
+
+    rows = spark.range(2000).selectExpr("string(id) AS name").repartition(3, "name")
+    keyed = with_sparse_keys(rows, ["name"], "id")
+    with store.transaction() as tx:
+        tx.append(GROUPS, keyed.where(survives.asNondeterministic()("name")))
+    stored = rows_of(store.read(GROUPS))
+    assert stored == rows_of(keyed, "id", "name")
+    assert store.snapshot().next_id(GROUPS) == max(stored)[0] + 1

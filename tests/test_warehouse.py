@@ -21,7 +21,7 @@ from termhouse.operational.records import CleanFeeds
 from termhouse.settings import RunSettings
 from termhouse.warehouse.dimensions import GROUPS_WITHOUT_YEAR
 from termhouse.warehouse.facts import ACTIONS_OUTSIDE_CALENDAR, LESSONS_OUTSIDE_CALENDAR
-from termhouse.warehouse.history import transfer_and_restate
+from termhouse.warehouse.history import transfer_and_restate, transfer_users
 from termhouse.warehouse.refresh import refresh_activity
 from termhouse.warehouse.star import build_star
 from tests.campus import MONDAY, SETTINGS, campus
@@ -121,3 +121,13 @@ def test_a_refresh_corrects_touched_rows_only_and_can_be_repeated(spark, loaded)
     with loaded.transaction() as tx:
         assert refresh_activity(tx, resent, later).isEmpty()
     assert rows_of(loaded.read(FACT_USER_ACTIONS)) == after
+
+
+def test_a_refresh_corrects_a_row_that_is_stored_under_a_closed_version(spark, loaded):
+    transfer_users(loaded, frame(spark, "group_changes", [(1, 1, "24-B", date(2025, 3, 5))]))
+    late = frame(spark, "raw_actions", [(1, "COMMAND", "/a", datetime(2025, 3, 3), None, MONDAY)])
+    with loaded.transaction() as tx:
+        changes = refresh_activity(tx, late, SETTINGS)
+    assert rows_of(changes, "change_type", "previous_total_actions") == bag([("updated", 2)])
+    that_day = loaded.read(FACT_USER_ACTIONS).where("date_key = 20250303")
+    assert rows_of(that_day, "group_key", "total_actions") == bag([(2, 3)])
