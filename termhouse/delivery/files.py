@@ -17,6 +17,7 @@ from termhouse.sources.scratch import checkpoint
 LINES_PER_FILE = 1_000_000
 
 _FEED_AND_FILE = ".*/feed=([^/]*)/(.*)"
+_NAME_WIDTH = 80
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -54,9 +55,13 @@ def write_files(lines: DataFrame, folder: str) -> str:
     A long file is cut into pieces that tasks write side by side, each headed by the feed's field
     names. If some line holds a line feed, lines are ended by a mark that none holds.
     """
-    piece = F.concat_ws(".", F.url_encode("file_name"), quotient("line_no", LINES_PER_FILE))
+    # Whatever a file or feed is called, its folder must be a legal name and differ from the others.
+    legible = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(_NAME_WIDTH))
+    distinct = F.hex(F.xxhash64("feed", "file_name"))
+    piece = F.concat_ws(".", legible, distinct, quotient("line_no", LINES_PER_FILE))
+    feed_folder = F.coalesce(by_feed(lambda feed: feed.name), F.lit("unknown"))
     data = lines.where("line_no > 1").select(
-        F.url_encode("feed").alias("feed"), piece.alias("piece"), "line_no", "line_text"
+        feed_folder.alias("feed"), piece.alias("piece"), "line_no", "line_text"
     )
     names = by_feed(lambda feed: ",".join(field.name for field in feed.fields))
     headers = data.select("feed", "piece").distinct().select("*", F.lit(1), names)

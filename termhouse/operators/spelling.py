@@ -2,13 +2,15 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.operators.joins import lookup
 
-# Two names match if they share a form of one kind. Kinds from 0 up are the place of a substitution.
+# Two names match if they share a form of one kind. Kinds from 1 up are the place of a substitution.
 _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2, -3
+# A form of this length or more is replaced by its SHA-256, which has as many hex digits.
+_LONG_FORM = 64
 
 
 def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
@@ -19,7 +21,8 @@ def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
     edit they are null, 0 and null.
 
     Names one edit apart share exactly one form, so known names are counted per form before the
-    join, and a crowd of similar names costs no more than one.
+    join, and a crowd of similar names costs no more than one. A name has about two forms per
+    character, so this suits names and not documents.
     """
     offers = (
         _forms(known.select("name"), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
@@ -44,21 +47,18 @@ def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
 def _forms(names: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
     """One row per name, ``kind`` and ``form``: the name whole, and with one character left out."""
-    folded = F.col("folded")
-
-    def entry(form: Column, kind: Column | int) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), form.alias("form"))
-
-    def leave_out(_: Column, place: Column) -> Column:
-        return F.concat(F.left(folded, place), F.substr(folded, place + 2))
-
-    forms = F.concat(
-        F.array(entry(folded, _EQUAL), entry(folded, whole_kind)),
-        F.transform(F.array_distinct("shortened"), lambda form: entry(form, shortened_kind)),
-        F.transform("shortened", entry),
+    folded, place = F.col("folded"), F.col("place")
+    # Place 0 leaves nothing out. Within a run of equal characters, all places give the same form.
+    form = F.concat(F.left(folded, place - 1), F.substr(folded, place + 1))
+    ends_run = F.substring(folded, place, 1) != F.substring(folded, place + 1, 1)
+    kinds = (
+        F.when(place == 0, F.lit([_EQUAL, whole_kind]))
+        .when(ends_run, F.array(place, F.lit(shortened_kind)))
+        .otherwise(F.array(place))
     )
     return (
         names.withColumn("folded", F.translate(F.trim("name"), ascii_lowercase, ascii_uppercase))
-        .withColumn("shortened", F.transform(F.array_repeat(F.lit(0), F.length(folded)), leave_out))
-        .select(*names.columns, F.inline(forms))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(folded))))
+        .withColumn("form", F.when(F.length(form) < _LONG_FORM, form).otherwise(F.sha2(form, 256)))
+        .select(*names.columns, F.explode(kinds).alias("kind"), "form")
     )

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from termhouse.delivery.files import read_lines
+from termhouse.delivery.files import read_lines, write_files
 from termhouse.delivery.intake import (
     BAD_LINES,
     REFUSED_FILES,
@@ -71,6 +71,15 @@ def test_lines_keep_their_numbers_when_files_are_split_between_tasks(spark, tmp_
     )
 
 
+def test_files_with_any_name_are_unpacked_and_stay_apart(spark, tmp_path):
+    names = ["", "..", "_hidden", "a/b", "a_b", "\xe9" * 300]
+    lines = user_files(spark, **{name: [f"{number},,t"] for number, name in enumerate(names)})
+    folder = str(tmp_path / "delivery")
+    found = read_lines(spark, folder, write_files(lines, folder)).where("line_no = 2")
+    assert rows_of(found, "line_text") == rows_of(lines.where("line_no = 2"), "line_text")
+    assert len(rows_of(found, "file_name")) == len(names)
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, store):
     rows = read_sound_lines(store, user_files(spark, a=['1,"open,t', '2,"",f', "3,,"]))
     users = rows_of(rows, "tg_id", "group_name", "is_admin")

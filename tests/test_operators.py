@@ -160,6 +160,13 @@ def test_nearest_names_agree_with_edit_distance(spark):
     assert rows_of(nearest_names(asked, offered)) == bag(expected)
 
 
+def test_very_long_names_are_matched_by_their_whole_text(spark):
+    known = "ab" * 1500
+    names = {known + "c": 1, known[:1500] + known[1501:]: 1, known.upper(): 0, known + "cd": None}
+    asked, offered = (frame(spark, "name string", zip(side)) for side in (names, [known]))
+    assert rows_of(nearest_names(asked, offered), "name", "distance") == bag(names.items())
+
+
 def test_best_fit_gives_each_request_the_smallest_free_offer(spark):
     random = Random(6)
     requests = [(random.randrange(12), number, random.randint(1, 9)) for number in range(80)]
