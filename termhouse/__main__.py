@@ -1,3 +1,6 @@
+"""Lets the command line run as ``python -m termhouse``."""
+
 from termhouse.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

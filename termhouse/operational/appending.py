@@ -35,10 +35,12 @@ def append_exports(
     The outcome is that of loading the exports one by one in date order, but it takes one pass:
     an event belongs to the earliest export that holds it, and ids follow the exports' order.
     """
+    in_range = F.lit(True)
     if first:
-        raw_actions = raw_actions.where(F.col("export_date") >= first)
+        in_range &= F.col("export_date") >= first
     if last:
-        raw_actions = raw_actions.where(F.col("export_date") <= last)
+        in_range &= F.col("export_date") <= last
+    raw_actions = raw_actions.where(in_range)
     rows = action_rows(raw_actions)
     events = keep_first(rows, EVENT_BY_TIME, ["export_date", "command_name", "metadata"])
 
@@ -55,7 +57,9 @@ def append_exports(
         def set_aside() -> None:
             table = QUARANTINE[USER_ACTIONS]
             rejected = rejected_actions(raw_actions, before.read(USERS))
-            tx.append(table, rejected.exceptAll(tx.read(table)) if tx.parts(table) else rejected)
+            if tx.parts(table):
+                rejected = rejected.exceptAll(tx.read(table).where(in_range))
+            tx.append(table, rejected)
 
         inserted, _ = run_together(store.spark, [insert, set_aside])
     return _export_account(before, raw_actions, inserted)

@@ -34,11 +34,16 @@ TARGETS = {
 def apply_delete_requests(
     store: TableStore, requests: DataFrame, entities: Collection[str] = tuple(TARGETS)
 ) -> Snapshot:
-    """Carry out the requests for some entities. Null, unknown and repeated targets do nothing."""
+    """Carry out the requests for some entities. Null, unknown and repeated targets do nothing.
+
+    Tables that no request can reach are not rewritten.
+    """
+    entity = F.col("entity")
+    [requested] = requests.where(entity.isin(*entities)).agg(F.collect_set(entity)).first()
     targets = {}
-    for entity in entities:
-        table, columns = TARGETS[entity]
-        targets[table] = requests.where(f"entity = '{entity}'").select(*columns).toDF(*table.key)
+    for name in requested:
+        table, columns = TARGETS[name]
+        targets[table] = requests.where(entity == name).select(*columns).toDF(*table.key)
     return delete_rows(store, targets)
 
 

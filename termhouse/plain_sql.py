@@ -18,6 +18,7 @@ def _statements() -> dict[str, str]:
 
 
 def exists(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _statements()
 
 

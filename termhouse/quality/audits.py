@@ -18,7 +18,6 @@ from termhouse.model.operational import AUDITORIUMS, LESSON_TIME
 from termhouse.model.table import Table
 from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import union_all
-from termhouse.operators.joins import lookup
 from termhouse.operators.screening import accepted, present
 from termhouse.operators.spelling import nearest_names
 from termhouse.settings import RunSettings

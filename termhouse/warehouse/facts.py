@@ -123,14 +123,13 @@ def daily_activity(events: DataFrame) -> DataFrame:
     action_type, actions = F.col("action_type"), F.count("*")
     command = F.when(action_type == "COMMAND", F.col("command_name"))
     minutes = rounded_minutes(F.min("action_ts"), F.max("action_ts"))
-    days = events.groupBy("tg_id", F.to_date("action_ts").alias("day"), action_type).agg(
+    return events.groupBy("tg_id", date_key("action_ts").alias("date_key"), action_type).agg(
         actions.alias("total_actions"),
         F.when(action_type == "COMMAND", actions).otherwise(0).alias("total_commands"),
         F.when(action_type == "API_CALL", actions).otherwise(0).alias("total_api_calls"),
         F.count_distinct(command).alias("unique_commands_used"),
         minutes.alias("session_duration_minutes"),
     )
-    return days.withColumn("date_key", date_key("day")).drop("day")
 
 
 def build_activity_facts(tx: Transaction, records: Records, settings: RunSettings) -> None:
