@@ -15,7 +15,10 @@ _CALENDAR = (DEFAULT_RUN.calendar_start, DEFAULT_RUN.calendar_end)
 
 
 def activity_by_group_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly activity under the group that each user was in when they acted."""
+    """Weekly activity under the group that each user was in when they acted.
+
+    Unlike in the weekly rollup, a later transfer does not rewrite the past here.
+    """
     inputs = ParquetInputs(spark, data_dir)
     feeds = CleanFeeds(inputs)
     versions = user_versions(feeds, inputs["group_changes"])
@@ -23,29 +26,44 @@ def activity_by_group_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's members, arrivals and departures on every Monday of the calendar."""
+    """Each group's members, arrivals and departures on every Monday of the calendar.
+
+    A move that is undone between two Mondays does not show.
+    """
     inputs = ParquetInputs(spark, data_dir)
     versions = user_versions(CleanFeeds(inputs), inputs["group_changes"])
     return membership.monday_headcounts(versions, *_CALENDAR)
 
 
 def room_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each room's time and seating is used per month."""
+    """How much of each room's time and seating is used per month.
+
+    Idle rooms are listed too, and a double booking uses its slot only once.
+    """
     return rooms.monthly_room_use(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
 
 
 def teaching_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teaching by month, building and lesson type, with all subtotals."""
+    """Teaching by month, building and lesson type, with all subtotals.
+
+    The ``all_...`` flags tell a subtotal from online or untyped lessons, whose values are null too.
+    """
     return rooms.teaching_totals(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
 
 
 def room_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rooms booked for more than one lesson at a time."""
+    """Rooms booked for more than one lesson at a time.
+
+    Several groups at one lesson are no double booking; the lessons must differ in subject or type.
+    """
     return rooms.double_bookings(CleanFeeds.in_folder(spark, data_dir))
 
 
 def overfull_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lessons with more students than their room has seats, and how many seats are missing."""
+    """Lessons with more students than their room has seats, and how many seats are missing.
+
+    Online lessons and rooms of unknown capacity are never overfull.
+    """
     overfull = rooms.lessons_over_capacity(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
     return overfull.selectExpr(
         *NAMED_LESSON, "total_students", "capacity", "total_students - capacity AS missing_seats"
@@ -53,67 +71,106 @@ def overfull_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups that are due at more than one lesson at a time."""
+    """Groups that are due at more than one lesson at a time.
+
+    Online lessons clash like any others. The group's headcount says how many students it affects.
+    """
     return schedules.group_clashes(CleanFeeds.in_folder(spark, data_dir))
 
 
 def group_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start, end, idle slots and buildings of each group's teaching days."""
+    """The start, end, idle slots and buildings of each group's teaching days.
+
+    It shows which groups wait between lessons or have to cross the campus.
+    """
     return schedules.teaching_days(CleanFeeds.in_folder(spark, data_dir))
 
 
 def student_week_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every student's own timetable for the week of the run date."""
+    """Publish every student's own timetable for the week of the run date.
+
+    A slot with more than one lesson is a clash, of which the first by name is shown.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     return schedules.publish_timetables(scratch_store(spark), feeds, DEFAULT_RUN.run_date)
 
 
 def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far ahead each timetable lookup looked, and how many lessons it finds."""
+    """How far ahead each timetable lookup looked, and how many lessons it finds.
+
+    Lookups are replayed against the timetable of the user's group, to show which come up empty.
+    """
     return schedules.replayed_lookups(CleanFeeds.in_folder(spark, data_dir))
 
 
 def activity_during_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each group's commands that are sent while it is in class."""
+    """The share of each group's commands that are sent while it is in class.
+
+    A slot includes its start but not its end, and a command counts once even when lessons clash.
+    """
     return schedules.commands_in_class(CleanFeeds.in_folder(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active users for every day of the calendar."""
+    """Daily, weekly and monthly active users for every day of the calendar.
+
+    This backfills the standing reports, except that no day counts actions after it.
+    """
     return activity.rolling_users(CleanFeeds.in_folder(spark, data_dir), *_CALENDAR)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits: runs of actions with no pause over 30 minutes."""
+    """Each user's visits: runs of actions with no pause over 30 minutes.
+
+    Midnight does not end a visit, and every action belongs to exactly one.
+    """
     return activity.visits(CleanFeeds.in_folder(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users of each weekly cohort come back in later weeks."""
+    """How many users of each weekly cohort come back in later weeks.
+
+    A user's cohort is the week of their earliest action.
+    """
     return activity.weekly_retention(CleanFeeds.in_folder(spark, data_dir))
 
 
 def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new users choose a group, send a command and call the API in their first week."""
+    """How many new users choose a group, send a command and call the API in their first week.
+
+    The steps count only in that order, so the figures show where newcomers give up.
+    """
     return activity.weekly_funnel(CleanFeeds.in_folder(spark, data_dir))
 
 
 def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which command users send next after each command."""
+    """Which command users send next after each command.
+
+    Only commands of the same visit follow each other. The shares after each command add up to 1.
+    """
     return activity.transition_counts(CleanFeeds.in_folder(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active users per day, week and month and overall, estimated from stored daily sketches."""
+    """Active users per day, week and month and overall, estimated from stored daily sketches.
+
+    Sketches can be merged, so a longer period needs no second look at the log.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     return estimates.users_by_period(estimates.store_daily_sketches(scratch_store(spark), feeds))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of visit length per month."""
+    """The estimated median, 90th and 99th percentile of visit length per month.
+
+    Visits are exact; only their ranking is estimated, so that no month is sorted in one task.
+    """
     return estimates.visit_length_percentiles(CleanFeeds.in_folder(spark, data_dir))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with 0.2% or more of the raw log, and their estimated rows."""
+    """The accounts with 0.2% or more of the raw log, and their estimated rows.
+
+    Repeats and unknown accounts count, since they all load the service.
+    """
     return estimates.heavy_accounts(ParquetInputs(spark, data_dir)[ACTION_FEED.table])

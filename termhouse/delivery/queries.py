@@ -11,19 +11,30 @@ from termhouse.sources.store import scratch_store
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the delivery into CSV files, and read every sound line of them as a typed row."""
+    """Unpack the delivery into CSV files, and read every sound line of them as a typed row.
+
+    Null and empty text stay distinct. A bad line is quarantined and affects no other.
+    """
     folder = new_folder(spark, "delivery")
     line_end = write_files(ParquetInputs(spark, data_dir)["feed_lines"], folder)
     return read_sound_lines(scratch_store(spark), read_lines(spark, folder, line_end))
 
 
 def gate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivery file by file, and report which files were accepted."""
+    """Stage the delivery file by file, and report which files were accepted.
+
+    One bad line refuses its whole file, so the sender can correct it and send it again without
+    doubling any row.
+    """
     lines = ParquetInputs(spark, data_dir)["feed_lines"]
     return staging_report(stage_files(scratch_store(spark), lines))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every malformed line, and every ill-typed, overlong or unlisted value, with its reason."""
+    """Every malformed line, and every ill-typed, overlong or unlisted value, with its reason.
+
+    It tells the sender what to correct. ``field_no`` counts from 1, and 0 stands for the line's
+    shape.
+    """
     lines = ParquetInputs(spark, data_dir)["feed_lines"]
     return list_faults(parse_lines(lines), "line_id", "feed")

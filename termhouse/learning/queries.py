@@ -20,30 +20,48 @@ _THIS_MONTH = DEFAULT_RUN.run_date.replace(day=1)
 
 
 def predict_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's risk of staying away for the last two weeks, and whether they did."""
+    """Each user's risk of staying away for the last two weeks, and whether they did.
+
+    The risk is a probability, so that reminders can go to those most likely to be lost.
+    """
     return inactivity_risk(CleanFeeds.in_folder(spark, data_dir), _LAST_FORTNIGHT)
 
 
 def forecast_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual commands and API calls for each hour of the last week."""
+    """Forecast and actual commands and API calls for each hour of the last week.
+
+    It serves capacity planning. ``last_week`` is the naive forecast that it has to beat.
+    """
     return forecast_week(CleanFeeds.in_folder(spark, data_dir), _LAST_WEEK)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in four segments by the time of day at which they send commands."""
+    """Users in four segments by the time of day at which they send commands.
+
+    Segments 1 to 4 lean towards night, morning, afternoon and evening.
+    """
     return time_of_day_segments(CleanFeeds.in_folder(spark, data_dir))
 
 
 def predict_lesson_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely type of this month's lessons, and of earlier ones whose type is not known."""
+    """The likely type of this month's lessons, and of earlier ones whose type is not known.
+
+    A lesson without a type is linked to no group, so filling it in restores its attendance.
+    """
     return likely_lesson_types(CleanFeeds.in_folder(spark, data_dir), _THIS_MONTH)
 
 
 def predict_next_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The command to suggest after each command of the last two weeks, and the one that came."""
+    """The command to suggest after each command of the last two weeks, and the one that came.
+
+    A user's own habits decide where they have enough of them, and everyone's otherwise.
+    """
     return likely_next_commands(CleanFeeds.in_folder(spark, data_dir), _LAST_FORTNIGHT)
 
 
 def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each account's volume, rhythm and command mix suggest a script or shared screen."""
+    """How much each account's volume, rhythm and command mix suggest a script or shared screen.
+
+    Such accounts distort the activity reports; ``is_automated`` marks those to leave out.
+    """
     return automation_scores(CleanFeeds.in_folder(spark, data_dir))

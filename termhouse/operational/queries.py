@@ -42,54 +42,85 @@ def loaded_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableSto
 
 
 def load_operational_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all eight tables, and count what was read, rejected and stored for each."""
+    """Refresh all eight tables, and count what was read, rejected and stored for each.
+
+    Rows that were merged as repeats, or dropped for an unknown account, do not count as rejected.
+    """
     feeds = CleanFeeds(ParquetInputs(spark, data_dir, inspect=True))
     return load_account(refresh_operational(scratch_store(spark), feeds), feeds)
 
 
 def load_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bell schedule: for each slot from 1 to 7, its earliest valid times."""
+    """The bell schedule: for each slot from 1 to 7, its earliest valid times.
+
+    All other rows are quarantined, even exact repeats, as a slot has only one time.
+    """
     return loaded_store(spark, data_dir, LESSON_TIME).read(LESSON_TIME)
 
 
 def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rooms, each once, numbered by building and room number."""
+    """The valid rooms, each once, numbered by building and room number.
+
+    Where the feed disagrees about a room, the row that sorts first wins, whatever the order of
+    delivery.
+    """
     return loaded_store(spark, data_dir, AUDITORIUMS).read(AUDITORIUMS)
 
 
 def extract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study groups that the user feed names, numbered by name."""
+    """The study groups that the user feed names, numbered by name.
+
+    Only this feed creates groups, so a misspelt name in the timetable makes none.
+    """
     return loaded_store(spark, data_dir, GROUPS).read(GROUPS)
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One user per account, numbered by account, with the id of their group."""
+    """One user per account, numbered by account, with the id of their group.
+
+    An account's admin row wins over its others. A user without a creation time gets the load time.
+    """
     return loaded_store(spark, data_dir, GROUPS, USERS).read(USERS)
 
 
 def extract_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects that the timetable names, numbered by name."""
+    """The subjects that the timetable names, numbered by name.
+
+    A name counts even if its row is rejected as a lesson. Null and empty names are quarantined.
+    """
     return loaded_store(spark, data_dir, SUBJECTS).read(SUBJECTS)
 
 
 def load_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable's lessons, each once however many groups attend, numbered by date and slot."""
+    """The timetable's lessons, each once however many groups attend, numbered by date and slot.
+
+    A lesson in a room that is not known is kept without a room, and so merges with its online twin.
+    """
     return loaded_store(spark, data_dir, *_TIMETABLE).read(LESSONS)
 
 
 def link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which group attends which lesson, by ids and by name."""
+    """Which group attends which lesson, by ids and by name.
+
+    A timetable row makes no link if its group is unknown or its lesson has no type or slot.
+    """
     store = loaded_store(spark, data_dir, *_TIMETABLE, GROUPS, GROUP_LESSON)
     return StoredRecords(store.snapshot()).links
 
 
 def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity log: each event of a known user once, numbered by user, type and time."""
+    """The activity log: each event of a known user once, numbered by user, type and time.
+
+    Of an event's repeats the smallest command name wins. A payload that is not JSON becomes null.
+    """
     return loaded_store(spark, data_dir, GROUPS, USERS, USER_ACTIONS).read(USER_ACTIONS)
 
 
 def append_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users after the next day's sign-ups are added, with the added ones marked."""
+    """All users after the next day's sign-ups are added, with the added ones marked.
+
+    Stored users never change. New ones continue the ids, and get defaults for the omitted columns.
+    """
     store = loaded_store(spark, data_dir, GROUPS, USERS)
     first_new = store.snapshot().next_id(USERS)
     next_day = replace(DEFAULT_RUN, run_date=DEFAULT_RUN.run_date + timedelta(days=1))
@@ -98,7 +129,11 @@ def append_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every export, in two runs: the backlog, then the run date's own export."""
+    """Account for every export, in two runs: the backlog, then the run date's own export.
+
+    Each delivered row is unusable, inserted, or skipped as a repeat. ``late`` counts the inserted
+    events of days before their export.
+    """
     store = loaded_store(spark, data_dir, GROUPS, USERS)
     exports = ParquetInputs(spark, data_dir)[ACTION_FEED.table]
     backlog = append_exports(store, exports, last=DEFAULT_RUN.days_ago(1))
@@ -137,7 +172,10 @@ def append_next_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the requested users, subjects and groups, and count the rows each table lost."""
+    """Erase the requested users, subjects and groups, and count the rows each table lost.
+
+    Users take their actions along, subjects their lessons and links, and groups their links.
+    """
     store = loaded_store(spark, data_dir, *OPERATIONAL_TABLES)
     before = store.snapshot()
     requests = ParquetInputs(spark, data_dir)["delete_requests"]
@@ -157,7 +195,11 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retire the requested rooms and slots, and show each lesson before and after."""
+    """Retire the requested rooms and slots, and show each lesson before and after.
+
+    The lessons stay, with the retired room or slot cleared, even where that makes two of them
+    equal.
+    """
     store = loaded_store(spark, data_dir, *_TIMETABLE)
     before = store.read(LESSONS).select("id", *LESSON)
     requests = ParquetInputs(spark, data_dir)["delete_requests"]
@@ -169,7 +211,10 @@ def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dissolve_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dissolve the requested groups, and show each user's group before and after."""
+    """Dissolve the requested groups, and show each user's group before and after.
+
+    The members stay as users without a group, and other groups keep their ids.
+    """
     store = loaded_store(spark, data_dir, GROUPS, USERS)
     before = store.read(USERS).selectExpr("tg_id", "group_name AS old_group_name")
     requests = ParquetInputs(spark, data_dir)["delete_requests"]

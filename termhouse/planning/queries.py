@@ -12,31 +12,50 @@ from termhouse.warehouse.facts import NAMED_LESSON
 
 
 def group_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of study groups that share no lesson in a room with any other block."""
+    """The blocks of study groups that share no lesson in a room with any other block.
+
+    Each block can be timetabled without regard to the others.
+    """
     return group_blocks(CleanFeeds.in_folder(spark, data_dir))
 
 
 def group_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly shared lessons tie each study group into the timetable."""
+    """How strongly shared lessons tie each study group into the timetable.
+
+    A change for a group with a high score spreads furthest. The scores add up to 1.
+    """
     return group_scores(CleanFeeds.in_folder(spark, data_dir))
 
 
 def approx_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of groups that take nearly the same subjects and could be taught together."""
+    """The pairs of groups that take nearly the same subjects and could be taught together.
+
+    At least 70% of the two groups' subjects are common to both. No such pair is missed.
+    """
     return similar_curricula(CleanFeeds.in_folder(spark, data_dir))
 
 
 def exam_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A period for each examined subject, such that no group has two exams in one period."""
+    """A period for each examined subject, such that no group has two exams in one period.
+
+    Periods count from 1, and no subject could go to an earlier one than it has.
+    """
     return assign_exam_periods(CleanFeeds.in_folder(spark, data_dir))
 
 
 def reassign_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A free room that is large enough for each overfull lesson, where its building has one."""
+    """A free room that is large enough for each overfull lesson, where its building has one.
+
+    No room is given to two lessons at once, and a room that a move vacates does not become free.
+    """
     moved = move_overfull_lessons(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
     return moved.select(*NAMED_LESSON, "total_students", "new_auditorium_number", "new_capacity")
 
 
 def repair_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable with lessons moved between rooms, slots and days until nothing clashes."""
+    """The timetable with lessons moved between rooms, slots and days until nothing clashes.
+
+    Every lesson with a slot is listed with its old and new place. ``change`` is ``none``, ``room``,
+    ``slot``, ``day`` or, if the calendar has no time left for it, ``unplaced``.
+    """
     return repaired_timetable(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)

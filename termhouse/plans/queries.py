@@ -17,7 +17,10 @@ from termhouse.warehouse.star import build_star, reconciliation
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap a store from the raw tables, exported unchanged as CSV, and count its tables."""
+    """Bootstrap a store from the raw tables, exported unchanged as CSV, and count its tables.
+
+    This is a new installation from end to end: operational tables, star, rollups and reports.
+    """
     inputs = ParquetInputs(spark, data_dir)
     export = new_folder(spark, "export")
     run_together(spark, [partial(export_csv, inputs[feed.table], feed, export) for feed in FEEDS])
@@ -26,11 +29,19 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star on a loaded operational store, and reconcile its eleven tables."""
+    """Build the star on a loaded operational store, and reconcile its eleven tables.
+
+    The totals vouch for the build: the weekly rollup must add up to the bridge's rows, and the
+    monthly one to the lesson facts.
+    """
     store = loaded_store(spark, data_dir, *OPERATIONAL_TABLES)
     return reconciliation(build_star(store, DEFAULT_RUN))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoke-check a loaded operational store."""
+    """Smoke-check a loaded operational store.
+
+    Each of the eight tables is counted from its files, so a lost table or an empty load shows at
+    once.
+    """
     return smoke_check(loaded_store(spark, data_dir, *OPERATIONAL_TABLES).snapshot())

@@ -14,34 +14,52 @@ from termhouse.warehouse.history import user_versions
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in each of the feeds' 13 required columns."""
+    """The nulls in each of the feeds' 13 required columns.
+
+    The load rejects such rows, so this shows beforehand how much of a feed it would lose.
+    """
     return audits.null_counts(CleanFeeds.in_folder(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a feed delivers more than once, and in how many variants."""
+    """The keys that a feed delivers more than once, and in how many variants.
+
+    One variant is a harmless repeat. With more, the load has to choose between rows that disagree.
+    """
     return audits.repeated_keys(CleanFeeds.in_folder(spark, data_dir))
 
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many feed rows break each of the six value rules."""
+    """How many feed rows break each of the six value rules.
+
+    The failing rows are stored under the name of their rule. A null breaks no rule.
+    """
     return audits.audit_rules(scratch_store(spark), CleanFeeds.in_folder(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed values that refer to no loaded user, group, room, slot or calendar day."""
+    """The feed values that refer to no loaded user, group, room, slot or calendar day.
+
+    The load drops, clears or quarantines their rows; this says which values are to blame.
+    """
     return audits.dangling_values(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
 
 
 def check_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user versions that same-day or backdated transfers leave inverted or overlapping."""
+    """The user versions that same-day or backdated transfers leave inverted or overlapping.
+
+    Transfers are applied without checking their dates, so these are for the registrar to correct.
+    """
     inputs = ParquetInputs(spark, data_dir)
     versions = user_versions(CleanFeeds(inputs), inputs["group_changes"])
     return faulty_versions(materialise(versions.drop("is_admin", "is_current")), "tg_id")
 
 
 def match_unknown_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intended group of timetable rows that would be dropped for a misspelt group name."""
+    """The intended group of timetable rows that would be dropped for a misspelt group name.
+
+    A known group is suggested if it is at most one edit away, ignoring case and outer spaces.
+    """
     return audits.group_suggestions(CleanFeeds.in_folder(spark, data_dir))
 
 

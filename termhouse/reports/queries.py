@@ -13,13 +13,19 @@ _TODAY = DEFAULT_RUN.run_date
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all ten reports from a loaded store, and sum up what was published."""
+    """Publish all ten reports from a loaded store, and sum up what was published.
+
+    They appear together or not at all, and replace any earlier ones of the same run date.
+    """
     store = loaded_store(spark, data_dir, *OPERATIONAL_TABLES)
     return publication_summary(publish(store, _TODAY), _TODAY)
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct active users on each of the last 30 days."""
+    """Distinct active users on each of the last 30 days.
+
+    Newest day first. A day without actions has no row.
+    """
     return standard.active_users_by_day(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
@@ -34,35 +40,56 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest users of the last 30 days."""
+    """The ten busiest users of the last 30 days.
+
+    Each comes with their group and number of active days; ties go to the smaller account.
+    """
     return standard.busiest_users(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def command_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and by how many users, each command was used in the last 7 days."""
+    """How often, and by how many users, each command was used in the last 7 days.
+
+    Most used first. Commands without a name have a row of their own.
+    """
     return standard.usage_by_command(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def commands_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Command use by hour of the day over the last 7 days."""
+    """Command use by hour of the day over the last 7 days.
+
+    It shows when the service is busy, and with what.
+    """
     return standard.usage_by_hour(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def group_week_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study group's lessons this week, by type."""
+    """Each study group's lessons this week, by type.
+
+    Busiest group first. Seminars, exams and unknown types count only in the total.
+    """
     return standard.lessons_this_week(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def free_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rooms that are free in slot 3 on the run date."""
+    """The rooms that are free in slot 3 on the run date.
+
+    Any loaded lesson occupies its room, even one that no known group attends.
+    """
     return standard.rooms_without_lesson(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New users on each of the last 30 days."""
+    """New users on each of the last 30 days.
+
+    It goes by when accounts were made, not by REGISTRATION actions.
+    """
     return standard.new_users_by_day(CleanFeeds.in_folder(spark, data_dir), _TODAY)
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of users in each study group, and of those without one."""
+    """The number of users in each study group, and of those without one.
+
+    Largest first. The counts add up to the number of users.
+    """
     return standard.users_by_group(CleanFeeds.in_folder(spark, data_dir))

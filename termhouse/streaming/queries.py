@@ -46,18 +46,27 @@ def _replayed_on_dimensions(spark: SparkSession, data_dir: str, job: StreamJob)
 
 
 def stream_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity log as continuous ingestion leaves it: each event of a user exactly once."""
+    """The activity log as continuous ingestion leaves it: each event of a user exactly once.
+
+    A repeat is recognised however late it comes, and the stored row wins.
+    """
     log = _replayed_on_users(spark, data_dir, LOG_EVENTS).read(USER_ACTIONS)
     return log.select("user_id", *EVENT, "command_name", "metadata")
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact users and actions per day, kept current as activity arrives."""
+    """Exact users and actions per day, kept current as activity arrives.
+
+    A late row corrects its own day, and a repeated one changes nothing.
+    """
     return _replayed_on_users(spark, data_dir, COUNT_DAILY_USERS).read(DAILY_ACTIVITY)
 
 
 def stream_command_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uses of each command in one-hour windows that start every half hour."""
+    """The uses of each command in one-hour windows that start every half hour.
+
+    Each use lies in two windows, so a burst across a full hour still shows whole in one of them.
+    """
     return _replayed_on_users(spark, data_dir, COUNT_COMMAND_WINDOWS).read(COMMAND_WINDOWS)
 
 
@@ -67,16 +76,26 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each command with the API call that answered it within five seconds, if one did."""
+    """Each command with the API call that answered it within five seconds, if one did.
+
+    It serves to watch response times and unanswered commands while they happen.
+    """
     return _replayed_on_users(spark, data_dir, PAIR_REPLIES).read(COMMAND_REPLIES)
 
 
 def stream_activity_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily activity fact, upserted after every batch."""
+    """The daily activity fact, upserted after every batch.
+
+    Once the stream has caught up, it equals the fact that a full build would give.
+    """
     job = upsert_activity_facts(DEFAULT_RUN)
     return named_activity_facts(_replayed_on_dimensions(spark, data_dir, job))
 
 
 def stream_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All user versions, with transfers applied as they are filed."""
+    """All user versions, with transfers applied as they are filed.
+
+    A transfer that arrives out of order still takes effect in its place, and each user has exactly
+    one current version after every batch.
+    """
     return stored_user_versions(_replayed_on_dimensions(spark, data_dir, TRANSFER_USERS))

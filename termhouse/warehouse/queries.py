@@ -54,7 +54,10 @@ def built_store(spark: SparkSession, data_dir: str, *dimensions: Table) -> Table
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar that would quarantine nothing: every day from the first fact to the last."""
+    """The calendar that would quarantine nothing: every day from the first fact to the last.
+
+    Use it to choose the calendar of a run.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     taught = feeds.lesson_rows.where("lesson_number IS NOT NULL").select("lesson_date")
     days = feeds.active_days().select("day").union(taught)
@@ -63,33 +66,51 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group dimension, with the enrolment year and semester that each name implies."""
+    """The group dimension, with the enrolment year and semester that each name implies.
+
+    A name that does not start with two digits is kept, with null for both.
+    """
     return built_store(spark, data_dir, DIM_GROUP).read(DIM_GROUP)
 
 
 def dim_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject dimension."""
+    """The subject dimension.
+
+    Facts refer to its keys, which outlive a refresh that renumbers the subjects.
+    """
     return built_store(spark, data_dir, DIM_SUBJECT).read(DIM_SUBJECT)
 
 
 def dim_auditorium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The room dimension."""
+    """The room dimension.
+
+    It holds every loaded room, even one without a number or a capacity.
+    """
     return built_store(spark, data_dir, DIM_AUDITORIUM).read(DIM_AUDITORIUM)
 
 
 def dim_lesson_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot dimension."""
+    """The slot dimension.
+
+    It gives the lesson facts their times of day.
+    """
     return built_store(spark, data_dir, DIM_LESSON_TIME).read(DIM_LESSON_TIME)
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first version of every user, open since the day their account was made."""
+    """The first version of every user, open since the day their account was made.
+
+    Transfers between groups later close such a version and open the next.
+    """
     star = built_store(spark, data_dir, DIM_GROUP, DIM_USER).snapshot()
     return with_group_names(star, star.read(DIM_USER).drop("version_no"))
 
 
 def fact_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lessons of the calendar, with their numbers of groups and students."""
+    """The lessons of the calendar, with their numbers of groups and students.
+
+    Students are the present members of the attending groups. A lesson without a slot has no fact.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
     with store.transaction() as tx:
@@ -99,7 +120,10 @@ def fact_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_group_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which group attends which lesson fact."""
+    """Which group attends which lesson fact.
+
+    It lets a shared lecture be stored once and still be credited to each of its groups.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
     with store.transaction() as tx:
@@ -113,7 +137,11 @@ def bridge_group_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity per day of the calendar, user and action type."""
+    """Activity per day of the calendar, user and action type.
+
+    ``session_duration_minutes`` runs from the row's first action to its last, however long the
+    pauses.
+    """
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     with store.transaction() as tx:
         facts.build_activity_facts(tx, CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
@@ -121,7 +149,11 @@ def fact_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lessons, class sizes and user activity per week and study group."""
+    """Lessons, class sizes and user activity per week and study group.
+
+    ``total_user_actions`` counts each action once per lesson, as existing dashboards expect; the
+    plain sum is ``total_user_actions_corrected``.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = built_store(spark, data_dir, *_LESSON_DIMENSIONS, DIM_USER)
     with store.transaction() as tx:
@@ -135,7 +167,11 @@ def weekly_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_subject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lessons, groups, students and rooms per month and subject."""
+    """Lessons, groups, students and rooms per month and subject.
+
+    ``total_students`` counts a lesson's students once per attending group, as existing dashboards
+    expect; the plain sum is ``total_students_corrected``.
+    """
     feeds = CleanFeeds.in_folder(spark, data_dir)
     store = built_store(spark, data_dir, *_LESSON_DIMENSIONS)
     with store.transaction() as tx:
@@ -147,14 +183,20 @@ def monthly_subject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All user versions after the registrar's transfers are merged into the dimension."""
+    """All user versions after the registrar's transfers are merged into the dimension.
+
+    Transfers take effect in filing order, whatever their dates. An unknown group means no group.
+    """
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     changes = ParquetInputs(spark, data_dir)["group_changes"]
     return history.stored_user_versions(history.transfer_users(store, changes))
 
 
 def user_history_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All user versions after the group changes in the activity log are merged instead."""
+    """All user versions after the group changes in the activity log are merged instead.
+
+    These are the moves that users make themselves, in the order in which they made them.
+    """
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     changes = history.changes_in_log(CleanFeeds.in_folder(spark, data_dir))
     updated = history.transfer_users(store, changes, history.TIMED_STRETCH)
@@ -162,7 +204,10 @@ def user_history_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_metrics_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly activity of each group once transfers are applied, and how much it moved."""
+    """The weekly activity of each group once transfers are applied, and how much it moved.
+
+    All of a user's activity, past weeks included, follows them to their present group.
+    """
     inputs = ParquetInputs(spark, data_dir)
     feeds = CleanFeeds(inputs)
     store = built_store(spark, data_dir, *_LESSON_DIMENSIONS, DIM_USER)
@@ -193,7 +238,11 @@ def weekly_metrics_after_changes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def refresh_activity_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity facts that the last week's exports insert or correct."""
+    """The activity facts that the last week's exports insert or correct.
+
+    The fact is first built from the earlier exports. Late and repeated events then correct days
+    that were stored already.
+    """
     store = built_store(spark, data_dir, DIM_GROUP, DIM_USER)
     exports = ParquetInputs(spark, data_dir)[ACTION_FEED.table]
     in_backlog = F.col("export_date") <= DEFAULT_RUN.days_ago(7)
