@@ -26,7 +26,7 @@ from termhouse.plans.inventory import inventory, smoke_check
 from termhouse.reports.publishing import publication_summary, publish
 from termhouse.session import session_builder
 from termhouse.settings import DEFAULT_RUN, RunSettings
-from termhouse.sources.inputs import CsvInputs, ParquetInputs
+from termhouse.sources.inputs import CsvInputs, ParquetInputs, ParsedOnce
 from termhouse.sources.store import TableStore
 from termhouse.sources.upkeep import compact, unused_folders
 from termhouse.streaming import counters, loads, replies, visits
@@ -69,13 +69,14 @@ def _stream_jobs(settings: RunSettings) -> dict[str, StreamJob]:
 
 def _bootstrap(store: TableStore, options: Namespace) -> DataFrame:
     """Take a folder of CSV feeds to tables, star and reports, or finish doing so."""
-    return inventory(bootstrap(store.spark, options.input, options.store, _settings(options)))
+    folders = (options.input, options.store)
+    return inventory(bootstrap(store.spark, *folders, _settings(options), options.multi_line))
 
 
 def _refresh(store: TableStore, options: Namespace) -> DataFrame:
     """Replace the operational tables from a full export."""
     if options.csv:
-        inputs = CsvInputs(store.spark, options.input)
+        inputs = ParsedOnce(CsvInputs(store.spark, options.input, options.multi_line))
     else:
         inputs = ParquetInputs(store.spark, options.input, inspect=True)
     feeds = CleanFeeds(inputs, _settings(options))
@@ -137,12 +138,18 @@ def _compact(store: TableStore, _: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     day = date.fromisoformat
-    stored, dated, fed = (ArgumentParser(add_help=False) for _ in range(3))
+    stored, dated, fed, csv = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--store", required=True, help="folder of the stored tables")
     dated.add_argument("--run-date", type=day, required=True, help="the day the run stands for")
     dated.add_argument("--calendar-start", type=day, default=DEFAULT_RUN.calendar_start)
     dated.add_argument("--calendar-end", type=day, default=DEFAULT_RUN.calendar_end)
     fed.add_argument("--input", required=True, help="folder of the input files")
+    csv.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no CSV value holds a line end, so large files can be split between tasks",
+    )
 
     parser = ArgumentParser(prog="termhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -152,8 +159,8 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    add("bootstrap", _bootstrap, dated, fed)
-    refresh = add("refresh", _refresh, dated, fed)
+    add("bootstrap", _bootstrap, dated, fed, csv)
+    refresh = add("refresh", _refresh, dated, fed, csv)
     refresh.add_argument("--csv", action="store_true", help="read CSV instead of Parquet")
     refresh.add_argument("--strict", action="store_true", help="fail if any row is rejected")
     refresh.add_argument("--dry-run", action="store_true", help="only count what would be rejected")

@@ -6,17 +6,18 @@ Unlike ``collect_set`` or ``count_distinct``, they aggregate in fixed memory and
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termhouse.functions.columns import ColumnOrName, as_column, quotient
+from termhouse.functions.columns import ColumnOrName
 
-WORD_BITS = 64
+_POSITION_BITS = 6
+WORD_BITS = 2**_POSITION_BITS
 
 
 def bit_set(number: ColumnOrName) -> Column:
-    """Aggregate: a word in which bit ``number % 64`` is set for every non-negative number."""
-    position = (as_column(number) % WORD_BITS).cast("int")
+    """Aggregate: a word in which bit ``number % 64`` is set for every number."""
+    position = F.pmod(number, WORD_BITS).cast("int")
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
 
 
 def word_of(number: ColumnOrName) -> Column:
-    """Which word of a longer bitmap holds a non-negative number."""
-    return quotient(number, WORD_BITS)
+    """Which word of a longer bitmap holds a number."""
+    return F.shiftright(number, _POSITION_BITS)

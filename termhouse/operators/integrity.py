@@ -1,14 +1,22 @@
-"""Checking the unique and foreign keys that tables declare."""
+"""Checking the unique and foreign keys that tables declare.
+
+Every foreign key points at a unique key. So one aggregation per key value answers both questions:
+more than one holder is a repeat, and none is a dangling value. Keys of the same types share a
+shuffle, and a hot foreign key value is combined before it.
+"""
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.bits import bit_set, word_of
 from termhouse.model.table import ForeignKey, IntegrityError, Table
+from termhouse.session import run_together
 
 Reader = Callable[[Table], DataFrame]
 UniqueKey = tuple[Table, tuple[str, ...]]
@@ -24,30 +32,28 @@ class _KeyUse:
     key_no: int
     holds: bool
 
+    @property
+    def types(self) -> tuple[str, ...]:
+        declared = (self.table.columns[column] for column in self.columns)
+        return tuple("bigint" if kind == "int" else kind for kind in declared)
+
 
 def verify_keys(read: Reader, tables: Collection[Table]) -> None:
     """Raise unless every unique and foreign key of the tables holds."""
     unique_keys = [(table, key) for table in tables for key in table.unique_keys]
     foreign_keys = [(table, key) for table in tables for key in table.foreign_keys]
-    _refuse(key_violations(read, unique_keys, foreign_keys))
+    _verify(read, _key_uses(unique_keys, foreign_keys))
 
 
 def verify_foreign_keys(read: Reader, tables: Collection[Table]) -> None:
     """Raise if a row of one of the tables refers to a row that another of them lacks."""
     among = [(table, key) for table in tables for key in table.foreign_keys if key.parent in tables]
-    if among:
-        _refuse(key_violations(read, [], among))
-
+    _verify(read, _key_uses([], among))
 
-def key_violations(
-    read: Reader, unique_keys: Sequence[UniqueKey], foreign_keys: Sequence[tuple[Table, ForeignKey]]
-) -> DataFrame:
-    """One row per ``constraint`` and ``value`` that is repeated, or referred to but absent.
 
-    Every foreign key points at a unique key. So one aggregation per key value answers both
-    questions: more than one holder is a repeat, and none is a dangling value. Keys of the same
-    types share a shuffle, and a hot foreign key value is combined before it.
-    """
+def _key_uses(
+    unique_keys: Sequence[UniqueKey], foreign_keys: Sequence[tuple[Table, ForeignKey]]
+) -> list[_KeyUse]:
     targets = [(key.parent, (key.parent_column,)) for _, key in foreign_keys]
     keys = list(dict.fromkeys([*unique_keys, *targets]))
     uses = [
@@ -57,37 +63,57 @@ def key_violations(
     for (table, key), target in zip(foreign_keys, targets):
         constraint = f"{table.name}.{key.column} refers to {key.parent.name}"
         uses.append(_KeyUse(constraint, table, (key.column,), keys.index(target), holds=False))
+    return uses
 
-    by_types: dict[tuple[str, ...], list[_KeyUse]] = defaultdict(list)
-    for use in uses:
-        types = (use.table.columns[column] for column in use.columns)
-        by_types[tuple("bigint" if kind == "int" else kind for kind in types)].append(use)
+
+def _verify(read: Reader, uses: Sequence[_KeyUse]) -> None:
+    if not uses:
+        return
     read = cache(read)
-    return reduce(DataFrame.union, (_violations(read, alike) for alike in by_types.values()))
+    by_types = defaultdict(list)
+    for use in uses:
+        by_types[use.types].append(use)
+    checks = [partial(_complaints, read, alike) for alike in by_types.values()]
+    found = run_together(read(uses[0].table).sparkSession, checks)
+    if complaints := sorted(chain.from_iterable(found)):
+        raise IntegrityError("broken constraints: " + "; ".join(complaints))
 
 
-def _violations(read: Reader, uses: Sequence[_KeyUse]) -> DataFrame:
-    """``key_violations`` for keys whose columns have the same types."""
+def _complaints(read: Reader, uses: Sequence[_KeyUse]) -> list[str]:
+    """One line per broken constraint among keys whose columns have the same types."""
 
-    def occurrences(use_no: int, use: _KeyUse) -> DataFrame:
+    def marked(use_no: int, use: _KeyUse) -> DataFrame:
         marks = map(F.lit, (use_no, use.key_no, use.holds))
         return read(use.table).select(*marks, *use.columns)
 
     values = [f"value_{place}" for place in range(len(uses[0].columns))]
-    constraints = F.lit([use.constraint for use in uses])
-    return (
-        reduce(DataFrame.union, (occurrences(*numbered) for numbered in enumerate(uses)))
+    occurrences = (
+        reduce(DataFrame.union, (marked(*numbered) for numbered in enumerate(uses)))
         .toDF("use_no", "key_no", "holds", *values)
         .dropna(subset=values)
-        .groupBy("key_no", *values)
-        .agg(F.count_if("holds").alias("holders"), constraints[F.min("use_no")].alias("constraint"))
+    )
+    if uses[0].types == ("bigint",) and _ids_are_sound(occurrences, *values):
+        return []
+    broken = (
+        occurrences.groupBy("key_no", *values)
+        .agg(F.count_if("holds").alias("holders"), F.min("use_no").alias("use_no"))
         .where("holders != 1")
-        .select("constraint", F.concat_ws(", ", *values).alias("value"))
+        .groupBy("use_no")
+        .agg(F.count("*"), F.min(F.concat_ws(", ", *values)))
     )
+    return [
+        f"{uses[use_no].constraint} ({count} values, such as {example})"
+        for use_no, count, example in broken.collect()
+    ]
 
 
-def _refuse(violations: DataFrame) -> None:
-    summary = violations.groupBy("constraint").agg(F.count("*"), F.min("value"))
-    if broken := sorted(summary.collect()):
-        details = [f"{name} ({count} values, such as {example})" for name, count, example in broken]
-        raise IntegrityError("broken constraints: " + "; ".join(details))
+def _ids_are_sound(occurrences: DataFrame, id_column: str) -> bool:
+    """Whether every id has exactly one holder.
+
+    Generated ids come in runs, so as bitmaps they shuffle one row for up to 64 of them.
+    """
+    held = F.bit_count(bit_set(F.when(F.col("holds"), F.col(id_column))))
+    seen = F.bit_count(bit_set(id_column))
+    is_sound = (F.count_if("holds") == seen) & held.eqNullSafe(seen)
+    words = occurrences.groupBy("key_no", word_of(id_column)).agg(is_sound.alias("is_sound"))
+    return words.where("NOT is_sound").count() == 0

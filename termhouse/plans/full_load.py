@@ -13,7 +13,7 @@ from termhouse.operational.records import CleanFeeds
 from termhouse.operators.integrity import verify_keys
 from termhouse.reports.publishing import is_published, publish
 from termhouse.settings import RunSettings
-from termhouse.sources.inputs import CsvInputs, Inputs
+from termhouse.sources.inputs import CsvInputs, Inputs, ParsedOnce
 from termhouse.sources.store import Snapshot, TableStore, Transaction
 from termhouse.warehouse.dimensions import build_dimensions
 from termhouse.warehouse.star import build_facts_and_rollups
@@ -22,15 +22,19 @@ log = logging.getLogger(__name__)
 
 
 def bootstrap(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: RunSettings
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    settings: RunSettings,
+    multi_line: bool = True,
 ) -> Snapshot:
     """Take a folder of CSV feeds to 19 stored tables and the ten reports of the run date.
 
     It stops at the first stage that fails, and a new start goes on from there. On a finished store
-    it changes nothing.
+    it changes nothing. ``multi_line`` is as for ``CsvInputs``.
     """
     store = TableStore(spark, output_folder)
-    complete_load(store, CsvInputs(spark, input_folder), settings)
+    complete_load(store, ParsedOnce(CsvInputs(spark, input_folder, multi_line)), settings)
     if not is_published(store.snapshot(), settings.run_date):
         publish(store, settings.run_date)
     return store.snapshot()

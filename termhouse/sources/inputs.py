@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termhouse.functions.csv_text import typed_value
 from termhouse.model.feeds import FEEDS, LOAD_TIME, Feed, Field
 from termhouse.settings import RunSettings
+from termhouse.sources.scratch import materialise
 
 INPUT_SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
     "group_changes": "seq bigint, tg_id bigint, new_group_name string, change_date date",
@@ -86,6 +87,22 @@ class CsvInputs:
         return rows.withColumns({field.name: _converted(feed, field) for field in typed})
 
 
+class ParsedOnce:
+    """Inputs that are costly to read, each copied to Parquet in the shared folder when first used.
+
+    A load reads some feeds several times, and can then also skip columns and split large files.
+    """
+
+    def __init__(self, inputs: Inputs) -> None:
+        self._inputs = inputs
+        self._copies: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._copies:
+            self._copies[name] = materialise(self._inputs[name])
+        return self._copies[name]
+
+
 def _converted(feed: Feed, field: Field) -> Column:
     text = F.col(field.name)
     complaint = F.concat(F.lit(f"{feed.name}.{field.name} is no {field.kind}: "), text)

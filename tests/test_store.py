@@ -1,14 +1,15 @@
 """Tables change together or not at all, and constraints keep bad rows out."""
 
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from termhouse.model.operational import AUDITORIUMS, GROUP_LESSON, GROUPS, SUBJECTS
+from termhouse.model.operational import AUDITORIUMS, GROUP_LESSON, GROUPS, SUBJECTS, USERS
 from termhouse.model.table import IntegrityError, Table
-from termhouse.operators.integrity import verify_keys
+from termhouse.operators.integrity import verify_foreign_keys, verify_keys
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.merges import insert_missing, upsert
 from termhouse.sources.periods import read_since
@@ -83,6 +84,25 @@ def test_repeated_and_dangling_keys_are_named(spark, loaded):
     assert "lesson_id refers to lessons (1 values, such as 77)" in str(failure.value)
 
 
+@pytest.mark.parametrize(
+    ("group_ids", "referred_to", "complaint"),
+    [
+        ([-1, 63, 64, 2**40], [None, -1, 63, 63, 2**40], None),
+        ([1, 1, 2], [2], "unique groups.id. .1 values, such as 1"),
+        ([1, 1], [2], "unique groups.id.*group_id refers to groups .1 values, such as 2"),
+        ([63], [-1], "group_id refers to groups .1 values, such as -1"),
+        ([1], [65], "group_id refers to groups .1 values, such as 65"),
+    ],
+)
+def test_ids_that_share_a_word_or_a_bit_are_told_apart(spark, group_ids, referred_to, complaint):
+    frames = {
+        GROUPS: frame(spark, "id bigint", zip(group_ids)),
+        USERS: frame(spark, "group_id bigint", zip(referred_to)),
+    }
+    with pytest.raises(IntegrityError, match=complaint) if complaint else nullcontext():
+        verify_foreign_keys(frames.__getitem__, frames)
+
+
 def test_a_unique_key_with_a_null_never_conflicts(spark, store):
     rooms = [(number, "Hall", None, "Main", 1, None, "GYM") for number in (1, 2)]
     with store.transaction() as tx:
