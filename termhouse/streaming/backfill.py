@@ -9,7 +9,9 @@ from termhouse.session import run_together
 from termhouse.sources.folders import Folder
 from termhouse.sources.scratch import new_folder
 from termhouse.sources.store import Snapshot, TableStore
-from termhouse.streaming.runner import StreamJob, start_stream
+from termhouse.streaming.runner import SHUFFLE_PARTITIONS, StreamJob, start_stream
+
+_ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def replay(
@@ -30,8 +32,9 @@ def replay(
 
     ranges = _even_ranges(rows, arrival, deliveries)
     run_together(store.spark, [partial(prepare, *numbered) for numbered in enumerate(ranges)])
+    partitions = _state_partitions(rows) if job.sightings else None
     deliver(0)
-    start_stream(store, job, landing).awaitTermination()
+    start_stream(store, job, landing, state_partitions=partitions).awaitTermination()
     resumed = start_stream(store, job, landing, interval="0 seconds")
     try:
         for number in range(1, len(ranges)):
@@ -42,6 +45,13 @@ def replay(
     return store.snapshot()
 
 
+def _state_partitions(rows: DataFrame) -> int:
+    """Enough for the cores and the rows, but no more: each costs some files in every batch."""
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_STATE_PARTITION)
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def _even_ranges(rows: DataFrame, value: Column, count: int) -> list[Column]:
     """Up to ``count`` conditions, in ascending order of ``value``, of which every row meets one."""
     shares = [part / count for part in range(1, count + 1)]

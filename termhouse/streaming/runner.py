@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTING = Lock()
 
 
@@ -50,12 +52,15 @@ def start_stream(
     landing: str,
     interval: str | None = None,
     files_per_batch: int = 10_000,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a job on the Parquet files that arrive in ``landing``, or resume it where it stopped.
 
     It polls every ``interval``, such as ``"1 minute"``; without one it ends when it has caught up.
     A batch's number is committed together with its writes, so a batch that Spark delivers again
     after a crash is recognised and changes nothing.
+
+    A job's first start fixes its ``state_partitions``, by default the session's shuffle partitions.
     """
     spark = store.spark
 
@@ -84,7 +89,7 @@ def start_stream(
         .option("checkpointLocation", store.folder.path(f"_streams/{job.name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _state_defaults(spark):
+    with _state_settings(spark, state_partitions if job.sightings else None):
         return writer.start()
 
 
@@ -100,14 +105,20 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it has no choice of its own for; a stream copies them."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session state settings while a stream starts, as that is when it copies them."""
     with _STARTING:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+        lent = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if partitions:
+            lent[SHUFFLE_PARTITIONS] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in lent}
+        for name, value in lent.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

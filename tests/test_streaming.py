@@ -20,7 +20,7 @@ from termhouse.streaming.visits import TRACK_VISITS, USER_VISITS
 from termhouse.warehouse.history import stored_user_versions, transfer_users
 from termhouse.warehouse.queries import built_store
 from tests.campus import MONDAY
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, rows_of, session_settings
 
 NEW_WEEK = datetime(2025, 3, 10)
 
@@ -61,6 +61,17 @@ def test_a_crash_before_or_after_a_commit_loses_and_doubles_nothing(loaded, deli
     assert rows_of(loaded.read(DAILY_ACTIVITY)) == bag([(NEW_WEEK.date(), 2, 3)])
 
 
+def test_a_small_backfill_keeps_few_state_partitions_and_leaves_the_session_alone(spark, loaded):
+    rows = frame(spark, "raw_actions", [action(1, second) for second in range(9)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        settings = spark.conf.getAll
+        replay(loaded, COUNT_DAILY_USERS, rows, arrival=F.second("action_ts"))
+        assert spark.conf.getAll == settings
+    assert rows_of(loaded.read(DAILY_ACTIVITY)) == bag([(NEW_WEEK.date(), 1, 9)])
+    entries = loaded.folder.names_in(f"_streams/{COUNT_DAILY_USERS.name}/state/0")
+    assert sum(map(str.isdigit, entries)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_late_event_joins_two_visits_across_the_turn_of_a_week(loaded, deliver):
     deliver(TRACK_VISITS, [action(1, -1800), action(1, 1800), action(1, -500_000), action(2, 0)])
     assert loaded.read(USER_VISITS).count() == 4
