@@ -1,6 +1,6 @@
 """Small general expressions that ``pyspark.sql.functions`` lacks."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
@@ -26,6 +26,11 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often or deeply the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Exact whole-number division of integers or of intervals, rounded towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute address of an entry, with its scheme, for clients other than Hadoop's."""
+        return self._files.makeQualified(self._hadoop_path(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(name))
@@ -37,11 +41,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Make a new UTF-8 file appear whole."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole, by writing a draft and renaming it."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._hadoop_path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
@@ -52,5 +60,9 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(source, target):
             raise FileExistsError(self.path(new_name))
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds."""
+        self._files.delete(self._hadoop_path(name), True)
+
     def _hadoop_path(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -4,14 +4,21 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termhouse.sources.folders import Folder
+
 _SETUP = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders that ``materialise`` has made in this process: the only ones that ``release`` removes.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +62,34 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    kept = spark.read.schema(rows.schema).parquet(folder)
+    _MADE[kept] = folder
+    return kept
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that ``materialise`` returned and nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for rows in frames:
+        if folder := _MADE.pop(rows, None):
+            parent, _, name = folder.rpartition("/")
+            Folder(rows.sparkSession, parent).remove(name)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action as it ends, not at some later collection.
+
+    A job that stores each step then needs the disk of its largest step rather than of all steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def measured(
