@@ -1,6 +1,5 @@
 """The session, input tables and stores that the tests share."""
 
-import os
 import shutil
 from collections.abc import Iterator
 from pathlib import Path
@@ -13,7 +12,7 @@ from termhouse.session import session_builder
 from termhouse.sources.store import TableStore
 from tests.campus import SETTINGS, campus
 from tests.odd_rows import odd_rows
-from tests.support import Tables, write_tables
+from tests.support import Tables, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """The smallest sample tables, with odd rows mixed in."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    sample = sample_folder("sf0.001")
     return write_tables(tmp_path_factory.mktemp("tables"), odd_rows(), on_top_of=sample)
 
 

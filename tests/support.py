@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with plain SQL."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse import plain_sql
@@ -23,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(scale: str) -> Path:
+    """The folder of the sample tables at a scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     records = [dict(zip(dict(fields), row, strict=True)) for row in rows]
