@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PASSAGE_CHARS = 256
 _STRETCH_CHARS = 256
+# Shorter references are charged as this long, or one that knows nothing would be the cheapest.
+_LEAST_CHARGED = 4096
 _AUTOMATA = pa.schema(
     [("lang", pa.string()), *longs("length"), ("labels", pa.binary()), ("targets", pa.binary())]
 )
@@ -124,5 +126,4 @@ def _cross_entropies(contents: pa.Array, automata: list[SuffixAutomaton]) -> Ite
     padding = np.diff(stretches) * _STRETCH_CHARS - lengths
     for automaton in automata:
         phrases = np.diff(bounds_of(automaton.count_phrases(steps))[stretches]) - padding
-        # A phrase costs a byte more than its position, so a tiny reference gains nothing.
-        yield phrases * (np.log2(automaton.length + 1) + 8) / np.maximum(lengths, 1)
+        yield phrases * np.log2(max(automaton.length, _LEAST_CHARGED)) / np.maximum(lengths, 1)

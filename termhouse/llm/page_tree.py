@@ -138,7 +138,7 @@ class _PageParser(HTMLParser):
                 self.handle_data(" ")
             return
         is_block = tag in _BOXES or tag in _PARAGRAPHS
-        if is_block and not self._open[-1].is_unseen:
+        if is_block and (self._open[-1].tag == "p" or not self._open[-1].is_unseen):
             self._end_implied({"p"})
         self._end_implied(_ENDS.get(tag, set()))
 
