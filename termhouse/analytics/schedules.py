@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.bits import bit_set
 from termhouse.functions.dates import at_time, in_week_of, monday_of, strict_date
+from termhouse.functions.json_text import string_member
 from termhouse.model.feeds import ROOM
 from termhouse.model.table import Table
 from termhouse.operational.records import Records
@@ -105,8 +106,8 @@ def _requested_ranges(records: Records) -> DataFrame:
     members = ("search_date", "start_date", "end_date")
     ranges = (
         records.payloads("API_CALL")
-        .select("tg_id", "action_ts", F.json_tuple("metadata", *members).alias(*members))
-        .withColumns({member: strict_date(member) for member in members})
+        .withColumns({member: string_member("metadata", member) for member in members})
+        .select("tg_id", "action_ts", *[strict_date(member).alias(member) for member in members])
         .withColumn("first_date", F.coalesce("search_date", "start_date"))
         .withColumn("last_date", F.coalesce("search_date", "end_date"))
     )

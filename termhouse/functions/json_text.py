@@ -1,55 +1,102 @@
 """JSON held as text.
 
 Spark's own parsers do not decide RFC 8259: ``try_parse_json`` ignores whatever follows the first
-value and refuses repeated member names, and ``from_json`` takes single quotes.
+value and refuses repeated member names, ``from_json`` takes single quotes, and both give up on deep
+nesting and long numbers. So documents are read here with patterns, which have no such limits.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termhouse.functions.columns import ColumnOrName, as_column, matches
+from termhouse.functions.columns import ColumnOrName, as_column, let, matches
 
 # The tokens of RFC 8259. Possessive repeats keep matching linear however long a payload is.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
-_TOKENS = rf"(?:{_STRING}|{_LITERAL}|[\[\]{{}}:, \t\r\n])++"
+_SPACE = r"[ \t\r\n]"
+_TOKENS = rf"(?:{_STRING}|{_LITERAL}|[\[\]{{}}:,]|{_SPACE})++"
 
 # The usual payload: one object of whole numbers and of strings without escapes.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|0|[1-9][0-9]*+)"
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
 
-# Rewrites that leave only a document's structure, with each member in an object of its own.
+# Rewrites that leave 0 for each innermost value. The name of an object's first member becomes an
+# opening parenthesis, and that of each further member a semicolon.
 _TO_OUTLINE = (
-    (_STRING, '""'),
+    (_STRING, '"'),
     (_LITERAL, "0"),
-    (r"[ \t\r\n]++", ""),
-    (r"\{", "[{"),
-    (r"\}", "}]"),
-    (r'(?<!\{),"":', '},{"":'),
+    (f"{_SPACE}++", ""),
+    (r'\{":', "("),
+    (',":', ";"),
+    (r'\[\]|\{\}|"', "0"),
 )
+_NESTED_VALUE = r"[\[(]*+0[\]}]*+"
+_OUTLINE = f"{_NESTED_VALUE}(?:[,;]{_NESTED_VALUE})*+"
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is one well-formed JSON value; null for null.
 
-    The usual payload is settled by one quick match. Anything else must consist of JSON tokens,
-    and its outline must come back unchanged from Spark's parser.
+    The usual payload is settled by one quick match. Anything else must consist of JSON tokens, in
+    an order that its outline shows to be right, with every bracket closed by its own kind.
     """
     outline = text = as_column(text)
     for pattern, replacement in _TO_OUTLINE:
         outline = F.regexp_replace(outline, pattern, replacement)
-    well_nested = F.to_json(F.try_parse_json(outline)).eqNullSafe(outline)
-    in_general = matches(text, _TOKENS) & well_nested
+    in_general = matches(text, _TOKENS) & let(outline, _is_well_nested)
     return F.when(matches(text, _PLAIN_OBJECT), True).otherwise(in_general)
 
 
+def _is_well_nested(outline: Column) -> Column:
+    def step(stack: Column, bracket: Column) -> Column:
+        closing = F.translate(bracket, "[(", "]}")
+        pushed, popped = F.concat(closing, stack), F.substr(stack, F.lit(2))
+        return F.when(closing != bracket, pushed).when(stack.startswith(bracket), popped)
+
+    # A comma closes the bracket that it stands in, and opens it again.
+    reopened = F.regexp_replace(F.regexp_replace(outline, ",", "]["), ";", "}(")
+    brackets = F.regexp_extract_all(reopened, F.lit("[^0]"), 0)
+    return matches(outline, _OUTLINE) & F.aggregate(brackets, F.lit(""), step).eqNullSafe("")
+
+
 def json_or_null(text: ColumnOrName) -> Column:
     """``text`` unchanged if it is well-formed JSON, else null."""
     return F.when(is_json(text), as_column(text))
 
 
 def string_member(document: ColumnOrName, name: str) -> Column:
-    """The decoded member ``name`` of a JSON object if that member is a string, else null."""
-    member = F.from_json(document, f"{name} variant")[name]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    """The decoded member ``name`` of well-formed JSON if that member is a string, else null.
+
+    Only the outermost object counts, and of several members with the name the last.
+    """
+    plain = rf'(?s)\A.*[{{,] ?"{re.escape(name)}": ?("[^"]*+")?'
+    quickly = F.regexp_extract(document, plain, 1)
+    written = F.when(matches(document, _PLAIN_OBJECT), quickly).otherwise(_member(document, name))
+    return let(written, _decoded)
+
+
+def _member(document: ColumnOrName, name: str) -> Column:
+    """The member's string as it is written, quotes and all; empty if there is none."""
+    spelling = "".join(rf"(?:{re.escape(char)}|\\u(?i:{ord(char):04x}))" for char in name)
+    label = rf'\A"{spelling}"{_SPACE}*+:{_SPACE}*+'
+    landmarks = rf"{_STRING}(?:{_SPACE}*+:{_SPACE}*+(?:{_STRING})?)?|[\[\]{{}}]"
+
+    def state(depth: Column, found: Column) -> Column:
+        return F.struct(depth.alias("depth"), found.alias("found"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        found = F.when((so_far.depth == 1) & token.rlike(label), F.regexp_replace(token, label, ""))
+        return state(so_far.depth + change, found.otherwise(so_far.found))
+
+    tokens = F.regexp_extract_all(document, F.lit(landmarks), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit("")), step).found
+
+
+def _decoded(written: Column) -> Column:
+    unescaped = F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>")[0]
+    unquoted = F.substring(written, 2, F.length(written) - 2)
+    return F.when(written.contains("\\"), unescaped).when(written != "", unquoted)

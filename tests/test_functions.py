@@ -52,6 +52,17 @@ def test_is_json_agrees_with_python_on_damaged_documents(spark):
     assert evaluate(spark, is_json("value"), texts) == {t: python_accepts(t) for t in texts}
 
 
+def test_no_depth_or_length_keeps_a_payload_from_being_read(spark):
+    awkward = ['{"a":' * 5000 + "1" + "}" * 5000, "[" * 5000 + "]" * 5000, "9" * 2000]
+    awkward += ['[{"a":' * 2500 + "[]" + "},0]" * 2500, '{"' + "n" * 60_000 + '": 1}']
+    sound = [f'{{"x": {value}, "g": "found"}}' for value in awkward]
+    damaged = [sound[0].replace("}", "]", 1), sound[1].replace("[", "", 1)]
+    damaged += [sound[2].replace("9", "0", 1), sound[3].replace("},0]", "],0}", 1)]
+    verdicts = evaluate(spark, is_json("value"), sound + damaged)
+    assert [verdicts[text] for text in sound + damaged] == [True] * 5 + [False] * 4
+    assert set(evaluate(spark, string_member("value", "g"), sound).values()) == {"found"}
+
+
 def test_string_member_takes_only_strings_and_the_last_of_a_repeated_name(spark):
     expected = {
         '{"g": "\\u0041"}': "A",
@@ -59,6 +70,9 @@ def test_string_member_takes_only_strings_and_the_last_of_a_repeated_name(spark)
         '{"g": ""}': "",
         '{"g": 1}': None,
         '{"G": "x"}': None,
+        '{"g": "x", "g": [null]}': None,
+        '{"h": "{\\"g\\": ", "\\u0067" : "a\\"b"}': 'a"b',
+        '["g", "x"]': None,
         '{"h": {"g": "x"}}': None,
         '[{"g": "x"}]': None,
     }
