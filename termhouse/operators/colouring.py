@@ -7,7 +7,6 @@ neighbours, so all batches are coloured at once, each by one task.
 """
 
 from collections import defaultdict
-from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +16,11 @@ from termhouse.functions.bits import WORD_BITS, bit_set, word_of
 from termhouse.functions.columns import quotient
 from termhouse.operators.joins import lookup
 from termhouse.operators.sets import SharedSets, fingerprint
-from termhouse.sources.scratch import checkpoint, materialise, measured
+from termhouse.sources.scratch import advance, checkpoint
+
+# Batches go by how many powers of this their members' numbers of sets reach, and then by lot.
+_HUB_SETS = 16.0
+_LOT_BITS = 56
 
 
 def first_fit_colours(sets: SharedSets, batch_rows: int = 100_000) -> DataFrame:
@@ -30,32 +33,31 @@ def first_fit_colours(sets: SharedSets, batch_rows: int = 100_000) -> DataFrame:
     waiting, seed = sets.memberships, 0
     while waiting:
         seed += 1
-        ready = checkpoint(_ready(state.where("colour IS NULL"), waiting, batch_rows, seed))
+        ready = checkpoint(_ready(state.where("colour IS NULL"), batch_rows, seed))
         chosen = _colour_batches(ready, state.where("colour IS NOT NULL"))
-        state = (
+        following = (
             lookup(state, chosen, ["member"], "left")
             .withColumn("colour", F.coalesce("colour", "chosen"))
             .drop("chosen")
         )
-        state, waiting = measured(materialise, state, F.count_if(F.isnull("colour")))
+        state, waiting = advance(state, following, F.count_if(F.isnull("colour")))
     return state.select("member", "colour").distinct()
 
 
-def _ready(waiting: DataFrame, rows: int, batch_rows: int, seed: int) -> DataFrame:
+def _ready(waiting: DataFrame, batch_rows: int, seed: int) -> DataFrame:
     """The memberships of the ready members, with their ``batch``.
 
     Members are dealt by their largest set, their home, so that close neighbours tend to share a
-    batch. A set too large for one batch is dealt in pieces.
+    batch. A set too large for one batch is dealt in pieces. Members of very many sets would hold up
+    all others, so they come first.
     """
-    batches = ceil(rows / batch_rows)
-    if batches == 1:
-        return waiting.select("set_id", "member", F.lit(0).alias("batch"))
     homes = waiting.groupBy("member").agg(
         F.max(F.struct("size", "set_id")).alias("home"), F.count("*").alias("sets")
     )
     pieces = 1 + quotient(F.col("home.size") * F.col("sets"), batch_rows)
     piece = F.pmod(F.xxhash64("member", F.lit(seed)), pieces)
-    batch = F.pmod(F.xxhash64("home.set_id", piece, F.lit(seed)), F.lit(batches))
+    lot = F.shiftrightunsigned(F.xxhash64("home.set_id", piece, F.lit(seed)), 64 - _LOT_BITS)
+    batch = lot - F.shiftleft(F.floor(F.log(_HUB_SETS, "sets")), _LOT_BITS)
     dealt = checkpoint(lookup(waiting, homes.select("member", batch.alias("batch")), ["member"]))
     owners = dealt.groupBy("set_id").agg(F.min("batch").alias("owner"))
     held_up = lookup(dealt, owners, ["set_id"]).where("batch != owner").select("member").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import checkpoint, materialise, measured
+from termhouse.sources.scratch import advance, checkpoint, materialise, measured
 
 
 def smallest_connected(memberships: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def smallest_connected(memberships: DataFrame) -> DataFrame:
     stars = lookup(memberships, centres, ["set_id"]).where("member != low")
     edges, moved = measured(materialise, stars.selectExpr("member AS high", "low").distinct())
     while moved:
-        edges, moved = measured(materialise, _small_star(_large_star(edges)), F.count_if("moved"))
+        edges, moved = advance(edges, _small_star(_large_star(edges)), F.count_if("moved"))
     return edges.selectExpr("high AS member", "low AS root")
 
 

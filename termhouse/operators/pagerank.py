@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termhouse.operators.joins import lookup
 from termhouse.operators.sets import SharedSets
-from termhouse.sources.scratch import materialise, measured
+from termhouse.sources.scratch import advance, materialise, release
 
 _STEPS_PER_WRITE = 3
 
@@ -32,10 +32,12 @@ def relative_ranks(sets: SharedSets, damping: float = 0.85, tolerance: float = 9
     largest_miss = F.zeroifnull(F.max(F.abs(F.col("solved") - F.col("previous"))))
     boosts = _chebyshev_boosts(damping)
     while True:
+        following = state
         for boost in islice(boosts, _STEPS_PER_WRITE):
-            state = _step(routes, state, damping, boost)
-        state, miss = measured(materialise, state, largest_miss)
+            following = _step(routes, following, damping, boost)
+        state, miss = advance(state, following, largest_miss)
         if miss <= tolerance:
+            release(routes)
             return state.selectExpr("member", "solved AS rank")
 
 

@@ -103,3 +103,12 @@ def measured(
     measure = F.count("*") if aggregate is None else aggregate
     kept = keep(rows.observe(observation, measure.alias("measure")))
     return kept, observation.get["measure"]
+
+
+def advance(
+    state: DataFrame, following: DataFrame, aggregate: Column | None = None
+) -> tuple[DataFrame, Any]:
+    """One pass of an iteration: materialise and measure the next state, and release the last."""
+    kept = measured(materialise, following, aggregate)
+    release(state)
+    return kept
