@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_series, seconds, week_start
+from termhouse.model.feeds import EVENT_BY_TIME
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup
 from termhouse.operators.sequences import merge_spans, with_next
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.scratch import checkpoint, materialise
 
 # A pause of exactly this length does not end a visit; a longer one does.
 VISIT_GAP_SECONDS = 30 * 60
@@ -84,20 +85,23 @@ def weekly_retention(records: Records) -> DataFrame:
 
 
 def weekly_funnel(records: Records, hours: int = 168) -> DataFrame:
-    """Per week of first registration, the users who reach each step in order within ``hours``."""
-
-    def of_type(action_type: str) -> DataFrame:
-        rows = records.action_rows().where(F.col("action_type") == action_type)
-        return rows.select("tg_id", "action_ts")
+    """Per week of first registration, the users who reach each step in order within ``hours``.
 
+    The log is scanned for registrations, and once more for the distinct events of those hours.
+    """
     first_type, *later_types = FUNNEL.values()
-    reached = F.min("action_ts").alias("reached")
-    in_time = F.col("action_ts").between(F.col("reached"), F.col("started") + seconds(3600 * hours))
-    starts = of_type(first_type).groupBy("tg_id").agg(F.min("action_ts").alias("started"), reached)
-    steps = [records.of_users(starts)]
-    for action_type in later_types:
-        candidates = lookup(of_type(action_type), steps[-1], ["tg_id"]).where(in_time)
-        steps.append(candidates.groupBy("tg_id", "started").agg(reached))
+    action_type, time, started = F.col("action_type"), F.col("action_ts"), F.col("started")
+    rows = records.action_rows().select(*EVENT_BY_TIME)
+    registered = rows.where(action_type == first_type).groupBy("tg_id")
+    starts = materialise(records.of_users(registered.agg(F.min(time).alias("started"))))
+    events = lookup(rows.where(action_type.isin(later_types)).distinct(), starts, ["tg_id"])
+    early = materialise(events.where(time.between(started, started + seconds(3600 * hours))))
+
+    steps = [starts.withColumn("reached", started)]
+    for step_type in later_types:
+        own = early.where(action_type == step_type).drop("started")
+        candidates = lookup(own, steps[-1], ["tg_id"]).where(time >= F.col("reached"))
+        steps.append(candidates.groupBy("tg_id", "started").agg(F.min(time).alias("reached")))
 
     finishers = union_all(step.withColumn("step", F.lit(name)) for name, step in zip(FUNNEL, steps))
     counts = [F.count_if(F.col("step") == name).alias(name) for name in FUNNEL]

@@ -1,7 +1,6 @@
 """Figures from sketches: summaries of fixed size that tasks build apart and then merge."""
 
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,17 +68,11 @@ def visit_length_percentiles(records: Records, ranks: tuple[int, ...] = (50, 90,
 
 
 def heavy_accounts(raw_actions: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every account with ``share`` of the log's rows, and none with less than half of that.
+    """Every account with at least ``share`` of the log's rows, and its number of rows.
 
-    One pass fills a frequent-items sketch, whose counts are off by under a quarter of ``share``.
-    No row is shuffled, however many accounts there are.
+    Each task combines its own rows per account, so a flood sends one row from each. Unlike with a
+    sketch per task, no single task then has to merge what all the others found.
     """
-    listed, tracked = ceil(2 / share), ceil(20 / share)
-    top = F.call_function("approx_top_k", "tg_id", F.lit(listed), F.lit(tracked))
-    return (
-        raw_actions.where("tg_id IS NOT NULL")
-        .agg(F.count("*").alias("total"), top.alias("top"))
-        .select("total", F.inline("top").alias("tg_id", "estimated_rows"))
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
-        .drop("total")
-    )
+    counts = raw_actions.where("tg_id IS NOT NULL").groupBy("tg_id").count()
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") / total >= share).toDF("tg_id", "estimated_rows")

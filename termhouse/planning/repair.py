@@ -4,7 +4,8 @@ A lesson claims its groups and its room, here called resources, for one slot of
 has three stages, from the mildest remedy to the strongest:
 
 1. Of the clashing lessons, as many stay as will fit: none is displaced that could have stayed.
-2. A displaced lesson whose groups are free takes another room of its building at the same time.
+2. A displaced lesson whose groups are free takes another room of its building at the same time:
+   one of the same type if it can, and never a sports room for a classroom or the reverse.
 3. Any other keeps its room and goes to a nearby time at which all its resources are free.
 
 The fewest possible moves are NP-hard to find, so each stage is greedy.
@@ -17,20 +18,24 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.bits import bit_set
 from termhouse.functions.dates import week_start
-from termhouse.model.feeds import LESSON
+from termhouse.model.feeds import LESSON, ROOM
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.planning.rooms import find_rooms
 from termhouse.settings import RunSettings
-from termhouse.sources.scratch import materialise, measured
+from termhouse.sources.scratch import advance, materialise, measured, release
 
 _ID = ("lesson_id",)
 _TIME = ("lesson_date", "lesson_number")
 _BOOKING = ("resource", *_TIME)
 _CLAIM = (*_ID, *_BOOKING)
 
+_SPORTS = ("SPORTS_HALL", "GYM")
+# What a new room should have in common with the old one, from the first choice to the last.
+_ROOM_KINDS = ("auditorium_type", "is_for_sport")
+
 _SUNDAY = 6
 # Slots are numbered below this, so a move by a day is longer than any move within one.
 _SLOTS_PER_DAY = 8
@@ -54,7 +59,7 @@ def repaired_timetable(records: Records, settings: RunSettings) -> DataFrame:
     homeless = materialise(lookup(claims, displaced, _ID, "semi"))
 
     staying = without(lessons, displaced, _ID)
-    rehoused = materialise(_change_rooms(homeless, bookings, lessons, staying, records.rooms))
+    rehoused = _change_rooms(homeless, bookings, lessons, staying, records.rooms)
     new_rooms = rehoused.select(*_ID, _room_resource("new_auditorium_number"), *_TIME)
     kept_groups = lookup(homeless, rehoused.select(*_ID), _ID, "semi")
     bookings = union_all([bookings, kept_groups, new_rooms])
@@ -120,11 +125,13 @@ def _displaced(claims: DataFrame, lessons: DataFrame) -> DataFrame:
     standings = lessons.select(*_ID, "total_students").join(rivals, list(_ID))
     undecided, left = measured(materialise, lookup(contested.drop("rivals"), standings, _ID))
 
-    stayers = [undecided.where("false")]
+    stayers = [contested.where("false")]
     while left:
         stayers.append(materialise(_granted(undecided, F.col("rivals"), -F.col("total_students"))))
-        undecided, left = measured(materialise, _unobstructed(undecided, stayers[-1]))
-    return materialise(rivals.select(*_ID).subtract(union_all(stayers).select(*_ID).distinct()))
+        undecided, left = advance(undecided, _unobstructed(undecided, stayers[-1]))
+    displaced = materialise(rivals.select(*_ID).subtract(union_all(stayers).select(*_ID)))
+    release(contested, undecided, *stayers)
+    return displaced
 
 
 def _change_rooms(
@@ -139,8 +146,18 @@ def _change_rooms(
     attendable = _granted(materialise(_unobstructed(of_groups, bookings)))
     hindered = without(of_groups, attendable, _CLAIM).select(*_ID).distinct()
     only_roomless = without(homeless.where("startswith(resource, 'room ')"), hindered, _ID)
-    movers = materialise(lookup(lessons, only_roomless.select(*_ID), _ID, "semi"))
-    return find_rooms(movers, rooms, staying).where("new_auditorium_number IS NOT NULL")
+    rooms = materialise(rooms.withColumn("is_for_sport", F.col("auditorium_type").isin(*_SPORTS)))
+    movers = lookup(lessons, only_roomless.select(*_ID), _ID, "semi")
+    movers = materialise(lookup(movers, rooms.select(*ROOM, *_ROOM_KINDS), ROOM))
+
+    moves = []
+    for kind in _ROOM_KINDS:
+        found = find_rooms(movers, rooms, staying, alike=[kind])
+        moves.append(materialise(found.where("new_auditorium_number IS NOT NULL")))
+        movers = without(movers, moves[-1], _ID)
+        moved_in = moves[-1].withColumn("auditorium_number", F.col("new_auditorium_number"))
+        staying = staying.unionByName(moved_in.select(*staying.columns))
+    return union_all(moves)
 
 
 def _change_times(
@@ -163,9 +180,13 @@ def _change_times(
         options = _free_times(waiting, union_all(booked), slots, reach, settings)
         proposed = materialise(_proposals(waiting, options, attempt))
         booked.append(materialise(_granted(proposed)))
+        claim = [*_ID, "resource"]
+        unplaced = without(waiting, booked[-1], claim)
         if reach == whole_calendar:
-            waiting = lookup(waiting, proposed.select(*_ID, "resource"), [*_ID, "resource"], "semi")
-        waiting, left = measured(materialise, without(waiting, booked[-1], [*_ID, "resource"]))
+            unplaced = lookup(unplaced, proposed.select(*claim), claim, "semi")
+        waiting, left = advance(waiting, unplaced)
+        release(proposed)
+    release(waiting, booked[0])
     return [granted.select(*_ID, *_TIME).distinct() for granted in booked[1:]]
 
 

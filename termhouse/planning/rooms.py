@@ -1,5 +1,7 @@
 """Finding other rooms for lessons, in the same building and at the same time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +13,42 @@ from termhouse.operators.joins import lookup
 from termhouse.settings import RunSettings
 from termhouse.sources.scratch import materialise
 
-_POOL = ("building", "lesson_date", "lesson_number")
+_TIME = ("lesson_date", "lesson_number")
+# A building's rooms meet its times in shares of about this many, so a large one spans many tasks.
+_ROOMS_PER_SHARE = 64
 
 
-def find_rooms(movers: DataFrame, rooms: DataFrame, occupants: DataFrame) -> DataFrame:
+def find_rooms(
+    movers: DataFrame, rooms: DataFrame, occupants: DataFrame, alike: Sequence[str] = ()
+) -> DataFrame:
     """Add ``new_auditorium_number`` and ``new_capacity`` to as many ``movers`` as can be seated.
 
-    A room must seat the lesson's ``total_students`` and hold none of the ``occupants`` then.
-    Lessons compete only within one building, day and slot, and each such pool lists its rooms once,
-    however many lessons it has.
+    A room must seat the lesson's ``total_students``, hold none of the ``occupants`` then, and agree
+    with the lesson in the columns ``alike``. Lessons compete only within one building, day and
+    slot, and each such pool lists its rooms once, however many lessons it has.
     """
-    pools = movers.groupBy(*_POOL).agg(F.min("total_students").alias("fewest_seats"))
-    numbered = rooms.where("auditorium_number IS NOT NULL").select(*ROOM, "capacity")
-    large_enough = lookup(numbered, pools, ["building"]).where("capacity >= fewest_seats")
-    booking = (*_POOL, "auditorium_number")
+    place = ["building", *alike]
+    pool = [*place, *_TIME]
+    numbered = rooms.where("auditorium_number IS NOT NULL").select(*ROOM, *alike, "capacity")
+    sizes = numbered.groupBy(*place).agg(F.ceil(F.count("*") / _ROOMS_PER_SHARE).alias("shares"))
+    tasks = int(rooms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = (
+        lookup(numbered, sizes, place)
+        .withColumn("share", F.pmod(F.xxhash64("auditorium_number"), "shares"))
+        .repartition(tasks, *place, "share")
+    )
+    pools = movers.groupBy(*pool).agg(F.min("total_students").alias("fewest_seats"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    asking = lookup(pools, sizes, place).withColumn("share", every_share).drop("shares")
+    large_enough = shares.join(asking.hint("merge"), [*place, "share"]).where(
+        "capacity >= fewest_seats"
+    )
+
+    booking = [*ROOM, *_TIME]
     free = lookup(large_enough, occupants.select(*booking).distinct(), booking, "anti").selectExpr(
-        *_POOL, "auditorium_number AS new_auditorium_number", "capacity AS new_capacity"
+        *pool, "auditorium_number AS new_auditorium_number", "capacity AS new_capacity"
     )
-    return best_fit(movers, free, _POOL, need="total_students", size="new_capacity")
+    return best_fit(movers, free, pool, need="total_students", size="new_capacity")
 
 
 def move_overfull_lessons(records: Records, settings: RunSettings) -> DataFrame:

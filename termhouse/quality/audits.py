@@ -61,12 +61,17 @@ def _counted(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def repeated_keys(feeds: CleanFeeds) -> DataFrame:
-    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree."""
+    """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree.
+
+    Payloads are compared by their SHA-256 digests, so none is shuffled.
+    """
 
     def of_feed(feed: Feed, key: tuple[str, ...]) -> DataFrame:
         rows = accepted(feeds.raw(feed), present(key)).drop("export_date")
+        payloads = [field.name for field in feed.fields if field.kind == "json"]
         return (
-            rows.groupBy(*rows.columns)
+            rows.withColumns({name: F.unhex(F.sha2(name, 256)) for name in payloads})
+            .groupBy(*rows.columns)
             .count()
             .groupBy(*key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))

@@ -131,3 +131,19 @@ def test_repair_reports_lessons_for_which_the_calendar_has_no_time(spark):
     assert rows_of(repaired, "change", "new_lesson_date") == bag(
         [("none", friday), ("day", date(2026, 5, 2)), ("unplaced", None), ("unplaced", None)]
     )
+
+
+def test_repair_prefers_a_room_of_the_same_type_and_never_takes_the_gym(spark):
+    friday = date(2026, 5, 1)
+    rooms = {"1": "LABORATORY", "2": "GYM", "3": "CLASSROOM", "4": "LABORATORY"}
+    clashes = [(subject, 1) for subject in "ab"] + [(subject, 2) for subject in "wxyz"]
+    rows = {
+        "raw_slots": [(1, "08:00:00", "09:00:00"), (2, "10:00:00", "11:00:00")],
+        "raw_rooms": [("Room", no, "Main", 1, int(no), kind) for no, kind in rooms.items()],
+        "raw_users": [],
+        "raw_lessons": [(None, name, "LAB", "Main", "1", slot, friday) for name, slot in clashes],
+    }
+    feeds = CleanFeeds({name: frame(spark, name, table) for name, table in rows.items()})
+    moved = repaired_timetable(feeds, RunSettings(friday, friday, friday)).where("change = 'room'")
+    places = rows_of(moved, "lesson_number", "new_auditorium_number")
+    assert places == bag([(1, "4"), (2, "4"), (2, "3")])

@@ -1,11 +1,17 @@
 """The shape of plans when nothing can be broadcast and one key is hot."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from termhouse.analytics import queries as analytics
 from termhouse.operators.joins import lookup
+from termhouse.planning.rooms import find_rooms
+from termhouse.quality.queries import check_unique
 from termhouse.reports import queries as reports
+from termhouse.sources.scratch import materialise
 from tests.support import SPREAD_OUT, final_plan, session_settings
 
 # Adaptive execution's thresholds, scaled down to the size of a test.
@@ -54,3 +60,40 @@ def test_a_report_reads_only_recent_rows_and_no_payloads(spark, tables):
     assert "GreaterThanOrEqual(action_ts,2026-09-16" in scan
     assert "EqualTo(action_type,COMMAND)" in scan
     assert "metadata" not in scan
+
+
+def test_the_funnel_scans_the_log_twice(spark, tables, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr("termhouse.analytics.activity.materialise", recorded)
+    with session_settings(spark, SPREAD_OUT | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(final_plan(analytics.onboarding_funnel(spark, tables.folder)))
+    assert "".join(plans).count("raw_actions.parquet") == 2
+
+
+def test_repeated_keys_are_found_without_shuffling_a_payload(spark, tables):
+    with session_settings(spark, SPREAD_OUT):
+        plan = final_plan(check_unique(spark, tables.folder))
+    [payload] = re.findall(r"FileScan .*?(metadata#\d+)", plan)
+    assert not re.search(rf"(Exchange|Aggregate).*{payload}\b", plan)
+
+
+def test_heavy_accounts_are_counted_where_their_rows_meet(spark, tables):
+    with session_settings(spark, SPREAD_OUT):
+        plan = final_plan(analytics.approx_heavy_users(spark, tables.folder))
+    assert "hashpartitioning(tg_id" in plan and "approx_top_k" not in plan
+
+
+def test_the_rooms_of_one_large_building_are_all_offered(spark):
+    rooms = spark.range(1, 301).selectExpr(
+        "'Main' AS building", "string(id) AS auditorium_number", "int(id) AS capacity"
+    )
+    lessons = rooms.withColumnRenamed("capacity", "total_students").withColumns(
+        {"lesson_date": F.lit(date(2026, 5, 1)), "lesson_number": F.lit(1)}
+    )
+    moved = find_rooms(lessons, rooms, lessons.where("false"))
+    assert moved.where("new_capacity = total_students").count() == 300
