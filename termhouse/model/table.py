@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum, auto
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from termhouse.functions.columns import ColumnOrName
 from termhouse.functions.dates import date_of_key, monday_of
 
+RETIRED_SUFFIX = ".retired"
+
 
 class OnDelete(Enum):
     """What happens to a row when the row it refers to is deleted."""
@@ -47,7 +49,7 @@ class Table:
         rules: SQL conditions by name that no row may make false.
         dated_by: The date, timestamp or ``yyyymmdd`` column that dates a row. Such a table is
             partitioned by ``period``.
-        period: ``month``, or ``week`` for a table whose periods are rewritten as rows arrive.
+        period: ``month``, or ``week`` for a table whose rows are corrected as others arrive.
     """
 
     name: str
@@ -70,14 +72,18 @@ class Table:
         is_date_key = self.columns[self.dated_by] == "int"
         return date_of_key(self.dated_by) if is_date_key else F.to_date(self.dated_by)
 
+    @property
+    def retired(self) -> Table:
+        """The list of the rows that are still in this table's files but no longer in the table."""
+        name = self.name + RETIRED_SUFFIX
+        if not self.dated_by:
+            return Table(name, {"address": "string"})
+        return Table(name, {"address": "string", "day": "date"}, dated_by="day", period=self.period)
+
     def parts_of(self, day: ColumnOrName) -> Column:
         """Aggregate: the labels of the parts that hold these days."""
         return F.collect_set(F.trunc(day, self.period)).cast("array<string>")
 
-    def in_parts(self, day: ColumnOrName, labels: Iterable[str]) -> Column:
-        """Whether a day lies in one of the parts with these labels."""
-        return F.trunc(day, self.period).isin(*[F.lit(label).cast("date") for label in labels])
-
     def part_of(self, day: date) -> str:
         """The label of the part that holds a day: the first day of its period."""
         return (monday_of(day) if self.period == "week" else day.replace(day=1)).isoformat()

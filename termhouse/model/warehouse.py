@@ -41,13 +41,14 @@ DIM_GROUP = Table(
         "current_semester": "int",
         **_VALIDITY,
     },
-    nullable=("enrollment_year", "current_semester", "valid_to"),
+    nullable=("group_id", "enrollment_year", "current_semester", "valid_to"),
     serial="group_key",
     key=("group_name",),
 )
 DIM_SUBJECT = Table(
     "dim_subject",
     {"subject_key": "bigint", "subject_id": "bigint", "subject_name": "string"},
+    nullable=("subject_id",),
     serial="subject_key",
     key=("subject_name",),
     unique=(("subject_name",),),
@@ -64,7 +65,7 @@ DIM_AUDITORIUM = Table(
         "capacity": "int",
         "auditorium_type": "string",
     },
-    nullable=("auditorium_number", "capacity"),
+    nullable=("auditorium_id", "auditorium_number", "capacity"),
     serial="auditorium_key",
     key=ROOM,
 )
@@ -91,7 +92,7 @@ DIM_USER = Table(
         "is_admin": "boolean",
         **_VALIDITY,
     },
-    nullable=("group_key", "valid_to"),
+    nullable=("user_id", "group_key", "valid_to"),
     serial="user_key",
     key=("tg_id", "version_no"),
     foreign_keys=_refers_to(DIM_GROUP),
@@ -198,6 +199,19 @@ ACTIVITY_JOURNAL = Table(
     nullable=("command_name",),
     dated_by="action_ts",
 )
+# Every transfer applied to dim_user so far, with the version that its user had when it arrived.
+TRANSFER_JOURNAL = Table(
+    "transfer_journal",
+    {
+        "tg_id": "bigint",
+        "seq": "bigint",
+        "group_key": "bigint",
+        "valid_from": "date",
+        "met_version": "int",
+    },
+    nullable=("group_key",),
+    key=("tg_id", "seq"),
+)
 
 DIMENSIONS = (DIM_DATE, DIM_GROUP, DIM_SUBJECT, DIM_AUDITORIUM, DIM_LESSON_TIME, DIM_USER)
 FACTS = (FACT_LESSONS, BRIDGE_GROUP_LESSON, FACT_USER_ACTIONS)

@@ -51,7 +51,7 @@ def append_exports(
             new = new_actions(before, rows, events, before.read(USERS))
             order = ["export_date", *USER_ACTIONS.key]
             numbered = number_rows(new, order, "id", before.next_id(USER_ACTIONS))
-            tx.append(USER_ACTIONS, with_sound_payloads(numbered))
+            tx.append(USER_ACTIONS, with_sound_payloads(numbered), by_day=True)
             return numbered
 
         def set_aside() -> None:

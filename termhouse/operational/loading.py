@@ -176,7 +176,9 @@ class _Load:
         rows = self._feeds.action_rows()
         new = new_actions(self._before, rows, cleaning.distinct_events(rows), self._after(USERS))
         numbered = number_rows(new, USER_ACTIONS.key, "id", self._before.next_id(USER_ACTIONS))
-        self._tx.append(USER_ACTIONS, cleaning.with_sound_payloads(numbered))
+        # Later deliveries are filed by day, as the next one will search them for just a few days.
+        is_later = self._delivery != WHOLE
+        self._tx.append(USER_ACTIONS, cleaning.with_sound_payloads(numbered), WHOLE, is_later)
 
 
 def _entities(feeds: CleanFeeds, table: Table) -> DataFrame:

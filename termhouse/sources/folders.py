@@ -32,6 +32,12 @@ class Folder:
         statuses = self._files.listStatus(self._hadoop_path(name))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def subfolders(self, name: str) -> list[str]:
+        """The names, relative to this folder, of the folders in a subfolder that need not exist."""
+        statuses = self._files.listStatus(self._hadoop_path(name)) if self.exists(name) else []
+        found = (status.getPath().getName() for status in statuses if status.isDirectory())
+        return sorted(f"{name}/{entry}" for entry in found)
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(name))

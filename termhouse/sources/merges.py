@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termhouse.model.table import Table
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows, with_sparse_keys
-from termhouse.sources.scratch import checkpoint, measured
+from termhouse.sources.scratch import materialise, measured
 from termhouse.sources.store import Snapshot, Transaction
 
 
@@ -46,14 +46,14 @@ def with_stable_keys(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataF
 def upsert(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows with the same key, and add the others.
 
-    Of a dated table, only the periods of the rows are rewritten.
+    Only these rows are written, and of a dated table only their periods are read.
     """
-    if not tx.parts(table):
-        tx.append(table, rows)
-        return
-    rows, parts = _staged(table, rows)
-    kept = without(tx.read(table, parts), rows, table.key)
-    tx.replace(table, kept.union(rows.select(*kept.columns)), parts)
+    if tx.parts(table):
+        rows, parts = _staged(table, rows)
+        if parts == []:
+            return
+        tx.retire(table, rows.select(*table.key), parts)
+    tx.append(table, rows)
 
 
 def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
@@ -71,5 +71,6 @@ def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
 def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
     """The rows computed once, and the parts of the table that they belong to; None for all."""
     if table.dated_by:
-        return measured(checkpoint, rows, table.parts_of(table.day))
-    return checkpoint(rows), None
+        return measured(materialise, rows, table.parts_of(table.day))
+    rows, count = measured(materialise, rows)
+    return rows, None if count else []

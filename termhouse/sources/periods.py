@@ -20,12 +20,13 @@ def read_touched(snapshot: Snapshot, table: Table, touched: DataFrame) -> DataFr
     """The stored rows that agree with a row of ``touched`` in its ``day`` and its other columns.
 
     This is how a delivery finds what it may repeat or correct. Only the periods that it touches
-    are opened, and against a small delivery they are scanned without being shuffled. A table that
-    is not stored yet gives no rows.
+    are opened, and of rows filed by day only its days. Against a small delivery they are scanned
+    without being shuffled. A table that is not stored yet gives no rows.
     """
     if not snapshot.parts(table):
         return empty_frame(snapshot.spark, table.schema)
-    parts, first_day = touched.agg(table.parts_of("day"), F.min("day").cast("string")).first()
-    rows = snapshot.read(table, parts).withColumn("day", table.day)
-    recent = rows.where(F.col("day") >= F.lit(first_day).cast("date"))
+    in_order = F.sort_array(F.collect_set("day")).cast("array<string>")
+    parts, days = touched.agg(table.parts_of("day"), in_order).first()
+    rows = snapshot.read(table, parts, days).withColumn("day", table.day)
+    recent = rows.where(F.col("day") >= F.lit(next(iter(days), None)).cast("date"))
     return lookup(recent, touched.distinct(), touched.columns, "semi").select(*table.columns)

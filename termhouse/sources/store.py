@@ -1,6 +1,6 @@
 """Parquet tables that change together or not at all.
 
-Every write goes to a new folder, and nothing is overwritten or removed. A numbered JSON file under
+Every write goes to a new folder, and nothing is overwritten. A numbered JSON file under
 ``_commits`` lists the folders that make up each table, and readers follow the newest one. So a
 write that fails, or whose rows fail a check, is never seen. A store has one writer at a time.
 """
@@ -9,18 +9,22 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termhouse.model.table import IntegrityError, Table
+from termhouse.model.table import RETIRED_SUFFIX, IntegrityError, Table
+from termhouse.operators.joins import lookup
 from termhouse.sources.folders import Folder
 from termhouse.sources.scratch import new_folder
 
 WHOLE = "all"
 
+_DAY_FOLDER = "filed_day"
+
 
 class MissingTableError(LookupError):
     """The store does not hold a table that a job needs."""
@@ -38,7 +42,10 @@ class TableState:
 
 @dataclass
 class Snapshot:
-    """The tables as of one commit. ``progress`` holds the last batch applied by each stream."""
+    """The tables as of one commit.
+
+    ``progress`` holds the last batch applied by each stream, and how far tables have been read.
+    """
 
     spark: SparkSession
     folder: Folder
@@ -50,6 +57,10 @@ class Snapshot:
         """Whether the table exists, even if it is empty."""
         return table.name in self.tables
 
+    def table_names(self) -> list[str]:
+        """The names of all tables."""
+        return [name for name in self.tables if not name.endswith(RETIRED_SUFFIX)]
+
     def state(self, table: Table) -> TableState:
         """What is recorded of a table that must exist."""
         if not self.has(table):
@@ -64,14 +75,43 @@ class Snapshot:
         """The smallest id above all that the table has ever held."""
         return self.state(table).next_id if self.has(table) else 1
 
-    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, from all parts or only from those named."""
+    def bookmark(self, table: Table, reader: Table) -> int | None:
+        """The first id of ``table`` that ``reader`` lacks; None once the ids have started again."""
+        return self.progress.get(f"{table.name}/{reader.name}")
+
+    def read(
+        self,
+        table: Table,
+        parts: Collection[str] | None = None,
+        days: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows, from all parts or only from those named.
+
+        With ``days``, folders that hold a single other day are not opened.
+        """
+        return self._rows(table, parts, days, addressed=False)
+
+    def _rows(
+        self,
+        table: Table,
+        parts: Collection[str] | None,
+        days: Collection[str] | None,
+        addressed: bool,
+    ) -> DataFrame:
         state = self.state(table)
         chosen = [label for label in state.parts if parts is None or label in parts]
-        paths = [self.folder.path(name) for label in chosen for name in state.parts[label]]
-        if not paths:
-            return empty_frame(self.spark, state.schema)
-        return self.spark.read.schema(state.schema).parquet(*paths)
+        names = [name for label in chosen for name in state.parts[label]]
+        if days is not None:
+            names = [name for name in names if filed_day(name) in (None, *days)]
+        if not names:
+            return empty_frame(self.spark, state.schema + ", address string" * addressed)
+        rows = self.spark.read.schema(state.schema).parquet(*map(self.folder.path, names))
+        if has_retired := not set(chosen).isdisjoint(self.parts(table.retired)):
+            retired = self.read(table.retired, chosen)
+            rows = rows.select("*", _address()).join(retired, "address", "anti")
+        if addressed:
+            return rows if has_retired else rows.select("*", _address())
+        return rows.drop("address") if has_retired else rows
 
 
 @dataclass
@@ -79,26 +119,51 @@ class Transaction(Snapshot):
     """A snapshot that also sees its own writes. Threads may write different tables at once."""
 
     run: int = 1
+    written: set[str] = field(default_factory=set)
 
     def frozen(self) -> Snapshot:
         """The tables as they are now, unaffected by later writes."""
-        return Snapshot(self.spark, self.folder, self.version, dict(self.tables))
+        tables, progress = dict(self.tables), dict(self.progress)
+        return Snapshot(self.spark, self.folder, self.version, tables, progress)
 
     def recreate(self, table: Table) -> None:
         """Make the table empty, with its ids starting from 1 again."""
+        self.drop(table)
         self.tables[table.name] = TableState(table.schema, self.run)
 
     def drop(self, table: Table) -> None:
-        """Take the table out of the store, if it is there. Its files stay where they are."""
+        """Take the table and its bookmarks out of the store. Its files stay where they are."""
         self.tables.pop(table.name, None)
-
-    def append(self, table: Table, rows: DataFrame, part: str = WHOLE) -> None:
-        """Add rows: to their periods if the table is dated, and else to ``part``."""
+        self.tables.pop(table.retired.name, None)
+        for name in list(self.progress):
+            if name.startswith(f"{table.name}/"):
+                del self.progress[name]
+
+    def set_bookmark(self, table: Table, reader: Table) -> None:
+        """Record that ``reader`` now reflects all rows that ``table`` holds."""
+        self.progress[f"{table.name}/{reader.name}"] = self.next_id(table)
+
+    def retire(self, table: Table, keys: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Take out the rows of those parts that agree with a row of ``keys``, nulls being equal.
+
+        Only their addresses are written. The rows stay in their files until the part is replaced.
+        """
+        stored = self._rows(table, parts, None, addressed=True)
+        hit = lookup(stored, keys, keys.columns, "semi", nulls_match=True)
+        self.append(table.retired, hit.withColumn("day", table.day) if table.dated_by else hit)
+
+    def append(
+        self, table: Table, rows: DataFrame, part: str = WHOLE, by_day: bool = False
+    ) -> None:
+        """Add rows: to their periods if the table is dated, and else to ``part``.
+
+        ``by_day`` gives each day of a dated table a folder of its own within its period.
+        """
         if table.columns:
             rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
-        written, largest_id = self._write(table, rows, part)
+        written, largest_id = self._write(table, rows, part, by_day)
         parts = dict(self.state(table).parts) if self.has(table) else {}
-        for label, name in written.items():
+        for name, label in written.items():
             parts[label] = [*parts.get(label, []), name]
         schema = table.schema or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         next_id = max(self.next_id(table), largest_id + 1)
@@ -109,21 +174,23 @@ class Transaction(Snapshot):
         self._forget(table, self.parts(table) if parts is None else parts)
         self.append(table, rows)
 
-    def replace_part(self, table: Table, rows: DataFrame, part: str) -> None:
+    def replace_part(self, table: Table, rows: DataFrame, part: str, by_day: bool = False) -> None:
         """Put ``rows`` in place of one named part, such as the report of one date."""
         self._forget(table, [part])
-        self.append(table, rows, part)
+        self.append(table, rows, part, by_day)
 
     def _forget(self, table: Table, labels: Collection[str]) -> None:
-        if self.has(table):
-            state = self.state(table)
+        for held in filter(self.has, (table, table.retired)):
+            state = self.state(held)
             kept = {label: names for label, names in state.parts.items() if label not in labels}
-            self.tables[table.name] = replace(state, parts=kept)
+            self.tables[held.name] = replace(state, parts=kept)
 
-    def _write(self, table: Table, rows: DataFrame, part: str) -> tuple[dict[str, str], int]:
-        """Write new files, checking every row on its way. Returns their folders and largest id."""
+    def _write(
+        self, table: Table, rows: DataFrame, part: str, by_day: bool
+    ) -> tuple[dict[str, str], int]:
+        """Write new files, checking every row. Returns each folder's part, and the largest id."""
         if table.dated_by:
-            rows = _in_periods(table, rows)
+            rows = _in_periods(table, rows, by_day)
         measures = [f"coalesce(max({table.serial or 0}), 0) AS largest_id"]
         measures += [f"count_if(NOT ({sql})) AS {name}" for name, sql in table.row_checks.items()]
         observation = Observation()
@@ -131,12 +198,18 @@ class Transaction(Snapshot):
 
         if table.dated_by:
             name = f"{table.name}/{uuid4().hex}"
-            writer.partitionBy("period").parquet(self.folder.path(name))
-            periods = [entry for entry in self.folder.names_in(name) if entry.startswith("period=")]
-            written = {period.removeprefix("period="): f"{name}/{period}" for period in periods}
+            levels = ["period", _DAY_FOLDER] if by_day else ["period"]
+            writer.partitionBy(*levels).parquet(self.folder.path(name))
+            written = {
+                folder: period.rpartition("=")[2]
+                for period in self.folder.subfolders(name)
+                for folder in (self.folder.subfolders(period) if by_day else [period])
+            }
         else:
-            written = {part: f"{table.name}/{part}/{uuid4().hex}"}
-            writer.parquet(self.folder.path(written[part]))
+            name = f"{table.name}/{part}/{uuid4().hex}"
+            writer.parquet(self.folder.path(name))
+            written = {name: part}
+        self.written.update(written)
 
         seen = observation.get
         if failures := {name: seen[name] for name in table.row_checks if seen[name]}:
@@ -145,14 +218,19 @@ class Transaction(Snapshot):
 
 
 class TableStore:
-    """The tables in one folder. Opening it starts a new run, recorded on whatever it writes."""
+    """The tables in one folder.
+
+    Opening it starts a new run, recorded on whatever it writes. ``written`` holds its folders.
+    """
 
     transaction_class = Transaction
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.written: set[str] = set()
         self._newest = Snapshot(spark, self.folder)
+        self._committing = Lock()
         self.run = 1 + max((state.run for state in self.snapshot().tables.values()), default=0)
 
     def snapshot(self) -> Snapshot:
@@ -177,14 +255,27 @@ class TableStore:
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block when it ends, or none of them if it raises."""
         base = self.snapshot()
+        tables, progress = dict(base.tables), dict(base.progress)
         changes = self.transaction_class(
-            self.spark, self.folder, base.version, dict(base.tables), dict(base.progress), self.run
+            self.spark, self.folder, base.version, tables, progress, self.run, self.written
         )
         yield changes
-        if (changes.tables, changes.progress) != (base.tables, base.progress):
-            tables = {name: asdict(state) for name, state in sorted(changes.tables.items())}
-            commit = json.dumps({"tables": tables, "progress": changes.progress}, indent=1)
-            self.folder.create_text(_commit_name(base.version + 1), commit)
+        published = base if changes.version == base.version else self.snapshot()
+        if (changes.tables, changes.progress) != (published.tables, published.progress):
+            self._commit(changes, changes.tables)
+
+    def publish_early(self, changes: Transaction, tables: Collection[Table]) -> None:
+        """Publish finished tables of an open transaction, to stay even if the rest of it fails."""
+        names = {name for table in tables for name in (table.name, table.retired.name)}
+        finished = {name: changes.tables[name] for name in names if name in changes.tables}
+        with self._committing:
+            self._commit(changes, self.snapshot().tables | finished)
+
+    def _commit(self, changes: Transaction, states: dict[str, TableState]) -> None:
+        tables = {name: asdict(state) for name, state in sorted(states.items())}
+        commit = json.dumps({"tables": tables, "progress": dict(changes.progress)}, indent=1)
+        self.folder.create_text(_commit_name(changes.version + 1), commit)
+        changes.version += 1
 
 
 def scratch_store(spark: SparkSession) -> TableStore:
@@ -197,15 +288,28 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
-def _in_periods(table: Table, rows: DataFrame) -> DataFrame:
+def filed_day(folder: str) -> str | None:
+    """The one day that a data folder holds, if it was written by day."""
+    return folder.partition(f"/{_DAY_FOLDER}=")[2] or None
+
+
+def _in_periods(table: Table, rows: DataFrame, by_day: bool) -> DataFrame:
     """Add the ``period`` that each row is filed under.
 
-    Months are few, so every task writes its own share of each and nothing is shuffled. Weeks would
-    make too many small files that way. They are gathered first, and Spark splits a large one.
+    Months are few, so every task writes its own share of each and nothing is shuffled. Weeks or
+    days would make too many small files that way. They are gathered first; Spark splits large ones.
     """
     dated = rows.withColumn("period", F.trunc(table.day, table.period))
+    if by_day:
+        return dated.withColumn(_DAY_FOLDER, table.day).hint("rebalance", _DAY_FOLDER)
     return dated.hint("rebalance", "period") if table.period == "week" else dated
 
 
+def _address() -> Column:
+    """A row's file and position. It leaves out the store's own path, so a store can be moved."""
+    file = F.substring_index("_metadata.file_path", "/", -2)
+    return F.concat_ws(":", file, "_metadata.row_index").alias("address")
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:012d}.json"

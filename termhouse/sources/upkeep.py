@@ -1,39 +1,56 @@
 """Housekeeping for a store that has been appended to and rewritten many times."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable
 
 from termhouse.model.table import Table
-from termhouse.sources.store import Snapshot, TableStore
+from termhouse.sources.store import Snapshot, TableStore, filed_day
 
 
-def compact(store: TableStore, tables: Iterable[Table], most_writes: int = 8) -> Snapshot:
-    """Rewrite, in files of even size, each part that consists of more than ``most_writes`` writes.
+def compact(
+    store: TableStore, tables: Iterable[Table], most_writes: int = 8, by_day: Collection[Table] = ()
+) -> Snapshot:
+    """Rewrite, in files of even size, each part with more than ``most_writes`` writes for some day.
 
-    No row or id changes. Tables that the store lacks are skipped.
+    No row or id changes, and retired rows are left out. Tables that the store lacks are skipped,
+    and those among ``by_day`` get a folder for each day.
     """
     with store.transaction() as tx:
         for table in filter(tx.has, tables):
             for part, writes in tx.state(table).parts.items():
-                if len(writes) > most_writes:
-                    tx.replace_part(table, tx.read(table, [part]).hint("rebalance"), part)
+                if max(Counter(map(filed_day, writes)).values()) > most_writes:
+                    rows = tx.read(table, [part]).hint("rebalance")
+                    tx.replace_part(table, rows, part, table in by_day)
     return store.snapshot()
 
 
 def unused_folders(snapshot: Snapshot) -> list[str]:
-    """The data folders of the snapshot's tables that it does not read: replaced or failed writes.
+    """The data folders of the store that the snapshot does not read: replaced or failed writes.
 
     Older snapshots and a running writer may still need them, so removing them is left to whoever
     runs the store. Until then, deleted rows can still be found in them.
     """
-    folder = snapshot.folder
-
-    def subfolders(name: str) -> list[str]:
-        entries = folder.names_in(name) if folder.exists(name) else []
-        return [f"{name}/{entry}" for entry in entries if entry != "_SUCCESS"]
-
-    unused = []
-    for table_name, state in snapshot.tables.items():
-        used = {name for writes in state.parts.values() for name in writes}
-        written = (inner for outer in subfolders(table_name) for inner in subfolders(outer))
-        unused += [folder.path(name) for name in written if name not in used]
-    return unused
+    return list(map(snapshot.folder.path, _unused_names(snapshot)))
+
+
+def remove_own_unused_folders(store: TableStore) -> list[str]:
+    """Delete those ``unused_folders`` that this very run wrote, and return the others."""
+    unused = _unused_names(store.snapshot())
+    for name in store.written.intersection(unused):
+        store.folder.remove(name)
+    return [store.folder.path(name) for name in unused if name not in store.written]
+
+
+def _unused_names(snapshot: Snapshot) -> list[str]:
+    folder, states = snapshot.folder, snapshot.tables.values()
+    used = {name for state in states for writes in state.parts.values() for name in writes}
+    listed = {name.partition("/")[0] for name in snapshot.tables}
+    present = (name.removeprefix("./") for name in folder.subfolders("."))
+    dropped = [name for name in present if name not in listed and not name.startswith("_")]
+    return [
+        inner
+        for table in (*snapshot.tables, *dropped)
+        for outer in folder.subfolders(table)
+        for inner in folder.subfolders(outer)
+        if inner not in used
+    ]

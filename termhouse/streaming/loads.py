@@ -7,34 +7,18 @@ from pyspark.sql import functions as F
 
 from termhouse.model.feeds import ACTION_FEED
 from termhouse.model.operational import USER_ACTIONS
-from termhouse.model.table import Table
-from termhouse.model.warehouse import ACTIVITY_JOURNAL, DIM_USER
+from termhouse.model.warehouse import ACTIVITY_JOURNAL, DIM_USER, TRANSFER_JOURNAL
 from termhouse.operational.loading import load_tables
 from termhouse.operational.records import CleanFeeds
-from termhouse.operators.joins import lookup, without
+from termhouse.operators.joins import lookup
 from termhouse.operators.versions import apply_changes
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import insert_missing, with_stable_keys
+from termhouse.sources.merges import upsert, with_stable_keys
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
-from termhouse.warehouse.dimensions import group_keys
-from termhouse.warehouse.history import FILED_STRETCH, resolved_changes
+from termhouse.warehouse.history import FILED_STRETCH, unseen_transfers
 from termhouse.warehouse.refresh import refresh_activity
 
-# Every transfer seen so far, with the version that its user had when it arrived.
-TRANSFER_JOURNAL = Table(
-    "transfer_journal",
-    {
-        "tg_id": "bigint",
-        "seq": "bigint",
-        "group_key": "bigint",
-        "valid_from": "date",
-        "met_version": "int",
-    },
-    nullable=("group_key",),
-    key=("seq",),
-)
-
 
 def _log_events(tx: Transaction, batch: DataFrame) -> None:
     """Append the events that the log lacks. Only the days that the batch touches are searched."""
@@ -46,25 +30,24 @@ def _transfer_users(tx: Transaction, batch: DataFrame) -> None:
     """Rebuild the history of the batch's users from all their transfers so far.
 
     A transfer may arrive after others that it was filed before. So each user is wound back to the
-    version they had before the stream first moved them, and their transfers are applied afresh.
+    version they had before their first transfer, and their transfers are applied afresh. Only the
+    versions that come out differently are written.
     """
     dimension = tx.read(DIM_USER)
-    met = dimension.where("is_current").selectExpr("tg_id", "version_no AS met_version")
-    arrived = resolved_changes(batch.distinct(), group_keys(tx), "group_key")
-    insert_missing(tx, TRANSFER_JOURNAL, lookup(arrived, met, ["tg_id"]))
+    tx.append(TRANSFER_JOURNAL, unseen_transfers(tx, batch.distinct()))
 
     moves = lookup(tx.read(TRANSFER_JOURNAL), batch.select("tg_id").distinct(), ["tg_id"], "semi")
     origins = moves.groupBy("tg_id").agg(F.min("met_version").alias("origin"))
+    stored = lookup(dimension, origins, ["tg_id"])
     wound_back = (
-        lookup(dimension, origins, ["tg_id"])
-        .where("version_no <= origin")
+        stored.where("version_no <= origin")
         .withColumn("is_current", F.col("version_no") == F.col("origin"))
         .withColumn("valid_to", F.when(~F.col("is_current"), F.col("valid_to")))
         .drop("origin", "user_key")
     )
     versions = apply_changes(wound_back, moves, "tg_id", "group_key", FILED_STRETCH)
-    untouched = without(dimension, origins, ["tg_id"])
-    tx.replace(DIM_USER, untouched.unionByName(with_stable_keys(tx, DIM_USER, versions)))
+    changed = versions.subtract(stored.select(*versions.columns))
+    upsert(tx, DIM_USER, with_stable_keys(tx, DIM_USER, changed))
 
 
 LOG_EVENTS = StreamJob(

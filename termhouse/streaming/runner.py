@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+CHECKPOINTS = "_streams"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = Lock()
@@ -86,7 +87,7 @@ def start_stream(
     writer = (
         arrivals.writeStream.foreachBatch(apply_once)
         .outputMode("update")
-        .option("checkpointLocation", store.folder.path(f"_streams/{job.name}"))
+        .option("checkpointLocation", store.folder.path(f"{CHECKPOINTS}/{job.name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     with _state_settings(spark, state_partitions if job.sightings else None):

@@ -11,7 +11,7 @@ from termhouse.model.table import Table
 from termhouse.operational.cleaning import action_rows, of_known_users
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.sequences import merge_spans
-from termhouse.sources.scratch import checkpoint, measured
+from termhouse.sources.scratch import materialise, measured, release
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 
@@ -23,16 +23,16 @@ USER_VISITS = Table(
         "ended_at": "timestamp_ntz",
         "actions": "bigint",
     },
+    key=("tg_id", "ended_at"),
     dated_by="ended_at",
     period="week",
 )
 
 
 def _merge_visits(tx: Transaction, events: DataFrame) -> None:
-    """Merge new events with their accounts' stored visits, and rewrite the weeks that change.
+    """Merge new events with their accounts' stored visits, and write just those that change.
 
-    A visit is filed under its end. So no event can touch one filed more than a day before it, and
-    all that a changed visit swallowed were filed between its start and its end.
+    A visit is filed under its end, so no event can touch one filed more than a day before it.
     """
     arrived = of_known_users(events, tx.read(USERS)).selectExpr(
         "tg_id", "action_ts AS started_at", "action_ts AS ended_at", "1 AS actions", "1 AS added"
@@ -47,15 +47,15 @@ def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     later_weeks = [week for week in tx.parts(USER_VISITS) if week >= first_week]
     nearby = lookup(tx.read(USER_VISITS, later_weeks), accounts, ["tg_id"], "semi")
     spans = arrived.union(nearby.withColumn("added", F.lit(0)))
-    merged = merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"])
+    merged = materialise(merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"]))
 
-    first, last = week_start("started_at"), week_start("ended_at")
-    covered = F.when(F.col("added") > 0, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
-    changed_weeks = F.array_distinct(F.flatten(F.collect_set(covered))).cast("array<string>")
-    merged, weeks = measured(checkpoint, merged, changed_weeks)
-    rewritten = merged.where(USER_VISITS.in_parts("ended_at", weeks))
-    others = without(tx.read(USER_VISITS, weeks), accounts, ["tg_id"])
-    tx.replace(USER_VISITS, others.union(rewritten.select(*others.columns)), weeks)
+    unchanged = merged.where("added = 0")
+    swallowed = without(nearby, unchanged, USER_VISITS.key).select(*USER_VISITS.key)
+    swallowed, weeks = measured(materialise, swallowed, USER_VISITS.parts_of("ended_at"))
+    if weeks:
+        tx.retire(USER_VISITS, swallowed, weeks)
+    tx.append(USER_VISITS, merged.where("added > 0"))
+    release(merged, swallowed)
 
 
 TRACK_VISITS = StreamJob(

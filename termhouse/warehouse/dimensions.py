@@ -23,7 +23,7 @@ from termhouse.operators.integrity import Reader
 from termhouse.operators.joins import lookup
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import not_stored, with_stored
+from termhouse.sources.merges import not_stored, upsert, with_stored
 from termhouse.sources.store import Snapshot, Transaction
 
 SOURCE_OF = {
@@ -35,6 +35,12 @@ SOURCE_OF = {
 }
 GROUPS_WITHOUT_YEAR = Table("groups_without_year", {"group_id": "bigint", "group_name": "string"})
 
+_OPERATIONAL_ID = {
+    DIM_GROUP: "group_id",
+    DIM_SUBJECT: "subject_id",
+    DIM_AUDITORIUM: "auditorium_id",
+    DIM_USER: "user_id",
+}
 _FIRST_AUTUMN_MONTH = 9
 # Day and month names are padded with spaces to the length of the longest.
 _NAME_WIDTH = 9
@@ -49,12 +55,15 @@ def build_dimensions(
     """Add the members that the dimensions lack, from the stored operational tables or ``read``.
 
     Members are matched by natural key, so their keys outlive a refresh that renumbers those tables.
+    Their operational ids are restated, and are null for members that those tables no longer hold.
     Groups whose name starts with no year are kept, and listed in ``groups_without_year``.
     """
     before = tx.frozen()
     read = read or before.read
 
     def build(dimension: Table) -> None:
+        if dimension in _OPERATIONAL_ID and before.parts(dimension):
+            upsert(tx, dimension, _renumbered_members(before, dimension, read))
         tx.append(dimension, _new_members(before, dimension, read, settings))
 
     def list_odd_names() -> None:
@@ -65,6 +74,15 @@ def build_dimensions(
     run_together(tx.spark, [*jobs, list_odd_names] if DIM_GROUP in dimensions else jobs)
 
 
+def _renumbered_members(snapshot: Snapshot, dimension: Table, read: Reader) -> DataFrame:
+    """The stored members whose operational id has changed, with the present one."""
+    source, id_column = SOURCE_OF[dimension], _OPERATIONAL_ID[dimension]
+    natural_key = dimension.key[: len(source.key)]
+    present = read(source).select(*source.key, "id").toDF(*natural_key, "id")
+    members = lookup(snapshot.read(dimension), present, natural_key, "left", nulls_match=True)
+    return members.where(~F.equal_null(id_column, "id")).withColumn(id_column, F.col("id"))
+
+
 def _new_members(
     snapshot: Snapshot, dimension: Table, read: Reader, settings: RunSettings
 ) -> DataFrame:

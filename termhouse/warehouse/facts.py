@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_key, rounded_minutes
 from termhouse.model.feeds import EVENT, ROOM
+from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     ACTIVITY_JOURNAL,
@@ -150,6 +151,7 @@ def build_activity_facts(tx: Transaction, records: Records, settings: RunSetting
 
     run_together(tx.spark, [write_facts, set_aside])
     tx.drop(ACTIVITY_JOURNAL)
+    tx.set_bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
 
 
 def named_lesson_facts(snapshot: Snapshot) -> DataFrame:

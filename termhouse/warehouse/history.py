@@ -1,18 +1,26 @@
 """Users moving between groups: new versions in ``dim_user``, and restating what depends on them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.functions.dates import micros_between, midnight
 from termhouse.functions.json_text import string_member
-from termhouse.model.warehouse import AGG_WEEKLY_GROUP_METRICS, DIM_USER, FACT_USER_ACTIONS
+from termhouse.model.warehouse import (
+    AGG_WEEKLY_GROUP_METRICS,
+    DIM_USER,
+    FACT_USER_ACTIONS,
+    TRANSFER_JOURNAL,
+)
 from termhouse.operational.records import Records
 from termhouse.operators.joins import lookup
 from termhouse.operators.versions import apply_changes
+from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.merges import with_stable_keys
+from termhouse.sources.merges import not_stored, with_stable_keys
+from termhouse.sources.scratch import materialise, measured, release
 from termhouse.sources.store import Snapshot, TableStore, Transaction
 from termhouse.warehouse.dimensions import (
     current_users,
@@ -72,18 +80,31 @@ def stored_user_versions(snapshot: Snapshot) -> DataFrame:
     return with_group_names(snapshot, snapshot.read(DIM_USER).drop("user_key", "user_id"))
 
 
-def _update_users(tx: Transaction, changes: DataFrame, stretch: int) -> None:
-    moves = resolved_changes(changes, group_keys(tx), "group_key")
-    history = tx.read(DIM_USER).drop("user_key")
-    versions = apply_changes(history, moves, "tg_id", "group_key", stretch)
-    tx.replace(DIM_USER, with_stable_keys(tx, DIM_USER, versions))
+def unseen_transfers(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    """The users' transfers that were never applied, as rows for the journal."""
+    met = snapshot.read(DIM_USER).where("is_current").select("tg_id", "version_no")
+    moves = resolved_changes(changes, group_keys(snapshot), "group_key")
+    unseen = not_stored(snapshot, TRANSFER_JOURNAL, moves)
+    return lookup(unseen, met.toDF("tg_id", "met_version"), ["tg_id"])
+
+
+def _update_users(tx: Transaction, changes: DataFrame, stretch: int) -> bool:
+    """Apply the unseen transfers, and return whether there were any."""
+    moves, count = measured(materialise, unseen_transfers(tx, changes))
+    if count:
+        history = tx.read(DIM_USER).drop("user_key")
+        versions = apply_changes(history, moves, "tg_id", "group_key", stretch)
+        rewrite = partial(tx.replace, DIM_USER, with_stable_keys(tx, DIM_USER, versions))
+        run_together(tx.spark, [rewrite, partial(tx.append, TRANSFER_JOURNAL, moves)])
+    release(moves)
+    return count > 0
 
 
 def transfer_users(store: TableStore, changes: DataFrame, stretch: int = FILED_STRETCH) -> Snapshot:
     """Merge a batch of transfers into ``dim_user``, as if they were applied one by one.
 
-    Stored versions keep their keys and new ones get new keys. The operational ``users`` table is
-    left alone.
+    Stored versions keep their keys and new ones get new keys. A transfer that an earlier batch or
+    stream applied is skipped. The operational ``users`` table is left alone.
     """
     with store.transaction() as tx:
         _update_users(tx, changes, stretch)
@@ -98,7 +119,8 @@ def transfer_and_restate(store: TableStore, changes: DataFrame, settings: RunSet
     """
     with store.transaction() as tx:
         old_keys = tx.read(DIM_USER).selectExpr("user_key AS old_key", "tg_id")
-        _update_users(tx, changes, FILED_STRETCH)
+        if not _update_users(tx, changes, FILED_STRETCH):
+            return store.snapshot()
         successors = lookup(old_keys, current_users(tx), ["tg_id"])
         facts = tx.read(FACT_USER_ACTIONS).withColumnRenamed("user_key", "old_key")
         restated = lookup(facts.drop("group_key"), successors, ["old_key"], "left")

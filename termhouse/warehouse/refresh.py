@@ -13,6 +13,7 @@ from termhouse.model.feeds import EVENT_BY_TIME
 from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.warehouse import ACTIVITY_JOURNAL, ACTIVITY_MEASURES, FACT_USER_ACTIONS
 from termhouse.operational.cleaning import action_rows, of_known_users
+from termhouse.operational.records import StoredRecords
 from termhouse.operators.grouping import keep_first
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
@@ -20,11 +21,12 @@ from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import insert_missing
 from termhouse.sources.periods import read_touched
-from termhouse.sources.scratch import checkpoint, measured
+from termhouse.sources.scratch import checkpoint, materialise, measured
 from termhouse.sources.store import Snapshot, Transaction
 from termhouse.warehouse.dimensions import current_users, with_accounts
 from termhouse.warehouse.facts import (
     ACTIONS_OUTSIDE_CALENDAR,
+    build_activity_facts,
     daily_activity,
     outside_calendar,
     stamped,
@@ -38,10 +40,10 @@ def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSetti
     """Upsert the facts that newly delivered rows change, and return just those.
 
     Each returned row has a ``change_type`` and its ``previous_total_actions``. Only the rows that
-    the delivery touches are recomputed, and only weeks with new events are rewritten. A row that
-    does not change keeps its load time. Actions dated outside the calendar are quarantined.
+    the delivery touches are recomputed, and only those that change are written; the others keep
+    their load time. Actions dated outside the calendar are quarantined.
     """
-    _open_journal(tx)
+    _open_journal(tx, settings)
     rows = action_rows(raw_actions).select(*ACTIVITY_JOURNAL.columns)
 
     def set_aside() -> None:
@@ -54,27 +56,48 @@ def refresh_activity(tx: Transaction, raw_actions: DataFrame, settings: RunSetti
     return changes
 
 
-def _open_journal(tx: Transaction) -> None:
-    """A fact that was built in full starts its journal from the log that it was built from."""
-    if not tx.has(FACT_USER_ACTIONS):
+def catch_up_with_log(tx: Transaction, settings: RunSettings) -> None:
+    """Refresh the fact with the events that the stored log has gained since its bookmark."""
+    _open_journal(tx, settings)
+    unseen = F.col("id") >= tx.bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
+    refresh_activity(tx, tx.read(USER_ACTIONS).where(unseen), settings)
+    tx.set_bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
+
+
+def _open_journal(tx: Transaction, settings: RunSettings) -> None:
+    """A fact that was built in full starts its journal from just the events that it was built from.
+
+    If the log has been replaced since, they can no longer be told, and the fact is built anew.
+    """
+    if not tx.has(USER_ACTIONS) and not tx.has(FACT_USER_ACTIONS):
         tx.recreate(FACT_USER_ACTIONS)
         tx.recreate(ACTIVITY_JOURNAL)
-    elif not tx.has(ACTIVITY_JOURNAL):
-        tx.append(ACTIVITY_JOURNAL, tx.read(USER_ACTIONS))
+        tx.set_bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
+    if tx.bookmark(USER_ACTIONS, FACT_USER_ACTIONS) is None:
+        build_activity_facts(tx, StoredRecords(tx.frozen()), settings)
+    if not tx.has(ACTIVITY_JOURNAL):
+        seen = F.col("id") < tx.bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
+        tx.append(ACTIVITY_JOURNAL, tx.read(USER_ACTIONS).where(seen))
 
 
 def _upsert_facts(tx: Transaction, arrivals: DataFrame, settings: RunSettings) -> DataFrame:
     fact = FACT_USER_ACTIONS
-    weeks_with_news = fact.parts_of(F.when(F.col("is_news"), F.col("action_ts")))
-    events, weeks = measured(checkpoint, _merged_events(tx, arrivals), weeks_with_news)
-    recomputed = daily_activity(events.where(fact.in_parts("action_ts", weeks)))
-    merged = _merged_facts(tx, tx.read(fact, weeks), stamped(recomputed, settings))
+    events, weeks = measured(checkpoint, _merged_events(tx, arrivals), fact.parts_of("action_ts"))
+    recomputed = stamped(daily_activity(events), settings)
+    changed = _changed_facts(tx, tx.read(fact, weeks), recomputed)
+    keyed = with_sparse_keys(changed, _FACT_ROW, fact.serial, tx.next_id(fact))
+    is_update = F.col("change_type") == "updated"
+    keyed, corrected = measured(materialise, keyed, fact.parts_of(F.when(is_update, fact.day)))
+
+    def write_facts() -> None:
+        if corrected:
+            tx.retire(fact, keyed.where(is_update).select(fact.serial), corrected)
+        tx.append(fact, keyed)
 
-    keyed = with_sparse_keys(merged, _FACT_ROW, fact.serial, tx.next_id(fact))
     extend_journal = partial(tx.append, ACTIVITY_JOURNAL, events.where("is_news"))
     if weeks:
-        run_together(tx.spark, [partial(tx.replace, fact, keyed, weeks), extend_journal])
-    return merged.where("change_type IS NOT NULL").drop(fact.serial)
+        run_together(tx.spark, [write_facts, extend_journal])
+    return keyed.drop(fact.serial)
 
 
 def _merged_events(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
@@ -86,8 +109,8 @@ def _merged_events(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
     return of_known_users(events, current_users(snapshot))
 
 
-def _merged_facts(snapshot: Snapshot, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """The stored facts, overlaid with the recomputed ones that are new or differ in a measure."""
+def _changed_facts(snapshot: Snapshot, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The recomputed facts that are new or differ from the stored ones in a measure."""
 
     def measures(side: str) -> Column:
         return F.struct(*[f"{side}.{name}" for name in ACTIVITY_MEASURES])
@@ -97,13 +120,14 @@ def _merged_facts(snapshot: Snapshot, stored: DataFrame, recomputed: DataFrame)
     current = lookup(recomputed, current_users(snapshot), ["tg_id"], "left")
     new = current.select(*_FACT_ROW, values.alias("new"))
 
-    is_changed = F.isnotnull("new") & ~measures("old").eqNullSafe(measures("new"))
-    change_type = F.when(F.isnull("old"), "inserted").when(is_changed, "updated")
-    merged = old.join(new, list(_FACT_ROW), "full").select(
-        *_FACT_ROW,
-        "action_key",
-        F.when(is_changed, F.col("new")).otherwise(F.col("old")).alias("fact"),
-        change_type.alias("change_type"),
-        F.col("old.total_actions").alias("previous_total_actions"),
+    return (
+        new.join(old, list(_FACT_ROW), "left")
+        .where(~measures("old").eqNullSafe(measures("new")))
+        .select(
+            *_FACT_ROW,
+            "action_key",
+            "new.*",
+            F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_type"),
+            F.col("old.total_actions").alias("previous_total_actions"),
+        )
     )
-    return merged.select("*", "fact.*").drop("fact")

@@ -18,7 +18,6 @@ from termhouse.model.warehouse import (
 )
 from termhouse.operational.records import Records
 from termhouse.operators.joins import lookup
-from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Snapshot, Transaction
@@ -26,19 +25,20 @@ from termhouse.warehouse.dimensions import current_users
 from termhouse.warehouse.facts import attended_lessons, keyed_timetable, lesson_measures, stamped
 
 
-def build_rollups(tx: Transaction, settings: RunSettings) -> None:
-    """Rebuild both rollups from the stored facts."""
-    lessons = tx.read(FACT_LESSONS)
-    attended = lookup(tx.read(BRIDGE_GROUP_LESSON), lessons, ["lesson_key"], "left")
+def build_weekly_rollup(tx: Transaction, settings: RunSettings) -> None:
+    """Rebuild the weekly rollup from the stored facts."""
+    activity = weekly_activity(tx.read(FACT_USER_ACTIONS))
+    write_weekly_rollup(tx, weekly_teaching(_stored_attendance(tx)), activity, settings)
 
-    def weekly() -> None:
-        activity = weekly_activity(tx.read(FACT_USER_ACTIONS))
-        write_weekly_rollup(tx, weekly_teaching(attended), activity, settings)
 
-    def monthly() -> None:
-        write_monthly_rollup(tx, lessons, attended, settings)
+def build_monthly_rollup(tx: Transaction, settings: RunSettings) -> None:
+    """Rebuild the monthly rollup from the stored facts."""
+    write_monthly_rollup(tx, tx.read(FACT_LESSONS), _stored_attendance(tx), settings)
 
-    run_together(tx.spark, [weekly, monthly])
+
+def _stored_attendance(snapshot: Snapshot) -> DataFrame:
+    bridge, lessons = snapshot.read(BRIDGE_GROUP_LESSON), snapshot.read(FACT_LESSONS)
+    return lookup(bridge, lessons, ["lesson_key"], "left")
 
 
 def _week_key() -> Column:

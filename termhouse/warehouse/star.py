@@ -1,14 +1,20 @@
 """Building the whole star from the stored operational tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from functools import cache, partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     AGG_MONTHLY_SUBJECT_METRICS,
     AGG_WEEKLY_GROUP_METRICS,
+    BRIDGE_GROUP_LESSON,
     FACT_LESSONS,
     FACT_USER_ACTIONS,
+    FACTS,
+    ROLLUPS,
     WAREHOUSE_TABLES,
 )
 from termhouse.operational.records import StoredRecords
@@ -27,7 +33,8 @@ from termhouse.warehouse.facts import (
     build_lesson_facts,
     keyed_timetable,
 )
-from termhouse.warehouse.rollups import build_rollups
+from termhouse.warehouse.refresh import catch_up_with_log
+from termhouse.warehouse.rollups import build_monthly_rollup, build_weekly_rollup
 
 _CONTROL_MEASURES = {
     FACT_LESSONS: "total_students",
@@ -47,20 +54,62 @@ def build_star(store: TableStore, settings: RunSettings) -> Snapshot:
     return store.snapshot()
 
 
-def build_facts_and_rollups(tx: Transaction, settings: RunSettings) -> None:
-    """Rebuild the two facts, the bridge and the two rollups on the stored dimensions."""
+def update_star(tx: Transaction, settings: RunSettings) -> None:
+    """Bring the star up to date with operational tables that have grown, and verify its keys.
+
+    The log is too large to aggregate again, so only its new events are worked in.
+    """
+    build_dimensions(tx, settings)
+    lessons = partial(build_facts_and_rollups, tx, settings, (FACT_LESSONS, BRIDGE_GROUP_LESSON))
+    run_together(tx.spark, [lessons, partial(catch_up_with_log, tx, settings)])
+    build_facts_and_rollups(tx, settings, ROLLUPS)
+    verify_keys(tx.read, WAREHOUSE_TABLES)
+
+
+def finish_star(store: TableStore, settings: RunSettings) -> None:
+    """Build the facts and rollups that the store lacks, verifying and publishing each by itself."""
+    with store.transaction() as tx:
+
+        def publish(table: Table) -> None:
+            verify_keys(tx.read, [table])
+            store.publish_early(tx, {table, _QUARANTINE.get(table, table)})
+
+        missing = [table for table in FACTS + ROLLUPS if not tx.has(table)]
+        build_facts_and_rollups(tx, settings, missing, publish)
+
+
+def build_facts_and_rollups(
+    tx: Transaction,
+    settings: RunSettings,
+    tables: Collection[Table] = FACTS + ROLLUPS,
+    when_built: Callable[[Table], None] = lambda table: None,
+) -> None:
+    """Rebuild some of the two facts, the bridge and the two rollups on the stored dimensions."""
     records = StoredRecords(tx.frozen())
+    timetable = cache(lambda: checkpoint(keyed_timetable(tx, records, settings)))
+    builds = {
+        FACT_LESSONS: lambda: build_lesson_facts(tx, records, timetable(), settings),
+        BRIDGE_GROUP_LESSON: lambda: build_bridge(tx, timetable()),
+        FACT_USER_ACTIONS: lambda: build_activity_facts(tx, records, settings),
+        AGG_WEEKLY_GROUP_METRICS: lambda: build_weekly_rollup(tx, settings),
+        AGG_MONTHLY_SUBJECT_METRICS: lambda: build_monthly_rollup(tx, settings),
+    }
+
+    def build(*in_order: Table) -> None:
+        for table in in_order:
+            if table in tables:
+                builds[table]()
+                when_built(table)
 
-    def build_lessons() -> None:
-        timetable = checkpoint(keyed_timetable(tx, records, settings))
-        build_lesson_facts(tx, records, timetable, settings)
-        build_bridge(tx, timetable)
+    lessons = partial(build, FACT_LESSONS, BRIDGE_GROUP_LESSON)
+    run_together(tx.spark, [lessons, partial(build, FACT_USER_ACTIONS)])
+    run_together(tx.spark, [partial(build, rollup) for rollup in ROLLUPS])
 
-    def build_activity() -> None:
-        build_activity_facts(tx, records, settings)
 
-    run_together(tx.spark, [build_lessons, build_activity])
-    build_rollups(tx, settings)
+def control_total(table: Table) -> Column:
+    """Aggregate: the sum of the table's main measure, or null if it has none."""
+    measure = _CONTROL_MEASURES.get(table)
+    return (F.zeroifnull(F.sum(measure)) if measure else F.lit(None)).alias("control_total")
 
 
 def reconciliation(snapshot: Snapshot) -> DataFrame:
@@ -70,13 +119,11 @@ def reconciliation(snapshot: Snapshot) -> DataFrame:
     """
 
     def totals(table: Table) -> DataFrame:
-        measure = _CONTROL_MEASURES.get(table)
-        control_total = F.zeroifnull(F.sum(measure)) if measure else F.lit(None)
         strays = count_of(snapshot.read(_QUARANTINE[table])) if table in _QUARANTINE else F.lit(0)
         counted = snapshot.read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            control_total.alias("control_total"),
+            control_total(table),
         )
         return counted.withColumn("outside_calendar", strays)
 

@@ -2,6 +2,8 @@
 
 from contextlib import nullcontext
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import TaskContext
@@ -13,7 +15,7 @@ from termhouse.operators.integrity import verify_foreign_keys, verify_keys
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.merges import insert_missing, upsert
 from termhouse.sources.periods import read_since
-from termhouse.sources.scratch import materialise
+from termhouse.sources.scratch import advance, materialise
 from termhouse.sources.store import WHOLE, MissingTableError, TableStore
 from termhouse.sources.upkeep import compact, unused_folders
 from tests.support import bag, frame, rows_of
@@ -115,6 +117,28 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_an_iteration_releases_its_earlier_passes_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first, _ = advance(given, given.where("id > 0"))
+    second, count = advance(first, first.where("id > 1"))
+    files = [Path(urlsplit(rows.inputFiles()[0]).path) for rows in (given, first, second)]
+    assert count == 1 and [file.exists() for file in files] == [True, False, True]
+
+
+def test_corrected_rows_stay_out_of_a_moved_store_until_compaction_drops_them(
+    spark, store, tmp_path
+):
+    for note in ("draft", "better", "final"):
+        with store.transaction() as tx:
+            upsert(tx, DIARY, frame(spark, DIARY.schema, [(date(2026, 9, 21), note)]))
+    moved = TableStore(spark, str(Path(store.folder.location).rename(tmp_path / "moved")))
+    assert rows_of(moved.read(DIARY), "note") == bag([("final",)])
+    compacted = compact(moved, [DIARY], most_writes=1)
+    assert rows_of(compacted.read(DIARY), "note") == bag([("final",)])
+    assert not compacted.parts(DIARY.retired)
+
+
 def test_compaction_keeps_every_row_and_leaves_the_old_folders_unused(spark, store):
     days = [date(2026, 9, day) for day in (20, 21, 22, 23)]
     for day in days:

@@ -7,19 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from termhouse.model.warehouse import DIM_GROUP, DIM_USER
+from termhouse.model.operational import USER_ACTIONS
+from termhouse.model.warehouse import DIM_GROUP, DIM_USER, FACT_USER_ACTIONS
 from termhouse.plain_sql import statement
 from termhouse.sources.folders import Folder
 from termhouse.sources.inputs import ParquetInputs
+from termhouse.sources.periods import read_touched
 from termhouse.streaming.backfill import replay
 from termhouse.streaming.counters import COUNT_DAILY_USERS, DAILY_ACTIVITY
-from termhouse.streaming.loads import TRANSFER_USERS
+from termhouse.streaming.loads import LOG_EVENTS, TRANSFER_USERS, upsert_activity_facts
 from termhouse.streaming.replies import COMMAND_REPLIES, PAIR_REPLIES
 from termhouse.streaming.runner import start_stream
 from termhouse.streaming.visits import TRACK_VISITS, USER_VISITS
 from termhouse.warehouse.history import stored_user_versions, transfer_users
 from termhouse.warehouse.queries import built_store
-from tests.campus import MONDAY
+from tests.campus import MONDAY, SETTINGS
 from tests.support import bag, frame, rows_of, session_settings
 
 NEW_WEEK = datetime(2025, 3, 10)
@@ -111,3 +113,47 @@ def test_streamed_transfers_keep_the_history_from_before_the_stream(spark, loade
     assert rows_of(versions, "version_no", "group_name", "is_current") == bag(
         [(1, "23-A", False), (2, "24-B", False), (3, "23-A", False), (4, None, True)]
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (upsert_activity_facts(SETTINGS), FACT_USER_ACTIONS),
+        (TRACK_VISITS, USER_VISITS),
+        (PAIR_REPLIES, COMMAND_REPLIES),
+    ],
+    ids=lambda named: named.name,
+)
+def test_one_late_event_writes_one_row(spark, loaded, deliver, job, table):
+    days = [(account, 86_400 * day) for account in (1, 2, 4) for day in range(5)]
+    deliver(job, [action(*day) for day in days] + [action(1, 4, "API_CALL")])
+    before = loaded.read(table)
+    deliver(job, [action(1, 1, "API_CALL")])
+    after = loaded.read(table)
+    assert after.count() == before.count() and len(rows_of(after) - rows_of(before)) == 1
+    assert rows_written(spark, before, after, table) == 1
+
+
+def test_one_transfer_writes_two_versions(spark, loaded, deliver):
+    before = loaded.read(DIM_USER)
+    deliver(TRANSFER_USERS, [(1, 1, "24-B", MONDAY)])
+    after = loaded.read(DIM_USER)
+    assert (after.count(), rows_written(spark, before, after, DIM_USER)) == (5, 2)
+
+
+def rows_written(spark, before, after, table):
+    added = set(after.inputFiles()) - set(before.inputFiles())
+    return spark.read.parquet(*[file for file in added if f"/{table.name}/" in file]).count()
+
+
+def test_the_log_stream_opens_only_touched_days_and_the_fact_stream_may_follow(
+    spark, loaded, deliver
+):
+    deliver(LOG_EVENTS, [action(1, 86_400 * day) for day in range(5)])
+    touched = frame(spark, "tg_id bigint, day date", [(1, date(2025, 3, 12))])
+    searched = read_touched(loaded.snapshot(), USER_ACTIONS, touched)
+    [opened] = [file for file in searched.inputFiles() if "filed_day" in file]
+    assert "2025-03-12" in opened and searched.count() == 1
+
+    deliver(upsert_activity_facts(SETTINGS), [])
+    assert loaded.read(FACT_USER_ACTIONS).agg(F.sum("total_actions")).first() == (4 + 5,)

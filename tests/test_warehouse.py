@@ -3,11 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from termhouse.model.operational import AUDITORIUMS
+import pytest
+
+from termhouse.model.operational import AUDITORIUMS, GROUPS, USERS
 from termhouse.model.warehouse import (
     AGG_MONTHLY_SUBJECT_METRICS,
     AGG_WEEKLY_GROUP_METRICS,
     BRIDGE_GROUP_LESSON,
+    DIM_AUDITORIUM,
     DIM_GROUP,
     DIM_USER,
     DIMENSIONS,
@@ -15,6 +18,7 @@ from termhouse.model.warehouse import (
     FACT_USER_ACTIONS,
     WAREHOUSE_TABLES,
 )
+from termhouse.operational.appending import append_exports
 from termhouse.operational.deleting import delete_rows
 from termhouse.operational.loading import refresh_operational
 from termhouse.operational.records import CleanFeeds
@@ -28,8 +32,13 @@ from tests.campus import MONDAY, SETTINGS, campus
 from tests.support import bag, frame, rows_of
 
 
-def contents(store, tables=WAREHOUSE_TABLES):
-    return {table: rows_of(store.read(table)) for table in tables}
+def contents(store):
+    return {table: rows_of(store.read(table)) for table in WAREHOUSE_TABLES}
+
+
+def members(store):
+    ids = ("group_id", "subject_id", "auditorium_id", "user_id")
+    return {table: rows_of(store.read(table).drop(*ids)) for table in DIMENSIONS}
 
 
 def test_rollups_hold_both_the_legacy_and_the_corrected_measure(loaded):
@@ -64,7 +73,7 @@ def test_building_twice_equals_building_once(loaded):
 
 
 def test_keys_survive_renumbering_and_lessons_that_become_equal_merge(spark, loaded):
-    before = contents(loaded, DIMENSIONS)
+    before = members(loaded)
     lab = rows_of(loaded.read(FACT_LESSONS).where("lesson_type = 'LAB'"))
     pairs = rows_of(loaded.read(BRIDGE_GROUP_LESSON))
     twin_lecture = ("23-A", "Algebra", "LECTURE", "Main", "2", 3, MONDAY)
@@ -73,9 +82,13 @@ def test_keys_survive_renumbering_and_lessons_that_become_equal_merge(spark, loa
     delete_rows(loaded, {AUDITORIUMS: loaded.read(AUDITORIUMS).select(*AUDITORIUMS.key)})
     build_star(loaded, SETTINGS)
 
-    after = contents(loaded, DIMENSIONS)
+    after = members(loaded)
     assert all(before[table] <= after[table] for table in DIMENSIONS)
     assert len(after[DIM_USER]) == 5
+    users = rows_of(loaded.read(USERS), "id", "tg_id")
+    assert rows_of(loaded.read(DIM_USER), "user_id", "tg_id") == users
+    assert rows_of(loaded.read(DIM_GROUP), "group_id", "group_name") == rows_of(loaded.read(GROUPS))
+    assert rows_of(loaded.read(DIM_AUDITORIUM), "auditorium_id") == bag([(None,)] * 2)
     facts = loaded.read(FACT_LESSONS)
     assert rows_of(facts.where("lesson_type = 'LAB'")) == lab
     lectures = facts.where("lesson_type = 'LECTURE'")
@@ -99,6 +112,31 @@ def test_a_transfer_keeps_old_keys_and_takes_the_activity_along(spark, loaded):
     assert after.tables["users"] == before.tables["users"]
 
 
+def test_applying_the_same_transfers_again_changes_nothing(spark, loaded):
+    there_and_back = [(1, 1, "24-B", date(2025, 3, 5)), (2, 1, "23-A", date(2025, 3, 9))]
+    moves = frame(spark, "group_changes", there_and_back)
+    once = transfer_and_restate(loaded, moves, SETTINGS)
+    assert once.read(DIM_USER).where("tg_id = 1").count() == 3
+    assert transfer_and_restate(loaded, moves, SETTINGS).version == once.version
+
+
+@pytest.mark.parametrize("order", ["append refresh", "refresh append refresh", "reload refresh"])
+def test_a_refresh_counts_an_event_once_whenever_the_log_got_it(spark, loaded, order):
+    late = [(1, "API_CALL", "find", datetime(2025, 3, 3), None, MONDAY)]
+    late.append((1, "COMMAND", "/c", datetime(2025, 3, 3), None, MONDAY))
+    for step in order.split():
+        if step == "append":
+            append_exports(loaded, frame(spark, "raw_actions", late))
+        elif step == "reload":
+            refresh_operational(loaded, CleanFeeds(campus(spark, raw_actions=late), SETTINGS))
+        else:
+            with loaded.transaction() as tx:
+                refresh_activity(tx, frame(spark, "raw_actions", late), SETTINGS)
+    assert rows_of(loaded.read(FACT_USER_ACTIONS), "user_key", "action_type", "total_actions") == (
+        bag([(1, "API_CALL", 1), (1, "COMMAND", 3), (2, "API_CALL", 1), (3, "COMMAND", 1)])
+    )
+
+
 def test_a_refresh_corrects_touched_rows_only_and_can_be_repeated(spark, loaded):
     later = RunSettings(date(2025, 3, 20), SETTINGS.calendar_start, SETTINGS.calendar_end)
     resent = frame(
