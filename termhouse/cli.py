@@ -1,59 +1,54 @@
 """The command line: ``python -m termhouse <command> --store <folder> --run-date <date> ...``."""
 
+import csv
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termhouse.delivery.files import read_lines
-from termhouse.delivery.intake import load_delivery, staging_report
-from termhouse.model.feeds import ACTION_FEED
-from termhouse.model.operational import OPERATIONAL_TABLES
-from termhouse.model.warehouse import ACTIVITY_JOURNAL, WAREHOUSE_TABLES
+from termhouse.delivery.files import feed_folders, read_lines
+from termhouse.delivery.intake import FILE_VERDICTS, staging_totals, take_in
+from termhouse.model.feeds import ACTION_FEED, FEEDS
+from termhouse.model.operational import USER_ACTIONS
 from termhouse.operational.appending import append_exports
 from termhouse.operational.deleting import apply_delete_requests
-from termhouse.operational.loading import (
-    QUARANTINE,
-    load_account,
-    refresh_operational,
-    rejections_by_reason,
-)
+from termhouse.operational.loading import load_account, refresh_operational, rejections_by_reason
 from termhouse.operational.records import CleanFeeds
+from termhouse.plans.erasure import erase, stored_tables
 from termhouse.plans.full_load import bootstrap
 from termhouse.plans.inventory import inventory, smoke_check
+from termhouse.plans.views import run_sql
 from termhouse.reports.publishing import publication_summary, publish
 from termhouse.session import session_builder
 from termhouse.settings import DEFAULT_RUN, RunSettings
-from termhouse.sources.inputs import CsvInputs, ParquetInputs, ParsedOnce
+from termhouse.sources.inputs import CsvInputs, ParquetInputs, export_paths
 from termhouse.sources.store import TableStore
 from termhouse.sources.upkeep import compact, unused_folders
 from termhouse.streaming import counters, loads, replies, visits
 from termhouse.streaming.runner import StreamJob, start_stream
-from termhouse.warehouse.facts import ACTIONS_OUTSIDE_CALENDAR
 from termhouse.warehouse.history import transfer_and_restate
 from termhouse.warehouse.star import build_star, reconciliation
 
 # A command may return a summary to print. Its docstring is its help text.
 Command = Callable[[TableStore, Namespace], DataFrame | None]
 
-_SUMMARY_ROWS = 1000
-_APPENDED_TABLES = (
-    *OPERATIONAL_TABLES,
-    *QUARANTINE.values(),
-    *WAREHOUSE_TABLES,
-    ACTIVITY_JOURNAL,
-    ACTIONS_OUTSIDE_CALENDAR,
-    loads.TRANSFER_JOURNAL,
-    replies.API_CALLS,
-)
-
 
 def _settings(options: Namespace) -> RunSettings:
     return RunSettings(options.run_date, options.calendar_start, options.calendar_end)
 
 
+def _feed_paths(options: Namespace, in_folder: Callable[[str], dict[str, str]]) -> dict[str, str]:
+    """Each feed's path: the one given for it, or else its place in the input folder."""
+    own = {feed.name: path for feed in FEEDS if (path := getattr(options, feed.name))}
+    if not own and not options.input:
+        raise SystemExit("name a folder with --input, or the feeds with --users, --rooms and so on")
+    return (in_folder(options.input) if options.input else {}) | own
+
+
 def _stream_jobs(settings: RunSettings) -> dict[str, StreamJob]:
     jobs = (
         loads.LOG_EVENTS,
@@ -69,14 +64,14 @@ def _stream_jobs(settings: RunSettings) -> dict[str, StreamJob]:
 
 def _bootstrap(store: TableStore, options: Namespace) -> DataFrame:
     """Take a folder of CSV feeds to tables, star and reports, or finish doing so."""
-    folders = (options.input, options.store)
-    return inventory(bootstrap(store.spark, *folders, _settings(options), options.multi_line))
+    inputs = CsvInputs(store.spark, _feed_paths(options, export_paths))
+    return inventory(bootstrap(store, inputs, _settings(options)))
 
 
 def _refresh(store: TableStore, options: Namespace) -> DataFrame:
     """Replace the operational tables from a full export."""
-    if options.csv:
-        inputs = ParsedOnce(CsvInputs(store.spark, options.input, options.multi_line))
+    if options.csv or not options.input:
+        inputs = CsvInputs(store.spark, _feed_paths(options, export_paths))
     else:
         inputs = ParquetInputs(store.spark, options.input, inspect=True)
     feeds = CleanFeeds(inputs, _settings(options))
@@ -86,9 +81,12 @@ def _refresh(store: TableStore, options: Namespace) -> DataFrame:
 
 
 def _deliver(store: TableStore, options: Namespace) -> DataFrame:
-    """Stage the sound CSV files of feed=<name> folders, and add what the tables lack."""
-    lines = read_lines(store.spark, options.input)
-    return staging_report(load_delivery(store, lines, _settings(options)))
+    """Stage the sound files of a CSV delivery, and add what the tables and the star lack."""
+    lines = read_lines(store.spark, _feed_paths(options, partial(feed_folders, store.spark)))
+    loaded = take_in(store, lines, _settings(options))
+    print(f"Every file is listed in the table {FILE_VERDICTS.name} of {options.store}. Refused:")
+    _print_rows(loaded.read(FILE_VERDICTS).where("NOT accepted").orderBy(*FILE_VERDICTS.key))
+    return staging_totals(loaded)
 
 
 def _append(store: TableStore, options: Namespace) -> DataFrame:
@@ -103,6 +101,13 @@ def _delete(store: TableStore, options: Namespace) -> DataFrame:
     return smoke_check(apply_delete_requests(store, requests))
 
 
+def _erase(store: TableStore, options: Namespace) -> None:
+    """Erase the users of the delete_requests everywhere, and list the folders left to remove."""
+    requests = ParquetInputs(store.spark, options.input)["delete_requests"]
+    for folder in erase(store, requests, _settings(options)):
+        print(folder)
+
+
 def _transfer(store: TableStore, options: Namespace) -> DataFrame:
     """Apply the group_changes to the user dimension, and restate activity."""
     changes = ParquetInputs(store.spark, options.input)["group_changes"]
@@ -130,26 +135,36 @@ def _check(store: TableStore, _: Namespace) -> DataFrame:
     return smoke_check(store.snapshot())
 
 
+def _sql(store: TableStore, options: Namespace) -> None:
+    """Print the answer to a SQL query that names stored tables."""
+    _print_rows(run_sql(store.snapshot(), options.query))
+
+
 def _compact(store: TableStore, _: Namespace) -> None:
     """Merge the files of many appends, and list the folders that no table reads any more."""
-    for folder in unused_folders(compact(store, _APPENDED_TABLES)):
+    compacted = compact(store, stored_tables(store.snapshot()), by_day=[USER_ACTIONS])
+    for folder in unused_folders(compacted):
         print(folder)
 
 
+def _print_rows(rows: DataFrame) -> None:
+    """Print all rows as tab-separated text, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
 def _parser() -> ArgumentParser:
     day = date.fromisoformat
-    stored, dated, fed, csv = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, dated, fed, feeds = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--store", required=True, help="folder of the stored tables")
     dated.add_argument("--run-date", type=day, required=True, help="the day the run stands for")
     dated.add_argument("--calendar-start", type=day, default=DEFAULT_RUN.calendar_start)
     dated.add_argument("--calendar-end", type=day, default=DEFAULT_RUN.calendar_end)
     fed.add_argument("--input", required=True, help="folder of the input files")
-    csv.add_argument(
-        "--single-line",
-        dest="multi_line",
-        action="store_false",
-        help="no CSV value holds a line end, so large files can be split between tasks",
-    )
+    feeds.add_argument("--input", help="folder of the feeds that have no path of their own")
+    for feed in FEEDS:
+        feeds.add_argument(f"--{feed.name}", help=f"CSV file or folder of the {feed.name}")
 
     parser = ArgumentParser(prog="termhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -159,15 +174,16 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    add("bootstrap", _bootstrap, dated, fed, csv)
-    refresh = add("refresh", _refresh, dated, fed, csv)
+    add("bootstrap", _bootstrap, dated, feeds)
+    refresh = add("refresh", _refresh, dated, feeds)
     refresh.add_argument("--csv", action="store_true", help="read CSV instead of Parquet")
     refresh.add_argument("--strict", action="store_true", help="fail if any row is rejected")
     refresh.add_argument("--dry-run", action="store_true", help="only count what would be rejected")
-    add("deliver", _deliver, dated, fed)
+    add("deliver", _deliver, dated, feeds)
     append = add("append", _append, dated, fed)
     append.add_argument("--since", type=day, help="first export date to load")
     add("delete", _delete, fed)
+    add("erase", _erase, dated, fed)
     add("transfer", _transfer, dated, fed)
     stream = add("stream", _stream, dated, fed)
     stream.add_argument("--job", required=True, choices=_stream_jobs(DEFAULT_RUN))
@@ -175,6 +191,7 @@ def _parser() -> ArgumentParser:
     add("star", _star, dated)
     add("publish", _publish, dated)
     add("check", _check)
+    add("sql", _sql).add_argument("query")
     add("compact", _compact)
     return parser
 
@@ -187,4 +204,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     summary = options.command(TableStore(spark, options.store), options)
     if summary is not None:
-        summary.orderBy(*summary.columns).show(_SUMMARY_ROWS, truncate=False)
+        _print_rows(summary.orderBy(*summary.columns))

@@ -4,6 +4,8 @@ The table has the columns ``feed``, ``file_name``, ``line_no`` and ``line_text``
 is its header.
 """
 
+from collections.abc import Mapping
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,58 +13,80 @@ from pyspark.sql import functions as F
 
 from termhouse.delivery.parsing import by_feed
 from termhouse.functions.columns import quotient
+from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup
+from termhouse.sources.folders import Folder
 from termhouse.sources.scratch import checkpoint
+from termhouse.sources.store import empty_frame
 
 LINES_PER_FILE = 1_000_000
 
-_FEED_AND_FILE = ".*/feed=([^/]*)/(.*)"
-_NAME_WIDTH = 80
+_LINES = "feed string, file_name string, line_no int, line_text string"
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The lines of all files in the ``feed=<name>`` folders under ``folder``.
+def feed_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """The path of each ``feed=<name>`` folder in a folder, by that name."""
+    folder = Folder(spark, location)
+    entries = [entry for entry in folder.names_in(".") if entry.startswith("feed=")]
+    return {entry.removeprefix("feed="): folder.path(entry) for entry in entries}
+
+
+def read_lines(
+    spark: SparkSession, location: str | Mapping[str, str], line_end: str | None = None
+) -> DataFrame:
+    """The lines of the file or folder given for each feed, or of a folder's ``feed_folders``.
 
     ``file_name`` is a file's path below its feed's folder. Without ``line_end``, any usual one ends
     a line. Spark splits a large file into blocks, so lines are counted per block and then shifted
     by the sizes of the blocks before.
     """
-    text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    lines = checkpoint(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
+
+    def read(feed: str, path: str) -> DataFrame:
+        root = urlsplit(Folder(spark, path).uri(".")).path
+        parts = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/", root.count("/") + 2)
+        name = F.url_decode(F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B")))
+        return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+            F.lit(feed).alias("feed"),
+            name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
         )
-    )
-    lines_so_far = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
+
+    paths = feed_folders(spark, location) if isinstance(location, str) else location
+    if not paths:
+        return empty_frame(spark, _LINES)
+    lines = checkpoint(union_all(read(feed, path) for feed, path in paths.items()))
+    block = ["feed", "file_name", "block"]
+    lines_so_far = F.sum("size").over(Window.partitionBy("feed", "file_name").orderBy("block"))
     blocks = (
-        lines.groupBy("path", "block")
+        lines.groupBy(*block)
         .agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
         .withColumn("shift", lines_so_far - F.col("last_place"))
-        .withColumn("feed", F.regexp_extract("path", _FEED_AND_FILE, 1))
-        .withColumn("file_name", F.regexp_extract("path", _FEED_AND_FILE, 2))
     )
     line_no = (F.col("place") + F.col("shift")).cast("int")
-    located = lookup(lines, blocks, ["path", "block"], "left")
+    located = lookup(lines, blocks, block, "left")
     return located.select("feed", "file_name", line_no.alias("line_no"), "line_text")
 
 
+def through_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Unpack a table of lines into files and read its data lines back, under their own names."""
+    read = read_lines(lines.sparkSession, folder, write_files(lines, folder))
+    piece = F.regexp_extract("file_name", "^piece=([^/]*)", 1)
+    found = read.select(piece.alias("piece"), F.col("line_no").alias("place"), "line_text")
+    place = 1 + F.row_number().over(Window.partitionBy("piece").orderBy("line_no"))
+    origins = _in_pieces(lines).select("piece", "feed", "file_name", "line_no")
+    return origins.withColumn("place", place).join(found, ["piece", "place"]).drop("piece", "place")
+
+
 def write_files(lines: DataFrame, folder: str) -> str:
     """Unpack a table of lines into the folders that ``read_lines`` reads. Returns the line end.
 
     A long file is cut into pieces that tasks write side by side, each headed by the feed's field
     names. If some line holds a line feed, lines are ended by a mark that none holds.
     """
-    # Whatever a file or feed is called, its folder must be a legal name and differ from the others.
-    legible = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(_NAME_WIDTH))
-    distinct = F.hex(F.xxhash64("feed", "file_name"))
-    piece = F.concat_ws(".", legible, distinct, quotient("line_no", LINES_PER_FILE))
     feed_folder = F.coalesce(by_feed(lambda feed: feed.name), F.lit("unknown"))
-    data = lines.where("line_no > 1").select(
-        feed_folder.alias("feed"), piece.alias("piece"), "line_no", "line_text"
-    )
+    data = _in_pieces(lines).select(feed_folder.alias("feed"), "piece", "line_no", "line_text")
     names = by_feed(lambda feed: ",".join(field.name for field in feed.fields))
     headers = data.select("feed", "piece").distinct().select("*", F.lit(1), names)
     plain = data.where(F.col("line_text").contains("\n")).isEmpty()
@@ -76,3 +100,10 @@ def write_files(lines: DataFrame, folder: str) -> str:
         .text(folder, lineSep=line_end)
     )
     return line_end
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """The data lines with their ``piece``, a legal folder name whatever their file is called."""
+    file = F.md5(F.to_json(F.array("feed", "file_name")))
+    piece = F.concat_ws(".", file, quotient("line_no", LINES_PER_FILE))
+    return lines.where("line_no > 1").withColumn("piece", piece)

@@ -9,15 +9,18 @@ from termhouse.delivery.parsing import parse_lines, typed_fields, typed_rows, wi
 from termhouse.model.feeds import FEEDS, Feed
 from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.model.table import Table
-from termhouse.operational.loading import merge_delivery
+from termhouse.model.warehouse import WAREHOUSE_TABLES
+from termhouse.operational.loading import load_tables
 from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import union_all
+from termhouse.operators.integrity import verify_keys
 from termhouse.operators.joins import lookup, without
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import upsert
 from termhouse.sources.scratch import checkpoint, materialise
 from termhouse.sources.store import WHOLE, Snapshot, TableStore
+from termhouse.warehouse.star import update_star
 
 FILE = ("feed", "file_name")
 _LINE = (*FILE, "line_no", "line_text", "reasons")
@@ -36,10 +39,11 @@ def read_sound_lines(store: TableStore, lines: DataFrame, delivery: str = WHOLE)
     return typed_rows(judged.where("reasons IS NULL"))
 
 
-def load_delivery(store: TableStore, lines: DataFrame, settings: RunSettings) -> Snapshot:
-    """Stage the run date's sound files, and add what they bring to the operational tables.
+def take_in(store: TableStore, lines: DataFrame, settings: RunSettings) -> Snapshot:
+    """Stage the run date's sound files, and add what they bring to the tables and to any star.
 
-    If it stops between the two steps, running it again for the same date finishes the load.
+    Stored rows keep their values, ids and keys, and readers see nothing unverified.
+    If it stops after staging, running it again for the same date finishes the load.
     """
     delivery = f"files-{settings.run_date}"
     staged = stage_files(store, lines, delivery)
@@ -47,7 +51,13 @@ def load_delivery(store: TableStore, lines: DataFrame, settings: RunSettings) ->
         feed.table: staged.read(table, [delivery]).drop(*FILE, "line_no")
         for feed, table in STAGING.items()
     }
-    return merge_delivery(store, CleanFeeds(inputs, settings), OPERATIONAL_TABLES, delivery)
+    with store.transaction() as tx:
+        load_tables(tx, CleanFeeds(inputs, settings), OPERATIONAL_TABLES, delivery)
+        jobs = [partial(verify_keys, tx.read, OPERATIONAL_TABLES)]
+        if all(map(tx.has, WAREHOUSE_TABLES)):
+            jobs.append(partial(update_star, tx, settings))
+        run_together(tx.spark, jobs)
+    return store.snapshot()
 
 
 def stage_files(store: TableStore, lines: DataFrame, delivery: str = WHOLE) -> Snapshot:
@@ -100,3 +110,10 @@ def staging_report(snapshot: Snapshot) -> DataFrame:
     staged = union_all(snapshot.read(table).select(*FILE) for table in STAGING.values())
     counts = staged.groupBy(*FILE).agg(F.count("*").alias("staged_rows"))
     return snapshot.read(FILE_VERDICTS).join(counts, list(FILE), "left").fillna(0, ["staged_rows"])
+
+
+def staging_totals(snapshot: Snapshot) -> DataFrame:
+    """``staging_report`` summed up per feed."""
+    sums = [F.sum(name).alias(name) for name in ("data_lines", "bad_lines", "staged_rows")]
+    refused = F.count_if(~F.col("accepted")).alias("refused_files")
+    return staging_report(snapshot).groupBy("feed").agg(F.count("*").alias("files"), refused, *sums)

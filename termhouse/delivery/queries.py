@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termhouse.delivery.files import read_lines, write_files
+from termhouse.delivery.files import through_files
 from termhouse.delivery.intake import read_sound_lines, stage_files, staging_report
 from termhouse.delivery.parsing import list_faults, parse_lines
 from termhouse.sources.inputs import ParquetInputs
@@ -15,9 +15,9 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Null and empty text stay distinct. A bad line is quarantined and affects no other.
     """
-    folder = new_folder(spark, "delivery")
-    line_end = write_files(ParquetInputs(spark, data_dir)["feed_lines"], folder)
-    return read_sound_lines(scratch_store(spark), read_lines(spark, folder, line_end))
+    lines = ParquetInputs(spark, data_dir)["feed_lines"]
+    unpacked = through_files(lines, new_folder(spark, "delivery"))
+    return read_sound_lines(scratch_store(spark), unpacked)
 
 
 def gate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """The first load of a store: feeds to operational tables, star, rollups and reports."""
 
 import logging
-from collections.abc import Callable, Collection
-
-from pyspark.sql import SparkSession
+from collections.abc import Collection
 
 from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.model.table import Table
@@ -13,28 +11,21 @@ from termhouse.operational.records import CleanFeeds
 from termhouse.operators.integrity import verify_keys
 from termhouse.reports.publishing import is_published, publish
 from termhouse.settings import RunSettings
-from termhouse.sources.inputs import CsvInputs, Inputs, ParsedOnce
-from termhouse.sources.store import Snapshot, TableStore, Transaction
+from termhouse.sources.inputs import Inputs
+from termhouse.sources.store import Snapshot, TableStore
 from termhouse.warehouse.dimensions import build_dimensions
-from termhouse.warehouse.star import build_facts_and_rollups
+from termhouse.warehouse.star import finish_star
 
 log = logging.getLogger(__name__)
 
 
-def bootstrap(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    settings: RunSettings,
-    multi_line: bool = True,
-) -> Snapshot:
-    """Take a folder of CSV feeds to 19 stored tables and the ten reports of the run date.
+def bootstrap(store: TableStore, inputs: Inputs, settings: RunSettings) -> Snapshot:
+    """Take the five feeds, such as ``CsvInputs``, to 19 stored tables and the run date's reports.
 
-    It stops at the first stage that fails, and a new start goes on from there. On a finished store
-    it changes nothing. ``multi_line`` is as for ``CsvInputs``.
+    It stops at the first step that fails, and a new start goes on from there. On a finished store
+    it changes nothing.
     """
-    store = TableStore(spark, output_folder)
-    complete_load(store, ParsedOnce(CsvInputs(spark, input_folder, multi_line)), settings)
+    complete_load(store, inputs, settings)
     if not is_published(store.snapshot(), settings.run_date):
         publish(store, settings.run_date)
     return store.snapshot()
@@ -43,27 +34,23 @@ def bootstrap(
 def complete_load(store: TableStore, inputs: Inputs, settings: RunSettings) -> Snapshot:
     """Load whichever of the 19 tables the store does not hold yet.
 
-    There are three stages: operational tables, dimensions, and facts with rollups. Each is verified
-    and then committed, and reads only what earlier stages committed. So a restart needs nothing
-    but the store, redoes no finished table, and builds on the keys that are there.
+    The operational tables are verified and committed together, then the dimensions, and then each
+    fact, the bridge and each rollup by itself. So a restart needs nothing but the store, redoes no
+    finished table, and builds on the keys that are there.
     """
     if _is_due(store, OPERATIONAL_TABLES):
         refresh_operational(store, CleanFeeds(inputs, settings))
-    _build_once(store, DIMENSIONS, lambda tx: build_dimensions(tx, settings))
-    _build_once(store, FACTS + ROLLUPS, lambda tx: build_facts_and_rollups(tx, settings))
+    if _is_due(store, DIMENSIONS):
+        with store.transaction() as tx:
+            build_dimensions(tx, settings)
+            verify_keys(tx.read, DIMENSIONS)
+    if _is_due(store, FACTS + ROLLUPS):
+        finish_star(store, settings)
     return store.snapshot()
 
 
 def _is_due(store: TableStore, tables: Collection[Table]) -> bool:
-    due = not all(map(store.snapshot().has, tables))
-    log.info("%s: %s", "building" if due else "complete", ", ".join(t.name for t in tables))
-    return due
-
-
-def _build_once(
-    store: TableStore, tables: Collection[Table], build: Callable[[Transaction], None]
-) -> None:
-    if _is_due(store, tables):
-        with store.transaction() as tx:
-            build(tx)
-            verify_keys(tx.read, tables)
+    missing = [table.name for table in tables if not store.snapshot().has(table)]
+    if missing:
+        log.info("building %s", ", ".join(missing))
+    return bool(missing)

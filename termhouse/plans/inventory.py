@@ -11,6 +11,7 @@ from termhouse.model.table import Table
 from termhouse.model.warehouse import DIMENSIONS, FACTS, ROLLUPS, WAREHOUSE_TABLES
 from termhouse.operators.grouping import union_all
 from termhouse.sources.store import Snapshot
+from termhouse.warehouse.star import control_total
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,15 @@ def inventory(snapshot: Snapshot, tables: Iterable[Table] = tuple(LAYER_OF)) ->
     )
 
 
+def control_totals(snapshot: Snapshot) -> DataFrame:
+    """For each of the 19 tables: its rows, and the sum of its main measure if it has one."""
+    rows = F.count("*").alias("row_count")
+    return union_all(
+        snapshot.read(table).agg(F.lit(table.name).alias("table_name"), rows, control_total(table))
+        for table in LAYER_OF
+    )
+
+
 def smoke_check(snapshot: Snapshot) -> DataFrame:
     """Count the operational tables, each also as a ``line`` of text, and fail if one is missing.
 

@@ -3,16 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termhouse.delivery.files import through_files
+from termhouse.delivery.intake import take_in
 from termhouse.model.feeds import FEEDS
 from termhouse.model.operational import OPERATIONAL_TABLES
+from termhouse.model.warehouse import DIM_DATE, FACT_LESSONS, FACT_USER_ACTIONS
 from termhouse.operational.queries import loaded_store
-from termhouse.plans.full_load import bootstrap
-from termhouse.plans.inventory import inventory, smoke_check
+from termhouse.plans.erasure import erase
+from termhouse.plans.full_load import bootstrap, complete_load
+from termhouse.plans.inventory import control_totals, inventory, smoke_check
+from termhouse.plans.views import LOAD_BY_YEAR_AND_WEEKDAY, run_sql
+from termhouse.reports.publishing import publication_summary
 from termhouse.session import run_together
 from termhouse.settings import DEFAULT_RUN
-from termhouse.sources.inputs import ParquetInputs, export_csv
-from termhouse.sources.scratch import new_folder
+from termhouse.sources.inputs import CsvInputs, ParquetInputs, export_csv
+from termhouse.sources.scratch import materialise, new_folder
+from termhouse.sources.store import Snapshot, scratch_store
 from termhouse.warehouse.star import build_star, reconciliation
 
 
@@ -24,7 +32,7 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ParquetInputs(spark, data_dir)
     export = new_folder(spark, "export")
     run_together(spark, [partial(export_csv, inputs[feed.table], feed, export) for feed in FEEDS])
-    loaded = bootstrap(spark, export, new_folder(spark, "store"), DEFAULT_RUN)
+    loaded = bootstrap(scratch_store(spark), CsvInputs(spark, export), DEFAULT_RUN)
     return inventory(loaded).select("table_name", "layer", "row_count")
 
 
@@ -45,3 +53,56 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     once.
     """
     return smoke_check(loaded_store(spark, data_dir, *OPERATIONAL_TABLES).snapshot())
+
+
+def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CSV delivery into a running warehouse, and count its tables before and after.
+
+    Only sound files count, and only rows with a new natural key are added. The star then follows,
+    so that new users count as students of old lessons too.
+    """
+    inputs, store = ParquetInputs(spark, data_dir), scratch_store(spark)
+    unpack = partial(through_files, inputs["feed_lines"], new_folder(spark, "delivery"))
+    load = partial(complete_load, store, inputs, DEFAULT_RUN)
+    lines, running = run_together(spark, [unpack, load])
+    before = inventory(running).selectExpr("table_name", "row_count AS rows_before")
+    after = control_totals(take_in(store, lines, DEFAULT_RUN))
+    return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requested accounts from a running warehouse, and show what that does to it.
+
+    Every table and report has its rows and its main total, before and after.
+    """
+
+    def figures(snapshot: Snapshot, when: str) -> DataFrame:
+        reports = publication_summary(snapshot, DEFAULT_RUN.run_date)
+        objects = control_totals(snapshot).union(reports)
+        return objects.toDF("object_name", f"rows_{when}", f"total_{when}")
+
+    inputs, store = ParquetInputs(spark, data_dir), scratch_store(spark)
+    before = materialise(figures(bootstrap(store, inputs, DEFAULT_RUN), "before"))
+    erase(store, inputs["delete_requests"], DEFAULT_RUN)
+    return before.join(figures(store.snapshot(), "after"), "object_name").select(
+        "object_name", "rows_before", "rows_after", "total_before", "total_after"
+    )
+
+
+def sql_on_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teaching and activity per enrolment year and weekday, asked of a loaded store in SQL.
+
+    Groups without a year and users without a group share the null year.
+    """
+    loaded = complete_load(scratch_store(spark), ParquetInputs(spark, data_dir), DEFAULT_RUN)
+    return run_sql(loaded, LOAD_BY_YEAR_AND_WEEKDAY)
+
+
+def stored_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored date dimension, with the lessons and actions that the facts hold for each day."""
+    star = complete_load(scratch_store(spark), ParquetInputs(spark, data_dir), DEFAULT_RUN)
+    lessons = star.read(FACT_LESSONS).groupBy("date_key").agg(F.count("*").alias("lessons"))
+    activity = star.read(FACT_USER_ACTIONS).groupBy("date_key")
+    actions = activity.agg(F.sum("total_actions").alias("actions"))
+    days = star.read(DIM_DATE).join(lessons, "date_key", "left").join(actions, "date_key", "left")
+    return days.fillna(0, ["lessons", "actions"])

@@ -2,18 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.functions.dates import midnight
 from termhouse.model.table import Table
 from termhouse.operational.records import Records, StoredRecords
 from termhouse.operators.grouping import union_all
 from termhouse.reports import standard
 from termhouse.session import run_together
-from termhouse.sources.store import Snapshot, TableStore
+from termhouse.sources.scratch import materialise, release
+from termhouse.sources.store import Snapshot, TableStore, Transaction
+
+_REPORTED_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -44,16 +48,36 @@ REPORTS = (
 )
 
 
+class _RecentRecords(StoredRecords):
+    """Stored records whose latest events are read once, without payloads, for all the reports."""
+
+    def __init__(self, snapshot: Snapshot, first_day: date) -> None:
+        super().__init__(snapshot)
+        self._first_day = first_day
+        self.recent = materialise(super().action_rows(first_day).drop("metadata"))
+
+    def action_rows(self, since: date | None = None) -> DataFrame:
+        if since is None or since < self._first_day:
+            return super().action_rows(since)
+        return self.recent.where(F.col("action_ts") >= midnight(since))
+
+
 def publish(store: TableStore, run_date: date) -> Snapshot:
     """Run every report on the stored operational tables, replacing that date's earlier copies."""
-    records = StoredRecords(store.snapshot())
     with store.transaction() as tx:
+        write_reports(tx, run_date)
+    return store.snapshot()
 
-        def write(report: Report) -> None:
-            tx.replace_part(report.table, report.build(records, run_date), run_date.isoformat())
 
-        run_together(store.spark, [partial(write, report) for report in REPORTS])
-    return store.snapshot()
+def write_reports(tx: Transaction, run_date: date) -> None:
+    """``publish`` as part of a larger transaction."""
+    records = _RecentRecords(tx.frozen(), run_date - timedelta(_REPORTED_DAYS))
+
+    def write(report: Report) -> None:
+        tx.replace_part(report.table, report.build(records, run_date), run_date.isoformat())
+
+    run_together(tx.spark, [partial(write, report) for report in REPORTS])
+    release(records.recent)
 
 
 def is_published(snapshot: Snapshot, run_date: date) -> bool:

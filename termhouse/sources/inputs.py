@@ -1,5 +1,6 @@
 """The input tables, as Parquet or as full CSV exports, and the check of their columns."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from termhouse.functions.csv_text import typed_value
 from termhouse.model.feeds import FEEDS, LOAD_TIME, Feed, Field
 from termhouse.settings import RunSettings
-from termhouse.sources.scratch import materialise
+from termhouse.sources.csv_files import read_csv
 
 INPUT_SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
     "group_changes": "seq bigint, tg_id bigint, new_group_name string, change_date date",
@@ -18,6 +19,8 @@ INPUT_SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
         " building string, auditorium_number string, lesson_number int"
     ),
     "feed_lines": "line_id bigint, file_name string, feed string, line_no int, line_text string",
+    "web_actions": "tg_id bigint, action_type string, command_name string, action_ts timestamp_ntz",
+    "account_reviews": "review_id bigint, tg_id bigint, verdict string, review_date date",
 }
 
 _CSV_DIALECT = {
@@ -26,8 +29,6 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark turns quoted empty text into null unless null has a spelling that no export uses.
-_UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
 
 class SchemaMismatchError(ValueError):
@@ -58,49 +59,38 @@ class ParquetInputs:
 
 
 class CsvInputs:
-    """A folder with one file or folder of files per feed: ``slots.csv``, ``rooms.csv`` and so on.
+    """Full CSV exports, one file or folder of files per feed.
 
-    Fields go by position. A malformed record or value fails the job that reads it; deliveries
-    that cannot be trusted belong in :mod:`termhouse.delivery`. Pass ``multi_line=False`` when no
-    value holds a line end, which lets Spark split large files between tasks.
+    ``location`` gives the path of each feed by its name, or is a folder that holds ``slots.csv``,
+    ``rooms.csv`` and so on. Fields go by position, values may hold line ends, and large files are
+    split between tasks. A malformed record or value fails the job that reads it; deliveries that
+    cannot be trusted belong in :mod:`termhouse.delivery`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multi_line: bool = True) -> None:
+    def __init__(self, spark: SparkSession, location: str | Mapping[str, str]) -> None:
         self._spark = spark
-        self._folder = folder
-        self._options = _CSV_DIALECT | {
-            "multiLine": multi_line,
-            "nullValue": _UNUSED_NULL_SPELLING,
-            "mode": "FAILFAST",
-        }
+        self._paths = export_paths(location) if isinstance(location, str) else location
+        self._read: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        feed = {feed.table: feed for feed in FEEDS}[name]
-        path = f"{self._folder}/{feed.name}.csv"
-        width = len(self._spark.read.options(**self._options).csv(path).columns)
+        if name not in self._read:
+            self._read[name] = self._typed_rows({feed.table: feed for feed in FEEDS}[name])
+        return self._read[name]
+
+    def _typed_rows(self, feed: Feed) -> DataFrame:
+        path = self._paths[feed.name]
+        width = len(self._spark.read.options(**_CSV_DIALECT, multiLine=True).csv(path).columns)
         if not len(feed.fields) <= width <= len(feed.all_fields):
             raise SchemaMismatchError(f"{path} has {width} fields; expected {feed.schema}")
         fields = feed.all_fields[:width]
-        as_text = ", ".join(f"{field.name} string" for field in fields)
-        rows = self._spark.read.options(**self._options).schema(as_text).csv(path)
+        rows = read_csv(self._spark, path, [field.name for field in fields])
         typed = [field for field in fields if field.spark_type != "string"]
         return rows.withColumns({field.name: _converted(feed, field) for field in typed})
 
 
-class ParsedOnce:
-    """Inputs that are costly to read, each copied to Parquet in the shared folder when first used.
-
-    A load reads some feeds several times, and can then also skip columns and split large files.
-    """
-
-    def __init__(self, inputs: Inputs) -> None:
-        self._inputs = inputs
-        self._copies: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._copies:
-            self._copies[name] = materialise(self._inputs[name])
-        return self._copies[name]
+def export_paths(folder: str) -> dict[str, str]:
+    """Where each feed lies in a folder of exports, unless it is given a path of its own."""
+    return {feed.name: f"{folder}/{feed.name}.csv" for feed in FEEDS}
 
 
 def _converted(feed: Feed, field: Field) -> Column:
@@ -113,7 +103,7 @@ def export_csv(rows: DataFrame, feed: Feed, folder: str) -> None:
     """Write a raw table so that ``CsvInputs`` reads back exactly its values."""
     names = [field.name for field in feed.all_fields if field.name in rows.columns]
     as_text = rows.select(*[F.col(name).cast("string") for name in names])
-    as_text.write.options(**_CSV_DIALECT).csv(f"{folder}/{feed.name}.csv")
+    as_text.write.options(**_CSV_DIALECT).csv(export_paths(folder)[feed.name])
 
 
 def conform(rows: DataFrame, feed: Feed, settings: RunSettings) -> DataFrame:

@@ -1,12 +1,13 @@
 """CSV in both forms: full exports, and deliveries judged line by line. Bad lines are made up."""
 
+import csv
 from datetime import datetime
+from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from termhouse.delivery.files import read_lines, write_files
+from termhouse.delivery.files import read_lines, through_files, write_files
 from termhouse.delivery.intake import (
     BAD_LINES,
     REFUSED_FILES,
@@ -37,6 +38,21 @@ def test_an_export_is_read_back_exactly(spark, tables, tmp_path, feed):
     assert rows_of(CsvInputs(spark, str(tmp_path))[feed.table]) == rows_of(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_with_quoted_line_ends_is_split_between_tasks(spark, tmp_path, line_end):
+    random = Random(1)
+    parts = ["a", "\n", "\r\n", "\r", '"', ",", "\n\n", "\n7,inside,t\n"]
+    names = ["".join(random.choices(parts, k=random.randrange(4))) for _ in range(3000)]
+    users = [(n, name, True) for n, name in enumerate([*names, "\n8,inside,t" * 3000, "last"])]
+    with open(tmp_path / "people.txt", "w", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+        writer.writerows([("a\nheader", "y", "z"), (), *users])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        rows = CsvInputs(spark, {"users": str(tmp_path / "people.txt")})["raw_users"]
+    assert rows_of(rows) == bag(users)
+    assert len(rows.inputFiles()) > 9
+
+
 def test_an_export_without_creation_times_gets_the_load_time(spark, tmp_path):
     (tmp_path / "users.csv").write_bytes(b"x,y,z\r\n1,23-A,ON\r\n")
     users = CleanFeeds(CsvInputs(spark, str(tmp_path)), SETTINGS).users
@@ -47,7 +63,8 @@ def test_an_export_without_creation_times_gets_the_load_time(spark, tmp_path):
     ("text", "failure"),
     [
         ("x,y,z\n1,a,perhaps\n", SparkRuntimeException),
-        ("x,y,z\n1,a\n", Py4JJavaError),
+        ("x,y,z\n1,a\n", SparkRuntimeException),
+        ('x,y,z\n1,"open,t\n2,b,t\n', SparkRuntimeException),
         ("x,y\n1,a\n", SchemaMismatchError),
     ],
 )
@@ -80,6 +97,14 @@ def test_files_with_any_name_are_unpacked_and_stay_apart(spark, tmp_path):
     assert len(rows_of(found, "file_name")) == len(names)
 
 
+def test_a_quarantined_line_names_its_own_file_and_line(spark, store, tmp_path):
+    name = "\xe9/" * 100
+    lines = [(name, 1, "header"), (name, 2, "1,,t"), (name, 7, "x"), (name, 3_000_001, "y")]
+    table = frame(spark, "feed_lines", [(0, file, "users", *line) for file, *line in lines])
+    read_sound_lines(store, through_files(table, str(tmp_path / "delivery")))
+    assert rows_of(store.read(BAD_LINES), "file_name", "line_no", "line_text") == bag(lines[2:])
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, store):
     rows = read_sound_lines(store, user_files(spark, a=['1,"open,t', '2,"",f', "3,,"]))
     users = rows_of(rows, "tg_id", "group_name", "is_admin")

@@ -8,7 +8,7 @@ from termhouse.analytics.schedules import STUDENT_TIMETABLES, publish_timetables
 from termhouse.cli import main
 from termhouse.model.feeds import FEEDS
 from termhouse.model.operational import USERS
-from termhouse.model.warehouse import FACT_LESSONS, FACTS, ROLLUPS
+from termhouse.model.warehouse import BRIDGE_GROUP_LESSON, ROLLUPS
 from termhouse.operational.appending import append_users
 from termhouse.operational.records import StoredRecords
 from termhouse.plans.inventory import LAYER_OF, inventory, smoke_check
@@ -24,30 +24,37 @@ DATES = ["--run-date=2025-03-03", "--calendar-start=2025-03-01", "--calendar-end
 
 
 def run(command, store, *options):
-    dates = [] if command in ("check", "compact", "delete") else DATES
+    dates = [] if command in ("check", "compact", "delete", "sql") else DATES
     main([command, f"--store={store.folder.location}", *dates, *options])
 
 
-def test_a_bootstrap_resumes_where_it_failed(spark, store, loaded, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("step", "unfinished"),
+    [("build_bridge", (BRIDGE_GROUP_LESSON, *ROLLUPS)), ("build_weekly_rollup", ROLLUPS[:1])],
+)
+def test_a_bootstrap_resumes_where_it_failed(
+    spark, store, loaded, tmp_path, monkeypatch, step, unfinished
+):
     feeds = campus(spark)
     for feed in FEEDS:
         export_csv(feeds[feed.table], feed, str(tmp_path / "export"))
     export = f"--input={tmp_path / 'export'}"
 
-    def fail(*_):
+    def fail(*arguments, build=getattr(star, step)):
+        build(*arguments)
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(star, "build_bridge", fail)
+        patch.setattr(star, step, fail)
         run("bootstrap", store, export)
     halfway = store.snapshot()
-    assert (tmp_path / "store" / FACT_LESSONS.name).exists() and not halfway.has(FACT_LESSONS)
+    assert (tmp_path / "store" / unfinished[0].name).exists() and not halfway.has(unfinished[0])
 
     run("bootstrap", store, export)
     finished = store.snapshot()
     assert halfway.tables.items() <= finished.tables.items()
     runs = dict(inventory(finished).select("table_name", "written_by_run").collect())
-    assert runs == {table.name: 2 if table in FACTS + ROLLUPS else 1 for table in LAYER_OF}
+    assert runs == {table.name: 2 if table in unfinished else 1 for table in LAYER_OF}
     counts = [inventory(one).drop("written_by_run") for one in (finished, loaded.snapshot())]
     assert rows_of(counts[0]) == rows_of(counts[1])
 
@@ -105,6 +112,16 @@ def test_daily_upkeep_from_the_command_line(loaded, tmp_path, capsys):
     assert rows_of(loaded.read(USERS), "tg_id") == bag(zip([1, 3, 4, 5]))
 
 
+def test_a_refused_file_among_thousands_is_named(spark, store, monkeypatch, capsys):
+    lines = [(n, f"{n:04}.csv", "users", 2, f"{n},,t" if n < 1999 else "?") for n in range(2000)]
+    monkeypatch.setattr("termhouse.cli.read_lines", lambda *_: frame(spark, "feed_lines", lines))
+    run("deliver", store, "--users=anywhere")
+    printed = capsys.readouterr().out
+    assert "users\t1999.csv\t" in printed and "users\t2000\t1\t2000\t1\t1999\n" in printed
+    run("sql", store, "SELECT file_name FROM file_verdicts")
+    assert capsys.readouterr().out.count(".csv") == 2000
+
+
 def test_a_dry_run_counts_rejections_and_writes_nothing(store, tmp_path, capsys):
     run("refresh", store, f"--input={write_tables(tmp_path, ROWS).folder}", "--dry-run")
     assert "missing tg_id" in capsys.readouterr().out
