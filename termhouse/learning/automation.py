@@ -1,10 +1,11 @@
 """Telling scripts and shared screens from people, so that reports can leave them out.
 
-There are no labels to learn from, so each account is scored on three signals from 0 to 1:
+Each account is scored on four signals from 0 to 1, over its events of all types:
 
-* ``volume``: it sends far more commands than the typical account.
-* ``rhythm``: its commands keep to the clock, or go on for more hours a day than a person's do.
+* ``volume``: it sends far more events than the typical account.
+* ``rhythm``: its events keep to some period or to the clock, or fill more hours than a person's do.
 * ``monotony``: it repeats itself more than the typical account does.
+* ``unprompted``: it calls the API without the commands that make a person's client do so.
 """
 
 from math import tau
@@ -13,15 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.functions.bits import bit_set
+from termhouse.functions.dates import micros_between
 from termhouse.operational.records import Records
-from termhouse.sources.scratch import materialise, measured
+from termhouse.operators.sequences import with_next
+from termhouse.sources.scratch import materialise, measured, release
 
-# Timers fire on whole multiples of this many seconds.
+# Schedulers fire on whole multiples of this many seconds, even if they skip most of them.
 _TIMER_SECONDS = 300
-# A person is at the service in fewer separate hours of a day than this; a screen in many more.
-_HUMAN_HOURS, _SCREEN_HOURS = 3, 7
-# A timer's commands are this strongly aligned at the least; a person's less than the first value.
-_HUMAN_ALIGNMENT, _TIMER_ALIGNMENT = 0.2, 0.7
+# Gaps count as equal within about a fifth, give or take this many seconds of jitter. Beyond the
+# long gap the tolerance stops growing, so that a daily habit is no timer.
+_GAP_TOLERANCE, _JITTER_SECONDS, _LONG_GAP_SECONDS = 0.2, 2, 600
+
+# For each measurement, the most that people show and the least that machines show.
+_HOURS_PER_DAY = (3, 7)
+_ALIGNMENT = (0.2, 0.7)
+_REGULARITY = (0.05, 0.25)
+_EXCESS_CALLS = (0.1, 0.4)
 
 _WEIGHTS = {"volume": 0.3, "rhythm": 0.5, "monotony": 0.2}
 _THRESHOLD = 0.5
@@ -33,61 +41,107 @@ def _ramp(value: Column, low: float, high: float) -> Column:
 
 
 def automation_scores(records: Records) -> DataFrame:
-    """Every user who sent a command, with the signals, their weighted ``score`` and a ``verdict``.
+    """Every user with an event, with the signals, their ``score`` and a ``verdict``.
 
-    The verdict is ``script``, ``shared screen`` or ``person``. Volume and monotony without the
-    rhythm of a machine never suffice, so a keen student stays a person.
+    The verdict is ``script``, ``shared screen`` or ``person``. Steady gaps or unprompted calls make
+    a script by themselves. Volume and monotony without the rhythm of a machine never suffice, so a
+    keen student stays a person.
     """
-    log_commands = F.log("commands")
-    quartiles = F.approx_percentile(log_commands, [0.25, 0.75])
+    events = materialise(records.actions())
+    log_events = F.log("events")
+    quartiles = F.approx_percentile(log_events, [0.25, 0.75])
     yardsticks = F.array_append(quartiles, F.approx_percentile("repetition", 0.5))
-    accounts, typical = measured(materialise, _habits(records), yardsticks)
+    habits = _habits(events).join(_regularity(events), "tg_id", "left")
+    accounts, typical = measured(materialise, habits, yardsticks)
+    release(events)
     lower, upper, repetition = (value or 0.0 for value in typical or (0.0, 0.0, 0.0))
     spread = max(upper - lower, 1.0)
 
-    clockwork = _ramp(F.col("alignment"), _HUMAN_ALIGNMENT, _TIMER_ALIGNMENT)
-    presence = _ramp(F.col("hours_per_day"), _HUMAN_HOURS, _SCREEN_HOURS)
+    steady = _ramp(F.col("regularity"), *_REGULARITY)
+    clockwork = F.greatest(steady, _ramp(F.col("alignment"), *_ALIGNMENT))
     signals = {
-        "volume": _ramp(log_commands, upper, upper + 2 * spread),
-        "rhythm": F.greatest(clockwork, presence),
+        "volume": _ramp(log_events, upper, upper + 2 * spread),
+        "rhythm": F.greatest(clockwork, _ramp(F.col("hours_per_day"), *_HOURS_PER_DAY)),
         "monotony": _ramp(F.col("repetition"), repetition, repetition + 0.25),
+        "unprompted": _ramp(F.col("excess_calls"), *_EXCESS_CALLS),
     }
-    score = sum(weight * F.col(signal) for signal, weight in _WEIGHTS.items())
+    weighted = sum(weight * F.col(signal) for signal, weight in _WEIGHTS.items())
     is_automated = F.col("score") > _THRESHOLD
-    machine = F.when(clockwork >= 0.5, "script").otherwise("shared screen")
+    is_script = F.greatest(clockwork, "unprompted") >= _THRESHOLD
+    machine = F.when(is_script, "script").otherwise("shared screen")
     return (
         accounts.withColumns(signals)
-        .withColumn("score", score)
+        .withColumn("score", F.greatest(weighted, steady, "unprompted"))
         .withColumn("verdict", F.when(is_automated, machine).otherwise("person"))
         .withColumn("is_automated", is_automated)
     )
 
 
-def _habits(records: Records) -> DataFrame:
-    """Per user, the measurements behind the signals. All are sums, so nothing is sorted by time.
+def with_reviews(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add what each account was last ``reviewed_as``, and whether that ``disagrees``.
+
+    Reviews that name none of the three verdicts are ignored, and an undated one is the oldest.
+    """
+    stated = reviews.withColumn("verdict", F.translate(F.lower("verdict"), "_", " "))
+    decided = stated.where(F.col("verdict").isin("person", "script", "shared screen"))
+    latest = F.max_by("verdict", F.struct("review_date", "review_id")).alias("reviewed_as")
+    compared = scores.join(decided.groupBy("tg_id").agg(latest), "tg_id", "left")
+    return compared.withColumn("disagrees", F.col("verdict") != F.col("reviewed_as"))
+
+
+def _beyond_chance(share: Column, trials: Column) -> Column:
+    """A share less what so few trials could give by luck."""
+    return F.round(F.greatest(share - 2 / F.sqrt(trials), F.lit(0)), 6)
+
 
-    ``alignment`` is the length of the mean of the commands' phases on the timer's cycle, less what
-    chance would give for the hours they fall in. ``repetition`` is the chance that two of the
-    commands have the same name.
+def _habits(events: DataFrame) -> DataFrame:
+    """Per user, the measurements that are plain sums.
+
+    ``alignment`` is the length of the mean of the events' phases on the schedulers' cycle.
+    ``excess_calls`` is the share of events that are API calls beyond the number of commands.
+    ``repetition`` is the chance that two of the commands have the same name.
     """
-    commands = materialise(records.actions().where("action_type = 'COMMAND'"))
     phase = (60 * F.minute("action_ts") + F.second("action_ts")) * (tau / _TIMER_SECONDS)
-    days = commands.groupBy("tg_id", F.to_date("action_ts")).agg(
+    is_command, is_call = (F.col("action_type") == kind for kind in ("COMMAND", "API_CALL"))
+    days = events.groupBy("tg_id", F.to_date("action_ts")).agg(
         F.count("*").alias("sent"),
+        (F.count_if(is_call) - F.count_if(is_command)).alias("excess"),
         F.bit_count(bit_set(F.hour("action_ts"))).alias("hours"),
         F.sum(F.cos(phase)).alias("east"),
         F.sum(F.sin(phase)).alias("north"),
     )
-    mean_length = F.hypot(F.sum("east"), F.sum("north")) / F.sum("sent")
-    by_chance = 2 / F.sqrt(F.sum("hours"))
+    sent = F.sum("sent")
+    mean_length = F.hypot(F.sum("east"), F.sum("north")) / sent
     timing = days.groupBy("tg_id").agg(
-        F.sum("sent").alias("commands"),
+        sent.alias("events"),
         F.count("*").alias("active_days"),
         F.avg("hours").alias("hours_per_day"),
-        F.round(F.greatest(mean_length - by_chance, F.lit(0)), 6).alias("alignment"),
+        _beyond_chance(mean_length, F.sum("hours")).alias("alignment"),
+        _beyond_chance(F.sum("excess") / sent, sent).alias("excess_calls"),
     )
 
     uses = F.col("count").cast("double")
     same_name = F.try_divide(F.sum(uses * (uses - 1)), F.sum(uses) * (F.sum(uses) - 1))
-    names = commands.groupBy("tg_id", "command_name").count()
-    return timing.join(names.groupBy("tg_id").agg(same_name.alias("repetition")), "tg_id")
+    names = events.where(is_command).groupBy("tg_id", "command_name").count()
+    return timing.join(names.groupBy("tg_id").agg(same_name.alias("repetition")), "tg_id", "left")
+
+
+def _regularity(events: DataFrame) -> DataFrame:
+    """Per user, the largest share of about equal gaps between events of one type.
+
+    Each gap votes for two overlapping bands, so that no period is split by a band's edge.
+    """
+    series = events.select(F.struct("tg_id", "action_type").alias("series"), "action_ts")
+    gap = micros_between("action_ts", "next.action_ts") / 1e6 + _JITTER_SECONDS
+    relative = gap / _LONG_GAP_SECONDS
+    band = F.floor(F.when(relative < 1, F.log(relative)).otherwise(relative - 1) / _GAP_TOLERANCE)
+    votes = (
+        with_next(series, "series", "action_ts", [], stretch_seconds=3600)
+        .where("next IS NOT NULL")
+        .select("series.tg_id", F.explode(F.array(band, band + 1)).alias("band"))
+        .groupBy("tg_id", "band")
+        .count()
+    )
+    gaps = F.sum("count") / 2
+    regularity = _beyond_chance(F.max("count") / gaps, gaps)
+    return votes.groupBy("tg_id").agg(regularity.alias("regularity"))

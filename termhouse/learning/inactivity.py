@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from termhouse.operational.records import Records
 from termhouse.sources.scratch import materialise, measured
 
+_MOST_STEPS = 1000
+
 
 def inactivity_risk(
     records: Records, cutoff: date, horizon_days: int = 14, past_periods: int = 8
@@ -18,6 +20,9 @@ def inactivity_risk(
 
     The model learns from the same question asked at earlier cutoffs, a horizon apart, whose answers
     were all known by ``cutoff``. ``went_idle`` is what really happened, for judging the risk.
+
+    ``past_periods`` is the number of those cutoffs, and so bounds the examples to that many per
+    user. Every user is learned from, and every example looks at the user's whole past.
     """
     histories = _histories(records.active_days(), cutoff, horizon_days, past_periods)
     past_rate = F.avg(F.when(F.col("periods_ago") > 0, F.col("went_idle").cast("int")))
@@ -42,7 +47,9 @@ def _fitted_risk(examples: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"),
         F.col("went_idle").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=0.01, maxIter=_MOST_STEPS, tol=1e-4).fit(labelled)
+    if model.summary.totalIterations >= _MOST_STEPS:
+        raise ArithmeticError(f"the regression did not converge in {_MOST_STEPS} steps")
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 

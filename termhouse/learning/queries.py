@@ -5,14 +5,16 @@ really happened can stand beside the prediction.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termhouse.learning.automation import automation_scores
+from termhouse.learning.automation import automation_scores, with_reviews
 from termhouse.learning.inactivity import inactivity_risk
 from termhouse.learning.load_forecast import forecast_week
 from termhouse.learning.segments import time_of_day_segments
 from termhouse.learning.suggestions import likely_lesson_types, likely_next_commands
 from termhouse.operational.records import CleanFeeds
 from termhouse.settings import DEFAULT_RUN
+from termhouse.sources.inputs import ParquetInputs
 
 _LAST_WEEK = DEFAULT_RUN.days_ago(6)
 _LAST_FORTNIGHT = DEFAULT_RUN.days_ago(13)
@@ -65,3 +67,15 @@ def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     Such accounts distort the activity reports; ``is_automated`` marks those to leave out.
     """
     return automation_scores(CleanFeeds.in_folder(spark, data_dir))
+
+
+def review_web_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores for the users of the web client, beside the moderators' latest verdicts.
+
+    Moderators should look again at accounts on which the two disagree, and next at flagged ones
+    that nobody has reviewed.
+    """
+    inputs = ParquetInputs(spark, data_dir)
+    log = inputs["web_actions"].withColumn("metadata", F.lit(None).cast("string"))
+    feeds = CleanFeeds({"raw_users": inputs["raw_users"], "raw_actions": log})
+    return with_reviews(automation_scores(feeds), inputs["account_reviews"])

@@ -1,6 +1,7 @@
 """Four kinds of user, by the time of day at which they send commands."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from termhouse.sources.scratch import materialise
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
 
-def time_of_day_segments(records: Records, tolerance: float = 0.005, steps: int = 20) -> DataFrame:
+def time_of_day_segments(records: Records, tolerance: float = 0.005) -> DataFrame:
     """Each commanding user's share of commands in the four parts of the day, and their ``segment``.
 
     This is k-means, started from grouping users by their largest share. No step can make a grouping
     worse, so the result is at least as tight as that one; MLlib's random start gives no such
-    promise. It stops once no centre moves by more than ``tolerance``.
+    promise. It runs until no centre moves by more than ``tolerance``, which must be positive.
     """
     commands = records.events().where("action_type = 'COMMAND'")
     part_no = quotient(F.hour("action_ts"), 24 // len(DAY_PARTS))
@@ -25,13 +26,12 @@ def time_of_day_segments(records: Records, tolerance: float = 0.005, steps: int
     users = materialise(records.of_users(commands.groupBy("tg_id").agg(*shares)))
 
     centres = [[float(part == own) for part in DAY_PARTS] for own in DAY_PARTS]
-    for _ in range(steps):
+    shift = inf
+    while shift > tolerance:
         shift = 0.0
         for segment, *mean in users.groupBy(_nearest(centres)).avg(*DAY_PARTS).collect():
             shift = max(shift, *(abs(new - old) for new, old in zip(mean, centres[segment - 1])))
             centres[segment - 1] = mean
-        if shift <= tolerance:
-            break
     return users.withColumn("segment", _nearest(centres))
 
 

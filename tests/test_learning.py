@@ -1,9 +1,7 @@
 """The models beat their baselines on held-out days, and learn nothing from those days."""
 
-import os
 from collections import Counter
 from datetime import date, datetime, timedelta
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -16,13 +14,13 @@ from termhouse.learning.load_forecast import forecast_week
 from termhouse.learning.suggestions import likely_next_commands
 from termhouse.operational.records import CleanFeeds
 from termhouse.sources.inputs import ParquetInputs
-from tests.support import Tables, bag, frame, rows_of
+from tests.support import Tables, bag, frame, rows_of, sample_folder
 
 
 @pytest.fixture(scope="module")
 def sample():
     """Tables large enough for accuracies to mean something."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(sample_folder("sf0.01"))
 
 
 def feeds_before(spark, sample, day):
@@ -33,7 +31,10 @@ def feeds_before(spark, sample, day):
 
 def feeds_of_commands(spark, commands):
     users = [(account, None, False, None) for account in {command[0] for command in commands}]
-    actions = [(who, "COMMAND", name, time, None, time.date()) for who, name, time in commands]
+    actions = [
+        (who, "API_CALL" if name == "call" else "COMMAND", name, time, None, time.date())
+        for who, name, time in commands
+    ]
     rows = {"raw_users": users, "raw_actions": actions}
     return CleanFeeds({name: frame(spark, name, table) for name, table in rows.items()})
 
@@ -129,9 +130,9 @@ def test_a_habit_formed_after_the_cutoff_is_not_learned(spark):
 
 
 def test_scripts_and_screens_are_told_from_people_however_keen(spark):
-    # Made-up accounts: a timer, a lobby screen, a keen student and many casual ones.
+    # Made-up accounts: timers, a flood of calls, a lobby screen, a keen student, casual ones.
     random, start = Random(1), datetime(2026, 5, 1)
-    script, screen, keen = -1, -2, -3
+    script, screen, keen, flood = -1, -2, -3, -4
 
     def at(hours):
         day, hour, second = random.randrange(20), random.choice(hours), random.randrange(3600)
@@ -142,9 +143,29 @@ def test_scripts_and_screens_are_told_from_people_however_keen(spark):
     commands += [(keen, random.choice("abcdef"), at([8, 20])) for _ in range(900)]
     for _ in range(2000):
         commands.append((random.randrange(200), random.choice("abcdef"), at(range(24))))
+    timers = {-period - 10: period for period in (1, 60, 97, 420)}
+    for account, period in timers.items():
+        ticks = [period * (tick + random.uniform(-0.03, 0.03)) for tick in range(200)]
+        commands += [(account, random.choice("abc"), start + timedelta(seconds=t)) for t in ticks]
+    commands += [(flood, "call", at([9])) for _ in range(500)]
     scores = automation_scores(feeds_of_commands(spark, commands))
     flagged = scores.where("is_automated").select("tg_id", "verdict")
-    assert dict(flagged.collect()) == {script: "script", screen: "shared screen"}
+    scripts = dict.fromkeys([script, flood, *timers], "script")
+    assert dict(flagged.collect()) == scripts | {screen: "shared screen"}
+
+
+def test_the_scripts_of_the_web_log_are_those_that_moderators_found(spark, sample):
+    reviewed = queries.review_web_accounts(spark, sample.folder).dropna(subset="reviewed_as")
+    verdicts = reviewed.collect()
+    found = [row.reviewed_as == "script" for row in verdicts if row.verdict == "script"]
+    assert np.mean(found) > 0.85
+    assert sum(found) > 0.7 * sum(row.reviewed_as == "script" for row in verdicts)
+
+
+def test_a_regression_that_has_not_converged_is_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr("termhouse.learning.inactivity._MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        queries.predict_inactive_users(spark, sample.folder)
 
 
 @pytest.mark.parametrize(
