@@ -28,11 +28,8 @@ _TEXT_PER_BUCKET = 16 * MEGABYTE
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 56
 
-# ``alone`` counts the shingles that no other document of the same portion has. A set's ``tag`` is
-# half of its fingerprint; sets with one tag merely seem to share more than they do.
-_MEMBER = pa.struct(
-    [*longs("doc_id", "text_hash", "size", "alone", "tag"), ("fingerprint", pa.binary())]
-)
+# A set's ``tag`` is half of its fingerprint. Sets with one tag merely seem to share more shingles.
+_MEMBER = pa.struct([*longs("doc_id", "text_hash", "size", "tag"), ("fingerprint", pa.binary())])
 _TALLIES = pa.schema(
     [
         ("bucket", pa.int32()),
@@ -40,6 +37,8 @@ _TALLIES = pa.schema(
         ("shingles", pa.list_(pa.int64())),
         ("counts", pa.list_(pa.int32())),
         ("tags", pa.list_(pa.int64())),
+        ("sharers", pa.list_(pa.int64())),
+        ("shares", pa.list_(pa.int64())),
     ]
 )
 _TOTALS = pa.schema(
@@ -114,30 +113,34 @@ def _totals(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _tally(batches: Batches, width: int, buckets: int) -> Iterator[list]:
-    """Per portion and bucket: the distinct shingles, their counts, and a set that holds each."""
+    """Per portion and bucket: the distinct shingles, their counts, and a set that holds each.
+
+    Sets that share shingles within the portion say how many. What a bucket adds up to does not
+    depend on how rows fall into portions, so a retried task may get them in another order.
+    """
     for portion in portions(batches, _PORTION_BYTES):
         sets = shingle_sets(portion["text"], width)
         sizes = np.array(list(map(len, sets)))
         fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
         tags = np.frombuffer(b"".join(fingerprints), np.int64)[::2]
+        columns = [portion["doc_id"], portion["text_hash"], sizes, tags, fingerprints]
+        members = pa.StructArray.from_arrays(columns, fields=list(_MEMBER))
+        member_homes = (portion["doc_id"].fill_null(0).to_numpy() ^ tags) % buckets
 
         shingles, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(shingles)
+        homes, order = shingles % buckets, np.argsort(shingles)
         starts, lengths = runs(shingles[order])
         counts = np.zeros(len(shingles), np.int32)
         counts[order[starts]] = lengths
-        alone = np.bincount(holders[counts == 1], minlength=len(sets))
-        columns = [portion["doc_id"], portion["text_hash"], sizes, alone, tags, fingerprints]
-        members = pa.StructArray.from_arrays(columns, fields=list(_MEMBER))
+        sent, repeated = np.flatnonzero(counts), order[np.repeat(lengths > 1, lengths)]
+        sharing, shares = np.unique_counts(holders[repeated] * buckets + homes[repeated])
 
-        sent = np.flatnonzero(counts)
-        member_homes = (tags[0] % buckets + np.arange(len(sets))) % buckets
-        used = np.union1d(member_homes, np.flatnonzero(np.bincount(shingles[sent] % buckets)))
-        postings = shingles[sent], counts[sent], tags[holders[sent]]
+        used = np.union1d(member_homes, np.flatnonzero(np.bincount(homes)))
         yield [
             used,
             *_dealt([members], member_homes, used),
-            *_dealt(postings, shingles[sent] % buckets, used),
+            *_dealt([shingles[sent], counts[sent], tags[holders[sent]]], homes[sent], used),
+            *_dealt([tags[sharing // buckets], shares], sharing % buckets, used),
         ]
 
 
@@ -149,13 +152,13 @@ def _dealt(columns: list, homes: np.ndarray, used: np.ndarray) -> list[pa.ListAr
 
 
 def _add_up(batches: Batches) -> Iterator[list]:
-    """One bucket's shared shingles, and how many of each set's lone ones turned up elsewhere."""
+    """One bucket's shared shingles, and how many of them each set holds."""
     if not (received := list(batches)):
         return
     members = pa.concat_arrays([batch["members"].flatten() for batch in received])
-    shingles, counts, tags = (
+    shingles, counts, tags, sharers, shares = (
         np.concatenate([batch[name].flatten().to_numpy() for batch in received])
-        for name in ("shingles", "counts", "tags")
+        for name in ("shingles", "counts", "tags", "sharers", "shares")
     )
     received.clear()
 
@@ -167,7 +170,8 @@ def _add_up(batches: Batches) -> Iterator[list]:
     order = order[is_shared]
     starts, _ = runs(shingles[order])
     shared = shingles[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
-    found = np.unique(tags[order[counts[order] == 1]], return_counts=True)
+    lone = tags[order[counts[order] == 1]]
+    found = _sums(np.append(sharers, lone), np.append(shares, np.ones_like(lone)))
     contents = [
         members,
         pa.StructArray.from_arrays(shared, ["shingle", "frequency"]),
@@ -176,18 +180,18 @@ def _add_up(batches: Batches) -> Iterator[list]:
     yield [pa.ListArray.from_arrays([0, len(values)], values) for values in contents]
 
 
+def _sums(tags: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct tags, and the sum of each one's counts."""
+    distinct, numbers = np.unique_inverse(tags)
+    return [distinct, np.bincount(numbers, counts).astype(np.int64)]
+
+
 def _sets(members: DataFrame, found_elsewhere: DataFrame) -> DataFrame:
     sets = members.groupBy("tag", "fingerprint", "size").agg(
-        F.count("*").alias("copies"),
-        F.sum("alone").alias("alone"),
-        first_row(["doc_id", "text_hash"]).alias("first"),
-    )
-    found = found_elsewhere.groupBy("tag").agg(F.sum("found").alias("found"))
-    shared = F.col("size") - F.col("alone") + F.zeroifnull("found")
-    described = sets.join(found, "tag", "left").select(
-        "fingerprint", "size", "copies", "first", shared.alias("shared")
+        F.count("*").alias("copies"), first_row(["doc_id", "text_hash"]).alias("first")
     )
-    return with_sparse_keys(described, ["fingerprint"], "set_id")
+    found = found_elsewhere.groupBy("tag").agg(F.sum("found").alias("shared"))
+    return with_sparse_keys(sets.join(found, "tag", "left").drop("tag"), ["fingerprint"], "set_id")
 
 
 def _shingle_rows(batches: Batches, width: int) -> Iterator[list]:
