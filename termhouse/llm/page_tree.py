@@ -148,7 +148,7 @@ class _PageParser(HTMLParser):
         if is_block and not is_unseen:
             self.end_block()
             kind = _label(tag, named)
-            is_furniture = tag in _FURNITURE or _is_named_as_furniture(named)
+            is_furniture = tag in _FURNITURE or _is_named_as_furniture(tag, named)
             if (tag in _BOXES or is_furniture) and box.depth < _DEEPEST:
                 box.children.append(Box(tag, kind, box, is_furniture, box.depth + 1))
                 box = box.children[-1]
@@ -207,7 +207,9 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
 
-def _is_named_as_furniture(attributes: dict[str, str]) -> bool:
-    names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+def _is_named_as_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """The id of a heading or paragraph is an anchor made of its words, and so says nothing."""
+    telling = ("class", "id", "role") if tag in _BOXES else ("class", "role")
+    names = [attributes[name] for name in telling if name in attributes]
     words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
     return not _FURNITURE_WORDS.isdisjoint(words)

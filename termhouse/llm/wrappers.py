@@ -86,11 +86,14 @@ class _Field:
         return sum(map(len, self.holders)) * (1 - self.link_chars / self.chars)
 
     @cached_property
-    def is_stock(self) -> bool:
-        """Whether it holds links, or texts that keep coming back, as rotating adverts do."""
+    def rotates(self) -> bool:
+        """Whether its texts keep coming back, as adverts from a small stock do."""
         returning = sum(len(text) * n for text, n in self.holders.items() if n > 1)
-        rotates = self.pages >= _LEAST_WITNESSES and returning > _MOSTLY * self.chars
-        return rotates or self.link_chars > _MOSTLY * self.chars
+        return self.pages >= _LEAST_WITNESSES and returning > _MOSTLY * self.chars
+
+    @property
+    def is_links(self) -> bool:
+        return self.link_chars > _MOSTLY * self.chars
 
 
 class _Wrapper:
@@ -116,8 +119,14 @@ class _Wrapper:
 
         def is_template(block: Block) -> bool:
             seen = self._fields[slot_of[block.box]][block.kind]
-            is_body = block.is_headline or (block.box is main and "." not in block.kind)
-            return seen.is_constant(block.text) or (seen.is_stock and not is_body)
+            if seen.is_constant(block.text):
+                return True
+            is_named = "." in block.kind
+            if block.is_headline or (block.box is main and not is_named):
+                return False
+            # The short entries of an article's lists and tables come back without being adverts.
+            is_entry = block.box.tag in (*_PARTS_OF_PROSE, "td") and not is_named
+            return seen.is_links or (seen.rotates and not is_entry)
 
         blocks = _blocks_around(main, page.blocks)
         return " ".join(block.text for block in blocks if not (varies and is_template(block)))

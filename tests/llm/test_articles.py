@@ -68,6 +68,14 @@ def test_copies_and_near_copies_are_not_mistaken_for_the_template():
     assert extracted(*pages) == [f"News {prose(1)} {ending}" for ending in endings]
 
 
+def test_table_entries_that_recur_and_anchored_headings_belong_to_the_article():
+    pages = [
+        f"<article><h2 id=social-life>{n}</h2><p>{prose(n)}<table><td>{n % 2}</table></article>"
+        for n in range(8)
+    ]
+    assert extracted(*pages) == [f"{n} {prose(n)} {n % 2}" for n in range(8)]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
