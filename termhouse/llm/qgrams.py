@@ -22,12 +22,13 @@ _BANDS_AT_ONCE = 4096
 class Closeness:
     """What counts as an occurrence of a passage, in characters of folded text.
 
-    A passage is cut into windows that overlap by half; the default is about thirteen words. A
-    window occurs where the text is within ``edit_rate`` edits per character of it. A passage
-    shorter than a window is its own, unless it is under ``least_length`` and so proves nothing.
+    A passage is cut into windows, by default of about thirteen words, that start a ``stride``
+    apart. A window occurs where the text is within ``edit_rate`` edits per character of it. A
+    shorter passage is one window, unless it is under ``least_length`` and so proves nothing.
     """
 
     window: int = 78
+    stride: int = 20
     edit_rate: float = 0.1
     least_length: int = 24
     q: int = 8
@@ -161,7 +162,7 @@ def _windows(codes: np.ndarray, bounds: np.ndarray, closeness: Closeness) -> np.
         end -= end > start and codes[end - 1] == SPACE
         length = min(end - start, closeness.window)
         if length >= closeness.least_length:
-            starts = [*range(start, end - length, max(length // 2, 1)), end - length]
+            starts = [*range(start, end - length, closeness.stride), end - length]
             windows += [(passage, first, length) for first in starts]
     return np.array(windows, np.int64).reshape(-1, 3).T
 

@@ -58,7 +58,7 @@ def test_whole_edited_and_partial_leaks_are_located_in_any_block(spark):
         (1, f"\U0001f600 ... {item} {prose(4)}"),
         (2, item.upper().replace(" ", " ,\n")),
         (3, "".join("x" if place % 15 == 14 else char for place, char in enumerate(item))),
-        (4, prose(5) + item[60:190] + prose(6)),
+        (4, prose(5) + item[45:142] + prose(6)),
         (5, f"{long_text} {other} {item}"),
         (6, prose(7) + item[:40]),
         *[(None, item)] * 2,
