@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termhouse.model.table import Table
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows, with_sparse_keys
-from termhouse.sources.scratch import materialise, measured
+from termhouse.sources.scratch import materialise, measured, release
 from termhouse.sources.store import Snapshot, Transaction
 
 
@@ -48,12 +48,14 @@ def upsert(tx: Transaction, table: Table, rows: DataFrame) -> None:
 
     Only these rows are written, and of a dated table only their periods are read.
     """
-    if tx.parts(table):
-        rows, parts = _staged(table, rows)
-        if parts == []:
-            return
-        tx.retire(table, rows.select(*table.key), parts)
-    tx.append(table, rows)
+    if not tx.parts(table):
+        tx.append(table, rows)
+        return
+    staged, parts = _staged(table, rows)
+    if parts != []:
+        tx.retire(table, staged.select(*table.key), parts)
+        tx.append(table, staged)
+    release(staged)
 
 
 def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
@@ -66,6 +68,7 @@ def add_counts(tx: Transaction, table: Table, rows: DataFrame) -> None:
     added, parts = _staged(table, added) if table.dated_by else (added, None)
     totals = added.unionByName(tx.read(table, parts)).groupBy(*table.key).agg(*sums)
     tx.replace(table, totals, parts)
+    release(added)
 
 
 def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:

@@ -1,7 +1,5 @@
 """Streams into the store's own tables: the activity log, its daily fact, and the user dimension."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from termhouse.operators.joins import lookup
 from termhouse.operators.versions import apply_changes
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import upsert, with_stable_keys
+from termhouse.sources.scratch import release
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 from termhouse.warehouse.history import FILED_STRETCH, unseen_transfers
@@ -70,5 +69,5 @@ def upsert_activity_facts(settings: RunSettings) -> StreamJob:
         name="upsert_activity_facts",
         source=ACTION_FEED.table,
         columns=tuple(ACTIVITY_JOURNAL.columns),
-        apply=partial(refresh_activity, settings=settings),
+        apply=lambda tx, batch: release(refresh_activity(tx, batch, settings)),
     )

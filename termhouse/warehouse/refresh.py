@@ -21,7 +21,7 @@ from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import insert_missing
 from termhouse.sources.periods import read_touched
-from termhouse.sources.scratch import checkpoint, materialise, measured
+from termhouse.sources.scratch import checkpoint, materialise, measured, release
 from termhouse.sources.store import Snapshot, Transaction
 from termhouse.warehouse.dimensions import current_users, with_accounts
 from termhouse.warehouse.facts import (
@@ -60,7 +60,7 @@ def catch_up_with_log(tx: Transaction, settings: RunSettings) -> None:
     """Refresh the fact with the events that the stored log has gained since its bookmark."""
     _open_journal(tx, settings)
     unseen = F.col("id") >= tx.bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
-    refresh_activity(tx, tx.read(USER_ACTIONS).where(unseen), settings)
+    release(refresh_activity(tx, tx.read(USER_ACTIONS).where(unseen), settings))
     tx.set_bookmark(USER_ACTIONS, FACT_USER_ACTIONS)
 
 
@@ -97,7 +97,7 @@ def _upsert_facts(tx: Transaction, arrivals: DataFrame, settings: RunSettings) -
     extend_journal = partial(tx.append, ACTIVITY_JOURNAL, events.where("is_news"))
     if weeks:
         run_together(tx.spark, [write_facts, extend_journal])
-    return keyed.drop(fact.serial)
+    return keyed
 
 
 def _merged_events(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
