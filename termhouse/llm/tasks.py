@@ -24,6 +24,8 @@ def in_tasks(
     def run(batches: Batches) -> Batches:
         for columns in work(batches, *arguments):
             yield pa.record_batch(columns, schema=schema)
+        # The worker lives on, and would otherwise keep the most memory that any task needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 

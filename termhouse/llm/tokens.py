@@ -1,6 +1,7 @@
 """Turning texts into token ids, with each distinct word going through the tokenizer only once."""
 
 import json
+import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,9 +17,9 @@ from tokenizers import Tokenizer
 from termhouse.llm.arrays import utf8
 from termhouse.llm.tasks import MEGABYTE
 
-PORTION_BYTES = 8 * MEGABYTE
+PORTION_BYTES = 4 * MEGABYTE
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 * MEGABYTE
 _WORDS_PER_CALL = 2000
 # The bytes that can start a white space character in UTF-8.
@@ -68,6 +70,8 @@ class _WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; Spark runs others beside it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -103,15 +107,23 @@ class _WordEncoder:
             kept = len(self._words) * 7 // 8
             self._words, self._ids = self._words[:kept], self._ids[:kept]
 
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # The remembered words are looked up among these, as that needs the smaller hash table.
+        numbered = words.dictionary_encode()
+        numbers = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(numbered.dictionary.take(unknown))
+        return self._ids.take(places).take(numbered.indices)
+
+    def _learn(self, words: pa.Array) -> None:
         parts = [self._ids]
-        for start in range(known, len(numbered.dictionary), _WORDS_PER_CALL):
-            new = numbered.dictionary[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays(parts)
-        return self._ids.take(numbered.indices[known:])
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
