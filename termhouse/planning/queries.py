@@ -8,6 +8,7 @@ from termhouse.planning.networks import group_blocks, group_scores, similar_curr
 from termhouse.planning.repair import repaired_timetable
 from termhouse.planning.rooms import move_overfull_lessons
 from termhouse.settings import DEFAULT_RUN
+from termhouse.sources.scratch import materialise_result
 from termhouse.warehouse.facts import NAMED_LESSON
 
 
@@ -58,4 +59,5 @@ def repair_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     Every lesson with a slot is listed with its old and new place. ``change`` is ``none``, ``room``,
     ``slot``, ``day`` or, if the calendar has no time left for it, ``unplaced``.
     """
-    return repaired_timetable(CleanFeeds.in_folder(spark, data_dir), DEFAULT_RUN)
+    feeds = CleanFeeds.in_folder(spark, data_dir)
+    return materialise_result(repaired_timetable, feeds, DEFAULT_RUN)

@@ -6,6 +6,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -19,6 +20,7 @@ _SETUP = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders that ``materialise`` has made in this process: the only ones that ``release`` removes.
 _MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,9 +66,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     kept = spark.read.schema(rows.schema).parquet(folder)
     _MADE[kept] = folder
+    _STEPS.get([]).append(kept)
     return kept
 
 
+def materialise_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialise what a job returns, and release all that it materialised on the way."""
+    steps: list[DataFrame] = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = job(*arguments)
+    finally:
+        _STEPS.reset(outer)
+    result = materialise(rows)
+    release(*steps)
+    return result
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the files behind frames that ``materialise`` returned and nothing will read again.
 

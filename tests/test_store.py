@@ -15,7 +15,7 @@ from termhouse.operators.integrity import verify_foreign_keys, verify_keys
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.merges import insert_missing, upsert
 from termhouse.sources.periods import read_since
-from termhouse.sources.scratch import advance, materialise
+from termhouse.sources.scratch import advance, materialise, materialise_result
 from termhouse.sources.store import WHOLE, MissingTableError, TableStore
 from termhouse.sources.upkeep import compact, unused_folders
 from tests.support import bag, frame, rows_of
@@ -126,6 +126,16 @@ def test_an_iteration_releases_its_earlier_passes_and_nothing_else(spark, tmp_pa
     assert count == 1 and [file.exists() for file in files] == [True, False, True]
 
 
+def test_a_job_leaves_only_its_result_in_the_shared_folder(spark):
+    def job(given):
+        return materialise(materialise(given.where("id > 0")).where("id > 1"))
+
+    given, shared = materialise(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = materialise_result(job, given)
+    assert (given.count(), result.count(), len(set(shared.iterdir()) ^ before)) == (3, 1, 1)
+
+
 def test_corrected_rows_stay_out_of_a_moved_store_until_compaction_drops_them(
     spark, store, tmp_path
 ):
