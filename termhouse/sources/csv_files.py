@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termhouse.functions.columns import quotient
 from termhouse.functions.csv_text import is_whole_record, split_record, unquote
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import materialise
+from termhouse.sources.scratch import materialise, measured
 
 _LINES_PER_CHUNK = 1024
 _CHUNK = ("path", "block", "chunk")
@@ -25,27 +25,31 @@ def read_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     wrong width or with broken quoting fails the job that reads the result. Files are read once.
     """
     lines = materialise(_split_lines(spark, path, names))
-    irregular = materialise(_irregular_lines(lines, names))
+    irregular, parts = measured(materialise, _irregular_lines(lines, names), F.count("span"))
 
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line"))).line
-    rejoined = (
-        irregular.where(F.isnotnull("span"))
-        .groupBy("path", "span")
-        .agg(F.array_join(parts, "\n").alias("line"), F.bool_or("is_first").alias("is_header"))
-        .where("NOT is_header")
-    )
     # Irregular lines are blanked rather than dropped, as Spark would move checks ahead of a drop.
     is_regular = F.isnull("is_first")
-    regular = lines.join(irregular.select("place", "is_first"), "place", "left").select(
+    records = lines.join(irregular.select("place", "is_first"), "place", "left").select(
         *[F.when(is_regular, F.col(name)).alias(name) for name in names],
         F.when(is_regular, F.col("misfit")).otherwise("").alias("misfit"),
     )
+    if parts:
+        records = records.union(_with_fields(_rejoined(irregular), names).select(*records.columns))
+
     complaint = F.concat(F.lit(f"not a record of {len(names)} fields in {path}: "), "misfit")
     is_record = F.when(F.isnull("misfit"), True).when(F.col("misfit") == "", False)
+    checked = records.where(is_record.otherwise(F.raise_error(complaint)))
+    return checked.select(*[unquote(F.col(name)).alias(name) for name in names])
+
+
+def _rejoined(irregular: DataFrame) -> DataFrame:
+    """The records that span several lines, each as one ``line``."""
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line"))).line
     return (
-        regular.union(_with_fields(rejoined, names).select(*regular.columns))
-        .where(is_record.otherwise(F.raise_error(complaint)))
-        .select(*[unquote(F.col(name)).alias(name) for name in names])
+        irregular.where(F.isnotnull("span"))
+        .groupBy("path", "span")
+        .agg(F.array_join(parts, "\n").alias("line"), F.bool_or("is_first").alias("is_header"))
+        .where("NOT is_header")
     )
 
 
