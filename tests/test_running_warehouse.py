@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from termhouse.delivery.files import read_lines
 from termhouse.delivery.intake import REFUSED_FILES, stage_files, take_in
+from termhouse.model.feeds import EVENT, FEEDS, ROOM
 from termhouse.model.operational import OPERATIONAL_TABLES
 from termhouse.model.warehouse import DIM_USER, DIMENSIONS, FACT_LESSONS, ROLLUPS
 from termhouse.plain_sql import statement
@@ -18,7 +19,7 @@ from termhouse.plans.views import register_views, run_sql
 from termhouse.sources.store import scratch_store
 from termhouse.warehouse.facts import named_activity_facts, named_lesson_facts
 from tests.campus import MONDAY, SETTINGS, campus
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, rows_of, write_tables
 
 
 def requests(spark, *accounts):
@@ -102,19 +103,65 @@ def test_folders_of_earlier_runs_are_listed_but_not_removed(spark, loaded):
     assert old_users in left and all(Path(folder).exists() for folder in left)
 
 
-def test_the_sample_delivery_only_adds_and_the_sample_erasure_only_removes(spark, tables):
-    loaded = {name: rows for name, _, rows in tables.ask(statement("bootstrap_warehouse"))}
-    delivered = queries.load_delivery(spark, tables.folder).collect()
-    assert {row.table_name: row.rows_before for row in delivered} == loaded
-    assert all(row.rows_after >= row.rows_before for row in delivered)
+def figures(tables):
+    """The rows and the main total of each table and report that a first load would make."""
+    operational = {name: (rows, None) for name, rows, _ in tables.ask(statement("row_counts"))}
+    others = tables.ask(statement("build_star_schema")) + tables.ask(statement("publish_reports"))
+    return operational | {name: (rows, total) for name, rows, total, *_ in others}
+
+
+def test_the_sample_delivery_equals_loading_the_stored_rows_with_the_new_ones(
+    spark, tables, tmp_path
+):
+    accepted = "(FROM gate_feed_files WHERE accepted) USING (feed, file_name)"
+    lines = tables.ask(f"FROM feed_lines SEMI JOIN {accepted}", "gate_feed_files")
+    raw = {feed.table: tables.ask(f"FROM {feed.table}") for feed in FEEDS}
+    gated = write_tables(tmp_path, raw | {"feed_lines": lines})
+
+    def new(feed, stored, *key):
+        same = " AND ".join(f"sent.{name} IS NOT DISTINCT FROM held.{name}" for name in key)
+        unseen = f"FROM read_feed sent ANTI JOIN {stored} held ON {same} WHERE feed = '{feed}'"
+        return [f"FROM {stored}", unseen]
+
+    sources = {
+        "slots": new("slots", "load_slots", "lesson_number"),
+        "rooms": new("rooms", "load_rooms", *ROOM),
+        "users": new("users", "load_users", "tg_id")
+        + ["SELECT name AS group_name FROM extract_groups"]
+        + ["SELECT group_name FROM read_feed WHERE feed = 'users'"],
+        "lessons": ["FROM load_lessons", "FROM link_groups"]
+        + ["FROM read_feed WHERE feed = 'lessons'"]
+        + ["SELECT name AS subject_name FROM extract_subjects"],
+        "actions": new("actions", "load_actions", *EVENT) + ["FROM raw_actions WHERE false"],
+    }
+    uses = "read_feed load_slots load_rooms load_users load_lessons load_actions link_groups"
+    merged = {
+        feed.table: gated.ask(
+            f"SELECT {', '.join(field.name for field in feed.all_fields)}"
+            f" FROM ({' UNION ALL BY NAME '.join(sources[feed.name])})",
+            *uses.split(),
+            "extract_subjects",
+        )
+        for feed in FEEDS
+    }
+    before, after = figures(tables), figures(write_tables(tmp_path, merged))
+    assert rows_of(queries.load_delivery(spark, tables.folder)) == bag(
+        (table.name, before[table.name][0], *after[table.name]) for table in LAYER_OF
+    )
+
 
-    erased = {row[0]: row for row in queries.erase_accounts(spark, tables.folder).collect()}
-    [(remaining,)] = tables.ask(
-        "SELECT count(*) FROM load_actions"
-        " ANTI JOIN (FROM delete_requests WHERE entity = 'user') USING (tg_id)",
-        "load_actions",
+def test_the_sample_erasure_equals_a_load_that_never_knew_the_accounts(spark, tables, tmp_path):
+    raw = {feed.table: tables.ask(f"FROM {feed.table}") for feed in FEEDS}
+    raw["raw_users"] = tables.ask("""
+        SELECT * REPLACE (if(tg_id IN (SELECT tg_id FROM delete_requests WHERE entity = 'user'),
+                             NULL, tg_id) AS tg_id)
+        FROM raw_users
+    """)
+    before, after = figures(tables), figures(write_tables(tmp_path, raw))
+    assert rows_of(queries.erase_accounts(spark, tables.folder)) == bag(
+        (name, rows, after[name][0], total, after[name][1])
+        for name, (rows, total) in before.items()
     )
-    assert len(erased) == 29 and erased["user_actions"][1:3] == (loaded["user_actions"], remaining)
 
 
 def test_all_tables_answer_to_their_names_in_sql(loaded):
