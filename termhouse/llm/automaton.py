@@ -9,11 +9,11 @@ NO_CODE = 0
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts exactly the substrings of a reference text of ``length`` positive codes.
+    """Accepts exactly the substrings of a specimen text of ``length`` positive codes.
 
     A state is a position in the arrays, the start being 0. Its move on a code lies that code
     further on, if ``labels`` holds the code there. The moves of all states interlock, so the size
-    follows the reference and not the alphabet. The last position is a state without moves.
+    follows the specimen and not the alphabet. The last position is a state without moves.
     """
 
     length: int
@@ -21,21 +21,21 @@ class SuffixAutomaton:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: np.ndarray) -> "SuffixAutomaton":
-        """Build the automaton, in time linear in the reference."""
-        moves = _moves(reference.tolist())
+    def of(cls, specimen: np.ndarray) -> "SuffixAutomaton":
+        """Build the automaton, in time linear in the specimen."""
+        moves = _moves(specimen.tolist())
         positions = _interlock(moves)
-        size = positions[-1] + int(reference.max(initial=0)) + 2
+        size = positions[-1] + int(specimen.max(initial=0)) + 2
         labels, targets = np.full(size, -1, np.int32), np.full(size, size - 1, np.int32)
         for position, options in zip(positions, moves):
             for code, state in options.items():
                 labels[position + code], targets[position + code] = code, positions[state]
-        return cls(len(reference), labels, targets)
+        return cls(len(specimen), labels, targets)
 
     def count_phrases(self, steps: np.ndarray) -> np.ndarray:
         """For each column of codes, the phrases of its parse into longest matches.
 
-        A code that the reference lacks is a phrase by itself, as is each ``NO_CODE``.
+        A code that the specimen lacks is a phrase by itself, as is each ``NO_CODE``.
         """
         stuck = np.int32(len(self.labels) - 1)
         openings = np.where(self.labels == np.arange(len(self.labels)), self.targets, stuck)
@@ -50,7 +50,7 @@ class SuffixAutomaton:
         return phrases
 
 
-def _moves(reference: list[int]) -> list[dict[int, int]]:
+def _moves(specimen: list[int]) -> list[dict[int, int]]:
     """The online construction of Blumer and others (1985)."""
     moves: list[dict[int, int]] = [{}]
     links, depths, whole = [-1], [0], 0
@@ -61,7 +61,7 @@ def _moves(reference: list[int]) -> list[dict[int, int]]:
         depths.append(depth)
         return len(moves) - 1
 
-    for code in reference:
+    for code in specimen:
         suffix, whole = whole, new_state({}, 0, depths[whole] + 1)
         while suffix >= 0 and code not in moves[suffix]:
             moves[suffix][code] = whole

@@ -1,8 +1,8 @@
 """Telling languages apart by cross-parsing entropy.
 
 After Ziv and Merhav, "A Measure of Relative Entropy between Individual Sequences" (1993). A text is
-cut into the longest phrases that occur in a language's reference text. Naming a phrase takes the
-logarithm of the reference's length in bits, and the language that needs fewest bits wins.
+cut into the longest phrases that occur in a language's specimen text. Naming a phrase takes the
+logarithm of the specimen's length in bits, and the language that needs fewest bits wins.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PASSAGE_CHARS = 256
 _STRETCH_CHARS = 256
-# Shorter references are charged as this long, or one that knows nothing would be the cheapest.
+# Shorter specimens are charged as this long, or one that knows nothing would be the cheapest.
 _LEAST_CHARGED = 4096
 _AUTOMATA = pa.schema(
     [("lang", pa.string()), *longs("length"), ("labels", pa.binary()), ("targets", pa.binary())]
@@ -40,11 +40,11 @@ _PREDICTIONS = pa.schema(
 
 
 def learn_languages(
-    docs: DataFrame, reference_chars: int = 128_000, most_languages: int = 100
+    docs: DataFrame, specimen_chars: int = 128_000, most_languages: int = 100
 ) -> dict[str, SuffixAutomaton]:
     """One automaton for each ``lang`` that has a text with a letter.
 
-    A language's reference is a sample of at most ``reference_chars`` characters: distinct passages
+    A language's specimen is a sample of at most ``specimen_chars`` characters: distinct passages
     from anywhere in its texts, chosen by their hashes, so neither repeats nor row order matter. An
     automaton takes about 30 bytes per character. More than ``most_languages`` are an error.
     """
@@ -60,7 +60,7 @@ def learn_languages(
     if len(supply) > most_languages:
         raise ValueError(f"the documents are labelled with over {most_languages} languages")
 
-    wanted = max(reference_chars // _PASSAGE_CHARS, 1)
+    wanted = max(specimen_chars // _PASSAGE_CHARS, 1)
     # Somewhat more are drawn than wanted, so that only these are shuffled and sorted.
     drawn = (
         passages.join(F.broadcast(docs.sparkSession.createDataFrame(supply)), "lang")
@@ -68,9 +68,9 @@ def learn_languages(
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     )
-    reference = F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("text")
-    references = drawn.where(F.col("place") <= wanted).groupBy("lang").agg(reference)
-    built = in_tasks(references.repartition(max(len(supply), 1)), _build, _AUTOMATA)
+    specimen = F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("text")
+    specimens = drawn.where(F.col("place") <= wanted).groupBy("lang").agg(specimen)
+    built = in_tasks(specimens.repartition(max(len(supply), 1)), _build, _AUTOMATA)
     return {
         lang: SuffixAutomaton(length, *[np.frombuffer(array, np.int32) for array in arrays])
         for lang, length, *arrays in sorted(built.collect())
@@ -92,8 +92,8 @@ def identify_languages(docs: DataFrame, automata: dict[str, SuffixAutomaton]) ->
 def _build(batches: Batches) -> Iterator[list]:
     for batch in batches:
         codes, bounds, _ = fold(batch["text"], digits=False)
-        for lang, reference in zip(batch["lang"].to_pylist(), np.split(codes, bounds[1:-1])):
-            built = SuffixAutomaton.of(reference)
+        for lang, specimen in zip(batch["lang"].to_pylist(), np.split(codes, bounds[1:-1])):
+            built = SuffixAutomaton.of(specimen)
             yield [[lang], [built.length], [built.labels.tobytes()], [built.targets.tobytes()]]
 
 

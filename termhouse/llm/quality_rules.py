@@ -47,7 +47,7 @@ THRESHOLDS = (
 )
 
 
-def judge_quality(
+def check_quality(
     docs: DataFrame,
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Iterable[str] = STOP_WORDS,

@@ -18,7 +18,7 @@ from termhouse.llm.languages import identify_languages, learn_languages
 from termhouse.llm.near_duplicates import Likeness, near_duplicate_groups
 from termhouse.llm.packing import pack_documents, pieces_of
 from termhouse.llm.quality_model import document_features, fit_quality_model, score_quality
-from termhouse.llm.quality_rules import BASE_THRESHOLDS, judge_quality
+from termhouse.llm.quality_rules import BASE_THRESHOLDS, check_quality
 from termhouse.llm.statistics import COUNTS
 from termhouse.llm.token_shards import read_token_shards, write_token_shards
 from termhouse.llm.tokens import Vocabulary
@@ -106,7 +106,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether the rules keep it, and which of them it breaks."""
     base = F.lit([rule.statistic for rule in BASE_THRESHOLDS])
-    return judge_quality(read_table(spark, data_dir, "documents")).select(
+    return check_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *COUNTS,
         F.arrays_overlap("failed", base).alias("base_failed"),

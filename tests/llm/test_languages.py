@@ -19,10 +19,10 @@ def codes(text):
     return np.array(list(map(ord, text)), np.int32)
 
 
-def plain_phrases(text, reference):
+def plain_phrases(text, specimen):
     phrases = 0
     while text:
-        longest = max(n for n in range(len(text) + 1) if text[:n] in reference)
+        longest = max(n for n in range(len(text) + 1) if text[:n] in specimen)
         phrases, text = phrases + 1, text[max(longest, 1) :]
     return phrases
 
@@ -30,11 +30,11 @@ def plain_phrases(text, reference):
 @pytest.mark.parametrize("length", [0, 1, 30, 2000])
 def test_phrases_are_the_longest_matches(length):
     random = Random(length)
-    reference = "".join(random.choices("ab c中", k=length))
+    specimen = "".join(random.choices("ab c中", k=length))
     texts = ["".join(random.choices("aaabb cc中z\U0001f600", k=40)) for _ in range(200)]
     steps = np.column_stack(list(map(codes, texts)))
-    counted = SuffixAutomaton.of(codes(reference)).count_phrases(steps)
-    assert counted.tolist() == [plain_phrases(text, reference) for text in texts]
+    counted = SuffixAutomaton.of(codes(specimen)).count_phrases(steps)
+    assert counted.tolist() == [plain_phrases(text, specimen) for text in texts]
 
 
 def test_held_out_documents_get_their_language(spark):
@@ -49,7 +49,7 @@ def test_whole_texts_decide_and_odd_rows_have_a_result(spark):
     latin, cyrillic = prose(1, 3000), prose(2, 3000).translate(CYRILLIC)
     labelled = [(1, latin, "la"), (2, latin, "twin"), (3, "x", "tiny"), (4, "12", "digits")]
     labelled += [(None, cyrillic, "cy")] * 9 + [(5, None, "none"), (6, latin, None)]
-    automata = learn_languages(documents(spark, labelled, "lang string"), reference_chars=5000)
+    automata = learn_languages(documents(spark, labelled, "lang string"), specimen_chars=5000)
     assert set(automata) == {"cy", "la", "tiny", "twin"}
     assert 4000 < automata["cy"].length <= 5000
 

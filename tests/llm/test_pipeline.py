@@ -1,17 +1,23 @@
 """Each stage's decisions reach the packed result. The corpus and the benchmark are made up."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from termhouse.llm import queries
 from termhouse.llm.queries import PACKING_TOKENIZER
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, prose
 from tests.support import bag, frame
 
 
-def run_on(spark, folder, rows, items):
+def write_corpus(spark, folder, rows, items):
     documents(spark, rows, "source string").write.parquet(str(folder / "documents.parquet"))
     benchmark = frame(spark, "item_id bigint, text string", items)
     benchmark.write.parquet(str(folder / "benchmark.parquet"))
+
+
+def run_on(spark, folder, rows, items):
+    write_corpus(spark, folder, rows, items)
     return corpus_pipeline.run(spark, str(folder)).collect()
 
 
@@ -34,3 +40,19 @@ def test_junk_boilerplate_copies_and_leaks_go_and_clean_texts_are_packed(spark,
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.near_duplicate_components,
+        queries.packed_pieces,
+        queries.quality_scores,
+        queries.texts_without_boilerplate,
+    ],
+)
+def test_a_query_on_empty_tables_has_no_rows(spark, tmp_path, query):
+    write_corpus(spark, tmp_path, [], [])
+    frame(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
+    assert query(spark, str(tmp_path)).collect() == []

@@ -6,7 +6,7 @@ import pytest
 from termhouse.llm import queries
 from termhouse.llm.boosting import Boosting, fit_forest
 from termhouse.llm.quality_model import document_features, fit_quality_model, score_quality
-from termhouse.llm.quality_rules import Threshold, drop_low_quality, judge_quality
+from termhouse.llm.quality_rules import Threshold, drop_low_quality, check_quality
 from termhouse.llm.statistics import COUNTS
 from tests.llm.corpus import ODD_ROWS, assert_matches_on_sample, documents, prose, with_clashes
 from tests.support import bag, final_plan, frame, rows_of, sample_folder
@@ -29,7 +29,7 @@ def test_counts_worked_out_by_hand(spark):
         "#\xa0<\U0001f600>\x0b|": (2, 6, 4, 0, 0),
         "up down " * 100_000: (200_000, 600_000, 0, 0, 200_000),
     }
-    judged = judge_quality(documents(spark, list(enumerate(expected))))
+    judged = check_quality(documents(spark, list(enumerate(expected))))
     numbered = [(number, *counts) for number, counts in enumerate(expected.values())]
     assert rows_of(judged, "doc_id", *COUNTS) == bag(numbered)
 
@@ -50,7 +50,7 @@ def test_each_rule_rejects_its_own_kind_of_junk_and_a_bound_itself_passes(spark)
         "ellipsis_line_ratio": "\n".join(f"{line}.. " for line in lines),
     }
     docs = documents(spark, [*enumerate(junk.values()), (99, prose(1, 50) + "#" * 5)])
-    failed = dict(judge_quality(docs).select("doc_id", "failed").collect())
+    failed = dict(check_quality(docs).select("doc_id", "failed").collect())
     assert failed == {number: [name] for number, name in enumerate(junk)} | {99: []}
 
 
@@ -60,7 +60,7 @@ def test_the_filter_keeps_whole_rows_and_is_one_projection(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept) == rows_of(docs.where(docs.text == prose(1)))
     assert drop_low_quality(docs, []).count() == docs.count()
-    assert judge_quality(documents(spark, [])).isEmpty()
+    assert check_quality(documents(spark, [])).isEmpty()
 
     plan = final_plan(queries.quality_verdicts(spark, str(sample_folder("sf0.001"))))
     assert not any(step in plan for step in ("Exchange", "Python", "Generate"))
