@@ -12,7 +12,7 @@ from termhouse.llm.decontamination import drop_contaminated
 from termhouse.llm.near_duplicates import drop_near_duplicates
 from termhouse.llm.quality_rules import drop_low_quality
 from termhouse.llm.queries import pack_and_list, read_table
-from termhouse.sources.scratch import materialise, release
+from termhouse.sources.scratch import materialise_result, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, materialise(stage(spark, docs, sf_dir))
+        given, docs = docs, materialise_result(stage, spark, docs, sf_dir)
         release(given)
     return docs
