@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.llm.arrays import bounds_of, runs
+from termhouse.llm.arrays import runs
 from termhouse.llm.documents import text_hash, texts
 from termhouse.llm.tasks import MEGABYTE, Batches, in_tasks, longs, portions
 from termhouse.operators.grouping import first_row
@@ -41,13 +41,17 @@ _TALLIES = pa.schema(
         ("shares", pa.list_(pa.int64())),
     ]
 )
+_FINDS = pa.struct(
+    [("bucket", pa.int32()), ("tags", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
+)
 _TOTALS = pa.schema(
     [
         ("members", pa.list_(_MEMBER)),
         ("shared", pa.list_(pa.struct(longs("shingle", "frequency")))),
-        ("found_elsewhere", pa.list_(pa.struct(longs("tag", "found")))),
+        ("found_elsewhere", pa.list_(_FINDS)),
     ]
 )
+_FOUND = pa.schema(longs("tag", "found"))
 _SHINGLES = pa.schema(longs("set_id", "shingle"))
 
 
@@ -60,9 +64,13 @@ def rare_first_sets(
     - sets: per fingerprint a ``set_id``, its ``size``, its ``copies`` and the ``first`` of them
     - ordered: per set that may link to another, the ``shingles`` that it shares, rarest first
     """
-    totals = materialise(_totals(docs, width))
+    buckets = _bucket_count(docs)
+    tallies = in_tasks(texts(docs, text_hash()), _tally, _TALLIES, width, buckets)
+    by_bucket = tallies.repartitionById(buckets, "bucket")
+    totals = materialise(in_tasks(by_bucket, _add_up, _TOTALS, buckets))
     members = materialise(totals.select(F.inline("members")))
-    sets = materialise(_sets(members, totals.select(F.inline("found_elsewhere"))))
+    finds = totals.select(F.inline("found_elsewhere")).repartitionById(buckets, "bucket")
+    sets = materialise(_sets(members, in_tasks(finds, _sum_finds, _FOUND)))
 
     may_link = threshold.denominator * F.col("shared") >= threshold.numerator * F.col("size")
     contenders = sets.where(may_link & (F.col("size") > 0))
@@ -103,13 +111,11 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return hashes[runs(hashes)[0]]
 
 
-def _totals(docs: DataFrame, width: int) -> DataFrame:
-    """Count all shingles exactly, in buckets whose number follows the size of the corpus."""
+def _bucket_count(docs: DataFrame) -> int:
+    """Enough buckets for the cores, and for one task to count all the shingles of one."""
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, text_bytes // _TEXT_PER_BUCKET + 1)
-    tallies = in_tasks(texts(docs, text_hash()), _tally, _TALLIES, width, buckets)
-    return in_tasks(tallies.repartitionById(buckets, "bucket"), _add_up, _TOTALS)
+    return max(cores, text_bytes // _TEXT_PER_BUCKET + 1)
 
 
 def _tally(batches: Batches, width: int, buckets: int) -> Iterator[list]:
@@ -146,20 +152,23 @@ def _tally(batches: Batches, width: int, buckets: int) -> Iterator[list]:
 
 def _dealt(columns: list, homes: np.ndarray, used: np.ndarray) -> list[pa.ListArray]:
     """Each column as one list per ``used`` bucket, keeping its order so that tags compress."""
-    order = np.argsort(homes.astype(np.min_scalar_type(used[-1])), kind="stable")
+    order = np.argsort(homes.astype(np.min_scalar_type(used.max(initial=0))), kind="stable")
     bounds = np.append(np.searchsorted(homes[order], used), len(order)).astype(np.int32)
     return [pa.ListArray.from_arrays(bounds, column.take(order)) for column in columns]
 
 
-def _add_up(batches: Batches) -> Iterator[list]:
+def _gathered(batches: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    """The values of all the lists in each of these columns."""
+    return [np.concatenate([batch[name].flatten() for batch in batches]) for name in names]
+
+
+def _add_up(batches: Batches, buckets: int) -> Iterator[list]:
     """One bucket's shared shingles, and how many of them each set holds."""
     if not (received := list(batches)):
         return
     members = pa.concat_arrays([batch["members"].flatten() for batch in received])
-    shingles, counts, tags, sharers, shares = (
-        np.concatenate([batch[name].flatten().to_numpy() for batch in received])
-        for name in ("shingles", "counts", "tags", "sharers", "shares")
-    )
+    shingles, counts, tags = _gathered(received, "shingles", "counts", "tags")
+    sharers, shares = _gathered(received, "sharers", "shares")
     received.clear()
 
     order = np.argsort(shingles)
@@ -171,15 +180,22 @@ def _add_up(batches: Batches) -> Iterator[list]:
     starts, _ = runs(shingles[order])
     shared = shingles[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
     lone = tags[order[counts[order] == 1]]
-    found = _sums(np.append(sharers, lone), np.append(shares, np.ones_like(lone)))
+    tags, found = _sums(np.append(sharers, lone), np.append(shares, np.ones_like(lone)))
+    used = np.unique(tags % buckets).astype(np.int32)
+    finds = [used, *_dealt([tags, found], tags % buckets, used)]
     contents = [
         members,
         pa.StructArray.from_arrays(shared, ["shingle", "frequency"]),
-        pa.StructArray.from_arrays(found, ["tag", "found"]),
+        pa.StructArray.from_arrays(finds, fields=list(_FINDS)),
     ]
     yield [pa.ListArray.from_arrays([0, len(values)], values) for values in contents]
 
 
+def _sum_finds(batches: Batches) -> Iterator[list]:
+    if received := list(batches):
+        yield _sums(*_gathered(received, "tags", "counts"))
+
+
 def _sums(tags: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The distinct tags, and the sum of each one's counts."""
     distinct, numbers = np.unique_inverse(tags)
