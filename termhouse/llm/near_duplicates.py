@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termhouse.llm.documents import document_key
 from termhouse.llm.prefix_join import candidate_cells, linked_pairs, linked_stars
-from termhouse.llm.shingles import rare_first_sets
+from termhouse.llm.shingles import BUCKET_BYTES, rare_first_sets
 from termhouse.operators.components import smallest_connected
 from termhouse.operators.joins import lookup
 from termhouse.sources.scratch import materialise, release, short_lived_shuffles
@@ -24,11 +24,14 @@ from termhouse.sources.scratch import materialise, release, short_lived_shuffles
 class Likeness:
     """Documents link if their sets of ``width`` words reach a Jaccard ``similarity``.
 
-    ``block_shingles`` is about half of what a task compares at once, and changes no result.
+    The other two fields size the tasks and change no result: one task counts the shingles of
+    ``bucket_bytes`` of text, and one compares two blocks of ``block_shingles``. Raise them as far
+    as the executors' memory allows for corpora of terabytes.
     """
 
     width: int = 5
     similarity: float = 0.8
+    bucket_bytes: int = BUCKET_BYTES
     block_shingles: int = 200_000
 
     def __post_init__(self) -> None:
@@ -66,7 +69,7 @@ def near_duplicate_pairs(
     Returns the linked pairs of representatives (``doc_id``, a larger ``other_id``, ``similarity``),
     and each row's ``doc_id`` with its ``representative``: the smallest id with the same set.
     """
-    members, sets, ordered = rare_first_sets(docs, likeness.width, likeness.threshold)
+    members, sets, ordered = _sets_of(docs, likeness)
     cells = candidate_cells(ordered, likeness.threshold, likeness.block_shingles)
     pairs = linked_pairs(cells, likeness.threshold)
     for key, end in (("set_id", "one"), ("other_id", "another")):
@@ -98,10 +101,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return distinct.join(keepers, "key").select("document.*")
 
 
+def _sets_of(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return rare_first_sets(docs, likeness.width, likeness.threshold, likeness.bucket_bytes)
+
+
 def _grouped_sets(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """The members, and each set that is not empty with its ``group`` and ``n_links``."""
     with short_lived_shuffles(docs.sparkSession):
-        members, sets, ordered = rare_first_sets(docs, likeness.width, likeness.threshold)
+        members, sets, ordered = _sets_of(docs, likeness)
         cells = candidate_cells(ordered, likeness.threshold, likeness.block_shingles)
         stars = materialise(linked_stars(cells, likeness.threshold))
     release(ordered)

@@ -23,8 +23,9 @@ from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.sources.scratch import materialise, release
 
+BUCKET_BYTES = 8 * MEGABYTE
+
 _PORTION_BYTES = 4 * MEGABYTE
-_TEXT_PER_BUCKET = 16 * MEGABYTE
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 56
 
@@ -56,7 +57,7 @@ _SHINGLES = pa.schema(longs("set_id", "shingle"))
 
 
 def rare_first_sets(
-    docs: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame, width: int, threshold: Fraction, bucket_bytes: int = BUCKET_BYTES
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Three stored tables:
 
@@ -64,7 +65,7 @@ def rare_first_sets(
     - sets: per fingerprint a ``set_id``, its ``size``, its ``copies`` and the ``first`` of them
     - ordered: per set that may link to another, the ``shingles`` that it shares, rarest first
     """
-    buckets = _bucket_count(docs)
+    buckets = _bucket_count(docs, bucket_bytes)
     tallies = in_tasks(texts(docs, text_hash()), _tally, _TALLIES, width, buckets)
     by_bucket = tallies.repartitionById(buckets, "bucket")
     totals = materialise(in_tasks(by_bucket, _add_up, _TOTALS, buckets))
@@ -111,11 +112,11 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return hashes[runs(hashes)[0]]
 
 
-def _bucket_count(docs: DataFrame) -> int:
+def _bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     """Enough buckets for the cores, and for one task to count all the shingles of one."""
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(cores, text_bytes // _TEXT_PER_BUCKET + 1)
+    return max(cores, text_bytes // bucket_bytes + 1)
 
 
 def _tally(batches: Batches, width: int, buckets: int) -> Iterator[list]:

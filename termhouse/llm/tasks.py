@@ -2,24 +2,31 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termhouse.llm.arrays import runs
+from termhouse.llm.arrays import bounds_of, runs
 from termhouse.sources.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 MEGABYTE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def in_tasks(
     rows: DataFrame, work: Callable[..., Iterator[list]], schema: pa.Schema, *arguments: object
 ) -> DataFrame:
-    """Apply ``work(batches, *arguments)``, which yields lists of columns, to each partition."""
-    ship_package(rows.sparkSession)
+    """Apply ``work(batches, *arguments)``, which yields lists of columns, to each partition.
+
+    A task holds several copies of a batch outside its heap. So unless the session has chosen a
+    size for Arrow batches, it is given a small one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 * MEGABYTE)))
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches, *arguments):
@@ -31,10 +38,10 @@ def in_tasks(
 
 
 def portions(batches: Batches, text_bytes: int) -> Batches:
-    """Cut batches so that each holds no more than that much ``text`` after its first row."""
+    """Cut batches so that each holds less than that much ``text`` before its last row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, length in zip(*runs(ends // text_bytes)):
+        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        for start, length in zip(*runs(starts // text_bytes)):
             yield batch.slice(start, length)
 
 
