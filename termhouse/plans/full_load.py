@@ -1,33 +1,30 @@
 """The first load of a store: feeds to operational tables, star, rollups and reports."""
 
-import logging
-from collections.abc import Collection
+from functools import partial
 
 from termhouse.model.operational import OPERATIONAL_TABLES
-from termhouse.model.table import Table
-from termhouse.model.warehouse import DIMENSIONS, FACTS, ROLLUPS
 from termhouse.operational.loading import refresh_operational
 from termhouse.operational.records import CleanFeeds
-from termhouse.operators.integrity import verify_keys
-from termhouse.reports.publishing import is_published, publish
+from termhouse.reports.publishing import is_published, write_reports
+from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.inputs import Inputs
 from termhouse.sources.store import Snapshot, TableStore
-from termhouse.warehouse.dimensions import build_dimensions
 from termhouse.warehouse.star import finish_star
 
-log = logging.getLogger(__name__)
-
 
 def bootstrap(store: TableStore, inputs: Inputs, settings: RunSettings) -> Snapshot:
     """Take the five feeds, such as ``CsvInputs``, to 19 stored tables and the run date's reports.
 
     It stops at the first step that fails, and a new start goes on from there. On a finished store
-    it changes nothing.
+    it changes nothing. The reports are written beside the star, and published once it is whole.
     """
-    complete_load(store, inputs, settings)
-    if not is_published(store.snapshot(), settings.run_date):
-        publish(store, settings.run_date)
+    _load_operational_once(store, inputs, settings)
+    with store.transaction() as tx:
+        jobs = [partial(finish_star, store, tx, settings)]
+        if not is_published(tx, settings.run_date):
+            jobs.append(partial(write_reports, tx, settings.run_date))
+        run_together(store.spark, jobs)
     return store.snapshot()
 
 
@@ -38,19 +35,12 @@ def complete_load(store: TableStore, inputs: Inputs, settings: RunSettings) -> S
     fact, the bridge and each rollup by itself. So a restart needs nothing but the store, redoes no
     finished table, and builds on the keys that are there.
     """
-    if _is_due(store, OPERATIONAL_TABLES):
-        refresh_operational(store, CleanFeeds(inputs, settings))
-    if _is_due(store, DIMENSIONS):
-        with store.transaction() as tx:
-            build_dimensions(tx, settings)
-            verify_keys(tx.read, DIMENSIONS)
-    if _is_due(store, FACTS + ROLLUPS):
-        finish_star(store, settings)
+    _load_operational_once(store, inputs, settings)
+    with store.transaction() as tx:
+        finish_star(store, tx, settings)
     return store.snapshot()
 
 
-def _is_due(store: TableStore, tables: Collection[Table]) -> bool:
-    missing = [table.name for table in tables if not store.snapshot().has(table)]
-    if missing:
-        log.info("building %s", ", ".join(missing))
-    return bool(missing)
+def _load_operational_once(store: TableStore, inputs: Inputs, settings: RunSettings) -> None:
+    if not all(map(store.snapshot().has, OPERATIONAL_TABLES)):
+        refresh_operational(store, CleanFeeds(inputs, settings))

@@ -1,5 +1,6 @@
 """Building the whole star from the stored operational tables."""
 
+import logging
 from collections.abc import Callable, Collection
 from functools import cache, partial
 
@@ -11,6 +12,7 @@ from termhouse.model.warehouse import (
     AGG_MONTHLY_SUBJECT_METRICS,
     AGG_WEEKLY_GROUP_METRICS,
     BRIDGE_GROUP_LESSON,
+    DIMENSIONS,
     FACT_LESSONS,
     FACT_USER_ACTIONS,
     FACTS,
@@ -36,6 +38,8 @@ from termhouse.warehouse.facts import (
 from termhouse.warehouse.refresh import catch_up_with_log
 from termhouse.warehouse.rollups import build_monthly_rollup, build_weekly_rollup
 
+log = logging.getLogger(__name__)
+
 _CONTROL_MEASURES = {
     FACT_LESSONS: "total_students",
     FACT_USER_ACTIONS: "total_actions",
@@ -66,16 +70,23 @@ def update_star(tx: Transaction, settings: RunSettings) -> None:
     verify_keys(tx.read, WAREHOUSE_TABLES)
 
 
-def finish_star(store: TableStore, settings: RunSettings) -> None:
-    """Build the facts and rollups that the store lacks, verifying and publishing each by itself."""
-    with store.transaction() as tx:
+def finish_star(store: TableStore, tx: Transaction, settings: RunSettings) -> None:
+    """Build what the store lacks of the star.
 
-        def publish(table: Table) -> None:
-            verify_keys(tx.read, [table])
-            store.publish_early(tx, {table, _QUARANTINE.get(table, table)})
+    The dimensions are verified and published together, and then each other table by itself.
+    """
 
-        missing = [table for table in FACTS + ROLLUPS if not tx.has(table)]
-        build_facts_and_rollups(tx, settings, missing, publish)
+    def publish(*tables: Table) -> None:
+        verify_keys(tx.read, tables)
+        quarantines = [_QUARANTINE[table] for table in tables if table in _QUARANTINE]
+        store.publish_early(tx, [*tables, *quarantines])
+        log.info("built %s", ", ".join(table.name for table in tables))
+
+    if not all(map(tx.has, DIMENSIONS)):
+        build_dimensions(tx, settings)
+        publish(*DIMENSIONS)
+    missing = [table for table in FACTS + ROLLUPS if not tx.has(table)]
+    build_facts_and_rollups(tx, settings, missing, publish)
 
 
 def build_facts_and_rollups(
