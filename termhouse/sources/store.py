@@ -102,16 +102,18 @@ class Snapshot:
         chosen = [label for label in state.parts if parts is None or label in parts]
         names = [name for label in chosen for name in state.parts[label]]
         if days is not None:
-            names = [name for name in names if filed_day(name) in (None, *days)]
+            wanted = {None, *days}
+            names = [name for name in names if filed_day(name) in wanted]
         if not names:
-            return empty_frame(self.spark, state.schema + ", address string" * addressed)
+            nothing = empty_frame(self.spark, state.schema)
+            return nothing.withColumn("address", F.lit("")) if addressed else nothing
+
         rows = self.spark.read.schema(state.schema).parquet(*map(self.folder.path, names))
-        if has_retired := not set(chosen).isdisjoint(self.parts(table.retired)):
-            retired = self.read(table.retired, chosen)
-            rows = rows.select("*", _address()).join(retired, "address", "anti")
-        if addressed:
-            return rows if has_retired else rows.select("*", _address())
-        return rows.drop("address") if has_retired else rows
+        if set(chosen).isdisjoint(self.parts(table.retired)):
+            return rows.select("*", _address()) if addressed else rows
+        retired = self.read(table.retired, chosen)
+        live = rows.select("*", _address()).join(retired, "address", "anti")
+        return live if addressed else live.drop("address")
 
 
 @dataclass

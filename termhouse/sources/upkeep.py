@@ -1,11 +1,14 @@
 """Housekeeping for a store that has been appended to and rewritten many times."""
 
+import re
 from collections import Counter
 from collections.abc import Collection, Iterable
 
 from termhouse.model.table import Table
 from termhouse.sources.store import Snapshot, TableStore, filed_day
 
+_WRITE_ID = re.compile("/[0-9a-f]{32}(/|$)")
+
 
 def compact(
     store: TableStore, tables: Iterable[Table], most_writes: int = 8, by_day: Collection[Table] = ()
@@ -35,22 +38,28 @@ def unused_folders(snapshot: Snapshot) -> list[str]:
 
 def remove_own_unused_folders(store: TableStore) -> list[str]:
     """Delete those ``unused_folders`` that this very run wrote, and return the others."""
-    unused = _unused_names(store.snapshot())
-    for name in store.written.intersection(unused):
+    unused, own = _unused_names(store.snapshot()), set(map(_part_folder, store.written))
+    for name in own.intersection(unused):
         store.folder.remove(name)
-    return [store.folder.path(name) for name in unused if name not in store.written]
+    return [store.folder.path(name) for name in unused if name not in own]
 
 
 def _unused_names(snapshot: Snapshot) -> list[str]:
     folder, states = snapshot.folder, snapshot.tables.values()
-    used = {name for state in states for writes in state.parts.values() for name in writes}
+    writes = (name for state in states for names in state.parts.values() for name in names)
+    used = set(map(_part_folder, writes))
     listed = {name.partition("/")[0] for name in snapshot.tables}
     present = (name.removeprefix("./") for name in folder.subfolders("."))
-    dropped = [name for name in present if name not in listed and not name.startswith("_")]
+    dropped = [name for name in present if name not in listed]
     return [
         inner
         for table in (*snapshot.tables, *dropped)
         for outer in folder.subfolders(table)
         for inner in folder.subfolders(outer)
-        if inner not in used
+        if inner not in used and _WRITE_ID.search(inner)
     ]
+
+
+def _part_folder(name: str) -> str:
+    """The folder of all that one write added to one part. Its days go out of use together."""
+    return name.rpartition("/")[0] if filed_day(name) else name

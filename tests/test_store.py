@@ -17,7 +17,7 @@ from termhouse.sources.merges import insert_missing, upsert
 from termhouse.sources.periods import read_since
 from termhouse.sources.scratch import advance, materialise, materialise_result
 from termhouse.sources.store import WHOLE, MissingTableError, TableStore
-from termhouse.sources.upkeep import compact, unused_folders
+from termhouse.sources.upkeep import compact, remove_own_unused_folders, unused_folders
 from tests.support import bag, frame, rows_of
 
 DIARY = Table(
@@ -149,6 +149,18 @@ def test_corrected_rows_stay_out_of_a_moved_store_until_compaction_drops_them(
     assert not compacted.parts(DIARY.retired)
 
 
+def test_days_in_use_are_neither_listed_nor_removed(spark, store):
+    days = [(date(2026, 9, day), "note") for day in (20, 21, 22)]
+    Path(store.folder.location, "someone", "else", "files").mkdir(parents=True)
+    with store.transaction() as tx:
+        tx.append(DIARY, frame(spark, DIARY.schema, days), by_day=True)
+    assert unused_folders(store.snapshot()) == []
+
+    assert len(unused_folders(compact(store, [DIARY], most_writes=0, by_day=[DIARY]))) == 2
+    assert remove_own_unused_folders(store) == unused_folders(store.snapshot()) == []
+    assert rows_of(store.read(DIARY)) == bag(days)
+
+
 def test_compaction_keeps_every_row_and_leaves_the_old_folders_unused(spark, store):
     days = [date(2026, 9, day) for day in (20, 21, 22, 23)]
     for day in days:
