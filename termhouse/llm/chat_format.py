@@ -12,45 +12,47 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.columns import ColumnOrName, let
 from termhouse.llm.documents import whole_text
-from termhouse.llm.reply_trees import best_branches
+from termhouse.llm.reply_trees import BRANCH, Messages, best_branches
 
 _OPEN, _SAY, _CLOSE = "<turn>", "<say>", "</turn>\n"
 _MARKER_REST = r"(?=\\*+(?:/?turn|say)>)"
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int | None = 1, learned_roles: Sequence[str] = ("assistant",)
+    messages: Messages, branches: int | None = 1, learned_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
     """One conversation for each branch that ``best_branches`` chooses.
 
     Returns ``tree_id``, ``branch``, ``branch_score``, the ``formatted`` text and ``loss_spans``.
     These cover the texts of the ``learned_roles`` without any marker. They count from 0, in code
     points (``start``, ``length``) and in UTF-8 (``byte_start``, ``byte_length``). A null role or
-    text is written as empty. A conversation is one value, and so must fit in a task's memory.
+    text is written as empty. Turns of one message go by role and then by text, nulls last.
+    A conversation is one value, and so must fit in a task's memory.
     """
-    branch = ["tree_id", "branch", "branch_score"]
-    turns = best_branches(messages, branches).select(
-        *branch,
-        "position",
-        F.col("role").isin(list(learned_roles)).alias("is_learned"),
-        F.concat(F.lit(_OPEN), escape(whole_text("role")), F.lit(_SAY)).alias("head"),
-        escape(whole_text()).alias("body"),
+    turns = best_branches(messages, branches).withColumns(
+        {
+            "head": F.concat(F.lit(_OPEN), escape(whole_text("role")), F.lit(_SAY)),
+            "body": escape(whole_text()),
+        }
     )
     turn = F.concat("head", "body", F.lit(_CLOSE))
-    so_far = Window.partitionBy("tree_id", "branch").orderBy("position")
+    order = [F.asc_nulls_last(name) for name in ("position", "role", "text")]
+    so_far = Window.partitionBy(*BRANCH).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     measures = []
     for unit, size in (("", F.length), ("byte_", F.octet_length)):
         start = F.sum(size(turn)).over(so_far) - size("body") - len(_CLOSE)
         measures += [start.alias(f"{unit}start"), size("body").alias(f"{unit}length")]
     placed = turns.select(
-        *branch,
-        F.struct("position", turn.alias("written")).alias("turn"),
-        F.when(F.col("is_learned"), F.struct(*measures)).alias("span"),
+        *BRANCH,
+        "branch_score",
+        F.struct(F.row_number().over(so_far).alias("number"), turn.alias("written")).alias("turn"),
+        F.when(F.col("role").isin(list(learned_roles)), F.struct(*measures)).alias("span"),
     )
-    return placed.groupBy(*branch).agg(
+    conversations = placed.groupBy(*BRANCH, "branch_score").agg(
         F.array_join(F.sort_array(F.collect_list("turn")).written, "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
+    return conversations.drop("lane")
 
 
 def parse_turns(formatted: ColumnOrName) -> Column:

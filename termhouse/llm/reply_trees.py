@@ -1,59 +1,98 @@
 """Turning trees of replies into conversations, with joins and aggregates alone.
 
-Messages are rows of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 Each self-join doubles the stretch of ancestors that a message knows, so a thread of n replies takes
-log n joins, and only the paths that are chosen are ever spelt out.
+log n joins, and only the paths that are chosen are ever spelt out. All that is done on ids. The
+texts move last, in one shuffle that brings them to their paths and each path together.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termhouse.operators.grouping import keep_first
+from termhouse.operators.grouping import keep_first, union_all
 from termhouse.operators.joins import lookup, without
-from termhouse.sources.scratch import materialise, measured, release
+from termhouse.sources.scratch import materialise, measured, release, short_lived_shuffles
+
+# Windows and aggregates over the result of ``best_branches`` need no shuffle if they go by these.
+BRANCH = ["tree_id", "lane", "branch"]
 
 _MESSAGE = ["tree_id", "message_id"]
+_LAST_TURN = 2**63 - 1
 
 
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text``, each as the reply to the one before.
+class Messages(NamedTuple):
+    """Reply trees, with their shape apart from their texts.
 
-    Every row stays: a null turn comes last, and rows of one turn go by role and then by text.
+    Attributes:
+        links: One row per message: ``tree_id``, ``message_id``, ``parent_id`` and ``score``.
+        turns: One row or more per message: its two ids, a ``role`` and a ``text``.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
-        F.col("conv_id").alias("tree_id"), position.alias("message_id"), "role", "text"
-    ).withColumns(
-        {
-            "parent_id": F.nullifzero(F.col("message_id") - 1),
-            "score": F.lit(None).cast("double"),
-        }
-    )
 
+    links: DataFrame
+    turns: DataFrame
 
-def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+
+def replies_as_messages(replies: DataFrame) -> Messages:
+    """Rows of ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
+
+    Of rows with the same ids, the best scored stands; only their texts are shuffled to find it.
+    A row without a message id is no message.
+    """
+    replies = replies.select(*_MESSAGE, "parent_id", "score", "role", "text")
+    replies = replies.where(F.isnotnull("message_id"))
+    preference = [-F.col("score"), "parent_id"]
+    repeated = materialise(replies.groupBy(*_MESSAGE).count().where("count > 1").drop("count"))
+    rivals = lookup(replies, repeated, _MESSAGE, "semi", nulls_match=True)
+    standing = without(replies, repeated, _MESSAGE).union(keep_first(rivals, _MESSAGE, preference))
+    links = keep_first(replies.drop("role", "text"), _MESSAGE, preference)
+    return Messages(links, standing.drop("parent_id", "score"))
+
+
+def turns_as_messages(turns: DataFrame) -> Messages:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text``, each turn replying to the one before.
+
+    Every row stays: rows with the same turn number make one message, and null is the last number.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id")
+    turns = turns.select(F.col("conv_id").alias("tree_id"), number, "role", "text")
+    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    unscored_reply = {"parent_id": before, "score": F.lit(None).cast("double")}
+    return Messages(turns.select(*_MESSAGE).distinct().withColumns(unscored_reply), turns)
+
+
+def best_branches(
+    messages: Messages, branches: int | None = 1, large_tree: int = 1000
+) -> DataFrame:
     """The turns of each tree's best ``branches`` paths from a root to a leaf, or of all for None.
 
-    Returns ``tree_id``, the rank as ``branch`` from 1, the ``branch_score``, and each turn's
+    Returns ``tree_id``, the rank as ``branch`` from 1, the ``branch_score``, the message's
     ``position`` from 0, ``role`` and ``text``. A branch scores the mean of its messages' scores,
     ignoring nulls. Unscored branches come last; ties go to the longer, then to the smaller leaf id.
 
-    A message whose parent is null or missing is a root, and null tree ids form one tree. Of rows
-    with the same id, the best scored stands. A row without a message id, and messages in or below a
-    cycle, lie on no path.
-    """
-    messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text")
-    messages = messages.where(F.isnotnull("message_id"))
-    preference = [-F.col("score"), "parent_id"]
-    links = keep_first(messages.drop("role", "text"), _MESSAGE, preference)
-    *jumps, whole = _climbs(links)
-    chosen = _rank_leaves(whole, (jumps or [whole])[0], branches)
-    steps = materialise(_spell_out(chosen, jumps))
-    release(*jumps, whole)
+    A message whose parent is null or missing is a root, and null tree ids form one tree. Messages
+    in or below a cycle lie on no path.
 
-    contents = keep_first(messages, _MESSAGE, preference).drop("parent_id", "score")
-    return lookup(steps, contents, _MESSAGE, nulls_match=True).drop("message_id")
+    The rows are partitioned by ``tree_id`` and ``lane``. A tree of up to ``large_tree`` messages
+    has one lane. A larger one has a lane per branch, which gets only the turns of that branch.
+    """
+    with short_lived_shuffles(messages.links.sparkSession):
+        climbs = _climbs(messages.links)
+        links, jumps, whole = climbs[0], climbs[:-1], climbs[-1]
+        steps = materialise(_spell_out(_rank_leaves(whole, links, branches), jumps))
+        sizes = links.groupBy("tree_id").count()
+        large = materialise(sizes.where(F.col("count") > large_tree).drop("count"))
+    release(*climbs)
+
+    place = F.when(F.isnotnull("branch"), F.struct("branch", "branch_score", "position"))
+    places = F.collect_list(place).over(Window.partitionBy("tree_id", "lane", "message_id"))
+    return (
+        _in_lanes(steps, messages.turns, large)
+        .repartition("tree_id", "lane")
+        .withColumn("places", places)
+        .where(F.isnull("branch"))
+        .select("tree_id", "lane", F.inline("places"), "role", "text")
+    )
 
 
 def _climbs(links: DataFrame) -> list[DataFrame]:
@@ -116,3 +155,16 @@ def _spell_out(steps: DataFrame, jumps: list[DataFrame]) -> DataFrame:
             .where("position >= 0")
         )
     return steps
+
+
+def _in_lanes(steps: DataFrame, turns: DataFrame, large: DataFrame) -> DataFrame:
+    """The steps of the paths and the turns, which have no ``branch``, each with its ``lane``."""
+
+    def of_large_trees(rows: DataFrame) -> DataFrame:
+        return lookup(rows, large, ["tree_id"], "semi", nulls_match=True)
+
+    together = without(union_all([steps, turns]), large, ["tree_id"]).withColumn("lane", F.lit(0))
+    dealt_steps = of_large_trees(steps).withColumn("lane", F.col("branch"))
+    routes = dealt_steps.select(*_MESSAGE, "lane")
+    dealt_turns = lookup(routes, of_large_trees(turns), _MESSAGE, nulls_match=True)
+    return union_all([together, dealt_steps, dealt_turns])

@@ -3,6 +3,7 @@
 from itertools import product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from termhouse.llm.chat_format import (
@@ -12,7 +13,7 @@ from termhouse.llm.chat_format import (
     parse_turns,
     unescape,
 )
-from termhouse.llm.reply_trees import best_branches, turns_as_messages
+from termhouse.llm.reply_trees import best_branches, replies_as_messages, turns_as_messages
 from tests.llm.corpus import with_clashes
 from tests.support import bag, final_plan, frame, rows_of
 
@@ -20,7 +21,8 @@ MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_the_best_branches_are_those_of_walking_every_path(spark):
+@pytest.mark.parametrize("large_tree", [20, 1000])
+def test_the_best_branches_are_those_of_walking_every_path(spark, large_tree):
     random, rows, expected = Random(1), [], []
     for tree in range(6):
         parents = [None] + [random.randrange(max(n - 3, 0), n) for n in range(1, 8 * tree)]
@@ -33,7 +35,8 @@ def test_the_best_branches_are_those_of_walking_every_path(spark):
         paths.sort(key=lambda p: (-sum(scores[n] for n in p) / len(p), -len(p), p[-1]))
         for branch, path in enumerate(paths[:3], start=1):
             expected += [(tree, branch, position, str(n)) for position, n in enumerate(path)]
-    chosen = best_branches(with_clashes(frame(spark, MESSAGES, rows)), branches=3)
+    messages = replies_as_messages(with_clashes(frame(spark, MESSAGES, rows)))
+    chosen = best_branches(messages, branches=3, large_tree=large_tree)
     assert rows_of(chosen, "tree_id", "branch", "position", "text") == bag(expected)
 
 
@@ -49,7 +52,7 @@ def test_orphans_are_roots_and_cycles_lie_on_no_path(spark):
         (2, 3, 2, "user", "chick", 1),
         (None, 1, None, None, None, None),
     ]
-    chosen = best_branches(frame(spark, MESSAGES, rows), branches=None)
+    chosen = best_branches(replies_as_messages(frame(spark, MESSAGES, rows)), branches=None)
     assert rows_of(chosen, "tree_id", "branch", "branch_score", "position", "text") == bag(
         [
             (1, 1, -1.0, 0, "orphan"),
@@ -61,6 +64,21 @@ def test_orphans_are_roots_and_cycles_lie_on_no_path(spark):
     )
 
 
+def test_a_large_tree_is_dealt_out_by_branch(spark):
+    answers = [(None, n, 0, "assistant", str(n), n) for n in range(1, 2000)]
+    rows = frame(spark, MESSAGES, [(None, 0, None, "user", "question", None), *answers])
+    chosen = best_branches(replies_as_messages(rows), branches=2)
+    assert rows_of(chosen, "lane", "position", "text") == bag(
+        [(1, 0, "question"), (1, 1, "1999"), (2, 0, "question"), (2, 1, "1998")]
+    )
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(conv, turn, "user", "hello") for conv in range(3) for turn in range(3)]
+    result = format_reply_trees(turns_as_messages(frame(spark, TURNS, rows)))
+    assert final_plan(result).count("Exchange hashpartitioning") == 1
+
+
 def test_escaping_hides_every_marker_and_can_be_undone(spark):
     parts = ["<", "\\", "/", "turn>", "say>", "\n", "$1"]
     texts = ["".join(run) for length in range(6) for run in product(parts, repeat=length)]
