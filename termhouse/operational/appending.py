@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions.columns import all_of
-from termhouse.model.feeds import EVENT, EVENT_BY_TIME, USER_FEED
+from termhouse.model.feeds import EVENT, USER_FEED
 from termhouse.model.operational import GROUPS, USER_ACTIONS, USERS
-from termhouse.operational.cleaning import action_rows, rejected_actions, with_sound_payloads
+from termhouse.operational.cleaning import (
+    action_rows,
+    of_known_users,
+    rejected_actions,
+    sound_events,
+)
 from termhouse.operational.loading import QUARANTINE, merge_delivery, new_actions
 from termhouse.operational.records import CleanFeeds
-from termhouse.operators.grouping import count_of, keep_first
+from termhouse.operators.grouping import count_of
 from termhouse.operators.keys import number_rows
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
+from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import Snapshot, TableStore
 
 
@@ -42,7 +48,8 @@ def append_exports(
         in_range &= F.col("export_date") <= last
     raw_actions = raw_actions.where(in_range)
     rows = action_rows(raw_actions)
-    events = keep_first(rows, EVENT_BY_TIME, ["export_date", "command_name", "metadata"])
+    rejects = materialise(rejected_actions(raw_actions))
+    events = sound_events(rows, rejects, first_by=["export_date"])
 
     with store.transaction() as tx:
         before = tx.frozen()
@@ -51,17 +58,18 @@ def append_exports(
             new = new_actions(before, rows, events, before.read(USERS))
             order = ["export_date", *USER_ACTIONS.key]
             numbered = number_rows(new, order, "id", before.next_id(USER_ACTIONS))
-            tx.append(USER_ACTIONS, with_sound_payloads(numbered), by_day=True)
+            tx.append(USER_ACTIONS, numbered, by_day=True)
             return numbered
 
         def set_aside() -> None:
             table = QUARANTINE[USER_ACTIONS]
-            rejected = rejected_actions(raw_actions, before.read(USERS))
+            rejected = of_known_users(rejects, before.read(USERS))
             if tx.parts(table):
                 rejected = rejected.exceptAll(tx.read(table).where(in_range))
             tx.append(table, rejected)
 
         inserted, _ = run_together(store.spark, [insert, set_aside])
+    release(rejects)
     return _export_account(before, raw_actions, inserted)
 
 

@@ -3,6 +3,8 @@
 Every ``rejected_...`` function returns feed rows as they were delivered, with a ``reason``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from termhouse.model.feeds import (
     SLOT_FEED,
     USER_FEED,
 )
-from termhouse.operators.grouping import first_row, keep_first
+from termhouse.operators.grouping import first_row, keep_first, union_all
 from termhouse.operators.joins import lookup
 from termhouse.operators.screening import Requirements, accepted, first_failure, present, rejected
 from termhouse.settings import RunSettings
@@ -160,7 +162,21 @@ def of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(rows, users.select("tg_id"), ["tg_id"], "semi")
 
 
-def rejected_actions(raw_actions: DataFrame, users: DataFrame) -> DataFrame:
-    """The users' rows without a type or time, and those whose payload is lost as malformed."""
+def rejected_actions(raw_actions: DataFrame) -> DataFrame:
+    """The rows without an account, type or time, and those whose payload is lost as malformed."""
     sound_payload = {MALFORMED_PAYLOAD: F.isnull("metadata") | is_json("metadata")}
-    return of_known_users(rejected(raw_actions, present(EVENT) | sound_payload), users)
+    return rejected(raw_actions, present(EVENT) | sound_payload)
+
+
+def sound_events(rows: DataFrame, rejects: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+    """One of the ``action_rows`` per event: the first by ``first_by``, command and payload.
+
+    Its payload is null if ``rejects``, the feed's ``rejected_actions``, call it malformed.
+    Those rows enter the aggregation again and win against their unmarked twins, so no payload is
+    judged a second time and nothing is joined.
+    """
+    order = [*first_by, "command_name", "metadata", "reason"]
+    marked = union_all([rows, rejects.where(F.col("reason") == MALFORMED_PAYLOAD)])
+    events = keep_first(marked.select(*EVENT_BY_TIME, *order), EVENT_BY_TIME, order)
+    payload = F.when(F.isnull("reason"), F.col("metadata"))
+    return events.withColumn("metadata", payload).drop("reason")

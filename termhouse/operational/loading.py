@@ -42,6 +42,7 @@ from termhouse.operators.keys import number_rows
 from termhouse.session import run_together
 from termhouse.sources.merges import insert_missing, new_rows, with_stored
 from termhouse.sources.periods import read_touched
+from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import WHOLE, Snapshot, TableStore, Transaction
 
 FEED_OF = {
@@ -129,14 +130,26 @@ class _Load:
         self._tables = tables
         self._delivery = delivery
         self._new: dict[Table, DataFrame] = {}
+        self._action_rejects: DataFrame | None = None
 
     def run(self) -> None:
-        self._new = new_entities(self._before, self._feeds, self._tables)
+        run_together(self._tx.spark, [self._number_entities, self._screen_actions])
         loads = {USER_ACTIONS: self._load_actions, LESSONS: self._load_timetable}
         jobs = [load for table, load in loads.items() if table in self._tables]
         jobs += [partial(self._append, table) for table in self._new]
         jobs += [partial(self._quarantine, table) for table in self._tables if table in QUARANTINE]
         run_together(self._tx.spark, jobs)
+        if self._action_rejects is not None:
+            release(self._action_rejects)
+
+    def _number_entities(self) -> None:
+        self._new = new_entities(self._before, self._feeds, self._tables)
+
+    def _screen_actions(self) -> None:
+        """Judge each payload once, for both the log and its quarantine."""
+        if USER_ACTIONS in self._tables:
+            raw_actions = self._feeds.raw(ACTION_FEED)
+            self._action_rejects = materialise(cleaning.rejected_actions(raw_actions))
 
     def _after(self, table: Table) -> DataFrame:
         """The table with the rows that this load adds, whether or not they are written yet."""
@@ -154,7 +167,10 @@ class _Load:
         self._tx.append(table, rows)
 
     def _quarantine(self, table: Table) -> None:
-        rows = _rejected_rows(self._feeds, table, self._after)
+        if table is USER_ACTIONS:
+            rows = cleaning.of_known_users(self._action_rejects, self._after(USERS))
+        else:
+            rows = _rejected_rows(self._feeds, table, self._after)
         self._tx.replace_part(QUARANTINE[table], rows, self._delivery)
 
     def _load_timetable(self) -> None:
@@ -174,11 +190,11 @@ class _Load:
 
     def _load_actions(self) -> None:
         rows = self._feeds.action_rows()
-        new = new_actions(self._before, rows, cleaning.distinct_events(rows), self._after(USERS))
+        events = cleaning.sound_events(rows, self._action_rejects)
+        new = new_actions(self._before, rows, events, self._after(USERS))
         numbered = number_rows(new, USER_ACTIONS.key, "id", self._before.next_id(USER_ACTIONS))
         # Later deliveries are filed by day, as the next one will search them for just a few days.
-        is_later = self._delivery != WHOLE
-        self._tx.append(USER_ACTIONS, cleaning.with_sound_payloads(numbered), WHOLE, is_later)
+        self._tx.append(USER_ACTIONS, numbered, by_day=self._delivery != WHOLE)
 
 
 def _entities(feeds: CleanFeeds, table: Table) -> DataFrame:
@@ -211,7 +227,7 @@ def _rejected_rows(feeds: CleanFeeds, table: Table, parents: Reader) -> DataFram
     if table is LESSONS:
         return cleaning.rejected_lessons(raw, parents(LESSON_TIME))
     if table is USER_ACTIONS:
-        return cleaning.rejected_actions(raw, parents(USERS))
+        return cleaning.of_known_users(cleaning.rejected_actions(raw), parents(USERS))
     rejects = {
         LESSON_TIME: cleaning.rejected_slots,
         AUDITORIUMS: cleaning.rejected_rooms,

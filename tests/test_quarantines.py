@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from termhouse.model.operational import AUDITORIUMS, LESSON_TIME, LESSONS, SUBJECTS, USER_ACTIONS
+from termhouse.operational.cleaning import action_rows, rejected_actions, sound_events
 from termhouse.operational.loading import QUARANTINE, refresh_operational
 from termhouse.operational.records import CleanFeeds
 from termhouse.quality.audits import RULE_FAILURES, audit_rules
+from termhouse.sources.scratch import materialise
 from termhouse.streaming.backfill import replay
 from termhouse.streaming.loads import LOG_EVENTS, upsert_activity_facts
 from termhouse.warehouse.facts import ACTIONS_OUTSIDE_CALENDAR
 from tests.campus import MONDAY, SETTINGS, campus
-from tests.support import bag, frame, rows_of
+from tests.support import bag, final_plan, frame, rows_of
 
 BAD_SLOTS = {
     (8, "08:00:00", "09:00:00"): "lesson_number is not 1 to 7",
@@ -64,6 +66,16 @@ def test_rows_that_break_a_rule_are_stored_under_its_name(spark, store):
     )
 
 
+def test_only_the_surviving_rows_own_rejection_costs_an_event_its_payload(spark):
+    noon = datetime(2025, 3, 3, 12)
+    sent = [(1, "/a", "{"), (1, "/b", "{}"), (2, "/a", "{}"), (2, "/b", "{"), *[(3, None, "[")] * 2]
+    rows = [(account, "COMMAND", name, noon, payload, MONDAY) for account, name, payload in sent]
+    raw = frame(spark, "raw_actions", rows)
+    events = sound_events(action_rows(raw), materialise(rejected_actions(raw)))
+    assert rows_of(events, "tg_id", "metadata") == bag([(1, None), (2, "{}"), (3, None)])
+    assert "RLIKE" not in final_plan(events)
+
+
 def test_both_activity_streams_set_rows_aside(spark, loaded):
     summer = datetime(2025, 7, 1)
     rows = [(2, "COMMAND", "/a", time, None, MONDAY) for time in (None, summer, summer)]
