@@ -1,6 +1,6 @@
 """Deleting rows, and following each foreign key's rule for the rows that refer to them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from termhouse.model.operational import (
 )
 from termhouse.model.table import ForeignKey, OnDelete, Table
 from termhouse.operators.integrity import verify_foreign_keys
-from termhouse.operators.joins import lookup
+from termhouse.operators.joins import lookup, salted_lookup
 from termhouse.session import run_together
 from termhouse.sources.store import Snapshot, TableStore
 
@@ -75,7 +75,8 @@ def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[T
         for key in hit:
             flag = f"lost_{key.column}"
             parents = deleted[key.parent].select(key.parent_column).toDF(key.column)
-            rows = _flagged(rows, parents, flag)
+            # One group may hold most of the users or links, and few groups are deleted at a time.
+            rows = _flagged(rows, parents, flag, salted_lookup if key.parent is GROUPS else lookup)
             if key.on_delete is OnDelete.CASCADE:
                 causes.append(flag)
             elif key.on_delete is OnDelete.SET_NULL:
@@ -87,9 +88,11 @@ def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[T
     return survivors
 
 
-def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def _flagged(
+    rows: DataFrame, keys: DataFrame, flag: str, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add ``flag``: true for the rows that match one of the distinct ``keys``, else null."""
-    return lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
 
 
 def _cleared(rows: DataFrame, key: ForeignKey, flag: str) -> DataFrame:

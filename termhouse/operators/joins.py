@@ -33,6 +33,19 @@ def lookup(
     return joined if how in ("semi", "anti") else joined.drop(*found.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 32
+) -> DataFrame:
+    """``lookup`` with each key's rows dealt ``salts`` ways, against as many copies of ``table``.
+
+    Adaptive execution goes by compressed bytes, and so may overlook a hot key among narrow rows.
+    Rows are dealt by a hash of their values, so a retried task deals them alike.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(dealt, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``others``, nulls counting as equal."""
     return lookup(rows, others.select(*key), key, "anti", nulls_match=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termhouse.analytics import queries as analytics
-from termhouse.operators.joins import lookup
+from termhouse.operators.joins import lookup, salted_lookup
 from termhouse.planning.rooms import find_rooms
 from termhouse.quality.queries import check_unique
 from termhouse.reports import queries as reports
@@ -35,6 +35,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, how):
         assert "skew=true" in final_plan(tops.where("top = 0"))
 
 
+def test_a_salted_hot_key_is_split_however_few_bytes_it_has(spark):
+    links = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS group_id", "id AS lesson_id")
+    groups = spark.range(2).selectExpr("id AS group_id", "true AS goes")
+    with session_settings(spark, SPREAD_OUT | {"spark.sql.shuffle.partitions": "16"}):
+        joined = salted_lookup(links, groups, ["group_id"], "left")
+        tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect()]
+        assert joined.where("goes").count() == 3001
+    assert len(tasks) == 9000 and max(map(tasks.count, set(tasks))) < 1500
+
+
 @pytest.mark.parametrize(
     "query",
     [
