@@ -20,7 +20,9 @@ _COHORT_CHARS = 16 * MEGABYTE
 _ARTICLES = pa.schema([*longs("page_id"), ("url", pa.string()), ("text", pa.string())])
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, cohort_pages: int = 128, task_pages: int = 2048
+) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the id, the url and the article as ``text``.
 
     The text has no menus, headers, footers, sidebars, notices, adverts, forms, scripts, markup or
@@ -30,7 +32,11 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     induces its own wrapper from all its pages. So a large host is spread over many tasks. A page
     without a host stands alone, and is judged by its markup and the length of its texts. Null or
     textless html gives an empty text. Repeated rows each get a row, and count once as evidence.
+
+    There is a task for every ``task_pages`` pages, so that sorting them need not spill as the crawl
+    grows. Cohorts stay whole, so the number of tasks changes no result.
     """
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, pages.count() // task_pages)
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     located = pages.select(
         F.col("page_id").cast("long"),
@@ -47,7 +53,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     dealt = (
         lookup(located, large_hosts, ["host"], "left")
         .select(*located.columns, cohort.alias("cohort"))
-        .repartition("host", "cohort")
+        .repartition(tasks, "host", "cohort")
         .sortWithinPartitions("host", "cohort", "page_id", F.xxhash64("url", "html"))
     )
     return in_tasks(dealt, _extract, _ARTICLES)

@@ -126,3 +126,14 @@ def test_a_large_host_is_split_into_cohorts_and_odd_rows_have_a_result(spark):
         expected + expected[:1] * 20 + [(n, url, text or "") for n, url, text in odd]
     )
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
+
+
+def test_tasks_grow_with_the_pages_and_change_no_text(spark):
+    pages = spark.range(60).selectExpr(
+        "id AS page_id",
+        "concat('https://one.example/', id) AS url",
+        "concat('<div>Welcome</div><article><p>Story number ', id, '</p></article>') AS html",
+    )
+    articles = extract_main_text(pages, cohort_pages=10, task_pages=6)
+    assert articles.rdd.getNumPartitions() == 10
+    assert dict(articles.drop("url").collect()) == {n: f"Story number {n}" for n in range(60)}
