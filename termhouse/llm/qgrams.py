@@ -3,8 +3,10 @@
 After Rasmussen and others, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given
 Length" (2006). If a window of n characters occurs with k edits, at least n + 1 - q(k + 1) of its
 q-grams survive, all on k + 1 adjacent diagonals. Bands overlap by half, so one holds them all.
+The bound is applied to every n consecutive characters of a passage, wherever they start.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,19 +18,21 @@ from termhouse.llm.arrays import SPACE, FoldedTexts, bounds_of, fold, ranges, ru
 _MIXER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 500_000
 _BANDS_AT_ONCE = 4096
+# A key holds a band above these bits, and a place in the passages within them.
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 @dataclass(frozen=True)
 class Closeness:
     """What counts as an occurrence of a passage, in characters of folded text.
 
-    A passage is cut into windows, by default of about thirteen words, that start a ``stride``
-    apart. A window occurs where the text is within ``edit_rate`` edits per character of it. A
+    Any ``window`` consecutive characters of a passage, by default about thirteen words, are a
+    window. A window occurs where the text is within ``edit_rate`` edits per character of it. A
     shorter passage is one window, unless it is under ``least_length`` and so proves nothing.
     """
 
     window: int = 78
-    stride: int = 20
     edit_rate: float = 0.1
     least_length: int = 24
     q: int = 8
@@ -50,7 +54,7 @@ class Closeness:
 
 
 class Occurrences(NamedTuple):
-    """Windows found: the rows of text and passage, the span in the unfolded text, and the edits."""
+    """Rows of text and passage, the unfolded span of the windows found, and their fewest edits."""
 
     text: np.ndarray
     passage: np.ndarray
@@ -60,70 +64,93 @@ class Occurrences(NamedTuple):
 
 
 class PassageIndex:
-    """The q-grams of some passages' windows, in a hash table."""
+    """The q-grams of some passages, each once, in a hash table."""
 
     def __init__(self, passages: pa.Array, closeness: Closeness) -> None:
         self._closeness = closeness
         self._half_band = int(closeness.budget(np.array(closeness.window))) + 1
+        self._reach = closeness.window + 2 * self._half_band
         self._codes, bounds, _ = fold(passages, digits=True)
-        self._passages, self._starts, self._lengths = _windows(self._codes, bounds, closeness)
+        self._starts, sizes = bounds[:-1], np.diff(bounds)
+        sizes[sizes > 0] -= self._codes[bounds[1:][sizes > 0] - 1] == SPACE
+        self._lengths = np.minimum(sizes, closeness.window)
+        self._last_windows = self._starts + sizes - self._lengths
         self._needed = closeness.surviving_grams(self._lengths)
+        self._passage_at = np.repeat(np.arange(len(sizes)), np.diff(bounds))
 
-        counts = self._lengths - closeness.q + 1
+        counts = np.where(sizes < closeness.least_length, 0, sizes - closeness.q + 1)
         places = ranges(self._starts, counts)
         hashes = _gram_hashes(self._codes, closeness.q)[places]
         order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._windows = np.repeat(np.arange(len(counts)), counts)[order]
-        self._offsets = places[order] - self._starts[self._windows]
+        self._hashes, self._places = hashes[order], places[order]
+        self._offsets = self._places - self._starts[self._passage_at[self._places]]
         bits = min(len(hashes).bit_length() + 3, 23)
         self._shift = 32 - bits
         slots = np.bincount(self._hashes >> self._shift, minlength=2**bits)
         self._slot_bounds, self._is_used = bounds_of(slots).astype(np.int32), slots > 0
 
     def search(self, texts: pa.Array) -> Occurrences:
-        """Every window that occurs in a text, at its best alignment within each band."""
+        """Every pair of a text and a passage that has a window in it."""
         folded = fold(texts, digits=True)
-        bands = self._promising_bands(folded)
-        found = [
-            self._align(folded, *bands[:, first : first + _BANDS_AT_ONCE])
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE)
-        ]
-        return Occurrences(*np.hstack([np.empty((len(Occurrences._fields), 0), np.int64), *found]))
-
-    def _promising_bands(self, folded: FoldedTexts) -> np.ndarray:
-        """Text, window and first diagonal of the bands that meet the q-gram lemma's bound."""
+        # Each text starts a band of its own, out of reach of the text before. So no window counts
+        # hits of two texts, and no result depends on which texts are searched together.
+        spans = (np.diff(folded.bounds) + self._reach) // self._half_band + 1
+        bases = (bounds_of(spans)[:-1] + len(self._codes) // self._half_band + 2) * self._half_band
+
+        found = np.empty((len(Occurrences._fields), 0), np.int64)
+        for hits in self._hits(folded, bases):
+            windows = self._promising_windows(hits)
+            aligned = [
+                self._align(folded, *self._locate(windows[first : first + _BANDS_AT_ONCE], bases))
+                for first in range(0, len(windows), _BANDS_AT_ONCE)
+            ]
+            found = _merged(np.hstack([found, *aligned]))
+        return Occurrences(*found)
+
+    def _hits(self, folded: FoldedTexts, bases: np.ndarray) -> Iterator[np.ndarray]:
+        """Per stretch of text, the sorted keys of the shared q-grams, each in both its bands."""
         hashes = _gram_hashes(folded.codes, self._closeness.q)
         places = np.flatnonzero(self._is_used.take(hashes >> self._shift))
         hashes = hashes[places]
         firsts = self._slot_bounds.take(hashes >> self._shift)
         counts = self._slot_bounds.take((hashes >> self._shift) + 1) - firsts
+        per_text = np.diff(np.searchsorted(places, folded.bounds))
+        places += np.repeat(bases - folded.bounds[:-1], per_text)
 
         # Stretches of text with a bounded number of hits, overlapping by a whole occurrence.
-        reach = self._closeness.window + 2 * self._half_band
-        bands = [np.empty((2, 0), np.int64)]
         for start, length in zip(*runs(np.cumsum(counts) // _HITS_AT_ONCE)):
-            part = slice(start, np.searchsorted(places, places[start + length - 1] + reach))
+            part = slice(start, np.searchsorted(places, places[start + length - 1] + self._reach))
             grams = ranges(firsts[part], counts[part])
             is_hit = self._hashes[grams] == np.repeat(hashes[part], counts[part])
             grams = grams[is_hit]
             diagonals = np.repeat(places[part], counts[part])[is_hit] - self._offsets[grams]
-            bands.append(self._count_bands(self._windows[grams], diagonals))
-        windows, diagonals = np.unique(np.hstack(bands), axis=1)
-
-        # The texts lie end to end, so a band may cross several.
-        first = np.searchsorted(folded.bounds[1:-1], diagonals, side="right")
-        crossed = np.searchsorted(folded.bounds[1:-1], diagonals + reach) - first + 1
-        return np.vstack([ranges(first, crossed), np.repeat([windows, diagonals], crossed, axis=1)])
-
-    def _count_bands(self, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Sorted by window and half band, a band has n hits if its nth is at most one half on."""
-        lead = self._closeness.window + self._half_band
-        keys = np.sort((windows << 32) + (diagonals + lead) // self._half_band)
-        last = np.arange(len(keys)) + self._needed[keys >> 32] - 1
-        spread = np.where(last < len(keys), keys.take(last, mode="clip") - keys, 2)
-        keys = np.unique(np.concatenate([keys[spread <= 1], keys[spread == 0] - 1]))
-        return np.array([keys >> 32, (keys & 0xFFFFFFFF) * self._half_band - lead])
+            keys = (diagonals // self._half_band << _PLACE_BITS) + self._places[grams]
+            yield np.sort(np.concatenate([keys, keys - (1 << _PLACE_BITS)]))
+
+    def _promising_windows(self, hits: np.ndarray) -> np.ndarray:
+        """The keys of all windows, by band and start, that meet the q-gram lemma's bound.
+
+        A window has n hits if it starts at or before some hit and reaches the nth from there.
+        """
+        passages = self._passage_at[hits & _PLACE_MASK]
+        nth = np.arange(len(hits)) + self._needed[passages] - 1
+        first = hits.take(nth, mode="clip") + self._closeness.q - self._lengths[passages]
+        is_dense = (nth < len(hits)) & (first <= hits)
+        hits, passages, first = hits[is_dense], passages[is_dense], first[is_dense]
+
+        bands = hits & ~_PLACE_MASK
+        first = np.maximum(first, bands + self._starts[passages])
+        last = np.minimum(hits, bands + self._last_windows[passages])
+        first[1:] = np.maximum(first[1:], last[:-1] + 1)
+        return ranges(first, np.maximum(last - first + 1, 0))
+
+    def _locate(self, keys: np.ndarray, bases: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, the window's start, and the band's first diagonal within that text."""
+        windows = keys & _PLACE_MASK
+        offsets = windows - self._starts[self._passage_at[windows]]
+        diagonals = (keys >> _PLACE_BITS) * self._half_band + offsets
+        texts = np.searchsorted(bases, diagonals + self._reach) - 1
+        return texts, windows, diagonals - bases[texts]
 
     def _align(
         self, folded: FoldedTexts, texts: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
@@ -133,38 +160,44 @@ class PassageIndex:
         A cell holds its edits times the band's width, plus the diagonal on which it started.
         """
         width = 2 * self._half_band
-        across = np.arange(width, dtype=np.int32)[:, None]
+        cell_type = np.min_scalar_type((self._reach + 1) * width).type
         low, high = folded.bounds[texts], folded.bounds[texts + 1]
+        diagonals = low + diagonals
         places = diagonals + np.arange(self._closeness.window + width)[:, None]
         is_inside = (low <= places) & (places < high)
         seen = np.where(is_inside, folded.codes.take(places, mode="clip"), -1)
 
-        lengths = self._lengths[windows]
-        cells = np.repeat(across, len(texts), axis=1)
+        passages = self._passage_at[windows]
+        lengths = self._lengths[passages]
+        cells = np.repeat(np.arange(width, dtype=cell_type)[:, None], len(texts), axis=1)
+        # Steps of 1, 2, 4 and so on add up to any run of insertions that the budget allows.
+        steps = [1 << bit for bit in range((self._half_band - 1).bit_length())]
+        shortest = lengths.min()
         for row in range(lengths.max()):
-            expected = self._codes.take(self._starts[windows] + row, mode="clip")
-            best = cells + np.int32(width) * (seen[row : row + width] != expected)
+            expected = self._codes.take(windows + row, mode="clip")
+            best = (seen[row : row + width] != expected).astype(cell_type)
+            best *= width
+            best += cells
             np.minimum(best[:-1], cells[1:] + width, out=best[:-1])
-            best = np.minimum.accumulate(best - width * across) + width * across
-            cells = np.where(row < lengths, best, cells)
+            for step in steps:
+                np.minimum(best[step:], best[:-step] + step * width, out=best[step:])
+            cells = best if row < shortest else np.where(row < lengths, best, cells)
 
         edits, first = np.divmod(cells.min(axis=0), width)
         span = [diagonals + first, diagonals + cells.argmin(axis=0) + lengths - 1]
         start, last = folded.origins.take(np.clip(span, low, high - 1), mode="clip")
-        found = np.array([texts, self._passages[windows], start, last + 1, edits])
+        found = np.array([texts, passages, start, last + 1, edits])
         return found[:, edits <= self._closeness.budget(lengths)]
 
 
-def _windows(codes: np.ndarray, bounds: np.ndarray, closeness: Closeness) -> np.ndarray:
-    """The passage, start and length of each window."""
-    windows = []
-    for passage, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        end -= end > start and codes[end - 1] == SPACE
-        length = min(end - start, closeness.window)
-        if length >= closeness.least_length:
-            starts = [*range(start, end - length, closeness.stride), end - length]
-            windows += [(passage, first, length) for first in starts]
-    return np.array(windows, np.int64).reshape(-1, 3).T
+def _merged(found: np.ndarray) -> np.ndarray:
+    """One occurrence for each text and passage, covering all of theirs."""
+    pairs = (found[0] << _PLACE_BITS) + found[1]
+    order = np.argsort(pairs)
+    firsts, _ = runs(pairs[order])
+    merged = np.minimum.reduceat(found[:, order], firsts, axis=1)
+    Occurrences(*merged).end[:] = np.maximum.reduceat(Occurrences(*found).end[order], firsts)
+    return merged
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

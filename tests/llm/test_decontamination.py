@@ -84,3 +84,28 @@ def test_an_empty_benchmark_removes_nothing(spark):
 def test_an_edit_rate_that_the_lemma_cannot_cover_is_refused():
     with pytest.raises(ValueError, match="edit rate"):
         Closeness(edit_rate=0.2)
+
+
+@pytest.mark.parametrize("hits_at_once", [200, 500_000])
+def test_edited_excerpts_are_found_wherever_they_start_in_an_item(monkeypatch, hits_at_once):
+    monkeypatch.setattr("termhouse.llm.qgrams._HITS_AT_ONCE", hits_at_once)
+    random = Random(2)
+    item = "".join(random.choices("abcdefgh", k=104))
+    windows = [item[start : start + 78] for start in range(len(item) - 77)]
+
+    # The damage is made up for the test: substitutions, insertions and deletions.
+    def edited(text, edits):
+        for place in sorted(random.sample(range(len(text)), edits), reverse=True):
+            text = text[:place] + random.choice(["x", "x" + text[place], ""]) + text[place + 1 :]
+        return text
+
+    texts = [edited(window, edits) for window in windows for edits in (4, 7, 8)]
+    expected = {
+        row: edits
+        for row, text in enumerate(texts)
+        if (edits := min(fewest_edits(window, text) for window in windows)) <= 7
+    }
+    assert 2 * len(windows) <= len(expected) < len(texts)
+    found = PassageIndex(pa.array([prose(1), item]), Closeness()).search(pa.array(texts))
+    worst_first = sorted(zip(found.edits, found.text), reverse=True)
+    assert {text: edits for edits, text in worst_first} == expected
