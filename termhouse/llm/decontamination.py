@@ -9,19 +9,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from termhouse.llm.documents import document_key, text_hash, texts, whole_text, with_findings
 from termhouse.llm.qgrams import Closeness, PassageIndex
 from termhouse.llm.tasks import MEGABYTE, Batches, in_tasks, longs, portions
-from termhouse.operators.grouping import union_all
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import materialise
+from termhouse.sources.folders import Folder
+from termhouse.sources.scratch import materialise, new_folder
 
 BLOCK_CHARS = 1_000_000
 
+_SHARES = 256
 _OCCURRENCES = pa.schema(longs("doc_id", "text_hash", "item_id", "start", "end", "edits"))
 
 
@@ -34,7 +37,7 @@ def find_contamination(
     """Per row: ``doc_id``, whether it is ``contaminated``, by how many items, and the ``leaks``.
 
     A leak names its ``item_id``, the code points from the ``start`` of the first window found to
-    the ``end`` of the last, and the fewest ``edits`` of any. The benchmark is broadcast in blocks
+    the ``end`` of the last, and the fewest ``edits`` of any. The benchmark is searched in blocks
     of ``block_chars`` and at most one item more, and the documents are read once per block.
     """
     leaks = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
@@ -62,34 +65,49 @@ def drop_contaminated(
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, closeness: Closeness, block_chars: int
 ) -> DataFrame:
-    corpus, broadcast = texts(docs, text_hash()), docs.sparkSession.sparkContext.broadcast
-    occurrences = union_all(
-        in_tasks(corpus, _search, _OCCURRENCES, broadcast(block), closeness)
-        for block in _blocks(benchmark, block_chars)
-    )
-    return materialise(
+    """Tasks read each block from the shared folder, and its hits are stored before the next."""
+    spark, corpus = docs.sparkSession, texts(docs, text_hash())
+    folder = Folder(spark, new_folder(spark, "benchmark"))
+    _in_blocks(benchmark, block_chars).write.partitionBy("block").parquet(folder.path("blocks"))
+    for block in folder.subfolders("blocks"):
+        found = in_tasks(corpus, _search, _OCCURRENCES, folder.uri(block), closeness)
+        found.write.mode("append").parquet(folder.path("hits"))
+
+    stored = [folder.path("hits")] if folder.exists("hits") else []
+    occurrences = spark.read.schema(from_arrow_schema(_OCCURRENCES)).parquet(*stored)
+    leaks = materialise(
         occurrences.groupBy(F.struct("doc_id", "text_hash").alias("key"), "item_id").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
         )
     )
+    parent, _, name = folder.location.rpartition("/")
+    Folder(spark, parent).remove(name)
+    return leaks
+
 
+def _in_blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The items, each with the ``block`` in which it starts when all are laid end to end.
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The items as (id, text), in one block or more."""
+    They are dealt into shares by hash, so that only the shares' totals are summed in one task.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).where("text != ''")
-    block, chars = [], 0
-    for item_id, text in items.toLocalIterator():
-        if chars >= block_chars:
-            yield block
-            block, chars = [], 0
-        block.append((item_id, text))
-        chars += len(text)
-    yield block
-
-
-def _search(batches: Batches, block: Broadcast, closeness: Closeness) -> Iterator[list]:
-    item_ids = pa.array([item_id for item_id, _ in block.value], pa.int64())
-    index = PassageIndex(pa.array([text for _, text in block.value], pa.string()), closeness)
+    lot, chars = F.xxhash64("item_id", "text"), F.length("text")
+    items = items.withColumn("share", F.pmod(lot, F.lit(_SHARES)))
+    totals = items.groupBy("share").agg(F.sum(chars).alias("chars"))
+    before = F.sum("chars").over(Window.orderBy("share")) - F.col("chars")
+    shares = totals.select("share", before.alias("before"))
+
+    so_far = Window.partitionBy("share").orderBy(lot).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("before") + F.sum(chars).over(so_far) - chars
+    block = F.floor(start / block_chars).alias("block")
+    return items.join(shares, "share").select("item_id", "text", block).repartition("block")
+
+
+def _search(batches: Batches, address: str, closeness: Closeness) -> Iterator[list]:
+    files, folder = FileSystem.from_uri(address)
+    block = pq.read_table(folder, filesystem=files, partitioning=None, use_threads=False)
+    item_ids = block["item_id"].combine_chunks()
+    index = PassageIndex(block["text"].combine_chunks(), closeness)
     for portion in portions(batches, MEGABYTE):
         rows, passages, *measures = map(np.ascontiguousarray, index.search(portion["text"]))
         names = portion.select(["doc_id", "text_hash"]).take(rows).columns

@@ -109,3 +109,16 @@ def test_edited_excerpts_are_found_wherever_they_start_in_an_item(monkeypatch, h
     found = PassageIndex(pa.array([prose(1), item]), Closeness()).search(pa.array(texts))
     worst_first = sorted(zip(found.edits, found.text), reverse=True)
     assert {text: edits for edits, text in worst_first} == expected
+
+
+def test_a_benchmark_of_many_blocks_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    items = [(number, prose(number, 30)) for number in range(6)]
+    docs, benchmark = documents(spark, items), frame(spark, ITEMS, items).repartition(4)
+    with monkeypatch.context() as patched:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patched.setattr(type(benchmark), name, None)
+        patched.setattr(type(spark.sparkContext), "broadcast", None)
+        report = find_contamination(docs, benchmark, block_chars=300)
+    assert {row.doc_id: row.leaks for row in report.collect()} == {
+        number: [(number, 0, len(text) - 1, 0)] for number, text in items
+    }
