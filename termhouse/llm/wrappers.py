@@ -9,11 +9,14 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
+from zlib import crc32
 
 from termhouse.llm.page_tree import Block, Box, Page, Shape
 from termhouse.llm.tree_matching import Matching, match_trees, tree_size
 
 _SAME_LAYOUT = 0.5
+_SAME_STORY = 0.5
 _MOSTLY = 0.8
 # Within an article, fewer pages than this may agree by chance.
 _LEAST_WITNESSES = 3
@@ -28,11 +31,9 @@ def extract_articles(pages: Sequence[Page]) -> list[str]:
     """The article of each of some pages of one site."""
     layouts: list[Shape] = []
     slots = [_slots(page.root, layouts) for page in pages]
-    wrapper = _Wrapper()
     # Copies of a page say nothing about what is constant.
     witnesses = {tuple(block.text for block in page.blocks): n for n, page in enumerate(pages)}
-    for number in witnesses.values():
-        wrapper.learn(pages[number], slots[number])
+    wrapper = _Wrapper([(pages[number], slots[number]) for number in witnesses.values()])
     return [wrapper.article(page, slot_of) for page, slot_of in zip(pages, slots)]
 
 
@@ -62,50 +63,57 @@ def _slots(root: Box, layouts: list[Shape]) -> dict[Box, Slot]:
     return slot_of
 
 
-@dataclass
+@dataclass(eq=False)
 class _Field:
     """What the pages hold in one kind of paragraph of one slot."""
 
     pages: int = 0
-    holders: Counter[str] = field(default_factory=Counter)
+    holders: dict[str, list[int]] = field(default_factory=dict)
     chars: int = 0
     link_chars: int = 0
 
-    def is_constant(self, text: str) -> bool:
-        return self.holders[text] >= max(_LEAST_WITNESSES, _MOSTLY * self.pages)
+    def is_constant(self, text: str, peers: int) -> bool:
+        """Whether most pages hold the text, counting at least the ``peers`` of the article."""
+        needed = max(_LEAST_WITNESSES, _MOSTLY * max(self.pages, peers))
+        return len(self.holders.get(text, ())) >= needed
+
+    def constant_chars(self, peers: int) -> int:
+        return sum(chars for text, chars in self.returning.items() if self.is_constant(text, peers))
 
     @cached_property
-    def constant_chars(self) -> int:
-        return sum(len(text) * n for text, n in self.holders.items() if self.is_constant(text))
+    def returning(self) -> dict[str, int]:
+        """The texts that several pages hold, with their characters on all of these."""
+        return {text: len(text) * len(by) for text, by in self.holders.items() if len(by) > 1}
 
     @cached_property
     def prose(self) -> float:
         """Characters outside links, each distinct text counting once; 0 if nothing varies."""
-        if not self.pages or min(self.holders.values()) == self.pages > 1:
+        if not self.pages or min(map(len, self.holders.values())) == self.pages > 1:
             return 0
         return sum(map(len, self.holders)) * (1 - self.link_chars / self.chars)
 
-    @cached_property
-    def rotates(self) -> bool:
-        """Whether its texts keep coming back, as adverts from a small stock do."""
-        returning = sum(len(text) * n for text, n in self.holders.items() if n > 1)
-        return self.pages >= _LEAST_WITNESSES and returning > _MOSTLY * self.chars
-
     @property
     def is_links(self) -> bool:
         return self.link_chars > _MOSTLY * self.chars
 
 
 class _Wrapper:
-    def __init__(self) -> None:
+    def __init__(self, witnesses: list[tuple[Page, dict[Box, Slot]]]) -> None:
+        self._witnesses = witnesses
         self._fields: dict[Slot, dict[str, _Field]] = defaultdict(lambda: defaultdict(_Field))
-
-    def learn(self, page: Page, slot_of: dict[Box, Slot]) -> None:
+        self._pages_with: Counter[Slot] = Counter()
+        self._stories: dict[int, set[int]] = {}
+        self._rotating: dict[_Field, bool] = {}
+        for number, (page, slot_of) in enumerate(witnesses):
+            self._learn(number, page, slot_of)
+
+    def _learn(self, number: int, page: Page, slot_of: dict[Box, Slot]) -> None:
+        self._pages_with.update(slot_of.values())
         for box, kind in {(block.box, block.kind) for block in page.blocks}:
             self._fields[slot_of[box]][kind].pages += 1
         for block in set(page.blocks):
             seen = self._fields[slot_of[block.box]][block.kind]
-            seen.holders[block.text] += 1
+            seen.holders.setdefault(block.text, []).append(number)
             seen.chars += len(block.text)
             seen.link_chars += block.link_chars
 
@@ -113,24 +121,52 @@ class _Wrapper:
         if not page.blocks:
             return ""
         main = self._main_box(page, slot_of)
-        body = self._fields[slot_of[main]].values()
+        body, peers = self._fields[slot_of[main]].values(), self._pages_with[slot_of[main]]
+        constant_chars = sum(seen.constant_chars(peers) for seen in body)
         # If most of the body is constant, the pages are near copies and it is no template.
-        varies = 2 * sum(seen.constant_chars for seen in body) < sum(seen.chars for seen in body)
+        varies = 2 * constant_chars < sum(seen.chars for seen in body)
 
         def is_template(block: Block) -> bool:
             seen = self._fields[slot_of[block.box]][block.kind]
-            if seen.is_constant(block.text):
+            if seen.is_constant(block.text, peers):
                 return True
             is_named = "." in block.kind
             if block.is_headline or (block.box is main and not is_named):
                 return False
             # The short entries of an article's lists and tables come back without being adverts.
             is_entry = block.box.tag in (*_PARTS_OF_PROSE, "td") and not is_named
-            return seen.is_links or (seen.rotates and not is_entry)
+            return seen.is_links or (not is_entry and self._rotates(seen))
 
         blocks = _blocks_around(main, page.blocks)
         return " ".join(block.text for block in blocks if not (varies and is_template(block)))
 
+    def _rotates(self, seen: _Field) -> bool:
+        """Whether its texts keep coming back in other stories, as adverts from a small stock do."""
+        if seen not in self._rotating:
+            chars = sum(n for text, n in seen.returning.items() if self._differ(seen.holders[text]))
+            self._rotating[seen] = seen.pages >= _LEAST_WITNESSES and chars > _MOSTLY * seen.chars
+        return self._rotating[seen]
+
+    def _differ(self, numbers: list[int]) -> bool:
+        """Whether these witnesses are more than near copies of one story."""
+        stories = map(self._story, numbers)
+        one = next(stories)
+        return any(len(one & other) <= _SAME_STORY * min(len(one), len(other)) for other in stories)
+
+    def _story(self, number: int) -> set[int]:
+        """Checksums of the word pairs in a witness's main box, but for its constant texts."""
+        if number not in self._stories:
+            page, slot_of = self._witnesses[number]
+            main = self._main_box(page, slot_of)
+            fields, peers = self._fields[slot_of[main]], self._pages_with[slot_of[main]]
+            own = [block for block in page.blocks if block.box is main]
+            own = [block for block in own if not fields[block.kind].is_constant(block.text, peers)]
+            # A named paragraph may itself be an advert.
+            told = [block for block in own if "." not in block.kind] or own
+            pairs = pairwise(word for block in told for word in block.text.split())
+            self._stories[number] = {crc32(ascii(pair).encode()) for pair in pairs}
+        return self._stories[number]
+
     def _main_box(self, page: Page, slot_of: dict[Box, Slot]) -> Box:
         """The box whose slot has most varying prose, counting half of its children's."""
         scores: Counter[Box] = Counter()

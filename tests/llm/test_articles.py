@@ -68,6 +68,20 @@ def test_copies_and_near_copies_are_not_mistaken_for_the_template():
     assert extracted(*pages) == [f"News {prose(1)} {ending}" for ending in endings]
 
 
+@pytest.mark.parametrize("tag", ["blockquote", "pre", "h2", "ul", "pre class=code", "div"])
+def test_a_block_that_only_near_copies_have_belongs_to_their_articles(tag):
+    quote = f"<{tag}>Quoted words.</{tag.split()[0]}>"
+    pages = [f"<article><p>{prose(0)} {n}</p>{quote}<p>Tell your friends." for n in range(3)]
+    pages += [f"<article><p>{prose(n)}<p>Tell your friends." for n in range(3, 128)]
+    expected = [f"{prose(0)} {n} Quoted words." for n in range(3)]
+    assert extracted(*pages) == expected + [prose(n) for n in range(3, 128)]
+
+
+def test_an_advert_within_a_few_unlike_articles_is_cut():
+    pages = [f"<article><p>{prose(n)}" + "<div class=x>Buy!</div>" * (n < 3) for n in range(20)]
+    assert extracted(*pages) == [prose(n) for n in range(20)]
+
+
 def test_table_entries_that_recur_and_anchored_headings_belong_to_the_article():
     pages = [
         f"<article><h2 id=social-life>{n}</h2><p>{prose(n)}<table><td>{n % 2}</table></article>"
