@@ -1,9 +1,10 @@
 """A web page as a tree of layout boxes, and the blocks of text that they hold."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,10 +43,19 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
-# Boxes nested more deeply give their text to the box at this depth.
-_DEEPEST = 64
 
-Shape = tuple[str, tuple["Shape", ...]]
+
+class Shape(NamedTuple):
+    """The labels of a tree. Shapes compare by identity, which takes one step at any depth."""
+
+    label: str
+    children: tuple["Shape", ...]
+
+    __eq__, __ne__, __hash__ = object.__eq__, object.__ne__, object.__hash__
+
+
+# Pages of a site repeat their shapes. Sharing these saves matching them again.
+_shared_shape = lru_cache(maxsize=16384)(Shape)
 
 
 @dataclass(eq=False)
@@ -56,9 +66,12 @@ class Box:
     label: str
     parent: "Box | None" = None
     is_furniture: bool = False
-    depth: int = 0
+    holds_main: bool = False
     children: list["Box"] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.article = self if self.tag == "article" else self.parent and self.parent.article
+
     def lineage(self) -> Iterator["Box"]:
         """This box and those around it, innermost first."""
         box = self
@@ -66,9 +79,19 @@ class Box:
             yield box
             box = box.parent
 
+    def descent(self) -> list["Box"]:
+        """This box and those within it, each before its children."""
+        boxes = [self]
+        for box in boxes:
+            boxes += box.children
+        return boxes
+
     def shape(self) -> Shape:
-        """The labels of the tree below, as a value."""
-        return self.label, tuple(child.shape() for child in self.children)
+        """The labels of the tree below."""
+        shapes: dict[Box, Shape] = {}
+        for box in reversed(self.descent()):
+            shapes[box] = _shared_shape(box.label, tuple(map(shapes.pop, box.children)))
+        return shapes[self]
 
 
 class Block(NamedTuple):
@@ -99,20 +122,23 @@ def parse_page(html: str) -> Page:
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
-    return Page(parser.root, [block for block in parser.blocks if not _is_furniture(block)])
+    return Page(parser.root, _without_furniture(parser.root, parser.blocks))
 
 
-def _is_furniture(block: Block) -> bool:
-    """Whether a box around the block is marked. A headline may stand in its article's header."""
-    in_header = False
-    for box in block.box.lineage():
-        if box.tag == "header" and block.is_headline:
-            in_header = True
-        elif box.is_furniture:
-            return True
-        elif box.tag == "article":
-            in_header = False
-    return in_header
+def _without_furniture(root: Box, blocks: list[Block]) -> list[Block]:
+    """The blocks with no marked box around them. A headline may stand in its article's header."""
+    marked, marked_otherwise, in_header = set(), set(), set()
+    for box in root.descent():
+        if box.is_furniture or box.parent in marked:
+            marked.add(box)
+        if (box.is_furniture and box.tag != "header") or box.parent in marked_otherwise:
+            marked_otherwise.add(box)
+        if (box.tag == "header" and not box.article) or box.parent in in_header:
+            in_header.add(box)
+    no_headline = marked_otherwise | in_header
+    return [
+        block for block in blocks if block.box not in (no_headline if block.is_headline else marked)
+    ]
 
 
 class _Open(NamedTuple):
@@ -120,6 +146,8 @@ class _Open(NamedTuple):
     box: Box
     kind: str
     is_unseen: bool
+    # Where the innermost layout element, this one included, stands among the open elements.
+    box_place: int
 
 
 class _PageParser(HTMLParser):
@@ -127,8 +155,8 @@ class _PageParser(HTMLParser):
         super().__init__()
         self.root = Box("body", "body")
         self.blocks: list[Block] = []
-        self._open = [_Open("", self.root, "", False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open = [_Open("", self.root, "", False, 0)]
+        self._open_tags: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
 
@@ -142,24 +170,27 @@ class _PageParser(HTMLParser):
             self._end_implied({"p"})
         self._end_implied(_ENDS.get(tag, set()))
 
-        _, box, kind, is_unseen = self._open[-1]
+        _, box, kind, is_unseen, box_place = self._open[-1]
         named = {name: value or "" for name, value in attrs}
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(named)
         if is_block and not is_unseen:
             self.end_block()
             kind = _label(tag, named)
             is_furniture = tag in _FURNITURE or _is_named_as_furniture(tag, named)
-            if (tag in _BOXES or is_furniture) and box.depth < _DEEPEST:
-                box.children.append(Box(tag, kind, box, is_furniture, box.depth + 1))
+            if tag in _BOXES or is_furniture:
+                box.children.append(Box(tag, kind, box, is_furniture))
                 box = box.children[-1]
             if tag in ("main", "h1"):
                 # A form or a "page with-sidebar" around these is the whole page, not furniture.
                 for outer in box.lineage():
-                    outer.is_furniture = outer.tag in _FURNITURE
+                    if outer.holds_main:
+                        break
+                    outer.is_furniture, outer.holds_main = outer.tag in _FURNITURE, True
             elif tag == "form" == box.tag:
                 box.is_furniture = True
-        self._open.append(_Open(tag, box, kind, is_unseen))
-        self._open_tags[tag] += 1
+        place = len(self._open)
+        self._open.append(_Open(tag, box, kind, is_unseen, place if tag in _BOXES else box_place))
+        self._open_tags[tag].append(place)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -176,26 +207,24 @@ class _PageParser(HTMLParser):
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            _, box, kind, _ = self._open[-1]
+            _, box, kind, _, _ = self._open[-1]
             self.blocks.append(Block(box, kind, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
     def _close_innermost(self) -> str:
-        tag, _, _, is_unseen = self._open[-1]
+        tag, _, _, is_unseen, _ = self._open[-1]
         if (tag in _BOXES or tag in _PARAGRAPHS) and not is_unseen:
             self.end_block()
         self._open.pop()
-        self._open_tags[tag] -= 1
+        self._open_tags[tag].pop()
         return tag
 
     def _end_implied(self, tags: set[str]) -> None:
         """End such elements, unless another box has been opened inside them."""
-        if any(self._open_tags[tag] for tag in tags):
-            for element in self._open[: -_DEEPEST : -1]:
-                if element.tag in tags:
-                    self.handle_endtag(element.tag)
-                elif element.tag in _BOXES:
-                    return
+        while places := [self._open_tags[tag][-1] for tag in tags if self._open_tags[tag]]:
+            if max(places) < self._open[-1].box_place:
+                return
+            self.handle_endtag(self._open[max(places)].tag)
 
 
 def _label(tag: str, attributes: dict[str, str]) -> str:

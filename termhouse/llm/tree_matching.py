@@ -4,14 +4,15 @@ After Yang, "Identifying Syntactic Differences Between Two Programs" (1991). Two
 their labels agree and their parents match, and matches keep the order of siblings.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from math import isqrt
 from typing import NamedTuple
 
-from termhouse.llm.page_tree import Shape
+import numpy as np
 
-# Longer lists of children are aligned stretch by stretch, which keeps the work linear in them.
-_STRETCH = 64
+from termhouse.llm.page_tree import Shape
 
 
 class Matching(NamedTuple):
@@ -21,40 +22,97 @@ class Matching(NamedTuple):
     children: tuple[tuple[int, int, "Matching"], ...] = ()
 
 
+_Known = dict[Shape, dict[Shape, Matching]]
+
+
 @lru_cache(maxsize=4096)
 def match_trees(one: Shape, other: Shape) -> Matching:
     """The best matching of two trees. Pages of a site repeat their shapes, so it is remembered."""
-    (label, children), (other_label, other_children) = one, other
-    if label != other_label:
+    if one[0] != other[0]:
         return Matching(0)
-    pairs = []
-    for start in range(0, min(len(children), len(other_children)), _STRETCH):
-        stretch = slice(start, start + _STRETCH)
-        aligned = _align(children[stretch], other_children[stretch])
-        pairs += [(start + left, start + right, below) for left, right, below in aligned]
-    return Matching(1 + sum(below.size for _, _, below in pairs), tuple(pairs))
+    # Unfinished matchings wait in a list, as pages can nest more deeply than Python's calls.
+    known: _Known = defaultdict(dict)
+    unfinished = [_match(one, other, known)]
+    while unfinished:
+        if (pair := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        elif pair[1] not in known[pair[0]]:
+            unfinished.append(_match(*pair, known))
+    return known[one][other]
 
 
 def tree_size(shape: Shape) -> int:
     """The number of nodes."""
-    return 1 + sum(map(tree_size, shape[1]))
-
-
-def _align(lefts: Sequence[Shape], rights: Sequence[Shape]) -> Iterator[tuple[int, int, Matching]]:
-    matchings = [[match_trees(left, right) for right in rights] for left in lefts]
-    best = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
-    for left in reversed(range(len(lefts))):
-        for right in reversed(range(len(rights))):
-            paired = matchings[left][right].size + best[left + 1][right + 1]
-            best[left][right] = max(paired, best[left + 1][right], best[left][right + 1])
-
-    left = right = 0
-    while best[left][right]:
-        matching = matchings[left][right]
-        if matching.size and best[left][right] == matching.size + best[left + 1][right + 1]:
-            yield left, right, matching
-            left, right = left + 1, right + 1
-        elif best[left][right] == best[left + 1][right]:
-            left += 1
-        else:
+    nodes = [shape]
+    for _, children in nodes:
+        nodes += children
+    return len(nodes)
+
+
+def _match(one: Shape, other: Shape, known: _Known) -> Iterator[tuple[Shape, Shape]]:
+    """Make the matching of two like-labelled trees known, yielding the pairs that it waits for."""
+    (_, lefts), (_, rights) = one, other
+    pairs = []
+    # Leading children of the same shape can find no better partners.
+    for left, right in zip(lefts, rights):
+        if left is not right:
+            break
+        yield left, right
+        pairs.append((len(pairs), len(pairs), known[left][right]))
+
+    same = len(pairs)
+    if (lefts := lefts[same:]) and (rights := rights[same:]):
+        by_label = defaultdict(set)
+        for right in rights:
+            by_label[right[0]].add(right)
+        yield from ((left, right) for left in set(lefts) for right in by_label[left[0]])
+        aligned = _align(lefts, rights, known)
+        pairs += [(same + left, same + right, below) for left, right, below in aligned]
+    known[one][other] = Matching(1 + sum(below.size for _, _, below in pairs), tuple(pairs))
+
+
+def _align(
+    lefts: Sequence[Shape], rights: Sequence[Shape], known: _Known
+) -> Iterator[tuple[int, int, Matching]]:
+    right = 0
+    for left, (best, following) in enumerate(_best_sizes(lefts, rights, known)):
+        while best[right]:
+            matching = known[lefts[left]].get(rights[right])
+            if matching and best[right] == matching.size + following[right + 1]:
+                yield left, right, matching
+                right += 1
+                break
+            if best[right] == following[right]:
+                break
             right += 1
+
+
+def _best_sizes(
+    lefts: Sequence[Shape], rights: Sequence[Shape], known: _Known
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each left child and the next, the most nodes that match from it and each right child on.
+
+    The table is filled backwards and read forwards. To save memory, only every so many rows are
+    kept, and those between are computed again.
+    """
+    numbers: dict[Shape, int] = {}
+    kinds = np.array([numbers.setdefault(right, len(numbers)) for right in rights])
+    step = isqrt(len(lefts)) + 1
+
+    def rows(start: int, last: np.ndarray) -> list[np.ndarray]:
+        table = [last]
+        for left in reversed(lefts[start : start + step]):
+            sizes, best = np.zeros(len(numbers), np.int32), table[-1].copy()
+            for right in known[left].keys() & numbers.keys():
+                sizes[numbers[right]] = known[left][right].size
+            np.maximum(best[:-1], sizes[kinds] + best[1:], out=best[:-1])
+            table.append(np.maximum.accumulate(best[::-1])[::-1])
+        return table[::-1]
+
+    starts = range(0, len(lefts), step)
+    kept = [np.zeros(len(rights) + 1, np.int32)]
+    for start in reversed(starts[1:]):
+        kept.append(rows(start, kept[-1])[0])
+    for start in starts:
+        table = rows(start, kept.pop())
+        yield from zip(table, table[1:])

@@ -24,21 +24,25 @@ _PARTS_OF_PROSE = {"dl", "figure", "ol", "table", "ul"}
 _UNNAMED_LABELS = {"div", "td"}
 _DECLARED_BONUS = 3
 
-Slot = tuple
+Slot = int
 
 
 def extract_articles(pages: Sequence[Page]) -> list[str]:
     """The article of each of some pages of one site."""
     layouts: list[Shape] = []
-    slots = [_slots(page.root, layouts) for page in pages]
+    numbers: dict[tuple, Slot] = {}
+    slots = [_slots(page.root, layouts, numbers) for page in pages]
     # Copies of a page say nothing about what is constant.
     witnesses = {tuple(block.text for block in page.blocks): n for n, page in enumerate(pages)}
     wrapper = _Wrapper([(pages[number], slots[number]) for number in witnesses.values()])
     return [wrapper.article(page, slot_of) for page, slot_of in zip(pages, slots)]
 
 
-def _slots(root: Box, layouts: list[Shape]) -> dict[Box, Slot]:
-    """Align a page with the first layout that it resembles, or let it found a new one."""
+def _slots(root: Box, layouts: list[Shape], numbers: dict[tuple, Slot]) -> dict[Box, Slot]:
+    """Align a page with the first layout that it resembles, or let it found a new one.
+
+    ``numbers`` holds every slot so far, by its parent's slot and the step from there.
+    """
     shape = root.shape()
 
     def resembles(layout: Shape) -> bool:
@@ -49,17 +53,16 @@ def _slots(root: Box, layouts: list[Shape]) -> dict[Box, Slot]:
     if number == len(layouts):
         layouts.append(shape)
     slot_of = {}
-
-    def place(box: Box, slot: Slot, matching: Matching) -> None:
-        slot_of[box] = slot
+    waiting = [(root, (None, number), match_trees(shape, layouts[number]))]
+    while waiting:
+        box, place, matching = waiting.pop()
+        slot = slot_of[box] = numbers.setdefault(place, len(numbers))
         partners = {own: (theirs, below) for own, theirs, below in matching.children}
         extras: Counter[str] = Counter()
         for own, child in enumerate(box.children):
             extras[child.label] += own not in partners
             step, below = partners.get(own, ((child.label, extras[child.label]), Matching(0)))
-            place(child, (*slot, step), below)
-
-    place(root, (number,), match_trees(shape, layouts[number]))
+            waiting.append((child, (slot, step), below))
     return slot_of
 
 
@@ -170,15 +173,18 @@ class _Wrapper:
     def _main_box(self, page: Page, slot_of: dict[Box, Slot]) -> Box:
         """The box whose slot has most varying prose, counting half of its children's."""
         scores: Counter[Box] = Counter()
+        holders: dict[Box | None, tuple[Box, ...]] = {None: ()}
+        for box in page.root.descent():
+            outer = holders[box.parent]
+            holders[box] = outer if box.tag in _PARTS_OF_PROSE else (box, *outer[:1])
         for box in dict.fromkeys(block.box for block in page.blocks):
             prose = sum(seen.prose for seen in self._fields[slot_of[box]].values())
-            holders = (outer for outer in box.lineage() if outer.tag not in _PARTS_OF_PROSE)
-            for holder, share in zip(holders, (1, 0.5)):
+            for holder, share in zip(holders[box], (1, 0.5)):
                 scores[holder] += share * prose
         headed = {block.box for block in page.blocks if block.is_headline}
 
         def merit(box: Box) -> tuple[float, bool]:
-            is_declared = box in headed or any(outer.tag == "article" for outer in box.lineage())
+            is_declared = box in headed or box.article is not None
             return scores[box] * (_DECLARED_BONUS if is_declared else 1), is_declared
 
         return max(scores, key=merit)
@@ -189,14 +195,16 @@ def _blocks_around(main: Box, blocks: list[Block]) -> list[Block]:
 
     If they have no headline, one that stands just outside them starts the article.
     """
-    top = next((box for box in main.lineage() if box.tag == "article"), main)
+    top = main.article or main
     parts = {top}
     if top.parent and top.tag != "article" and top.label not in _UNNAMED_LABELS:
         parts = {box for box in top.parent.children if box.label == top.label}
-    inside = [n for n, block in enumerate(blocks) if not parts.isdisjoint(block.box.lineage())]
+    within = {box for part in parts for box in part.descent()}
+    inside = [n for n, block in enumerate(blocks) if block.box in within]
 
     start = inside[0]
-    if not any(blocks[n].is_headline for n in inside):
+    if top.parent and not any(blocks[n].is_headline for n in inside):
+        nearby = set(top.parent.descent())
         headlines = (n for n in reversed(range(start)) if blocks[n].is_headline)
-        start = next((n for n in headlines if top.parent in blocks[n].box.lineage()), start)
+        start = next((n for n in headlines if blocks[n].box in nearby), start)
     return [blocks[n] for n in (*range(start, inside[0]), *inside)]

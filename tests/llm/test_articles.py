@@ -49,6 +49,21 @@ def test_matching_is_top_down_and_keeps_the_order_of_siblings():
     assert match_trees(one, tree("s", "a")).size == 0
 
 
+def test_long_lists_of_children_are_aligned_whole():
+    children = tuple((f"c{n}", ()) for n in range(150))
+    matching = match_trees(("r", children), ("r", (("extra", ()),) * 70 + children))
+    assert [pair[:2] for pair in matching.children] == [(n, n + 70) for n in range(150)]
+
+
+@pytest.mark.parametrize("depth", [64, 3000])
+def test_furniture_and_template_are_cut_at_any_depth(depth):
+    marked = "<nav>Menu</nav><article><p>a<div class=comments>b</div></article><footer>c"
+    assert extracted("<div>" * depth + marked) == ["a"]
+    assert extracted("<p class=advert>b" + "<span>" * depth + "<p>a") == ["a"]
+    pages = ["<div>" * depth + unmarked_page(number) for number in range(1, 7)]
+    assert extracted(*pages) == [article(number) for number in range(1, 7)]
+
+
 def test_a_template_without_telling_markup_is_induced():
     pages = [unmarked_page(number) for number in range(1, 7)]
     assert extracted(*pages) == [article(number) for number in range(1, 7)]
