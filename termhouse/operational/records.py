@@ -200,7 +200,8 @@ class CleanFeeds(Records):
         return cleaning.of_known_users(self.events(since), self.users)
 
     def of_users(self, summaries: DataFrame) -> DataFrame:
-        return summaries.join(self.users.select("tg_id"), "tg_id", "semi")
+        # Spark would move a semi join ahead of the aggregate, and shuffle every row by its account.
+        return summaries.join(self.users.select("tg_id"), "tg_id")
 
 
 class StoredRecords(Records):
