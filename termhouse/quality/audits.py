@@ -105,7 +105,10 @@ def dangling_values(feeds: CleanFeeds, settings: RunSettings) -> DataFrame:
     actions, lessons = feeds.raw(ACTION_FEED), feeds.raw(LESSON_FEED)
 
     def absent(rows: DataFrame, parents: DataFrame, *key: str) -> DataFrame:
-        return _counted(rows, *key).join(parents, list(key), "anti")
+        # Spark would move an anti join ahead of the count, and shuffle every row by its value.
+        known = parents.select(*key, F.lit(True).alias("known"))
+        counts = _counted(rows, *key).join(known, list(key), "left")
+        return counts.where("known IS NULL").drop("known")
 
     def undated(rows: DataFrame, time: str) -> DataFrame:
         outside = rows.where(~settings.in_calendar(time))

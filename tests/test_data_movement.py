@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from termhouse.learning import queries as learning
+from termhouse.quality import queries as quality
 from tests import campus
 from tests.support import session_settings, write_tables
 
@@ -53,3 +54,8 @@ def the_plan(plans, *words):
 def test_segments_sum_up_the_log_before_meeting_users(spark, folder, plans):
     result = learning.segment_users(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_references_are_counted_before_meeting_users(spark, folder, plans):
+    result = quality.check_references(spark, folder)
+    assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
