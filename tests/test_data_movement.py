@@ -59,3 +59,8 @@ def test_segments_sum_up_the_log_before_meeting_users(spark, folder, plans):
 def test_references_are_counted_before_meeting_users(spark, folder, plans):
     result = quality.check_references(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_inactivity_sums_up_the_log_before_meeting_users(spark, folder, plans):
+    result = learning.predict_inactive_users(spark, folder)
+    assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
