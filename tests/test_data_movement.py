@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
 from termhouse.quality import queries as quality
 from tests import campus
@@ -64,3 +65,8 @@ def test_references_are_counted_before_meeting_users(spark, folder, plans):
 def test_inactivity_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = learning.predict_inactive_users(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_retention_sums_up_the_log_before_meeting_users(spark, folder, plans):
+    result = analytics.cohort_retention(spark, folder)
+    assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
