@@ -75,3 +75,8 @@ def test_retention_sums_up_the_log_before_meeting_users(spark, folder, plans):
 def test_rolling_counts_sum_up_the_log_before_meeting_users(spark, folder, plans):
     result = analytics.rolling_active_users(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_sketches_sum_up_the_log_before_meeting_users(spark, folder, plans):
+    result = analytics.approx_active_users(spark, folder)
+    assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
