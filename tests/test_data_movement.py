@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
 from termhouse.quality import queries as quality
+from termhouse.warehouse import queries as warehouse
 from tests import campus
 from tests.support import session_settings, write_tables
 
@@ -80,3 +81,8 @@ def test_rolling_counts_sum_up_the_log_before_meeting_users(spark, folder, plans
 def test_sketches_sum_up_the_log_before_meeting_users(spark, folder, plans):
     result = analytics.approx_active_users(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_the_calendar_sums_up_the_log_before_meeting_users(spark, folder, plans):
+    result = warehouse.dim_date(spark, folder)
+    assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
