@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from termhouse.sources.folders import Folder
 
+# Parquet's second version stores ascending ids and times as their differences.
+COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _SETUP = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders that ``materialise`` has made in this process: the only ones that ``release`` removes.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from termhouse.model.table import RETIRED_SUFFIX, IntegrityError, Table
 from termhouse.operators.joins import lookup
 from termhouse.sources.folders import Folder
-from termhouse.sources.scratch import new_folder
+from termhouse.sources.scratch import COMPACT_FILES, new_folder
 
 WHOLE = "all"
 
@@ -196,7 +196,7 @@ class Transaction(Snapshot):
         measures = [f"coalesce(max({table.serial or 0}), 0) AS largest_id"]
         measures += [f"count_if(NOT ({sql})) AS {name}" for name, sql in table.row_checks.items()]
         observation = Observation()
-        writer = rows.observe(observation, *map(F.expr, measures)).write
+        writer = rows.observe(observation, *map(F.expr, measures)).write.options(**COMPACT_FILES)
 
         if table.dated_by:
             name = f"{table.name}/{uuid4().hex}"

@@ -1,7 +1,9 @@
 """The large tables are shuffled, sorted and written no more than their jobs need."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -58,6 +60,12 @@ def test_segments_sum_up_the_log_before_meeting_users(spark, folder, plans):
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
 
 
+def test_stored_ids_and_times_are_packed_as_differences(loaded):
+    file = next(Path(loaded.folder.path("user_actions")).rglob("*.parquet"))
+    ids = pq.read_metadata(file).row_group(0).column(0)
+    assert ids.compression == "ZSTD" and "DELTA_BINARY_PACKED" in ids.encodings
+
+
 def test_references_are_counted_before_meeting_users(spark, folder, plans):
     result = quality.check_references(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
