@@ -92,7 +92,7 @@ def _erase_from(tx: Transaction, before: Snapshot, table: Table, accounts: DataF
     if rows(None, "semi").isEmpty() and not before.parts(table.retired):
         return False
     if table.dated_by:
-        tx.replace(table, rows(None, "anti"))
+        tx.replace(table, rows(None, "anti"), in_bulk=True)
     else:
         for part in before.parts(table):
             tx.replace_part(table, rows([part], "anti"), part)

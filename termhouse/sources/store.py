@@ -155,15 +155,21 @@ class Transaction(Snapshot):
         self.append(table.retired, hit.withColumn("day", table.day) if table.dated_by else hit)
 
     def append(
-        self, table: Table, rows: DataFrame, part: str = WHOLE, by_day: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        part: str = WHOLE,
+        by_day: bool = False,
+        in_bulk: bool = False,
     ) -> None:
         """Add rows: to their periods if the table is dated, and else to ``part``.
 
         ``by_day`` gives each day of a dated table a folder of its own within its period.
+        ``in_bulk`` says that each task has rows enough for a file per week, so none is shuffled.
         """
         if table.columns:
             rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
-        written, largest_id = self._write(table, rows, part, by_day)
+        written, largest_id = self._write(table, rows, part, by_day, in_bulk)
         parts = dict(self.state(table).parts) if self.has(table) else {}
         for name, label in written.items():
             parts[label] = [*parts.get(label, []), name]
@@ -171,10 +177,16 @@ class Transaction(Snapshot):
         next_id = max(self.next_id(table), largest_id + 1)
         self.tables[table.name] = TableState(schema, self.run, next_id, parts)
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        in_bulk: bool = False,
+    ) -> None:
         """Put ``rows`` in place of the whole table, or of only the periods named as ``parts``."""
         self._forget(table, self.parts(table) if parts is None else parts)
-        self.append(table, rows)
+        self.append(table, rows, in_bulk=in_bulk)
 
     def replace_part(self, table: Table, rows: DataFrame, part: str, by_day: bool = False) -> None:
         """Put ``rows`` in place of one named part, such as the report of one date."""
@@ -188,11 +200,11 @@ class Transaction(Snapshot):
             self.tables[held.name] = replace(state, parts=kept)
 
     def _write(
-        self, table: Table, rows: DataFrame, part: str, by_day: bool
+        self, table: Table, rows: DataFrame, part: str, by_day: bool, in_bulk: bool
     ) -> tuple[dict[str, str], int]:
         """Write new files, checking every row. Returns each folder's part, and the largest id."""
         if table.dated_by:
-            rows = _in_periods(table, rows, by_day)
+            rows = _in_periods(table, rows, by_day, in_bulk)
         measures = [f"coalesce(max({table.serial or 0}), 0) AS largest_id"]
         measures += [f"count_if(NOT ({sql})) AS {name}" for name, sql in table.row_checks.items()]
         observation = Observation()
@@ -295,7 +307,7 @@ def filed_day(folder: str) -> str | None:
     return folder.partition(f"/{_DAY_FOLDER}=")[2] or None
 
 
-def _in_periods(table: Table, rows: DataFrame, by_day: bool) -> DataFrame:
+def _in_periods(table: Table, rows: DataFrame, by_day: bool, in_bulk: bool) -> DataFrame:
     """Add the ``period`` that each row is filed under.
 
     Months are few, so every task writes its own share of each and nothing is shuffled. Weeks or
@@ -304,7 +316,7 @@ def _in_periods(table: Table, rows: DataFrame, by_day: bool) -> DataFrame:
     dated = rows.withColumn("period", F.trunc(table.day, table.period))
     if by_day:
         return dated.withColumn(_DAY_FOLDER, table.day).hint("rebalance", _DAY_FOLDER)
-    return dated.hint("rebalance", "period") if table.period == "week" else dated
+    return dated.hint("rebalance", "period") if table.period == "week" and not in_bulk else dated
 
 
 def _address() -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
+from termhouse.plans.erasure import erase
 from termhouse.quality import queries as quality
 from termhouse.warehouse import queries as warehouse
 from tests import campus
-from tests.support import session_settings, write_tables
+from tests.support import frame, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,13 @@ def test_stored_ids_and_times_are_packed_as_differences(loaded):
     assert ids.compression == "ZSTD" and "DELTA_BINARY_PACKED" in ids.encodings
 
 
+def test_erasure_rewrites_the_activity_fact_without_a_shuffle(spark, loaded, plans):
+    requests = frame(spark, "delete_requests", [(1, "user", 1, None, None, None, None)])
+    erase(loaded, requests, campus.SETTINGS)
+    [plan] = [plan for plan in plans if "/fact_user_actions/" in plan.splitlines()[0]]
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_references_are_counted_before_meeting_users(spark, folder, plans):
     result = quality.check_references(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
