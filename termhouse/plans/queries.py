@@ -31,7 +31,8 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = ParquetInputs(spark, data_dir)
     export = new_folder(spark, "export")
-    run_together(spark, [partial(export_csv, inputs[feed.table], feed, export) for feed in FEEDS])
+    exports = [partial(export_csv, inputs[feed.table], feed, export, gzip=True) for feed in FEEDS]
+    run_together(spark, exports)
     loaded = bootstrap(scratch_store(spark), CsvInputs(spark, export), DEFAULT_RUN)
     return inventory(loaded).select("table_name", "layer", "row_count")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termhouse.functions.columns import quotient
 from termhouse.functions.csv_text import is_whole_record, split_record, unquote
 from termhouse.operators.joins import lookup
-from termhouse.sources.scratch import materialise, measured
+from termhouse.sources.scratch import COMPACT_FILES, materialise, measured
 
 _LINES_PER_CHUNK = 1024
 _CHUNK = ("path", "block", "chunk")
@@ -24,7 +24,7 @@ def read_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     An unquoted empty field is null, and empty lines between records are skipped. A record of the
     wrong width or with broken quoting fails the job that reads the result. Files are read once.
     """
-    lines = materialise(_split_lines(spark, path, names))
+    lines = materialise(_split_lines(spark, path, names), **COMPACT_FILES)
     irregular, parts = measured(materialise, _irregular_lines(lines, names), F.count("span"))
 
     # Irregular lines are blanked rather than dropped, as Spark would move checks ahead of a drop.

@@ -29,6 +29,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP_FILES = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 class SchemaMismatchError(ValueError):
@@ -99,11 +100,15 @@ def _converted(feed: Feed, field: Field) -> Column:
     return F.when(text.isNotNull(), F.coalesce(typed_value(text, field), F.raise_error(complaint)))
 
 
-def export_csv(rows: DataFrame, feed: Feed, folder: str) -> None:
-    """Write a raw table so that ``CsvInputs`` reads back exactly its values."""
+def export_csv(rows: DataFrame, feed: Feed, folder: str, gzip: bool = False) -> None:
+    """Write a raw table so that ``CsvInputs`` reads back exactly its values.
+
+    Tasks cannot share a ``gzip`` file, so a large table then becomes many short ones.
+    """
     names = [field.name for field in feed.all_fields if field.name in rows.columns]
     as_text = rows.select(*[F.col(name).cast("string") for name in names])
-    as_text.write.options(**_CSV_DIALECT).csv(export_paths(folder)[feed.name])
+    options = _CSV_DIALECT | _GZIP_FILES if gzip else _CSV_DIALECT
+    as_text.write.options(**options).csv(export_paths(folder)[feed.name])
 
 
 def conform(rows: DataFrame, feed: Feed, settings: RunSettings) -> DataFrame:

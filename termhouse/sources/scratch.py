@@ -58,15 +58,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table.
+def materialise(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table written with any given ``options``.
 
     Unlike a checkpoint, the result has a measured size, so joins on it are planned well and the
     size estimates of an iteration do not compound.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     kept = spark.read.schema(rows.schema).parquet(folder)
     _MADE[kept] = folder
     _STEPS.get([]).append(kept)

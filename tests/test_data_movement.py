@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
 from termhouse.plans.erasure import erase
+from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
 from termhouse.warehouse import queries as warehouse
 from tests import campus
@@ -74,6 +75,13 @@ def test_erasure_rewrites_the_activity_fact_without_a_shuffle(spark, loaded, pla
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_bootstrap_exports_its_feeds_compressed(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("termhouse.plans.queries.new_folder", lambda *_: str(tmp_path))
+    counts = dict(bootstrap_warehouse(spark, folder).select("table_name", "row_count").collect())
+    assert (counts["users"], counts["lessons"], counts["user_actions"]) == (4, 6, 5)
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {".gz"}
+
+
 def test_references_are_counted_before_meeting_users(spark, folder, plans):
     result = quality.check_references(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
