@@ -35,6 +35,14 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
     return survivors.select(*[c if c in key else f"survivor.{c}" for c in rows.columns])
 
 
+def count_few_distinct(value: ColumnOrName) -> Column:
+    """Aggregate: ``count_distinct``, for groups whose distinct values fit in memory.
+
+    It is as exact, but takes one shuffle instead of two, and several such counts copy no row.
+    """
+    return F.size(F.collect_set(value)).cast("bigint")
+
+
 def conflicting_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """All rows of the keys whose rows do not all agree in ``values``.
 

@@ -21,6 +21,7 @@ from termhouse.model.warehouse import (
     FACT_USER_ACTIONS,
 )
 from termhouse.operational.records import Records
+from termhouse.operators.grouping import count_few_distinct
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.session import run_together
@@ -128,7 +129,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
         actions.alias("total_actions"),
         F.when(action_type == "COMMAND", actions).otherwise(0).alias("total_commands"),
         F.when(action_type == "API_CALL", actions).otherwise(0).alias("total_api_calls"),
-        F.count_distinct(command).alias("unique_commands_used"),
+        count_few_distinct(command).alias("unique_commands_used"),
         minutes.alias("session_duration_minutes"),
     )
 
@@ -143,7 +144,7 @@ def build_activity_facts(tx: Transaction, records: Records, settings: RunSetting
     def write_facts() -> None:
         events = records.events().where(settings.in_calendar("action_ts"))
         facts = stamped(lookup(daily_activity(events), current_users(tx), ["tg_id"]), settings)
-        tx.replace(FACT_USER_ACTIONS, with_stable_keys(tx, FACT_USER_ACTIONS, facts))
+        tx.replace(FACT_USER_ACTIONS, with_stable_keys(tx, FACT_USER_ACTIONS, facts), in_bulk=True)
 
     def set_aside() -> None:
         actions = records.actions().select(*EVENT, "command_name")

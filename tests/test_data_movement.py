@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
+from termhouse.model.warehouse import FACT_USER_ACTIONS
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
 from termhouse.warehouse import queries as warehouse
+from termhouse.warehouse.star import build_facts_and_rollups
 from tests import campus
 from tests.support import frame, session_settings, write_tables
 
@@ -87,6 +89,12 @@ def test_references_are_counted_before_meeting_users(spark, folder, plans):
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
 
 
+def test_the_activity_fact_is_built_in_one_shuffle(loaded, plans):
+    with loaded.transaction() as tx:
+        build_facts_and_rollups(tx, campus.SETTINGS, [FACT_USER_ACTIONS])
+    assert the_plan(plans, "unique_commands_used").count("Exchange hashpartitioning") == 1
+
+
 def test_inactivity_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = learning.predict_inactive_users(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
