@@ -17,6 +17,7 @@ from termhouse.model.warehouse import (
     FACT_USER_ACTIONS,
 )
 from termhouse.operational.records import Records
+from termhouse.operators.grouping import count_few_distinct
 from termhouse.operators.joins import lookup
 from termhouse.settings import RunSettings
 from termhouse.sources.scratch import checkpoint
@@ -55,8 +56,8 @@ def weekly_teaching(attended: DataFrame) -> DataFrame:
         F.count_if(lesson_type == "PRACTICE").alias("total_practices"),
         F.count_if(lesson_type == "LAB").alias("total_labs"),
         F.count_if(lesson_type == "SEMINAR").alias("total_seminars"),
-        F.count_distinct("subject_key").alias("unique_subjects"),
-        F.count_distinct("auditorium_key").alias("unique_auditoriums"),
+        count_few_distinct("subject_key").alias("unique_subjects"),
+        count_few_distinct("auditorium_key").alias("unique_auditoriums"),
         F.round(mean_students, 2).alias("avg_students_per_lesson"),
     )
 

@@ -14,6 +14,7 @@ from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
 from termhouse.warehouse import queries as warehouse
+from termhouse.warehouse.rollups import build_weekly_rollup
 from termhouse.warehouse.star import build_facts_and_rollups
 from tests import campus
 from tests.support import frame, session_settings, write_tables
@@ -100,6 +101,12 @@ def test_inactivity_sums_up_the_log_before_meeting_users(spark, folder, plans):
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
 
 
+def test_the_weekly_rollup_copies_no_row_for_its_distinct_counts(loaded, plans):
+    with loaded.transaction() as tx:
+        build_weekly_rollup(tx, campus.SETTINGS)
+    assert "Expand" not in the_plan(plans, "unique_subjects")
+
+
 def test_retention_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = analytics.cohort_retention(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
