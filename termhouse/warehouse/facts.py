@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.dates import date_key, rounded_minutes
 from termhouse.model.feeds import EVENT, ROOM
-from termhouse.model.operational import USER_ACTIONS
+from termhouse.model.operational import GROUP_LESSON, GROUPS, LESSONS, USER_ACTIONS
 from termhouse.model.table import Table
 from termhouse.model.warehouse import (
     ACTIVITY_JOURNAL,
@@ -20,14 +20,14 @@ from termhouse.model.warehouse import (
     FACT_LESSONS,
     FACT_USER_ACTIONS,
 )
-from termhouse.operational.records import Records
+from termhouse.operational.records import Records, StoredRecords
 from termhouse.operators.grouping import count_few_distinct
 from termhouse.operators.joins import lookup
 from termhouse.operators.keys import with_sparse_keys
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
 from termhouse.sources.merges import not_stored, with_stable_keys
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.scratch import checkpoint, materialise, release
 from termhouse.sources.store import Snapshot, Transaction
 from termhouse.warehouse.dimensions import (
     current_users,
@@ -61,16 +61,41 @@ def keyed_timetable(snapshot: Snapshot, records: Records, settings: RunSettings)
 
     A row with a null ``group_key`` stands for no group. Lessons without a slot are left out.
     """
-    rows = records.timetable_rows.where("lesson_number IS NOT NULL")
-    rows = rows.where(settings.in_calendar("lesson_date"))
-    groups = group_keys(snapshot).join(records.headcounts, "group_name", "left")
-    rows = lookup(rows, groups, ["group_name"], "left")
+    rows = lookup(records.timetable_rows, _sized_groups(snapshot, records), ["group_name"], "left")
+    keyed = _with_dimension_keys(snapshot, rows, settings)
+    return keyed.select(*FACT_LESSONS.key, "group_key", "students").distinct()
+
+
+def stored_timetable(snapshot: Snapshot, settings: RunSettings) -> DataFrame:
+    """The ``keyed_timetable`` of the stored tables, computed once.
+
+    Lessons get their keys before they meet their groups, so no name is shuffled once per group.
+    """
+    lessons = _with_dimension_keys(snapshot, snapshot.read(LESSONS), settings)
+    group_ids = snapshot.read(GROUPS).toDF("group_id", "group_name")
+    sized = _sized_groups(snapshot, StoredRecords(snapshot))
+    groups = materialise(group_ids.join(sized, "group_name").drop("group_name"))
+    links = lookup(snapshot.read(GROUP_LESSON), groups, ["group_id"], "left")
+    rows = lessons.withColumnRenamed("id", "lesson_id").join(links, "lesson_id", "left")
+    # Keeping a lesson's rows together lets the tasks that sum them up send on a single one.
+    narrow = rows.select(*FACT_LESSONS.key, "group_key", "students")
+    timetable = checkpoint(narrow.repartition(*FACT_LESSONS.key).distinct())
+    release(groups)
+    return timetable
+
+
+def _sized_groups(snapshot: Snapshot, records: Records) -> DataFrame:
+    return group_keys(snapshot).join(records.headcounts, "group_name", "left")
+
+
+def _with_dimension_keys(snapshot: Snapshot, rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """The lessons that have a slot and a day of the calendar, with the columns of a fact's key."""
+    rows = rows.where("lesson_number IS NOT NULL").where(settings.in_calendar("lesson_date"))
     # Outer joins: a member that a dimension lacks fails the fact's checks instead of vanishing.
     for dimension in _LESSON_DIMENSIONS:
         keys = snapshot.read(dimension).select(*dimension.key, dimension.serial)
         rows = lookup(rows, keys, dimension.key, "left")
-    dated = rows.withColumn("date_key", date_key("lesson_date"))
-    return dated.select(*FACT_LESSONS.key, "group_key", "students").distinct()
+    return rows.withColumn("date_key", date_key("lesson_date"))
 
 
 def lesson_measures(timetable: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from termhouse.operators.grouping import count_of, union_all
 from termhouse.operators.integrity import verify_keys
 from termhouse.session import run_together
 from termhouse.settings import RunSettings
-from termhouse.sources.scratch import checkpoint
 from termhouse.sources.store import Snapshot, TableStore, Transaction
 from termhouse.warehouse.dimensions import build_dimensions
 from termhouse.warehouse.facts import (
@@ -33,7 +32,7 @@ from termhouse.warehouse.facts import (
     build_activity_facts,
     build_bridge,
     build_lesson_facts,
-    keyed_timetable,
+    stored_timetable,
 )
 from termhouse.warehouse.refresh import catch_up_with_log
 from termhouse.warehouse.rollups import build_monthly_rollup, build_weekly_rollup
@@ -97,7 +96,7 @@ def build_facts_and_rollups(
 ) -> None:
     """Rebuild some of the two facts, the bridge and the two rollups on the stored dimensions."""
     records = StoredRecords(tx.frozen())
-    timetable = cache(lambda: checkpoint(keyed_timetable(tx, records, settings)))
+    timetable = cache(partial(stored_timetable, tx, settings))
     builds = {
         FACT_LESSONS: lambda: build_lesson_facts(tx, records, timetable(), settings),
         BRIDGE_GROUP_LESSON: lambda: build_bridge(tx, timetable()),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
-from termhouse.model.warehouse import FACT_USER_ACTIONS
+from termhouse.model.warehouse import FACT_LESSONS, FACT_USER_ACTIONS
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
@@ -17,7 +17,7 @@ from termhouse.warehouse import queries as warehouse
 from termhouse.warehouse.rollups import build_weekly_rollup
 from termhouse.warehouse.star import build_facts_and_rollups
 from tests import campus
-from tests.support import frame, session_settings, write_tables
+from tests.support import frame, rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +107,14 @@ def test_the_weekly_rollup_copies_no_row_for_its_distinct_counts(loaded, plans):
     assert "Expand" not in the_plan(plans, "unique_subjects")
 
 
+def test_lessons_get_their_keys_before_they_are_copied_for_their_groups(loaded, plans):
+    with loaded.transaction() as tx:
+        before = rows_of(tx.read(FACT_LESSONS))
+        build_facts_and_rollups(tx, campus.SETTINGS, [FACT_LESSONS])
+    assert rows_of(loaded.read(FACT_LESSONS)) == before
+    assert the_plan(plans, "checkpoint\n").count("/lessons/") == 1
+
+
 def test_retention_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = analytics.cohort_retention(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
