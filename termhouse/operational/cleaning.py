@@ -5,7 +5,7 @@ Every ``rejected_...`` function returns feed rows as they were delivered, with a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions.columns import matches
@@ -32,6 +32,8 @@ MALFORMED_PAYLOAD = "malformed metadata"
 # Only such a timetable row says that its group attends its lesson.
 LINKABLE = "lesson_type IS NOT NULL AND lesson_number IS NOT NULL"
 
+_VERSION_ORDER = ("command_name", "metadata", "reason")
+
 
 def _slot_requirements() -> Requirements:
     return present(SLOT_FEED.required) | {
@@ -175,8 +177,27 @@ def sound_events(rows: DataFrame, rejects: DataFrame, first_by: Sequence[str] =
     Those rows enter the aggregation again and win against their unmarked twins, so no payload is
     judged a second time and nothing is joined.
     """
-    order = [*first_by, "command_name", "metadata", "reason"]
+    order = [*first_by, *_VERSION_ORDER]
+    versions = event_versions(rows, rejects, first_by)
+    return _without_marked_payloads(keep_first(versions, EVENT_BY_TIME, order))
+
+
+def event_versions(rows: DataFrame, rejects: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The ``action_rows``, and again with a ``reason`` those that ``rejects`` call malformed."""
     marked = union_all([rows, rejects.where(F.col("reason") == MALFORMED_PAYLOAD)])
-    events = keep_first(marked.select(*EVENT_BY_TIME, *order), EVENT_BY_TIME, order)
+    return marked.select(*EVENT_BY_TIME, *also, *_VERSION_ORDER)
+
+
+def first_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``sound_events`` of ``event_versions`` that are partitioned by the event's ``key``.
+
+    With nothing to combine ahead of a shuffle, one sort is cheaper than an aggregate.
+    """
+    in_order = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, _VERSION_ORDER))
+    firsts = versions.withColumn("_place", F.row_number().over(in_order)).where("_place = 1")
+    return _without_marked_payloads(firsts.drop("_place"))
+
+
+def _without_marked_payloads(events: DataFrame) -> DataFrame:
     payload = F.when(F.isnull("reason"), F.col("metadata"))
     return events.withColumn("metadata", payload).drop("reason")

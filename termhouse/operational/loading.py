@@ -4,7 +4,7 @@ A load adds only the rows whose key is new and continues the table's ids. A full
 the same load into tables that were emptied first.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,7 @@ from termhouse.operators.grouping import count_of, union_all
 from termhouse.operators.integrity import Reader, verify_keys
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows
+from termhouse.operators.sizing import tasks_for
 from termhouse.session import run_together
 from termhouse.sources.merges import insert_missing, new_rows, with_stored
 from termhouse.sources.periods import read_touched
@@ -190,12 +191,20 @@ class _Load:
 
     def _load_actions(self) -> None:
         rows = self._feeds.action_rows()
-        events = cleaning.sound_events(rows, self._action_rejects)
-        new = new_actions(self._before, rows, events, self._after(USERS))
-        numbered = number_rows(new, USER_ACTIONS.key, "id", self._before.next_id(USER_ACTIONS))
+        versions = cleaning.event_versions(rows, self._action_rejects)
+        new = new_actions(self._before, rows, versions, self._after(USERS))
+        firsts = partial(cleaning.first_versions, key=("action_ts", "user_id", "action_type"))
+        numbered = self._numbered(USER_ACTIONS, new, firsts)
         # Later deliveries are filed by day, as the next one will search them for just a few days.
         self._tx.append(USER_ACTIONS, numbered, by_day=self._delivery != WHOLE)
 
+    def _numbered(
+        self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Merge the repeats among a table's new rows and number the rest, in one shuffle."""
+        tasks = tasks_for(self._feeds.raw(FEED_OF[table]))
+        return number_rows(rows, table.key, table.serial, self._before.next_id(table), tasks, merge)
+
 
 def _entities(feeds: CleanFeeds, table: Table) -> DataFrame:
     return getattr(feeds, _ENTITIES[table])
@@ -219,7 +228,8 @@ def new_actions(
     """Of the ``events`` made of some log ``rows``, the users' new ones, with their ``user_id``."""
     account_days = rows.select("tg_id", F.to_date("action_ts").alias("day"))
     new = without(events, read_touched(snapshot, USER_ACTIONS, account_days), EVENT_BY_TIME)
-    return lookup(new, users.selectExpr("tg_id", "id AS user_id"), ["tg_id"])
+    # A hash join holds only users in memory. A merge join would sort all of a busy account's rows.
+    return lookup(new, users.selectExpr("tg_id", "id AS user_id").hint("shuffle_hash"), ["tg_id"])
 
 
 def _rejected_rows(feeds: CleanFeeds, table: Table, parents: Reader) -> DataFrame:

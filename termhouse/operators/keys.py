@@ -1,7 +1,7 @@
 """Generated keys, without a sequence and without moving all rows to one task."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,27 @@ _POSITION_BITS = 33
 _MOST_PARTITIONS = 1_000_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    tasks: int | None = None,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Number rows from ``start`` without gaps, ascending by ``order`` with nulls last.
 
     The rows are range-partitioned on the whole of ``order``, so a hot leading value spans many
     tasks. Each task numbers its own rows, and a checkpoint fixes those numbers. The sizes of the
     partitions, counted while it is written, then shift the numbers into one run.
+
+    ``merge`` may aggregate the rows that agree in ``order`` before they are numbered. They are in
+    one task by then, so that takes no shuffle of its own.
     """
     ordering = [F.asc_nulls_last(column) for column in order]
-    ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    placed = ranged.select(F.monotonically_increasing_id().alias(name), "*")
+    ranged = rows.repartitionByRange(*([tasks] if tasks else []), *ordering)
+    in_order = merge(ranged).sortWithinPartitions(*ordering)
+    placed = in_order.select(F.monotonically_increasing_id().alias(name), "*")
 
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     room = F.lit(_MOST_PARTITIONS)

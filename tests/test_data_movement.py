@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
 from termhouse.model.warehouse import FACT_LESSONS, FACT_USER_ACTIONS
+from termhouse.operational import queries as operational
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
@@ -17,7 +18,7 @@ from termhouse.warehouse import queries as warehouse
 from termhouse.warehouse.rollups import build_weekly_rollup
 from termhouse.warehouse.star import build_facts_and_rollups
 from tests import campus
-from tests.support import frame, rows_of, session_settings, write_tables
+from tests.support import SPREAD_OUT, frame, rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +134,15 @@ def test_sketches_sum_up_the_log_before_meeting_users(spark, folder, plans):
 def test_the_calendar_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = warehouse.dim_date(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
+
+
+def test_the_log_is_shuffled_twice_and_sorted_only_in_tasks_of_bounded_size(
+    spark, folder, plans, monkeypatch
+):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    with session_settings(spark, SPREAD_OUT):
+        log = operational.load_actions(spark, folder).orderBy("tg_id", "action_type", "action_ts")
+    assert [row.id for row in log.collect()] == [1, 2, 3, 4, 5]
+    after, before = the_plan(plans, "checkpoint\n", "metadata").split("Exchange rangepartitioning")
+    assert f", {len(campus.ROWS['raw_actions'])}), REPARTITION_BY_NUM" in before
+    assert "Exchange" not in after and "Sort" not in before
