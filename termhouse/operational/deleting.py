@@ -19,6 +19,7 @@ from termhouse.model.table import ForeignKey, OnDelete, Table
 from termhouse.operators.integrity import verify_foreign_keys
 from termhouse.operators.joins import lookup, salted_lookup
 from termhouse.session import run_together
+from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import Snapshot, TableStore
 
 # For each entity of a request: its table, and the request's columns that hold that table's key.
@@ -54,14 +55,22 @@ def delete_rows(store: TableStore, targets: Mapping[Table, DataFrame]) -> Snapsh
     Survivors keep their ids, and ids are not used again.
     """
     with store.transaction() as tx:
-        survivors = _survivors(tx, targets)
+        survivors, lost_keys = _survivors(tx, targets)
         run_together(tx.spark, [partial(tx.replace, *change) for change in survivors.items()])
+        release(*lost_keys)
         verify_foreign_keys(tx.read, survivors)
     return store.snapshot()
 
 
-def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """What is left of each affected table. Parents are settled before their children."""
+def _survivors(
+    snapshot: Snapshot, targets: Mapping[Table, DataFrame]
+) -> tuple[dict[Table, DataFrame], list[DataFrame]]:
+    """What is left of each affected table, and the stored lists of deleted keys that this reads.
+
+    Parents are settled before their children. Spark knows the size of a stored list, and so does
+    not shuffle a large table to meet a short one.
+    """
+    lost_keys: list[DataFrame] = []
     deleted: dict[Table, DataFrame] = {}
     survivors: dict[Table, DataFrame] = {}
     for table in filter(snapshot.has, OPERATIONAL_TABLES):
@@ -74,7 +83,8 @@ def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[T
             causes.append("requested")
         for key in hit:
             flag = f"lost_{key.column}"
-            parents = deleted[key.parent].select(key.parent_column).toDF(key.column)
+            parents = materialise(deleted[key.parent].select(key.parent_column).toDF(key.column))
+            lost_keys.append(parents)
             # One group may hold most of the users or links, and few groups are deleted at a time.
             rows = _flagged(rows, parents, flag, salted_lookup if key.parent is GROUPS else lookup)
             if key.on_delete is OnDelete.CASCADE:
@@ -85,7 +95,7 @@ def _survivors(snapshot: Snapshot, targets: Mapping[Table, DataFrame]) -> dict[T
             goes = F.coalesce(*causes).isNotNull()
             deleted[table], rows = rows.where(goes), rows.where(~goes)
         survivors[table] = rows
-    return survivors
+    return survivors, lost_keys
 
 
 def _flagged(

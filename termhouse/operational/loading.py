@@ -41,7 +41,7 @@ from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows
 from termhouse.operators.sizing import tasks_for
 from termhouse.session import run_together
-from termhouse.sources.merges import insert_missing, new_rows, with_stored
+from termhouse.sources.merges import insert_missing, new_rows, not_stored, with_stored
 from termhouse.sources.periods import read_touched
 from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import WHOLE, Snapshot, TableStore, Transaction
@@ -178,16 +178,22 @@ class _Load:
         room_ids = self._after(AUDITORIUMS).selectExpr(*ROOM, "id AS auditorium_id")
         slots = self._after(LESSON_TIME)
         rows = cleaning.lesson_rows(self._feeds.raw(LESSON_FEED), slots, room_ids)
-        lessons = rows.select(*LESSON, "auditorium_id").distinct()
-        self._new[LESSONS] = new_rows(self._before, LESSONS, lessons)
+        attending = F.when(F.expr(cleaning.LINKABLE), F.col("group_name"))
+        rows = rows.select(*LESSON, "auditorium_id", attending.alias("group_name"))
+        new = not_stored(self._before, LESSONS, rows)
+        self._new[LESSONS] = self._numbered(LESSONS, new, _with_attending_groups)
         links = [partial(self._load_links, rows)] if GROUP_LESSON in self._tables else []
         run_together(self._tx.spark, [*links, partial(self._append, LESSONS)])
 
     def _load_links(self, rows: DataFrame) -> None:
-        attended = lookup(rows.where(cleaning.LINKABLE), self._group_ids(), ["group_name"])
-        lesson_ids = self._after(LESSONS).selectExpr(*_LESSON_BY_ROOM_ID, "id AS lesson_id")
-        links = lookup(attended, lesson_ids, _LESSON_BY_ROOM_ID, nulls_match=True)
-        insert_missing(self._tx, GROUP_LESSON, links.select(*GROUP_LESSON.key).distinct())
+        """New lessons bring their groups along, so only stored ones have to be looked up."""
+        named = self._new[LESSONS].selectExpr("id AS lesson_id", "explode(groups) AS group_name")
+        if self._before.parts(LESSONS):
+            stored = self._before.read(LESSONS).selectExpr(*_LESSON_BY_ROOM_ID, "id AS lesson_id")
+            again = lookup(rows, stored, _LESSON_BY_ROOM_ID, nulls_match=True)
+            named = named.union(again.select(*named.columns).distinct())
+        links = lookup(named, self._group_ids(), ["group_name"])
+        insert_missing(self._tx, GROUP_LESSON, links.select(*GROUP_LESSON.key))
 
     def _load_actions(self) -> None:
         rows = self._feeds.action_rows()
@@ -206,6 +212,10 @@ class _Load:
         return number_rows(rows, table.key, table.serial, self._before.next_id(table), tasks, merge)
 
 
+def _with_attending_groups(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LESSON, "auditorium_id").agg(F.collect_set("group_name").alias("groups"))
+
+
 def _entities(feeds: CleanFeeds, table: Table) -> DataFrame:
     return getattr(feeds, _ENTITIES[table])
 

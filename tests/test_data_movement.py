@@ -9,8 +9,10 @@ from pyspark.sql import DataFrameWriter
 
 from termhouse.analytics import queries as analytics
 from termhouse.learning import queries as learning
+from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.warehouse import FACT_LESSONS, FACT_USER_ACTIONS
 from termhouse.operational import queries as operational
+from termhouse.operational.deleting import apply_delete_requests
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
@@ -146,3 +148,16 @@ def test_the_log_is_shuffled_twice_and_sorted_only_in_tasks_of_bounded_size(
     after, before = the_plan(plans, "checkpoint\n", "metadata").split("Exchange rangepartitioning")
     assert f", {len(campus.ROWS['raw_actions'])}), REPARTITION_BY_NUM" in before
     assert "Exchange" not in after and "Sort" not in before
+
+
+def test_lessons_are_merged_numbered_and_linked_in_one_shuffle(spark, folder, plans, monkeypatch):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    assert operational.link_groups(spark, folder).count() == 4
+    assert len(re.findall(r"Exchange \w+partitioning.*lesson_date", "".join(plans))) == 1
+
+
+def test_the_log_meets_deleted_users_as_a_list_of_known_size(spark, loaded, plans):
+    requests = frame(spark, "delete_requests", [(1, "user", 1, None, None, None, None)])
+    assert apply_delete_requests(loaded, requests).read(USER_ACTIONS).count() == 3
+    plan = the_plan(plans, "/user_actions/")
+    assert "/users/" not in plan and "Exchange hashpartitioning" not in plan
