@@ -16,6 +16,7 @@ from termhouse.operational.deleting import apply_delete_requests
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
+from termhouse.streaming.loads import LOG_EVENTS
 from termhouse.warehouse import queries as warehouse
 from termhouse.warehouse.rollups import build_weekly_rollup
 from termhouse.warehouse.star import build_facts_and_rollups
@@ -161,3 +162,13 @@ def test_the_log_meets_deleted_users_as_a_list_of_known_size(spark, loaded, plan
     assert apply_delete_requests(loaded, requests).read(USER_ACTIONS).count() == 3
     plan = the_plan(plans, "/user_actions/")
     assert "/users/" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_streamed_batch_is_merged_in_the_shuffle_that_numbers_it(spark, loaded, plans):
+    # Made-up rows: every stored event again, and a new one sent twice.
+    new = [(4, "COMMAND", name, campus.NEW_YEAR, None, campus.MONDAY) for name in ("/z", "/a")]
+    with loaded.transaction() as tx:
+        LOG_EVENTS.apply(tx, campus.campus(spark, raw_actions=new)["raw_actions"])
+    added = loaded.read(USER_ACTIONS).where("id > 5").select("id", "command_name")
+    assert added.collect() == [(6, "/a")]
+    assert "SortAggregate" not in the_plan(plans, "checkpoint\n", "metadata")
