@@ -1,6 +1,6 @@
 """What is wrong with the feeds as delivered. Repeats and invalid rows all count here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.model.feeds import (
@@ -19,6 +19,7 @@ from termhouse.model.table import Table
 from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import union_all
 from termhouse.operators.screening import accepted, present
+from termhouse.operators.sizing import tasks_for
 from termhouse.operators.spelling import nearest_names
 from termhouse.settings import RunSettings
 from termhouse.sources.store import TableStore
@@ -63,7 +64,8 @@ def _counted(rows: DataFrame, *key: str) -> DataFrame:
 def repeated_keys(feeds: CleanFeeds) -> DataFrame:
     """The null-free keys that occur more than once; ``variants`` is 1 if the rows all agree.
 
-    Payloads are compared by their SHA-256 digests, so none is shuffled.
+    Payloads are compared by their SHA-256 digests, so none is shuffled. Most keys occur once, so
+    combining rows before the shuffle would hold a whole input split in memory and save nothing.
     """
 
     def of_feed(feed: Feed, key: tuple[str, ...]) -> DataFrame:
@@ -71,11 +73,13 @@ def repeated_keys(feeds: CleanFeeds) -> DataFrame:
         payloads = [field.name for field in feed.fields if field.kind == "json"]
         return (
             rows.withColumns({name: F.unhex(F.sha2(name, 256)) for name in payloads})
+            .repartition(tasks_for(feeds.raw(feed)), *key)
+            .withColumn("copies", F.count("*").over(Window.partitionBy(*reversed(key))))
+            .where("copies > 1")
             .groupBy(*rows.columns)
             .count()
             .groupBy(*key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
-            .where("row_count > 1")
             .withColumn("table_name", F.lit(feed.table))
         )
 

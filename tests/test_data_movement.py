@@ -164,6 +164,13 @@ def test_the_log_meets_deleted_users_as_a_list_of_known_size(spark, loaded, plan
     assert "/users/" not in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    plan = plan_of(quality.check_unique(spark, folder))
+    tasks = re.findall(r"Exchange hashpartitioning.*action_ts#\d+, (\d+)", plan)
+    assert tasks == [str(len(campus.ROWS["raw_actions"]))]
+
+
 def test_a_streamed_batch_is_merged_in_the_shuffle_that_numbers_it(spark, loaded, plans):
     # Made-up rows: every stored event again, and a new one sent twice.
     new = [(4, "COMMAND", name, campus.NEW_YEAR, None, campus.MONDAY) for name in ("/z", "/a")]
