@@ -12,10 +12,15 @@ _POSITION_BITS = 6
 WORD_BITS = 2**_POSITION_BITS
 
 
+def single_bit(number: ColumnOrName) -> Column:
+    """A word in which only bit ``number % 64`` is set."""
+    position = F.pmod(number, WORD_BITS).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def bit_set(number: ColumnOrName) -> Column:
     """Aggregate: a word in which bit ``number % 64`` is set for every number."""
-    position = F.pmod(number, WORD_BITS).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return F.bit_or(single_bit(number))
 
 
 def word_of(number: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.functions.bits import bit_set
+from termhouse.functions.bits import single_bit
 from termhouse.functions.dates import week_start
 from termhouse.model.feeds import LESSON, ROOM
 from termhouse.operational.records import Records
@@ -41,30 +41,28 @@ _SUNDAY = 6
 _SLOTS_PER_DAY = 8
 
 
-def _room_resource(number: str) -> Column:
-    return F.concat(F.lit("room "), F.to_json(F.array("building", number))).alias("resource")
-
-
 def repaired_timetable(records: Records, settings: RunSettings) -> DataFrame:
     """Every lesson that has a slot, with its new date, slot and room and the kind of ``change``.
 
     Lessons move neither to a Sunday nor out of the calendar. One whose groups and room have no free
     time in common there is ``unplaced``, with null as its new date and slot.
     """
-    lessons = materialise(with_sparse_keys(records.lesson_sizes, LESSON, "lesson_id"))
-    claims = materialise(_claims(records, lessons))
+    groups, rooms = _resources(records)
+    lessons = materialise(_lessons(records, groups, rooms))
+    claims = lessons.select(*_ID, F.explode("resources").alias("resource"), *_TIME)
 
-    displaced = _displaced(claims, lessons)
+    displaced, defended = _displaced(claims, lessons)
     bookings = without(claims, displaced, _ID)
     homeless = materialise(lookup(claims, displaced, _ID, "semi"))
 
-    staying = without(lessons, displaced, _ID)
-    rehoused = _change_rooms(homeless, bookings, lessons, staying, records.rooms)
-    new_rooms = rehoused.select(*_ID, _room_resource("new_auditorium_number"), *_TIME)
+    rehoused = _change_rooms(homeless, defended, lessons.drop("resources"), displaced, rooms)
+    new_rooms = rehoused.select(*_ID, *_TIME, "building", "new_auditorium_number")
+    new_rooms = lookup(new_rooms.toDF(*_ID, *_TIME, *ROOM), rooms, ROOM).select(*_CLAIM)
     kept_groups = lookup(homeless, rehoused.select(*_ID), _ID, "semi")
     bookings = union_all([bookings, kept_groups, new_rooms])
 
-    retimed = _change_times(without(homeless, rehoused, _ID), bookings, records.slots, settings)
+    slots = materialise(records.slots)
+    retimed = _change_times(without(homeless, rehoused, _ID), bookings, slots, settings)
     moves = union_all([rehoused.select(*_ID, *_TIME, "new_auditorium_number"), *retimed])
     return _outcomes(lessons, displaced, moves.toDF(*_ID, "new_date", "new_slot", "new_room"))
 
@@ -80,7 +78,7 @@ def _outcomes(lessons: DataFrame, displaced: DataFrame, moves: DataFrame) -> Dat
         .otherwise("room")
     )
     outcomes = displaced.withColumn("displaced", F.lit(True)).join(moves, list(_ID), "left")
-    return lessons.join(outcomes, list(_ID), "left").select(
+    return lessons.join(materialise(outcomes), list(_ID), "left").select(
         *LESSON,
         "total_groups",
         "total_students",
@@ -91,13 +89,41 @@ def _outcomes(lessons: DataFrame, displaced: DataFrame, moves: DataFrame) -> Dat
     )
 
 
-def _claims(records: Records, lessons: DataFrame) -> DataFrame:
-    """One row per lesson and ``resource`` that it needs, with the lesson's time."""
-    group = F.concat(F.lit("group "), "group_name").alias("resource")
-    attended = lookup(records.attendance_rows.distinct(), lessons, LESSON, nulls_match=True)
-    in_rooms = lessons.where("building IS NOT NULL")
-    rooms = in_rooms.select(*_ID, _room_resource("auditorium_number"), *_TIME)
-    return attended.select(*_ID, group, *_TIME).union(rooms)
+def _resources(records: Records) -> tuple[DataFrame, DataFrame]:
+    """The groups and the rooms with a number as ``resource``, which for a room is negative."""
+    groups = records.groups.toDF("group_name").join(records.headcounts, "group_name", "left")
+    rooms = with_sparse_keys(records.rooms, ROOM, "resource").withColumns(
+        {"resource": -F.col("resource"), "is_for_sport": F.col("auditorium_type").isin(*_SPORTS)}
+    )
+    return materialise(with_sparse_keys(groups, ["group_name"], "resource")), materialise(rooms)
+
+
+def _lessons(records: Records, groups: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The lessons that have a slot, with an id, their size and the ``resources`` that they need."""
+    timetable = records.timetable_rows.where("lesson_number IS NOT NULL")
+    group = F.when(F.isnotnull("resource"), F.struct("resource", "students"))
+    students = F.aggregate("groups.students", F.lit(0).cast("bigint"), _add_known)
+    # The hash leads the key, as Spark sorts fastest when the first column tells most rows apart.
+    attended = (
+        lookup(timetable, groups, ["group_name"], "left")
+        .repartition(*LESSON)
+        .groupBy(F.xxhash64(*LESSON), *LESSON)
+        .agg(F.collect_set(group).alias("groups"))
+        .select(*LESSON, F.col("groups.resource").alias("groups"), students.alias("total_students"))
+    )
+    numbered = with_sparse_keys(attended, LESSON, "lesson_id")
+    room = F.when(F.isnotnull("resource"), F.array("resource")).otherwise(F.array())
+    return lookup(numbered, rooms.select(*ROOM, "resource"), ROOM, "left", nulls_match=True).select(
+        *LESSON,
+        F.size("groups").cast("bigint").alias("total_groups"),
+        "total_students",
+        *_ID,
+        F.concat("groups", room).alias("resources"),
+    )
+
+
+def _add_known(total: Column, number: Column) -> Column:
+    return total + F.coalesce(number, F.lit(0))
 
 
 def _granted(claims: DataFrame, *priority: Column) -> DataFrame:
@@ -117,11 +143,15 @@ def _unobstructed(claims: DataFrame, bookings: DataFrame) -> DataFrame:
     return without(claims, blocked, _ID)
 
 
-def _displaced(claims: DataFrame, lessons: DataFrame) -> DataFrame:
-    """The lessons that must move. Those with the fewest rivals stay first, then the largest."""
+def _displaced(claims: DataFrame, lessons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lessons that must move, and the contested claims of those that stay.
+
+    Those with the fewest rivals stay first, then the largest.
+    """
     clashes = claims.groupBy(*_BOOKING).agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
+    clashes = materialise(clashes)
     contested = materialise(lookup(claims, clashes, _BOOKING))
-    rivals = contested.groupBy(*_ID).agg(F.sum("rivals").alias("rivals"))
+    rivals = materialise(contested.groupBy(*_ID).agg(F.sum("rivals").alias("rivals")))
     standings = lessons.select(*_ID, "total_students").join(rivals, list(_ID))
     undecided, left = measured(materialise, lookup(contested.drop("rivals"), standings, _ID))
 
@@ -129,26 +159,33 @@ def _displaced(claims: DataFrame, lessons: DataFrame) -> DataFrame:
     while left:
         stayers.append(materialise(_granted(undecided, F.col("rivals"), -F.col("total_students"))))
         undecided, left = advance(undecided, _unobstructed(undecided, stayers[-1]))
-    displaced = materialise(rivals.select(*_ID).subtract(union_all(stayers).select(*_ID)))
-    release(contested, undecided, *stayers)
-    return displaced
+    defended = materialise(union_all(stayers).select(*_CLAIM))
+    displaced = materialise(without(rivals.select(*_ID), defended, _ID))
+    release(clashes, contested, rivals, undecided, *stayers)
+    return displaced, defended
 
 
 def _change_rooms(
     homeless: DataFrame,
-    bookings: DataFrame,
+    defended: DataFrame,
     lessons: DataFrame,
-    staying: DataFrame,
+    displaced: DataFrame,
     rooms: DataFrame,
 ) -> DataFrame:
-    """The displaced lessons that only needed another room and found one."""
-    of_groups = homeless.where("startswith(resource, 'group ')")
-    attendable = _granted(materialise(_unobstructed(of_groups, bookings)))
+    """The displaced lessons that only needed another room and found one.
+
+    At its own time only a ``defended`` claim can be in a lesson's way, and only the lessons that
+    stay in its building then can occupy a room that it might take.
+    """
+    of_groups = homeless.where("resource > 0")
+    attendable = _granted(materialise(_unobstructed(of_groups, defended)))
     hindered = without(of_groups, attendable, _CLAIM).select(*_ID).distinct()
-    only_roomless = without(homeless.where("startswith(resource, 'room ')"), hindered, _ID)
-    rooms = materialise(rooms.withColumn("is_for_sport", F.col("auditorium_type").isin(*_SPORTS)))
+    only_roomless = without(homeless.where("resource < 0"), hindered, _ID)
     movers = lookup(lessons, only_roomless.select(*_ID), _ID, "semi")
     movers = materialise(lookup(movers, rooms.select(*ROOM, *_ROOM_KINDS), ROOM))
+    pool = ["building", *_TIME]
+    neighbours = lookup(lessons, movers.select(*pool), pool, "semi")
+    staying = materialise(without(neighbours, displaced, _ID).select(*ROOM, *_TIME))
 
     moves = []
     for kind in _ROOM_KINDS:
@@ -170,14 +207,13 @@ def _change_times(
     bookings only grow, a lesson that then has nothing to propose has no place at all.
     """
     waiting, left = measured(materialise, homeless)
-    concerned = lookup(bookings, waiting.select("resource").distinct(), ["resource"], "semi")
-    booked = [materialise(concerned)]
+    busy, booked = materialise(_busy_weeks(_as_weeks(bookings), waiting)), []
     whole_calendar = (settings.calendar_end - settings.calendar_start).days
     for attempt in count():
         if not left:
             break
         reach = min(2 * 4**attempt, whole_calendar)
-        options = _free_times(waiting, union_all(booked), slots, reach, settings)
+        options = _free_times(waiting, busy, slots, reach, settings)
         proposed = materialise(_proposals(waiting, options, attempt))
         booked.append(materialise(_granted(proposed)))
         claim = [*_ID, "resource"]
@@ -185,13 +221,32 @@ def _change_times(
         if reach == whole_calendar:
             unplaced = lookup(unplaced, proposed.select(*claim), claim, "semi")
         waiting, left = advance(waiting, unplaced)
+        busy, _ = advance(busy, _busy_weeks(busy.union(_as_weeks(booked[-1])), waiting))
         release(proposed)
-    release(waiting, booked[0])
-    return [granted.select(*_ID, *_TIME).distinct() for granted in booked[1:]]
+    release(waiting, busy)
+    return [granted.select(*_ID, *_TIME).distinct() for granted in booked]
+
+
+def _bit_of(date: Column, slot: str) -> Column:
+    """The position of a day's slot among the bits of its week."""
+    return _SLOTS_PER_DAY * F.weekday(date) + F.col(slot)
+
+
+def _as_weeks(bookings: DataFrame) -> DataFrame:
+    """Each booking as a ``week`` in which its resource is ``busy`` at one bit."""
+    day = F.col("lesson_date")
+    busy = single_bit(_bit_of(day, "lesson_number"))
+    return bookings.select("resource", week_start(day).alias("week"), busy.alias("busy"))
+
+
+def _busy_weeks(weeks: DataFrame, waiting: DataFrame) -> DataFrame:
+    """One row per week and resource, for just the resources that a waiting lesson needs."""
+    concerned = lookup(weeks, waiting.select("resource").distinct(), ["resource"], "semi")
+    return concerned.groupBy("resource", "week").agg(F.bit_or("busy").alias("busy"))
 
 
 def _free_times(
-    waiting: DataFrame, bookings: DataFrame, slots: DataFrame, reach: int, settings: RunSettings
+    waiting: DataFrame, busy: DataFrame, slots: DataFrame, reach: int, settings: RunSettings
 ) -> DataFrame:
     """Each ``day`` and ``slot`` within ``reach`` days at which a lesson's resources are free.
 
@@ -199,13 +254,6 @@ def _free_times(
     only then spread over days and slots.
     """
     planned, day = F.col("lesson_date"), F.col("day")
-
-    def bit_of(date: Column, slot: str) -> Column:
-        return _SLOTS_PER_DAY * F.weekday(date) + F.col(slot)
-
-    busy = bookings.groupBy("resource", week_start(planned).alias("week")).agg(
-        bit_set(bit_of(planned, "lesson_number")).alias("busy")
-    )
     first_day, last_day = _days_in_reach(reach, settings)
     weeks = F.sequence(week_start(first_day), last_day, F.expr("INTERVAL 7 DAYS"))
     # The bell schedule has at most seven slots.
@@ -218,7 +266,7 @@ def _free_times(
         .where(day.between(first_day, last_day) & ((F.weekday(day) != _SUNDAY) | (day == planned)))
         .withColumn("bells", bells)
         .withColumn("slot", F.explode("bells"))
-        .where(F.getbit("busy", bit_of(day, "slot")) == 0)
+        .where(F.getbit("busy", _bit_of(day, "slot")) == 0)
     )
 
 

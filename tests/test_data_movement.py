@@ -13,6 +13,7 @@ from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.warehouse import FACT_LESSONS, FACT_USER_ACTIONS
 from termhouse.operational import queries as operational
 from termhouse.operational.deleting import apply_delete_requests
+from termhouse.planning.queries import repair_timetable
 from termhouse.plans.erasure import erase
 from termhouse.plans.queries import bootstrap_warehouse
 from termhouse.quality import queries as quality
@@ -179,3 +180,9 @@ def test_a_streamed_batch_is_merged_in_the_shuffle_that_numbers_it(spark, loaded
     added = loaded.read(USER_ACTIONS).where("id > 5").select("id", "command_name")
     assert added.collect() == [(6, "/a")]
     assert "SortAggregate" not in the_plan(plans, "checkpoint\n", "metadata")
+
+
+def test_a_repair_reads_and_groups_the_timetable_only_once(spark, folder, plans):
+    assert not repair_timetable(spark, folder).isEmpty()
+    plan = the_plan(plans, "raw_lessons.parquet")
+    assert len(re.findall(r"Exchange \w+partitioning.*subject_name", plan)) == 1
