@@ -27,7 +27,7 @@ from termhouse.sources.upkeep import remove_own_unused_folders
 from termhouse.streaming.counters import COMMAND_WINDOWS
 from termhouse.streaming.replies import API_CALLS, COMMAND_REPLIES
 from termhouse.streaming.runner import CHECKPOINTS
-from termhouse.streaming.visits import USER_VISITS
+from termhouse.streaming.visits import USER_VISITS, VISIT_EVENTS
 from termhouse.warehouse.star import build_facts_and_rollups
 
 _DECLARED_TABLES = (
@@ -39,6 +39,7 @@ _DECLARED_TABLES = (
     COMMAND_REPLIES,
     COMMAND_WINDOWS,
     USER_VISITS,
+    VISIT_EVENTS,
 )
 
 

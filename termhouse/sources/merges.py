@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from termhouse.model.table import Table
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.keys import number_rows, with_sparse_keys
+from termhouse.sources.periods import read_touched
 from termhouse.sources.scratch import materialise, measured, release
-from termhouse.sources.store import Snapshot, Transaction
+from termhouse.sources.store import Snapshot, Transaction, empty_frame
 
 
 def not_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
@@ -28,6 +29,24 @@ def insert_missing(tx: Transaction, table: Table, rows: DataFrame) -> None:
     tx.append(table, new_rows(tx, table, rows))
 
 
+def append_unseen(tx: Transaction, journal: Table, rows: DataFrame, owner: str) -> DataFrame:
+    """Append each distinct row that a dated table lacks, and return those rows as stored.
+
+    Only the stored rows of the same ``owner`` and day are compared. One aggregate drops both them
+    and the repeats among ``rows``, and it combines the copies of a row before the shuffle.
+    """
+    stored = read_touched(tx, journal, rows.select(owner, journal.day.alias("day")))
+    arrived = rows.select(*journal.columns, F.lit(False).alias("_seen"))
+    marked = arrived.union(stored.withColumn("_seen", F.lit(True)))
+    distinct = marked.groupBy(*journal.columns).agg(F.bool_or("_seen").alias("_seen"))
+    earlier = set(tx.written)
+    tx.append(journal, distinct.where("NOT _seen"))
+    added = [name for name in tx.written - earlier if name.startswith(f"{journal.name}/")]
+    if not added:
+        return empty_frame(tx.spark, journal.schema)
+    return tx.spark.read.schema(journal.schema).parquet(*map(tx.folder.path, added))
+
+
 def with_stored(snapshot: Snapshot, table: Table, additions: DataFrame) -> DataFrame:
     """The table as it will be once ``additions`` are appended, in the columns that both have."""
     columns = [column for column in table.columns if column in additions.columns]

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.analytics.activity import VISIT_GAP_SECONDS
-from termhouse.functions.dates import week_start
+from termhouse.functions.dates import seconds, week_start
 from termhouse.model.feeds import ACTION_FEED, EVENT
 from termhouse.model.operational import USERS
 from termhouse.model.table import Table
 from termhouse.operational.cleaning import action_rows, of_known_users
 from termhouse.operators.joins import lookup, without
 from termhouse.operators.sequences import merge_spans
+from termhouse.sources.merges import append_unseen
 from termhouse.sources.scratch import materialise, measured, release
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
@@ -27,25 +28,35 @@ USER_VISITS = Table(
     dated_by="ended_at",
     period="week",
 )
+VISIT_EVENTS = Table(
+    "visit_events",
+    {"tg_id": "bigint", "action_type": "string", "action_ts": "timestamp_ntz"},
+    dated_by="action_ts",
+)
 
 
-def _merge_visits(tx: Transaction, events: DataFrame) -> None:
+def _merge_visits(tx: Transaction, batch: DataFrame) -> None:
     """Merge new events with their accounts' stored visits, and write just those that change.
 
     A visit is filed under its end, so no event can touch one filed more than a day before it.
     """
-    arrived = of_known_users(events, tx.read(USERS)).selectExpr(
+    users = tx.read(USERS)
+    events = append_unseen(tx, VISIT_EVENTS, action_rows(batch), "tg_id")
+    arrived = events.selectExpr(
         "tg_id", "action_ts AS started_at", "action_ts AS ended_at", "1 AS actions", "1 AS added"
     )
     if not tx.parts(USER_VISITS):
-        tx.append(USER_VISITS, merge_spans(arrived, "tg_id", VISIT_GAP_SECONDS, ["actions"]))
+        visits = merge_spans(arrived, "tg_id", VISIT_GAP_SECONDS, ["actions"])
+        tx.append(USER_VISITS, of_known_users(visits, users))
         return
-    [first_week] = events.agg(F.min(week_start(F.date_sub("action_ts", 1))).cast("string")).first()
+    [first_week] = events.agg(week_start(F.date_sub(F.min("action_ts"), 1)).cast("string")).first()
     if first_week is None:
         return
-    accounts = events.select("tg_id").distinct()
+    reach = (F.min("action_ts") - seconds(VISIT_GAP_SECONDS)).alias("reach")
+    accounts = of_known_users(events.groupBy("tg_id").agg(reach), users)
     later_weeks = [week for week in tx.parts(USER_VISITS) if week >= first_week]
-    nearby = lookup(tx.read(USER_VISITS, later_weeks), accounts, ["tg_id"], "semi")
+    stored = lookup(tx.read(USER_VISITS, later_weeks), accounts, ["tg_id"])
+    nearby = materialise(stored.where("ended_at >= reach").drop("reach"))
     spans = arrived.union(nearby.withColumn("added", F.lit(0)))
     merged = materialise(merge_spans(spans, "tg_id", VISIT_GAP_SECONDS, ["actions", "added"]))
 
@@ -54,14 +65,13 @@ def _merge_visits(tx: Transaction, events: DataFrame) -> None:
     swallowed, weeks = measured(materialise, swallowed, USER_VISITS.parts_of("ended_at"))
     if weeks:
         tx.retire(USER_VISITS, swallowed, weeks)
-    tx.append(USER_VISITS, merged.where("added > 0"))
-    release(merged, swallowed)
+    tx.append(USER_VISITS, of_known_users(merged.where("added > 0"), users))
+    release(nearby, merged, swallowed)
 
 
 TRACK_VISITS = StreamJob(
     name="track_visits",
     source=ACTION_FEED.table,
     columns=EVENT,
-    sightings=action_rows,
     apply=_merge_visits,
 )
