@@ -24,7 +24,7 @@ from termhouse.settings import RunSettings
 from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import Snapshot, TableStore, Transaction
 from termhouse.sources.upkeep import remove_own_unused_folders
-from termhouse.streaming.counters import COMMAND_WINDOWS
+from termhouse.streaming.counters import COMMAND_WINDOWS, COUNTED_COMMANDS, COUNTED_EVENTS
 from termhouse.streaming.replies import API_CALLS, COMMAND_REPLIES
 from termhouse.streaming.runner import CHECKPOINTS
 from termhouse.streaming.visits import USER_VISITS, VISIT_EVENTS
@@ -38,6 +38,8 @@ _DECLARED_TABLES = (
     API_CALLS,
     COMMAND_REPLIES,
     COMMAND_WINDOWS,
+    COUNTED_COMMANDS,
+    COUNTED_EVENTS,
     USER_VISITS,
     VISIT_EVENTS,
 )

@@ -1,7 +1,7 @@
 """Running counts of the activity log.
 
-The stream's state lets each thing through only the first time it is seen. What gets through is
-counted and added to the stored counts, so a batch costs what it holds and not what came before.
+A journal lets each event through only the first time it is seen, and the stream's state does so for
+each account's day. What gets through is counted and added to the stored counts.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from termhouse.model.feeds import ACTION_FEED, EVENT
 from termhouse.model.operational import USERS
 from termhouse.model.table import Table
 from termhouse.operational.cleaning import action_rows, of_known_users
-from termhouse.sources.merges import add_counts
+from termhouse.operators.grouping import union_all
+from termhouse.sources.merges import add_counts, append_unseen
 from termhouse.sources.store import Transaction
 from termhouse.streaming.runner import StreamJob
 
@@ -28,30 +29,39 @@ COMMAND_WINDOWS = Table(
     dated_by="window_start",
     period="week",
 )
+COUNTED_EVENTS = Table(
+    "counted_events",
+    {"tg_id": "bigint", "action_type": "string", "action_ts": "timestamp_ntz"},
+    dated_by="action_ts",
+)
+COUNTED_COMMANDS = Table(
+    "counted_commands",
+    {"tg_id": "bigint", "action_ts": "timestamp_ntz", "command_name": "string"},
+    nullable=("command_name",),
+    dated_by="action_ts",
+)
 
 
-def _events_and_visitors(arrivals: DataFrame) -> DataFrame:
-    """Two sightings per row: its event, and its account on its day, which has no type or time."""
-    event = F.struct("action_type", "action_ts")
-    return action_rows(arrivals).select(
-        "tg_id", F.to_date("action_ts").alias("day"), F.inline(F.array(event, F.lit(None)))
-    )
+def _visitors(arrivals: DataFrame) -> DataFrame:
+    """Each row's account on its day."""
+    return action_rows(arrivals).select("tg_id", F.to_date("action_ts").alias("day"))
 
 
-def _count_days(tx: Transaction, firsts: DataFrame) -> None:
+def _count_days(tx: Transaction, batch: DataFrame) -> None:
+    """Count the new events, and the new visitors, which have a ``day`` but no type or time."""
+    events = append_unseen(tx, COUNTED_EVENTS, action_rows(batch), "tg_id")
+    visitors = batch.where("day IS NOT NULL")
+    firsts = union_all([events.withColumn("day", COUNTED_EVENTS.day), visitors])
     by_account = firsts.groupBy(F.col("day").alias("activity_date"), "tg_id").agg(
         F.count_if(F.isnull("action_ts")).alias("dau"), F.count("action_ts").alias("actions")
     )
     add_counts(tx, DAILY_ACTIVITY, of_known_users(by_account, tx.read(USERS)))
 
 
-def _command_uses(arrivals: DataFrame) -> DataFrame:
-    """The commands; one that is sent again under another name is another use."""
-    commands = action_rows(arrivals).where("action_type = 'COMMAND'")
-    return commands.select("tg_id", "action_ts", "command_name")
-
-
-def _count_windows(tx: Transaction, uses: DataFrame) -> None:
+def _count_windows(tx: Transaction, batch: DataFrame) -> None:
+    """Count the new commands; one that is sent again under another name is another use."""
+    commands = action_rows(batch).where("action_type = 'COMMAND'")
+    uses = append_unseen(tx, COUNTED_COMMANDS, commands, "tg_id")
     window = F.window("action_ts", "1 hour", slideDuration="30 minutes")
     counts = (
         of_known_users(uses, tx.read(USERS))
@@ -65,13 +75,12 @@ COUNT_DAILY_USERS = StreamJob(
     name="count_daily_users",
     source=ACTION_FEED.table,
     columns=EVENT,
-    sightings=_events_and_visitors,
+    sightings=_visitors,
     apply=_count_days,
 )
 COUNT_COMMAND_WINDOWS = StreamJob(
     name="count_command_windows",
     source=ACTION_FEED.table,
     columns=(*EVENT, "command_name"),
-    sightings=_command_uses,
     apply=_count_windows,
 )

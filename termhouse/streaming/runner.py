@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termhouse.operators.grouping import union_all
 from termhouse.sources.inputs import INPUT_SCHEMAS
-from termhouse.sources.scratch import checkpoint
+from termhouse.sources.scratch import materialise, release
 from termhouse.sources.store import TableStore, Transaction, empty_frame
 
 # Without a watermark the state only grows, so by default it is kept on disk rather than the heap.
@@ -37,7 +38,9 @@ class StreamJob:
         columns: The columns that it needs of that table.
         apply: Writes one micro-batch.
         sightings: Turns arriving rows into things that must count only once. If it is given, the
-            stream's state remembers them, and ``apply`` gets just those never seen before.
+            stream's state remembers them, and ``apply`` gets those never seen before as further
+            rows, with null in the columns that they lack. State is read and written key by key, so
+            things as numerous as the rows belong in a journal instead: see ``append_unseen``.
     """
 
     name: str
@@ -68,13 +71,14 @@ def start_stream(
     def apply_once(batch: DataFrame, number: int) -> None:
         if job.sightings:
             # Computing the batch is what saves the stream's state, so even a repeated one is due.
-            batch = checkpoint(batch)
+            batch = materialise(batch)
         # The union moves it from the stream's session, which may lack adaptive execution, to ours.
         rows = empty_frame(spark, batch.schema).union(batch)
         with store.transaction() as tx:
             if number > tx.progress.get(job.name, -1):
                 job.apply(tx, rows)
                 tx.progress[job.name] = number
+        release(batch)
 
     arrivals = (
         spark.readStream.schema(INPUT_SCHEMAS[job.source])
@@ -83,7 +87,7 @@ def start_stream(
         .select(*job.columns)
     )
     if job.sightings:
-        arrivals = _first_sightings(job.sightings(arrivals))
+        arrivals = union_all([arrivals, _first_sightings(job.sightings(arrivals))])
     writer = (
         arrivals.writeStream.foreachBatch(apply_once)
         .outputMode("update")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from termhouse.plans.erasure import erase
+from termhouse.streaming import counters
 from termhouse.streaming.runner import start_stream
 from termhouse.streaming.visits import TRACK_VISITS, USER_VISITS
 from tests.campus import MONDAY, NEW_YEAR, SETTINGS
@@ -47,3 +48,16 @@ def test_an_erased_account_leaves_the_journal_and_the_others_stay_known(spark, l
     assert rows_of(files, "tg_id") == bag([(2,)])
     stream(loaded, TRACK_VISITS, tmp_path, rows)
     assert rows_of(loaded.read(USER_VISITS)) == bag([(2, at(0), at(0), 1)])
+
+
+def test_daily_counts_keep_state_per_account_and_day_rather_than_per_event(loaded, tmp_path):
+    rows = [command(account, second / 100) for account in (1, 2) for second in range(20)]
+    assert stream(loaded, counters.COUNT_DAILY_USERS, tmp_path, rows * 2) == 2
+    stream(loaded, counters.COUNT_DAILY_USERS, tmp_path, [*rows, command(1, 0.5), command(4, 0)])
+    assert rows_of(loaded.read(counters.DAILY_ACTIVITY)) == bag([(NEW_YEAR.date(), 3, 42)])
+
+
+def test_a_command_without_a_name_counts_once_however_often_it_comes(loaded, tmp_path):
+    for _ in range(2):
+        assert stream(loaded, counters.COUNT_COMMAND_WINDOWS, tmp_path, [command(1, 0)] * 2) == 0
+    assert rows_of(loaded.read(counters.COMMAND_WINDOWS), "usage_count") == bag([(1,), (1,)])
