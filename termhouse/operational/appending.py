@@ -14,7 +14,7 @@ from termhouse.operational.cleaning import (
     rejected_actions,
     sound_events,
 )
-from termhouse.operational.loading import QUARANTINE, merge_delivery, new_actions
+from termhouse.operational.loading import QUARANTINE, merge_delivery, stored_events, with_user_ids
 from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import count_of
 from termhouse.operators.keys import number_rows
@@ -49,15 +49,17 @@ def append_exports(
     raw_actions = raw_actions.where(in_range)
     rows = action_rows(raw_actions)
     rejects = materialise(rejected_actions(raw_actions))
-    events = sound_events(rows, rejects, first_by=["export_date"])
 
     with store.transaction() as tx:
         before = tx.frozen()
 
         def insert() -> DataFrame:
-            new = new_actions(before, rows, events, before.read(USERS))
+            stored = stored_events(before, rows)
+            events = sound_events(rows, rejects, first_by=["export_date"], stored=stored)
+            new = with_user_ids(events, before.read(USERS))
             order = ["export_date", *USER_ACTIONS.key]
             numbered = number_rows(new, order, "id", before.next_id(USER_ACTIONS))
+            release(stored)
             tx.append(USER_ACTIONS, numbered, by_day=True)
             return numbered
 

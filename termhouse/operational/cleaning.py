@@ -5,7 +5,7 @@ Every ``rejected_...`` function returns feed rows as they were delivered, with a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions.columns import matches
@@ -33,6 +33,8 @@ MALFORMED_PAYLOAD = "malformed metadata"
 LINKABLE = "lesson_type IS NOT NULL AND lesson_number IS NOT NULL"
 
 _VERSION_ORDER = ("command_name", "metadata", "reason")
+# Marks the key of a stored event, which wins against every delivered version of that event.
+_STORED = "already stored"
 
 
 def _slot_requirements() -> Requirements:
@@ -170,22 +172,35 @@ def rejected_actions(raw_actions: DataFrame) -> DataFrame:
     return rejected(raw_actions, present(EVENT) | sound_payload)
 
 
-def sound_events(rows: DataFrame, rejects: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+def sound_events(
+    rows: DataFrame,
+    rejects: DataFrame,
+    first_by: Sequence[str] = (),
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """One of the ``action_rows`` per event: the first by ``first_by``, command and payload.
 
     Its payload is null if ``rejects``, the feed's ``rejected_actions``, call it malformed.
     Those rows enter the aggregation again and win against their unmarked twins, so no payload is
-    judged a second time and nothing is joined.
+    judged a second time and nothing is joined. The ``stored`` events are left out in the same way.
     """
-    order = [*first_by, *_VERSION_ORDER]
-    versions = event_versions(rows, rejects, first_by)
-    return _without_marked_payloads(keep_first(versions, EVENT_BY_TIME, order))
+    order = [_is_delivered(), *first_by, *_VERSION_ORDER]
+    versions = event_versions(rows, rejects, first_by, stored)
+    return _new_and_sound(keep_first(versions, EVENT_BY_TIME, order))
 
 
-def event_versions(rows: DataFrame, rejects: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The ``action_rows``, and again with a ``reason`` those that ``rejects`` call malformed."""
-    marked = union_all([rows, rejects.where(F.col("reason") == MALFORMED_PAYLOAD)])
-    return marked.select(*EVENT_BY_TIME, *also, *_VERSION_ORDER)
+def event_versions(
+    rows: DataFrame, rejects: DataFrame, also: Sequence[str] = (), stored: DataFrame | None = None
+) -> DataFrame:
+    """The ``action_rows``, and again with a ``reason`` those that ``rejects`` call malformed.
+
+    The keys of any ``stored`` events are versions too. They meet their repeats in the shuffle that
+    merges versions, where an anti join would shuffle every row and its payload once more.
+    """
+    marked = [rows, rejects.where(F.col("reason") == MALFORMED_PAYLOAD)]
+    if stored is not None:
+        marked.append(stored.select(*EVENT, F.lit(_STORED).alias("reason")))
+    return union_all(marked).select(*EVENT_BY_TIME, *also, *_VERSION_ORDER)
 
 
 def first_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -193,11 +208,16 @@ def first_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
 
     With nothing to combine ahead of a shuffle, one sort is cheaper than an aggregate.
     """
-    in_order = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, _VERSION_ORDER))
+    order = [_is_delivered(), *map(F.asc_nulls_last, _VERSION_ORDER)]
+    in_order = Window.partitionBy(*key).orderBy(*order)
     firsts = versions.withColumn("_place", F.row_number().over(in_order)).where("_place = 1")
-    return _without_marked_payloads(firsts.drop("_place"))
+    return _new_and_sound(firsts.drop("_place"))
+
+
+def _is_delivered() -> Column:
+    return ~F.equal_null("reason", F.lit(_STORED))
 
 
-def _without_marked_payloads(events: DataFrame) -> DataFrame:
+def _new_and_sound(events: DataFrame) -> DataFrame:
     payload = F.when(F.isnull("reason"), F.col("metadata"))
-    return events.withColumn("metadata", payload).drop("reason")
+    return events.where(_is_delivered()).withColumn("metadata", payload).drop("reason")

@@ -37,13 +37,13 @@ from termhouse.operational import cleaning
 from termhouse.operational.records import CleanFeeds
 from termhouse.operators.grouping import count_of, union_all
 from termhouse.operators.integrity import Reader, verify_keys
-from termhouse.operators.joins import lookup, without
+from termhouse.operators.joins import lookup
 from termhouse.operators.keys import number_rows
 from termhouse.operators.sizing import tasks_for
 from termhouse.session import run_together
 from termhouse.sources.merges import insert_missing, new_rows, not_stored, with_stored
 from termhouse.sources.periods import read_touched
-from termhouse.sources.scratch import materialise, release
+from termhouse.sources.scratch import COMPACT_FILES, materialise, release
 from termhouse.sources.store import WHOLE, Snapshot, TableStore, Transaction
 
 FEED_OF = {
@@ -197,18 +197,27 @@ class _Load:
 
     def _load_actions(self) -> None:
         rows = self._feeds.action_rows()
-        versions = cleaning.event_versions(rows, self._action_rejects)
-        new = new_actions(self._before, rows, versions, self._after(USERS))
+        stored = stored_events(self._before, rows)
+        versions = cleaning.event_versions(rows, self._action_rejects, stored=stored)
+        of_users = with_user_ids(versions, self._after(USERS))
         firsts = partial(cleaning.first_versions, key=("action_ts", "user_id", "action_type"))
-        numbered = self._numbered(USER_ACTIONS, new, firsts)
+        numbered = self._numbered(USER_ACTIONS, of_users, firsts, stored)
+        release(stored)
         # Later deliveries are filed by day, as the next one will search them for just a few days.
         self._tx.append(USER_ACTIONS, numbered, by_day=self._delivery != WHOLE)
 
     def _numbered(
-        self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        *mixed_in: DataFrame,
     ) -> DataFrame:
-        """Merge the repeats among a table's new rows and number the rest, in one shuffle."""
-        tasks = tasks_for(self._feeds.raw(FEED_OF[table]))
+        """Merge the repeats among a table's new rows and number the rest, in one shuffle.
+
+        Its tasks are sized for the table's feed and for any rows that were ``mixed_in`` with it.
+        """
+        tasks = tasks_for(union_all([self._feeds.raw(FEED_OF[table]), *mixed_in]))
         return number_rows(rows, table.key, table.serial, self._before.next_id(table), tasks, merge)
 
 
@@ -232,14 +241,17 @@ def new_entities(
     return dict(run_together(snapshot.spark, jobs))
 
 
-def new_actions(
-    snapshot: Snapshot, rows: DataFrame, events: DataFrame, users: DataFrame
-) -> DataFrame:
-    """Of the ``events`` made of some log ``rows``, the users' new ones, with their ``user_id``."""
+def stored_events(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The keys of the stored events that log ``rows`` may repeat. ``release`` them after use."""
     account_days = rows.select("tg_id", F.to_date("action_ts").alias("day"))
-    new = without(events, read_touched(snapshot, USER_ACTIONS, account_days), EVENT_BY_TIME)
+    keys = read_touched(snapshot, USER_ACTIONS, account_days).select(*EVENT_BY_TIME)
+    return materialise(keys, **COMPACT_FILES) if snapshot.parts(USER_ACTIONS) else keys
+
+
+def with_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``tg_id`` is among ``users``, with their ``user_id``."""
     # A hash join holds only users in memory. A merge join would sort all of a busy account's rows.
-    return lookup(new, users.selectExpr("tg_id", "id AS user_id").hint("shuffle_hash"), ["tg_id"])
+    return lookup(rows, users.selectExpr("tg_id", "id AS user_id").hint("shuffle_hash"), ["tg_id"])
 
 
 def _rejected_rows(feeds: CleanFeeds, table: Table, parents: Reader) -> DataFrame:

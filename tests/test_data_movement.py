@@ -1,6 +1,7 @@
 """The large tables are shuffled, sorted and written no more than their jobs need."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from termhouse.learning import queries as learning
 from termhouse.model.operational import USER_ACTIONS
 from termhouse.model.warehouse import FACT_LESSONS, FACT_USER_ACTIONS
 from termhouse.operational import queries as operational
+from termhouse.operational.appending import append_exports
 from termhouse.operational.deleting import apply_delete_requests
 from termhouse.planning.queries import repair_timetable
 from termhouse.plans.erasure import erase
@@ -182,6 +184,42 @@ def test_a_streamed_batch_is_merged_in_the_shuffle_that_numbers_it(spark, loaded
     assert "SortAggregate" not in the_plan(plans, "checkpoint\n", "metadata")
 
 
+def stream_batch(store, rows):
+    with store.transaction() as tx:
+        LOG_EVENTS.apply(tx, rows)
+
+
+@pytest.mark.parametrize(("deliver", "shuffles"), [(stream_batch, 2), (append_exports, 3)])
+def test_stored_events_are_recognised_without_a_shuffle_of_their_own(
+    spark, loaded, plans, deliver, shuffles
+):
+    # Made-up rows: stored events with an earlier command or a cut-off payload, and two new ones.
+    nine = datetime(2025, 3, 3, 9)
+    rows = [
+        (1, "COMMAND", "/0", nine, "{}", campus.MONDAY),
+        (3, "COMMAND", None, datetime(2025, 2, 1), "{cut off", campus.MONDAY),
+        (1, "FEEDBACK", None, nine, None, campus.MONDAY),
+        (2, "COMMAND", "/a", nine, "{cut off", campus.MONDAY),
+    ]
+    before = loaded.read(USER_ACTIONS).orderBy("id").collect()
+    with session_settings(spark, SPREAD_OUT):
+        deliver(loaded, frame(spark, "raw_actions", rows))
+    added = [(6, 1, 1, "FEEDBACK", None, nine, None), (7, 2, 2, "COMMAND", "/a", nine, None)]
+    assert loaded.read(USER_ACTIONS).orderBy("id").collect() == before + added
+    # The users take one more.
+    assert the_plan(plans, "checkpoint\n", "metadata").count("Exchange") == shuffles + 1
+
+
+def test_a_small_batch_gets_tasks_for_the_stored_events_that_it_meets(
+    spark, loaded, plans, monkeypatch
+):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    # A made-up row, on a day on which its account has two stored events.
+    row = (1, "COMMAND", "/a", datetime(2025, 3, 3, 12), None, campus.MONDAY)
+    stream_batch(loaded, frame(spark, "raw_actions", [row]))
+    assert ", 3), REPARTITION_BY_NUM" in the_plan(plans, "checkpoint\n", "metadata")
+
+
 def test_a_repair_reads_and_groups_the_timetable_only_once(spark, folder, plans):
     assert not repair_timetable(spark, folder).isEmpty()
     plan = the_plan(plans, "raw_lessons.parquet")
