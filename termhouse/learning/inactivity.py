@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.operational.records import Records
+from termhouse.operators.sizing import tasks_for
 from termhouse.sources.scratch import materialise, measured
 
 _MOST_STEPS = 1000
@@ -24,7 +25,7 @@ def inactivity_risk(
     ``past_periods`` is the number of those cutoffs, and so bounds the examples to that many per
     user. Every user is learned from, and every example looks at the user's whole past.
     """
-    histories = _histories(records.active_days(), cutoff, horizon_days, past_periods)
+    histories = _histories(records, cutoff, horizon_days, past_periods)
     past_rate = F.avg(F.when(F.col("periods_ago") > 0, F.col("went_idle").cast("int")))
     histories, base_rate = measured(materialise, histories, past_rate)
     if base_rate in (None, 0, 1):
@@ -54,12 +55,14 @@ def _fitted_risk(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
-def _histories(days: DataFrame, cutoff: date, horizon_days: int, past_periods: int) -> DataFrame:
+def _histories(records: Records, cutoff: date, horizon_days: int, past_periods: int) -> DataFrame:
     """Per user and cutoff: their past as it looked then, and whether they went idle after it."""
     age = F.col("age")
+    # A task holds every history of its users in memory, so tasks must multiply as the log grows.
+    days, tasks = records.active_days(), tasks_for(records.action_rows())
     return (
         # A user has one row per day. Gathering them first keeps their copies out of the shuffle.
-        days.repartition("tg_id")
+        days.repartition(tasks, "tg_id")
         .withColumn("periods_ago", F.explode(F.sequence(F.lit(0), F.lit(past_periods))))
         .withColumn("age", F.datediff(F.lit(cutoff), "day") - horizon_days * F.col("periods_ago"))
         .where(age > -horizon_days)

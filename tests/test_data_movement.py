@@ -108,6 +108,13 @@ def test_inactivity_sums_up_the_log_before_meeting_users(spark, folder, plans):
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
 
 
+def test_histories_are_built_in_tasks_of_bounded_size(spark, folder, plans, monkeypatch):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    result = learning.predict_inactive_users(spark, folder)
+    assert sorted(row.tg_id for row in result.collect()) == [1, 2, 3]
+    assert ", 7), REPARTITION_BY_NUM" in the_plan(plans, "periods_ago")
+
+
 def test_the_weekly_rollup_copies_no_row_for_its_distinct_counts(loaded, plans):
     with loaded.transaction() as tx:
         build_weekly_rollup(tx, campus.SETTINGS)
