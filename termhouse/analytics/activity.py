@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termhouse.functions.dates import date_series, seconds, week_start
+from termhouse.functions.bits import smallest_in, unpacked
+from termhouse.functions.dates import date_series, monday_of_week, seconds, week_number, week_start
 from termhouse.model.feeds import EVENT_BY_TIME
 from termhouse.operational.records import Records
 from termhouse.operators.grouping import union_all
@@ -72,12 +73,12 @@ def rolling_users(records: Records, first: date, last: date) -> DataFrame:
 
 def weekly_retention(records: Records) -> DataFrame:
     """Of the users first seen in a week, how many act in each week from then on."""
-    weeks = records.action_rows().select("tg_id", week_start("action_ts").alias("week"))
-    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    first_week = F.min(smallest_in("word", "bits")).over(Window.partitionBy("tg_id"))
+    bitmaps = records.active_periods(week_number("action_ts")).withColumn("cohort", first_week)
+    offset = F.col("week") - F.col("cohort")
     return (
-        records.of_users(weeks.distinct())
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("tg_id")))
-        .groupBy("cohort_week", offset.alias("week_offset"))
+        unpacked(bitmaps, "week")
+        .groupBy(monday_of_week("cohort").alias("cohort_week"), offset.alias("week_offset"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_week")))
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))

@@ -3,10 +3,10 @@
 Unlike ``collect_set`` or ``count_distinct``, they aggregate in fixed memory and in one shuffle.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.functions.columns import ColumnOrName
+from termhouse.functions.columns import ColumnOrName, as_column
 
 _POSITION_BITS = 6
 WORD_BITS = 2**_POSITION_BITS
@@ -26,3 +26,22 @@ def bit_set(number: ColumnOrName) -> Column:
 def word_of(number: ColumnOrName) -> Column:
     """Which word of a longer bitmap holds a number."""
     return F.shiftright(number, _POSITION_BITS)
+
+
+def smallest_in(word: ColumnOrName, bits: ColumnOrName) -> Column:
+    """The smallest number that the ``bits`` of that word of a bitmap hold, or null if none."""
+    bits, last = as_column(bits), WORD_BITS - 1
+    # Without the sign bit, subtracting one cannot overflow.
+    unsigned = bits.bitwiseAND(2**last - 1)
+    zeros_below = F.bit_count(F.bitwise_not(unsigned).bitwiseAND(unsigned - 1))
+    return F.when(bits != 0, as_column(word) * WORD_BITS + F.least(zeros_below, F.lit(last)))
+
+
+def unpacked(words: DataFrame, name: str) -> DataFrame:
+    """Each row once for every number that its ``word`` and ``bits`` hold, which is ``name``."""
+    positions = F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)))
+    return (
+        words.withColumn(name, positions)
+        .where(F.getbit("bits", name) == 1)
+        .withColumn(name, F.col("word") * WORD_BITS + F.col(name))
+    )

@@ -11,6 +11,8 @@ DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TIMESTAMP_PATTERN = rf"{DATE_PATTERN} {TIME_PATTERN}(?:\.[0-9]{{1,6}})?"
 
+_MONDAY_OF_WEEK_ZERO = date(1970, 1, 5)
+
 
 def midnight(day: date) -> Column:
     """The zone-less timestamp at which a day starts."""
@@ -43,6 +45,16 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
+def week_number(day: ColumnOrName) -> Column:
+    """The Monday-to-Sunday week of a date or timestamp, counted on through the years."""
+    return F.floor(F.datediff(day, F.lit(_MONDAY_OF_WEEK_ZERO)) / 7).cast("int")
+
+
+def monday_of_week(number: ColumnOrName) -> Column:
+    """The Monday of the week with that ``week_number``."""
+    return F.date_add(F.lit(_MONDAY_OF_WEEK_ZERO), as_column(number) * 7)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(day, "month")

@@ -8,9 +8,10 @@ from abc import ABC, abstractmethod
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termhouse.functions.bits import bit_set, word_of
 from termhouse.functions.dates import midnight
 from termhouse.model.feeds import (
     ACTION_FEED,
@@ -86,6 +87,15 @@ class Records(ABC):
         Aggregating ``events`` and then calling this is cheaper than aggregating ``actions``.
         """
 
+    def active_periods(self, period: Column, since: date | None = None) -> DataFrame:
+        """Each user's periods with an action, as a bitmap: ``bits`` per ``tg_id`` and ``word``.
+
+        ``period`` numbers the day, week or the like of one of the ``action_rows``. A row stands for
+        up to 64 of them, so shuffles, joins and windows hold no more for a user who comes often.
+        """
+        by_word = self.action_rows(since).groupBy("tg_id", word_of(period).alias("word"))
+        return self.of_users(by_word.agg(bit_set(period).alias("bits")))
+
     def active_days(self, since: date | None = None) -> DataFrame:
         """One row per user (``tg_id``) and ``day`` with an action."""
         days = self.action_rows(since).select("tg_id", F.to_date("action_ts").alias("day"))
