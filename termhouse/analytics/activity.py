@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termhouse.functions.bits import smallest_in, unpacked
+from termhouse.functions.bits import bits_above, smallest_in, unpacked
 from termhouse.functions.dates import date_series, monday_of_week, seconds, week_number, week_start
 from termhouse.model.feeds import EVENT_BY_TIME
 from termhouse.operational.records import Records
@@ -48,11 +48,10 @@ def rolling_users(records: Records, first: date, last: date) -> DataFrame:
     """
     week, month = 7, 30
     day, age, users = F.col("day"), F.col("age"), F.col("users")
-    next_day = F.lead(day).over(Window.partitionBy("tg_id").orderBy(day))
     ages = (
-        records.active_days(first - timedelta(month))
+        _days_with_gaps(records, first - timedelta(month))
         .where(day <= last)
-        .withColumn("lasts", F.least(F.datediff(next_day, day) - 1, F.lit(month)))
+        .withColumn("lasts", F.least(F.col("gap") - 1, F.lit(month)))
         .groupBy(day, "lasts")
         .agg(F.count("*").alias("users"))
         .select(day, users, F.explode(F.sequence(F.lit(0), "lasts")).alias("age"))
@@ -71,6 +70,20 @@ def rolling_users(records: Records, first: date, last: date) -> DataFrame:
     )
 
 
+def _days_with_gaps(records: Records, since: date) -> DataFrame:
+    """One row per user and active ``day``, with the ``gap`` in days to their next one, if any.
+
+    Only bitmaps are sorted: the next day is in the same word, or is the first of the next word.
+    """
+    in_order = Window.partitionBy("tg_id").orderBy("word")
+    bitmaps = records.active_periods(F.unix_date(F.to_date("action_ts")), since)
+    linked = bitmaps.withColumn("after_word", F.lead(smallest_in("word", "bits")).over(in_order))
+    following = F.coalesce(smallest_in("word", bits_above("bits", "number")), "after_word")
+    return unpacked(linked, "number").select(
+        F.date_from_unix_date("number").alias("day"), (following - F.col("number")).alias("gap")
+    )
+
+
 def weekly_retention(records: Records) -> DataFrame:
     """Of the users first seen in a week, how many act in each week from then on."""
     first_week = F.min(smallest_in("word", "bits")).over(Window.partitionBy("tg_id"))

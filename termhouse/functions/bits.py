@@ -37,6 +37,13 @@ def smallest_in(word: ColumnOrName, bits: ColumnOrName) -> Column:
     return F.when(bits != 0, as_column(word) * WORD_BITS + F.least(zeros_below, F.lit(last)))
 
 
+def bits_above(bits: ColumnOrName, number: ColumnOrName) -> Column:
+    """A word without bit ``number % 64`` and all lower ones."""
+    position = F.pmod(number, WORD_BITS).cast("int")
+    higher = F.call_function("shiftleft", F.lit(~1).cast("bigint"), position)
+    return as_column(bits).bitwiseAND(higher)
+
+
 def unpacked(words: DataFrame, name: str) -> DataFrame:
     """Each row once for every number that its ``word`` and ``bits`` hold, which is ``name``."""
     positions = F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)))

@@ -55,3 +55,9 @@ def test_retention_joins_one_row_for_64_weeks(spark, regulars, joined_rows):
     result = analytics.cohort_retention(spark, regulars.folder)
     regulars.assert_matches(result, plain_sql.statement("cohort_retention"))
     assert joined_rows == [2]
+
+
+def test_rolling_counts_join_one_row_for_64_days(spark, regulars, joined_rows):
+    result = analytics.rolling_active_users(spark, regulars.folder)
+    regulars.assert_matches(result, plain_sql.statement("rolling_active_users"))
+    assert joined_rows == [3]
