@@ -10,6 +10,7 @@ from termhouse.functions.columns import quotient
 from termhouse.functions.dates import micros_between, month_start, week_start
 from termhouse.model.table import Table
 from termhouse.operational.records import Records
+from termhouse.operators.sizing import tasks_for
 from termhouse.sources.merges import upsert
 from termhouse.sources.store import Snapshot, TableStore
 
@@ -26,7 +27,9 @@ def store_daily_sketches(
 ) -> Snapshot:
     """Keep a HyperLogLog sketch of each day's users, redoing only the days from ``since`` on."""
     sketch = F.hll_sketch_agg("tg_id", _REGISTER_BITS)
-    sketches = records.active_days(since).groupBy("day").agg(sketch.alias("users"))
+    # Beyond 128 days a task sorts all its rows to sketch them, so tasks must multiply with the log.
+    days = records.active_days(since, tasks_for(records.action_rows(since)))
+    sketches = days.groupBy("day").agg(sketch.alias("users"))
     with store.transaction() as tx:
         upsert(tx, DAILY_USER_SKETCHES, sketches)
     return store.snapshot()

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termhouse.functions.bits import bit_set, word_of
+from termhouse.functions.bits import bit_set, unpacked, word_of
 from termhouse.functions.dates import midnight
 from termhouse.model.feeds import (
     ACTION_FEED,
@@ -96,10 +96,14 @@ class Records(ABC):
         by_word = self.action_rows(since).groupBy("tg_id", word_of(period).alias("word"))
         return self.of_users(by_word.agg(bit_set(period).alias("bits")))
 
-    def active_days(self, since: date | None = None) -> DataFrame:
-        """One row per user (``tg_id``) and ``day`` with an action."""
-        days = self.action_rows(since).select("tg_id", F.to_date("action_ts").alias("day"))
-        return self.of_users(days.distinct())
+    def active_days(self, since: date | None = None, tasks: int | None = None) -> DataFrame:
+        """One row per user (``tg_id``) and ``day`` with an action.
+
+        With ``tasks``, the users are dealt over that many while their days are still bitmaps.
+        """
+        bitmaps = self.active_periods(F.unix_date(F.to_date("action_ts")), since)
+        days = unpacked(bitmaps.repartition(tasks, "tg_id") if tasks else bitmaps, "day")
+        return days.select("tg_id", F.date_from_unix_date("day").alias("day"))
 
     @cached_property
     def attendance(self) -> DataFrame:

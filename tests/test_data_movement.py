@@ -144,6 +144,13 @@ def test_sketches_sum_up_the_log_before_meeting_users(spark, folder, plans):
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}
 
 
+def test_days_are_sketched_in_tasks_of_bounded_size(spark, folder, plans, monkeypatch):
+    monkeypatch.setattr("termhouse.operators.sizing._MOST_ROWS_PER_TASK", 1)
+    result = analytics.approx_active_users(spark, folder)
+    assert result.where("period_type = 'all'").first().active_users == 3
+    assert ", 7), REPARTITION_BY_NUM" in the_plan(plans, "hll_sketch_agg")
+
+
 def test_the_calendar_sums_up_the_log_before_meeting_users(spark, folder, plans):
     result = warehouse.dim_date(spark, folder)
     assert first_steps_on_log(plan_of(result), *plans) == {"Aggregate"}

@@ -7,7 +7,7 @@ import pytest
 from termhouse import plain_sql
 from termhouse.analytics import queries as analytics
 from termhouse.operational.records import CleanFeeds
-from tests.support import SPREAD_OUT, session_settings, write_tables
+from tests.support import SPREAD_OUT, bag, rows_of, session_settings, write_tables
 
 # A made-up log, in days since 1970. Day 20,608 (2026-06-04) starts a word of 64 days, and day
 # 20,612 starts a word of 64 weeks. Account 8 has a rejected user row, and account 9 has none.
@@ -61,3 +61,10 @@ def test_rolling_counts_join_one_row_for_64_days(spark, regulars, joined_rows):
     result = analytics.rolling_active_users(spark, regulars.folder)
     regulars.assert_matches(result, plain_sql.statement("rolling_active_users"))
     assert joined_rows == [3]
+
+
+def test_active_days_are_unpacked_after_the_join(spark, regulars, joined_rows):
+    days = CleanFeeds.in_folder(spark, regulars.folder).active_days()
+    sql = "SELECT DISTINCT tg_id, action_ts::DATE FROM load_actions"
+    assert rows_of(days) == bag(regulars.ask(sql, "load_actions"))
+    assert joined_rows == [3]
