@@ -59,9 +59,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     Use it to choose the calendar of a run.
     """
     feeds = CleanFeeds.in_folder(spark, data_dir)
-    taught = feeds.lesson_rows.where("lesson_number IS NOT NULL").select("lesson_date")
-    days = feeds.active_days().select("day").union(taught)
-    span = days.agg(F.sequence(F.min("day"), F.max("day")).alias("span"))
+    ends = (F.min("day").alias("first"), F.max("day").alias("last"))
+    taught = feeds.lesson_rows.where("lesson_number IS NOT NULL").selectExpr("lesson_date AS day")
+    acted = feeds.action_rows().select("tg_id", F.to_date("action_ts").alias("day"))
+    spans = feeds.of_users(acted.groupBy("tg_id").agg(*ends)).drop("tg_id").union(taught.agg(*ends))
+    span = spans.agg(F.sequence(F.min("first"), F.max("last")).alias("span"))
     return calendar_days(span.select(F.explode("span").alias("full_date")))
 
 

@@ -7,6 +7,7 @@ import pytest
 from termhouse import plain_sql
 from termhouse.analytics import queries as analytics
 from termhouse.operational.records import CleanFeeds
+from termhouse.warehouse import queries as warehouse
 from tests.support import SPREAD_OUT, bag, rows_of, session_settings, write_tables
 
 # A made-up log, in days since 1970. Day 20,608 (2026-06-04) starts a word of 64 days, and day
@@ -68,3 +69,9 @@ def test_active_days_are_unpacked_after_the_join(spark, regulars, joined_rows):
     sql = "SELECT DISTINCT tg_id, action_ts::DATE FROM load_actions"
     assert rows_of(days) == bag(regulars.ask(sql, "load_actions"))
     assert joined_rows == [3]
+
+
+def test_the_calendar_joins_one_row_per_account(spark, regulars, joined_rows):
+    result = warehouse.dim_date(spark, regulars.folder)
+    regulars.assert_matches(result, plain_sql.statement("dim_date"))
+    assert joined_rows == [1]
